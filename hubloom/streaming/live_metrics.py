@@ -1,0 +1,318 @@
+"""Figures about impressions that stay exact however late or how often messages arrive.
+
+Spark's state store drops repeated events. What is left is new, and each job merges it into the
+stored rows of the users, campaigns and days that it touches. No watermark on event time is used,
+as it would discard late events.
+"""
+
+from collections.abc import Iterable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hubloom.advertising.facts import delivery_sums
+from hubloom.advertising.feeds import INSTALLS, SHOWS
+from hubloom.functions.campaigns import PRICE, cpc, cpm, is_click
+from hubloom.functions.times import period_number, span, start_of_hour
+from hubloom.operators.rows import union_all, where_computed
+from hubloom.operators.timeline import sum_in_range
+from hubloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP, schema_of
+from hubloom.sources.increments import EVENT_DAY, event_day
+from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob
+from hubloom.streaming.messages import feed_rows
+
+
+def _dated(**types: T.DataType) -> T.StructType:
+    return schema_of(**types, **{EVENT_DAY: INT})
+
+
+class EventJob(IncrementalJob):
+    """A job that counts each event once.
+
+    Attributes:
+        remember_for: how long after its arrival an event is known as a repeat. This bounds the
+            state and drops nothing, but a repeat that comes later still counts again. By default
+            events are remembered for good.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        progress: str | None = None,
+        *,
+        remember_for: timedelta | None = None,
+    ):
+        super().__init__(spark, root, progress)
+        self.remember_for = remember_for
+
+    def first_arrivals(self, events: DataFrame) -> DataFrame:
+        """Drop the rows of a stream that equal an earlier one."""
+        if self.remember_for is None:
+            return events.dropDuplicates()
+        memory = f"{self.remember_for // timedelta(milliseconds=1)} milliseconds"
+        timed = events.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", memory)
+        return timed.dropDuplicatesWithinWatermark(events.columns).drop("arrived")
+
+    def new_deliveries(self, messages: DataFrame) -> DataFrame:
+        """A row with ``impressions`` 1 per new impression, and one with ``clicks`` 1 per new click.
+
+        Keeping the two apart lets a later copy of an impression still bring its click.
+        """
+        kinds = F.when(is_click(F.col("is_clicked")), F.lit([0, 1])).otherwise(F.lit([0]))
+        marks = feed_rows(messages, SHOWS).select(*SHOWS.business_key, F.explode(kinds).alias("clicks"))
+        return self.first_arrivals(marks).withColumn("impressions", 1 - F.col("clicks"))
+
+
+class CampaignMetricsJob(EventJob):
+    """Keeps each campaign's hourly delivery, and its CPM and CPC of the day up to each hour."""
+
+    _HOUR = ["campaign_id", "hour_start"]
+    _ARRIVALS = BatchTable(
+        "arrivals", _dated(campaign_id=BIGINT, hour_start=TIMESTAMP, impressions=BIGINT, clicks=BIGINT)
+    )
+    _HOURS = BatchTable(
+        "hours",
+        T.StructType([*_ARRIVALS.columns, *schema_of(day_cpm=PRICE, day_cpc=PRICE)]),
+        key=_HOUR,
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        progress: str | None = None,
+        *,
+        campaigns: DataFrame,
+        remember_for: timedelta | None = None,
+    ):
+        super().__init__(spark, root, progress, remember_for=remember_for)
+        self._budgets = campaigns.select("campaign_id", "daily_budget")
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return self.new_deliveries(messages).withColumns(
+            {"hour_start": start_of_hour(F.col("show_ts")), EVENT_DAY: event_day(F.col("show_ts"))}
+        )
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        per_hour = rows.groupBy(*self._HOUR, EVENT_DAY).agg(*delivery_sums())
+        fresh, days = batch.add(self._ARRIVALS, per_hour)
+        day_so_far = Window.partitionBy("campaign_id", EVENT_DAY).orderBy("hour_start")
+        budget = F.col("daily_budget")
+        hours = (
+            union_all([batch.read(self._HOURS, days=days), fresh.withColumn("is_new", F.lit(True))])
+            .groupBy(*self._HOUR, EVENT_DAY)
+            .agg(*delivery_sums(), F.max("is_new").alias("is_new"))
+            .join(self._budgets, "campaign_id", "left")
+            .withColumns(
+                {
+                    "day_cpm": cpm(budget, F.sum("impressions").over(day_so_far)),
+                    "day_cpc": cpc(budget, F.sum("clicks").over(day_so_far)),
+                    "changed": F.max("is_new").over(day_so_far),
+                }
+            )
+        )
+        batch.add(self._HOURS, hours.where("changed"))
+
+    def hours(self) -> DataFrame:
+        """The present figures of each campaign and hour. Prices are null without a budget."""
+        return self._HOURS.read(self.store).drop(EVENT_DAY)
+
+
+class ClickInstallJob(EventJob):
+    """Matches each install to its user's clicks of the day before, whichever arrives first."""
+
+    lookback = timedelta(hours=24)
+
+    _EVENTS = BatchTable(
+        "events", _dated(user_id=BIGINT, event_ts=TIMESTAMP, campaign_id=BIGINT, banner_id=BIGINT)
+    )
+    _MATCHES = BatchTable(
+        "matches",
+        schema_of(
+            user_id=BIGINT,
+            install_timestamp=TIMESTAMP,
+            clicks=BIGINT,
+            click_ts=TIMESTAMP,
+            campaign_id=BIGINT,
+            banner_id=BIGINT,
+        ),
+        key=("install_timestamp", "user_id"),
+    )
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """Clicks and installs in one stream, where an install is an event without a campaign."""
+        clicks = where_computed(feed_rows(messages, SHOWS), is_click(F.col("is_clicked")))
+        installs = feed_rows(messages, INSTALLS, needed=INSTALLS.business_key)
+        events = [
+            clicks.selectExpr("user_id", "show_ts AS event_ts", "campaign_id", "banner_id", "geo"),
+            installs.selectExpr("user_id", "install_timestamp AS event_ts"),
+        ]
+        return self.first_arrivals(union_all(events))
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        fresh, days = batch.add(self._EVENTS, rows.withColumn(EVENT_DAY, event_day(F.col("event_ts"))))
+        users = fresh.select("user_id")
+        reach = -(-self.lookback // timedelta(days=1))
+        install_days = _shifted(days, range(reach + 1))
+        click_days = _shifted(install_days, range(-reach, 1))
+        installs = batch.read(self._EVENTS, days=install_days, matching=users)
+        clicks = batch.read(self._EVENTS, days=click_days, matching=users)
+        matched = sum_in_range(
+            installs.where("campaign_id IS NULL").selectExpr("user_id", "event_ts install_timestamp"),
+            clicks.where("campaign_id IS NOT NULL"),
+            ["user_id"],
+            probe_time="install_timestamp",
+            event_time="event_ts",
+            before=self.lookback,
+            after=timedelta(0),
+            sums={"clicks": F.lit(1)},
+            # Inverting the ids makes the lowest win among simultaneous clicks.
+            latest={"last": F.expr("struct(event_ts, ~campaign_id AS campaign, ~banner_id AS banner)")},
+        )
+        matches = matched.withColumn("last", F.expr("if(clicks > 0, last, NULL)")).selectExpr(
+            "*", "last.event_ts AS click_ts", "~last.campaign campaign_id", "~last.banner banner_id"
+        )
+        batch.add(self._MATCHES, matches)
+
+    def matches(self) -> DataFrame:
+        """Each install with its number of matching ``clicks``, and the latest of them."""
+        return self._MATCHES.read(self.store)
+
+
+def _shifted(days: Iterable[int], offsets: range) -> set[int]:
+    return {day + offset for day in days for offset in offsets}
+
+
+class VisitJob(EventJob):
+    """Groups each user's impressions into visits that end after more than ``gap`` of silence.
+
+    Impressions in one period of length ``gap`` always share a visit. A batch is reduced to such
+    fragments first, so the rows that meet for one user are bounded by the calendar.
+    """
+
+    gap = timedelta(minutes=30)
+
+    _FRAGMENTS = BatchTable(
+        "fragments",
+        _dated(
+            user_id=BIGINT,
+            visit_start=TIMESTAMP,
+            visit_end=TIMESTAMP,
+            impressions=BIGINT,
+            clicks=BIGINT,
+            campaign_ids=T.ArrayType(BIGINT),
+        ),
+    )
+    _VISITS = BatchTable(
+        "visits",
+        T.StructType([*_FRAGMENTS.columns, T.StructField("absorbed", BOOLEAN)]),
+        key=("user_id", "visit_start"),
+    )
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return self.new_deliveries(messages)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        time = F.col("show_ts")
+        fragments = rows.groupBy(
+            "user_id", period_number(time, self.gap), event_day(time).alias(EVENT_DAY)
+        ).agg(
+            F.min(time).alias("visit_start"),
+            F.max(time).alias("visit_end"),
+            *delivery_sums(),
+            F.collect_set("campaign_id").alias("campaign_ids"),
+        )
+        fresh, days = batch.add(self._FRAGMENTS, fragments)
+        if days:
+            # A visit is dated by its end, and one that ended well before the batch cannot grow.
+            open_days = batch.days_since(self._VISITS, min(days) - self.gap.days - 1)
+            stored = batch.read(self._VISITS, days=open_days, matching=fresh.select("user_id"))
+            batch.add(self._VISITS, self._merged(union_all([stored.where("NOT absorbed"), fresh])))
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        """Join pieces that are close, and mark the stored visits that lose their start to another.
+
+        Stored visits have ``absorbed`` false, and the batch's fragments have it null.
+        """
+        in_order = Window.partitionBy("user_id").orderBy("visit_start")
+        reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col("visit_start") <= reached + span(self.gap)
+        opening = F.when(continues, None).otherwise(F.col("visit_start"))
+        return (
+            pieces.withColumn("opening", opening)
+            .withColumn("opening", F.max("opening").over(in_order))
+            .groupBy("user_id", "opening")
+            .agg(
+                F.max("visit_end").alias("visit_end"),
+                *delivery_sums(),
+                F.expr("array_distinct(flatten(collect_set(campaign_ids))) AS campaign_ids"),
+                F.expr("collect_list(visit_start) FILTER (WHERE NOT absorbed) AS stored_starts"),
+                F.expr("bool_or(absorbed IS NULL) AS changed"),
+            )
+            .where("changed")
+            .withColumn("visit_start", F.expr("explode(array_union(stored_starts, array(opening)))"))
+            .withColumn("absorbed", F.expr("visit_start != opening"))
+            .withColumn(EVENT_DAY, event_day(F.col("visit_end")))
+        )
+
+    def visits(self) -> DataFrame:
+        """Each visit with its first and last time, impressions, clicks and distinct campaigns."""
+        return (
+            self._VISITS.read(self.store)
+            .where("NOT absorbed")
+            .withColumn("campaigns", F.size("campaign_ids").cast("bigint"))
+            .drop("campaign_ids", "absorbed", EVENT_DAY)
+        )
+
+
+class FrequencyCapJob(EventJob):
+    """Finds users who are shown one campaign more than ``cap`` times in a day.
+
+    Per user, campaign and day it keeps a count and only the ``cap + 1`` earliest times.
+    """
+
+    cap = 3
+
+    _GROUP = ["user_id", "campaign_id", EVENT_DAY]
+    _ARRIVALS = BatchTable("arrivals", _dated(user_id=BIGINT, campaign_id=BIGINT, show_ts=TIMESTAMP))
+    _EXPOSURES = BatchTable(
+        "exposures",
+        _dated(user_id=BIGINT, campaign_id=BIGINT, impressions=BIGINT, times=T.ArrayType(TIMESTAMP)),
+        key=_GROUP,
+    )
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        shows = self.first_arrivals(feed_rows(messages, SHOWS).select(*SHOWS.business_key))
+        return shows.withColumn(EVENT_DAY, event_day(F.col("show_ts")))
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        fresh, days = batch.add(self._ARRIVALS, rows)
+        position = F.row_number().over(Window.partitionBy(*self._GROUP).orderBy("show_ts"))
+        earliest = fresh.withColumn("position", position).where(F.col("position") <= self.cap + 1)
+        parts = [
+            batch.read(self._EXPOSURES, days=days, matching=fresh.select(*self._GROUP)),
+            fresh.selectExpr(*self._GROUP, "1 AS impressions"),
+            earliest.selectExpr(*self._GROUP, "array(show_ts) AS times"),
+        ]
+        times = F.slice(F.sort_array(F.flatten(F.collect_list("times"))), 1, self.cap + 1)
+        merged = union_all(parts).groupBy(*self._GROUP)
+        batch.add(
+            self._EXPOSURES, merged.agg(F.sum("impressions").alias("impressions"), times.alias("times"))
+        )
+
+    def breaches(self) -> DataFrame:
+        """Each user, campaign and day over the cap, and the time at which it was exceeded."""
+        return (
+            self._EXPOSURES.read(self.store)
+            .where(F.col("impressions") > self.cap)
+            .select(
+                "user_id",
+                "campaign_id",
+                F.date_from_unix_date(EVENT_DAY).alias("event_date"),
+                "impressions",
+                F.get("times", self.cap).alias("exceeded_ts"),
+            )
+        )
