@@ -1,4 +1,7 @@
-"""The vault model of the advertising warehouse."""
+"""The vault model of the advertising warehouse.
+
+Text lengths are limited where text enters, in staging, so the vault declares none.
+"""
 
 from dataclasses import replace
 from functools import partial
@@ -70,9 +73,7 @@ HUBS = (
     ),
     Hub(
         "hub_geo",
-        business_key=tuple(
-            Field(name, TEXT, max_length=255) for name in ("country", "region", "city")
-        ),
+        business_key=(Field("country", TEXT), Field("region", TEXT), Field("city", TEXT)),
         sources={SHOWS.table: GEO_KEY},
     ),
     Hub(
@@ -123,8 +124,8 @@ HISTORIES = (
         source=USERS.table,
         key=USER_KEY,
         attributes=(
-            Attribute("segment", TEXT, max_length=100),
-            Attribute("tariff", TEXT, max_length=100),
+            Attribute("segment", TEXT),
+            Attribute("tariff", TEXT),
             Attribute("date_create", DATE),
             Attribute("date_end", DATE),
             Attribute("is_active", BOOLEAN, required=True, derive=lambda: F.isnull("date_end")),
@@ -136,10 +137,10 @@ HISTORIES = (
         source=BANNERS.table,
         key=BANNER_KEY,
         attributes=(
-            Attribute("creative_type", TEXT, max_length=50),
-            Attribute("message", TEXT, max_length=500),
-            Attribute("size", TEXT, max_length=20, copy_of="banner_size"),
-            Attribute("target_audience_segment", TEXT, max_length=100),
+            Attribute("creative_type", TEXT),
+            Attribute("message", TEXT),
+            Attribute("size", TEXT, copy_of="banner_size"),
+            Attribute("target_audience_segment", TEXT),
         ),
     ),
     Satellite(
@@ -161,7 +162,6 @@ HISTORIES = (
             Attribute(
                 "status",
                 TEXT,
-                max_length=20,
                 derive=lambda: campaign_status(
                     F.to_date("load_dts"), F.col("start_date"), F.col("end_date")
                 ),
@@ -180,9 +180,9 @@ SHOW_DETAIL = Satellite(
     source=SHOWS.table,
     key=SHOW_KEY,
     attributes=(
-        Attribute("placement", TEXT, max_length=50),
-        Attribute("device_type", TEXT, max_length=50),
-        Attribute("os", TEXT, max_length=50),
+        Attribute("placement", TEXT),
+        Attribute("device_type", TEXT),
+        Attribute("os", TEXT),
         _CLICK,
     ),
     versioning=Versioning.DELIVERIES,
@@ -196,7 +196,7 @@ DETAILS = (
         parent="lnk_install",
         source=INSTALLS.table,
         key=INSTALL_KEY,
-        attributes=(Attribute("source", TEXT, max_length=50, copy_of="install_source"),),
+        attributes=(Attribute("source", TEXT, copy_of="install_source"),),
         versioning=Versioning.DELIVERIES,
     ),
     Satellite(
@@ -205,8 +205,8 @@ DETAILS = (
         source=ACTIONS.table,
         key=SESSION_KEY,
         attributes=(
-            Attribute("action_type", TEXT, max_length=100, copy_of="actions"),
-            Attribute("action_detail", TEXT, max_length=500, derive=lambda: F.lit(None)),
+            Attribute("action_type", TEXT, copy_of="actions"),
+            Attribute("action_detail", TEXT, derive=lambda: F.lit(None)),
         ),
         versioning=Versioning.DELIVERIES,
     ),
@@ -245,6 +245,7 @@ METRICS = ComputedSatellite(
     compute=business.show_metrics,
     inputs=("lnk_show", "sat_campaign", TALLY.name),
     record_source=METRICS_SOURCE,
+    dated=True,
 )
 
 # Satellites for what the core model does not notice. Each can be kept as a vault of its own.

@@ -20,8 +20,8 @@ def split_fields(line: Column, separator: str) -> Column:
     if len(separator) != 1 or separator == '"':
         raise ValueError(f"the separator must be one character and no quote, not {separator!r}")
     mark = re.escape(separator)
-    field = f'((?:"{_INSIDE_QUOTES}"?)?+[^{mark}]*+){mark}'
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    field = f'{mark}((?:"{_INSIDE_QUOTES}"?)?+[^{mark}]*+)'
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark, -1))
 
 

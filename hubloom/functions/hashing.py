@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubloom.functions.times import without_zone
+
 SEPARATOR = "||"
 UTC_SUFFIX = "+00"
 
@@ -21,7 +23,7 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, T.TimestampType):
-        return canonical_text(F.convert_timezone(None, F.lit("UTC"), value), T.TimestampNTZType())
+        return canonical_text(without_zone(value), T.TimestampNTZType())
     if isinstance(data_type, T.TimestampNTZType):
         return F.concat(value.cast("string"), F.lit(UTC_SUFFIX))
     return value.cast("string")

@@ -1,5 +1,7 @@
 """Strict reading of JSON text whose field names are not known in advance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,26 +9,28 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EXPONENT_FORM = r"^-?\d\.\d+E(?:-4|[7-9]|1[0-5])$"
 
 
-def _sole_value(text: Column, value_type: str) -> Column:
-    """Parse exactly one JSON value into a struct's ``value`` field, or give null.
+def _with_seal(text: Column, element_type: str) -> Column:
+    """Parse the text as the start of an array that ends in a seal, the text's own hash.
 
-    Spark's parser stops after the first value and would accept anything behind it. Nesting the
-    text in an object with a closing field that depends on the text forces it to read to the end.
+    Spark's parser stops after one value and would accept anything behind it. Only if the text is
+    exactly one value does the seal come out as the second and last element.
     """
-    seal = F.xxhash64(text)
-    nested = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(nested, f"values array<{value_type}>, seal bigint", _STRICT)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text), F.lit("}]"))
+    return F.from_json(sealed, f"array<{element_type}>", _STRICT)
 
-    def checked(result: Column) -> Column:
-        complete = (result["seal"] == seal) & (F.size(result["values"]) == 1)
-        return F.when(complete, F.struct(result["values"][0].alias("value")))
 
-    return F.transform(F.array(parsed), checked)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one complete, strictly valid JSON value."""
-    return _sole_value(text, "string").isNotNull()
+
+    def is_sealed(values: Column) -> Column:
+        return (F.size(values) == 2) & F.get(values, 1).contains(F.xxhash64(text).cast("string"))
+
+    return F.coalesce(_once(_with_seal(text, "string"), is_sealed), F.lit(False))
 
 
 def parse_object(text: Column) -> Column:
@@ -35,7 +39,12 @@ def parse_object(text: Column) -> Column:
     Strings stay as they are, JSON null is null, and other values become compact JSON text. Pass
     the result through :func:`settle_fields` before looking anything up in it.
     """
-    return _sole_value(text, "map<string,string>")["value"]
+
+    def if_sealed(objects: Column) -> Column:
+        seal = F.try_element_at(F.get(objects, 1), F.lit("seal"))
+        return F.when((F.size(objects) == 2) & (seal == F.xxhash64(text).cast("string")), objects[0])
+
+    return _once(_with_seal(text, "map<string,string>"), if_sealed)
 
 
 def settle_fields(fields: Column, text: Column) -> Column:

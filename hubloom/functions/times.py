@@ -17,6 +17,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def without_zone(moment: Column) -> Column:
+    """A zoned Spark timestamp as the same instant in UTC without a zone."""
+    return instant(datetime(1970, 1, 1)) + F.unix_micros(moment) * span(TICK)
+
+
 def instant(moment: datetime) -> Column:
     """Literal time."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")

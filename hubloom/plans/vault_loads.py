@@ -33,21 +33,11 @@ def quality_report(vault: Vault) -> DataFrame:
     return check_report(vault, pairs)
 
 
-def load_vault(
-    spark: SparkSession,
-    cleansed: str,
-    root: str,
-    load_dts: datetime,
-    *,
-    model: VaultModel | None = None,
-    resume: bool = True,
-) -> Vault:
-    """Load one run, the rows staged at ``load_dts``, and log the quality checks."""
-    vault = Vault(spark, root, model or advertising_model())
-    sources = cleansed_sources(spark, cleansed, vault.model)
-    vault.load(rows_of_load(sources, load_dts), load_dts, resume=resume)
-    log_report(quality_report(vault))
-    return vault
+def load_run(vault: Vault, cleansed: str, load_ts: datetime, *, resume: bool = True) -> str:
+    """Load the rows staged at ``load_ts`` as one run, and return the quality checks' verdict."""
+    sources = cleansed_sources(vault.spark, cleansed, vault.model)
+    vault.load(rows_of_load(sources, load_ts), load_ts, resume=resume)
+    return log_report(quality_report(vault))
 
 
 def catch_up(

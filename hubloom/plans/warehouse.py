@@ -9,7 +9,7 @@ from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import advertising_model
 from hubloom.plans.cleansing import load_cleansed
 from hubloom.plans.staging import REPORT_TABLE, load_staging
-from hubloom.plans.vault_loads import load_vault
+from hubloom.plans.vault_loads import load_run
 from hubloom.runtime import in_parallel
 from hubloom.sources.tables import create_table, read_table
 from hubloom.vault import Vault
@@ -46,6 +46,16 @@ class Warehouse:
             tables,
         )
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables, by ``layer.name``."""
+        vault = self.vault
+        layers = {"staging": self.staging, "cleansed": self.cleansed}
+        return {
+            f"{name}.{feed.table}": read_table(self.spark, layer, feed.table, feed.schema)
+            for name, layer in layers.items()
+            for feed in FEEDS
+        } | {f"vault.{name}": vault.table(name) for name in vault.model.reported_names}
+
     def load(self, inbox: str, load_ts: datetime, *, strict: bool = False) -> DataFrame:
         """Take one delivery through all layers, and return the report on its files.
 
@@ -56,5 +66,5 @@ class Warehouse:
         if vault.is_due(load_ts):
             load_staging(self.spark, inbox, self.staging, load_ts, strict=strict)
             load_cleansed(self.spark, self.staging, self.cleansed)
-            load_vault(self.spark, self.cleansed, vault.root, load_ts, resume=False)
+            load_run(vault, self.cleansed, load_ts, resume=False)
         return read_table(self.spark, self.staging, REPORT_TABLE)

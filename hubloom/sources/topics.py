@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubloom.functions.times import without_zone
 from hubloom.schema import BIGINT, INT, TEXT, TIMESTAMP, schema_of
 from hubloom.sources import files
 
@@ -45,12 +46,6 @@ class Topic(Protocol):
         """How long a job should pause between batches."""
 
 
-def _in_utc(moment: Column) -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(moment) * F.expr(
-        "INTERVAL 1 MICROSECOND"
-    )
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files of at most ``segment_messages`` messages each."""
@@ -68,7 +63,7 @@ class FolderTopic:
         coordinates = {
             "partition_id": F.spark_partition_id(),
             "msg_offset": row_in_task + next_offset,
-            "sent_ts": _in_utc(F.current_timestamp()),
+            "sent_ts": without_zone(F.current_timestamp()),
         }
         self.append(messages.select("msg_key", "msg_value", "headers").withColumns(coordinates))
 
@@ -148,7 +143,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        _in_utc(F.col("timestamp")).alias("sent_ts"),
+        without_zone(F.col("timestamp")).alias("sent_ts"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )

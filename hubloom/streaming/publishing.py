@@ -55,7 +55,7 @@ def to_messages(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("source").alias("msg_key"),
         F.to_json(F.map_concat("fields", tag)).alias("msg_value"),
-        F.expr("map('folder', folder, 'line_no', string(line_no)) AS headers"),
+        F.expr("map('folder', folder, 'file_name', file_name, 'line_no', string(line_no)) headers"),
     )
 
 

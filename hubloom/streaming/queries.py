@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from hubloom.advertising.facts import Facts
 from hubloom.plans.queries import DELIVERY_TIME
 from hubloom.runtime import scratch_folder
-from hubloom.sources.archives import archived_lines, archived_messages, replay, unpack_lines
+from hubloom.sources.archives import (
+    archived_lines,
+    archived_messages,
+    replay,
+    unpack_lines,
+    with_archived_line_numbers,
+)
 from hubloom.sources.topics import FolderTopic, Pacing
 from hubloom.streaming.jobs import TopicJob
 from hubloom.streaming.landing import LandingJob
@@ -19,10 +25,10 @@ from hubloom.streaming.live_metrics import (
     FrequencyCapJob,
     VisitJob,
 )
-from hubloom.streaming.messages import decode
+from hubloom.streaming.messages import SOURCE_FIELD, decode
 from hubloom.streaming.publishing import publish_files
 from hubloom.streaming.recovery import rehearse_landing_restart
-from hubloom.streaming.routing import DeadLetterJob, FieldCatalogJob
+from hubloom.streaming.routing import ArchiveJob, DeadLetterJob, FieldCatalogJob
 from hubloom.streaming.to_staging import stage_landed
 from hubloom.streaming.vault_feeds import ShowLinkJob, UserHistoryJob
 from hubloom.streaming.zone import LandingZone
@@ -50,16 +56,48 @@ def _landed(spark: SparkSession, data_dir: str) -> LandingZone:
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every CSV record as a message, and list the messages' fields as decoded again."""
+    lines = archived_lines(spark, data_dir)
     topic = FolderTopic(scratch_folder(spark, "topic"), _PUBLISHED_SEGMENT)
-    publish_files(spark, unpack_lines(archived_lines(spark, data_dir)), topic)
-    return decode(topic.read(spark)).selectExpr(
-        "bigint(headers.folder) AS folder_id",
-        "msg_key",
+    publish_files(spark, unpack_lines(lines), topic)
+    messages = topic.read(spark).selectExpr(
+        "headers.folder AS folder",
+        "headers.file_name AS file_name",
         "bigint(headers.line_no) AS line_no",
+        "msg_key",
+        "msg_value",
+    )
+    return decode(with_archived_line_numbers(messages, lines)).selectExpr(
+        "bigint(folder) AS folder_id",
+        "msg_key",
+        "line_no",
         "inline(map_entries(fields)) AS (field_name, field_value)",
     )
 
 
+def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message once, as consumed from the start of the topic."""
+    return _drained(ArchiveJob, spark, data_dir).messages()
+
+
+def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source of each consumed message, and the sorted names of its payload fields."""
+    names = F.sort_array(F.array_remove(F.map_keys("fields"), SOURCE_FIELD))
+    return decode(stream_source(spark, data_dir)).select(
+        "partition_id", "msg_offset", "source", F.array_join(names, ";").alias("field_names")
+    )
+
+
+def stream_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source under which each message was landed."""
+    return _landed(spark, data_dir).origins()
+
+
+def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's running total of landed messages after the last flush."""
+    flushes = _landed(spark, data_dir).flushes()
+    return flushes.groupBy("source").agg(F.max("running_total").alias("messages"))
+
+
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as Parquet per source, and read every landed value back."""
     return _landed(spark, data_dir).field_values()

@@ -1,4 +1,4 @@
-"""Watching what comes through the topic: the fields of each source, and what fits no feed."""
+"""Watching the topic itself: its raw messages, each source's fields, and what fits no feed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,22 @@ from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob
 from hubloom.streaming.messages import SOURCE_FIELD, decode, unroutable
 
 
+class ArchiveJob(IncrementalJob):
+    """Keeps every message as it came, so that it can be replayed after the topic has dropped it."""
+
+    _MESSAGES = BatchTable("messages", MESSAGE_SCHEMA)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        batch.add(self._MESSAGES, rows)
+
+    def messages(self) -> DataFrame:
+        """All messages consumed so far."""
+        return self._MESSAGES.read(self.store)
+
+
 class FieldCatalogJob(IncrementalJob):
     """Keeps running statistics of every field of every source."""
 

@@ -1,7 +1,7 @@
 """Reading the landing zone, and merging its many small files into few per source and day."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from math import ceil
 
@@ -55,17 +55,24 @@ class LandingZone:
 
     def origins(self) -> DataFrame:
         """The source, partition, offset and time of every landed message."""
-        folders = [folder for source in self.columns() for folder in self._live_folders(source)]
-        return _scan(self.spark, folders, []).select(f"{SOURCE_FIELD}.*")
+        return self._all_sources(lambda landed: _by_position(landed).drop("values"))
 
     def field_values(self) -> DataFrame:
         """All landed values that are not null, one row per message and field."""
-        parts = [_long_form(_scan(self.spark, [], []))]
+        return self._all_sources(_long_form)
+
+    def _all_sources(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring all sources to one shape in the caller's session.
+
+        That session may be unable to read names that differ only in case, so a source with such
+        names is reshaped in the case-sensitive one and handed over as a table.
+        """
+        parts = [reshape(_scan(self.spark, [], []))]
         for source, names in self.columns().items():
             if len({name.lower() for name in (SOURCE_FIELD, *names)}) > len(names):
-                parts.append(_long_form(_scan(self.spark, self._live_folders(source), names)))
+                parts.append(reshape(_scan(self.spark, self._live_folders(source), names)))
             else:
-                parts.append(materialize(_long_form(self.read(source)), "values", self.spark))
+                parts.append(materialize(reshape(self.read(source)), "landed", self.spark))
         return union_all(parts)
 
     def quarantined(self) -> DataFrame:

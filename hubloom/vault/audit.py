@@ -59,5 +59,14 @@ def _mentions(run: "Run", table: VaultTable) -> DataFrame:
 
     added = stacked(run.added(table.name), own, *foreign)
     if isinstance(table, Hub | Link):
-        return added.union(stacked(run.comparable(table.name), own))
+        return added.union(stacked(run.earlier(table.name, _days_in_play(run, table)), own))
     return added
+
+
+def _days_in_play(run: "Run", parent: VaultTable) -> set[int] | None:
+    """The event days of a hub's or link's rows that this run can repeat or point to, if known."""
+    model = run.model
+    family = [parent, *(table for table in model.tables if parent.name in table.parents)]
+    if not all(model.shares_event_day(table, parent) for table in family):
+        return None
+    return {day for table in family for day in run.added_days(table.name)}

@@ -203,7 +203,8 @@ class ComputedSatellite(VaultTable):
         sub_key: attributes that tell apart several rows of one key in one run.
         record_source: where the rows are said to come from, if not from the model's source.
         closes_previous: whether a row ends the validity of its key's previous row.
-        dated: whether ``compute`` also returns the event day of each row.
+        dated: whether ``compute`` also returns each row's event day, which must be the parent's
+            if the parent has one.
         auxiliary: whether the table only serves other rules, and so is left out of reports.
     """
 
@@ -336,6 +337,13 @@ class VaultModel:
             return table.dated
         return self.event_source(table) is not None
 
+    def shares_event_day(self, child: VaultTable, parent: VaultTable) -> bool:
+        """Whether a child's row always has the event day of the parent row that it points to."""
+        source = self.event_source(parent)
+        if isinstance(child, ComputedSatellite):
+            return source is not None and child.dated
+        return source is not None and self.event_source(child) == source
+
     def check_sources(self, sources: Mapping[str, DataFrame]) -> None:
         """Refuse sources that lack a table or column that the model names."""
         absent = [name for name in self.sources if name not in sources]

@@ -82,6 +82,10 @@ class Run:
         """The rows that this run has written to a table."""
         return self._read(name, [self._written[name]], None)
 
+    def added_days(self, name: str) -> list[int]:
+        """The event days of the rows that this run has written to a table."""
+        return self._written[name].days
+
     def so_far(self, name: str, days: Collection[int] | None = None) -> DataFrame:
         """A table including this run's rows, optionally only for some event days."""
         return self._read(name, [*self._committed, self._written[name]], days)
