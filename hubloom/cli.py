@@ -20,7 +20,6 @@ from hubloom.streaming.publishing import publish_files
 from hubloom.streaming.to_staging import stage_landed
 from hubloom.streaming.zone import LandingZone
 from hubloom.vault import ModelError, RunOrderError, Vault
-from hubloom.vault.checks import log_report
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +62,7 @@ def _warehouse(spark: SparkSession, options: Options) -> DataFrame:
 
 def _check(spark: SparkSession, options: Options) -> None:
     """Log the quality checks of a vault. Issues are warnings and do not fail the command."""
-    log_report(vault_loads.quality_report(Vault(spark, options.vault, advertising_model())))
+    vault_loads.check_vault(Vault(spark, options.vault, advertising_model()))
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:

@@ -1,6 +1,7 @@
 """Strict reading of JSON text whose field names are not known in advance."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,3 +69,8 @@ def settle_fields(fields: Column, text: Column) -> Column:
     last_values = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
     mended = F.transform_values(last_values, plain_digits)
     return F.when(repeats_name | may_have_exponent, mended).otherwise(fields)
+
+
+def map_literal(entries: Mapping, map_type: str) -> Column:
+    """A constant map. As JSON it reaches the JVM in one call instead of two for each entry."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>").cast(map_type)

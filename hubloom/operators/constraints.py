@@ -139,16 +139,19 @@ def count_orphans(relationships: Mapping[str, Relationship]) -> DataFrame:
     Children and parents of all relationships meet in one aggregation instead of one join each,
     and a popular key is counted before the shuffle.
     """
-    marks = []
+
+    def marks(rows: DataFrame, name: Column, key: str, children: int, has_parent: str) -> DataFrame:
+        values = f"string({key}) AS key", f"{children} AS children", f"{has_parent} AS has_parent"
+        return rows.select(name.alias("check_name"), *map(F.expr, values))
+
+    spark = next(iter(relationships.values())).child.sparkSession
+    every_name = F.explode(F.lit(list(relationships)))
+    parts = [marks(spark.range(0, 1, 1, 1), every_name, "NULL", 0, "false")]
     for name, (child, parent, key) in relationships.items():
-        label, value = F.lit(name), F.col(key).cast("string")
-        marks += [
-            child.select(label, value, F.lit(1), F.lit(False)),
-            parent.select(label, value, F.lit(0), F.isnotnull(key)),
-            child.sparkSession.range(1).select(label, F.lit(""), F.lit(0), F.lit(False)),
-        ]
+        parts.append(marks(child, F.lit(name), f"`{key}`", 1, "false"))
+        parts.append(marks(parent, F.lit(name), f"`{key}`", 0, f"`{key}` IS NOT NULL"))
     keys = (
-        union_all(part.toDF("check_name", "key", "children", "has_parent") for part in marks)
+        union_all(parts)
         .groupBy("key", "check_name")
         .agg(F.sum("children").alias("children"), F.bool_or("has_parent").alias("has_parent"))
     )

@@ -1,6 +1,6 @@
 """Typing the text fields of a feed, and naming what is wrong with those that do not fit."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,22 +16,21 @@ def text_column(field: FeedField) -> str:
 
 
 @cache
-def _steps(field: FeedField) -> tuple[Column, Column]:
+def _typed_value(field: FeedField) -> Column:
     text = F.col(text_column(field))
-    return null_if_missing(text), field.parse(text) if field.parse else text
+    return field.parse(text) if field.parse else text
 
 
-def with_typed_fields(
-    rows: DataFrame, fields: Sequence[FeedField], text_of: Callable[[FeedField], Column]
-) -> DataFrame:
+def with_typed_fields(rows: DataFrame, fields: Sequence[FeedField], texts: Column) -> DataFrame:
     """Add each field's typed value, which is null if its text is missing or unreadable.
 
-    Each step is a projection of its own, so that Spark evaluates it once per row.
+    ``texts`` is an array with the text of each field. Treating it as a whole keeps the generated
+    code small enough for the JVM to compile, and separate projections evaluate each step once.
     """
     return (
-        rows.withColumns({text_column(field): text_of(field) for field in fields})
-        .withColumns({text_column(field): _steps(field)[0] for field in fields})
-        .withColumns({field.name: _steps(field)[1] for field in fields})
+        rows.withColumn("_texts", F.transform(texts, null_if_missing))
+        .withColumns({text_column(f): F.expr(f"_texts[{n}]") for n, f in enumerate(fields)})
+        .withColumns({field.name: _typed_value(field) for field in fields})
     )
 
 

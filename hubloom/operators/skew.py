@@ -1,6 +1,5 @@
 """Joins of facts to lookup tables that stay balanced when a few keys hold most facts."""
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,16 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubloom.functions.json_text import map_literal
+
 # The largest lookup table, in rows of a few short columns, that is sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# Shards are hashed to partitions, so they must be much smaller than one to spread evenly.
+_SHARDS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overload one task, and the number of tasks that each one needs.
+    """The keys that would overload one task, and the number of shards to cut each one into.
 
     A key is hot when it has more rows than an average shuffle partition. So there are fewer hot
-    keys than partitions, and fewer than twice as many shards, whatever the size of the data.
+    keys than partitions, and a fixed multiple of that many shards, whatever the size of the data.
 
     Attributes:
         keys: the key columns.
@@ -38,12 +42,11 @@ class HotKeys:
             .select("key_hash", (F.col("count") * partitions / total).alias("load"))
         )
         hot = sorted(loads.where("load > 1").collect(), key=lambda key: -key.load)
-        return cls(keys, {key.key_hash: math.ceil(key.load) for key in hot})
+        return cls(keys, {key.key_hash: math.ceil(key.load * _SHARDS_PER_PARTITION) for key in hot})
 
     def _shard_count(self) -> Column:
-        key_hash = F.xxhash64(*self.keys)
-        by_hash = F.from_json(F.lit(json.dumps(self.shards)), "map<string,int>")
-        return F.coalesce(F.try_element_at(by_hash.cast("map<bigint,int>"), key_hash), F.lit(1))
+        by_hash = map_literal(self.shards, "map<bigint,int>")
+        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.keys)), F.lit(1))
 
     def join(
         self,

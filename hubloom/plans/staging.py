@@ -4,17 +4,18 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubloom.advertising.feeds import FEEDS
 from hubloom.functions.csv_text import header_names, split_fields, unquote
+from hubloom.functions.json_text import map_literal
 from hubloom.functions.times import instant
 from hubloom.operators.constraints import require_none
 from hubloom.operators.fields import fault_of, first_fault, with_typed_fields
 from hubloom.operators.rows import union_all, unseen, where_computed
 from hubloom.runtime import in_parallel
-from hubloom.schema import Feed, FeedField
+from hubloom.schema import Feed
 from hubloom.sources.deliveries import FILE_KEY, Delivery
 from hubloom.sources.tables import replace_table
 
@@ -50,37 +51,33 @@ def load_staging(
     """
     delivery = Delivery.from_folder(spark, inbox)
     rejects = replace_table(faulty_lines(delivery, feeds), staging, REJECTS_TABLE)
-    refused = rejects.select(*FILE_KEY).distinct()
-    statuses = _file_statuses(delivery, feeds, refused)
     if strict:
-        require_none(statuses.where("status != 'loaded'"), "feed files are missing or faulty")
+        unsound = _file_report(delivery, feeds, rejects).where("status != 'loaded'")
+        require_none(unsound.drop("staged_rows"), "feed files are missing or faulty")
 
     def stage(feed: Feed) -> DataFrame:
-        rows = staged_rows(delivery, feed, refused, load_ts)
-        return replace_table(rows, staging, feed.table).select(*FILE_KEY)
+        return replace_table(staged_rows(delivery, feed, rejects, load_ts), staging, feed.table)
 
-    stored = union_all(in_parallel(spark, stage, feeds)).groupBy(*FILE_KEY).count()
-    counted = statuses.join(stored, FILE_KEY, "left").select(
-        "folder", "feed", "status", "records", F.zeroifnull("count").alias("staged_rows")
-    )
-    report = replace_table(counted, staging, REPORT_TABLE)
+    tables = in_parallel(spark, stage, feeds)
+    report = replace_table(_file_report(delivery, feeds, rejects, tables), staging, REPORT_TABLE)
     for file in report.where("status != 'loaded'").take(_FILES_IN_LOG):
         logger.warning("folder %r: %s is %s", file.folder, file.feed, file.status)
     return report
 
 
 def header_layouts(delivery: Delivery, feed: Feed) -> DataFrame:
-    """The feed's files, each with ``layout``: the column that each field of its header names.
+    """The blocks of a feed's files, with ``layout``: the column that each header name stands for.
 
     An unknown name gives null there. ``bad_header`` marks unknown and repeated columns.
     """
     spellings = {name: f.name for f in feed.fields for name in (f.header, f.plain_header)}
-    column_of = F.create_map(*(F.lit(text) for pair in spellings.items() for text in pair))
+    column_of = map_literal(spellings, "map<string,string>")
     names = header_names(F.col("header_text"), SEPARATOR)
+    known_columns = F.size(F.array_distinct(F.array_compact("layout")))
     return (
-        delivery.files.where(F.col("file_name") == feed.file_name)
+        delivery.blocks.where(F.col("file_name") == feed.file_name)
         .withColumn("layout", F.transform(names, lambda name: F.try_element_at(column_of, name)))
-        .withColumn("bad_header", F.expr("size(array_distinct(array_compact(layout))) < size(layout)"))
+        .withColumn("bad_header", known_columns < F.size("layout"))
     )
 
 
@@ -90,15 +87,11 @@ def with_fields(delivery: Delivery, feed: Feed, layouts: DataFrame) -> DataFrame
         f"_place_{name}": F.expr(f"int(array_position(layout, '{name}')) - 1")
         for name in feed.columns
     }
-    per_file = layouts.withColumns({**places, "header_fields": F.size("layout")})
-    records = delivery.records(per_file).withColumn(
-        "fields", split_fields(F.col("line_text"), SEPARATOR)
-    )
-
-    def text_of(field: FeedField) -> Column:
-        return unquote(F.expr(f"get(fields, _place_{field.name})"))
-
-    return with_typed_fields(records, feed.fields, text_of)
+    blocks = layouts.withColumns({**places, "header_fields": F.size("layout")})
+    cells = split_fields(F.col("line_text"), SEPARATOR)
+    records = delivery.records(blocks).withColumn("cells", cells)
+    in_feed_order = F.array(*(F.expr(f"get(cells, {place})") for place in places))
+    return with_typed_fields(records, feed.fields, F.transform(in_feed_order, unquote))
 
 
 def faulty_lines(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -106,28 +99,31 @@ def faulty_lines(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 
     A bad header is its file's only fault, as the records cannot be read without it.
     """
-    parts = []
-    for feed in feeds:
+    surplus = F.when(F.expr("size(cells) > header_fields"), fault_of("surplus_fields"))
+
+    def faults(feed: Feed) -> DataFrame:
         layouts = header_layouts(delivery, feed)
-        headers = layouts.where("bad_header").select(
+        headers = layouts.where("bad_header AND is_first").select(
             *FILE_KEY, "header_line_no", "header_text", fault_of("bad_header")
         )
-        surplus = F.when(F.expr("size(fields) > header_fields"), fault_of("surplus_fields"))
-        records = with_fields(delivery, feed, layouts.where("NOT bad_header")).select(
-            *FILE_KEY, "line_no", "line_text", surplus.otherwise(first_fault(feed.fields)).alias("why")
-        )
-        parts.append(where_computed(records, F.isnotnull("why")).union(headers))
-    return union_all(parts).select(*FILE_KEY, "line_no", "why.*", "line_text")
+        why = surplus.otherwise(first_fault(feed.fields)).alias("why")
+        records = with_fields(delivery, feed, layouts.where("NOT bad_header"))
+        judged = records.select(*FILE_KEY, "line_no", "line_text", why)
+        return where_computed(judged, F.isnotnull("why")).union(headers)
+
+    return union_all(map(faults, feeds)).select(*FILE_KEY, "line_no", "why.*", "line_text")
 
 
-def staged_rows(delivery: Delivery, feed: Feed, refused: DataFrame, load_ts: datetime) -> DataFrame:
-    """The typed records of a feed's files outside ``refused``, with audit and lineage columns.
+def staged_rows(delivery: Delivery, feed: Feed, rejects: DataFrame, load_ts: datetime) -> DataFrame:
+    """The typed records of a feed's files that have no ``rejects``, with audit columns.
 
     ``load_id`` rises by folder, then line. Each file takes the range of ids after the file before
     it, so the rows are numbered without being sorted, and alike on every rerun.
     """
-    by_folder = Window.partitionBy("file_name").orderBy(F.expr("try_cast(folder AS bigint)"), "folder")
-    last_id = F.sum(F.expr("last_line_no - header_line_no")).over(by_folder)
+    folder_number = F.expr("try_cast(folder AS bigint)")
+    by_folder = Window.partitionBy("file_name").orderBy(folder_number, "folder")
+    last_id = F.sum(F.expr("if(is_first, last_line_no - header_line_no, 0)")).over(by_folder)
+    refused = rejects.select(*FILE_KEY).distinct()
     accepted = unseen(header_layouts(delivery, feed), refused, FILE_KEY)
     numbered = accepted.withColumn("id_shift", last_id - F.col("last_line_no"))
     return with_fields(delivery, feed, numbered).select(
@@ -139,13 +135,29 @@ def staged_rows(delivery: Delivery, feed: Feed, refused: DataFrame, load_ts: dat
     )
 
 
-def _file_statuses(delivery: Delivery, feeds: Sequence[Feed], refused: DataFrame) -> DataFrame:
+def _file_report(
+    delivery: Delivery, feeds: Sequence[Feed], rejects: DataFrame, staged: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """What became of each feed's file in each folder, gathered by one aggregation."""
     stems = F.explode(F.lit([feed.stem for feed in feeds])).alias("feed")
-    expected = delivery.files.select("folder").distinct().select("folder", stems)
-    status = "CASE WHEN records IS NULL THEN 'missing' WHEN refused THEN 'rejected' ELSE 'loaded' END"
+    expected = delivery.files.select("folder", stems)
+    evidence = [
+        expected.withColumn("file_name", F.expr("feed || '.csv'")),
+        delivery.files.select(*FILE_KEY, "records"),
+        rejects.selectExpr(*FILE_KEY, "true AS is_faulty"),
+        *(table.selectExpr(*FILE_KEY, "true AS is_staged") for table in staged),
+    ]
+    status = F.when(F.count("records") == 0, "missing").when(F.bool_or("is_faulty"), "rejected")
     return (
-        expected.withColumn("file_name", F.expr("feed || '.csv'"))
-        .join(delivery.files, FILE_KEY, "left")
-        .join(refused.withColumn("refused", F.lit(True)), FILE_KEY, "left")
-        .selectExpr(*FILE_KEY, "feed", f"{status} AS status", "zeroifnull(records) AS records")
+        union_all(evidence)
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.expr("count(feed) > 0 AS is_expected"),
+            status.otherwise("loaded").alias("status"),
+            F.expr("zeroifnull(max(records)) AS records"),
+            F.expr("count(is_staged) AS staged_rows"),
+        )
+        .where("is_expected")
+        .withColumn("feed", F.regexp_replace("file_name", r"\.csv\z", ""))
+        .select("folder", "feed", "status", "records", "staged_rows")
     )

@@ -10,8 +10,10 @@ from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
 from hubloom.functions.times import instant
 from hubloom.plans.cleansing import cleanse, read_feed
+from hubloom.runtime import background_jobs
 from hubloom.vault import Vault, VaultModel, VirtualVault
 from hubloom.vault.checks import check_report, log_report
+from hubloom.vault.reader import VaultReader
 from hubloom.vault.virtual import load_times
 
 
@@ -27,24 +29,29 @@ def rows_of_load(sources: Mapping[str, DataFrame], load_ts: datetime) -> dict[st
     return {name: rows.where(in_load) for name, rows in sources.items()}
 
 
-def quality_report(vault: Vault) -> DataFrame:
+def quality_report(vault: VaultReader) -> DataFrame:
     """The checks that follow a run: row counts, orphans and open versions, with a verdict."""
     pairs = [pair for pair in ORPHAN_CHECKS if set(pair) <= set(vault.model.names)]
     return check_report(vault, pairs)
 
 
+def check_vault(vault: VaultReader) -> str:
+    """Log the checks of :func:`quality_report`, and return their verdict."""
+    return log_report(quality_report(vault))
+
+
 def load_run(vault: Vault, cleansed: str, load_ts: datetime, *, resume: bool = True) -> str:
     """Load the rows staged at ``load_ts`` as one run, and return the quality checks' verdict."""
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
     vault.load(rows_of_load(sources, load_ts), load_ts, resume=resume)
-    return log_report(quality_report(vault))
+    return check_vault(vault)
 
 
 def catch_up(
     vault: Vault,
     cleansed: str,
     *,
-    before: datetime | None = None,
+    before: datetime = datetime.max,
     audit: bool = True,
     check: bool = True,
 ) -> Vault:
@@ -53,16 +60,17 @@ def catch_up(
     Args:
         before: leave out the loads from this time on.
         audit: refuse a run that breaks a primary or foreign key.
-        check: log the quality checks after each run. They read the whole vault.
+        check: log the quality checks after each run. They read the whole vault as that run left
+            it and only warn, so the next run does not wait for them.
     """
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
     stored = set(vault.runs())
-    for load_ts in load_times(sources.values()):
-        if load_ts in stored or (before is not None and load_ts >= before):
-            continue
-        vault.load(rows_of_load(sources, load_ts), load_ts, audit=audit)
-        if check:
-            log_report(quality_report(vault))
+    due = [t for t in load_times(sources.values()) if t not in stored and t < before]
+    with background_jobs(vault.spark, threads=1) as submit:
+        for load_ts in due:
+            vault.load(rows_of_load(sources, load_ts), load_ts, audit=audit)
+            if check:
+                submit(check_vault, vault.as_of(load_ts))
     return vault
 
 

@@ -45,14 +45,14 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     names = header_names(F.col("header_text"), staging.SEPARATOR)
     pairs = F.inline(F.arrays_zip(names, "layout")).alias("header_name", "column_name")
     layouts = union_all(staging.header_layouts(delivery, feed) for feed in FEEDS)
-    return layouts.select("folder", "file_name", pairs)
+    return layouts.where("is_first").select("folder", "file_name", pairs)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load time, serial number and origin that staging gives each sound impression record."""
     delivery = Delivery.from_lines(archived_lines(spark, data_dir))
-    refused = staging.faulty_lines(delivery, [SHOWS])
-    staged = staging.staged_rows(delivery, SHOWS, refused, DELIVERY_TIME)
+    rejects = staging.faulty_lines(delivery, [SHOWS])
+    staged = staging.staged_rows(delivery, SHOWS, rejects, DELIVERY_TIME)
     return staged.select("load_id", "load_ts", "folder", "line_no")
 
 

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -84,13 +85,46 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def background_jobs(spark: SparkSession, threads: int = CONCURRENT_JOBS) -> Iterator[Callable]:
+    """Give a function ``submit(job, *arguments)`` that runs a job on another thread.
+
+    Jobs inherit the caller's job group and scheduler pool. Leaving the block waits for all of
+    them, and then raises the first failure.
+    """
+    futures: list[Future] = []
+    with ThreadPoolExecutor(threads) as pool:
+
+        def submit(job: Callable, *arguments: object) -> Future:
+            futures.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+            return futures[-1]
+
+        yield submit
+    for future in futures:
+        future.result()
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark job per item concurrently, so that small tables do not idle the cluster.
-
-    Results keep the order of ``items``. A failure is raised once all jobs have ended.
-    """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    """Run one Spark job per item concurrently, so that small tables do not idle the cluster."""
+    with background_jobs(spark) as submit:
+        futures = [submit(job, item) for item in items]
     return [future.result() for future in futures]
+
+
+def in_dependency_order(
+    spark: SparkSession, job: Callable[[Item], object], needs: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Like :func:`in_parallel`, but each item waits for the earlier items that it needs."""
+
+    def when_ready(item: Item, awaited: list[Future]) -> None:
+        for future in awaited:
+            future.result()
+        job(item)
+
+    futures: dict[Item, Future] = {}
+    with background_jobs(spark) as submit:
+        for item, needed in needs.items():
+            awaited = [futures[other] for other in needed if other in futures]
+            futures[item] = submit(when_ready, item, awaited)

@@ -13,9 +13,7 @@ Files are read in splits like any Spark input. Line numbers and headers come fro
 with one row per split, so no file passes through a single task and no line is shuffled.
 """
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubloom.runtime import materialize
@@ -33,24 +31,21 @@ class Delivery:
     """The lines of many text files.
 
     Attributes:
-        files: one row per file that is not empty, with ``folder``, ``file_name``, ``header_text``,
-            ``header_line_no``, ``last_line_no`` and ``records``, its non-empty lines after the
-            header.
+        blocks: the index, with one row per block of consecutive lines. Each row also describes its
+            file: ``folder``, ``file_name``, ``header_text``, ``header_line_no``, ``last_line_no``
+            and ``records``, the number of non-empty lines after the header.
+        files: the row of each file's first block. A file without any line is not listed.
     """
 
     def __init__(self, lines: DataFrame, positions_are_line_numbers: bool):
-        self._lines = lines
-        self._blocks = materialize(_block_index(lines, positions_are_line_numbers), "blocks")
-        first_lines = self._blocks.where("is_first").withColumnRenamed("first", "position")
-        headers = lines.join(first_lines, ["position", *_BLOCK_KEY]).selectExpr(
-            *FILE_KEY,
-            "line_text AS header_text",
-            "position + shift AS header_line_no",
-            "last_line_no",
-            "filled_lines - int(line_text != '') AS records",
-            "blocks",
+        size = Observation()
+        index = _block_index(lines, positions_are_line_numbers).observe(
+            size, F.expr(f"sum(octet_length(header_text) + {_INDEX_ROW_BYTES}) AS bytes")
         )
-        self.files = materialize(headers, "files")
+        self.blocks = materialize(index, "blocks")
+        self.files = self.blocks.where("is_first")
+        self._lines = lines
+        self._index_is_small = (size.get["bytes"] or 0) <= _BROADCAST_BYTES
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Delivery":
@@ -80,50 +75,47 @@ class Delivery:
         )
         return cls(blocked, positions_are_line_numbers=True)
 
-    @cached_property
-    def _index_is_small(self) -> bool:
-        size = F.expr(f"sum(blocks * (octet_length(header_text) + {_INDEX_ROW_BYTES}))")
-        return (self.files.agg(size).first()[0] or 0) <= _BROADCAST_BYTES
-
-    def records(self, chosen: DataFrame) -> DataFrame:
-        """The records of some rows of :attr:`files`, as ``line_no`` and ``line_text``.
+    def records(self, blocks: DataFrame) -> DataFrame:
+        """The records in some rows of :attr:`blocks`, as ``line_no`` and ``line_text``.
 
-        Each record also gets its file's columns in ``chosen``, so that whatever depends on the
-        header alone is worked out once per file.
+        Each record also gets its block's columns, so whatever depends on the header alone can be
+        worked out once per block.
         """
-        index = self._blocks.select(*_BLOCK_KEY, "shift").join(chosen, FILE_KEY)
-        if self._index_is_small:
-            index = F.broadcast(index)
         return (
             self._lines.where("line_text != ''")
-            .join(index, _BLOCK_KEY)
+            .join(F.broadcast(blocks) if self._index_is_small else blocks, _BLOCK_KEY)
             .withColumn("line_no", F.expr("position + shift"))
             .where("line_no > header_line_no")
-            .drop("block", "piece", "position", "shift")
         )
 
 
 def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFrame:
-    """Per block of a file: the ``shift`` from position to line number, and the file's totals."""
+    """Per block: the ``shift`` from position to line number, and the figures of its file."""
     in_order = Window.partitionBy(*FILE_KEY).orderBy("piece", "block")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shift = F.lit(0) if positions_are_line_numbers else F.sum("lines").over(in_order) - F.col("last")
+    by_counting = F.sum("lines").over(in_order) - F.col("last")
+    placement = {
+        "shift": F.lit(0) if positions_are_line_numbers else by_counting,
+        "is_first": F.row_number().over(in_order) == 1,
+    }
+    file_figures = {
+        "header_text": F.first("first_text"),
+        "header_line_no": F.min(F.expr("first + shift")),
+        "last_line_no": F.max(F.expr("last + shift")),
+        "records": F.sum(F.expr("filled_lines - int(is_first AND first_text != '')")),
+    }
     return (
         lines.groupBy(*_BLOCK_KEY)
         .agg(
             F.expr("min(position) AS first"),
             F.expr("max(position) AS last"),
+            F.expr("min_by(line_text, position) AS first_text"),
             F.expr("count(*) AS lines"),
             F.expr("count_if(line_text != '') AS filled_lines"),
         )
-        .withColumns({"shift": shift, "is_first": F.row_number().over(in_order) == 1})
-        .withColumns(
-            {
-                "last_line_no": F.max(F.expr("last + shift")).over(whole_file),
-                "filled_lines": F.sum("filled_lines").over(whole_file),
-                "blocks": F.count("*").over(whole_file),
-            }
-        )
+        .withColumns(placement)
+        .withColumns({name: figure.over(whole_file) for name, figure in file_figures.items()})
+        .select(*_BLOCK_KEY, *placement, *file_figures)
     )
 
 

@@ -45,11 +45,9 @@ class Receipt:
     label: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
 
-    def may_hold(self, table: str, days: Collection[int] | None = None) -> bool:
-        """Whether this part has rows of ``table``, on one of ``days`` if they are given."""
-        if table != self.table or not self.rows:
-            return False
-        return days is None or not set(self.days).isdisjoint(days)
+    def has_rows(self, days: Collection[int] | None = None) -> bool:
+        """Whether this part has any rows, on one of ``days`` if they are given."""
+        return self.rows > 0 and (days is None or not set(self.days).isdisjoint(days))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -124,26 +122,27 @@ class IncrementStore:
 
     def read(
         self,
-        table: str,
+        table: str | Collection[str],
         schema: T.StructType,
         *,
         receipts: Iterable[Receipt] | None = None,
         days: Collection[int] | None = None,
     ) -> DataFrame:
-        """Read a table.
+        """Read a table, or several in one scan, where a column that a table lacks is null.
 
         Args:
             receipts: the parts to read; by default all committed ones.
             days: keep only rows of these event days, and skip increments that hold none.
         """
+        tables = [table] if isinstance(table, str) else table
         paths = [
-            self.location(table, receipt.increment)
+            self.location(receipt.table, receipt.increment)
             for receipt in (self.receipts() if receipts is None else receipts)
-            if receipt.may_hold(table, days)
+            if receipt.table in tables and receipt.has_rows(days)
         ]
         if not paths:
             return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         if days is None:
             return rows
         return rows.where(f"{EVENT_DAY} IN ({', '.join(map(str, days))})")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubloom.functions.json_text import is_json, parse_object, settle_fields
 from hubloom.operators.fields import with_typed_fields
 from hubloom.operators.rows import all_present, where_computed
-from hubloom.schema import Feed, FeedField
+from hubloom.schema import Feed
 
 SOURCE_FIELD = "_source"
 UNKNOWN_SOURCE = "unknown"
@@ -39,11 +39,8 @@ def typed_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     value = F.col("msg_value")
     candidates = messages.where(value.contains(feed.stem) | value.contains("\\"))
     of_feed = where_computed(decode(candidates), F.col("source") == feed.stem)
-
-    def text_of(field: FeedField) -> Column:
-        return field_text(field.header)
-
-    return with_typed_fields(of_feed, feed.fields, text_of)
+    texts = F.array(*(field_text(field.header) for field in feed.fields))
+    return with_typed_fields(of_feed, feed.fields, texts)
 
 
 def feed_rows(messages: DataFrame, feed: Feed, needed: Sequence[str] | None = None) -> DataFrame:

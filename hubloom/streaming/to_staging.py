@@ -61,7 +61,7 @@ def _split(zone: LandingZone, feed: Feed, load_ts: datetime) -> tuple[DataFrame,
     raw_names = [f"raw_{name}" for name in feed.columns]
     landed = zone.read(feed.stem, [field.header for field in feed.fields])
     raw = landed.toDF("origin", *raw_names).select("origin.*", *raw_names)
-    judged = with_typed_fields(raw, feed.fields, lambda field: F.col(f"raw_{field.name}"))
+    judged = with_typed_fields(raw, feed.fields, F.array(*raw_names))
     judged = judged.withColumn("why", first_fault(feed.fields))
 
     # There is one id range per topic partition, so the table of ranges is always tiny.

@@ -1,6 +1,5 @@
 """Reading the landing zone, and merging its many small files into few per source and day."""
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from math import ceil
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubloom.functions.json_text import map_literal
 from hubloom.operators.constraints import require_none
 from hubloom.operators.rows import union_all
 from hubloom.runtime import in_parallel, materialize, session_with
@@ -183,7 +183,7 @@ class LandingZone:
         while day_column in rows.columns:
             day_column += "_"
         files = {str(d.sent_date): min(ceil(d.row_count / rows_per_file), d.files) for d in days}
-        files_by_day = F.from_json(F.lit(json.dumps(files)), "map<string,int>")
+        files_by_day = map_literal(files, "map<string,int>")
         file_no = F.pmod(F.hash(SOURCE_FIELD), files_by_day[F.col(day_column)])
         receipt = Receipt(generation, folder_of(source), sum(day.row_count for day in days))
         (

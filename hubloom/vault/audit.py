@@ -1,5 +1,7 @@
 """The primary and foreign key check that a run must pass before it becomes visible."""
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.rows import union_all
-from hubloom.vault.model import LOAD_DTS, Hub, Link, VaultTable, hash_column_of
+from hubloom.schema import TEXT, Field
+from hubloom.vault.model import LOAD_DTS, Hub, Link, VaultModel, VaultTable
 
 if TYPE_CHECKING:
     from hubloom.vault.run import Run
@@ -17,11 +20,12 @@ def audit_keys(run: "Run") -> None:
     """Raise unless every key that the run wrote or points to is held by exactly one row.
 
     All keys of a vault are hashes, so one aggregation checks every constraint at once. It counts
-    each key's mentions before the shuffle, which makes a very popular parent harmless.
+    each key's mentions before the shuffle, which makes a very popular parent harmless. A mention
+    names the table that should hold the key as ``owner`` and, for a foreign key, the ``child``.
     """
     names = run.model.names
     broken = (
-        union_all(_mentions(run, table) for table in run.model.tables)
+        union_all([*_added_mentions(run), *_earlier_mentions(run)])
         .where("key IS NOT NULL")
         .groupBy("key", "owner")
         .agg(F.expr("count_if(child IS NULL) AS holders"), F.expr("max(child) AS child"))
@@ -40,27 +44,40 @@ def audit_keys(run: "Run") -> None:
         raise ConstraintError("; ".join(problems))
 
 
-def _mentions(run: "Run", table: VaultTable) -> DataFrame:
-    """A table's own keys and foreign keys as ``(owner, key, child)``, with tables as numbers."""
-    names = run.model.names
-    number = names.index(table.name)
-    identity = ", ".join(f"`{name}`" for name in table.primary_key if name != LOAD_DTS.name)
-    own = f"{number}, concat_ws('|', {identity}), CAST(NULL AS int)"
-    foreign = [
-        f"{names.index(parent)}, {hash_column_of(parent)}, {number}"
-        for parent in table.parents
-        if parent in names
-    ]
+def _parents(model: VaultModel) -> list[VaultTable]:
+    return [table for table in model.tables if isinstance(table, Hub | Link)]
+
+
+def _identity(table: VaultTable) -> list[Field]:
+    """The columns that tell a table's rows apart within one run, the hash key first."""
+    key = set(table.primary_key) - {LOAD_DTS.name}
+    return [Field(column.name, column.type) for column in table.fields if column.name in key]
+
+
+def _hash_fields(tables: Sequence[VaultTable]) -> list[Field]:
+    return list(dict.fromkeys(Field(table.hash_column, TEXT) for table in tables))
+
 
-    def stacked(rows: DataFrame, *mentions: str) -> DataFrame:
-        return rows.selectExpr(
-            f"stack({len(mentions)}, {', '.join(mentions)}) AS (owner, key, child)"
-        )
+def _added_mentions(run: "Run") -> Iterator[DataFrame]:
+    """The keys and foreign keys of the run's rows. Tables with like keys share one scan."""
+    parents = _parents(run.model)
+    by_sub_key = defaultdict(list)
+    for table in run.model.tables:
+        by_sub_key[tuple(_identity(table)[1:])].append(table)
+    for sub_key, tables in by_sub_key.items():
+        rows = run.added_together(tables, [*_hash_fields(tables + parents), *sub_key])
+        yield _mentions(run.model, rows, tables, parents)
 
-    added = stacked(run.added(table.name), own, *foreign)
-    if isinstance(table, Hub | Link):
-        return added.union(stacked(run.earlier(table.name, _days_in_play(run, table)), own))
-    return added
+
+def _earlier_mentions(run: "Run") -> Iterator[DataFrame]:
+    """The stored hub and link keys that the run can repeat or point to."""
+    days = {parent.name: _days_in_play(run, parent) for parent in _parents(run.model)}
+    whole = [run.model[name] for name in days if days[name] is None]
+    dated = [run.model[name] for name in days if days[name] is not None]
+    for tables, chosen in (whole, None), (dated, {day for t in dated for day in days[t.name]}):
+        if tables:
+            rows = run.earlier_together(tables, _hash_fields(tables), chosen)
+            yield _mentions(run.model, rows, tables, parents=[])
 
 
 def _days_in_play(run: "Run", parent: VaultTable) -> set[int] | None:
@@ -70,3 +87,23 @@ def _days_in_play(run: "Run", parent: VaultTable) -> set[int] | None:
     if not all(model.shares_event_day(table, parent) for table in family):
         return None
     return {day for table in family for day in run.added_days(table.name)}
+
+
+def _mentions(
+    model: VaultModel, rows: DataFrame, tables: Sequence[VaultTable], parents: Sequence[VaultTable]
+) -> DataFrame:
+    """Each row's own key and its keys of ``parents``, with tables as their numbers in the model."""
+    number = model.names.index
+    own_keys = " ".join(
+        f"WHEN {number(table.name)} THEN "
+        f"concat_ws('|', {', '.join(f'`{column.name}`' for column in _identity(table))})"
+        for table in tables
+    )
+    mentions = [f"_number, CASE _number {own_keys} END, int(NULL)"] + [
+        f"{number(p.name)}, if(_number = {number(p.name)}, NULL, {p.hash_column}), _number"
+        for p in parents
+    ]
+    table_number = F.expr(f"find_in_set(table_name, '{','.join(model.names)}') - 1")
+    return rows.withColumn("_number", table_number).selectExpr(
+        f"stack({len(mentions)}, {', '.join(mentions)}) AS (owner, key, child)"
+    )

@@ -1,7 +1,7 @@
 """Health checks on a loaded vault. They warn and never fail a job."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +20,39 @@ WITH_WARNINGS = "with warnings"
 TablePair = tuple[str, str]
 
 
+def _with_every_table(marks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a row without a ``key`` per name, so that an empty table still forms a group."""
+    one_row = marks.sparkSession.range(0, 1, 1, 1)
+    return marks.toDF("table_name", "key").union(one_row.select(F.explode(F.lit(names)), F.lit(None)))
+
+
+def _count_by_table(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    marks = _with_every_table(rows.selectExpr("table_name", "1"), names)
+    return marks.groupBy("table_name").agg(F.count("key").alias("row_count"))
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` of several tables, zeros included, in one aggregation."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1).select(F.explode(F.lit(list(tables))), F.lit(0))
-    ones = [rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items()]
-    marks = union_all(part.toDF("table_name", "row_count") for part in [zeros, *ones])
-    return marks.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+    """``(table_name, row_count)`` of any tables, zeros included, in one aggregation."""
+    rows = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    return _count_by_table(rows, list(tables))
 
 
 def row_counts(vault: VaultReader) -> DataFrame:
     """The number of rows in each table. An empty table is an issue."""
-    counts = count_rows({name: vault.table(name) for name in vault.model.reported_names})
-    return counts.selectExpr(
+    names = vault.model.reported_names
+    return _count_by_table(vault.together(names), names).selectExpr(
         "table_name AS check_name", "row_count AS observed", "row_count = 0 AS is_issue"
     )
 
 
+def _own_keys(vault: VaultReader, names: Sequence[str]) -> DataFrame:
+    """``(table_name, key)`` of each row of some tables, where ``key`` is its table's hash key."""
+    columns = {name: vault.model[name].hash_column for name in names}
+    own_key = " ".join(f"WHEN '{name}' THEN {column}" for name, column in columns.items())
+    rows = vault.together(names, sorted(set(columns.values())))
+    return _with_every_table(rows.selectExpr("table_name", f"CASE table_name {own_key} END"), names)
+
+
 def relationships(vault: VaultReader, pairs: Iterable[TablePair]) -> dict[str, Relationship]:
     """The given foreign keys of a vault, named ``child->parent``."""
     return {
@@ -55,9 +71,9 @@ def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
 
 def current_counts(vault: VaultReader) -> DataFrame:
     """The number of open versions in each history satellite, which is never an issue."""
-    keys = {t.name: vault.table(t.name).select(t.hash_column).distinct() for t in _histories(vault)}
-    return count_rows(keys).selectExpr(
-        "table_name AS check_name", "row_count AS observed", "false AS is_issue"
+    keys = _own_keys(vault, [satellite.name for satellite in _histories(vault)])
+    return keys.groupBy(F.col("table_name").alias("check_name")).agg(
+        F.count_distinct("key").alias("observed"), F.lit(False).alias("is_issue")
     )
 
 
@@ -112,11 +128,8 @@ def fingerprints(vault: VaultReader) -> DataFrame:
 
     Per table: its rows, its distinct hash keys, and the sum of the keys' first six hex digits.
     """
-    names = vault.model.reported_names
-    zeros = vault.spark.range(1).select(F.explode(F.lit(names)), F.lit(None).cast("string"))
-    keys = [vault.table(name).select(F.lit(name), vault.model[name].hash_column) for name in names]
     return (
-        union_all(part.toDF("table_name", "key") for part in [zeros, *keys])
+        _own_keys(vault, vault.model.reported_names)
         .groupBy("table_name")
         .agg(
             F.expr("count(key) AS row_count"),

@@ -18,6 +18,9 @@ LOAD_DTS = Field("load_dts", TIMESTAMP, required=True)
 RECORD_SOURCE = Field("record_source", TEXT, required=True, max_length=100)
 HASH_DIFF = Field("hash_diff", TEXT, required=True)
 
+# Every stored row names its table, so that checks can read many tables in one scan.
+TABLE_TAG = Field("_table", TEXT)
+
 
 class ModelError(ValueError):
     """A declaration contradicts itself or its sources."""

@@ -1,7 +1,7 @@
 """One incremental load of a vault: write each table's new rows, audit them, commit."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 
 from hubloom.functions.times import as_utc, instant
 from hubloom.operators.constraints import ConstraintError, violation_counts
-from hubloom.runtime import in_parallel
+from hubloom.runtime import in_dependency_order, in_parallel
 from hubloom.schema import INT, Field, struct_of
 from hubloom.sources import files
 from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt, event_day, event_days
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
-from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, inputs_of
+from hubloom.vault.model import TABLE_TAG, ComputedSatellite, VaultModel, VaultTable, inputs_of
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,19 @@ def stored_schema(model: VaultModel, name: str) -> T.StructType:
     return struct_of([*table.fields, *dated])
 
 
+def read_together(
+    store: IncrementStore,
+    names: Collection[str],
+    fields: Sequence[Field],
+    receipts: Iterable[Receipt],
+    days: Collection[int] | None = None,
+) -> DataFrame:
+    """The ``table_name`` and some ``fields`` of several tables' rows, null where one is absent."""
+    schema = struct_of([TABLE_TAG, *fields, Field(EVENT_DAY, INT)])
+    rows = store.read(names, schema, receipts=receipts, days=days)
+    return rows.selectExpr(f"{TABLE_TAG.name} AS table_name", *(f"`{f.name}`" for f in fields))
+
+
 class Run:
     """A load in progress. Nothing that it writes is visible before :meth:`commit`.
 
@@ -82,6 +95,18 @@ class Run:
         """The rows that this run has written to a table."""
         return self._read(name, [self._written[name]], None)
 
+    def added_together(self, tables: Sequence[VaultTable], fields: Sequence[Field]) -> DataFrame:
+        """This run's rows of several tables, as in :func:`read_together`."""
+        names = [table.name for table in tables]
+        return read_together(self._store, names, fields, [self._written[name] for name in names])
+
+    def earlier_together(
+        self, tables: Sequence[VaultTable], fields: Sequence[Field], days: Collection[int] | None
+    ) -> DataFrame:
+        """The previous runs' rows of several tables, as in :func:`read_together`."""
+        names = [table.name for table in tables]
+        return read_together(self._store, names, fields, self._committed, days)
+
     def added_days(self, name: str) -> list[int]:
         """The event days of the rows that this run has written to a table."""
         return self._written[name].days
@@ -93,7 +118,7 @@ class Run:
     def row_count(self, name: str, days: Collection[int] | None = None) -> int:
         """An upper bound on the rows of :meth:`so_far`, taken from the receipts alone."""
         receipts = [*self._committed, self._written[name]]
-        return sum(receipt.rows for receipt in receipts if receipt.may_hold(name, days))
+        return sum(part.rows for part in receipts if part.table == name and part.has_rows(days))
 
     def comparable(self, name: str) -> DataFrame:
         """The earlier rows of a table that can share a key with this run's."""
@@ -107,10 +132,12 @@ class Run:
         """Write the named tables, by default all, as many at a time as their inputs allow."""
         wanted = self.model if names is None else self.model.only(*names)
         self._find_event_days()
-        while pending := [table for table in wanted.tables if table.name not in self._written]:
-            ready = [table for table in pending if self._written.keys() >= set(inputs_of(table))]
-            for receipt in in_parallel(self._store.spark, self._write_or_resume, ready):
-                self._written[receipt.table] = receipt
+        pending = [table for table in wanted.tables if table.name not in self._written]
+        # Chains of computed tables take longest, so they and their inputs go first.
+        awaited = {name for table in pending for name in inputs_of(table)}
+        pending.sort(key=lambda table: table.name not in awaited)
+        needs = {table.name: inputs_of(table) for table in pending}
+        in_dependency_order(self._store.spark, self._write_or_resume, needs)
 
     def commit(self, audit: bool = True) -> None:
         """Write what is left, check the keys unless ``audit`` is off, and publish the run."""
@@ -132,16 +159,17 @@ class Run:
         )
         self._event_days = dict(zip(times, found))
 
-    def _write_or_resume(self, table: VaultTable) -> Receipt:
+    def _write_or_resume(self, name: str) -> None:
         """A table is finished once its receipt lies beside its rows; a retry then keeps it."""
         spark = self._store.spark
-        receipt_file = f"{self._store.location(table.name, self._increment)}/_receipt"
+        receipt_file = f"{self._store.location(name, self._increment)}/_receipt"
         if self._resume and files.exists(spark, receipt_file):
-            logger.info("run %s: %s kept from an earlier attempt", self.load_dts, table.name)
-            return Receipt.from_json(files.read_text(spark, receipt_file))
-        receipt = self._write_table(table)
-        files.publish_text(spark, receipt_file, receipt.to_json())
-        return receipt
+            logger.info("run %s: %s kept from an earlier attempt", self.load_dts, name)
+            receipt = Receipt.from_json(files.read_text(spark, receipt_file))
+        else:
+            receipt = self._write_table(self.model[name])
+            files.publish_text(spark, receipt_file, receipt.to_json())
+        self._written[name] = receipt
 
     def _write_table(self, table: VaultTable) -> Receipt:
         rows = candidate_rows(table, self)
@@ -158,7 +186,7 @@ class Run:
         observed = Observation()
         kept = (
             rows.withColumns(stamps)
-            .selectExpr(*typed, KNOWN, UNCHANGED)
+            .selectExpr(*typed, f"'{table.name}' AS {TABLE_TAG.name}", KNOWN, UNCHANGED)
             .observe(
                 observed,
                 F.expr(f"count_if({KNOWN} AND NOT {UNCHANGED}) AS changed"),

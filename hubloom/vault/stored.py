@@ -13,30 +13,51 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import as_utc, instant
-from hubloom.sources.increments import IncrementStore
+from hubloom.schema import TEXT, Field
+from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.vault.model import VaultModel
 from hubloom.vault.reader import VaultReader
-from hubloom.vault.run import Run, RunOrderError, stored_schema
+from hubloom.vault.run import Run, RunOrderError, increment_of, read_together, stored_schema
 
 logger = logging.getLogger(__name__)
 
 
-class Vault(VaultReader):
-    """The tables of ``model`` under the folder ``root``.
+class VaultSnapshot(VaultReader):
+    """The stored tables as the run at ``as_of`` left them or, without it, as they are now.
 
     A table that no run has written yet reads as empty, with its declared schema.
     """
 
-    def __init__(self, spark: SparkSession, root: str, model: VaultModel):
-        super().__init__(spark, model)
-        self.root = root
-        self._store = IncrementStore(spark, root)
+    def __init__(self, store: IncrementStore, model: VaultModel, as_of: datetime = datetime.max):
+        super().__init__(store.spark, model)
+        self._store = store
+        self._last = increment_of(as_of)
+
+    def _receipts(self) -> list[Receipt]:
+        return [part for part in self._store.receipts() if part.increment <= self._last]
 
     def runs(self) -> list[datetime]:
-        return [datetime.fromisoformat(increment) for increment in self._store.increments()]
+        visible = (run for run in self._store.increments() if run <= self._last)
+        return [datetime.fromisoformat(run) for run in visible]
 
     def _rows(self, name: str) -> DataFrame:
-        return self._store.read(name, stored_schema(self.model, name))
+        return self._store.read(name, stored_schema(self.model, name), receipts=self._receipts())
+
+    def together(self, names: Sequence[str], hash_columns: Sequence[str] = ()) -> DataFrame:
+        fields = [Field(name, TEXT) for name in hash_columns]
+        return read_together(self._store, names, fields, self._receipts())
+
+
+class Vault(VaultSnapshot):
+    """The tables of ``model`` under the folder ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, model: VaultModel):
+        super().__init__(IncrementStore(spark, root), model)
+        self.root = root
+
+    def as_of(self, load_dts: datetime) -> VaultSnapshot:
+        """The vault as it was after the last run at or before a time."""
+        return VaultSnapshot(self._store, self.model, load_dts)
 
     def is_due(self, load_dts: datetime) -> bool:
         """False for the newest stored run, true for a later one; an older one is refused."""

@@ -33,7 +33,7 @@ def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path):
     delivery = Delivery.from_folder(small_splits, inbox)
 
     expected = [(n, text) for n, text in enumerate(lines, 1) if text and n > 1]
-    assert_rows(delivery.records(delivery.files).select("line_no", "line_text"), expected)
+    assert_rows(delivery.records(delivery.blocks).select("line_no", "line_text"), expected)
     assert_rows(
         delivery.files.select("folder", "file_name", "header_text", "records"),
         [("a+b %20/c", "data.csv", "header", len(expected)), ("", "top.csv", "h", 0)],
