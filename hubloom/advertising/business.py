@@ -46,22 +46,23 @@ def effectivity(run: Run) -> DataFrame:
 def delivery_tally(run: Run, latest_detail: bool = False) -> DataFrame:
     """What this run adds to the impressions and clicks of each campaign and day.
 
-    Summing these small rows gives any day's totals, so no run joins the whole history of
-    impressions to their details. Each stored detail counts; with ``latest_detail`` it also cancels
-    its impression's previous one, so that a redelivered impression counts once.
+    Summing these small rows gives any day's totals, so no run reads the whole history of
+    impressions. Each stored detail counts; with ``latest_detail`` it also cancels its impression's
+    previous one, so that a redelivered impression counts once.
     """
-    counted = run.added("sat_show_detail").selectExpr(
-        "lnk_show_hk", "1 AS impressions", "int(is_clicked) AS clicks"
-    )
+    details = run.added("sat_show_detail").withColumn("weight", F.lit(1))
     if latest_detail:
-        redelivered = run.comparable("sat_show_detail").join(counted, "lnk_show_hk", "left_semi")
+        redelivered = run.comparable("sat_show_detail").join(details, "lnk_show_hk", "left_semi")
         replaced = newest(redelivered, ["lnk_show_hk"], "load_dts")
-        counted = counted.union(replaced.selectExpr("lnk_show_hk", "-1", "-int(is_clicked)"))
-    return (
-        counted.join(run.so_far("lnk_show", run.event_days(SHOWS.table)), "lnk_show_hk")
-        .groupBy(*_CAMPAIGN_DAY)
-        .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
-        .withColumn("event_date", F.date_from_unix_date(EVENT_DAY))
+        details = details.unionByName(replaced.withColumn("weight", F.lit(-1)))
+    tally = details.groupBy("campaign_id", EVENT_DAY).agg(
+        F.expr("sum(weight) AS impressions"), F.expr("sum(if(is_clicked, weight, 0)) AS clicks")
+    )
+    return tally.withColumns(
+        {
+            "hub_campaign_hk": key_hash(tally, ("campaign_id",)),
+            "event_date": F.date_from_unix_date(EVENT_DAY),
+        }
     )
 
 
@@ -111,7 +112,10 @@ def show_metrics(run: Run) -> DataFrame:
 
 
 def user_presence(run: Run) -> DataFrame:
-    """The users that this full snapshot lists for the first time, omits, or lists again."""
+    """The users that this full snapshot lists for the first time, omits, or lists again.
+
+    A run that brings no snapshot of users says nothing about them.
+    """
     listed = run.sources[USERS.table].selectExpr("user_id", "true AS listed")
     changes = run.earlier("sat_user_presence").selectExpr(
         "user_id", "load_dts", "change_type != 'deleted' AS was_listed"
@@ -120,7 +124,7 @@ def user_presence(run: Run) -> DataFrame:
         union_all([listed, changes])
         .groupBy("user_id")
         .agg(F.expr("count(listed) > 0 AS listed"), F.expr("max_by(was_listed, load_dts) AS was"))
-        .where("NOT listed <=> was")
+        .where(F.expr("NOT listed <=> was") & F.lit(run.delivers(USERS.table)))
     )
     change = F.when(F.isnull("was"), "created").when(F.col("listed"), "restored")
     return users.withColumns(

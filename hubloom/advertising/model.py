@@ -184,6 +184,8 @@ SHOW_DETAIL = Satellite(
         Attribute("device_type", TEXT),
         Attribute("os", TEXT),
         _CLICK,
+        # Carrying the campaign lets the metrics count deliveries without a join to the link.
+        Attribute("campaign_id", BIGINT, hidden=True),
     ),
     versioning=Versioning.DELIVERIES,
     compared=("placement", "device_type", "os", "is_clicked"),

@@ -11,8 +11,8 @@ from hubloom.analytics.response import banner_audiences
 from hubloom.functions.times import instant
 from hubloom.learning import clusters, predictions, recommendations
 from hubloom.runtime import materialize, scratch_folder
+from hubloom.sources.loads import load_times
 from hubloom.sources.tables import replace_table
-from hubloom.vault.virtual import load_times
 
 # Events from this time on are held out and scored.
 SCORING_START = datetime(2025, 9, 26)

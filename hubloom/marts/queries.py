@@ -1,17 +1,15 @@
 """The marts, built from a folder of staged feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
-from hubloom.functions.times import instant
 from hubloom.marts import campaign_days, dimensions
 from hubloom.marts.impressions import shows_with_attributes, user_campaign_bridge
 from hubloom.marts.restatements import CampaignLedger
 from hubloom.plans.vault_loads import virtual_vault
 from hubloom.runtime import scratch_folder
+from hubloom.sources.loads import load_times, one_load
 from hubloom.sources.tables import replace_partitions, replace_table
-from hubloom.vault.virtual import load_times
 
 
 def campaign_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +40,7 @@ def campaign_metrics_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     shows = Facts(spark, data_dir).shows
     ledger = CampaignLedger(spark, scratch_folder(spark, "ledger"))
     for load_ts in load_times([shows]):
-        ledger.apply(shows.where(F.col("load_ts") == instant(load_ts)), load_ts)
+        ledger.apply(one_load(shows, load_ts), load_ts)
     return ledger.restatements()
 
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.operators.rows import all_present, union_all
+from hubloom.operators.rows import all_present, stacked, without_nulls
 from hubloom.schema import Field
 
 _EXAMPLES_IN_ERROR = 5
@@ -139,28 +139,21 @@ def count_orphans(relationships: Mapping[str, Relationship]) -> DataFrame:
     Children and parents of all relationships meet in one aggregation instead of one join each,
     and a popular key is counted before the shuffle.
     """
-
-    def marks(rows: DataFrame, name: Column, key: str, children: int, has_parent: str) -> DataFrame:
-        values = f"string({key}) AS key", f"{children} AS children", f"{has_parent} AS has_parent"
-        return rows.select(name.alias("check_name"), *map(F.expr, values))
-
-    spark = next(iter(relationships.values())).child.sparkSession
-    every_name = F.explode(F.lit(list(relationships)))
-    parts = [marks(spark.range(0, 1, 1, 1), every_name, "NULL", 0, "false")]
-    for name, (child, parent, key) in relationships.items():
-        parts.append(marks(child, F.lit(name), f"`{key}`", 1, "false"))
-        parts.append(marks(parent, F.lit(name), f"`{key}`", 0, f"`{key}` IS NOT NULL"))
-    keys = (
-        union_all(parts)
-        .groupBy("key", "check_name")
-        .agg(F.sum("children").alias("children"), F.bool_or("has_parent").alias("has_parent"))
-    )
+    mentions = [
+        child.select(child[key].cast("string").alias("key"), F.lit(True).alias("is_child")).union(
+            without_nulls(parent, [key]).select(parent[key].cast("string"), F.lit(False))
+        )
+        for child, parent, key in relationships.values()
+    ]
     return (
-        keys.groupBy("check_name")
+        stacked(mentions)
+        .groupBy("key", "table_no")
+        .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
+        .groupBy(F.lit(list(relationships))[F.col("table_no")].alias("check_name"))
         .agg(
             F.expr("sum(children) AS child_rows"),
-            F.expr("sum(if(has_parent, 0, children)) AS orphan_rows"),
-            F.expr("count(key) FILTER (WHERE children > 0 AND NOT has_parent) AS orphan_keys"),
+            F.expr("sum(if(parents = 0, children, 0)) AS orphan_rows"),
+            F.expr("count(key) FILTER (WHERE parents = 0) AS orphan_keys"),
         )
         .withColumn("is_issue", F.col("orphan_rows") > 0)
     )

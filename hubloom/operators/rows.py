@@ -1,6 +1,6 @@
 """Combining, filtering and deduplicating rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,24 @@ def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables).distinct()
 
 
+def stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables with their ``table_no``, plus one row of nulls each so that none is absent."""
+    one_row = tables[0].sparkSession.range(0, 1, 1, 1)
+    placeholders = one_row.select(F.explode(F.lit(list(range(len(tables))))).alias("table_no"))
+    numbered = (rows.withColumn("table_no", F.lit(number)) for number, rows in enumerate(tables))
+    return union_all([*numbered, placeholders])
+
+
+def aggregate_each(tables: Mapping[str, DataFrame], label: str, *aggregates: Column) -> DataFrame:
+    """One row per table, empty or not, with its name as ``label``, from a single aggregation.
+
+    The aggregates must ignore rows of nulls.
+    """
+    results = stacked(list(tables.values())).groupBy("table_no").agg(*aggregates)
+    name = F.lit(list(tables))[F.col("table_no")]
+    return results.select(name.alias(label), *results.columns[1:])
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this test reaches a Parquet scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
@@ -48,6 +66,18 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def distinct_unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that are not in ``stored``, found by one aggregation and without a sort."""
+    delivered = rows.withColumn("_stored", F.lit(False))
+    return (
+        delivered.union(stored.select(*rows.columns, F.lit(True)))
+        .groupBy(*rows.columns)
+        .agg(F.bool_or("_stored").alias("_stored"))
+        .where("NOT _stored")
+        .drop("_stored")
+    )
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were expensive to compute, such as parsed JSON or CSV.
 

@@ -4,9 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from hubloom.plans.vault_loads import catch_up, cleansed_sources, rows_of_load
+from hubloom.plans.vault_loads import catch_up, cleansed_sources, loads_in, rows_of_load
 from hubloom.vault import Vault, VaultModel
-from hubloom.vault.virtual import load_times
 
 
 def rehearse_vault_restart(
@@ -17,11 +16,9 @@ def rehearse_vault_restart(
     That run is then submitted twice more, each time knowing only what is stored. The first
     submission finishes it, and the second finds nothing to do.
     """
-    sources = cleansed_sources(spark, cleansed, model)
-    loads = load_times(sources.values())
-    if loads:
-        newest = loads[-1]
-        rows = rows_of_load(sources, newest)
+    if loads := loads_in(spark, cleansed, model):
+        newest = max(loads)
+        rows = rows_of_load(cleansed_sources(spark, cleansed, model), newest)
         vault = catch_up(Vault(spark, root, model), cleansed, before=newest, check=False)
         vault.begin(rows, newest).write(stop_after)
         Vault(spark, root, model).load(rows, newest)

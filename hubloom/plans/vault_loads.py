@@ -4,47 +4,62 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
-from hubloom.functions.times import instant
-from hubloom.plans.cleansing import cleanse, read_feed
 from hubloom.runtime import background_jobs
-from hubloom.vault import Vault, VaultModel, VirtualVault
-from hubloom.vault.checks import check_report, log_report
+from hubloom.schema import Feed
+from hubloom.sources.loads import Coverage, load_calendar, one_load
+from hubloom.vault import Vault, VaultModel, VirtualVault, checks
 from hubloom.vault.reader import VaultReader
-from hubloom.vault.virtual import load_times
+from hubloom.vault.stored import VaultSnapshot
+
+
+def _feeds_of(model: VaultModel) -> list[Feed]:
+    return [feed for feed in FEEDS if feed.table in model.sources]
+
+
+def _orphan_checks(model: VaultModel) -> list[checks.TablePair]:
+    return [pair for pair in ORPHAN_CHECKS if set(pair) <= set(model.names)]
 
 
 def cleansed_sources(spark: SparkSession, layer: str, model: VaultModel) -> dict[str, DataFrame]:
     """The feeds that a model reads. Cleansing again is free, so the staging layer will do too."""
-    used = [feed for feed in FEEDS if feed.table in model.sources]
-    return {feed.table: cleanse(read_feed(spark, layer, feed), feed) for feed in used}
+    return {feed.table: Facts(spark, layer).cleansed(feed) for feed in _feeds_of(model)}
+
+
+def loads_in(spark: SparkSession, layer: str, model: VaultModel) -> dict[datetime, Coverage]:
+    """The loads of the feeds that a model reads, also those of which cleansing leaves nothing."""
+    tables = {feed.table: Facts(spark, layer).staged(feed) for feed in _feeds_of(model)}
+    return load_calendar(tables, model.event_times)
 
 
 def rows_of_load(sources: Mapping[str, DataFrame], load_ts: datetime) -> dict[str, DataFrame]:
-    """The rows that one load staged."""
-    in_load = F.col("load_ts") == instant(load_ts)
-    return {name: rows.where(in_load) for name, rows in sources.items()}
+    """Each source's rows of one load."""
+    return {name: one_load(rows, load_ts) for name, rows in sources.items()}
 
 
 def quality_report(vault: VaultReader) -> DataFrame:
-    """The checks that follow a run: row counts, orphans and open versions, with a verdict."""
-    pairs = [pair for pair in ORPHAN_CHECKS if set(pair) <= set(vault.model.names)]
-    return check_report(vault, pairs)
+    """Row counts, orphans and open versions over the whole vault, with a verdict."""
+    return checks.check_report(vault, _orphan_checks(vault.model))
 
 
 def check_vault(vault: VaultReader) -> str:
     """Log the checks of :func:`quality_report`, and return their verdict."""
-    return log_report(quality_report(vault))
+    return checks.log_report(quality_report(vault))
+
+
+def check_newest_run(vault: VaultSnapshot) -> str:
+    """Log the same checks without reading the older runs again, and return their verdict."""
+    return checks.log_checks(checks.newest_run_checks(vault, _orphan_checks(vault.model)))
 
 
 def load_run(vault: Vault, cleansed: str, load_ts: datetime, *, resume: bool = True) -> str:
     """Load the rows staged at ``load_ts`` as one run, and return the quality checks' verdict."""
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
     vault.load(rows_of_load(sources, load_ts), load_ts, resume=resume)
-    return check_vault(vault)
+    return check_newest_run(vault)
 
 
 def catch_up(
@@ -60,17 +75,18 @@ def catch_up(
     Args:
         before: leave out the loads from this time on.
         audit: refuse a run that breaks a primary or foreign key.
-        check: log the quality checks after each run. They read the whole vault as that run left
-            it and only warn, so the next run does not wait for them.
+        check: log the quality checks after each run. They see the vault as that run left it and
+            only warn, so the next run does not wait for them.
     """
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
     stored = set(vault.runs())
-    due = [t for t in load_times(sources.values()) if t not in stored and t < before]
     with background_jobs(vault.spark, threads=1) as submit:
-        for load_ts in due:
-            vault.load(rows_of_load(sources, load_ts), load_ts, audit=audit)
+        for load_ts, coverage in loads_in(vault.spark, cleansed, vault.model).items():
+            if load_ts in stored or load_ts >= before:
+                continue
+            vault.load(rows_of_load(sources, load_ts), load_ts, audit=audit, coverage=coverage)
             if check:
-                submit(check_vault, vault.as_of(load_ts))
+                submit(check_newest_run, vault.as_of(load_ts))
     return vault
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from hubloom.functions.times import instant
 from hubloom.plans.cleansing import cleanse
 from hubloom.schema import Feed
-from hubloom.vault.virtual import load_times
+from hubloom.sources.loads import load_times
 
 # A sketch of 2^14 registers errs by about 0.8%.
 _SKETCH_PRECISION = 14

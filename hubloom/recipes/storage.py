@@ -15,10 +15,10 @@ from hubloom.plans.warehouse import Warehouse
 from hubloom.runtime import in_parallel, scratch_folder
 from hubloom.sources.archives import archived_lines, unpack_lines, with_archived_line_numbers
 from hubloom.sources.deliveries import Delivery
+from hubloom.sources.loads import load_times, one_load
 from hubloom.sources.tables import append_rows, create_table, read_table, replace_table
 from hubloom.streaming.publishing import tagged_records
 from hubloom.vault.checks import count_rows
-from hubloom.vault.virtual import load_times
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, layer = Facts(spark, data_dir).staged(USERS), scratch_folder(spark, "layer")
     create_table(spark, layer, USERS.table, USERS.schema)
     for load_ts in load_times([snapshots]):
-        replace_table(snapshots.where(F.col("load_ts") == instant(load_ts)), layer, USERS.table)
+        replace_table(one_load(snapshots, load_ts), layer, USERS.table)
     return read_table(spark, layer, USERS.table, USERS.schema)
 
 

@@ -15,8 +15,8 @@ logger = logging.getLogger(__name__)
 _EXTENSION = ".csv"
 
 
-def _csv_files(delivery: Delivery) -> DataFrame:
-    return delivery.files.where(F.col("file_name").endswith(_EXTENSION))
+def _csv_blocks(delivery: Delivery) -> DataFrame:
+    return delivery.blocks.where(F.col("file_name").endswith(_EXTENSION))
 
 
 def tagged_records(delivery: Delivery, separator: str = ";") -> DataFrame:
@@ -26,22 +26,17 @@ def tagged_records(delivery: Delivery, separator: str = ";") -> DataFrame:
     Absent trailing fields are null, surplus ones are left out, and a repeated name keeps its last
     value.
     """
-    names = header_names(F.col("header_text"), separator)
-    files = (
-        _csv_files(delivery)
-        .withColumn("header", names)
+    last_place = "int(size(header) - array_position(reverse(header), name))"
+    blocks = (
+        _csv_blocks(delivery)
+        .withColumn("source", F.expr(f"left(file_name, length(file_name) - {len(_EXTENSION)})"))
+        .withColumn("header", header_names(F.col("header_text"), separator))
         .withColumn("names", F.array_remove(F.array_distinct("header"), SOURCE_FIELD))
-        .selectExpr(
-            *FILE_KEY,
-            "header_line_no",
-            f"left(file_name, length(file_name) - {len(_EXTENSION)}) AS source",
-            "names",
-            "transform(names, n -> int(size(header) - array_position(reverse(header), n))) AS places",
-        )
+        .withColumn("places", F.expr(f"transform(names, name -> {last_place})"))
     )
     values = F.transform("places", lambda place: unquote(F.get("cells", place)))
     return (
-        delivery.records(files)
+        delivery.records(blocks)
         .withColumn("cells", split_fields(F.col("line_text"), separator))
         # Mentioning the cells twice keeps Spark from splitting the line again for every field.
         .withColumn("fields", F.when(F.isnotnull("cells"), F.map_from_arrays("names", values)))
@@ -63,7 +58,7 @@ def publish_files(spark: SparkSession, inbox: str, topic: Topic, separator: str
     """Publish every record of every CSV file under ``inbox``; return the ``messages`` per file."""
     delivery = Delivery.from_folder(spark, inbox)
     topic.publish(to_messages(tagged_records(delivery, separator)))
-    report = _csv_files(delivery).selectExpr(*FILE_KEY, "records AS messages")
+    report = _csv_blocks(delivery).where("is_first").selectExpr(*FILE_KEY, "records AS messages")
     totals = report.agg(F.zeroifnull(F.sum("messages")), F.count("*")).first()
     logger.info("published %d messages from %d files", *totals)
     return report

@@ -69,10 +69,10 @@ class LandingZone:
         """
         parts = [reshape(_scan(self.spark, [], []))]
         for source, names in self.columns().items():
-            if len({name.lower() for name in (SOURCE_FIELD, *names)}) > len(names):
-                parts.append(reshape(_scan(self.spark, self._live_folders(source), names)))
-            else:
+            if _clash_in_case([SOURCE_FIELD, *names]):
                 parts.append(materialize(reshape(self.read(source)), "landed", self.spark))
+            else:
+                parts.append(reshape(_scan(self.spark, self._live_folders(source), names)))
         return union_all(parts)
 
     def quarantined(self) -> DataFrame:
@@ -198,6 +198,10 @@ class LandingZone:
         return replace(receipt, label=source, counts=rows_by_folder)
 
 
+def _clash_in_case(names: Sequence[str]) -> bool:
+    return len({name.lower() for name in names}) < len(names)
+
+
 def _sent_date() -> Column:
     return F.expr(f"string(date({SOURCE_FIELD}.sent_ts))")
 

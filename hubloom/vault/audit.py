@@ -1,16 +1,20 @@
-"""The primary and foreign key check that a run must pass before it becomes visible."""
+"""The primary and foreign key check that a run must pass before it becomes visible.
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+Many constraints follow from the declaration: the loader keeps one row per key, and a parent that
+takes its keys from the same source columns as its child holds all of the child's keys. Every other
+constraint is checked against the rows that were written.
+"""
+
+from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.rows import union_all
-from hubloom.schema import TEXT, Field
-from hubloom.vault.model import LOAD_DTS, Hub, Link, VaultModel, VaultTable
+from hubloom.schema import INT, TEXT
+from hubloom.vault.model import LOAD_DTS, ComputedSatellite, Hub, Link, VaultTable, key_columns
 
 if TYPE_CHECKING:
     from hubloom.vault.run import Run
@@ -20,90 +24,83 @@ def audit_keys(run: "Run") -> None:
     """Raise unless every key that the run wrote or points to is held by exactly one row.
 
     All keys of a vault are hashes, so one aggregation checks every constraint at once. It counts
-    each key's mentions before the shuffle, which makes a very popular parent harmless. A mention
-    names the table that should hold the key as ``owner`` and, for a foreign key, the ``child``.
+    each key's mentions before the shuffle, which makes a very popular parent harmless.
     """
-    names = run.model.names
+    mentions = list(_mentions_to_check(run))
+    if not mentions:
+        return
     broken = (
-        union_all([*_added_mentions(run), *_earlier_mentions(run)])
+        union_all(mentions)
         .where("key IS NOT NULL")
         .groupBy("key", "owner")
         .agg(F.expr("count_if(child IS NULL) AS holders"), F.expr("max(child) AS child"))
         .where("holders != 1")
         .groupBy("owner", F.expr("if(holders = 0, child, NULL) AS child"))
         .agg(F.expr("count(*) AS broken_keys"))
-        .collect()
     )
+    names = run.model.names
     problems = sorted(
         f"{row.broken_keys} repeated keys in {names[row.owner]}"
         if row.child is None
         else f"{row.broken_keys} keys of {names[row.child]} missing from {names[row.owner]}"
-        for row in broken
+        for row in broken.collect()
     )
     if problems:
         raise ConstraintError("; ".join(problems))
 
 
-def _parents(model: VaultModel) -> list[VaultTable]:
-    return [table for table in model.tables if isinstance(table, Hub | Link)]
-
-
-def _identity(table: VaultTable) -> list[Field]:
-    """The columns that tell a table's rows apart within one run, the hash key first."""
-    key = set(table.primary_key) - {LOAD_DTS.name}
-    return [Field(column.name, column.type) for column in table.fields if column.name in key]
-
-
-def _hash_fields(tables: Sequence[VaultTable]) -> list[Field]:
-    return list(dict.fromkeys(Field(table.hash_column, TEXT) for table in tables))
-
-
-def _added_mentions(run: "Run") -> Iterator[DataFrame]:
-    """The keys and foreign keys of the run's rows. Tables with like keys share one scan."""
-    parents = _parents(run.model)
-    by_sub_key = defaultdict(list)
-    for table in run.model.tables:
-        by_sub_key[tuple(_identity(table)[1:])].append(table)
-    for sub_key, tables in by_sub_key.items():
-        rows = run.added_together(tables, [*_hash_fields(tables + parents), *sub_key])
-        yield _mentions(run.model, rows, tables, parents)
-
+def _mentions_to_check(run: "Run") -> Iterator[DataFrame]:
+    """Rows of a ``key``, its ``owner`` table and, for a foreign key, the ``child`` table."""
+    model = run.model
 
-def _earlier_mentions(run: "Run") -> Iterator[DataFrame]:
-    """The stored hub and link keys that the run can repeat or point to."""
-    days = {parent.name: _days_in_play(run, parent) for parent in _parents(run.model)}
-    whole = [run.model[name] for name in days if days[name] is None]
-    dated = [run.model[name] for name in days if days[name] is not None]
-    for tables, chosen in (whole, None), (dated, {day for t in dated for day in days[t.name]}):
-        if tables:
-            rows = run.earlier_together(tables, _hash_fields(tables), chosen)
-            yield _mentions(run.model, rows, tables, parents=[])
+    def mentions(rows: DataFrame, key: Column, owner: str, child: str | None = None) -> DataFrame:
+        child_no = None if child is None else model.names.index(child)
+        tables = F.lit(model.names.index(owner)), F.lit(child_no).cast(INT)
+        return rows.select(key, *tables).toDF("key", "owner", "child")
+
+    for table in model.tables:
+        children = [
+            child
+            for child in model.tables
+            if table.name in child.parents and not _parent_is_certain(run, child, table)
+        ]
+        if children or not _is_certainly_unique(run, table):
+            identity = (column for column in table.primary_key if column != LOAD_DTS.name)
+            yield mentions(_holders(run, table, children), F.concat_ws("|", *identity), table.name)
+        for child in children:
+            yield mentions(run.added(child.name), F.col(table.hash_column), table.name, child.name)
+
+
+def _holders(run: "Run", table: VaultTable, children: list[VaultTable]) -> DataFrame:
+    """The rows of a table whose keys this run can repeat or, from ``children``, point to."""
+    if not isinstance(table, Hub | Link):
+        return run.added(table.name)
+    family = [table, *children]
+    if not all(run.model.shares_event_day(member, table) for member in family):
+        return run.so_far(table.name)
+    return run.so_far(table.name, {day for member in family for day in run.added_days(member.name)})
+
+
+def _is_certainly_unique(run: "Run", table: VaultTable) -> bool:
+    """A rule may return any rows, and two keys with several texts may hash alike."""
+    if isinstance(table, ComputedSatellite):
+        return False
+    return all(
+        sum(run.sources[source].schema[name].dataType == TEXT for name in key_columns(key)) <= 1
+        for source, key in table.keys_by_source.items()
+    )
 
 
-def _days_in_play(run: "Run", parent: VaultTable) -> set[int] | None:
-    """The event days of a hub's or link's rows that this run can repeat or point to, if known."""
-    model = run.model
-    family = [parent, *(table for table in model.tables if parent.name in table.parents)]
-    if not all(model.shares_event_day(table, parent) for table in family):
-        return None
-    return {day for table in family for day in run.added_days(table.name)}
-
-
-def _mentions(
-    model: VaultModel, rows: DataFrame, tables: Sequence[VaultTable], parents: Sequence[VaultTable]
-) -> DataFrame:
-    """Each row's own key and its keys of ``parents``, with tables as their numbers in the model."""
-    number = model.names.index
-    own_keys = " ".join(
-        f"WHEN {number(table.name)} THEN "
-        f"concat_ws('|', {', '.join(f'`{column.name}`' for column in _identity(table))})"
-        for table in tables
-    )
-    mentions = [f"_number, CASE _number {own_keys} END, int(NULL)"] + [
-        f"{number(p.name)}, if(_number = {number(p.name)}, NULL, {p.hash_column}), _number"
-        for p in parents
-    ]
-    table_number = F.expr(f"find_in_set(table_name, '{','.join(model.names)}') - 1")
-    return rows.withColumn("_number", table_number).selectExpr(
-        f"stack({len(mentions)}, {', '.join(mentions)}) AS (owner, key, child)"
-    )
+def _parent_is_certain(run: "Run", child: VaultTable, parent: VaultTable) -> bool:
+    """Whether both tables hashed the same values of the same input."""
+    if isinstance(child, ComputedSatellite) or {child.name, parent.name} & run.kept_tables:
+        return False
+    key = child.hubs[parent.name] if isinstance(child, Link) else child.key
+    if key is None:
+        return True
+    if parent.keys_by_source.get(child.source) != key:
+        return False
+    # A hub casts its key to the declared types before it hashes it.
+    declared = zip(key, parent.business_key) if isinstance(parent, Hub) else ()
+    schema = run.sources[child.source].schema
+    return all(schema[part].dataType == f.type for part, f in declared if isinstance(part, str))

@@ -1,15 +1,18 @@
 """Health checks on a loaded vault. They warn and never fail a job."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import Relationship, count_orphans
-from hubloom.operators.rows import union_all
-from hubloom.vault.model import Satellite, hash_column_of
+from hubloom.operators.rows import aggregate_each, union_all
+from hubloom.vault.model import Satellite, VaultModel, hash_column_of
 from hubloom.vault.reader import VaultReader
+from hubloom.vault.stored import VaultSnapshot
 
 logger = logging.getLogger(__name__)
 
@@ -20,39 +23,29 @@ WITH_WARNINGS = "with warnings"
 TablePair = tuple[str, str]
 
 
-def _with_every_table(marks: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a row without a ``key`` per name, so that an empty table still forms a group."""
-    one_row = marks.sparkSession.range(0, 1, 1, 1)
-    return marks.toDF("table_name", "key").union(one_row.select(F.explode(F.lit(names)), F.lit(None)))
+class Check(NamedTuple):
+    """The outcome of one check."""
 
-
-def _count_by_table(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    marks = _with_every_table(rows.selectExpr("table_name", "1"), names)
-    return marks.groupBy("table_name").agg(F.count("key").alias("row_count"))
+    check_kind: str
+    check_name: str
+    observed: int
+    is_issue: bool
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` of any tables, zeros included, in one aggregation."""
-    rows = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-    return _count_by_table(rows, list(tables))
+    """``(table_name, row_count)`` of any tables, zeros included."""
+    marks = {name: rows.select(F.lit(1).alias("mark")) for name, rows in tables.items()}
+    return aggregate_each(marks, "table_name", F.count("mark").alias("row_count"))
 
 
 def row_counts(vault: VaultReader) -> DataFrame:
     """The number of rows in each table. An empty table is an issue."""
-    names = vault.model.reported_names
-    return _count_by_table(vault.together(names), names).selectExpr(
+    counts = count_rows({name: vault.table(name) for name in vault.model.reported_names})
+    return counts.selectExpr(
         "table_name AS check_name", "row_count AS observed", "row_count = 0 AS is_issue"
     )
 
 
-def _own_keys(vault: VaultReader, names: Sequence[str]) -> DataFrame:
-    """``(table_name, key)`` of each row of some tables, where ``key`` is its table's hash key."""
-    columns = {name: vault.model[name].hash_column for name in names}
-    own_key = " ".join(f"WHEN '{name}' THEN {column}" for name, column in columns.items())
-    rows = vault.together(names, sorted(set(columns.values())))
-    return _with_every_table(rows.selectExpr("table_name", f"CASE table_name {own_key} END"), names)
-
-
 def relationships(vault: VaultReader, pairs: Iterable[TablePair]) -> dict[str, Relationship]:
     """The given foreign keys of a vault, named ``child->parent``."""
     return {
@@ -71,69 +64,99 @@ def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
 
 def current_counts(vault: VaultReader) -> DataFrame:
     """The number of open versions in each history satellite, which is never an issue."""
-    keys = _own_keys(vault, [satellite.name for satellite in _histories(vault)])
-    return keys.groupBy(F.col("table_name").alias("check_name")).agg(
-        F.count_distinct("key").alias("observed"), F.lit(False).alias("is_issue")
-    )
-
-
-def _histories(vault: VaultReader) -> list[Satellite]:
-    return [t for t in vault.model.tables if isinstance(t, Satellite) and t.end_dated]
-
-
-def _required_foreign_keys(vault: VaultReader) -> list[TablePair]:
-    return [
-        (table.name, parent)
-        for table in vault.model.tables
-        for parent in table.parents
-        if parent in vault.model.names
-        and any(column.required and column.name == hash_column_of(parent) for column in table.fields)
-    ]
+    keys = _hash_keys(vault, _histories(vault.model))
+    counts = aggregate_each(keys, "check_name", F.count_distinct("key").alias("observed"))
+    return counts.withColumn("is_issue", F.lit(False))
 
 
 def check_report(vault: VaultReader, pairs: Iterable[TablePair] | None = None) -> DataFrame:
-    """All checks, one per row, each with the overall verdict.
+    """All checks over the whole vault, one per row, each with the overall verdict.
 
     Args:
         pairs: the foreign keys to search for orphans; by default all that are required.
     """
-    pairs = _required_foreign_keys(vault) if pairs is None else list(pairs)
+    pairs = _required_foreign_keys(vault.model) if pairs is None else list(pairs)
     kinds = {"row_count": row_counts(vault)}
     if pairs:
         kinds["orphans"] = orphan_counts(vault, pairs)
-    if _histories(vault):
+    if _histories(vault.model):
         kinds["current"] = current_counts(vault)
     checks = union_all(
         rows.select(F.lit(kind).alias("check_kind"), "*") for kind, rows in kinds.items()
     )
     verdict = F.when(F.bool_or("is_issue"), WITH_WARNINGS).otherwise(PASSED)
     return checks.agg(
-        F.collect_list(F.struct(*checks.columns)).alias("checks"), verdict.alias("verdict")
+        F.collect_list(F.struct(*Check._fields)).alias("checks"), verdict.alias("verdict")
     ).select(F.inline("checks"), "verdict")
 
 
-def log_report(report: DataFrame) -> str:
-    """Log each check of a report and its verdict, issues as warnings, and return the verdict."""
-    checks = sorted(report.collect())
-    for check in checks:
+def newest_run_checks(vault: VaultSnapshot, pairs: Iterable[TablePair]) -> list[Check]:
+    """The checks of :func:`check_report` at the cost of one run instead of the whole history.
+
+    Rows and open versions are totalled from the counts taken as each run was written. Orphans are
+    sought among the newest run's rows, since the older ones were checked after their own runs.
+    """
+    rows: Counter[str] = Counter()
+    closed: Counter[str] = Counter()
+    for receipt in vault.receipts():
+        rows[receipt.table] += receipt.rows
+        closed[receipt.table] += receipt.counts["closed"]
+    tables, histories = vault.model.reported_names, _histories(vault.model)
+    checks = [Check("row_count", name, rows[name], rows[name] == 0) for name in tables]
+    checks += [Check("current", name, rows[name] - closed[name], False) for name in histories]
+    if newest := {"->".join(pair): vault.newest_relationship(*pair) for pair in pairs}:
+        found = count_orphans(newest).select("check_name", "orphan_rows", "is_issue")
+        checks += [Check("orphans", *row) for row in found.collect()]
+    return checks
+
+
+def log_checks(checks: Iterable[Check]) -> str:
+    """Log each check and the verdict, issues as warnings, and return the verdict."""
+    verdict = PASSED
+    for check in sorted(checks):
         level = logging.WARNING if check.is_issue else logging.INFO
         logger.log(level, "%s %s: %d", check.check_kind, check.check_name, check.observed)
-    verdict = checks[0].verdict
+        if check.is_issue:
+            verdict = WITH_WARNINGS
     logger.log(logging.INFO if verdict == PASSED else logging.WARNING, "vault checks: %s", verdict)
     return verdict
 
 
+def log_report(report: DataFrame) -> str:
+    """Log a :func:`check_report` and return its verdict."""
+    return log_checks(Check(*row) for row in report.select(*Check._fields).collect())
+
+
 def fingerprints(vault: VaultReader) -> DataFrame:
     """Figures by which two copies of a vault can be compared without moving their rows.
 
     Per table: its rows, its distinct hash keys, and the sum of the keys' first six hex digits.
     """
-    return (
-        _own_keys(vault, vault.model.reported_names)
-        .groupBy("table_name")
-        .agg(
-            F.expr("count(key) AS row_count"),
-            F.expr("count(DISTINCT key) AS distinct_keys"),
-            F.expr("zeroifnull(sum(bigint(conv(left(key, 6), 16, 10)))) AS key_sum"),
-        )
+    return aggregate_each(
+        _hash_keys(vault, vault.model.reported_names),
+        "table_name",
+        F.expr("count(key) AS row_count"),
+        F.expr("count(DISTINCT key) AS distinct_keys"),
+        F.expr("zeroifnull(sum(bigint(conv(left(key, 6), 16, 10)))) AS key_sum"),
     )
+
+
+def _hash_keys(vault: VaultReader, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {
+        name: vault.table(name).select(F.col(vault.model[name].hash_column).alias("key"))
+        for name in names
+    }
+
+
+def _histories(model: VaultModel) -> list[str]:
+    return [t.name for t in model.tables if isinstance(t, Satellite) and t.end_dated]
+
+
+def _required_foreign_keys(model: VaultModel) -> list[TablePair]:
+    return [
+        (table.name, parent)
+        for table in model.tables
+        for parent in table.parents
+        if parent in model.names
+        and any(f.required and f.name == hash_column_of(parent) for f in table.fields)
+    ]

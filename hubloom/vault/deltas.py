@@ -5,10 +5,10 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.operators.rows import unseen
+from hubloom.operators.rows import distinct_unseen, unseen, without_nulls
 from hubloom.sources.increments import EVENT_DAY
 from hubloom.vault import expressions
-from hubloom.vault.model import Hub, Link, Satellite, VaultTable, Versioning
+from hubloom.vault.model import Hub, Link, Satellite, VaultTable, Versioning, key_columns
 
 if TYPE_CHECKING:
     from hubloom.vault.run import Run
@@ -33,14 +33,22 @@ def candidate_rows(table: VaultTable, run: "Run") -> DataFrame:
 def _new_keys(hub: Hub, run: "Run") -> DataFrame:
     """Compare plain business keys, so that only the new ones are hashed, once each."""
     dated = [EVENT_DAY] if run.model.is_dated(hub) else []
-    keys = expressions.business_keys(hub, run.sources, *dated).distinct()
-    fresh = unseen(keys, run.comparable(hub.name), keys.columns)
-    return expressions.with_hub_hash(fresh, hub)
+    mentions = expressions.business_keys(hub, run.sources, *dated)
+    return expressions.with_hub_hash(distinct_unseen(mentions, run.comparable(hub.name)), hub)
 
 
 def _new_relationships(link: Link, run: "Run") -> DataFrame:
-    """Deduplicate by hash key, so that the anti join can reuse that one shuffle."""
-    delivered = expressions.first_delivered(run.sources[link.source], link)
+    """Merge a relationship's many mentions before hashing it.
+
+    Events hardly repeat. They are merged by hash key, so that the anti join reuses that shuffle.
+    """
+    source = run.sources[link.source]
+    if run.model.is_plain_relationship(link):
+        columns = key_columns(link.key)
+        keys = without_nulls(source, columns).select(*columns).distinct()
+        delivered = expressions.with_own_hash(keys, link)
+    else:
+        delivered = expressions.first_delivered(source, link)
     fresh = unseen(delivered, run.comparable(link.name), [link.hash_column])
     return expressions.with_link_columns(fresh, link)
 

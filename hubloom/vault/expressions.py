@@ -67,6 +67,11 @@ def with_hub_hash(keys: DataFrame, hub: Hub) -> DataFrame:
     return keys.withColumn(hub.hash_column, key_hash(keys, parts))
 
 
+def with_own_hash(rows: DataFrame, table: Link | Satellite) -> DataFrame:
+    """Add a link's or satellite's hash key to rows of its source."""
+    return rows.withColumn(table.hash_column, key_hash(rows, table.key))
+
+
 def with_link_columns(rows: DataFrame, link: Link) -> DataFrame:
     """Add a link's hub keys and attributes. Hashing the keys spares a lookup in each hub."""
     hub_keys = {
@@ -94,6 +99,5 @@ def first_delivered(
         copied = [column.source_column for column in table.attributes if column.source_column]
         compared = table.compared if isinstance(table, Satellite) else ()
         precedence = [*copied, *compared, table.hash_column]
-    rows = without_nulls(source, key_columns(table.key))
-    keyed = rows.withColumn(table.hash_column, key_hash(source, table.key))
+    keyed = with_own_hash(without_nulls(source, key_columns(table.key)), table)
     return first_per_key(keyed, [table.hash_column, *per], [*by, *precedence])

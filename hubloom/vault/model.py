@@ -18,9 +18,6 @@ LOAD_DTS = Field("load_dts", TIMESTAMP, required=True)
 RECORD_SOURCE = Field("record_source", TEXT, required=True, max_length=100)
 HASH_DIFF = Field("hash_diff", TEXT, required=True)
 
-# Every stored row names its table, so that checks can read many tables in one scan.
-TABLE_TAG = Field("_table", TEXT)
-
 
 class ModelError(ValueError):
     """A declaration contradicts itself or its sources."""
@@ -45,10 +42,12 @@ class Attribute(Field):
         copy_of: the source column, if it is named differently.
         derive: builds the value from the source's columns and ``load_dts``. Satellites that
             compare versions also offer ``version_no``, which counts a key's versions from 1.
+        hidden: whether the column is stored only for business rules, and not shown to readers.
     """
 
     copy_of: str | None = None
     derive: Callable[[], Column] | None = field(default=None, compare=False)
+    hidden: bool = False
 
     @property
     def source_column(self) -> str | None:
@@ -75,6 +74,11 @@ class VaultTable:
         """The stored columns, hash key first."""
         raise NotImplementedError
 
+    @property
+    def visible_columns(self) -> list[str]:
+        """The names of the stored columns that readers see."""
+        return [f.name for f in self.fields if not (isinstance(f, Attribute) and f.hidden)]
+
     @property
     def hash_column(self) -> str:
         return self.fields[0].name
@@ -340,6 +344,10 @@ class VaultModel:
             return table.dated
         return self.event_source(table) is not None
 
+    def is_plain_relationship(self, link: Link) -> bool:
+        """Whether a link holds nothing but a timeless key, which many source rows may repeat."""
+        return not link.attributes and not self.is_dated(link)
+
     def shares_event_day(self, child: VaultTable, parent: VaultTable) -> bool:
         """Whether a child's row always has the event day of the parent row that it points to."""
         source = self.event_source(parent)

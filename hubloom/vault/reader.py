@@ -1,14 +1,12 @@
 """Reading a vault's tables, however they are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import instant
-from hubloom.operators.rows import union_all
 from hubloom.operators.versions import end_dated, newest
 from hubloom.vault.model import VaultModel
 
@@ -32,26 +30,16 @@ class VaultReader(ABC):
         """All rows of a table. Histories also get ``load_end_dts``, after ``load_dts``."""
         table = self.model[name]
         rows = self._rows(name)
-        columns = [column.name for column in table.fields]
+        columns = table.visible_columns
         if table.end_dated:
             rows = end_dated(rows, [table.hash_column], "load_dts", "load_end_dts")
             columns.insert(columns.index("load_dts") + 1, "load_end_dts")
         return rows.select(*columns)
 
-    def together(self, names: Sequence[str], hash_columns: Sequence[str] = ()) -> DataFrame:
-        """One row per row of some tables: its ``table_name``, and those hash keys that it has."""
-
-        def keys_of(name: str) -> DataFrame:
-            own = {column.name for column in self.model[name].fields}
-            keys = (key if key in own else f"string(NULL) AS {key}" for key in hash_columns)
-            return self._rows(name).selectExpr(f"'{name}' AS table_name", *keys)
-
-        return union_all(map(keys_of, names))
-
     def current(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """Each key's newest row in a satellite, or the newest that was loaded by ``as_of``."""
         table = self.model[name]
-        rows = self._rows(name).select(*(column.name for column in table.fields))
+        rows = self._rows(name).select(*table.visible_columns)
         if as_of is not None:
             rows = rows.where(F.col("load_dts") <= instant(as_of))
         identity = [column for column in table.primary_key if column != "load_dts"]

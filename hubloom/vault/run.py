@@ -1,7 +1,7 @@
 """One incremental load of a vault: write each table's new rows, audit them, commit."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,13 +11,14 @@ from pyspark.sql import types as T
 
 from hubloom.functions.times import as_utc, instant
 from hubloom.operators.constraints import ConstraintError, violation_counts
-from hubloom.runtime import in_dependency_order, in_parallel
-from hubloom.schema import INT, Field, struct_of
+from hubloom.runtime import in_dependency_order
+from hubloom.schema import INT, LOAD_TS, Field, struct_of
 from hubloom.sources import files
-from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt, event_day, event_days
+from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt, event_day
+from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
-from hubloom.vault.model import TABLE_TAG, ComputedSatellite, VaultModel, VaultTable, inputs_of
+from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, inputs_of
 
 logger = logging.getLogger(__name__)
 
@@ -38,25 +39,13 @@ def stored_schema(model: VaultModel, name: str) -> T.StructType:
     return struct_of([*table.fields, *dated])
 
 
-def read_together(
-    store: IncrementStore,
-    names: Collection[str],
-    fields: Sequence[Field],
-    receipts: Iterable[Receipt],
-    days: Collection[int] | None = None,
-) -> DataFrame:
-    """The ``table_name`` and some ``fields`` of several tables' rows, null where one is absent."""
-    schema = struct_of([TABLE_TAG, *fields, Field(EVENT_DAY, INT)])
-    rows = store.read(names, schema, receipts=receipts, days=days)
-    return rows.selectExpr(f"{TABLE_TAG.name} AS table_name", *(f"`{f.name}`" for f in fields))
-
-
 class Run:
     """A load in progress. Nothing that it writes is visible before :meth:`commit`.
 
     Attributes:
         load_dts: the run's clock; "today" in any rule is its date.
         sources: the run's input rows by source name.
+        kept_tables: the tables that an earlier attempt at this run had finished.
     """
 
     def __init__(
@@ -65,18 +54,31 @@ class Run:
         model: VaultModel,
         sources: Mapping[str, DataFrame],
         load_dts: datetime,
+        *,
         resume: bool = True,
+        coverage: Coverage | None = None,
     ):
         model.check_sources(sources)
         self.model = model
         self.load_dts = as_utc(load_dts)
         self.sources = {name: self._stamped(name, sources[name]) for name in model.sources}
+        self.kept_tables: set[str] = set()
         self._store = store
         self._resume = resume
         self._increment = increment_of(load_dts)
         self._committed = store.receipts()
         self._written: dict[str, Receipt] = {}
-        self._event_days: dict[str, list[int]] = {}
+        self._coverage = self._measure_coverage() if coverage is None else coverage
+
+    def _measure_coverage(self) -> Coverage | None:
+        """Look at the sources, unless there is no history that their days could rule out."""
+        if not self._committed:
+            return None
+        as_one_load = {
+            name: rows.withColumn(LOAD_TS.name, F.col("load_dts"))
+            for name, rows in self.sources.items()
+        }
+        return load_calendar(as_one_load, self.model.event_times).get(self.load_dts, {})
 
     def _stamped(self, name: str, rows: DataFrame) -> DataFrame:
         stamps = {"load_dts": instant(self.load_dts)}
@@ -95,18 +97,6 @@ class Run:
         """The rows that this run has written to a table."""
         return self._read(name, [self._written[name]], None)
 
-    def added_together(self, tables: Sequence[VaultTable], fields: Sequence[Field]) -> DataFrame:
-        """This run's rows of several tables, as in :func:`read_together`."""
-        names = [table.name for table in tables]
-        return read_together(self._store, names, fields, [self._written[name] for name in names])
-
-    def earlier_together(
-        self, tables: Sequence[VaultTable], fields: Sequence[Field], days: Collection[int] | None
-    ) -> DataFrame:
-        """The previous runs' rows of several tables, as in :func:`read_together`."""
-        names = [table.name for table in tables]
-        return read_together(self._store, names, fields, self._committed, days)
-
     def added_days(self, name: str) -> list[int]:
         """The event days of the rows that this run has written to a table."""
         return self._written[name].days
@@ -126,12 +116,17 @@ class Run:
 
     def event_days(self, source: str | None) -> list[int] | None:
         """The days of this run's events in a source, or None where all days must be read."""
-        return self._event_days.get(source)
+        if source is None or self._coverage is None:
+            return None
+        return self._coverage.get(source, [])
+
+    def delivers(self, source: str) -> bool:
+        """Whether a source takes part in this run, as all do in a vault's first."""
+        return self._coverage is None or source in self._coverage
 
     def write(self, names: Iterable[str] | None = None) -> None:
         """Write the named tables, by default all, as many at a time as their inputs allow."""
         wanted = self.model if names is None else self.model.only(*names)
-        self._find_event_days()
         pending = [table for table in wanted.tables if table.name not in self._written]
         # Chains of computed tables take longest, so they and their inputs go first.
         awaited = {name for table in pending for name in inputs_of(table)}
@@ -150,15 +145,6 @@ class Run:
             counts = (receipt.table, receipt.rows, receipt.counts["closed"])
             logger.info("run %s: %s inserted %d, closed %d", self.load_dts, *counts)
 
-    def _find_event_days(self) -> None:
-        if not self._committed or self._event_days:
-            return
-        times = {name: t for name, t in self.model.event_times.items() if name in self.sources}
-        found = in_parallel(
-            self._store.spark, lambda name: event_days(self.sources[name], times[name]), times
-        )
-        self._event_days = dict(zip(times, found))
-
     def _write_or_resume(self, name: str) -> None:
         """A table is finished once its receipt lies beside its rows; a retry then keeps it."""
         spark = self._store.spark
@@ -166,6 +152,7 @@ class Run:
         if self._resume and files.exists(spark, receipt_file):
             logger.info("run %s: %s kept from an earlier attempt", self.load_dts, name)
             receipt = Receipt.from_json(files.read_text(spark, receipt_file))
+            self.kept_tables.add(name)
         else:
             receipt = self._write_table(self.model[name])
             files.publish_text(spark, receipt_file, receipt.to_json())
@@ -186,7 +173,7 @@ class Run:
         observed = Observation()
         kept = (
             rows.withColumns(stamps)
-            .selectExpr(*typed, f"'{table.name}' AS {TABLE_TAG.name}", KNOWN, UNCHANGED)
+            .selectExpr(*typed, KNOWN, UNCHANGED)
             .observe(
                 observed,
                 F.expr(f"count_if({KNOWN} AND NOT {UNCHANGED}) AS changed"),

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import as_utc, instant
-from hubloom.schema import TEXT, Field
+from hubloom.operators.constraints import Relationship
 from hubloom.sources.increments import IncrementStore, Receipt
-from hubloom.vault.model import VaultModel
+from hubloom.sources.loads import Coverage
+from hubloom.vault.model import VaultModel, hash_column_of
 from hubloom.vault.reader import VaultReader
-from hubloom.vault.run import Run, RunOrderError, increment_of, read_together, stored_schema
+from hubloom.vault.run import Run, RunOrderError, increment_of, stored_schema
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ class VaultSnapshot(VaultReader):
         self._store = store
         self._last = increment_of(as_of)
 
-    def _receipts(self) -> list[Receipt]:
+    def receipts(self) -> list[Receipt]:
+        """What each run added to each table, oldest first."""
         return [part for part in self._store.receipts() if part.increment <= self._last]
 
     def runs(self) -> list[datetime]:
@@ -41,11 +43,19 @@ class VaultSnapshot(VaultReader):
         return [datetime.fromisoformat(run) for run in visible]
 
     def _rows(self, name: str) -> DataFrame:
-        return self._store.read(name, stored_schema(self.model, name), receipts=self._receipts())
+        return self._read(name, self.receipts())
 
-    def together(self, names: Sequence[str], hash_columns: Sequence[str] = ()) -> DataFrame:
-        fields = [Field(name, TEXT) for name in hash_columns]
-        return read_together(self._store, names, fields, self._receipts())
+    def _read(self, name: str, receipts: list[Receipt], days: list[int] | None = None) -> DataFrame:
+        return self._store.read(name, stored_schema(self.model, name), receipts=receipts, days=days)
+
+    def newest_relationship(self, child: str, parent: str) -> Relationship:
+        """The rows that the newest run added to ``child``, and those that can be their parents."""
+        receipts = self.receipts()
+        added = [part for part in receipts if part.table == child][-1:]
+        same_days = self.model.shares_event_day(self.model[child], self.model[parent])
+        days = [day for part in added for day in part.days] if same_days else None
+        parents = self._read(parent, receipts, days)
+        return Relationship(self._read(child, added), parents, hash_column_of(parent))
 
 
 class Vault(VaultSnapshot):
@@ -79,7 +89,7 @@ class Vault(VaultSnapshot):
         """
         if not self.is_due(load_dts):
             raise RunOrderError(f"run {load_dts} is already stored")
-        return Run(self._store, self.model, sources, load_dts, resume)
+        return Run(self._store, self.model, sources, load_dts, resume=resume)
 
     def load(
         self,
@@ -88,16 +98,19 @@ class Vault(VaultSnapshot):
         *,
         resume: bool = True,
         audit: bool = True,
+        coverage: Coverage | None = None,
     ) -> bool:
         """Load one run, wholly or not at all, and tell whether there was anything to do.
 
         Repeating the newest run changes nothing, and an older one is refused. So is a run that
         breaks a required column, a length limit or, with ``audit``, a primary or foreign key.
+        A caller that knows the load's ``coverage`` saves the run a look at its sources.
         """
         if not self.is_due(load_dts):
             logger.info("run %s is already stored", load_dts)
             return False
-        Run(self._store, self.model, sources, load_dts, resume).commit(audit)
+        run = Run(self._store, self.model, sources, load_dts, resume=resume, coverage=coverage)
+        run.commit(audit)
         return True
 
     def load_log(self) -> DataFrame:

@@ -1,25 +1,28 @@
 """A raw vault as views over sources that keep all their loads."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubloom.operators.rows import union_distinct
+from hubloom.operators.rows import without_nulls
 from hubloom.operators.versions import version_starts
 from hubloom.schema import LOAD_TS
+from hubloom.sources.loads import load_times
 from hubloom.vault import expressions
-from hubloom.vault.model import Hub, Link, ModelError, Satellite, VaultModel, Versioning
+from hubloom.vault.model import (
+    Hub,
+    Link,
+    ModelError,
+    Satellite,
+    VaultModel,
+    Versioning,
+    key_columns,
+)
 from hubloom.vault.reader import VaultReader
 
 
-def load_times(tables: Iterable[DataFrame]) -> list[datetime]:
-    """The distinct ``load_ts`` values of some tables, oldest first: one value per load."""
-    times = union_distinct(table.select(LOAD_TS.name) for table in tables)
-    return sorted(row[0] for row in times.collect())
-
-
 class VirtualVault(VaultReader):
     """Hubs, links and satellites computed over all loads in one pass, with nothing stored.
 
@@ -53,11 +56,17 @@ class VirtualVault(VaultReader):
 
     def _hub(self, hub: Hub) -> DataFrame:
         mentions = expressions.business_keys(hub, self._sources, "load_dts")
-        keys = mentions.groupBy(*(part.name for part in hub.business_key))
-        return expressions.with_hub_hash(keys.agg(F.min("load_dts").alias("load_dts")), hub)
+        keys = _first_seen(mentions, [part.name for part in hub.business_key])
+        return expressions.with_hub_hash(keys, hub)
 
     def _link(self, link: Link) -> DataFrame:
-        first = expressions.first_delivered(self._sources[link.source], link, by=["load_dts"])
+        source = self._sources[link.source]
+        if self.model.is_plain_relationship(link):
+            columns = key_columns(link.key)
+            keys = _first_seen(without_nulls(source, columns), columns)
+            first = expressions.with_own_hash(keys, link)
+        else:
+            first = expressions.first_delivered(source, link, by=["load_dts"])
         return expressions.with_link_columns(first, link)
 
     def _satellite(self, satellite: Satellite) -> DataFrame:
@@ -70,3 +79,7 @@ class VirtualVault(VaultReader):
                 "version_no", F.row_number().over(Window.partitionBy(key).orderBy("load_dts"))
             )
         return expressions.with_attributes(rows, satellite.attributes)
+
+
+def _first_seen(mentions: DataFrame, key: list[str]) -> DataFrame:
+    return mentions.groupBy(*key).agg(F.min("load_dts").alias("load_dts"))
