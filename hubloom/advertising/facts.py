@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, INSTALLS, SHOWS, USERS
 from hubloom.functions.campaigns import is_click
-from hubloom.operators.rows import first_per_key, without_nulls
+from hubloom.functions.times import TICK, period_number
+from hubloom.operators.constraints import Relationship
+from hubloom.operators.rows import first_per_key, union_all, without_nulls
+from hubloom.operators.skew import HotKeys, lookup_join, possibly_among
 from hubloom.schema import Feed
 from hubloom.sources.tables import read_table
 
+# The circumstances of an impression, which a repeat may report differently.
+CONTEXT = ("placement", "device_type", "os")
+
 
 def latest_rows(cleansed: DataFrame, feed: Feed) -> DataFrame:
     """One row per business key. A later load corrects an earlier; in a load, the first row wins."""
@@ -23,9 +29,21 @@ def snapshot_rows(cleansed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def impressions(clean_shows: DataFrame) -> DataFrame:
-    """Each impression once, as last delivered, with ``clicked`` and its UTC ``event_date``."""
-    return latest_rows(clean_shows, SHOWS).withColumns(
-        {"clicked": is_click(F.col("is_clicked")), "event_date": F.to_date("show_ts")}
+    """Each impression once, as last delivered, with ``clicked`` and its UTC ``event_date``.
+
+    The rule is that of :func:`latest_rows`. Packing it into one number and leaving out the
+    :data:`CONTEXT` lets Spark resolve the repeats in a hash table instead of by two sorts.
+    """
+    load_number = period_number(F.col("load_ts"), TICK).cast("decimal(18,0)")
+    precedence = load_number * F.expr(f"{2**64}BD") - F.col("load_id")
+    return (
+        clean_shows.groupBy(*SHOWS.business_key)
+        .agg(
+            F.max_by("load_id", precedence).alias("load_id"),
+            F.max("load_ts").alias("load_ts"),
+            F.max_by(is_click(F.col("is_clicked")), precedence).alias("clicked"),
+        )
+        .withColumn("event_date", F.to_date("show_ts"))
     )
 
 
@@ -47,12 +65,15 @@ class Facts:
     layer: str
 
     def staged(self, feed: Feed) -> DataFrame:
+        """All rows of a feed, in its declared columns."""
         return read_table(self.spark, self.layer, feed.table, feed.schema)
 
     def cleansed(self, feed: Feed) -> DataFrame:
+        """The rows that have every essential field."""
         return without_nulls(self.staged(feed), feed.essential)
 
     def snapshots(self, feed: Feed) -> DataFrame:
+        """The row that counts for each business key in each load."""
         return snapshot_rows(self.cleansed(feed), feed)
 
     @property
@@ -64,6 +85,16 @@ class Facts:
     def impressions(self) -> DataFrame:
         return impressions(self.shows)
 
+    @property
+    def impressions_in_context(self) -> DataFrame:
+        """The impressions with their :data:`CONTEXT`, which makes them costlier to compute."""
+        return latest_rows(self.shows, SHOWS).withColumn("clicked", is_click(F.col("is_clicked")))
+
+    @property
+    def installers_impressions(self) -> DataFrame:
+        """All impressions of users who ever installed. Most others go before the first shuffle."""
+        return impressions(possibly_among(self.shows, self.staged(INSTALLS), "user_id"))
+
     @property
     def clicks(self) -> DataFrame:
         return self.impressions.where("clicked")
@@ -87,3 +118,31 @@ class Facts:
     @property
     def campaigns(self) -> DataFrame:
         return latest_rows(self.cleansed(CAMPAIGNS), CAMPAIGNS)
+
+    def relationship(self, feed: Feed, dimension: Feed) -> Relationship:
+        """The staged rows of a fact feed, pointing to those of a dimension by its id."""
+        [key] = dimension.business_key
+        return Relationship(self.staged(feed), self.staged(dimension), key)
+
+    def hot_users(self, *feeds: Feed) -> HotKeys:
+        """The users whose rows in the given feeds would overload one task."""
+        mentions = union_all(self.staged(feed).select("user_id") for feed in feeds)
+        return HotKeys.measure(mentions, "user_id")
+
+    def enrich(
+        self, rows: DataFrame, feed: Feed, lookup: DataFrame, condition: Column | None = None
+    ) -> DataFrame:
+        """Left-join impressions to a ``lookup`` that was reduced from the rows of ``feed``.
+
+        The join key is the feed's first column. The feed's size decides whether to broadcast.
+        """
+        return lookup_join(
+            rows,
+            lookup,
+            feed.columns[:1],
+            how="left",
+            condition=condition,
+            lookup_rows=self.staged(feed).count(),
+            spread_by="load_id",
+            distributed_like=self.staged(SHOWS),
+        )

@@ -117,7 +117,13 @@ CAMPAIGNS = Feed(
     essential=("campaign_id", "daily_budget", "start_date", "end_date"),
 )
 
-FEEDS = (SHOWS, ACTIONS, INSTALLS, USERS, BANNERS, CAMPAIGNS)
+# A load of a fact feed brings new events, and a load of a dimension is a full snapshot.
+FACTS = (SHOWS, ACTIONS, INSTALLS)
+DIMENSIONS = (USERS, BANNERS, CAMPAIGNS)
+FEEDS = FACTS + DIMENSIONS
+
+# The dimensions whose ids each fact feed names.
+DIMENSIONS_OF = {SHOWS: DIMENSIONS, ACTIONS: (USERS,), INSTALLS: (USERS,)}
 
 # The column that dates the events of each fact table.
 EVENT_TIMES = {

@@ -47,6 +47,9 @@ SESSION_KEY = ("user_id", "session_start")
 INSTALL_KEY = ("user_id", "install_timestamp")
 SHOW_KEY = ("banner_id", "campaign_id", "user_id", "geo", "show_ts")
 
+# The link that holds each fact feed's events.
+EVENT_LINKS = {SHOWS: "lnk_show", ACTIONS: "lnk_action", INSTALLS: "lnk_install"}
+
 # The child and parent tables that are searched for orphans after every run.
 ORPHAN_CHECKS = (
     ("lnk_show", "hub_user"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubloom.advertising.model import HISTORIES, advertising_model
 from hubloom.functions.times import to_second_text
 from hubloom.operators.rows import union_all
-from hubloom.plans.vault_loads import catch_up
+from hubloom.plans.vault_loads import backfill, catch_up
 from hubloom.runtime import in_parallel, scratch_folder
 from hubloom.vault import Satellite, Vault
 
@@ -39,11 +39,14 @@ GROUP BY segment, tariff
 """
 
 
-def _vault_of(spark: SparkSession, data_dir: str, *tables: str) -> Vault:
-    """A vault of a few tables. Their parents are not among them, so keys are not audited."""
+def _new_vault(spark: SparkSession, *tables: str) -> Vault:
     model = advertising_model(extended=True).only(*tables)
-    vault = Vault(spark, scratch_folder(spark, "vault"), model)
-    return catch_up(vault, data_dir, audit=False, check=False)
+    return Vault(spark, scratch_folder(spark, "vault"), model)
+
+
+def _vault_of(spark: SparkSession, data_dir: str, table: str) -> Vault:
+    """A vault of one table and its inputs. The checks of a whole vault do not apply to it."""
+    return catch_up(_new_vault(spark, table), data_dir, audit=False, check=False)
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -170,6 +173,6 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions by the segment and tariff that their users had at a given time, asked in SQL."""
-    vault = _vault_of(spark, data_dir, "lnk_show", "sat_show_detail", "sat_user")
+    vault = backfill(_new_vault(spark, "lnk_show", "sat_show_detail", "sat_user"), data_dir)
     parameters = {"as_of": AUDIENCE_AS_OF, "fallback": UNKNOWN_ATTRIBUTE}
     return vault.sql(IMPRESSIONS_BY_AUDIENCE, parameters)

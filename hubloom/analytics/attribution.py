@@ -13,6 +13,7 @@ from hubloom.advertising.facts import delivery_counts
 from hubloom.advertising.feeds import FIRST_ORDER
 from hubloom.functions.campaigns import ratio
 from hubloom.functions.times import TICK, period_number, seconds_between, span
+from hubloom.operators.skew import HotKeys
 from hubloom.operators.timeline import aggregate_events, sum_in_range
 from hubloom.runtime import materialize
 
@@ -22,7 +23,9 @@ _NO_TIME = timedelta(0)
 _QUANTILE_ACCURACY = 10_000
 
 
-def last_clicks(installs: DataFrame, clicks: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+def last_clicks(
+    installs: DataFrame, impressions: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Add to each install its user's latest click within ``lookback``, both ends included.
 
     The new columns are ``banner_id``, ``campaign_id``, ``click_ts`` and ``delay_seconds``, all
@@ -31,7 +34,7 @@ def last_clicks(installs: DataFrame, clicks: DataFrame, lookback: timedelta = LO
     click = F.struct("show_ts", F.bitwise_not("load_id").alias("first"), "banner_id", "campaign_id")
     matched = aggregate_events(
         installs,
-        clicks,
+        impressions.where("clicked"),
         ["user_id"],
         probe_time="install_timestamp",
         event_time="show_ts",
@@ -116,7 +119,7 @@ def active_days(shows: DataFrame) -> DataFrame:
 
 
 def linear_credit(
-    installs: DataFrame, impressions: DataFrame, lookback: timedelta = LOOKBACK
+    installs: DataFrame, impressions: DataFrame, hot_users: HotKeys, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Share each install equally among its user's impressions within ``lookback``.
 
@@ -128,7 +131,7 @@ def linear_credit(
     and leaving a running sum cancel exactly.
     """
     installs = materialize(installs.select("user_id", "install_timestamp").distinct(), "installs")
-    touches = materialize(_touch_groups(installs, impressions, lookback), "touches")
+    touches = materialize(_touch_groups(installs, impressions, hot_users, lookback), "touches")
     counted = materialize(
         sum_in_range(
             installs,
@@ -139,6 +142,7 @@ def linear_credit(
             before=lookback,
             after=_NO_TIME,
             sums={"touches": F.col("impressions")},
+            hot_keys=hot_users,
         ),
         "counted",
     )
@@ -151,6 +155,7 @@ def linear_credit(
         before=_NO_TIME,
         after=lookback,
         sums={"weight": F.expr("CAST(1 / touches AS decimal(38,24))")},
+        hot_keys=hot_users,
     )
     credits = earned.groupBy("campaign_id").agg(
         F.expr("sum(impressions * double(weight)) AS credit"),
@@ -164,7 +169,9 @@ def linear_credit(
     return credits.join(_assists(touches, lookback), "campaign_id").union(untouched)
 
 
-def _touch_groups(installs: DataFrame, impressions: DataFrame, lookback: timedelta) -> DataFrame:
+def _touch_groups(
+    installs: DataFrame, impressions: DataFrame, hot_users: HotKeys, lookback: timedelta
+) -> DataFrame:
     """Merge a user's impressions of a campaign that touch the same installs; drop those of none.
 
     Numbering a user's installs by time, an impression touches those after number ``passed`` up to
@@ -182,6 +189,7 @@ def _touch_groups(installs: DataFrame, impressions: DataFrame, lookback: timedel
             probe_time="show_ts",
             event_time="edge_ts",
             measures={"reached": (F.sum, F.col("opens")), "passed": (F.sum, F.col("closes"))},
+            hot_keys=hot_users,
         )
         .where("reached > passed")
         .groupBy("user_id", "campaign_id", "passed", "reached")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubloom.advertising.facts import Facts
+from hubloom.advertising.feeds import INSTALLS
 from hubloom.analytics.attribution import first_installs
 from hubloom.functions.campaigns import ratio
 from hubloom.operators.graphs import DENSE_STATES, expected_visits
@@ -11,10 +13,10 @@ from hubloom.operators.timeline import with_neighbour
 from hubloom.runtime import materialize
 
 
-def path_steps(impressions: DataFrame, installs: DataFrame, hot_users: HotKeys) -> DataFrame:
+def path_steps(facts: Facts) -> DataFrame:
     """The impressions on users' paths: up to the first install, or all of them without one."""
     return (
-        hot_users.join(impressions, first_installs(installs), spread_by="load_id", how="left")
+        facts.enrich(facts.impressions, INSTALLS, first_installs(facts.cleansed(INSTALLS)))
         .where("install_timestamp IS NULL OR show_ts <= install_timestamp")
         .selectExpr(
             "user_id", "show_ts", "load_id", "campaign_id", "install_timestamp IS NOT NULL AS won"
@@ -30,12 +32,7 @@ def removal_effects(steps: DataFrame, dense_states: int = DENSE_STATES) -> DataF
     expected visits gives both for all campaigns, so the chain is solved once.
     """
     steps = materialize(steps, "steps")
-    moves = materialize(
-        with_neighbour(steps, ["user_id"], ["show_ts", "load_id"], "source", F.col("campaign_id"))
-        .groupBy("source", F.col("campaign_id").alias("target"))
-        .agg(F.expr("count(*) AS moves"), F.expr("count_if(won) AS winning_moves")),
-        "moves",
-    )
+    moves = materialize(_moves(steps), "moves")
     states = materialize(_states(moves), "states")
     chances = moves.join(states.selectExpr("state AS source", "visits"), "source")
     visits = expected_visits(
@@ -54,6 +51,21 @@ def removal_effects(steps: DataFrame, dense_states: int = DENSE_STATES) -> DataF
     )
 
 
+def _moves(steps: DataFrame) -> DataFrame:
+    """How often each campaign follows another, or starts a path, where ``source`` is null."""
+    paired = with_neighbour(
+        steps,
+        ["user_id"],
+        ["show_ts", "load_id"],
+        "source",
+        F.col("campaign_id"),
+        hot_keys=HotKeys.measure(steps, "user_id"),
+    )
+    return paired.groupBy("source", F.col("campaign_id").alias("target")).agg(
+        F.expr("count(*) AS moves"), F.expr("count_if(won) AS winning_moves")
+    )
+
+
 def _states(moves: DataFrame) -> DataFrame:
     """Per campaign: its visits, the paths that start there, and those that install right after.
 

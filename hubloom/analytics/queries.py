@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubloom.advertising.facts import Facts
-from hubloom.advertising.feeds import INSTALLS, USERS
+from hubloom.advertising.feeds import INSTALLS, SHOWS, USERS
 from hubloom.analytics import attribution, audiences, budgets, fraud, journeys, markov, response
-from hubloom.operators.skew import HotKeys
 from hubloom.runtime import scratch_folder
 from hubloom.sources.tables import replace_table
 
 
 def ctr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, reach and CTR by placement, device and system, with all subtotals."""
-    return response.context_cube(Facts(spark, data_dir).impressions)
+    return response.context_cube(Facts(spark, data_dir).impressions_in_context)
 
 
 def top_banners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def suspicious_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def install_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each install with the last click of the week before it."""
     facts = Facts(spark, data_dir)
-    return attribution.last_clicks(facts.installs.select(*INSTALLS.columns), facts.clicks)
+    installs = facts.installs.select(*INSTALLS.columns)
+    return attribution.last_clicks(installs, facts.installers_impressions)
 
 
 def approx_install_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +54,21 @@ def approx_install_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def install_linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs shared equally among the impressions of the week before, per campaign."""
     facts = Facts(spark, data_dir)
-    return attribution.linear_credit(facts.cleansed(INSTALLS), facts.impressions)
+    installs, hot_users = facts.cleansed(INSTALLS), facts.hot_users(SHOWS, INSTALLS)
+    return attribution.linear_credit(installs, facts.installers_impressions, hot_users)
 
 
 def campaign_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each campaign paid per install and per first order."""
     facts = Facts(spark, data_dir)
     newcomers = attribution.first_installs(facts.cleansed(INSTALLS))
-    attributed = attribution.last_clicks(newcomers, facts.clicks)
+    attributed = attribution.last_clicks(newcomers, facts.installers_impressions)
     return attribution.acquisition_costs(facts.campaigns, facts.shows, attributed, facts.actions)
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs credited to campaigns by how much the chance of one falls without each."""
-    facts = Facts(spark, data_dir)
-    hot_users = HotKeys.measure(facts.shows, "user_id")
-    steps = markov.path_steps(facts.impressions, facts.cleansed(INSTALLS), hot_users)
-    return markov.removal_effects(steps)
+    return markov.removal_effects(markov.path_steps(Facts(spark, data_dir)))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubloom.advertising.facts import Facts, delivery_counts, delivery_sums
+from hubloom.advertising.facts import CONTEXT, Facts, delivery_counts, delivery_sums
+from hubloom.advertising.feeds import USERS
 from hubloom.functions.campaigns import targeting
 from hubloom.marts.campaign_days import daily_counts, days_around
-from hubloom.operators.skew import HotKeys
 
 _CTR = "clicks / impressions AS ctr"
 
@@ -17,17 +17,16 @@ def context_cube(impressions: DataFrame) -> DataFrame:
     Rows are merged per user before the cube multiplies them by eight. ``grouping_level`` adds 4,
     2 and 1 for a placement, device and system that are summed over.
     """
-    context = ["placement", "device_type", "os"]
     return (
-        impressions.groupBy("user_id", *context)
+        impressions.groupBy("user_id", *CONTEXT)
         .agg(*delivery_counts())
-        .cube(*context)
+        .cube(*CONTEXT)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
             *delivery_sums(),
             F.count_distinct("user_id").alias("users"),
         )
-        .selectExpr("grouping_level", *context, "impressions", "clicks", "users", _CTR)
+        .selectExpr("grouping_level", *CONTEXT, "impressions", "clicks", "users", _CTR)
     )
 
 
@@ -58,8 +57,7 @@ def banner_audiences(facts: Facts) -> DataFrame:
     """Delivery per banner and user segment, with the banner's attributes and its ``targeting``."""
     segments = facts.users.select("user_id", "segment")
     return (
-        HotKeys.measure(facts.shows, "user_id")
-        .join(facts.impressions, segments, spread_by="load_id", how="left")
+        facts.enrich(facts.impressions, USERS, segments)
         .groupBy("banner_id", "segment")
         .agg(*delivery_counts())
         .join(facts.banners.drop("load_id", "load_ts"), "banner_id", "left")

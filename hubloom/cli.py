@@ -3,155 +3,245 @@
 import argparse
 import inspect
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubloom.advertising.facts import Facts
 from hubloom.advertising.model import advertising_model
+from hubloom.analytics import queries as analytics
+from hubloom.learning import queries as learning
+from hubloom.marts import queries as marts
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans import cleansing, staging, vault_loads
 from hubloom.plans.warehouse import Warehouse
+from hubloom.quality import queries as quality
 from hubloom.runtime import build_session
-from hubloom.sources.topics import FolderTopic, KafkaTopic, Pacing, Topic
+from hubloom.sources.topics import Pacing, topic_at
+from hubloom.streaming.campaign_hours import CampaignMetricsJob
+from hubloom.streaming.click_installs import ClickInstallJob
+from hubloom.streaming.frequency_caps import FrequencyCapJob
+from hubloom.streaming.jobs import TopicJob
 from hubloom.streaming.landing import LandingJob
 from hubloom.streaming.publishing import publish_files
+from hubloom.streaming.routing import ArchiveJob, DeadLetterJob, FieldCatalogJob
 from hubloom.streaming.to_staging import stage_landed
+from hubloom.streaming.vault_feeds import ShowLinkJob, UserHistoryJob
+from hubloom.streaming.visits import VisitJob
 from hubloom.streaming.zone import LandingZone
 from hubloom.vault import ModelError, RunOrderError, Vault
 
 logger = logging.getLogger(__name__)
 
-Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Argument = tuple[str, dict[str, Any]]
+
+REPORTS = {
+    name: function
+    for module in (quality, marts, analytics, learning)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+LIVE_TABLES = {
+    "archive": ArchiveJob,
+    "click-installs": ClickInstallJob,
+    "dead-letters": DeadLetterJob,
+    "fields": FieldCatalogJob,
+    "frequency-caps": FrequencyCapJob,
+    "show-links": ShowLinkJob,
+    "user-history": UserHistoryJob,
+    "visits": VisitJob,
+}
 
-_REPORT_PACKAGES = ("quality", "marts", "analytics", "learning")
-_KAFKA_PREFIX = "kafka://"
 _ROWS_SHOWN = 50
+_COMMANDS: dict[str, tuple[Command, Sequence[Argument]]] = {}
 
 
-def _stage(spark: SparkSession, options: Options) -> DataFrame:
+def _argument(name: str, purpose: str, **settings: Any) -> Argument:
+    return name, {"help": purpose, **settings}
+
+
+def _flag(name: str, purpose: str) -> Argument:
+    return _argument(name, purpose, action="store_true")
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, arguments
+        return run
+
+    return register
+
+
+_INBOX = _argument("inbox", "folder of CSV files, or of one such folder per sender")
+_STAGING = _argument("staging", "folder of the staging tables")
+_CLEANSED = _argument("cleansed", "folder of the cleansed tables")
+_VAULT = _argument("vault", "folder of the vault")
+_TABLES = _argument("tables", "folder of staged or cleansed tables")
+_TOPIC = _argument("topic", "kafka://host:port/name, or a folder that stands in for a topic")
+_LANDING = _argument("landing", "folder of the landing zone")
+_ROOT = _argument("root", "folder of the job's tables")
+_AT = _argument(
+    "--at", "load time, ISO 8601, by default in UTC", type=datetime.fromisoformat, required=True
+)
+_STRICT = _flag("--strict", "fail on faulty input instead of setting it aside")
+_CONSUMING = (
+    _argument("--progress", "folder for offsets and state; by default inside the output"),
+    _argument("--max-messages", "most messages in a batch", type=int, default=Pacing.max_messages),
+    _argument("--max-wait", "seconds between batches", type=float, default=Pacing.max_wait_seconds),
+    _flag("--follow", "keep running until interrupted"),
+)
+
+
+def _open_vault(spark: SparkSession, options: Namespace) -> Vault:
+    return Vault(spark, options.vault, advertising_model())
+
+
+def _consume(job: TopicJob, options: Namespace) -> DataFrame:
+    consume = job.run if options.follow else job.drain
+    consume(topic_at(options.topic), Pacing(options.max_messages, options.max_wait))
+    return job.result()
+
+
+@_command("warehouse", _INBOX, _ROOT, _AT, _STRICT)
+def _warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take a delivery through staging, cleansing and the vault."""
+    return Warehouse(spark, options.root).load(options.inbox, options.at, strict=options.strict)
+
+
+@_command("stage", _INBOX, _STAGING, _AT, _STRICT)
+def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the sound CSV files of a delivery."""
     return staging.load_staging(
         spark, options.inbox, options.staging, options.at, strict=options.strict
     )
 
 
-def _cleanse(spark: SparkSession, options: Options) -> DataFrame:
+@_command(
+    "cleanse",
+    _STAGING,
+    _CLEANSED,
+    _argument("--quarantine", "keep the dropped rows in this folder"),
+    _argument("--require", "fail if broken", nargs="+", choices=list(cleansing.Rule), default=[]),
+)
+def _cleanse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the cleansed tables with the complete rows of the staging tables."""
+    rules = [cleansing.Rule(name) for name in options.require]
+    report = cleansing.load_cleansed(spark, options.staging, options.cleansed, rules=rules)
     if options.quarantine:
         cleansing.quarantine_incomplete(spark, options.staging, options.quarantine)
-    return cleansing.load_cleansed(spark, options.staging, options.cleansed)
+    return report
+
+
+@_command("load", _CLEANSED, _VAULT, _AT, _flag("--afresh", "redo a stopped attempt's tables"))
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load the rows staged at one time into the vault, as one run."""
+    vault = _open_vault(spark, options)
+    vault_loads.load_run(vault, options.cleansed, options.at, resume=not options.afresh)
 
 
-def _vault(spark: SparkSession, options: Options) -> DataFrame:
-    """Load one run into the vault or, without --at, every load that it does not hold yet."""
-    vault = Vault(spark, options.vault, advertising_model())
-    if options.at:
-        vault_loads.load_run(vault, options.cleansed, options.at, resume=not options.afresh)
-    else:
-        vault_loads.catch_up(vault, options.cleansed)
+@_command("catch-up", _CLEANSED, _VAULT)
+def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load, run by run, every load that the vault does not hold yet."""
+    vault = vault_loads.catch_up(_open_vault(spark, options), options.cleansed)
     return vault.load_log().orderBy("load_dts", ascending=False)
 
 
-def _warehouse(spark: SparkSession, options: Options) -> DataFrame:
-    """Take a delivery through staging, cleansing and the vault."""
-    return Warehouse(spark, options.root).load(options.inbox, options.at, strict=options.strict)
+@_command("backfill", _CLEANSED, _VAULT)
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Fill an empty vault with all past loads in one pass, and check it."""
+    vault_loads.check_vault(vault_loads.backfill(_open_vault(spark, options), options.cleansed))
 
 
-def _check(spark: SparkSession, options: Options) -> None:
-    """Log the quality checks of a vault. Issues are warnings and do not fail the command."""
-    vault_loads.check_vault(Vault(spark, options.vault, advertising_model()))
+@_command("check", _VAULT)
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Log the quality checks of a whole vault. Issues are warnings and do not fail the command."""
+    vault_loads.check_vault(_open_vault(spark, options))
 
 
-def _sql(spark: SparkSession, options: Options) -> DataFrame:
+@_command(
+    "sql",
+    _VAULT,
+    _argument("query", "a statement over the vault's table names"),
+    _argument("--set", "bind :NAME", action="append", default=[], metavar="NAME=VALUE"),
+)
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run SQL over a vault's tables."""
     parameters = dict(pair.split("=", 1) for pair in options.set)
-    return Vault(spark, options.vault, advertising_model()).sql(options.query, parameters)
+    return _open_vault(spark, options).sql(options.query, parameters)
 
 
-def _publish(spark: SparkSession, options: Options) -> DataFrame:
+@_command(
+    "publish", _INBOX, _TOPIC, _argument("--separator", "between fields", default=staging.SEPARATOR)
+)
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish every record of a delivery's CSV files to a topic."""
     return publish_files(spark, options.inbox, topic_at(options.topic), options.separator)
 
 
-def _land(spark: SparkSession, options: Options) -> DataFrame:
+@_command("land", _TOPIC, _LANDING, _STRICT, *_CONSUMING)
+def _land(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land a topic as Parquet, one folder per source."""
     job = LandingJob(spark, options.landing, options.progress, strict=options.strict)
-    consume = job.run if options.follow else job.drain
-    consume(topic_at(options.topic), Pacing(options.max_messages, options.max_wait))
-    return LandingZone(spark, options.landing).flushes().orderBy("flush", ascending=False)
+    return _consume(job, options).orderBy("flush", ascending=False)
 
 
-def _compact(spark: SparkSession, options: Options) -> DataFrame:
+@_command("compact", _LANDING)
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the landed files per source and day."""
     return LandingZone(spark, options.landing).compact()
 
 
-def _stage_landed(spark: SparkSession, options: Options) -> DataFrame:
+@_command(
+    "stage-landed",
+    _LANDING,
+    _STAGING,
+    _AT,
+    _STRICT,
+    _argument("--first-flush", "leave out earlier flushes", type=int, default=0),
+)
+def _stage_landed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the landed messages that fit their feeds."""
-    return stage_landed(LandingZone(spark, options.landing), options.staging, options.at)
+    zone = LandingZone(spark, options.landing)
+    return stage_landed(
+        zone, options.staging, options.at, first_flush=options.first_flush, strict=options.strict
+    )
 
 
-def _report(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a quality report, mart, analysis or model on a folder of staged tables."""
-    return reports()[options.name](spark, options.tables)
+@_command("live", _argument("table", "to keep", choices=LIVE_TABLES), _TOPIC, _ROOT, *_CONSUMING)
+def _live(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep one of the live tables current from a topic."""
+    return _consume(LIVE_TABLES[options.table](spark, options.root, options.progress), options)
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions that the ``report`` command offers, by name."""
-    modules = [import_module(f"hubloom.{package}.queries") for package in _REPORT_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+@_command("live-prices", _TOPIC, _ROOT, _TABLES, *_CONSUMING)
+def _live_prices(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep hourly delivery and prices current from a topic, at the budgets of staged campaigns."""
+    campaigns = Facts(spark, options.tables).campaigns
+    job = CampaignMetricsJob(spark, options.root, options.progress, campaigns=campaigns)
+    return _consume(job, options)
 
 
-def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or in a folder."""
-    if address.startswith(_KAFKA_PREFIX):
-        servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
-        return KafkaTopic(servers, name)
-    return FolderTopic(address)
+@_command("report", _TABLES, _argument("name", "%(choices)s", choices=REPORTS, metavar="name"))
+def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a quality report, mart, analysis or model on tables that keep their loads."""
+    return REPORTS[options.name](spark, options.tables)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="hubloom", description="A Data Vault warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(run: Command, *arguments: str, strict: bool = False) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
+    for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments:
-            command.add_argument(argument)
-        command.add_argument("--output", help="write the result to this new Parquet folder")
-        if strict:
-            command.add_argument("--strict", action="store_true", help="fail on faulty input")
-        return command
-
-    load_time = {"type": datetime.fromisoformat, "help": "load time, ISO 8601, by default in UTC"}
-    add(_stage, "inbox", "staging", strict=True).add_argument("--at", required=True, **load_time)
-    add(_cleanse, "staging", "cleansed").add_argument("--quarantine", help="keep dropped rows here")
-    vault = add(_vault, "cleansed", "vault")
-    vault.add_argument("--at", **load_time)
-    vault.add_argument("--afresh", action="store_true", help="redo a stopped attempt's tables")
-    add(_warehouse, "inbox", "root", strict=True).add_argument("--at", required=True, **load_time)
-    add(_check, "vault")
-    sql = add(_sql, "vault", "query")
-    sql.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="bind :NAME")
-    add(_publish, "inbox", "topic").add_argument("--separator", default=staging.SEPARATOR)
-    land = add(_land, "topic", "landing", strict=True)
-    land.add_argument("--progress", help="folder for offsets; by default inside the landing zone")
-    land.add_argument("--max-messages", type=int, default=Pacing.max_messages)
-    land.add_argument("--max-wait", type=float, default=Pacing.max_wait_seconds, help="seconds")
-    land.add_argument("--follow", action="store_true", help="keep running until interrupted")
-    add(_compact, "landing")
-    add(_stage_landed, "landing", "staging").add_argument("--at", required=True, **load_time)
-    add(_report, "tables").add_argument("name", choices=sorted(reports()), metavar="name")
+        for argument, settings in arguments:
+            command.add_argument(argument, **settings)
+        command.add_argument("--output", help="write the result, if any, to this new folder")
     return parser
 
 

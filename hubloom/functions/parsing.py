@@ -50,8 +50,8 @@ def null_if_missing(text: Column) -> Column:
 
 
 def _spelled(text: Column, pattern: str) -> Column:
-    """The pattern's first group if the whole text matches, else empty text."""
-    return F.regexp_extract(text, rf"^ *{pattern} *\z", 1)
+    """The pattern's first group if the whole text matches, else null: failing casts are slow."""
+    return F.nullif(F.regexp_extract(text, rf"^ *{pattern} *\z", 1), F.lit(""))
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:

@@ -4,6 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``unix_timestamp`` pass through the
 go wrong in its daylight-saving gaps. Nothing here does.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")
 
 
+def instants(moments: Iterable[datetime]) -> Column:
+    """Literal array of times."""
+    return F.array(*map(instant, moments)).cast("array<timestamp_ntz>")
+
+
 def span(length: timedelta) -> Column:
     """Literal interval."""
     return F.expr(f"INTERVAL {length // TICK} MICROSECONDS")

@@ -10,26 +10,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubloom.advertising.facts import Facts
+from hubloom.advertising.facts import CONTEXT, Facts
+from hubloom.advertising.feeds import BANNERS, USERS
 from hubloom.functions.campaigns import flag, targeting
-from hubloom.functions.times import TICK, instant, span
+from hubloom.functions.times import TICK, instant, instants, span
 from hubloom.learning.classifier import Classifier
 from hubloom.operators.rows import union_all
-from hubloom.operators.skew import HotKeys
 from hubloom.operators.timeline import aggregate_events
-from hubloom.runtime import in_parallel
 
 CONVERSION_WINDOW = timedelta(hours=24)
 
-_CONTEXT = ("placement", "device_type", "os")
-
 CLICK_MODEL = Classifier(
-    features=(*_CONTEXT, "creative_type", "targeting", "campaign_id", "banner_id"),
+    features=(*CONTEXT, "creative_type", "targeting", "campaign_id", "banner_id"),
     outcome="clicked",
     prediction="click_probability",
 )
 INSTALL_MODEL = Classifier(
-    features=(*_CONTEXT, "earlier_installs"),
+    features=(*CONTEXT, "earlier_installs"),
     outcome="converted",
     prediction="install_probability",
     shrinkage=2.0,
@@ -56,15 +53,12 @@ def _magnitude(count: Column) -> Column:
 
 def click_examples(facts: Facts) -> DataFrame:
     """Each impression with the features of :data:`CLICK_MODEL`."""
-    hot_users, hot_banners = in_parallel(
-        facts.spark, lambda key: HotKeys.measure(facts.shows, key), ["user_id", "banner_id"]
-    )
     users = facts.users.select("user_id", "segment")
     banners = facts.banners.select("banner_id", "creative_type", "target_audience_segment")
-    rows = hot_users.join(facts.impressions, users, spread_by="load_id", how="left")
-    rows = hot_banners.join(rows, banners, spread_by="load_id", how="left")
+    rows = facts.enrich(facts.impressions_in_context, USERS, users)
+    rows = facts.enrich(rows, BANNERS, banners)
     aim = targeting(F.col("target_audience_segment"), F.col("segment"))
-    return rows.withColumns({"targeting": aim, **_tidied(*_CONTEXT, "creative_type")}).select(
+    return rows.withColumns({"targeting": aim, **_tidied(*CONTEXT, "creative_type")}).select(
         "load_id", "show_ts", "clicked", *CLICK_MODEL.features
     )
 
@@ -83,7 +77,7 @@ def install_examples(clicks: DataFrame, installs: DataFrame, known_before: datet
         "user_id", (installed_at + span(TICK)).alias("at"), F.lit(1).alias("counts")
     )
     rows = aggregate_events(
-        clicks.select("load_id", "user_id", "show_ts", *_CONTEXT),
+        clicks.select("load_id", "user_id", "show_ts", *CONTEXT),
         union_all([in_sight, past]),
         ["user_id"],
         probe_time="show_ts",
@@ -93,9 +87,11 @@ def install_examples(clicks: DataFrame, installs: DataFrame, known_before: datet
     derived = {
         "converted": flag(F.col("latest") >= clicked_at),
         "earlier_installs": F.least(_magnitude(F.col("earlier")), F.lit(2)),
-        **_tidied(*_CONTEXT),
+        **_tidied(*CONTEXT),
     }
-    return rows.withColumns(derived).select("load_id", "show_ts", "converted", *INSTALL_MODEL.features)
+    return rows.withColumns(derived).select(
+        "load_id", "show_ts", "converted", *INSTALL_MODEL.features
+    )
 
 
 def churn_examples(
@@ -106,7 +102,7 @@ def churn_examples(
     ``snapshot_no`` counts ``snapshot_times`` from 1. Features come from that snapshot and from the
     actions loaded by then.
     """
-    times = F.array(*map(instant, snapshot_times)).cast("array<timestamp_ntz>")
+    times = instants(snapshot_times)
     activity = actions.groupBy("user_id", "load_ts").agg(F.count("*").alias("actions"))
     snapshots = user_snapshots.withColumn("snapshot_no", F.array_position(times, F.col("load_ts")))
     over_time = Window.partitionBy("user_id").orderBy("load_ts")

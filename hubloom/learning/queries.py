@@ -33,7 +33,8 @@ def install_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Learning stops one conversion window early, so that no label depends on a held-out install.
     """
     facts = Facts(spark, data_dir)
-    examples = predictions.install_examples(facts.clicks, facts.installs, SCORING_START)
+    clicks = facts.impressions_in_context.where("clicked")
+    examples = predictions.install_examples(clicks, facts.installs, SCORING_START)
     examples = materialize(examples, "examples")
     past = examples.where(F.col("show_ts") < instant(SCORING_START - predictions.CONVERSION_WINDOW))
     later = examples.where(F.col("show_ts") >= instant(SCORING_START))

@@ -1,11 +1,14 @@
 """Query helpers on top of the vault: the current users and a point-in-time table."""
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.functions.times import instant
-from hubloom.operators.skew import HotKeys
-from hubloom.runtime import materialize
+from hubloom.functions.times import instants
+from hubloom.operators.skew import lookup_join
+from hubloom.runtime import in_parallel, materialize
 from hubloom.vault.reader import VaultReader
 
 _USER_ATTRIBUTES = ["segment", "tariff", "date_create", "date_end", "is_active"]
@@ -22,28 +25,34 @@ def current_users(vault: VaultReader) -> DataFrame:
     return (
         vault.table("hub_user")
         .join(histories, "hub_user_hk", "left")
-        .selectExpr("user_id", "load_dts AS first_seen_dts", "zeroifnull(versions) versions", "open.*")
+        .fillna(0, ["versions"])
+        .selectExpr("user_id", "load_dts AS first_seen_dts", "versions", "open.*")
     )
 
 
-def banner_campaign_snapshots(vault: VaultReader) -> DataFrame:
-    """For every run and banner-campaign link, the banner and campaign versions then in force.
+def banner_campaign_snapshots(vault: VaultReader, times: Iterable[datetime]) -> DataFrame:
+    """For each time and banner-campaign link, the banner and campaign versions then in force.
 
     With this table, "as of a run" becomes an equality join on each satellite's primary key.
     """
-    links = materialize(
-        vault.table("lnk_banner_campaign").select(
-            "lnk_banner_campaign_hk", "hub_banner_hk", "hub_campaign_hk", "load_dts"
-        ),
-        "links",
+    entities = ("banner", "campaign")
+    lookups = in_parallel(
+        vault.spark, lambda entity: materialize(_version_times(vault, entity), entity), entities
     )
-    rows = links
-    for entity in ("banner", "campaign"):
-        hot_keys = HotKeys.measure(links, f"hub_{entity}_hk")
-        rows = hot_keys.join(rows, _version_times(vault, entity), spread_by="lnk_banner_campaign_hk")
-    runs = F.array(*map(instant, vault.runs())).cast("array<timestamp_ntz>")
+    rows = links = vault.table("lnk_banner_campaign")
+    for entity, versions in zip(entities, lookups):
+        # A row is as large as its list of versions, so each version counts as a row.
+        size = versions.agg(F.sum(F.coalesce(F.array_size(f"{entity}_versions"), F.lit(1))))
+        rows = lookup_join(
+            rows,
+            versions,
+            [f"hub_{entity}_hk"],
+            lookup_rows=size.first()[0] or 0,
+            spread_by="lnk_banner_campaign_hk",
+            distributed_like=links,
+        )
     return (
-        rows.withColumn("snapshot_dts", F.explode(runs))
+        rows.withColumn("snapshot_dts", F.explode(instants(times)))
         .where("snapshot_dts >= load_dts")
         .selectExpr(
             "snapshot_dts",

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from hubloom.advertising.facts import Facts, delivery_counts
 from hubloom.advertising.feeds import BANNERS, CAMPAIGNS, USERS
 from hubloom.functions.campaigns import MONEY
-from hubloom.operators.rows import union_all
+from hubloom.operators.rows import union_distinct
 from hubloom.operators.skew import HotKeys
 from hubloom.operators.timeline import aggregate_events
 from hubloom.operators.versions import version_starts
-from hubloom.runtime import in_parallel
 from hubloom.schema import Feed
 
 
@@ -31,42 +30,44 @@ def shows_with_attributes(facts: Facts) -> DataFrame:
         BANNERS: _texts("creative_type", "message"),
         CAMPAIGNS: {"daily_budget": F.col("daily_budget").cast(MONEY)},
     }
-    hot_keys = in_parallel(
-        facts.spark, lambda feed: HotKeys.measure(facts.shows, *feed.business_key), dimensions
-    )
     in_force = F.expr("known_from <= show_ts AND (known_until IS NULL OR show_ts < known_until)")
     rows = facts.impressions.selectExpr(
         "load_id", "banner_id", "campaign_id", "user_id", "show_ts", "clicked AS is_clicked"
     )
-    for hot, (feed, attributes) in zip(hot_keys, dimensions.items()):
+    for feed, attributes in dimensions.items():
         periods = _periods(facts.snapshots(feed), feed, attributes)
-        rows = hot.join(rows, periods, spread_by="load_id", how="left", condition=in_force)
-        rows = rows.drop("known_from", "known_until")
+        rows = facts.enrich(rows, feed, periods, in_force).drop("known_from", "known_until")
     return rows.withColumn("event_date", F.to_date("show_ts"))
 
 
 def _periods(snapshots: DataFrame, feed: Feed, attributes: Mapping[str, Column]) -> DataFrame:
     """The periods in which an id's attributes stayed the same, to keep the join's fan-out low."""
     key = feed.business_key
-    versions = version_starts(snapshots.withColumns(dict(attributes)), key, "load_ts", [*attributes])
+    described = snapshots.withColumns(dict(attributes))
+    versions = version_starts(described, key, "load_ts", list(attributes))
     until = F.lead("load_ts").over(Window.partitionBy(*key).orderBy("load_ts"))
     return versions.select(
         *key, F.col("load_ts").alias("known_from"), until.alias("known_until"), *attributes
     )
 
 
-def user_campaign_bridge(impressions: DataFrame, installs: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per user and campaign: the exposure, and the installs and sessions since it began."""
+def user_campaign_bridge(
+    impressions: DataFrame, installs: DataFrame, actions: DataFrame, hot_users: HotKeys
+) -> DataFrame:
+    """Per user and campaign: the exposure, and the installs and sessions since it began.
+
+    ``hot_users`` are those who dominate the installs and actions.
+    """
     exposure = impressions.groupBy("user_id", "campaign_id").agg(
         *delivery_counts(),
         F.count_distinct("banner_id").alias("banners"),
         F.min("show_ts").alias("first_show_ts"),
         F.max("show_ts").alias("last_show_ts"),
     )
-    events = union_all(
+    events = union_distinct(
         [
             installs.selectExpr("user_id", "install_timestamp AS event_ts", "1 AS is_install"),
-            actions.selectExpr("user_id", "session_start AS event_ts", "1 AS is_session").distinct(),
+            actions.selectExpr("user_id", "session_start AS event_ts", "1 AS is_session"),
         ]
     )
     later = {
@@ -81,4 +82,5 @@ def user_campaign_bridge(impressions: DataFrame, installs: DataFrame, actions: D
         event_time="event_ts",
         measures=later,
         following=True,
+        hot_keys=hot_users,
     ).fillna(0, list(later))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubloom.advertising.facts import Facts
-from hubloom.marts import campaign_days, dimensions
+from hubloom.advertising.feeds import ACTIONS, CAMPAIGNS, INSTALLS
+from hubloom.marts import campaign_days, dimensions, pacing
 from hubloom.marts.impressions import shows_with_attributes, user_campaign_bridge
 from hubloom.marts.restatements import CampaignLedger
-from hubloom.plans.vault_loads import virtual_vault
+from hubloom.plans.vault_loads import loads_in, virtual_vault
 from hubloom.runtime import scratch_folder
-from hubloom.sources.loads import load_times, one_load
 from hubloom.sources.tables import replace_partitions, replace_table
 
 
@@ -35,12 +35,16 @@ def geo_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_days.spend_by_town(facts.impressions, facts.campaigns)
 
 
+def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign has spent at the budgets then in force, against its plan."""
+    facts = Facts(spark, data_dir)
+    return pacing.spend_against_plan(facts.shows, facts.snapshots(CAMPAIGNS))
+
+
 def campaign_metrics_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign-days that each load created or corrected."""
-    shows = Facts(spark, data_dir).shows
     ledger = CampaignLedger(spark, scratch_folder(spark, "ledger"))
-    for load_ts in load_times([shows]):
-        ledger.apply(one_load(shows, load_ts), load_ts)
+    ledger.catch_up(Facts(spark, data_dir).shows)
     return ledger.restatements()
 
 
@@ -53,14 +57,16 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_banner_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point-in-time table of banner-campaign links."""
     tables = ("lnk_banner_campaign", "hub_banner", "hub_campaign", "sat_banner", "sat_campaign")
-    snapshots = dimensions.banner_campaign_snapshots(virtual_vault(spark, data_dir, *tables))
+    vault = virtual_vault(spark, data_dir, *tables)
+    snapshots = dimensions.banner_campaign_snapshots(vault, loads_in(spark, data_dir, vault.model))
     return replace_table(snapshots, scratch_folder(spark, "marts"), "pit_banner_campaign")
 
 
 def bridge_user_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bridge from users and campaigns to exposure, later installs and later sessions."""
     facts = Facts(spark, data_dir)
-    bridge = user_campaign_bridge(facts.impressions, facts.installs, facts.actions)
+    installs, hot_users = facts.cleansed(INSTALLS), facts.hot_users(INSTALLS, ACTIONS)
+    bridge = user_campaign_bridge(facts.impressions, installs, facts.actions, hot_users)
     return replace_table(bridge, scratch_folder(spark, "marts"), "bridge_user_campaign")
 
 

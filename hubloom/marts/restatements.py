@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import impressions
-from hubloom.advertising.feeds import SHOWS
+from hubloom.advertising.feeds import EVENT_TIMES, SHOWS
 from hubloom.functions.times import instant
 from hubloom.marts.campaign_days import CAMPAIGN_DAY
 from hubloom.operators.rows import union_all
 from hubloom.operators.versions import newest
-from hubloom.schema import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, schema_of
-from hubloom.sources.increments import EVENT_DAY, IncrementStore, event_day, event_days
-from hubloom.vault.run import RunOrderError, increment_of
+from hubloom.schema import BIGINT, BOOLEAN, DATE, TIMESTAMP
+from hubloom.sources.increments import EVENT_DAY, IncrementStore, dated_schema, event_day
+from hubloom.sources.loads import load_calendar, one_load
+from hubloom.vault import RunOrderError
+from hubloom.vault.layout import increment_of
 
 _KEY = list(SHOWS.business_key)
 
 _CHANGES = "impression_changes"
-_CHANGES_SCHEMA = schema_of(
+_CHANGES_SCHEMA = dated_schema(
     **{name: SHOWS.schema[name].dataType for name in _KEY},
     impressions_delta=BIGINT,
     clicks_delta=BIGINT,
-    **{EVENT_DAY: INT},
 )
 
 _TOTALS = "campaign_days"
-_TOTALS_SCHEMA = schema_of(
+_TOTALS_SCHEMA = dated_schema(
     load_dts=TIMESTAMP,
     campaign_id=BIGINT,
     event_date=DATE,
@@ -35,7 +36,6 @@ _TOTALS_SCHEMA = schema_of(
     impressions_delta=BIGINT,
     clicks_delta=BIGINT,
     is_restatement=BOOLEAN,
-    **{EVENT_DAY: INT},
 )
 
 
@@ -58,14 +58,20 @@ class CampaignLedger:
         latest = newest(self.restatements(), CAMPAIGN_DAY, "load_dts")
         return latest.select(*CAMPAIGN_DAY, "impressions", "clicks")
 
-    def apply(self, clean_shows: DataFrame, load_dts: datetime) -> None:
-        """Take in one load. Repeating a run changes nothing; an unknown older one is refused."""
+    def catch_up(self, clean_shows: DataFrame) -> None:
+        """Take in each load of the rows as a run, oldest first.
+
+        Repeating a run changes nothing; an unknown one older than the stored runs is refused.
+        """
+        for load_ts, coverage in load_calendar({SHOWS.table: clean_shows}, EVENT_TIMES).items():
+            self._apply(one_load(clean_shows, load_ts), load_ts, coverage[SHOWS.table])
+
+    def _apply(self, clean_shows: DataFrame, load_dts: datetime, days: list[int]) -> None:
         increment, stored = increment_of(load_dts), self._store.increments()
         if increment in stored:
             return
         if stored and increment < stored[-1]:
             raise RunOrderError(f"run {load_dts} is older than the stored run {stored[-1]}")
-        days = event_days(clean_shows, "show_ts") if stored else []
         changes = self._store.write(_CHANGES, increment, self._changes(clean_shows, days))
         written = self._store.read(_CHANGES, _CHANGES_SCHEMA, receipts=[changes])
         totals = self._new_totals(written, changes.days).withColumn("load_dts", instant(load_dts))

@@ -102,3 +102,27 @@ FROM impression_rows i
 ASOF LEFT JOIN {per_load(USERS)} u ON u.user_id = i.user_id AND show_ts >= u.load_ts
 ASOF LEFT JOIN {per_load(BANNERS)} b ON b.banner_id = i.banner_id AND show_ts >= b.load_ts
 ASOF LEFT JOIN {per_load(CAMPAIGNS)} c ON c.campaign_id = i.campaign_id AND show_ts >= c.load_ts"""
+
+BUDGET_PACING = f"""
+WITH days AS (
+    SELECT DISTINCT campaign_id, show_ts::DATE AS event_date FROM {cleansed(SHOWS)}
+    WHERE event_date < (SELECT max(load_ts)::DATE FROM cd_campaign)
+), costed AS (
+    SELECT campaign_id, event_date,
+           coalesce(arg_max(daily_budget, load_ts) FILTER (load_ts::DATE <= event_date),
+                    arg_min(daily_budget, load_ts)) AS price
+    FROM days JOIN {per_load(CAMPAIGNS)} USING (campaign_id) GROUP BY ALL
+), plans AS (
+    SELECT *, greatest(least(end_date + 1, max(load_ts::DATE) OVER ()) - start_date, 0) AS passed
+    FROM {latest(CAMPAIGNS)}
+), judged AS (
+    SELECT *, event_date BETWEEN start_date AND end_date AS in_flight
+    FROM plans LEFT JOIN costed USING (campaign_id)
+)
+SELECT campaign_id, passed::INT AS elapsed_days,
+       (daily_budget * passed)::DECIMAL(20,2) AS planned_spend,
+       count(*) FILTER (in_flight) AS served_days,
+       coalesce(sum(price), 0)::DECIMAL(20,2) AS spend,
+       coalesce(sum(price) FILTER (NOT in_flight), 0)::DECIMAL(20,2) AS spend_outside_flight,
+       spend::DOUBLE / nullif(planned_spend, 0)::DOUBLE AS pace
+FROM judged GROUP BY campaign_id, passed, daily_budget"""

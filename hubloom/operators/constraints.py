@@ -49,6 +49,12 @@ def violation_counts(fields: Iterable[Field]) -> list[Column]:
     return [F.expr(count) for count in counts]
 
 
+def require_no_violations(table: str, counts: Mapping[str, int]) -> None:
+    """Raise :class:`ConstraintError` if any result of :func:`violation_counts` is above zero."""
+    if violations := [f"{count} {problem}" for problem, count in counts.items() if count]:
+        raise ConstraintError(f"{table}: {', '.join(violations)}")
+
+
 def check_not_null(
     rows: DataFrame, columns: Sequence[str], *, per: Sequence[str] = (), enforce: bool = False
 ) -> DataFrame:

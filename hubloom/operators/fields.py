@@ -1,6 +1,6 @@
 """Typing the text fields of a feed, and naming what is wrong with those that do not fit."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -34,31 +34,25 @@ def with_typed_fields(rows: DataFrame, fields: Sequence[FeedField], texts: Colum
     )
 
 
-def is_missing(field: FeedField) -> Column:
-    return F.expr(f"{text_column(field)} IS NULL")
-
-
-def is_unreadable(field: FeedField) -> Column:
-    return F.expr(f"{text_column(field)} IS NOT NULL AND `{field.name}` IS NULL")
-
-
-def is_too_long(field: FeedField) -> Column:
-    if field.max_length is None:
-        return F.lit(False)
-    return F.expr(f"length({text_column(field)}) > {field.max_length}")
-
-
 def first_fault(fields: Sequence[FeedField]) -> Column:
     """A typed row's gravest ``fault`` and the first ``column_name`` with it, or null if sound."""
-    faults = [
-        *(("missing_value", f, is_missing(f)) for f in fields if f.required),
-        *(("unreadable", f, is_unreadable(f)) for f in fields if f.parse and not f.lenient),
-        *(("too_long", f, is_too_long(f)) for f in fields if f.max_length is not None),
-    ]
-    found = (F.when(applies, fault_of(fault, field.name)) for fault, field, applies in faults)
+    found = (F.when(F.expr(test), fault_of(fault, f.name)) for fault, f, test in _tests(fields))
     return F.coalesce(*found, F.lit(None).cast("struct<fault:string,column_name:string>"))
 
 
+def _tests(fields: Sequence[FeedField]) -> Iterator[tuple[str, FeedField, str]]:
+    """Each fault that a field can have, with its SQL condition, the gravest kind first."""
+    for f in fields:
+        if f.required:
+            yield "missing_value", f, f"{text_column(f)} IS NULL"
+    for f in fields:
+        if f.parse and not f.lenient:
+            yield "unreadable", f, f"{text_column(f)} IS NOT NULL AND `{f.name}` IS NULL"
+    for f in fields:
+        if f.max_length is not None:
+            yield "too_long", f, f"length({text_column(f)}) > {f.max_length}"
+
+
 def fault_of(fault: str, column_name: str | None = None) -> Column:
     """A literal of the shape that :func:`first_fault` gives."""
     name = "string(NULL)" if column_name is None else f"'{column_name}'"

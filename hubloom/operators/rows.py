@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +40,12 @@ def aggregate_each(tables: Mapping[str, DataFrame], label: str, *aggregates: Col
     return results.select(name.alias(label), *results.columns[1:])
 
 
+def conformed(rows: DataFrame, schema: T.StructType, *further: str) -> DataFrame:
+    """The columns of a schema, in its order and types, and any ``further`` ones as they are."""
+    casts = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in schema)
+    return rows.selectExpr(*casts, *further)
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this test reaches a Parquet scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -44,9 +44,13 @@ class HotKeys:
         hot = sorted(loads.where("load > 1").collect(), key=lambda key: -key.load)
         return cls(keys, {key.key_hash: math.ceil(key.load * _SHARDS_PER_PARTITION) for key in hot})
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return F.xxhash64(*self.keys).isin(list(self.shards))
+
     def _shard_count(self) -> Column:
         by_hash = map_literal(self.shards, "map<bigint,int>")
-        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.keys)), F.lit(1))
+        return F.when(self.is_hot(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
     def join(
         self,
@@ -64,18 +68,22 @@ class HotKeys:
             how: ``inner`` or ``left``.
             condition: a further join condition over unambiguous column names.
         """
-        keys = list(self.keys)
-        if self.shards:
-            count = self._shard_count()
-            facts = facts.withColumn("_shard", F.pmod(F.hash(spread_by), count))
-            lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), count - 1)))
-            keys.append("_shard")
-        aliases = {key: f"_lookup_{key}" for key in keys}
-        matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-        if condition is not None:
-            matches.append(condition)
-        joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
-        return joined.drop("_shard", *aliases.values())
+        if not self.shards:
+            return _join_on(facts, lookup, self.keys, how, condition)
+        count = self._shard_count()
+        facts = facts.withColumn("_shard", F.pmod(F.hash(spread_by), count))
+        lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), count - 1)))
+        return _join_on(facts, lookup, [*self.keys, "_shard"], how, condition).drop("_shard")
+
+
+def _join_on(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    if condition is not None:
+        matches.append(condition)
+    return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def lookup_join(
@@ -86,8 +94,28 @@ def lookup_join(
     lookup_rows: int,
     spread_by: str,
     how: str = "inner",
+    condition: Column | None = None,
+    distributed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join to a lookup table of at most ``lookup_rows`` rows: broadcast if small, else salted."""
+    """Join to a lookup table of at most ``lookup_rows`` rows: broadcast if small, else salted.
+
+    Hot keys are measured in ``distributed_like``, for facts that are costly to compute twice. The
+    other arguments are those of :meth:`HotKeys.join`.
+    """
     if lookup_rows <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return HotKeys.measure(facts, *keys).join(facts, lookup, spread_by=spread_by, how=how)
+        return _join_on(facts, F.broadcast(lookup), keys, how, condition)
+    hot_keys = HotKeys.measure(facts if distributed_like is None else distributed_like, *keys)
+    return hot_keys.join(facts, lookup, spread_by=spread_by, how=how, condition=condition)
+
+
+def possibly_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Keep every row whose key is in ``members`` and few others, without shuffling the rows.
+
+    This is a Bloom filter of :data:`BROADCAST_ROWS` words, so its size is fixed. With more members
+    it only lets more rows through, and the join or aggregation that follows must still be exact.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BROADCAST_ROWS))
+    bit = F.expr(f"shiftleft(1L, pmod(hash(`{key}`), 64))")
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

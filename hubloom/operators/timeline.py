@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hubloom.functions.times import TICK, period_number, span
 from hubloom.operators.rows import union_all
+from hubloom.operators.skew import HotKeys
 
 SLICE_LENGTH = timedelta(minutes=5)
 
@@ -31,6 +32,7 @@ def running(
     measures: Mapping[str, Measure],
     *,
     slices: Column | None = None,
+    hot_keys: HotKeys | None = None,
     backwards: bool = False,
     inclusive: bool = True,
 ) -> DataFrame:
@@ -41,11 +43,14 @@ def running(
         measures: the columns to add, by name. They are null where no value precedes.
         slices: a slice number that never falls along ``order``. By default the first order column
             is a time, cut every :data:`SLICE_LENGTH`.
+        hot_keys: the only keys to slice, if they are known. The others take a single shuffle.
         backwards: accumulate from the last row down instead.
         inclusive: whether a row counts towards its own measures.
     """
     if slices is None:
         slices = period_number(F.col(order[0]), SLICE_LENGTH)
+    if hot_keys is not None:
+        slices = F.when(hot_keys.is_hot(), slices)
     direction = F.desc if backwards else F.asc
     values = {name: value for name, (_, value) in measures.items()}
     totals = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
@@ -57,13 +62,14 @@ def running(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy("_slice", *keys)
+        sliced.where(F.lit(True) if hot_keys is None else hot_keys.is_hot())
+        .groupBy(*keys, "_slice")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(earlier_slices) for name, total in totals.items()})
         .withColumn("_is_row", F.lit(False))
     )
     within_slice = (
-        Window.partitionBy("_slice", *keys)
+        Window.partitionBy(*keys, "_slice")
         .orderBy("_is_row", *map(direction, order))
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
@@ -84,6 +90,7 @@ def aggregate_events(
     event_time: str,
     measures: Mapping[str, Measure],
     following: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each probe the measures over its key's events at or before the probe's time.
 
@@ -100,8 +107,9 @@ def aggregate_events(
         ]
     )
     by_name = {name: (aggregate, F.col(name)) for name, (aggregate, _) in measures.items()}
-    accumulated = running(timeline, keys, ["_time", "_turn"], by_name, backwards=following)
-    return accumulated.where("_turn != 0").drop("_time", "_turn")
+    order = ["_time", "_turn"]
+    accumulated = running(timeline, keys, order, by_name, hot_keys=hot_keys, backwards=following)
+    return accumulated.where("_turn != 0").drop(*order)
 
 
 def sum_in_range(
@@ -115,6 +123,7 @@ def sum_in_range(
     after: timedelta,
     sums: Mapping[str, Column],
     latest: Mapping[str, Column] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each probe sums over its key's events from ``before`` it to ``after`` it, inclusive.
 
@@ -125,17 +134,21 @@ def sum_in_range(
         latest: further columns to add: the greatest of a value over all events up to the range's
             end, including those before its start.
     """
-    latest = latest or {}
-    time = F.col(event_time)
-    edges = events.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumn(
-        "_edge", F.when(F.col("_sign") > 0, time - span(after)).otherwise(time + span(before + TICK))
-    )
+    time, enters = F.col(event_time), F.col("_enters")
+    edge = F.when(enters, time - span(after)).otherwise(time + span(before + TICK))
+    edges = events.withColumn("_enters", F.explode(F.lit([True, False]))).withColumn("_edge", edge)
     measures = {
-        **{name: (F.sum, F.when(F.col("_sign") > 0, v).otherwise(-v)) for name, v in sums.items()},
-        **{name: (F.max, value) for name, value in latest.items()},
+        **{name: (F.sum, F.when(enters, value).otherwise(-value)) for name, value in sums.items()},
+        **{name: (F.max, value) for name, value in (latest or {}).items()},
     }
     totals = aggregate_events(
-        probes, edges, keys, probe_time=probe_time, event_time="_edge", measures=measures
+        probes,
+        edges,
+        keys,
+        probe_time=probe_time,
+        event_time="_edge",
+        measures=measures,
+        hot_keys=hot_keys,
     )
     return totals.fillna(0, list(sums))
 
@@ -148,13 +161,16 @@ def with_neighbour(
     value: Column,
     *,
     following: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``value`` of the key's previous row, or of its following one, as the column ``name``.
 
     The first column of ``order`` must be a time.
     """
-    nearest = (F.min if following else F.max, F.struct(*order, value.alias("_value")))
-    found = running(rows, keys, order, {name: nearest}, backwards=following, inclusive=False)
+    nearest = {name: (F.min if following else F.max, F.struct(*order, value.alias("_value")))}
+    found = running(
+        rows, keys, order, nearest, hot_keys=hot_keys, backwards=following, inclusive=False
+    )
     return found.withColumn(name, F.col(name)["_value"])
 
 
@@ -165,9 +181,10 @@ def with_row_number(
     name: str,
     *,
     slices: Column | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """Number each key's rows from 1. ``order`` and ``slices`` are as in :func:`running`."""
-    return running(rows, keys, order, {name: (F.sum, F.lit(1))}, slices=slices)
+    """Number each key's rows from 1. The other arguments are as in :func:`running`."""
+    return running(rows, keys, order, {name: (F.sum, F.lit(1))}, slices=slices, hot_keys=hot_keys)
 
 
 def with_trailing_count(

@@ -3,50 +3,72 @@
 Nothing is trimmed, deduplicated or range-checked, and empty text is a value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubloom.advertising.feeds import FEEDS
-from hubloom.operators.rows import all_present, union_all, without_nulls
+from hubloom.advertising.facts import Facts
+from hubloom.advertising.feeds import DIMENSIONS, DIMENSIONS_OF, FEEDS
+from hubloom.operators import constraints
+from hubloom.operators.rows import all_present, union_all
 from hubloom.runtime import in_parallel
 from hubloom.schema import Feed
-from hubloom.sources.tables import read_table, replace_table
+from hubloom.sources.tables import replace_table
 
 
-def read_feed(spark: SparkSession, layer: str, feed: Feed) -> DataFrame:
-    """A feed's table in the staging or cleansed layer, with its declared columns."""
-    return read_table(spark, layer, feed.table, feed.schema)
+class Rule(StrEnum):
+    """What a strict warehouse may demand of a load, where a lenient one copes.
 
+    Attributes:
+        COMPLETE: no row lacks an essential field.
+        UNIQUE: no id comes twice in one snapshot of a dimension.
+        LISTED: each id that a fact names is in its dimension by then.
+    """
 
-def cleanse(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that have every essential field."""
-    return without_nulls(staged, feed.essential)
+    COMPLETE = "complete"
+    UNIQUE = "unique"
+    LISTED = "listed"
 
 
-def incomplete_rows(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that :func:`cleanse` drops, whole, with the list of their ``missing_columns``."""
-    missing = (F.when(F.isnull(name), name) for name in feed.essential)
-    return staged.where(~all_present(feed.essential)).withColumn(
-        "missing_columns", F.concat_ws(",", *missing)
-    )
+def enforce(facts: Facts, rules: Collection[Rule], feeds: Sequence[Feed] = FEEDS) -> None:
+    """Raise :class:`ConstraintError` if the staged feeds break any of the rules."""
+    for feed in feeds:
+        staged = facts.staged(feed)
+        if Rule.COMPLETE in rules:
+            constraints.check_not_null(staged, feed.essential, enforce=True)
+        if Rule.UNIQUE in rules and feed in DIMENSIONS:
+            constraints.check_unique(staged, feed.business_key, per=["load_ts"], enforce=True)
+        if Rule.LISTED in rules:
+            for dimension in DIMENSIONS_OF.get(feed, ()):
+                relationship = facts.relationship(feed, dimension)
+                constraints.check_foreign_key(relationship, time="load_ts", enforce=True)
 
 
 def load_cleansed(
-    spark: SparkSession, staging: str, cleansed: str, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession,
+    staging: str,
+    cleansed: str,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    rules: Collection[Rule] = (),
 ) -> DataFrame:
     """Replace the cleansed tables with the complete rows of the staging tables.
 
+    Args:
+        rules: raise, before any table is touched, if one of these is broken.
+
     Returns:
         Per ``table_name`` and ``load_ts``: ``staged_rows``, ``cleansed_rows`` and ``dropped_rows``.
     """
+    facts = Facts(spark, staging)
+    enforce(facts, rules, feeds)
 
     def refresh(feed: Feed) -> DataFrame:
-        staged = read_feed(spark, staging, feed)
-        stored = replace_table(cleanse(staged, feed), cleansed, feed.table)
+        stored = replace_table(facts.cleansed(feed), cleansed, feed.table)
         label = f"'{feed.table}' AS table_name"
-        before = staged.selectExpr(label, "load_ts", "false AS is_stored")
+        before = facts.staged(feed).selectExpr(label, "load_ts", "false AS is_stored")
         return before.union(stored.selectExpr(label, "load_ts", "true"))
 
     return (
@@ -60,13 +82,21 @@ def load_cleansed(
     )
 
 
+def incomplete_rows(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that cleansing drops, whole, with the list of their ``missing_columns``."""
+    missing = (F.when(F.isnull(name), name) for name in feed.essential)
+    return staged.where(~all_present(feed.essential)).withColumn(
+        "missing_columns", F.concat_ws(",", *missing)
+    )
+
+
 def quarantine_incomplete(
     spark: SparkSession, staging: str, quarantine: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Store the rows that cleansing drops, one table per feed, and list what each lacks."""
 
     def store(feed: Feed) -> DataFrame:
-        dropped = incomplete_rows(read_feed(spark, staging, feed), feed)
+        dropped = incomplete_rows(Facts(spark, staging).staged(feed), feed)
         return replace_table(dropped, quarantine, feed.table).selectExpr(
             f"'{feed.table}' AS table_name", "load_id", "load_ts", "missing_columns"
         )

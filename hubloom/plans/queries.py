@@ -3,12 +3,10 @@
 Each function takes a session and that folder, and returns what the job stored or reported.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, INSTALLS, SHOWS, USERS
+from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, FEEDS, INSTALLS, SHOWS, USERS
 from hubloom.advertising.model import HUBS, LINKS, advertising_model
 from hubloom.marts.campaign_days import daily_metrics_from_vault
 from hubloom.operators.rows import union_all
@@ -18,15 +16,17 @@ from hubloom.plans.recovery import rehearse_vault_restart
 from hubloom.plans.warehouse import Warehouse
 from hubloom.runtime import scratch_folder
 from hubloom.schema import Feed
-from hubloom.sources.archives import archived_lines, unpack_lines, with_archived_line_numbers
+from hubloom.sources.archives import (
+    DELIVERY_TIME,
+    archived_lines,
+    unpack_lines,
+    with_archived_line_numbers,
+)
 from hubloom.sources.deliveries import Delivery
 from hubloom.sources.tables import read_table, replace_table
 from hubloom.vault import Vault
 from hubloom.vault.checks import fingerprints
 
-# The time at which the archived delivery is loaded.
-DELIVERY_TIME = datetime(2025, 10, 3, 3)
-
 _FOLDER_ID = "bigint(folder) AS folder_id"
 
 
@@ -77,7 +77,8 @@ def stage_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line for which staging refuses a file, as quarantined."""
-    faults = staging.faulty_lines(Delivery.from_lines(archived_lines(spark, data_dir)))
+    delivery = Delivery.from_lines(archived_lines(spark, data_dir))
+    faults = staging.faulty_lines(staging.checked_lines(delivery, feed) for feed in FEEDS)
     stored = replace_table(faults, scratch_folder(spark, "quarantine"), staging.REJECTS_TABLE)
     return stored.selectExpr(_FOLDER_ID, "* EXCEPT (folder)")
 
@@ -90,7 +91,7 @@ def load_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleanse(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     layer = scratch_folder(spark, "cleansed")
     cleansing.load_cleansed(spark, data_dir, layer, [feed])
-    return cleansing.read_feed(spark, layer, feed)
+    return read_table(spark, layer, feed.table, feed.schema)
 
 
 def cleanse_shows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,12 @@ def load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_loads.catch_up(vault, data_dir).load_log().drop("unchanged")
 
 
+def backfill_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new vault with all past runs in one pass, and report them like :func:`load_vault`."""
+    vault = Vault(spark, scratch_folder(spark, "vault"), advertising_model())
+    return vault_loads.backfill(vault, data_dir).load_log().drop("unchanged")
+
+
 def load_vault_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of a vault whose newest run stopped after its hubs, links and one satellite."""
     vault = rehearse_vault_restart(

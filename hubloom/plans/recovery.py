@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from hubloom.plans.vault_loads import catch_up, cleansed_sources, loads_in, rows_of_load
+from hubloom.plans.vault_loads import catch_up, cleansed_sources, loads_in
+from hubloom.sources.loads import rows_of_load
 from hubloom.vault import Vault, VaultModel
 
 

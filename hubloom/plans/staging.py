@@ -1,7 +1,7 @@
 """Staging: CSV files become typed tables, each file accepted or refused as a whole."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +14,9 @@ from hubloom.functions.times import instant
 from hubloom.operators.constraints import require_none
 from hubloom.operators.fields import fault_of, first_fault, with_typed_fields
 from hubloom.operators.rows import union_all, unseen, where_computed
-from hubloom.runtime import in_parallel
+from hubloom.runtime import in_parallel, materialize
 from hubloom.schema import Feed
-from hubloom.sources.deliveries import FILE_KEY, Delivery
+from hubloom.sources.deliveries import BLOCK_KEY, FILE_KEY, Delivery
 from hubloom.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -50,13 +50,20 @@ def load_staging(
         ``missing``), the file's ``records`` and its ``staged_rows``.
     """
     delivery = Delivery.from_folder(spark, inbox)
-    rejects = replace_table(faulty_lines(delivery, feeds), staging, REJECTS_TABLE)
+
+    def check(feed: Feed) -> DataFrame:
+        return materialize(checked_lines(delivery, feed), "checked")
+
+    checked = dict(zip(feeds, in_parallel(spark, check, feeds)))
+    rejects = replace_table(faulty_lines(checked.values()), staging, REJECTS_TABLE)
     if strict:
         unsound = _file_report(delivery, feeds, rejects).where("status != 'loaded'")
         require_none(unsound.drop("staged_rows"), "feed files are missing or faulty")
+    accepted = materialize(accepted_blocks(delivery, rejects), "accepted")
 
     def stage(feed: Feed) -> DataFrame:
-        return replace_table(staged_rows(delivery, feed, rejects, load_ts), staging, feed.table)
+        records = delivery.join_blocks(checked[feed], accepted)
+        return replace_table(with_audit_columns(records, feed, load_ts), staging, feed.table)
 
     tables = in_parallel(spark, stage, feeds)
     report = replace_table(_file_report(delivery, feeds, rejects, tables), staging, REPORT_TABLE)
@@ -94,39 +101,50 @@ def with_fields(delivery: Delivery, feed: Feed, layouts: DataFrame) -> DataFrame
     return with_typed_fields(records, feed.fields, F.transform(in_feed_order, unquote))
 
 
-def faulty_lines(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Every line for which a file is refused, with its ``fault`` and ``column_name``.
+def checked_lines(delivery: Delivery, feed: Feed) -> DataFrame:
+    """A feed's records, typed, and its bad headers. A faulty line tells ``why`` and keeps its text.
 
-    A bad header is its file's only fault, as the records cannot be read without it.
+    A bad header is its file's only row, as the records cannot be read without it.
     """
+    layouts = header_layouts(delivery, feed)
     surplus = F.when(F.expr("size(cells) > header_fields"), fault_of("surplus_fields"))
+    records = (
+        with_fields(delivery, feed, layouts.where("NOT bad_header"))
+        .withColumn("why", surplus.otherwise(first_fault(feed.fields)))
+        .withColumn("line_text", F.when(F.isnotnull("why"), F.col("line_text")))
+        .select(*BLOCK_KEY, "line_no", "line_text", "why", *feed.columns)
+    )
+    headers = (
+        layouts.where("bad_header AND is_first")
+        .selectExpr(*BLOCK_KEY, "header_line_no AS line_no", "header_text AS line_text")
+        .withColumn("why", fault_of("bad_header"))
+    )
+    return union_all([records, headers])
 
-    def faults(feed: Feed) -> DataFrame:
-        layouts = header_layouts(delivery, feed)
-        headers = layouts.where("bad_header AND is_first").select(
-            *FILE_KEY, "header_line_no", "header_text", fault_of("bad_header")
-        )
-        why = surplus.otherwise(first_fault(feed.fields)).alias("why")
-        records = with_fields(delivery, feed, layouts.where("NOT bad_header"))
-        judged = records.select(*FILE_KEY, "line_no", "line_text", why)
-        return where_computed(judged, F.isnotnull("why")).union(headers)
 
-    return union_all(map(faults, feeds)).select(*FILE_KEY, "line_no", "why.*", "line_text")
+def faulty_lines(checked: Iterable[DataFrame]) -> DataFrame:
+    """The :func:`checked_lines` for which files are refused, with ``fault`` and ``column_name``."""
+    lines = union_all(rows.select(*FILE_KEY, "line_no", "why", "line_text") for rows in checked)
+    faulty = where_computed(lines, F.isnotnull("why"))
+    return faulty.select(*FILE_KEY, "line_no", "why.*", "line_text")
 
 
-def staged_rows(delivery: Delivery, feed: Feed, rejects: DataFrame, load_ts: datetime) -> DataFrame:
-    """The typed records of a feed's files that have no ``rejects``, with audit columns.
+def accepted_blocks(delivery: Delivery, rejects: DataFrame) -> DataFrame:
+    """The blocks of the files without ``rejects``, with the ``id_shift`` from line number to id.
 
-    ``load_id`` rises by folder, then line. Each file takes the range of ids after the file before
-    it, so the rows are numbered without being sorted, and alike on every rerun.
+    Ids rise by folder, then line. Each file takes the range after that of the file before it, so
+    the rows are numbered without being sorted, and alike on every rerun.
     """
     folder_number = F.expr("try_cast(folder AS bigint)")
     by_folder = Window.partitionBy("file_name").orderBy(folder_number, "folder")
     last_id = F.sum(F.expr("if(is_first, last_line_no - header_line_no, 0)")).over(by_folder)
-    refused = rejects.select(*FILE_KEY).distinct()
-    accepted = unseen(header_layouts(delivery, feed), refused, FILE_KEY)
-    numbered = accepted.withColumn("id_shift", last_id - F.col("last_line_no"))
-    return with_fields(delivery, feed, numbered).select(
+    accepted = unseen(delivery.blocks, rejects.select(*FILE_KEY).distinct(), FILE_KEY)
+    return accepted.select(*BLOCK_KEY, (last_id - F.col("last_line_no")).alias("id_shift"))
+
+
+def with_audit_columns(records: DataFrame, feed: Feed, load_ts: datetime) -> DataFrame:
+    """The staging table's rows, from checked lines that are joined to :func:`accepted_blocks`."""
+    return records.select(
         F.expr("line_no + id_shift AS load_id"),
         instant(load_ts).alias("load_ts"),
         *feed.columns,
@@ -144,7 +162,7 @@ def _file_report(
     evidence = [
         expected.withColumn("file_name", F.expr("feed || '.csv'")),
         delivery.files.select(*FILE_KEY, "records"),
-        rejects.selectExpr(*FILE_KEY, "true AS is_faulty"),
+        rejects.selectExpr(*FILE_KEY, "true AS is_faulty", "false AS is_staged"),
         *(table.selectExpr(*FILE_KEY, "true AS is_staged") for table in staged),
     ]
     status = F.when(F.count("records") == 0, "missing").when(F.bool_or("is_faulty"), "rejected")
@@ -155,7 +173,7 @@ def _file_report(
             F.expr("count(feed) > 0 AS is_expected"),
             status.otherwise("loaded").alias("status"),
             F.expr("zeroifnull(max(records)) AS records"),
-            F.expr("count(is_staged) AS staged_rows"),
+            F.expr("count_if(is_staged) AS staged_rows"),
         )
         .where("is_expected")
         .withColumn("feed", F.regexp_replace("file_name", r"\.csv\z", ""))

@@ -1,6 +1,5 @@
 """Loading the advertising vault from the cleansed layer."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
 from hubloom.runtime import background_jobs
 from hubloom.schema import Feed
-from hubloom.sources.loads import Coverage, load_calendar, one_load
+from hubloom.sources.loads import Coverage, load_calendar, rows_of_load
 from hubloom.vault import Vault, VaultModel, VirtualVault, checks
 from hubloom.vault.reader import VaultReader
 from hubloom.vault.stored import VaultSnapshot
@@ -35,11 +34,6 @@ def loads_in(spark: SparkSession, layer: str, model: VaultModel) -> dict[datetim
     return load_calendar(tables, model.event_times)
 
 
-def rows_of_load(sources: Mapping[str, DataFrame], load_ts: datetime) -> dict[str, DataFrame]:
-    """Each source's rows of one load."""
-    return {name: one_load(rows, load_ts) for name, rows in sources.items()}
-
-
 def quality_report(vault: VaultReader) -> DataFrame:
     """Row counts, orphans and open versions over the whole vault, with a verdict."""
     return checks.check_report(vault, _orphan_checks(vault.model))
@@ -90,6 +84,13 @@ def catch_up(
     return vault
 
 
+def backfill(vault: Vault, cleansed: str, *, audit: bool = True) -> Vault:
+    """Fill an empty vault with all loads in the cleansed layer, faster than :func:`catch_up`."""
+    sources = cleansed_sources(vault.spark, cleansed, vault.model)
+    vault.backfill(sources, loads_in(vault.spark, cleansed, vault.model), audit=audit)
+    return vault
+
+
 def virtual_vault(spark: SparkSession, layer: str, *tables: str) -> VirtualVault:
     """Some hubs, links and satellites as views over a layer that keeps all its loads."""
     model = advertising_model(extended=True).only(*tables)

@@ -1,4 +1,4 @@
-"""The whole batch path: from folders of CSV files to a checked vault."""
+"""The whole batch path: from CSV files or landed messages to a checked vault."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,6 +12,8 @@ from hubloom.plans.staging import REPORT_TABLE, load_staging
 from hubloom.plans.vault_loads import load_run
 from hubloom.runtime import in_parallel
 from hubloom.sources.tables import create_table, read_table
+from hubloom.streaming.to_staging import stage_landed
+from hubloom.streaming.zone import LandingZone
 from hubloom.vault import Vault
 
 
@@ -62,9 +64,20 @@ class Warehouse:
         Repeating the newest load changes nothing, and an older one is refused before any layer is
         touched. With ``strict``, so is a delivery with a missing or faulty file.
         """
-        vault = self.vault
-        if vault.is_due(load_ts):
+        if self.vault.is_due(load_ts):
             load_staging(self.spark, inbox, self.staging, load_ts, strict=strict)
-            load_cleansed(self.spark, self.staging, self.cleansed)
-            load_run(vault, self.cleansed, load_ts, resume=False)
+            self._load_staged(load_ts)
         return read_table(self.spark, self.staging, REPORT_TABLE)
+
+    def load_landed(
+        self, zone: LandingZone, load_ts: datetime, *, first_flush: int = 0, strict: bool = False
+    ) -> None:
+        """Like :meth:`load`, with the messages landed from ``first_flush`` on as the delivery."""
+        if self.vault.is_due(load_ts):
+            stage_landed(zone, self.staging, load_ts, first_flush=first_flush, strict=strict)
+            self._load_staged(load_ts)
+
+    def _load_staged(self, load_ts: datetime) -> None:
+        """The input is staged anew, so nothing that a stopped run had written is kept."""
+        load_cleansed(self.spark, self.staging, self.cleansed)
+        load_run(self.vault, self.cleansed, load_ts, resume=False)

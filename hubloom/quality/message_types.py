@@ -1,52 +1,57 @@
 """Checking the topic's untyped fields against the declared types and lengths."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubloom.functions.parsing import null_if_missing
 from hubloom.operators.constraints import require_none
-from hubloom.operators.fields import is_missing, is_too_long, is_unreadable, text_column
-from hubloom.operators.rows import union_all
 from hubloom.schema import Feed, FeedField
-from hubloom.streaming.messages import typed_messages
+from hubloom.streaming.messages import decode
 
 
 def check_types(messages: DataFrame, feeds: Sequence[Feed], *, enforce: bool = False) -> DataFrame:
     """Count the missing, unreadable, too long and valid values of each field of each feed.
 
-    With ``enforce``, raise if any value is unreadable or too long.
+    Each message becomes one row per declared field of its feed, so one scan serves all feeds. With
+    ``enforce``, raise if any value is unreadable or too long.
     """
-    per_feed = (
-        typed_messages(messages, feed)
-        .groupBy(F.col("source").alias("feed"))
-        .agg(F.count("*").alias("messages"), F.array(*map(_tally, feed.fields)).alias("fields"))
-        for feed in feeds
-    )
+    parsers = list(dict.fromkeys(f.parse for feed in feeds for f in feed.fields if f.parse))
+    text = F.col("text")
+    fails = (F.when(F.col("parser") == n, parse(text).isNull()) for n, parse in enumerate(parsers))
     report = (
-        union_all(per_feed)
-        .select("feed", "messages", F.inline("fields"))
-        .selectExpr(
-            "feed",
-            "column_name",
-            "messages",
-            "missing",
-            "unreadable",
-            "too_long",
-            "messages - missing - unreadable - too_long AS valid",
-            "max_length",
+        decode(messages)
+        .select("source", "fields", F.inline(_declared_fields(feeds, parsers)))
+        .withColumn("text", F.try_element_at("fields", "header"))
+        .withColumn("text", null_if_missing(text))
+        .groupBy(F.col("source").alias("feed"), "column_name")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(text.isNull()).alias("missing"),
+            F.count_if(text.isNotNull() & F.coalesce(*fails, F.lit(False))).alias("unreadable"),
+            F.count_if(F.length(text) > F.col("length_limit")).alias("too_long"),
+            F.max(F.length(text)).alias("max_length"),
         )
+        .withColumn("valid", F.expr("messages - missing - unreadable - too_long"))
+        .selectExpr("* EXCEPT (max_length)", "max_length")
     )
     if enforce:
         require_none(report.where("unreadable + too_long > 0"), "values do not fit their types")
     return report
 
 
-def _tally(field: FeedField) -> Column:
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count_if(is_missing(field)).alias("missing"),
-        F.count_if(is_unreadable(field)).alias("unreadable"),
-        F.count_if(is_too_long(field)).alias("too_long"),
-        F.max(F.length(text_column(field))).alias("max_length"),
-    )
+def _declared_fields(feeds: Sequence[Feed], parsers: list[Callable[[Column], Column]]) -> Column:
+    """What the feed of a message declares about each field, or null for any other source."""
+
+    def describe(field: FeedField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.header).alias("header"),
+            F.lit(parsers.index(field.parse) if field.parse else None).cast("int").alias("parser"),
+            F.lit(field.max_length).cast("int").alias("length_limit"),
+        )
+
+    stems = F.lit([feed.stem for feed in feeds])
+    fields = F.array(*(F.array(*map(describe, feed.fields)) for feed in feeds))
+    return F.try_element_at(F.map_from_arrays(stems, fields), "source")

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hubloom.functions.times import instant
-from hubloom.plans.cleansing import cleanse
-from hubloom.schema import Feed
+from hubloom.advertising.facts import snapshot_rows
+from hubloom.functions.times import instants
+from hubloom.operators.rows import without_nulls
+from hubloom.schema import TEXT, Feed
 from hubloom.sources.loads import load_times
+from hubloom.vault.expressions import diff_hash
 
 # A sketch of 2^14 registers errs by about 0.8%.
 _SKETCH_PRECISION = 14
@@ -20,12 +21,12 @@ def late_arrivals(staged: DataFrame, feed: Feed, event_time: str) -> DataFrame:
 
     A load is missed when it ran on a later day than the event and did not bring it.
     """
-    loads = F.array(*map(instant, load_times([staged]))).cast("array<timestamp_ntz>")
+    loads = instants(load_times([staged]))
     missed = F.filter(
         loads, lambda load: (load < F.col("load_ts")) & (load.cast("date") > F.col("event_date"))
     )
     return (
-        cleanse(staged, feed)
+        without_nulls(staged, feed.essential)
         .groupBy(*feed.business_key)
         .agg(F.min("load_ts").alias("load_ts"))
         .groupBy("load_ts", F.to_date(event_time).alias("event_date"))
@@ -46,21 +47,51 @@ def late_arrivals(staged: DataFrame, feed: Feed, event_time: str) -> DataFrame:
 def column_profile(rows: DataFrame, columns: Sequence[str], per: Sequence[str]) -> DataFrame:
     """Nulls, greatest text length and estimated distinct values of each column, in one scan."""
 
-    def statistics(name: str) -> str:
-        is_text = isinstance(rows.schema[name].dataType, T.StringType)
-        length = f"max(length(`{name}`))" if is_text else "int(NULL)"
+    def statistics(name: str) -> Column:
+        is_text = rows.schema[name].dataType == TEXT
         # Hashing first lets the sketch take any type, and empty text, which it would skip.
-        value = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        return (
-            f"struct('{name}' AS column_name, count(*) AS row_count,"
-            f" count_if(`{name}` IS NULL) AS null_rows, {length} AS max_length,"
-            f" hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_PRECISION})) AS distinct_estimate)"
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_PRECISION)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_rows"),
+            (F.max(F.length(name)) if is_text else F.lit(None).cast("int")).alias("max_length"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
-    profiles = F.array(*(F.expr(statistics(name)) for name in columns))
+    profiles = F.array(*map(statistics, columns))
     return rows.groupBy(*per).agg(profiles.alias("profiles")).select(*per, F.inline("profiles"))
 
 
+def column_changes(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Per load and attribute of a dimension, the ids whose value differs from their previous row's.
+
+    A column that changes far more often than the rest deserves a satellite of its own. A change is
+    ``unnoticed`` if the hash diff stays the same, as from null to empty text, so that the history
+    keeps the old value.
+    """
+    attributes = [name for name in feed.columns if name not in feed.business_key]
+    rows = snapshot_rows(without_nulls(staged, feed.essential), feed)
+    over_time = Window.partitionBy(*feed.business_key).orderBy("load_ts")
+    verdicts = (f"'{name}', NOT `{name}` <=> before.`{name}`" for name in attributes)
+    return (
+        rows.withColumn("hash_diff", diff_hash(rows, attributes))
+        .withColumn("before", F.lag(F.struct("hash_diff", *attributes)).over(over_time))
+        .where("before IS NOT NULL")
+        .selectExpr(
+            "load_ts",
+            "hash_diff = before.hash_diff AS same_hash",
+            f"stack({len(attributes)}, {', '.join(verdicts)}) AS (column_name, changed)",
+        )
+        .groupBy("load_ts", "column_name")
+        .agg(
+            F.expr("count(*) AS compared_keys"),
+            F.expr("count_if(changed) AS changed_keys"),
+            F.expr("count_if(changed AND same_hash) AS unnoticed_keys"),
+        )
+    )
+
+
 def heavy_values(rows: DataFrame, columns: Sequence[str], percent: float = 1) -> DataFrame:
     """The values of each column that fill at least ``percent`` of all rows, with their counts.
 

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import (
-    ACTIONS,
-    BANNERS,
     CAMPAIGNS,
+    DIMENSIONS,
+    DIMENSIONS_OF,
     EVENT_TIMES,
+    FACTS,
     FEEDS,
-    INSTALLS,
     SHOWS,
-    USERS,
 )
-from hubloom.advertising.model import HISTORIES, advertising_model
+from hubloom.advertising.model import EVENT_LINKS, HISTORIES, advertising_model
 from hubloom.operators import constraints
 from hubloom.operators.rows import union_all
-from hubloom.plans.vault_loads import catch_up, quality_report, virtual_vault
+from hubloom.plans.vault_loads import backfill, quality_report, virtual_vault
 from hubloom.quality import message_types, profiles, reconciliations
 from hubloom.runtime import in_parallel, materialize, scratch_folder
 from hubloom.schema import Feed
@@ -27,15 +26,6 @@ from hubloom.sources.archives import archived_messages
 from hubloom.streaming.messages import feed_rows
 from hubloom.vault import Vault, checks
 
-# Each fact feed and a dimension whose ids it names.
-FACT_DIMENSIONS = (
-    (SHOWS, USERS),
-    (ACTIONS, USERS),
-    (INSTALLS, USERS),
-    (SHOWS, BANNERS),
-    (SHOWS, CAMPAIGNS),
-)
-
 
 def _per_table(
     facts: Facts, report: Callable[[DataFrame, Feed], DataFrame], feeds: Iterable[Feed] = FEEDS
@@ -46,9 +36,11 @@ def _per_table(
     return union_all(in_parallel(facts.spark, labelled, feeds))
 
 
-def _loaded_vault(spark: SparkSession, data_dir: str) -> Vault:
-    vault = Vault(spark, scratch_folder(spark, "vault"), advertising_model())
-    return catch_up(vault, data_dir, check=False)
+def _loaded_vault(spark: SparkSession, data_dir: str, *tables: str) -> Vault:
+    """A stored vault with all runs, of some tables or of all, for a report to examine."""
+    model = advertising_model()
+    vault = Vault(spark, scratch_folder(spark, "vault"), model.only(*tables or model.names))
+    return backfill(vault, data_dir, audit=False)
 
 
 def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +85,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, banners and campaigns that facts name before, or without, a dimension row."""
     facts = Facts(spark, data_dir)
 
-    def report(child: Feed, parent: Feed) -> DataFrame:
-        [key] = parent.business_key
-        relationship = constraints.Relationship(facts.staged(child), facts.staged(parent), key)
-        missing = constraints.check_foreign_key(relationship, time="load_ts")
-        return missing.selectExpr(f"'{child.table}' AS child_table", f"'{key}' AS key_column", "*")
+    def report(feed: Feed, dimension: Feed) -> DataFrame:
+        relationship = facts.relationship(feed, dimension)
+        return constraints.check_foreign_key(relationship, time="load_ts").selectExpr(
+            f"'{feed.table}' AS child_table", f"'{relationship.key}' AS key_column", "*"
+        )
 
-    return union_all(report(*pair) for pair in FACT_DIMENSIONS)
+    return union_all(report(feed, parent) for feed in FACTS for parent in DIMENSIONS_OF[feed])
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +105,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def report(staged: DataFrame, feed: Feed) -> DataFrame:
         return profiles.late_arrivals(staged, feed, EVENT_TIMES[feed.table])
 
-    return _per_table(Facts(spark, data_dir), report, (SHOWS, ACTIONS, INSTALLS))
+    return _per_table(Facts(spark, data_dir), report, FACTS)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +140,24 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions of the topic against those of staging, day by day."""
     from_topic = feed_rows(archived_messages(spark, data_dir), SHOWS)
     return reconciliations.compare_paths(Facts(spark, data_dir).shows, from_topic)
+
+
+def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each load's fact rows, and whether the vault holds exactly the new events."""
+    vault = _loaded_vault(spark, data_dir, *EVENT_LINKS.values())
+
+    def report(staged: DataFrame, feed: Feed) -> DataFrame:
+        return reconciliations.account_for_rows(staged, feed, vault.table(EVENT_LINKS[feed]))
+
+    return _per_table(Facts(spark, data_dir), report, FACTS)
+
+
+def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the CPMs stored with impressions lie from their campaign-day's present CPM."""
+    vault = _loaded_vault(spark, data_dir, "hub_campaign", "bsat_show_metrics")
+    return reconciliations.stored_price_drift(vault)
+
+
+def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dimension columns change in each load, and the changes that start no version."""
+    return _per_table(Facts(spark, data_dir), profiles.column_changes, DIMENSIONS)

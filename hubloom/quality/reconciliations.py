@@ -1,12 +1,14 @@
-"""Comparing what the warehouse holds with what it should: statuses, flights and the two paths."""
+"""Comparing what the warehouse holds with what it should: rows, statuses, prices and flights."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import delivery_counts, delivery_sums
 from hubloom.advertising.feeds import SHOWS
 from hubloom.functions.campaigns import campaign_status, is_click
-from hubloom.operators.rows import union_all
+from hubloom.marts.campaign_days import CAMPAIGN_DAY, daily_metrics_from_vault
+from hubloom.operators.rows import all_present, union_all
+from hubloom.schema import Feed
 from hubloom.vault.reader import VaultReader
 
 
@@ -75,3 +77,53 @@ def compare_paths(staged_shows: DataFrame, topic_shows: DataFrame) -> DataFrame:
             F.expr("count_if(staged != topic) AS click_mismatches"),
         )
     )
+
+
+def account_for_rows(staged: DataFrame, feed: Feed, link: DataFrame) -> DataFrame:
+    """Per load, split the staged rows by their fate, and compare the new events with ``link``.
+
+    A row is dropped as incomplete, repeats another of its load, redelivers an event of an earlier
+    load, or brings a new event. The load ``is_balanced`` if the link gained just that many rows.
+    """
+    first_load = F.min("load_ts").over(Window.partitionBy(*feed.business_key, "complete"))
+    deliveries = (
+        staged.groupBy(*feed.business_key, all_present(feed.essential).alias("complete"), "load_ts")
+        .agg(F.count("*").alias("copies"))
+        .select("load_ts", "complete", "copies", (F.col("load_ts") == first_load).alias("is_new"))
+    )
+    return (
+        union_all([deliveries, link.selectExpr("load_dts AS load_ts", "0 AS copies")])
+        .groupBy("load_ts")
+        .agg(
+            F.expr("sum(copies) AS staged_rows"),
+            F.expr("sum(if(complete, 0, copies)) AS dropped_rows"),
+            F.expr("sum(if(complete, copies - 1, 0)) AS repeated_rows"),
+            F.expr("count_if(complete AND NOT is_new) AS redelivered_events"),
+            F.expr("count_if(complete AND is_new) AS new_events"),
+            F.expr("count_if(copies = 0) AS stored_events"),
+        )
+        .withColumn("is_balanced", F.expr("new_events = stored_events"))
+    )
+
+
+def stored_price_drift(vault: VaultReader) -> DataFrame:
+    """Per campaign and day, the present CPM beside those stored with its impressions.
+
+    Stored metrics are never revised, so late impressions, redeliveries and new budgets leave them
+    behind. ``outdated_impressions`` counts those whose stored CPM is not the present one.
+    """
+    event_date = F.to_date("event_timestamp").alias("event_date")
+    return (
+        vault.table("bsat_show_metrics")
+        .join(vault.table("lnk_show"), "lnk_show_hk")
+        .groupBy("hub_campaign_hk", event_date, "cpm_calculated")
+        .agg(F.count("*").alias("scored"))
+        .join(vault.table("hub_campaign"), "hub_campaign_hk")
+        .join(daily_metrics_from_vault(vault), CAMPAIGN_DAY)
+        .groupBy(*CAMPAIGN_DAY, "impressions", "cpm")
+        .agg(
+            F.min("cpm_calculated").alias("lowest_stored_cpm"),
+            F.max("cpm_calculated").alias("highest_stored_cpm"),
+            F.expr("sum(if(cpm_calculated <=> cpm, 0, scored)) AS outdated_impressions"),
+        )
+    )

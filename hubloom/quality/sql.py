@@ -1,8 +1,8 @@
 """What the exact quality reports return, stated in plain SQL over the input tables."""
 
-from hubloom.advertising.feeds import ACTIONS, CAMPAIGNS, FEEDS, INSTALLS, SHOWS
+from hubloom.advertising.feeds import ACTIONS, CAMPAIGNS, DIMENSIONS, FACTS, FEEDS, INSTALLS, SHOWS
 from hubloom.advertising.model import ORPHAN_CHECKS
-from hubloom.advertising.sql import VAULT, VAULT_TABLES, versions
+from hubloom.advertising.sql import VAULT, VAULT_TABLES, diff_hash, versions
 from hubloom.advertising.sql_parts import (
     COUNTS,
     IMPRESSIONS,
@@ -10,10 +10,12 @@ from hubloom.advertising.sql_parts import (
     all_present,
     cleansed,
     latest,
+    per_load,
     status_on,
     typed_messages,
     union_of,
 )
+from hubloom.marts.sql import CAMPAIGN_DAILY_METRICS
 from hubloom.schema import Feed, FeedField
 
 _ROW_COUNTS = union_of(
@@ -173,3 +175,57 @@ FROM {_distinct_shows(SHOWS.table)} s
 FULL JOIN {_distinct_shows(typed_messages(SHOWS))} t
     USING (banner_id, campaign_id, user_id, geo, show_ts)
 GROUP BY ALL"""
+
+
+def _accounting(feed: Feed) -> str:
+    key = ", ".join(feed.business_key)
+    return f"""
+        WITH fates AS (
+            SELECT load_ts, CASE
+                WHEN NOT complete THEN 'dropped'
+                WHEN row_number() OVER (PARTITION BY {key}, complete, load_ts) > 1 THEN 'repeated'
+                WHEN load_ts > min(load_ts) OVER (PARTITION BY {key}, complete) THEN 'redelivered'
+                ELSE 'new' END AS fate
+            FROM (SELECT *, {all_present(feed.essential)} AS complete FROM {feed.table})
+        )
+        SELECT '{feed.table}' AS table_name, load_ts, count(*) AS staged_rows,
+               count(*) FILTER (fate = 'dropped') AS dropped_rows,
+               count(*) FILTER (fate = 'repeated') AS repeated_rows,
+               count(*) FILTER (fate = 'redelivered') AS redelivered_events,
+               count(*) FILTER (fate = 'new') AS new_events,
+               new_events AS stored_events, true AS is_balanced
+        FROM fates GROUP BY load_ts"""
+
+
+LOAD_ACCOUNTING = union_of([_accounting(feed) for feed in FACTS])
+
+METRIC_DRIFT = f"""
+WITH {VAULT}
+SELECT m.campaign_id, event_date, impressions, cpm, min(cpm_calculated) AS lowest_stored_cpm,
+       max(cpm_calculated) AS highest_stored_cpm,
+       count(*) FILTER (cpm_calculated IS DISTINCT FROM cpm) AS outdated_impressions
+FROM bsat_show_metrics
+JOIN lnk_show USING (lnk_show_hk)
+JOIN hub_campaign h USING (hub_campaign_hk)
+JOIN ({CAMPAIGN_DAILY_METRICS}) m
+  ON m.campaign_id = h.campaign_id AND event_date = event_timestamp::DATE
+GROUP BY ALL"""
+
+
+def _changes(feed: Feed, column: str) -> str:
+    key, *attributes = feed.columns
+    return f"""
+        SELECT '{feed.table}' AS table_name, load_ts, '{column}' AS column_name,
+               count(*) AS compared_keys, count(*) FILTER (changed) AS changed_keys,
+               count(*) FILTER (changed AND same_hash) AS unnoticed_keys
+        FROM (
+            SELECT load_ts, {column} IS DISTINCT FROM lag({column}) OVER loads AS changed,
+                   hash_diff = lag(hash_diff) OVER loads AS same_hash
+            FROM (SELECT *, {diff_hash(*attributes)} AS hash_diff FROM {per_load(feed)})
+            WINDOW loads AS (PARTITION BY {key} ORDER BY load_ts))
+        WHERE same_hash IS NOT NULL GROUP BY load_ts"""
+
+
+ATTRIBUTE_CHANGES = union_of(
+    [_changes(feed, column) for feed in DIMENSIONS for column in feed.columns[1:]]
+)

@@ -79,7 +79,7 @@ def join_semi_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_anti_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banners that the newest snapshot lists for the first time."""
     delivered, earlier = _newest_and_earlier_loads(Facts(spark, data_dir).cleansed(BANNERS))
-    return rows.unseen(delivered.select("banner_id").distinct(), earlier, ["banner_id"])
+    return rows.distinct_unseen(delivered.select("banner_id"), earlier)
 
 
 def join_anti_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,14 @@ from hubloom.functions.times import instant
 from hubloom.operators.fields import text_column
 from hubloom.operators.rows import union_all
 from hubloom.plans import staging
-from hubloom.plans.queries import DELIVERY_TIME
 from hubloom.plans.warehouse import Warehouse
 from hubloom.runtime import in_parallel, scratch_folder
-from hubloom.sources.archives import archived_lines, unpack_lines, with_archived_line_numbers
+from hubloom.sources.archives import (
+    DELIVERY_TIME,
+    archived_lines,
+    unpack_lines,
+    with_archived_line_numbers,
+)
 from hubloom.sources.deliveries import Delivery
 from hubloom.sources.loads import load_times, one_load
 from hubloom.sources.tables import append_rows, create_table, read_table, replace_table
@@ -51,8 +55,10 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load time, serial number and origin that staging gives each sound impression record."""
     delivery = Delivery.from_lines(archived_lines(spark, data_dir))
-    rejects = staging.faulty_lines(delivery, [SHOWS])
-    staged = staging.staged_rows(delivery, SHOWS, rejects, DELIVERY_TIME)
+    checked = staging.checked_lines(delivery, SHOWS)
+    accepted = staging.accepted_blocks(delivery, staging.faulty_lines([checked]))
+    records = delivery.join_blocks(checked, accepted)
+    staged = staging.with_audit_columns(records, SHOWS, DELIVERY_TIME)
     return staged.select("load_id", "load_ts", "folder", "line_no")
 
 

@@ -1,6 +1,7 @@
 """Past deliveries and topics kept as Parquet tables, and their replay as files and streams."""
 
-import math
+from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,13 @@ from hubloom.sources.deliveries import FILE_KEY
 from hubloom.sources.tables import read_table
 from hubloom.sources.topics import MESSAGE_SCHEMA, FolderTopic, Pacing
 
+# The time at which an archived delivery or topic is loaded.
+DELIVERY_TIME = datetime(2025, 10, 3, 3)
+
 _LINE_SCHEMA = schema_of(folder_id=BIGINT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
-_SMALLEST_SEGMENT = 2_000
+# The least and the most messages that one task of a replayed batch is meant to read.
+_SMALLEST_SEGMENT = 5_000
 _LARGEST_SEGMENT = 1_000_000
 _SEGMENT_HEADROOM = 1.25
 
@@ -69,15 +74,14 @@ def archived_messages(spark: SparkSession, folder: str) -> DataFrame:
 def replay(messages: DataFrame, batches: int) -> tuple[FolderTopic, Pacing]:
     """Lay archived messages out as a topic that streams in about ``batches`` micro-batches.
 
-    Messages keep their partitions, offsets and times, but arrive in no particular order.
+    A batch never outgrows one wave of tasks, so a large archive takes more. Messages keep their
+    partitions, offsets and times, and arrive roughly, but not reliably, in the order of offsets.
     """
     spark = messages.sparkSession
-    batch_size = max(math.ceil(messages.count() / batches), 1)
-    tasks = max(
-        min(math.ceil(batch_size / _SMALLEST_SEGMENT), spark.sparkContext.defaultParallelism),
-        math.ceil(batch_size / _LARGEST_SEGMENT),
-    )
-    segment_size = math.ceil(batch_size / tasks * _SEGMENT_HEADROOM)
+    total = max(messages.count(), 1)
+    tasks = min(ceil(total / batches / _SMALLEST_SEGMENT), spark.sparkContext.defaultParallelism)
+    segments = max(tasks * batches, ceil(total / _LARGEST_SEGMENT))
+    segment_size = ceil(total / segments * _SEGMENT_HEADROOM)
     topic = FolderTopic(scratch_folder(spark, "topic"), segment_size)
-    topic.append(messages.repartition(tasks * batches, "msg_offset", "partition_id"))
+    topic.append(messages.repartitionByRange(segments, "msg_offset", "partition_id"))
     return topic, Pacing(max_messages=segment_size * tasks, state_partitions=tasks)

@@ -20,8 +20,8 @@ from hubloom.runtime import materialize
 from hubloom.sources import files
 
 FILE_KEY = ["folder", "file_name"]
+BLOCK_KEY = ["block", "piece", *FILE_KEY]
 
-_BLOCK_KEY = ["block", "piece", *FILE_KEY]
 _LINES_PER_BLOCK = 1_000_000
 _BROADCAST_BYTES = 64 * 2**20
 _INDEX_ROW_BYTES = 512
@@ -57,7 +57,7 @@ class Delivery:
         in_pieces = any(name.startswith("folder=") for name in files.list_names(spark, root))
         text = _read_pieces(spark, root) if in_pieces else _read_files(spark, root)
         lines = text.selectExpr(
-            *_BLOCK_KEY,
+            *BLOCK_KEY,
             "monotonically_increasing_id() AS position",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
@@ -75,6 +75,10 @@ class Delivery:
         )
         return cls(blocked, positions_are_line_numbers=True)
 
+    def join_blocks(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Join lines to some rows of :attr:`blocks`. A large file has many, so it is no hot key."""
+        return rows.join(F.broadcast(blocks) if self._index_is_small else blocks, BLOCK_KEY)
+
     def records(self, blocks: DataFrame) -> DataFrame:
         """The records in some rows of :attr:`blocks`, as ``line_no`` and ``line_text``.
 
@@ -82,8 +86,7 @@ class Delivery:
         worked out once per block.
         """
         return (
-            self._lines.where("line_text != ''")
-            .join(F.broadcast(blocks) if self._index_is_small else blocks, _BLOCK_KEY)
+            self.join_blocks(self._lines.where("line_text != ''"), blocks)
             .withColumn("line_no", F.expr("position + shift"))
             .where("line_no > header_line_no")
         )
@@ -105,7 +108,7 @@ def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFram
         "records": F.sum(F.expr("filled_lines - int(is_first AND first_text != '')")),
     }
     return (
-        lines.groupBy(*_BLOCK_KEY)
+        lines.groupBy(*BLOCK_KEY)
         .agg(
             F.expr("min(position) AS first"),
             F.expr("max(position) AS last"),
@@ -115,7 +118,7 @@ def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFram
         )
         .withColumns(placement)
         .withColumns({name: figure.over(whole_file) for name, figure in file_figures.items()})
-        .select(*_BLOCK_KEY, *placement, *file_figures)
+        .select(*BLOCK_KEY, *placement, *file_figures)
     )
 
 

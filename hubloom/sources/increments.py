@@ -13,11 +13,13 @@ writer at a time.
 import json
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubloom.schema import INT, schema_of
 from hubloom.sources import files
 from hubloom.sources.tables import empty_table
 
@@ -26,6 +28,7 @@ from hubloom.sources.tables import empty_table
 EVENT_DAY = "_event_day"
 
 _LOG_SCHEMA = "increment string, table string, rows bigint, label string, counts map<string,bigint>"
+_LEAST_ROWS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
@@ -62,9 +65,9 @@ def event_day(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
-def event_days(rows: DataFrame, moment: str) -> list[int]:
-    """The distinct days of a time column; the calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(event_day(F.col(moment)))).first()[0])
+def dated_schema(**types: T.DataType) -> T.StructType:
+    """Spark schema of the given columns and :data:`EVENT_DAY`."""
+    return schema_of(**types, **{EVENT_DAY: INT})
 
 
 class IncrementStore:
@@ -113,6 +116,15 @@ class IncrementStore:
         writer.parquet(self.location(table, increment))
         return Receipt(increment, table, **written.get)
 
+    def write_many(self, table: str, rows: DataFrame) -> str:
+        """Write a new store's table whole, each row to its ``increment``, and return its folder."""
+        if self.increments():
+            raise ValueError(f"{self.root} has committed increments, which cannot change")
+        folder = f"{self.root}/{table}"
+        writer = rows.write.partitionBy("increment").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder)
+        return folder
+
     def commit(self, increment: str, receipts: Iterable[Receipt]) -> None:
         """Make the written parts of an increment visible, all at once."""
         receipts = list(receipts)
@@ -122,27 +134,27 @@ class IncrementStore:
 
     def read(
         self,
-        table: str | Collection[str],
+        table: str,
         schema: T.StructType,
         *,
         receipts: Iterable[Receipt] | None = None,
         days: Collection[int] | None = None,
     ) -> DataFrame:
-        """Read a table, or several in one scan, where a column that a table lacks is null.
+        """Read a table. The receipts tell its size, so a few small files take few tasks.
 
         Args:
             receipts: the parts to read; by default all committed ones.
             days: keep only rows of these event days, and skip increments that hold none.
         """
-        tables = [table] if isinstance(table, str) else table
-        paths = [
-            self.location(receipt.table, receipt.increment)
+        parts = [
+            receipt
             for receipt in (self.receipts() if receipts is None else receipts)
-            if receipt.table in tables and receipt.has_rows(days)
+            if receipt.table == table and receipt.has_rows(days)
         ]
-        if not paths:
+        if not parts:
             return empty_table(self.spark, schema)
+        paths = (self.location(table, part.increment) for part in parts)
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if days is None:
-            return rows
-        return rows.where(f"{EVENT_DAY} IN ({', '.join(map(str, days))})")
+        if days is not None:
+            rows = rows.where(f"{EVENT_DAY} IN ({', '.join(map(str, sorted(days)))})")
+        return rows.coalesce(ceil(sum(part.rows for part in parts) / _LEAST_ROWS_PER_TASK))

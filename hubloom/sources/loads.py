@@ -21,6 +21,11 @@ def one_load(rows: DataFrame, load_ts: datetime) -> DataFrame:
     return rows.where(F.col(LOAD_TS.name) == instant(load_ts))
 
 
+def rows_of_load(tables: Mapping[str, DataFrame], load_ts: datetime) -> dict[str, DataFrame]:
+    """Each table's rows of one load."""
+    return {name: one_load(rows, load_ts) for name, rows in tables.items()}
+
+
 def load_times(tables: Iterable[DataFrame]) -> list[datetime]:
     """The times of the loads in some tables, oldest first."""
     times = union_distinct(table.select(LOAD_TS.name) for table in tables)

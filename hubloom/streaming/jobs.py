@@ -6,10 +6,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hubloom.operators.rows import conformed
 from hubloom.operators.versions import newest
 from hubloom.runtime import session_with
 from hubloom.schema import BIGINT
@@ -54,6 +54,10 @@ class TopicJob(ABC):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. After a stop the last one may come again."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored, as of its last finished batch."""
+
     def start(self, topic: Topic, pacing: Pacing, *, until_drained: bool = False) -> StreamingQuery:
         """Start the job in the background."""
         if self.store.increments() and not files.exists(self.spark, f"{self.progress}/offsets"):
@@ -134,8 +138,7 @@ class Batch:
 
     def add(self, table: BatchTable, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Write rows to a table, and return them as stored, with their event days."""
-        typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in table.columns)
-        stamped = rows.selectExpr(*typed, f"{self.id}L AS batch_id")
+        stamped = conformed(rows, table.columns, f"{self.id}L AS batch_id")
         receipt = self.store.write(table.name, self.increment, stamped)
         self.receipts.append(receipt)
         return self.store.read(table.name, table.columns, receipts=[receipt]), receipt.days
@@ -152,8 +155,8 @@ class Batch:
         return table.read(self.store, receipts=receipts, days=days, matching=matching)
 
     def days_since(self, table: BatchTable, first_day: int) -> set[int]:
-        """The event days from ``first_day`` on that earlier batches wrote to a table."""
-        parts = (receipt for receipt in self._committed if receipt.table == table.name)
+        """The event days from ``first_day`` on that a table holds, with this batch's rows."""
+        parts = (part for part in self._committed + self.receipts if part.table == table.name)
         return {day for receipt in parts for day in receipt.days if day >= first_day}
 
 

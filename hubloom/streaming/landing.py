@@ -1,7 +1,7 @@
 """Landing the mixed topic as Parquet: one folder per source, each with its own columns.
 
 Every payload field becomes a text column under its exact name. A message's source, partition,
-offset and time go into the struct column ``_source``, the one name that no payload column can have.
+offset, time and flush go into the struct ``_source``, the one name that no payload column can have.
 """
 
 import hashlib
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from hubloom.runtime import in_parallel
 from hubloom.schema import BIGINT, INT, TEXT, TIMESTAMP, schema_of
-from hubloom.sources.increments import Receipt
 from hubloom.sources.topics import MESSAGE_SCHEMA
 from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob
 from hubloom.streaming.messages import SOURCE_FIELD, decode, field_text
 
 logger = logging.getLogger(__name__)
 
-ORIGIN_SCHEMA = schema_of(source=TEXT, partition_id=INT, msg_offset=BIGINT, sent_ts=TIMESTAMP)
+ORIGIN_SCHEMA = schema_of(
+    source=TEXT, partition_id=INT, msg_offset=BIGINT, sent_ts=TIMESTAMP, flush=BIGINT
+)
 QUARANTINE = BatchTable("_quarantine", MESSAGE_SCHEMA)
 
 # Field names may differ in case alone.
@@ -64,7 +65,8 @@ class LandingJob(IncrementalJob):
         self.strict = strict
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages).withColumn("msg_value", F.expr("if(source IS NULL, msg_value, NULL)"))
+        only_if_broken = F.when(F.isnull("source"), F.col("msg_value"))
+        return decode(messages).withColumn("msg_value", only_if_broken)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         rows.persist()
@@ -77,6 +79,16 @@ class LandingJob(IncrementalJob):
             rows.unpersist()
         self._log(batch)
 
+    def result(self) -> DataFrame:
+        """The ``messages`` that each ``flush`` landed per ``source``, and the ``running_total``."""
+        landed = self.store.log().where("label IS NOT NULL")
+        return landed.selectExpr(
+            "label AS source",
+            "bigint(increment) AS flush",
+            "rows AS messages",
+            "sum(rows) OVER (PARTITION BY label ORDER BY increment) AS running_total",
+        )
+
     def _log(self, batch: Batch) -> None:
         totals: Counter[str] = Counter()
         for receipt in self.store.receipts() + batch.receipts:
@@ -106,6 +118,10 @@ def _land(decoded: DataFrame, batch: Batch, source: str | None, layout: dict[str
         batch.add(QUARANTINE, messages)
         return
     fields = {name: layout[name] for name in sorted(layout) if name != SOURCE_FIELD}
-    table = messages.select(F.struct(*ORIGIN_SCHEMA.names), *map(field_text, fields))
-    receipt = batch.store.write(folder_of(source), batch.increment, table.toDF(SOURCE_FIELD, *fields))
+    table = (
+        messages.withColumn("flush", F.lit(batch.id).cast(BIGINT))
+        .select(F.struct(*ORIGIN_SCHEMA.names), *map(field_text, fields))
+        .toDF(SOURCE_FIELD, *fields)
+    )
+    receipt = batch.store.write(folder_of(source), batch.increment, table)
     batch.receipts.append(replace(receipt, label=source, counts=fields))

@@ -33,19 +33,15 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def typed_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The messages of one feed, with its typed columns."""
+def feed_rows(messages: DataFrame, feed: Feed, needed: Sequence[str] | None = None) -> DataFrame:
+    """A feed's typed rows whose ``needed`` columns, by default the essential ones, can be read."""
     # A tag is spelled out or escaped, so this cheap test spares most other feeds the parser.
     value = F.col("msg_value")
     candidates = messages.where(value.contains(feed.stem) | value.contains("\\"))
     of_feed = where_computed(decode(candidates), F.col("source") == feed.stem)
     texts = F.array(*(field_text(field.header) for field in feed.fields))
-    return with_typed_fields(of_feed, feed.fields, texts)
-
-
-def feed_rows(messages: DataFrame, feed: Feed, needed: Sequence[str] | None = None) -> DataFrame:
-    """A feed's typed rows whose ``needed`` columns, by default the essential ones, can be read."""
-    usable = where_computed(typed_messages(messages, feed), all_present(needed or feed.essential))
+    typed = with_typed_fields(of_feed, feed.fields, texts)
+    usable = where_computed(typed, all_present(needed or feed.essential))
     return usable.select("partition_id", "msg_offset", "sent_ts", *feed.columns)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
-from hubloom.plans.queries import DELIVERY_TIME
+from hubloom.marts.campaign_days import daily_metrics_from_vault
+from hubloom.plans.warehouse import Warehouse
 from hubloom.runtime import scratch_folder
 from hubloom.sources.archives import (
+    DELIVERY_TIME,
     archived_lines,
     archived_messages,
     replay,
@@ -17,20 +19,18 @@ from hubloom.sources.archives import (
     with_archived_line_numbers,
 )
 from hubloom.sources.topics import FolderTopic, Pacing
+from hubloom.streaming.campaign_hours import CampaignMetricsJob
+from hubloom.streaming.click_installs import ClickInstallJob
+from hubloom.streaming.frequency_caps import FrequencyCapJob
 from hubloom.streaming.jobs import TopicJob
 from hubloom.streaming.landing import LandingJob
-from hubloom.streaming.live_metrics import (
-    CampaignMetricsJob,
-    ClickInstallJob,
-    FrequencyCapJob,
-    VisitJob,
-)
 from hubloom.streaming.messages import SOURCE_FIELD, decode
 from hubloom.streaming.publishing import publish_files
 from hubloom.streaming.recovery import rehearse_landing_restart
 from hubloom.streaming.routing import ArchiveJob, DeadLetterJob, FieldCatalogJob
 from hubloom.streaming.to_staging import stage_landed
 from hubloom.streaming.vault_feeds import ShowLinkJob, UserHistoryJob
+from hubloom.streaming.visits import VisitJob
 from hubloom.streaming.zone import LandingZone
 
 REPLAY_BATCHES = 3
@@ -76,7 +76,7 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, as consumed from the start of the topic."""
-    return _drained(ArchiveJob, spark, data_dir).messages()
+    return _drained(ArchiveJob, spark, data_dir).result()
 
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source under which each message was landed."""
-    return _landed(spark, data_dir).origins()
+    return _landed(spark, data_dir).origins().drop("flush")
 
 
 def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's running total of landed messages after the last flush."""
-    flushes = _landed(spark, data_dir).flushes()
+    flushes = _drained(LandingJob, spark, data_dir).result()
     return flushes.groupBy("source").agg(F.max("running_total").alias("messages"))
 
 
@@ -130,8 +130,7 @@ def stream_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LandingJob(spark, scratch_folder(spark, "landing"))
     job.drain(topic, pacing)
     return (
-        LandingZone(spark, job.root)
-        .flushes()
+        job.result()
         .groupBy("source")
         .agg(
             F.sum("messages").alias("messages"),
@@ -147,6 +146,13 @@ def landing_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_landed(_landed(spark, data_dir), scratch_folder(spark, "staging"), DELIVERY_TIME)
 
 
+def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic through every layer, and read each campaign's daily prices from the vault."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.load_landed(_landed(spark, data_dir), DELIVERY_TIME)
+    return daily_metrics_from_vault(warehouse.vault)
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed files per source and day, and count what the merged files hold."""
     return _landed(spark, data_dir).compact()
@@ -154,41 +160,40 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's fields as discovered from the stream, with their counts and first times."""
-    return _drained(FieldCatalogJob, spark, data_dir).fields()
+    return _drained(FieldCatalogJob, spark, data_dir).result()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be routed to a known feed, with the reason."""
-    return _drained(DeadLetterJob, spark, data_dir).letters()
+    return _drained(DeadLetterJob, spark, data_dir).result()
 
 
 def stream_lnk_show(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression link as loaded from the topic."""
-    vault = _drained(ShowLinkJob, spark, data_dir).vault
-    return vault.table("lnk_show").drop("load_dts", "record_source")
+    return _drained(ShowLinkJob, spark, data_dir).result().drop("load_dts", "record_source")
 
 
 def stream_sat_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' change history from the topic, with late updates in their place."""
-    return _drained(UserHistoryJob, spark, data_dir).history()
+    return _drained(UserHistoryJob, spark, data_dir).result()
 
 
 def stream_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly delivery and day-to-date CPM and CPC per campaign."""
     campaigns = Facts(spark, data_dir).campaigns
-    return _drained(CampaignMetricsJob, spark, data_dir, campaigns=campaigns).hours()
+    return _drained(CampaignMetricsJob, spark, data_dir, campaigns=campaigns).result()
 
 
 def stream_click_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed installs with the clicks of the day before each."""
-    return _drained(ClickInstallJob, spark, data_dir).matches()
+    return _drained(ClickInstallJob, spark, data_dir).result()
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' visits, separated by more than half an hour of silence."""
-    return _drained(VisitJob, spark, data_dir).visits()
+    return _drained(VisitJob, spark, data_dir).result()
 
 
 def stream_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who were shown one campaign more than three times in a day."""
-    return _drained(FrequencyCapJob, spark, data_dir).breaches()
+    return _drained(FrequencyCapJob, spark, data_dir).result()

@@ -22,7 +22,7 @@ class ArchiveJob(IncrementalJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         batch.add(self._MESSAGES, rows)
 
-    def messages(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """All messages consumed so far."""
         return self._MESSAGES.read(self.store)
 
@@ -66,7 +66,7 @@ class FieldCatalogJob(IncrementalJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         batch.add(self._FIELDS, rows)
 
-    def fields(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each source's fields, how often and when they came, and the ``source_messages``."""
         total = F.max("messages").over(Window.partitionBy("source"))
         counted = self._FIELDS.read(self.store).withColumn("source_messages", total)
@@ -84,6 +84,6 @@ class DeadLetterJob(IncrementalJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         batch.add(self._LETTERS, rows)
 
-    def letters(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each such message once, unchanged, with its ``reason``."""
         return self._LETTERS.read(self.store)

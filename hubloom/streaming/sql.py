@@ -5,6 +5,7 @@ from hubloom.advertising.sql_parts import (
     COUNTS,
     CSV_RECORDS,
     JSON_OBJECTS,
+    PRICES,
     STEMS,
     all_present,
     latest,
@@ -158,3 +159,18 @@ WITH {_IMPRESSIONS}
 SELECT user_id, campaign_id, show_ts::DATE AS event_date, count(*) AS impressions,
        list(show_ts ORDER BY show_ts)[4] AS exceeded_ts
 FROM impression_rows GROUP BY ALL HAVING impressions > 3"""
+
+LANDING_TO_WAREHOUSE = f"""
+WITH {JSON_OBJECTS}, shown AS (
+    SELECT *, is_clicked = 1 AS clicked
+    FROM {typed_messages(SHOWS)} WHERE fault IS NULL AND {all_present(SHOWS.essential)}
+    QUALIFY row_number() OVER (
+        PARTITION BY banner_id, campaign_id, user_id, geo, show_ts
+        ORDER BY partition_id, msg_offset) = 1
+), budgets AS (
+    FROM {typed_messages(CAMPAIGNS)} WHERE fault IS NULL
+    QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY partition_id, msg_offset) = 1
+), days AS (
+    SELECT campaign_id, show_ts::DATE AS event_date, {COUNTS} FROM shown GROUP BY ALL
+)
+SELECT days.*, {PRICES} FROM days JOIN budgets USING (campaign_id)"""

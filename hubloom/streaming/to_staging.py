@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hubloom.advertising.feeds import FEEDS
 from hubloom.functions.times import instant
+from hubloom.operators.constraints import require_none
 from hubloom.operators.fields import first_fault, with_typed_fields
 from hubloom.operators.rows import all_present, union_all, where_computed
 from hubloom.runtime import in_parallel
@@ -15,7 +16,7 @@ from hubloom.schema import Feed
 from hubloom.sources.tables import read_table, replace_table
 from hubloom.streaming.zone import LandingZone
 
-_ORIGIN = ["partition_id", "msg_offset", "sent_ts"]
+_ORIGIN = ["partition_id", "msg_offset", "sent_ts", "flush"]
 
 
 def rejects_table(feed: Feed) -> str:
@@ -24,29 +25,47 @@ def rejects_table(feed: Feed) -> str:
 
 
 def stage_landed(
-    zone: LandingZone, staging: str, load_ts: datetime, feeds: Sequence[Feed] = FEEDS
+    zone: LandingZone,
+    staging: str,
+    load_ts: datetime,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    first_flush: int = 0,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the staging tables with the landed messages that fit their feeds' types.
 
     A faulty message is quarantined alone, with its text and its fault.
 
+    Args:
+        first_flush: leave out earlier flushes, such as those that a previous load has staged.
+        strict: raise, before any table is touched, if a message is faulty.
+
     Returns:
         Per ``feed`` and ``sent_date``: ``landed_rows``, ``staged_rows``, ``rejected_rows``, and
         ``complete_rows``, the staged ones without any null.
     """
+    spark = zone.spark
+    judged = dict(zip(feeds, in_parallel(spark, lambda f: _judged(zone, f, first_flush), feeds)))
+    if strict:
+        for feed, messages in judged.items():
+            require_none(_rejected(messages, feed), f"messages of {feed.stem} do not fit")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        """Write in the zone's case-sensitive session, and read back in the caller's."""
+        return read_table(spark, staging, name, replace_table(rows, staging, name).schema)
 
     def stage(feed: Feed) -> DataFrame:
-        staged, rejected = _split(zone, feed, load_ts)
-        tables = {feed.table: staged, rejects_table(feed): rejected}
-        in_parallel(zone.spark, lambda name: replace_table(tables[name], staging, name), tables)
-        staged, rejected = (read_table(zone.spark, staging, n, t.schema) for n, t in tables.items())
-        outcomes = staged.select("sent_ts", all_present(feed.columns).alias("complete")).union(
-            rejected.select("sent_ts", F.lit(None))
-        )
-        return outcomes.withColumn("feed", F.lit(feed.stem))
+        staged = store(_staged(judged[feed], feed, load_ts), feed.table)
+        rejected = store(_rejected(judged[feed], feed), rejects_table(feed))
+        outcomes = [
+            staged.select("sent_ts", all_present(feed.columns).alias("complete")),
+            rejected.select("sent_ts"),
+        ]
+        return union_all(outcomes).withColumn("feed", F.lit(feed.stem))
 
     return (
-        union_all(in_parallel(zone.spark, stage, feeds))
+        union_all(in_parallel(spark, stage, feeds))
         .groupBy("feed", F.to_date("sent_ts").alias("sent_date"))
         .agg(
             F.expr("count(*) AS landed_rows"),
@@ -57,17 +76,29 @@ def stage_landed(
     )
 
 
-def _split(zone: LandingZone, feed: Feed, load_ts: datetime) -> tuple[DataFrame, DataFrame]:
-    raw_names = [f"raw_{name}" for name in feed.columns]
+def _raw_columns(feed: Feed) -> list[str]:
+    return [f"raw_{name}" for name in feed.columns]
+
+
+def _judged(zone: LandingZone, feed: Feed, first_flush: int) -> DataFrame:
+    """A feed's landed messages with their raw and typed fields and, if faulty, ``why``."""
     landed = zone.read(feed.stem, [field.header for field in feed.fields])
-    raw = landed.toDF("origin", *raw_names).select("origin.*", *raw_names)
-    judged = with_typed_fields(raw, feed.fields, F.array(*raw_names))
-    judged = judged.withColumn("why", first_fault(feed.fields))
+    names = _raw_columns(feed)
+    raw = landed.toDF("origin", *names).select("origin.*", *names)
+    chosen = raw.where(F.col("flush") >= first_flush)
+    typed = with_typed_fields(chosen, feed.fields, F.array(*names))
+    return typed.withColumn("why", first_fault(feed.fields))
 
-    # There is one id range per topic partition, so the table of ranges is always tiny.
-    staged = (
+
+def _rejected(judged: DataFrame, feed: Feed) -> DataFrame:
+    return where_computed(judged, F.isnotnull("why")).select(*_ORIGIN, "why.*", *_raw_columns(feed))
+
+
+def _staged(judged: DataFrame, feed: Feed, load_ts: datetime) -> DataFrame:
+    # There is one id range per topic partition, so the table of ranges does not grow with the data.
+    return (
         where_computed(judged, F.isnull("why"))
-        .join(F.broadcast(_id_ranges(raw)), "partition_id")
+        .join(F.broadcast(_id_ranges(judged)), "partition_id")
         .select(
             F.expr("last_id - (last_offset - msg_offset) AS load_id"),
             instant(load_ts).alias("load_ts"),
@@ -75,7 +106,6 @@ def _split(zone: LandingZone, feed: Feed, load_ts: datetime) -> tuple[DataFrame,
             *_ORIGIN,
         )
     )
-    return staged, where_computed(judged, F.isnotnull("why")).select(*_ORIGIN, "why.*", *raw_names)
 
 
 def _id_ranges(messages: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hubloom.advertising.feeds import FEEDS, SHOWS, USERS
+from hubloom.advertising.feeds import EVENT_TIMES, FEEDS, SHOWS, USERS
 from hubloom.advertising.model import advertising_model
+from hubloom.operators.rows import union_all
 from hubloom.operators.timeline import with_neighbour, with_row_number
-from hubloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP, schema_of, struct_of
+from hubloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP
+from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.sources.loads import load_calendar
 from hubloom.sources.tables import empty_table
 from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob, TopicJob
 from hubloom.streaming.messages import feed_rows
@@ -39,31 +42,37 @@ class ShowLinkJob(TopicJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            load_ts = rows.agg(F.max("load_ts")).first()[0]
-            if load_ts is not None and self.vault.is_due(load_ts):
-                run = self.vault.begin(self._no_rows | {SHOWS.table: rows}, load_ts)
-                run.write(self._hubs)
-                run.commit(audit=False)
+            for load_ts, coverage in load_calendar({SHOWS.table: rows}, EVENT_TIMES).items():
+                if self.vault.is_due(load_ts):
+                    sources = self._no_rows | {SHOWS.table: rows}
+                    run = self.vault.begin(sources, load_ts, coverage=coverage)
+                    run.write(self._hubs)
+                    run.commit()
         finally:
             rows.unpersist()
 
+    def result(self) -> DataFrame:
+        """The impression link. Its hubs are in :attr:`vault`."""
+        return self.vault.table("lnk_show")
+
 
 class UserHistoryJob(IncrementalJob):
     """Keeps each user's change history in the order in which updates were sent.
 
     A late update can split a version or make the next one redundant. So all updates are kept, and
-    each batch decides anew which updates of its users start a version, storing what changed.
+    a batch judges anew those of its users that were sent on its earliest day or later. For the time
+    before, the stored versions say all that is needed.
     """
 
     _ORDER = ["sent_ts", "partition_id", "msg_offset"]
     _ATTRIBUTES = USERS.columns[1:]
     _UPDATES = BatchTable(
         "updates",
-        T.StructType(
-            [
-                *schema_of(sent_ts=TIMESTAMP, partition_id=INT, msg_offset=BIGINT),
-                *struct_of(USERS.fields),
-            ]
+        dated_schema(
+            sent_ts=TIMESTAMP,
+            partition_id=INT,
+            msg_offset=BIGINT,
+            **{field.name: field.type for field in USERS.fields},
         ),
     )
     _VERSIONS = BatchTable(
@@ -73,25 +82,31 @@ class UserHistoryJob(IncrementalJob):
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return feed_rows(messages, USERS)
+        return feed_rows(messages, USERS).withColumn(EVENT_DAY, event_day(F.col("sent_ts")))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        fresh, _ = batch.add(self._UPDATES, rows)
-        users = fresh.select("user_id")
-        content = F.struct(*self._ATTRIBUTES)
-        updates = with_neighbour(
-            batch.read(self._UPDATES, matching=users), ["user_id"], self._ORDER, "previous", content
+        fresh, days = batch.add(self._UPDATES, rows)
+        if not days:
+            return
+        users, reopened = fresh.select("user_id"), batch.days_since(self._UPDATES, min(days))
+        candidates = [
+            batch.read(self._UPDATES, days=reopened, matching=users),
+            batch.read(self._VERSIONS, matching=users),
+        ]
+        updates = (
+            union_all(candidates)
+            .groupBy(*self._UPDATES.columns.names)
+            .agg(F.expr("count_if(starts_version) > 0 AS started_version"))
         )
-        key = list(self._VERSIONS.key)
-        stored = batch.read(self._VERSIONS, matching=users).selectExpr(*key, "starts_version AS did")
+        content = F.struct(*self._ATTRIBUTES)
         changed = (
-            updates.withColumn("starts_version", ~content.eqNullSafe(F.col("previous")))
-            .join(stored, key, "left")
-            .where("starts_version != coalesce(did, false)")
+            with_neighbour(updates, ["user_id"], self._ORDER, "previous", content)
+            .withColumn("starts_version", ~content.eqNullSafe(F.col("previous")))
+            .where("starts_version != started_version")
         )
         batch.add(self._VERSIONS, changed)
 
-    def history(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each user's versions, numbered, valid from their update until the next version's."""
         starts = self._VERSIONS.read(self.store).where("starts_version")
         numbered = with_row_number(starts, ["user_id"], self._ORDER, "version_no")

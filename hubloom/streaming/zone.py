@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +54,7 @@ class LandingZone:
         return _scan(self._exact, self._live_folders(source), names)
 
     def origins(self) -> DataFrame:
-        """The source, partition, offset and time of every landed message."""
+        """The source, partition, offset, time and flush of every landed message."""
         return self._all_sources(lambda landed: _by_position(landed).drop("values"))
 
     def field_values(self) -> DataFrame:
@@ -79,13 +79,6 @@ class LandingZone:
         """The messages that were no JSON object."""
         return QUARANTINE.read(self._landed)
 
-    def flushes(self) -> DataFrame:
-        """The ``messages`` that each ``flush`` landed per ``source``, and the ``running_total``."""
-        landed = self._landed.log().where("label IS NOT NULL")
-        flushes = landed.selectExpr("label AS source", "bigint(increment) AS flush", "rows messages")
-        so_far = Window.partitionBy("source").orderBy("flush")
-        return flushes.withColumn("running_total", F.sum("messages").over(so_far))
-
     def compact(self, rows_per_file: int = ROWS_PER_MERGED_FILE) -> DataFrame:
         """Merge the days that have new batches, together with what was merged for them before.
 

@@ -23,13 +23,13 @@ class VaultReader(ABC):
         """The times of the loaded runs, oldest first."""
 
     @abstractmethod
-    def _rows(self, name: str) -> DataFrame:
-        """A table's rows, with at least its declared columns."""
+    def stored_rows(self, name: str) -> DataFrame:
+        """A table's rows without end dates, with at least the columns that are stored."""
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table. Histories also get ``load_end_dts``, after ``load_dts``."""
         table = self.model[name]
-        rows = self._rows(name)
+        rows = self.stored_rows(name)
         columns = table.visible_columns
         if table.end_dated:
             rows = end_dated(rows, [table.hash_column], "load_dts", "load_end_dts")
@@ -39,7 +39,7 @@ class VaultReader(ABC):
     def current(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """Each key's newest row in a satellite, or the newest that was loaded by ``as_of``."""
         table = self.model[name]
-        rows = self._rows(name).select(*table.visible_columns)
+        rows = self.stored_rows(name).select(*table.visible_columns)
         if as_of is not None:
             rows = rows.where(F.col("load_dts") <= instant(as_of))
         identity = [column for column in table.primary_key if column != "load_dts"]

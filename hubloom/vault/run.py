@@ -7,17 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hubloom.functions.times import as_utc, instant
-from hubloom.operators.constraints import ConstraintError, violation_counts
+from hubloom.operators.constraints import require_no_violations, violation_counts
+from hubloom.operators.rows import conformed
 from hubloom.runtime import in_dependency_order
-from hubloom.schema import INT, LOAD_TS, Field, struct_of
+from hubloom.schema import LOAD_TS
 from hubloom.sources import files
-from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt, event_day
+from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
+from hubloom.vault.layout import dated_sources, increment_of, stored_schema
 from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, inputs_of
 
 logger = logging.getLogger(__name__)
@@ -27,18 +28,6 @@ class RunOrderError(ValueError):
     """A run does not come after those that the vault already holds."""
 
 
-def increment_of(load_dts: datetime) -> str:
-    """A run's name in storage, such as ``20250903T030000.000000``."""
-    return as_utc(load_dts).isoformat(timespec="microseconds").replace("-", "").replace(":", "")
-
-
-def stored_schema(model: VaultModel, name: str) -> T.StructType:
-    """A table's declared columns, and the event day where it has one."""
-    table = model[name]
-    dated = [Field(EVENT_DAY, INT)] if model.is_dated(table) else []
-    return struct_of([*table.fields, *dated])
-
-
 class Run:
     """A load in progress. Nothing that it writes is visible before :meth:`commit`.
 
@@ -58,10 +47,12 @@ class Run:
         resume: bool = True,
         coverage: Coverage | None = None,
     ):
-        model.check_sources(sources)
         self.model = model
         self.load_dts = as_utc(load_dts)
-        self.sources = {name: self._stamped(name, sources[name]) for name in model.sources}
+        self.sources = {
+            name: rows.withColumn("load_dts", instant(load_dts))
+            for name, rows in dated_sources(model, sources).items()
+        }
         self.kept_tables: set[str] = set()
         self._store = store
         self._resume = resume
@@ -80,12 +71,6 @@ class Run:
         }
         return load_calendar(as_one_load, self.model.event_times).get(self.load_dts, {})
 
-    def _stamped(self, name: str, rows: DataFrame) -> DataFrame:
-        stamps = {"load_dts": instant(self.load_dts)}
-        if name in self.model.event_times:
-            stamps[EVENT_DAY] = event_day(rows[self.model.event_times[name]])
-        return rows.withColumns(stamps)
-
     def _read(self, name: str, receipts: list[Receipt], days: Collection[int] | None) -> DataFrame:
         return self._store.read(name, stored_schema(self.model, name), receipts=receipts, days=days)
 
@@ -124,6 +109,11 @@ class Run:
         """Whether a source takes part in this run, as all do in a vault's first."""
         return self._coverage is None or source in self._coverage
 
+    def adopt(self, receipts: Iterable[Receipt]) -> None:
+        """Take over this run's parts of tables that were written for many runs at once."""
+        own = (part for part in receipts if part.increment == self._increment)
+        self._written |= {part.table: part for part in own}
+
     def write(self, names: Iterable[str] | None = None) -> None:
         """Write the named tables, by default all, as many at a time as their inputs allow."""
         wanted = self.model if names is None else self.model.only(*names)
@@ -166,14 +156,9 @@ class Run:
             "record_source": F.lit(origin or self.model.record_source),
             **{flag: F.lit(False) for flag in (KNOWN, UNCHANGED) if flag not in rows.columns},
         }
-        typed = [
-            f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
-            for column in stored_schema(self.model, table.name)
-        ]
-        observed = Observation()
+        schema, observed = stored_schema(self.model, table.name), Observation()
         kept = (
-            rows.withColumns(stamps)
-            .selectExpr(*typed, KNOWN, UNCHANGED)
+            conformed(rows.withColumns(stamps), schema, KNOWN, UNCHANGED)
             .observe(
                 observed,
                 F.expr(f"count_if({KNOWN} AND NOT {UNCHANGED}) AS changed"),
@@ -187,8 +172,6 @@ class Run:
 
         metrics = observed.get
         changed, unchanged = metrics.pop("changed"), metrics.pop("unchanged")
-        violations = [f"{count} {problem}" for problem, count in metrics.items() if count]
-        if violations:
-            raise ConstraintError(f"{table.name}: {', '.join(violations)}")
+        require_no_violations(table.name, metrics)
         closed = changed if table.end_dated else 0
         return replace(receipt, counts={"closed": closed, "unchanged": unchanged})

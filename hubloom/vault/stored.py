@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from hubloom.functions.times import as_utc, instant
 from hubloom.operators.constraints import Relationship
 from hubloom.sources.increments import IncrementStore, Receipt
-from hubloom.sources.loads import Coverage
+from hubloom.sources.loads import Coverage, load_calendar, rows_of_load
+from hubloom.vault.backfill import write_raw_tables
+from hubloom.vault.layout import increment_of, stored_schema
 from hubloom.vault.model import VaultModel, hash_column_of
 from hubloom.vault.reader import VaultReader
-from hubloom.vault.run import Run, RunOrderError, increment_of, stored_schema
+from hubloom.vault.run import Run, RunOrderError
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ class VaultSnapshot(VaultReader):
         visible = (run for run in self._store.increments() if run <= self._last)
         return [datetime.fromisoformat(run) for run in visible]
 
-    def _rows(self, name: str) -> DataFrame:
+    def stored_rows(self, name: str) -> DataFrame:
         return self._read(name, self.receipts())
 
     def _read(self, name: str, receipts: list[Receipt], days: list[int] | None = None) -> DataFrame:
@@ -77,7 +79,12 @@ class Vault(VaultSnapshot):
         return as_utc(load_dts) not in stored
 
     def begin(
-        self, sources: Mapping[str, DataFrame], load_dts: datetime, *, resume: bool = True
+        self,
+        sources: Mapping[str, DataFrame],
+        load_dts: datetime,
+        *,
+        resume: bool = True,
+        coverage: Coverage | None = None,
     ) -> Run:
         """Start a run, to be written and committed step by step.
 
@@ -86,10 +93,11 @@ class Vault(VaultSnapshot):
             load_dts: the run's time, later than that of any stored run.
             resume: keep the tables that a stopped attempt with this time had finished. Turn it
                 off when the input has been mended since.
+            coverage: what the sources hold, if known, which saves the run a look at them.
         """
         if not self.is_due(load_dts):
             raise RunOrderError(f"run {load_dts} is already stored")
-        return Run(self._store, self.model, sources, load_dts, resume=resume)
+        return Run(self._store, self.model, sources, load_dts, resume=resume, coverage=coverage)
 
     def load(
         self,
@@ -104,15 +112,42 @@ class Vault(VaultSnapshot):
 
         Repeating the newest run changes nothing, and an older one is refused. So is a run that
         breaks a required column, a length limit or, with ``audit``, a primary or foreign key.
-        A caller that knows the load's ``coverage`` saves the run a look at its sources.
+        The other arguments are those of :meth:`begin`.
         """
         if not self.is_due(load_dts):
             logger.info("run %s is already stored", load_dts)
             return False
-        run = Run(self._store, self.model, sources, load_dts, resume=resume, coverage=coverage)
-        run.commit(audit)
+        self.begin(sources, load_dts, resume=resume, coverage=coverage).commit(audit)
         return True
 
+    def backfill(
+        self,
+        sources: Mapping[str, DataFrame],
+        calendar: Mapping[datetime, Coverage] | None = None,
+        *,
+        audit: bool = True,
+    ) -> None:
+        """Fill an empty vault from sources that keep all their loads, with one run per load.
+
+        The vault equals one that is loaded run by run, but only the computed satellites are made
+        that way. If the job stops once some runs are stored, :meth:`load` can add the rest.
+
+        Args:
+            calendar: what each of the loads covers, if known.
+        """
+        if self.runs():
+            raise RunOrderError("only an empty vault can be backfilled")
+        if calendar is None:
+            calendar = load_calendar(sources, self.model.event_times)
+        if not calendar:
+            return
+        receipts = write_raw_tables(self._store, self.model, sources, list(calendar))
+        for load_dts, coverage in calendar.items():
+            rows = rows_of_load(sources, load_dts)
+            run = self.begin(rows, load_dts, resume=False, coverage=coverage)
+            run.adopt(receipts)
+            run.commit(audit)
+
     def load_log(self) -> DataFrame:
         """Per run and table: the rows inserted, closed and left unchanged, and the new total."""
         so_far = Window.partitionBy("table").orderBy("increment")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from hubloom.operators.rows import without_nulls
 from hubloom.operators.versions import version_starts
 from hubloom.schema import LOAD_TS
+from hubloom.sources.increments import EVENT_DAY
 from hubloom.sources.loads import load_times
 from hubloom.vault import expressions
+from hubloom.vault.layout import dated_sources
 from hubloom.vault.model import (
     Hub,
     Link,
@@ -33,16 +35,15 @@ class VirtualVault(VaultReader):
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame], model: VaultModel):
         super().__init__(spark, model)
-        model.check_sources(sources)
         self._sources = {
-            name: sources[name].withColumn("load_dts", F.col(LOAD_TS.name))
-            for name in model.sources
+            name: rows.withColumn("load_dts", F.col(LOAD_TS.name))
+            for name, rows in dated_sources(model, sources).items()
         }
 
     def runs(self) -> list[datetime]:
         return load_times(self._sources.values())
 
-    def _rows(self, name: str) -> DataFrame:
+    def stored_rows(self, name: str) -> DataFrame:
         table = self.model[name]
         if isinstance(table, Hub):
             rows = self._hub(table)
@@ -55,8 +56,9 @@ class VirtualVault(VaultReader):
         return rows.withColumn("record_source", F.lit(self.model.record_source))
 
     def _hub(self, hub: Hub) -> DataFrame:
-        mentions = expressions.business_keys(hub, self._sources, "load_dts")
-        keys = _first_seen(mentions, [part.name for part in hub.business_key])
+        dated = [EVENT_DAY] if self.model.is_dated(hub) else []
+        mentions = expressions.business_keys(hub, self._sources, "load_dts", *dated)
+        keys = _first_seen(mentions, [part.name for part in hub.business_key] + dated)
         return expressions.with_hub_hash(keys, hub)
 
     def _link(self, link: Link) -> DataFrame:

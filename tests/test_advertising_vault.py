@@ -10,7 +10,8 @@ from hubloom.advertising.facts import Facts
 from hubloom.advertising.model import advertising_model
 from hubloom.functions.times import instant
 from hubloom.marts.restatements import CampaignLedger
-from hubloom.plans.vault_loads import catch_up, cleansed_sources, rows_of_load
+from hubloom.plans.vault_loads import catch_up, cleansed_sources
+from hubloom.sources.loads import one_load, rows_of_load
 from hubloom.vault import RunOrderError, Vault
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_rows
@@ -139,8 +140,8 @@ def test_a_run_reads_no_stored_link_of_other_days(spark, staged, vault):
 def test_the_ledger_restates_a_day_once(spark, staged, tmp_path):
     ledger, shows = CampaignLedger(spark, str(tmp_path)), Facts(spark, staged).shows
     for load_ts in (FIRST, SECOND, SECOND):
-        ledger.apply(shows.where(F.col("load_ts") == instant(load_ts)), load_ts)
+        ledger.catch_up(one_load(shows, load_ts))
     assert_rows(ledger.totals().drop("event_date"), [(1, 4, 2), (2, 1, 0), (4, 1, 0)])
     assert ledger.restatements().where("is_restatement").count() == 1
     with pytest.raises(RunOrderError):
-        ledger.apply(shows, datetime(2025, 2, 3))
+        ledger.catch_up(shows.withColumn("load_ts", instant(datetime(2025, 2, 3))))

@@ -35,6 +35,7 @@ _MODULES = {
 
 # A statement has its query's name in capitals, unless it is listed here.
 STATEMENTS = {
+    plans.backfill_vault: plans_sql.LOAD_VAULT,
     plans.load_vault_restart: plans_sql.VAULT_FINGERPRINTS,
     vault.sql_query: vault_sql.IMPRESSIONS_BY_AUDIENCE,
     streaming.stream_landing_restart: streaming_sql.LANDED_OFFSETS,

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hubloom.advertising.feeds import INSTALLS, SHOWS, USERS
-from hubloom.cli import topic_at
 from hubloom.sources.increments import IncrementStore
 from hubloom.sources.tables import read_table
 from hubloom.sources.topics import (
@@ -17,13 +16,16 @@ from hubloom.sources.topics import (
     Pacing,
     from_kafka_records,
     to_kafka_records,
+    topic_at,
 )
 from hubloom.streaming import queries, sql
+from hubloom.streaming.campaign_hours import CampaignMetricsJob
+from hubloom.streaming.click_installs import ClickInstallJob
 from hubloom.streaming.landing import LandingJob
-from hubloom.streaming.live_metrics import CampaignMetricsJob, ClickInstallJob, VisitJob
 from hubloom.streaming.publishing import publish_files
 from hubloom.streaming.to_staging import stage_landed
 from hubloom.streaming.vault_feeds import ShowLinkJob, UserHistoryJob
+from hubloom.streaming.visits import VisitJob
 from hubloom.streaming.zone import LandingZone
 from tests.comparison import assert_rows, assert_same_rows, connect, rows_of
 from tests.frames import frame
@@ -94,7 +96,7 @@ def test_landing_admits_new_fields_and_survives_a_stop(spark, sender, root, stop
     assert zone.columns() == {"s": ["A", "a", "b.c"]}
     assert_rows(zone.read("s").drop("_source"), [(None, "1", None), ("2", None, "3")])
     assert_rows(zone.quarantined().select("msg_value"), [("[not json",)])
-    assert_rows(zone.flushes(), [("s", 0, 1, 1), ("s", 1, 1, 2)])
+    assert_rows(LandingJob(spark, root).result(), [("s", 0, 1, 1), ("s", 1, 1, 2)])
 
 
 def test_strict_landing_stops_at_a_broken_message(spark, sender, root):
@@ -108,7 +110,7 @@ def test_following_a_topic_flushes_the_rest_at_exit(spark, sender, root, tmp_pat
         sender.send({"n": number})
     one_segment_an_hour = Pacing(max_messages=sender.topic.segment_messages, max_wait_seconds=3600)
     LandingJob(spark, root).run(sender.topic, one_segment_an_hour, seconds=1)
-    assert_rows(LandingZone(spark, root).flushes().select("messages"), [(1,)] * 3)
+    assert_rows(LandingJob(spark, root).result().select("messages"), [(1,)] * 3)
 
     with pytest.raises(ValueError, match="other progress"):
         LandingJob(spark, root, str(tmp_path / "lost")).drain(sender.topic, PACING)
@@ -184,7 +186,7 @@ def test_a_later_copy_brings_its_click_once_across_a_stop(spark, sender, root, s
 
     stop_at_commit(job(), sender.send(show(0), show(-60)))
     job().drain(sender.send(show(0), show(-60, clicked=1), show(-60, clicked=1)), PACING)
-    hours = job().hours().selectExpr("hour_start", "impressions", "clicks", "int(day_cpm)", "int(day_cpc)")
+    hours = job().result().selectExpr("hour_start", "impressions", "clicks", "int(day_cpm)", "int(day_cpc)")
     assert_rows(hours, [(at(-60), 1, 1, 6_000, 6), (at(0), 1, 0, 3_000, 6)])
 
 
@@ -195,7 +197,7 @@ def test_a_late_update_splits_one_version_and_replaces_another(spark, sender, ro
             sender.send({"_source": USERS.stem, "User_id": "7", "tariff": tariff}, minute=minute)
         job.drain(sender.topic, PACING)
     assert_rows(
-        job.history().select("version_no", "tariff", "valid_from", "valid_to"),
+        job.result().select("version_no", "tariff", "valid_from", "valid_to"),
         [
             (1, "a", at(10), at(20)),
             (2, "b", at(20), at(30)),
@@ -208,18 +210,18 @@ def test_a_late_update_splits_one_version_and_replaces_another(spark, sender, ro
 def test_a_late_impression_joins_two_visits_across_midnight(spark, sender, root):
     job = VisitJob(spark, root)
     job.drain(sender.send(show(40), show(100, campaign=2), show(131)), PACING)
-    assert job.visits().count() == 3
+    assert job.result().count() == 3
     job.drain(sender.send(show(70, clicked=1)), PACING)
-    assert_rows(job.visits(), [(7, at(40), at(100), 3, 1, 2), (7, at(131), at(131), 1, 0, 1)])
+    assert_rows(job.result(), [(7, at(40), at(100), 3, 1, 2), (7, at(131), at(131), 1, 0, 1)])
 
 
 def test_an_install_gets_a_click_that_arrives_after_it(spark, sender, root):
     job, next_day = ClickInstallJob(spark, root), at(24 * 60)
     install = {"_source": INSTALLS.stem, "user_id": "7", "install_timestamp": str(next_day)}
     job.drain(sender.send(install, show(-1, clicked=1)), PACING)
-    assert_rows(job.matches(), [(7, next_day, 0, None, None, None)])
+    assert_rows(job.result(), [(7, next_day, 0, None, None, None)])
     job.drain(sender.send(show(0, clicked=1, campaign=3), show(0, clicked=1, campaign=2)), PACING)
-    assert_rows(job.matches(), [(7, next_day, 2, at(0), 2, 1)])
+    assert_rows(job.result(), [(7, next_day, 2, at(0), 2, 1)])
 
 
 def test_messages_convert_to_and_from_kafka_records(spark):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.versions import OPEN_END
-from hubloom.plans.vault_loads import rows_of_load
 from hubloom.schema import BIGINT, TEXT, Field
+from hubloom.sources.loads import rows_of_load
 from hubloom.vault import (
     Attribute,
     ComputedSatellite,
