@@ -23,7 +23,8 @@ def diff_hash(*columns: str) -> str:
 
 def _end_of(key: str) -> str:
     successor = f"lead(load_ts) OVER (PARTITION BY {key} ORDER BY load_ts)"
-    return f"coalesce(strftime({successor}, '%Y-%m-%d %H:%M:%S'), '9999-12-31 00:00:00') load_end_dts"
+    text = f"strftime({successor}, '%Y-%m-%d %H:%M:%S')"
+    return f"coalesce({text}, '9999-12-31 00:00:00') AS load_end_dts"
 
 
 def versions(feed: Feed) -> str:
@@ -52,7 +53,8 @@ _INSTALL = f"""{key_hash("user_id", "install_timestamp || '+00'")} AS lnk_instal
 _SESSION_KEY = key_hash("user_id", "session_start || '+00'")
 GEO_KEY = key_hash("'Россия'", "geo", "geo")
 SHOW_KEY = key_hash("banner_id", "campaign_id", "user_id", "geo", "show_ts || '+00'")
-TOTAL_BUDGET = "TRY_CAST(daily_budget::DECIMAL(38,2) * (end_date - start_date + 1) AS DECIMAL(15,2))"
+TOTAL_BUDGET = """
+TRY_CAST(daily_budget::DECIMAL(38,2) * (end_date - start_date + 1) AS DECIMAL(15,2))"""
 
 HUB_USER = _id_hub("user", USERS, SHOWS, ACTIONS, INSTALLS)
 HUB_BANNER = _id_hub("banner", BANNERS, SHOWS)

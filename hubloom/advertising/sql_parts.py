@@ -133,7 +133,11 @@ def _typed(feed: Feed, rows: str, texts: list[str]) -> str:
             for f in feed.fields
             if not f.lenient
         ),
-        *((f"length({f.name}) > {f.max_length}", "too_long", f) for f in feed.fields if f.max_length),
+        *(
+            (f"length({f.name}) > {f.max_length}", "too_long", f)
+            for f in feed.fields
+            if f.max_length
+        ),
     ]
     cases = " ".join(f"WHEN {test} THEN ['{fault}', '{f.name}']" for test, fault, f in rules)
     return f"""(
@@ -144,7 +148,8 @@ def _typed(feed: Feed, rows: str, texts: list[str]) -> str:
 def typed_records(feed: Feed) -> str:
     """A feed's rows of :data:`CSV_RECORDS`, typed."""
     texts = [
-        f"cells[coalesce(list_position(names, '{f.header}'), list_position(names, '{f.plain_header}'))]"
+        f"""cells[coalesce(list_position(names, '{f.header}'),
+                           list_position(names, '{f.plain_header}'))]"""
         for f in feed.fields
     ]
     return _typed(feed, f"csv_records WHERE file_name = '{feed.file_name}'", texts)

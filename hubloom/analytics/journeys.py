@@ -83,9 +83,8 @@ def cohort_retention(installs: DataFrame, actions: DataFrame) -> DataFrame:
         sizes.join(active, [*cohort, "week_no"], "full")
         .withColumn("cohort_users", F.max("members").over(Window.partitionBy(*cohort)))
         .fillna(0, ["active_users"])
-        .selectExpr(
-            *cohort, "week_no", "cohort_users", "active_users", "active_users / cohort_users retention"
-        )
+        .select(*cohort, "week_no", "cohort_users", "active_users")
+        .withColumn("retention", F.expr("active_users / cohort_users"))
     )
 
 

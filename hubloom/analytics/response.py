@@ -37,7 +37,8 @@ def best_banners(impressions: DataFrame, top: int = 10, prior_weight: int = 100)
     lucky click cannot win.
     """
     banners = impressions.groupBy("banner_id", "campaign_id").agg(*delivery_counts())
-    campaigns = banners.groupBy("campaign_id").agg(F.expr("sum(clicks) / sum(impressions) AS prior"))
+    prior = F.expr("sum(clicks) / sum(impressions) AS prior")
+    campaigns = banners.groupBy("campaign_id").agg(prior)
     smoothed = (F.col("clicks") + prior_weight * F.col("prior")) / (
         F.col("impressions") + prior_weight
     )
@@ -67,7 +68,7 @@ def banner_audiences(facts: Facts) -> DataFrame:
 
 def creative_response(audiences: DataFrame) -> DataFrame:
     """CTR by creative type, size and targeting, from :func:`banner_audiences`."""
-    creative = [F.expr(f"nullif({name}, '') AS {name}") for name in ("creative_type", "banner_size")]
+    creative = [F.nullif(name, F.lit("")).alias(name) for name in ("creative_type", "banner_size")]
     return (
         audiences.groupBy(*creative, "targeting")
         .agg(*delivery_sums(), F.count_distinct("banner_id").alias("banners"))
@@ -89,7 +90,9 @@ def frequency_curve(impressions: DataFrame, last_step: int = 10) -> DataFrame:
         .agg(*delivery_counts())
         .withColumn("users", F.col("impressions"))
     )
-    totals = impressions.groupBy("campaign_id").agg(F.struct(*delivery_counts()).alias("total"))
+    # Counting ids makes both branches need the same columns, so that they share one shuffle.
+    total = F.expr("struct(count(load_id) AS impressions, count_if(clicked) AS clicks) AS total")
+    totals = impressions.groupBy("campaign_id").agg(total)
     by_step = Window.partitionBy("campaign_id").orderBy("exposure")
     with_rest = {
         name: F.col(name)
@@ -114,10 +117,11 @@ def click_anomalies(
     """Campaign-days whose clicks are far from what the CTR of the week before predicts."""
     week_before = days_around(-7, -1)
     rate, shown = F.col("baseline_ctr"), F.col("impressions")
+    baseline = F.sum("clicks").over(week_before) / F.sum(shown).over(week_before)
     z_score = F.try_divide(F.col("clicks") - shown * rate, F.sqrt(shown * rate * (1 - rate)))
     return (
         daily_counts(impressions)
-        .withColumn("baseline_ctr", F.sum("clicks").over(week_before) / F.sum(shown).over(week_before))
+        .withColumn("baseline_ctr", baseline)
         .withColumn("z_score", z_score)
         .where((shown >= min_impressions) & (F.abs("z_score") >= min_z_score))
     )

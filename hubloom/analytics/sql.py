@@ -155,7 +155,8 @@ WITH pairs AS (
     FROM {per_load(USERS)} WINDOW history AS (PARTITION BY user_id ORDER BY load_ts)
     QUALIFY row_number() OVER history > 1
 ), moves AS (
-    SELECT load_ts, from_tariff, to_tariff, count(*) AS users, count(*) FILTER (ended) AS ended_users
+    SELECT load_ts, from_tariff, to_tariff, count(*) AS users,
+           count(*) FILTER (ended) AS ended_users
     FROM pairs GROUP BY ALL
 )
 SELECT *, users / sum(users) OVER (PARTITION BY load_ts, from_tariff) AS share FROM moves"""

@@ -16,13 +16,15 @@ from hubloom.analytics import queries as analytics
 from hubloom.learning import queries as learning
 from hubloom.marts import queries as marts
 from hubloom.operators.constraints import ConstraintError
-from hubloom.plans import cleansing, staging, vault_loads
+from hubloom.plans import cleansing, staging, transfers, vault_loads
 from hubloom.plans.warehouse import Warehouse
 from hubloom.quality import queries as quality
 from hubloom.runtime import build_session
+from hubloom.sources.databases import Database
 from hubloom.sources.topics import Pacing, topic_at
 from hubloom.streaming.campaign_hours import CampaignMetricsJob
 from hubloom.streaming.click_installs import ClickInstallJob
+from hubloom.streaming.compaction import compact
 from hubloom.streaming.frequency_caps import FrequencyCapJob
 from hubloom.streaming.jobs import TopicJob
 from hubloom.streaming.landing import LandingJob
@@ -89,6 +91,8 @@ _AT = _argument(
     "--at", "load time, ISO 8601, by default in UTC", type=datetime.fromisoformat, required=True
 )
 _STRICT = _flag("--strict", "fail on faulty input instead of setting it aside")
+_MULTILINE = _flag("--multiline", "allow line breaks in quoted fields")
+_DATABASE = (_argument("url", "JDBC URL of the database"), _argument("schema", "of its tables"))
 _CONSUMING = (
     _argument("--progress", "folder for offsets and state; by default inside the output"),
     _argument("--max-messages", "most messages in a batch", type=int, default=Pacing.max_messages),
@@ -107,18 +111,19 @@ def _consume(job: TopicJob, options: Namespace) -> DataFrame:
     return job.result()
 
 
-@_command("warehouse", _INBOX, _ROOT, _AT, _STRICT)
+@_command("warehouse", _INBOX, _ROOT, _AT, _STRICT, _MULTILINE)
 def _warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take a delivery through staging, cleansing and the vault."""
-    return Warehouse(spark, options.root).load(options.inbox, options.at, strict=options.strict)
+    return Warehouse(spark, options.root).load(
+        options.inbox, options.at, strict=options.strict, multiline=options.multiline
+    )
 
 
-@_command("stage", _INBOX, _STAGING, _AT, _STRICT)
+@_command("stage", _INBOX, _STAGING, _AT, _STRICT, _MULTILINE)
 def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the sound CSV files of a delivery."""
-    return staging.load_staging(
-        spark, options.inbox, options.staging, options.at, strict=options.strict
-    )
+    modes = {"strict": options.strict, "multiline": options.multiline}
+    return staging.load_staging(spark, options.inbox, options.staging, options.at, **modes)
 
 
 @_command(
@@ -175,6 +180,19 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return _open_vault(spark, options).sql(options.query, parameters)
 
 
+@_command("import", *_DATABASE, _TABLES)
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Replace staged or cleansed tables with those of a database."""
+    transfers.import_feeds(spark, Database(options.url), options.schema, options.tables)
+
+
+@_command("export", _VAULT, *_DATABASE, _argument("--only", "these tables", nargs="+"))
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Replace a database's copies of the vault's tables."""
+    vault = _open_vault(spark, options)
+    transfers.export_vault(vault, Database(options.url), options.schema, options.only)
+
+
 @_command(
     "publish", _INBOX, _TOPIC, _argument("--separator", "between fields", default=staging.SEPARATOR)
 )
@@ -193,7 +211,7 @@ def _land(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command("compact", _LANDING)
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the landed files per source and day."""
-    return LandingZone(spark, options.landing).compact()
+    return compact(LandingZone(spark, options.landing))
 
 
 @_command(

@@ -43,7 +43,8 @@ def parse_object(text: Column) -> Column:
 
     def if_sealed(objects: Column) -> Column:
         seal = F.try_element_at(F.get(objects, 1), F.lit("seal"))
-        return F.when((F.size(objects) == 2) & (seal == F.xxhash64(text).cast("string")), objects[0])
+        is_sealed = (F.size(objects) == 2) & (seal == F.xxhash64(text).cast("string"))
+        return F.when(is_sealed, objects[0])
 
     return _once(_with_seal(text, "map<string,string>"), if_sealed)
 

@@ -58,7 +58,8 @@ class Classifier:
         of values and not over the events. Half an example of each outcome, without features,
         keeps the model defined when the data shows one outcome or none.
         """
-        merged = examples.groupBy(*self.features, self.outcome).agg(F.expr("double(count(*)) weight"))
+        weight = F.expr("double(count(*)) AS weight")
+        merged = examples.groupBy(*self.features, self.outcome).agg(weight)
         prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(
             f"id = 1 AS {self.outcome}", "0.5D AS weight"
         )
@@ -78,13 +79,15 @@ class Classifier:
             maxIter=self.max_iterations,
             tol=1e-4,
         )
-        labelled = hasher.transform(training).withColumn("label", F.col(self.outcome).cast("double"))
+        label = F.col(self.outcome).cast("double")
+        labelled = hasher.transform(training).withColumn("label", label)
         PipelineModel([hasher, regression.fit(labelled)]).save(f"{path}/model")
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the prediction of the model stored in ``path``."""
         scored = PipelineModel.load(f"{path}/model").transform(rows)
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(self.prediction))
+        chance = vector_to_array("probability")[1]
+        return scored.select(*rows.columns, chance.alias(self.prediction))
 
     def accuracy(self, scored: DataFrame) -> Accuracy:
         """Measure scored rows. The ROC curve comes from a histogram of fixed size, not a sort."""

@@ -14,7 +14,9 @@ BEHAVIOURS = ("impressions", "clicks", "sessions", "installs")
 def user_behaviour(impressions: DataFrame, actions: DataFrame, installs: DataFrame) -> DataFrame:
     """The :data:`BEHAVIOURS` of each user who has been shown a banner."""
     sessions = actions.groupBy("user_id").agg(F.count_distinct("session_start").alias("sessions"))
-    setups = installs.groupBy("user_id").agg(F.count_distinct("install_timestamp").alias("installs"))
+    setups = installs.groupBy("user_id").agg(
+        F.count_distinct("install_timestamp").alias("installs")
+    )
     return (
         impressions.groupBy("user_id")
         .agg(*delivery_counts())
@@ -38,9 +40,10 @@ def fit_centres(behaviour: DataFrame, clusters: int = 5, seed: int = 7) -> DataF
     points = materialize(behaviour.groupBy(*BEHAVIOURS).count(), "points")
     centres: list[list[float]] = []
     if not points.isEmpty():
-        vectors = points.select(array_to_vector(F.array(*_coordinates())).alias("features"), "count")
+        vectors = points.withColumn("features", array_to_vector(F.array(*_coordinates())))
         search = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=50, tol=1e-3)
-        centres = sorted((centre.tolist() for centre in search.fit(vectors).clusterCenters()), key=sum)
+        found = search.fit(vectors).clusterCenters()
+        centres = sorted((centre.tolist() for centre in found), key=sum)
     numbered = F.posexplode(F.lit(centres).cast("array<array<double>>"))
     return behaviour.sparkSession.range(0, 1, 1, 1).select(numbered.alias("cluster_id", "centre"))
 

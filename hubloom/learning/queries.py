@@ -38,7 +38,8 @@ def install_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(examples, "examples")
     past = examples.where(F.col("show_ts") < instant(SCORING_START - predictions.CONVERSION_WINDOW))
     later = examples.where(F.col("show_ts") >= instant(SCORING_START))
-    return predictions.INSTALL_MODEL.backtest(past, later, "load_id", scratch_folder(spark, "model"))
+    folder = scratch_folder(spark, "model")
+    return predictions.INSTALL_MODEL.backtest(past, later, "load_id", folder)
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

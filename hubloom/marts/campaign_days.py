@@ -109,7 +109,8 @@ def spend_by_town(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
         .agg(*delivery_sums(), F.sum("day_share").alias("budget_days"))
     )
     spend = F.col("budget_days") * F.col("daily_budget").cast("double")
-    return towns.join(campaigns.select("campaign_id", "daily_budget"), "campaign_id", "left").select(
+    budgets = campaigns.select("campaign_id", "daily_budget")
+    return towns.join(budgets, "campaign_id", "left").select(
         "campaign_id",
         "geo",
         "impressions",

@@ -80,8 +80,9 @@ def walk_from_seeds(edges: DataFrame, steps: int, restart: float) -> DataFrame:
         nodes = (
             hot_right.join(edges, returned, spread_by="left")
             .groupBy("left")
-            .agg(*node_facts, F.sum("share").alias("probability"))
-            .withColumn("probability", F.col("probability") * (1 - restart) ** 2 + at_seed * restart)
+            .agg(*node_facts, F.sum("share").alias("arrived"))
+            .withColumn("probability", F.col("arrived") * (1 - restart) ** 2 + at_seed * restart)
+            .drop("arrived")
         )
         if hop % _HOPS_PER_PLAN == 0:
             nodes = materialize(nodes, "walk")
@@ -91,7 +92,7 @@ def walk_from_seeds(edges: DataFrame, steps: int, restart: float) -> DataFrame:
 def expected_visits(
     states: DataFrame, steps: DataFrame, dense_states: int = DENSE_STATES
 ) -> DataFrame:
-    """How often an absorbing Markov chain that starts in ``source`` is expected to be in ``target``.
+    """The expected visits to ``target`` of an absorbing Markov chain that starts in ``source``.
 
     That is the inverse of ``I - Q``, as ``(source, target, value)``. A chain of few states is
     inverted directly. A larger one sums the powers of ``Q`` by repeated squaring, as joins.

@@ -196,14 +196,16 @@ def with_trailing_count(
     count is the difference of two running counts, since a sliding frame would be recounted for
     every row of a burst.
     """
-    slice_length = max(SLICE_LENGTH, length)
-    own_slice = period_number(F.col(time), slice_length)
-    reached = F.sequence(own_slice, period_number(F.col(time) + span(length), slice_length))
-    partition = ", ".join(f"`{key}`" for key in keys)
-    up_to = f"PARTITION BY _slice, {partition} ORDER BY `{time}` RANGE BETWEEN UNBOUNDED PRECEDING"
-    count = F.expr(
-        f"count(*) OVER ({up_to} AND CURRENT ROW)"
-        f" - count(*) OVER ({up_to} AND INTERVAL {length // TICK + 1} MICROSECONDS PRECEDING)"
+    reach, slice_ticks = length // TICK, max(SLICE_LENGTH, length) // TICK
+    own_slice = F.expr(f"_tick div {slice_ticks}")
+    last_slice = F.expr(f"(_tick + {reach}) div {slice_ticks}")
+    in_order = Window.partitionBy("_slice", *keys).orderBy("_tick")
+    up_to_row = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    too_early = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
+    return (
+        rows.withColumn("_tick", period_number(F.col(time), TICK))
+        .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
+        .withColumn(name, up_to_row - too_early)
+        .where(F.col("_slice") == own_slice)
+        .drop("_tick", "_slice")
     )
-    counted = rows.withColumn("_slice", F.explode(reached)).withColumn(name, count)
-    return counted.where(F.col("_slice") == own_slice).drop("_slice")

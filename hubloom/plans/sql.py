@@ -17,7 +17,10 @@ from hubloom.schema import Feed
 
 def column_named(feed: Feed, name: str) -> str:
     """The column that a header name stands for, or null."""
-    cases = (f"WHEN {name} IN ({quoted([f.header, f.plain_header])}) THEN '{f.name}'" for f in feed.fields)
+    cases = (
+        f"WHEN {name} IN ({quoted([f.header, f.plain_header])}) THEN '{f.name}'"
+        for f in feed.fields
+    )
     return f"CASE {' '.join(cases)} END"
 
 
@@ -71,7 +74,8 @@ WITH {CSV_RECORDS}, expected AS (
     SELECT DISTINCT folder_id, file_name, true AS is_refused FROM ({STAGING_REJECTS})
 )
 SELECT folder_id, feed,
-       CASE WHEN n IS NULL THEN 'missing' WHEN is_refused THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN n IS NULL THEN 'missing' WHEN is_refused THEN 'rejected' ELSE 'loaded' END
+           AS status,
        coalesce(n, 0) AS records, if(status = 'loaded', n, 0) AS staged_rows
 FROM expected
 LEFT JOIN sizes USING (folder_id, file_name)
@@ -159,6 +163,8 @@ DECLARED_MODEL_LOAD = " UNION ".join(
         _order_keys("hub_part", "lineitem", "l_partkey"),
         _order_keys("lnk_order_customer", "orders", "o_orderkey", "o_custkey"),
         _order_keys("lnk_order_line", "lineitem", "l_orderkey", "l_partkey", "l_linenumber"),
-        _order_keys("sat_customer", "customer", "c_custkey", diff=diff_hash("c_name", "c_mktsegment")),
+        _order_keys(
+            "sat_customer", "customer", "c_custkey", diff=diff_hash("c_name", "c_mktsegment")
+        ),
     ]
 )

@@ -36,6 +36,7 @@ def load_staging(
     *,
     feeds: Sequence[Feed] = FEEDS,
     strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Replace the staging tables with the sound files under ``inbox``.
 
@@ -44,12 +45,16 @@ def load_staging(
 
     Args:
         strict: raise, leaving the staging tables as they were, if a file is missing or faulty.
+        multiline: allow line breaks in quoted fields, at the price of one task per file.
 
     Returns:
         The stored report: per ``folder`` and ``feed``, the ``status`` (``loaded``, ``rejected`` or
         ``missing``), the file's ``records`` and its ``staged_rows``.
     """
-    delivery = Delivery.from_folder(spark, inbox)
+    if multiline:
+        delivery = Delivery.from_multiline_csv(spark, inbox, SEPARATOR)
+    else:
+        delivery = Delivery.from_folder(spark, inbox)
 
     def check(feed: Feed) -> DataFrame:
         return materialize(checked_lines(delivery, feed), "checked")

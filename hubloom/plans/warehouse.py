@@ -58,14 +58,18 @@ class Warehouse:
             for feed in FEEDS
         } | {f"vault.{name}": vault.table(name) for name in vault.model.reported_names}
 
-    def load(self, inbox: str, load_ts: datetime, *, strict: bool = False) -> DataFrame:
+    def load(
+        self, inbox: str, load_ts: datetime, *, strict: bool = False, multiline: bool = False
+    ) -> DataFrame:
         """Take one delivery through all layers, and return the report on its files.
 
         Repeating the newest load changes nothing, and an older one is refused before any layer is
         touched. With ``strict``, so is a delivery with a missing or faulty file.
         """
         if self.vault.is_due(load_ts):
-            load_staging(self.spark, inbox, self.staging, load_ts, strict=strict)
+            load_staging(
+                self.spark, inbox, self.staging, load_ts, strict=strict, multiline=multiline
+            )
             self._load_staged(load_ts)
         return read_table(self.spark, self.staging, REPORT_TABLE)
 

@@ -20,7 +20,8 @@ from hubloom.schema import Feed, FeedField
 
 _ROW_COUNTS = union_of(
     [
-        f"SELECT '{table}' AS check_name, count(*) AS observed, observed = 0 AS is_issue FROM {table}"
+        f"""SELECT '{table}' AS check_name, count(*) AS observed, observed = 0 AS is_issue
+            FROM {table}"""
         for table in VAULT_TABLES
     ]
 )
@@ -54,12 +55,14 @@ SELECT *, if(bool_or(is_issue) OVER (), 'with warnings', 'passed') AS verdict FR
 def _nulls(feed: Feed, column: str) -> str:
     return f"""
         SELECT '{feed.table}' AS table_name, load_ts, '{column}' AS column_name,
-               count(*) AS row_count, count(*) - count({column}) AS null_rows, null_rows = 0 AS passed
+               count(*) AS row_count, count(*) - count({column}) AS null_rows,
+               null_rows = 0 AS passed
         FROM {feed.table} GROUP BY load_ts"""
 
 
 CHECK_NOT_NULL = union_of(
-    [_nulls(SHOWS, "is_clicked"), *(_nulls(feed, name) for feed in FEEDS for name in feed.essential)]
+    [_nulls(feed, name) for feed in FEEDS for name in feed.essential]
+    + [_nulls(SHOWS, "is_clicked")]
 )
 
 
@@ -107,7 +110,8 @@ def _type_counts(feed: Feed, field: FeedField) -> str:
     return f"""
         SELECT source AS feed, '{field.name}' AS column_name, count(*) AS messages,
                count(*) - count({raw}) AS missing, count({raw}) - count({field.name}) AS unreadable,
-               count(*) FILTER (NOT {fits}) AS too_long, count({field.name}) FILTER ({fits}) AS valid,
+               count(*) FILTER (NOT {fits}) AS too_long,
+               count({field.name}) FILTER ({fits}) AS valid,
                max(length({raw}))::INT AS max_length
         FROM typed_{feed.table} GROUP BY source"""
 
@@ -124,7 +128,8 @@ def _arrivals(feed: Feed, time: str) -> str:
             FROM {cleansed(feed)} GROUP BY {", ".join(feed.business_key)}
         ), judged AS (
             SELECT *, (SELECT count(*) FROM (SELECT DISTINCT load_ts FROM {feed.table})
-                       WHERE load_ts < arrival AND load_ts::DATE > {time}::DATE)::INT AS loads_missed
+                       WHERE load_ts < arrival AND load_ts::DATE > {time}::DATE
+                      )::INT AS loads_missed
             FROM first_arrivals
         )
         SELECT '{feed.table}' AS table_name, arrival AS load_ts, loads_missed, count(*) AS events,

@@ -18,7 +18,9 @@ def hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each staged impression and of its place, null where a part is missing."""
     shows = Facts(spark, data_dir).staged(SHOWS)
     return shows.select(
-        "load_id", key_hash(shows, SHOW_KEY).alias("show_key"), key_hash(shows, GEO_KEY).alias("geo_key")
+        "load_id",
+        key_hash(shows, SHOW_KEY).alias("show_key"),
+        key_hash(shows, GEO_KEY).alias("geo_key"),
     )
 
 

@@ -61,7 +61,8 @@ def join_aggregate_back(spark: SparkSession, data_dir: str) -> DataFrame:
     impressions = Facts(spark, data_dir).impressions
     totals = materialize(daily_counts(impressions), "totals")
     details = impressions.select("load_id", *CAMPAIGN_DAY)
-    joined = lookup_join(details, totals, CAMPAIGN_DAY, lookup_rows=totals.count(), spread_by="load_id")
+    size = totals.count()
+    joined = lookup_join(details, totals, CAMPAIGN_DAY, lookup_rows=size, spread_by="load_id")
     return joined.select("load_id", *totals.columns)
 
 

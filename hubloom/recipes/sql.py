@@ -65,7 +65,10 @@ SELECT load_ts, count(*) AS stored_rows, count(*) AS reported_rows FROM fct_acti
 
 CREATE_TABLES = union_of(
     [
-        *(f"SELECT 'staging.{f.table}' table_name, count(*) row_count FROM {f.table}" for f in FEEDS),
+        *(
+            f"SELECT 'staging.{feed.table}' AS table_name, count(*) AS row_count FROM {feed.table}"
+            for feed in FEEDS
+        ),
         *(f"SELECT 'cleansed.{feed.table}', 0" for feed in FEEDS),
         *(f"SELECT 'vault.{table}', 0" for table in vault.VAULT_TABLES),
     ]

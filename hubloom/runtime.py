@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -38,7 +38,8 @@ def build_session(name: str = "hubloom", settings: Mapping[str, str] | None = No
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
+    return builder.getOrCreate()
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -114,7 +115,7 @@ def in_parallel(
 
 
 def in_dependency_order(
-    spark: SparkSession, job: Callable[[Item], object], needs: Mapping[Item, Iterable[Item]]
+    spark: SparkSession, job: Callable[[Item], object], needs: Mapping[Item, Collection[Item]]
 ) -> None:
     """Like :func:`in_parallel`, but each item waits for the earlier items that it needs."""
 
@@ -124,7 +125,8 @@ def in_dependency_order(
         job(item)
 
     futures: dict[Item, Future] = {}
-    with background_jobs(spark) as submit:
+    waiting = sum(1 for needed in needs.values() if needed)
+    with background_jobs(spark, CONCURRENT_JOBS + waiting) as submit:
         for item, needed in needs.items():
             awaited = [futures[other] for other in needed if other in futures]
             futures[item] = submit(when_ready, item, awaited)

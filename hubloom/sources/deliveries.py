@@ -16,6 +16,7 @@ with one row per split, so no file passes through a single task and no line is s
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hubloom.functions.csv_text import join_fields
 from hubloom.runtime import materialize
 from hubloom.sources import files
 
@@ -26,6 +27,9 @@ _LINES_PER_BLOCK = 1_000_000
 _BROADCAST_BYTES = 64 * 2**20
 _INDEX_ROW_BYTES = 512
 
+# Far more fields than a feed has, so that surplus ones show in a record that spans lines.
+_MOST_FIELDS = 64
+
 
 class Delivery:
     """The lines of many text files.
@@ -49,13 +53,27 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Delivery":
-        """Read every file under ``root``.
+        """Read every file under ``root``, one record per line."""
+        if any(name.startswith("folder=") for name in files.list_names(spark, root)):
+            return cls._from_text(_read_pieces(spark, root))
+        text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        return cls._from_text(_with_file_names(text, root))
+
+    @classmethod
+    def from_multiline_csv(cls, spark: SparkSession, root: str, separator: str) -> "Delivery":
+        """Read CSV files whose quoted fields may hold line breaks; a "line" is then a record.
+
+        Where such a record ends is known only from the start of its file, so files are not split.
+        """
+        return cls._from_text(_with_file_names(_read_records(spark, root, separator), root))
 
-        The lines are first copied to scratch space. That fixes their order, and what is checked is
-        what gets loaded even if a sender replaces a file meanwhile.
+    @classmethod
+    def _from_text(cls, text: DataFrame) -> "Delivery":
+        """Copy the lines to scratch space.
+
+        That fixes their order, and what is checked is what gets loaded even if a sender replaces a
+        file meanwhile.
         """
-        in_pieces = any(name.startswith("folder=") for name in files.list_names(spark, root))
-        text = _read_pieces(spark, root) if in_pieces else _read_files(spark, root)
         lines = text.selectExpr(
             *BLOCK_KEY,
             "monotonically_increasing_id() AS position",
@@ -135,10 +153,18 @@ def _read_pieces(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _read_files(spark: SparkSession, root: str) -> DataFrame:
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+def _read_records(spark: SparkSession, root: str, separator: str) -> DataFrame:
+    """Let Spark's CSV reader find the records, and spell each as one text with quoted fields."""
+    names = [f"field_{number}" for number in range(_MOST_FIELDS)]
+    records = spark.read.schema(", ".join(f"{name} string" for name in names)).csv(
+        root, sep=separator, escape='"', multiLine=True, recursiveFileLookup=True
+    )
+    return records.select(join_fields(F.array(*names), separator).alias("value"), "_metadata")
+
+
+def _with_file_names(text: DataFrame, root: str) -> DataFrame:
     path = _decoded_path(F.col("_metadata.file_path"))
-    depth = len([name for name in files.absolute_path(spark, root).split("/") if name])
+    depth = files.absolute_path(text.sparkSession, root).rstrip("/").count("/")
     return text.select(
         "value",
         F.regexp_extract(path, f"(?s)^(?:/[^/]+){{{depth}}}/(.*)/", 1).alias("folder"),

@@ -21,6 +21,7 @@ from hubloom.sources.archives import (
 from hubloom.sources.topics import FolderTopic, Pacing
 from hubloom.streaming.campaign_hours import CampaignMetricsJob
 from hubloom.streaming.click_installs import ClickInstallJob
+from hubloom.streaming.compaction import compact
 from hubloom.streaming.frequency_caps import FrequencyCapJob
 from hubloom.streaming.jobs import TopicJob
 from hubloom.streaming.landing import LandingJob
@@ -155,7 +156,7 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed files per source and day, and count what the merged files hold."""
-    return _landed(spark, data_dir).compact()
+    return compact(_landed(spark, data_dir))
 
 
 def stream_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ FROM fields WHERE field_value IS NOT NULL"""
 
 LANDED_OFFSETS = f"""
 WITH {JSON_OBJECTS}
-SELECT source, partition_id, count(*) AS landed_rows, count(DISTINCT msg_offset) AS distinct_offsets,
+SELECT source, partition_id, count(*) AS landed_rows,
+       count(DISTINCT msg_offset) AS distinct_offsets,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM objects GROUP BY ALL"""
 

@@ -1,205 +1,109 @@
-"""Reading the landing zone, and merging its many small files into few per source and day."""
+"""Reading the landing zone: batches as they were landed, and days that have since been merged."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import replace
-from math import ceil
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hubloom.functions.json_text import map_literal
-from hubloom.operators.constraints import require_none
 from hubloom.operators.rows import union_all
-from hubloom.runtime import in_parallel, materialize, session_with
+from hubloom.runtime import materialize, session_with
 from hubloom.schema import TEXT
 from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.tables import empty_table
-from hubloom.streaming.landing import EXACT_NAMES, ORIGIN_SCHEMA, QUARANTINE, folder_of
+from hubloom.streaming.landing import EXACT_NAMES, ORIGIN_SCHEMA, QUARANTINE
 from hubloom.streaming.messages import SOURCE_FIELD
 
-ROWS_PER_MERGED_FILE = 4_000_000
-
-_DAY = ["source", "sent_date"]
-
 
 class LandingZone:
     """The output of a :class:`LandingJob`.
 
-    Merging never deletes. It writes new files, checks them, and commits a note that they stand for
-    the batches so far; readers then ignore the old files, and :meth:`retired_folders` lists those
-    for the storage's own clean-up.
+    Attributes:
+        landed: the batches. A receipt's label is its source, and its counts are per field.
+        merged: the compactions, each named for the last batch that it stands for. A receipt's
+            counts are per day folder.
+        exact: a session that tells column names apart by case.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._exact = session_with(spark, EXACT_NAMES)
-        self._landed = IncrementStore(spark, root)
-        self._merged = IncrementStore(spark, f"{self._landed.root}/_merged")
+        self.landed = IncrementStore(spark, root)
+        self.merged = IncrementStore(spark, f"{self.landed.root}/_merged")
+        self.exact = session_with(spark, EXACT_NAMES)
 
     def columns(self) -> dict[str, list[str]]:
         """The payload columns of each source: the union over all its batches."""
         names: dict[str, set[str]] = {}
-        for receipt in self._landed.receipts():
-            if receipt.label is not None:
-                names.setdefault(receipt.label, set()).update(receipt.counts)
+        for batch in self._batches():
+            names.setdefault(batch.label, set()).update(batch.counts)
         return {source: sorted(found) for source, found in sorted(names.items())}
 
     def read(self, source: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A source's rows: ``_source`` and the payload ``columns``, by default all.
 
-        A column that a file lacks is null. The result belongs to a case-sensitive session.
+        A column that a file lacks is null. The result belongs to the session :attr:`exact`.
         """
         names = self.columns().get(source, []) if columns is None else columns
-        return _scan(self._exact, self._live_folders(source), names)
+        return scan(self.exact, self._live_folders(source), names)
 
     def origins(self) -> DataFrame:
         """The source, partition, offset, time and flush of every landed message."""
-        return self._all_sources(lambda landed: _by_position(landed).drop("values"))
+        return self._all_sources(lambda landed: by_position(landed).drop("values"))
 
     def field_values(self) -> DataFrame:
         """All landed values that are not null, one row per message and field."""
         return self._all_sources(_long_form)
 
-    def _all_sources(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Bring all sources to one shape in the caller's session.
-
-        That session may be unable to read names that differ only in case, so a source with such
-        names is reshaped in the case-sensitive one and handed over as a table.
-        """
-        parts = [reshape(_scan(self.spark, [], []))]
-        for source, names in self.columns().items():
-            if _clash_in_case([SOURCE_FIELD, *names]):
-                parts.append(materialize(reshape(self.read(source)), "landed", self.spark))
-            else:
-                parts.append(reshape(_scan(self.spark, self._live_folders(source), names)))
-        return union_all(parts)
-
     def quarantined(self) -> DataFrame:
         """The messages that were no JSON object."""
-        return QUARANTINE.read(self._landed)
-
-    def compact(self, rows_per_file: int = ROWS_PER_MERGED_FILE) -> DataFrame:
-        """Merge the days that have new batches, together with what was merged for them before.
+        return QUARANTINE.read(self.landed)
 
-        A stop before the final commit leaves the zone as it was.
+    def unmerged_batches(self) -> list[Receipt]:
+        """Each source's part of the batches after the last compaction."""
+        merged_up_to = max(self.merged.increments(), default="")
+        return [batch for batch in self._batches() if batch.increment > merged_up_to]
 
-        Returns:
-            Per merged ``source`` and ``sent_date``: ``row_count`` and ``value_count`` of the new
-            files, ``files_before`` and ``files_after``.
-        """
-        batches = self._unmerged_batches()
-        generation = max((receipt.increment for receipt in batches), default="")
-        inputs = self._folders_to_merge(batches)
-        before = self._census(inputs)
-        days = before.collect()
-
-        def merge(source: str) -> Receipt:
-            own_days = [day for day in days if day.source == source]
-            return self._merge(source, inputs[source], own_days, generation, rows_per_file)
-
-        receipts = in_parallel(self.spark, merge, inputs)
-        after = self._census({r.label: [self._merged.location(r.table, generation)] for r in receipts})
-        compared = after.withColumnRenamed("files", "files_after").join(
-            before.withColumnRenamed("files", "files_before"),
-            [*_DAY, "row_count", "value_count"],
-            "full",
-        )
-        changed = compared.where("files_before IS NULL OR files_after IS NULL")
-        require_none(changed, "the merged files differ from the landed ones")
-        if receipts:
-            self._merged.commit(generation, receipts)
-        return compared.select(*_DAY, "row_count", "value_count", "files_before", "files_after")
+    def merged_days(self, source: str) -> dict[str, str]:
+        """The newest merged folder of each of a source's dates."""
+        merges = (receipt for receipt in self.merged.receipts() if receipt.label == source)
+        folders = (folder for merge in merges for folder in self._day_folders(merge))
+        return {folder.rpartition("=")[2]: folder for folder in folders}
 
     def retired_folders(self) -> list[str]:
         """The folders that merged files have replaced and that no reader needs any more."""
-        landed = [r for r in self._landed.receipts() if r.label is not None]
-        folders = {self._landed.location(r.table, r.increment) for r in landed}
-        folders |= {self._day_folder(r, day) for r in self._merged.receipts() for day in r.counts}
+        folders = {self.landed.location(batch.table, batch.increment) for batch in self._batches()}
+        folders.update(*map(self._day_folders, self.merged.receipts()))
         return sorted(folders.difference(*map(self._live_folders, self.columns())))
 
-    def _unmerged_batches(self) -> list[Receipt]:
-        merged_up_to = max(self._merged.increments(), default="")
-        landed = self._landed.receipts()
-        return [r for r in landed if r.label is not None and r.increment > merged_up_to]
+    def _batches(self) -> list[Receipt]:
+        return [receipt for receipt in self.landed.receipts() if receipt.label is not None]
 
-    def _day_folder(self, receipt: Receipt, day: str) -> str:
-        return f"{self._merged.location(receipt.table, receipt.increment)}/{day}"
-
-    def _merged_days(self, source: str) -> dict[str, str]:
-        """The newest merged folder of each of a source's dates."""
-        receipts = (receipt for receipt in self._merged.receipts() if receipt.label == source)
-        return {day.partition("=")[2]: self._day_folder(r, day) for r in receipts for day in r.counts}
+    def _day_folders(self, merge: Receipt) -> list[str]:
+        parent = self.merged.location(merge.table, merge.increment)
+        return [f"{parent}/{day}" for day in merge.counts]
 
     def _live_folders(self, source: str) -> list[str]:
-        batches = (receipt for receipt in self._unmerged_batches() if receipt.label == source)
-        fresh = [self._landed.location(receipt.table, receipt.increment) for receipt in batches]
-        return [*self._merged_days(source).values(), *fresh]
-
-    def _folders_to_merge(self, batches: Iterable[Receipt]) -> dict[str, list[str]]:
-        folders: dict[str, list[str]] = {}
-        for receipt in batches:
-            location = self._landed.location(receipt.table, receipt.increment)
-            folders.setdefault(receipt.label, []).append(location)
-        for source, paths in folders.items():
-            if merged := self._merged_days(source):
-                dates = _scan(self._exact, paths, []).agg(F.collect_set(_sent_date())).first()[0]
-                paths += [merged[date] for date in dates if date in merged]
-        return folders
-
-    def _census(self, folders: Mapping[str, list[str]]) -> DataFrame:
-        """The rows, values and files of each source and day in the given folders."""
-        columns = self.columns()
-        scans = [_scan(self._exact, paths, columns[source]) for source, paths in folders.items()]
-        messages = union_all(
-            _by_position(scan).selectExpr(
-                "source",
-                "date(sent_ts) AS sent_date",
-                "size(array_compact(values)) AS value_count",
-                "input_file_name() AS file",
-            )
-            for scan in scans or [_scan(self._exact, [], [])]
-        )
-        counts = messages.groupBy(*_DAY).agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("sum(value_count) AS value_count"),
-            F.expr("count(DISTINCT file) AS files"),
-        )
-        return materialize(counts, "census", self.spark)
-
-    def _merge(
-        self, source: str, folders: list[str], days: list[Row], generation: str, rows_per_file: int
-    ) -> Receipt:
-        """Spread each day over as many files as its size calls for, and never more than it had."""
-        rows = _scan(self._exact, folders, self.columns()[source])
-        day_column = "sent_date"
-        while day_column in rows.columns:
-            day_column += "_"
-        files = {str(d.sent_date): min(ceil(d.row_count / rows_per_file), d.files) for d in days}
-        files_by_day = map_literal(files, "map<string,int>")
-        file_no = F.pmod(F.hash(SOURCE_FIELD), files_by_day[F.col(day_column)])
-        receipt = Receipt(generation, folder_of(source), sum(day.row_count for day in days))
-        (
-            rows.withColumn(day_column, _sent_date())
-            .repartition(sum(files.values()), day_column, file_no)
-            .write.partitionBy(day_column)
-            .option("partitionOverwriteMode", "static")
-            .mode("overwrite")
-            .parquet(self._merged.location(receipt.table, generation))
-        )
-        rows_by_folder = {f"{day_column}={day.sent_date}": day.row_count for day in days}
-        return replace(receipt, label=source, counts=rows_by_folder)
-
-
-def _clash_in_case(names: Sequence[str]) -> bool:
-    return len({name.lower() for name in names}) < len(names)
+        batches = (batch for batch in self.unmerged_batches() if batch.label == source)
+        fresh = (self.landed.location(batch.table, batch.increment) for batch in batches)
+        return [*self.merged_days(source).values(), *fresh]
 
+    def _all_sources(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring all sources to one shape in the caller's session.
 
-def _sent_date() -> Column:
-    return F.expr(f"string(date({SOURCE_FIELD}.sent_ts))")
+        That session may be unable to read names that differ only in case, so a source with such
+        names is reshaped in the case-sensitive one and handed over as a table.
+        """
+        parts = [reshape(scan(self.spark, [], []))]
+        for source, names in self.columns().items():
+            if _clash_in_case([SOURCE_FIELD, *names]):
+                parts.append(materialize(reshape(self.read(source)), "landed", self.spark))
+            else:
+                parts.append(reshape(scan(self.spark, self._live_folders(source), names)))
+        return union_all(parts)
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) -> DataFrame:
+def scan(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``_source`` and the named payload columns of the landed or merged files in some folders."""
     payload = (T.StructField(name, TEXT) for name in names)
     schema = T.StructType([T.StructField(SOURCE_FIELD, ORIGIN_SCHEMA), *payload])
     if not folders:
@@ -207,17 +111,21 @@ def _scan(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) ->
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
-def _by_position(landed: DataFrame) -> DataFrame:
+def by_position(landed: DataFrame) -> DataFrame:
     """The origin's columns and the payload as the array ``values``, free of awkward names."""
     slots = [f"_{index}" for index in range(len(landed.columns) - 1)]
     values = f"CAST(array({', '.join(slots)}) AS array<string>) AS values"
     return landed.toDF("origin", *slots).selectExpr("origin.*", values)
 
 
+def _clash_in_case(names: Sequence[str]) -> bool:
+    return len({name.lower() for name in names}) < len(names)
+
+
 def _long_form(landed: DataFrame) -> DataFrame:
     names = F.lit(landed.columns[1:]).cast("array<string>")
     return (
-        _by_position(landed)
+        by_position(landed)
         .selectExpr("*", "posexplode(values) AS (position, field_value)")
         .where("field_value IS NOT NULL")
         .withColumn("field_name", names[F.col("position")])

@@ -48,25 +48,33 @@ def _new_relationships(link: Link, run: "Run") -> DataFrame:
         keys = without_nulls(source, columns).select(*columns).distinct()
         delivered = expressions.with_own_hash(keys, link)
     else:
-        delivered = expressions.first_delivered(source, link)
+        delivered = expressions.first_per_hash(source, link)
     fresh = unseen(delivered, run.comparable(link.name), [link.hash_column])
     return expressions.with_link_columns(fresh, link)
 
 
 def _delivered_versions(satellite: Satellite, run: "Run") -> DataFrame:
-    rows = expressions.first_delivered(run.sources[satellite.source], satellite)
-    rows = rows.withColumn("hash_diff", expressions.diff_hash(rows, satellite.diff_columns))
-    if satellite.versioning is not Versioning.DELIVERIES:
-        stored = (
-            run.comparable(satellite.name)
-            .groupBy(satellite.hash_column)
-            .agg(F.expr("max_by(hash_diff, load_dts) AS _open_diff"), F.expr("count(*) AS _stored"))
-        )
-        rows = rows.join(stored, satellite.hash_column, "left").withColumns(
-            {
-                KNOWN: F.expr("_open_diff IS NOT NULL"),
-                UNCHANGED: F.expr("hash_diff <=> _open_diff"),
-                "version_no": F.expr("coalesce(_stored, 0) + 1"),
-            }
-        )
+    source = run.sources[satellite.source]
+    if satellite.versioning is Versioning.DELIVERIES:
+        delivered = expressions.first_per_business_key(source, satellite)
+        rows = expressions.with_hash_diff(delivered, satellite)
+    else:
+        delivered = expressions.first_per_hash(source, satellite)
+        rows = _compared(expressions.with_hash_diff(delivered, satellite), satellite, run)
     return expressions.with_attributes(rows, satellite.attributes)
+
+
+def _compared(delivered: DataFrame, satellite: Satellite, run: "Run") -> DataFrame:
+    """Flag each row by its key's newest stored version, and give it the next ``version_no``."""
+    stored = (
+        run.comparable(satellite.name)
+        .groupBy(satellite.hash_column)
+        .agg(F.expr("max_by(hash_diff, load_dts) AS _open_diff"), F.expr("count(*) AS _stored"))
+    )
+    return delivered.join(stored, satellite.hash_column, "left").withColumns(
+        {
+            KNOWN: F.expr("_open_diff IS NOT NULL"),
+            UNCHANGED: F.expr("hash_diff <=> _open_diff"),
+            "version_no": F.expr("coalesce(_stored, 0) + 1"),
+        }
+    )

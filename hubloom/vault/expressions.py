@@ -72,6 +72,11 @@ def with_own_hash(rows: DataFrame, table: Link | Satellite) -> DataFrame:
     return rows.withColumn(table.hash_column, key_hash(rows, table.key))
 
 
+def with_hash_diff(rows: DataFrame, satellite: Satellite) -> DataFrame:
+    """Add a satellite's ``hash_diff`` to rows of its source."""
+    return rows.withColumn("hash_diff", diff_hash(rows, satellite.diff_columns))
+
+
 def with_link_columns(rows: DataFrame, link: Link) -> DataFrame:
     """Add a link's hub keys and attributes. Hashing the keys spares a lookup in each hub."""
     hub_keys = {
@@ -81,23 +86,34 @@ def with_link_columns(rows: DataFrame, link: Link) -> DataFrame:
     return with_attributes(rows.withColumns(hub_keys), link.attributes)
 
 
-def first_delivered(
-    source: DataFrame, table: Link | Satellite, *, per: Sequence[str] = (), by: Sequence[str] = ()
-) -> DataFrame:
-    """One source row per key, with the table's hash key added.
-
-    The lowest ``load_id`` wins. Without that column the smallest values do, so that the choice
-    never depends on partitioning.
+def precedence(source: DataFrame, table: Link | Satellite) -> list[str]:
+    """The columns whose lowest values decide among a load's rows of one key.
 
-    Args:
-        per: further columns that tell keys apart.
-        by: columns whose lowest values win before ``load_id`` is considered.
+    That is ``load_id``. Without it the smallest values win, so that the choice never depends on
+    partitioning.
     """
     if LOAD_ID.name in source.columns:
-        precedence = [LOAD_ID.name]
-    else:
-        copied = [column.source_column for column in table.attributes if column.source_column]
-        compared = table.compared if isinstance(table, Satellite) else ()
-        precedence = [*copied, *compared, table.hash_column]
+        return [LOAD_ID.name]
+    copied = [column.source_column for column in table.attributes if column.source_column]
+    compared = table.compared if isinstance(table, Satellite) else ()
+    return [*copied, *compared, *key_columns(table.key)]
+
+
+def first_per_hash(source: DataFrame, table: Link | Satellite, *earlier: str) -> DataFrame:
+    """One source row per hash key, partitioned by it, so that a join on it needs no new shuffle.
+
+    The lowest values of the ``earlier`` columns win before the :func:`precedence` is asked.
+    """
     keyed = with_own_hash(without_nulls(source, key_columns(table.key)), table)
-    return first_per_key(keyed, [table.hash_column, *per], [*by, *precedence])
+    return first_per_key(keyed, [table.hash_column], [*earlier, *precedence(source, table)])
+
+
+def first_per_business_key(source: DataFrame, table: Satellite, *per: str) -> DataFrame:
+    """One source row per key and value of ``per``, hashed only after the shuffle, which is smaller.
+
+    The key is sorted from its last part, since an event's time comes last and has the fewest ties.
+    """
+    columns = key_columns(table.key)
+    rows = without_nulls(source, columns)
+    first = first_per_key(rows, [*reversed(columns), *per], precedence(source, table))
+    return with_own_hash(first, table)

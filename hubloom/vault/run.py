@@ -120,7 +120,7 @@ class Run:
         pending = [table for table in wanted.tables if table.name not in self._written]
         # Chains of computed tables take longest, so they and their inputs go first.
         awaited = {name for table in pending for name in inputs_of(table)}
-        pending.sort(key=lambda table: table.name not in awaited)
+        pending.sort(key=lambda table: table.name not in awaited and not inputs_of(table))
         needs = {table.name: inputs_of(table) for table in pending}
         in_dependency_order(self._store.spark, self._write_or_resume, needs)
 

@@ -68,13 +68,13 @@ class VirtualVault(VaultReader):
             keys = _first_seen(without_nulls(source, columns), columns)
             first = expressions.with_own_hash(keys, link)
         else:
-            first = expressions.first_delivered(source, link, by=["load_dts"])
+            first = expressions.first_per_hash(source, link, "load_dts")
         return expressions.with_link_columns(first, link)
 
     def _satellite(self, satellite: Satellite) -> DataFrame:
         source = self._sources[satellite.source]
-        rows = expressions.first_delivered(source, satellite, per=["load_dts"])
-        rows = rows.withColumn("hash_diff", expressions.diff_hash(rows, satellite.diff_columns))
+        rows = expressions.first_per_business_key(source, satellite, "load_dts")
+        rows = expressions.with_hash_diff(rows, satellite)
         if satellite.versioning is not Versioning.DELIVERIES:
             key = satellite.hash_column
             rows = version_starts(rows, [key], "load_dts", ["hash_diff"]).withColumn(

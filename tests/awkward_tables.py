@@ -43,7 +43,7 @@ _BANNERS = [*range(1, 15), 2**40]
 _CAMPAIGNS = [1, 1, 2, 3, 4, 5, -6]
 _TEXTS = ["сайт", "сайт", "Сайт", "сайт ", "", 'a;"b"', "x||y", "🙂", None]
 _SEGMENTS = ["семьи", "семьи", "студенты", "", None]
-_DATES = [date(2025, 9, 1), date(2025, 9, 13), date(2025, 9, 23), date(2025, 10, 3), date(2026, 1, 1)]
+_DATES = [date(2025, 9, 1), *(load.date() for load in LOADS), date(2026, 1, 1)]
 _BUDGETS = ["0.00", "0.01", "100.00", "100.00", "1234.56", "-7.00", "9999999999.99"]
 _UNREADABLE = ["soon", "1,5", "1e3", "31.02.2025", "2025-02-30", "9" * 20, "я" * 101, "NA", "", " "]
 
@@ -125,7 +125,8 @@ def _spelled(rng: random.Random, feed: Feed, value) -> str:
         return rng.choice(["", "NA", "null", "#N/A N/A"])
     if isinstance(value, datetime):
         moscow, behind = value + timedelta(hours=3), value - timedelta(hours=4, minutes=30)
-        return rng.choice([f"{value}", f" {value.isoformat()}Z", f"{moscow}+03:00 ", f"{behind}-04:30"])
+        zoned = [f" {value.isoformat()}Z", f"{moscow}+03:00 ", f"{behind}-04:30"]
+        return rng.choice([f"{value}", *zoned])
     if isinstance(value, date) and feed is CAMPAIGNS:
         return rng.choice([f"{value:%d.%m.%Y}", f"{value.day}.{value.month}.{value.year}"])
     if isinstance(value, int):
@@ -155,7 +156,7 @@ def _file(rng: random.Random, feed: Feed, flaw: str | None) -> list[str]:
             row[rng.randrange(len(order))] = rng.choice(_UNREADABLE)
     lines = [";".join(_cell(rng, text) for text in row) for row in [names, *rows]]
     lines.insert(rng.randint(1, len(lines)), "")
-    return [rng.choice(["", "﻿"]) + lines[0], *lines[1:]]
+    return [rng.choice(["", "\ufeff"]) + lines[0], *lines[1:]]
 
 
 def _lines(rng: random.Random) -> list[tuple]:

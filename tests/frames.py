@@ -1,6 +1,7 @@
-"""Building small DataFrames."""
+"""Building small DataFrames and folders of files."""
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,3 +20,11 @@ def evaluate(spark: SparkSession, function, schema: str, rows: Iterable[tuple])
     """Apply a column function to all columns of each row, keeping the rows' order."""
     table = frame(spark, schema, rows)
     return [row[0] for row in table.select(function(*(table[c] for c in table.columns))).collect()]
+
+
+def deliver(root: Path, files: dict[str, str]) -> str:
+    """Write text files by their paths under ``root``, and return that folder."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)

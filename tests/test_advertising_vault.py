@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
-from hubloom.advertising.model import advertising_model
+from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
 from hubloom.functions.times import instant
 from hubloom.marts.restatements import CampaignLedger
-from hubloom.plans.vault_loads import catch_up, cleansed_sources
+from hubloom.plans.vault_loads import catch_up, cleansed_sources, quality_report
 from hubloom.sources.loads import one_load, rows_of_load
 from hubloom.vault import RunOrderError, Vault
+from hubloom.vault.checks import newest_run_checks
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_rows
 
@@ -96,7 +97,7 @@ def test_rows_after_each_run(vault):
         "sat_eff_banner_campaign": (4, 8),
         "bsat_show_metrics": (4, 5),
     }
-    expected = [(name, *run) for name, sizes in totals.items() for run in zip((FIRST, SECOND), sizes)]
+    expected = [(name, *run) for name in totals for run in zip((FIRST, SECOND), totals[name])]
     assert_rows(vault.load_log().select("table_name", "load_dts", "total_rows"), expected)
 
 
@@ -132,11 +133,28 @@ def test_a_run_reads_no_stored_link_of_other_days(spark, staged, vault):
     next_day = F.expr("show_ts + INTERVAL 1 DAY")
     sources["fct_banners_show"] = sources["fct_banners_show"].withColumn("show_ts", next_day)
     run = vault.begin(sources, datetime(2025, 2, 5))
-    run.write(["hub_geo"])
     assert run.comparable("lnk_show").inputFiles() == []
     assert run.comparable("lnk_install").inputFiles() != []
 
 
+def test_the_checks_after_a_run_equal_those_of_the_whole_vault(vault):
+    assert_rows(quality_report(vault).drop("verdict"), newest_run_checks(vault, ORPHAN_CHECKS))
+
+
+def test_only_a_snapshot_of_users_can_delete_them_even_an_unusable_one(spark, tmp_path):
+    third = datetime(2025, 2, 6, 3)
+    staged = write_tables(
+        tmp_path,
+        cd_user=[(1, FIRST, 7, None, None, None, None), (2, third, *[None] * 5)],
+        installs=[(1, SECOND, 7, at(10), "banner")],
+    )
+    model = advertising_model(extended=True).only("sat_user_presence", "lnk_install")
+    vault = catch_up(Vault(spark, str(tmp_path / "vault"), model), staged, check=False)
+    assert vault.runs() == [FIRST, SECOND, third]
+    changes = vault.table("sat_user_presence").select("load_dts", "change_type")
+    assert_rows(changes, [(FIRST, "created"), (third, "deleted")])
+
+
 def test_the_ledger_restates_a_day_once(spark, staged, tmp_path):
     ledger, shows = CampaignLedger(spark, str(tmp_path)), Facts(spark, staged).shows
     for load_ts in (FIRST, SECOND, SECOND):

@@ -14,7 +14,7 @@ from tests.frames import frame
 
 @pytest.fixture
 def rows(spark):
-    values = [(1, "x", None), (1, None, "x"), (2, "", ""), (2, "", ""), (None, "a", "b"), (3, "", "")]
+    values = [(1, "x", None), (1, None, "x"), *[(2, "", "")] * 2, (None, "a", "b"), (3, "", "")]
     return frame(spark, "id int, a string, b string", values)
 
 
@@ -40,7 +40,8 @@ def test_a_null_key_passes_as_a_foreign_key_but_is_an_orphan(rows):
         constraints.check_foreign_key(relationship, enforce=True)
 
     both = {"some": relationship, "none": relationship._replace(child=rows.limit(0))}
-    assert_rows(constraints.count_orphans(both), [("some", 6, 4, 2, True), ("none", 0, 0, 0, False)])
+    counts = constraints.count_orphans(both)
+    assert_rows(counts, [("some", 6, 4, 2, True), ("none", 0, 0, 0, False)])
 
 
 @pytest.mark.parametrize("fields", [{"User_id": "one"}, {"segment": "я" * 21}])

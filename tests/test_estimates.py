@@ -32,7 +32,8 @@ def near(exact: int):
 
 def test_rolling_reach(spark, tables):
     users = defaultdict(lambda: defaultdict(set))
-    for campaign, day, user in fetch(tables, "SELECT campaign_id, show_ts::DATE, user_id FROM shows"):
+    shown = fetch(tables, "SELECT campaign_id, show_ts::DATE, user_id FROM shows")
+    for campaign, day, user in shown:
         users[campaign][day].add(user)
         users[None][day].add(user)
 
@@ -76,7 +77,8 @@ def test_heavy_keys(spark, tables):
 def test_column_profile(spark, tables):
     profiles = [
         f"""SELECT '{feed.table}', load_ts, '{f.name}', count(*), count(*) - count({f.name}),
-                   {f"max(length({f.name}))" if f.parse is None else "NULL"}, count(DISTINCT {f.name})
+                   {f"max(length({f.name}))" if f.parse is None else "NULL"},
+                   count(DISTINCT {f.name})
             FROM {feed.table} GROUP BY load_ts"""
         for feed in FEEDS
         for f in feed.fields

@@ -34,7 +34,11 @@ def read(spark, function, cases: dict) -> dict:
         ("a int, b timestamp_ntz", (7, datetime(2025, 2, 1, 10)), "7||2025-02-01 10:00:00+00"),
         ("a timestamp_ntz", (datetime(2025, 2, 1, 0, 0, 0, 120_000),), "2025-02-01 00:00:00.12+00"),
         ("a timestamp_ntz", (IN_DAYLIGHT_GAP,), "2025-03-09 02:30:00+00"),
-        ("a timestamp", (datetime(2025, 11, 2, 6, 30, tzinfo=timezone.utc),), "2025-11-02 06:30:00+00"),
+        (
+            "a timestamp",
+            (datetime(2025, 11, 2, 6, 30, tzinfo=timezone.utc),),
+            "2025-11-02 06:30:00+00",
+        ),
         ("a decimal(12,2), b date", (Decimal("100.00"), date(2025, 2, 1)), "100.00||2025-02-01"),
         ("a string, b string", (" Москва", "a||b"), " Москва||a||b"),
     ],
@@ -48,7 +52,8 @@ def test_values_are_hashed_in_their_canonical_spelling(spark, schema, row, text)
 def test_a_null_part_voids_a_key_and_is_empty_in_a_diff(spark):
     rows = frame(spark, "a string, b date", [("x", None)])
     keys = key_hash(rows, ("a", "b")), key_hash(rows, (Constant("c"), "a"))
-    assert tuple(rows.select(*keys, diff_hash(rows, "ab")).first()) == (None, md5("c||x"), md5("x||"))
+    hashes = rows.select(*keys, diff_hash(rows, "ab")).first()
+    assert tuple(hashes) == (None, md5("c||x"), md5("x||"))
 
 
 def test_integers(spark):
@@ -128,7 +133,8 @@ def test_stray_quotes_and_huge_fields_are_read(spark):
 
 def test_only_one_complete_strict_value_is_json(spark):
     # The broken messages are made up for the test.
-    broken = ['{"a":1} x', '{"a":1},{}', '{"a":', "{'a':1}", '{"a":NaN}', '{"a":01}', "", '1],"b":[2']
+    broken = ['{"a":1} x', '{"a":1},{}', '1],"b":[2', '{"a":', ""]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}']
     cases = dict.fromkeys(broken, False) | dict.fromkeys(["null", ' {"a": [1]}\n', '""', "5"], True)
     assert read(spark, json_text.is_json, cases) == cases
 
@@ -156,17 +162,28 @@ def test_status_and_total_budget(spark):
     statuses = evaluate(spark, campaigns.campaign_status, "a date, b date, c date", rows)
     assert statuses == ["draft", "active", "active", "completed"]
 
-    rows = [(Decimal("10.50"), first, last), (Decimal(1), last, first), (Decimal(10**9), first, date.max)]
+    rows = [
+        (Decimal("10.50"), first, last),
+        (Decimal(1), last, first),
+        (Decimal(10**9), first, date.max),
+    ]
     totals = evaluate(spark, campaigns.total_budget, "a decimal(12,2), b date, c date", rows)
     assert totals == [Decimal("472.50"), Decimal(-43), None]
 
 
 def test_prices_are_rounded_once_and_null_when_too_large(spark):
-    rows = [(Decimal(1000), 3), (Decimal("0.01"), 20_000), (Decimal(5), 0), (Decimal(10**6), 1), (None, 0)]
+    rows = [
+        (Decimal(1000), 3),
+        (Decimal("0.01"), 20_000),
+        (Decimal(5), 0),
+        (Decimal(10**6), 1),
+        (None, 0),
+    ]
     schema = "budget decimal(12,2), n bigint"
     assert evaluate(spark, campaigns.cpm, schema, rows) == [
         *map(Decimal, ["333333.333333", "0.0005", "0"]),
         *[None, None],
     ]
-    assert evaluate(spark, campaigns.cpc, schema, rows[:2]) == [Decimal("333.333333"), Decimal("1e-6")]
+    per_click = evaluate(spark, campaigns.cpc, schema, rows[:2])
+    assert per_click == [Decimal("333.333333"), Decimal("1e-6")]
     assert evaluate(spark, campaigns.ctr, "a bigint, b bigint", [(2, 3)]) == [Decimal("0.666667")]

@@ -22,7 +22,8 @@ from tests.comparison import assert_rows, assert_same_rows, connect
 from tests.frames import frame
 
 OUTCOMES = {
-    queries.click_model: "SELECT load_id, clicked FROM impression_rows WHERE show_ts >= '2025-09-26'",
+    queries.click_model: """
+        SELECT load_id, clicked FROM impression_rows WHERE show_ts >= '2025-09-26'""",
     queries.install_model: """
         SELECT load_id, EXISTS (
             FROM installs i WHERE i.user_id = c.user_id
@@ -45,7 +46,8 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 def test_a_model_ranks_and_matches_the_held_out_outcomes(spark, data_root, model):
     tables = str(data_root / "sf0.01")
     scored = model(spark, tables).toArrow()
-    assert_same_rows(scored.select([0, 1]), connect(tables), f"WITH {IMPRESSIONS} {OUTCOMES[model]}")
+    truth = f"WITH {IMPRESSIONS} {OUTCOMES[model]}"
+    assert_same_rows(scored.select([0, 1]), connect(tables), truth)
     outcomes, scores = scored[1].to_pandas(), scored[2].to_pandas()
     assert scores.between(0, 1).all()
     assert area_under_roc(outcomes, scores) >= 0.6
@@ -81,7 +83,8 @@ def test_a_classifier_copes_with_one_outcome_and_unseen_values(spark, tmp_path):
     past = frame(spark, schema, [(n, "red", False) for n in range(20)])
     later = frame(spark, schema, [(1, "red", False), (2, "unseen", True), (3, None, True)])
     model = Classifier(["colour"], "won", "chance", shrinkage=1.0, hash_size=64)
-    red, unseen, null = (row.chance for row in sorted(model.backtest(past, later, "id", str(tmp_path)).collect()))
+    scored = model.backtest(past, later, "id", str(tmp_path))
+    red, unseen, null = (row.chance for row in sorted(scored.collect()))
     assert 0 < red < unseen == null < 1
     assert json.loads((tmp_path / "accuracy.json").read_text())["area_under_roc"] == 1
 
@@ -93,7 +96,8 @@ def test_audiences_are_compact(spark, data_root):
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.4 * spread
 
 
 def test_audience_counts_ignore_repeats(spark, awkward_dir):
@@ -162,15 +166,18 @@ def test_recommended_banners_are_running_and_unseen(spark, awkward_dir):
     found = queries.banner_recommendations(spark, awkward_dir).collect()
     seen = set(facts.shows.select("user_id", "banner_id").collect())
     today = LOADS[-1].date()
-    running = {c.campaign_id for c in facts.campaigns.collect() if c.start_date <= today <= c.end_date}
+    campaigns = facts.campaigns.collect()
+    running = {c.campaign_id for c in campaigns if c.start_date <= today <= c.end_date}
     assert found
     assert all(r.campaign_id in running and (r.user_id, r.banner_id) not in seen for r in found)
 
 
 def test_no_other_split_of_the_budget_wins_more(spark):
     now, rates = np.array([100, 200, 400]), np.array([3.0, 4.0, 5.0])
-    rows = [(n, True, Decimal(int(now[n])), rates[n]) for n in range(3)] + [(3, False, Decimal(0), 9.0)]
-    schema = "campaign_id long, is_adjustable boolean, daily_budget decimal(15,2), daily_installs double"
+    rows = [(n, True, Decimal(int(now[n])), rates[n]) for n in range(3)]
+    rows.append((3, False, Decimal(0), 9.0))
+    schema = """campaign_id long, is_adjustable boolean, daily_budget decimal(15,2),
+                daily_installs double"""
     *plan, fixed = sorted(budgets.reallocate(frame(spark, schema, rows)).collect())
 
     splits = np.array([(a, b, 700 - a - b) for a in range(50, 201) for b in range(100, 401)])

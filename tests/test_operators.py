@@ -26,8 +26,16 @@ def events(seed: int, count: int = 150) -> list[tuple]:
     return [(n, rng.choice([1, 1, 1, 2, 3]), rng.choice(times)) for n in range(count)]
 
 
+@pytest.fixture(params=["all", "hot", "none"])
+def sliced_keys(request, spark) -> HotKeys | None:
+    """The keys to slice: all of them, the dominant user alone, or none."""
+    if request.param == "hot":
+        return HotKeys.measure(frame(spark, EVENTS, events(0)).where("user = 1"), "user")
+    return HotKeys(("user",), {}) if request.param == "none" else None
+
+
 @pytest.mark.parametrize("following", [False, True])
-def test_aggregates_over_the_events_on_one_side(spark, following):
+def test_aggregates_over_the_events_on_one_side(spark, following, sliced_keys):
     probes, others = events(1) + [(-1, 99, datetime(2025, 1, 1))], events(2)
     found = timeline.aggregate_events(
         frame(spark, EVENTS, probes),
@@ -37,6 +45,7 @@ def test_aggregates_over_the_events_on_one_side(spark, following):
         event_time="at",
         measures={"total": (F.sum, F.col("id")), "least": (F.min, F.col("id"))},
         following=following,
+        hot_keys=sliced_keys,
     )
     expected = []
     for number, user, at in probes:
@@ -104,7 +113,8 @@ def test_a_hot_key_is_joined_whole_by_many_tasks(spark):
     joined = hot_keys.join(facts, lookup, spread_by="id", how="left")
 
     assert len(hot_keys.shards) == 1
-    assert_rows(joined, map(tuple, facts.join(lookup, "key", "left").select(joined.columns).collect()))
+    plain = facts.join(lookup, "key", "left").select(joined.columns)
+    assert_rows(joined, map(tuple, plain.collect()))
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1_500
 
 
@@ -116,6 +126,14 @@ def test_a_large_lookup_is_not_broadcast(spark):
         assert joined.count() == 5
 
 
+def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
+    rows = spark.range(-10_000, 10_000).selectExpr("id * 900000000000000 AS key")
+    members = rows.where("key % 7 = 0")
+    kept = set(skew.possibly_among(rows, members, "key").collect())
+    assert set(members.collect()) <= kept
+    assert len(kept) < members.count() * 1.01
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*itertools.pairwise(chain), *((100, leaf) for leaf in range(101, 120)), (-1, -1)]
@@ -131,7 +149,8 @@ def test_both_ways_of_solving_a_chain_agree(spark):
     inverse = np.linalg.inv(np.eye(3) - chances)
     expected = [(a, b, float(inverse[a, b])) for a in range(3) for b in range(3)]
     for dense_states in (3, 2):
-        assert_rows(graphs.expected_visits(spark.range(3).toDF("state"), steps, dense_states), expected)
+        states = spark.range(3).toDF("state")
+        assert_rows(graphs.expected_visits(states, steps, dense_states), expected)
 
 
 def test_intersections_across_blocks_and_tiles(spark, monkeypatch):
@@ -142,5 +161,6 @@ def test_intersections_across_blocks_and_tiles(spark, monkeypatch):
     members = {name: {m for m, s in rows if s == name} for _, name in rows}
     pairs = itertools.combinations_with_replacement(sorted(members), 2)
     expected = [(a, b, len(shared)) for a, b in pairs if (shared := members[a] & members[b])]
-    found = overlaps.intersection_sizes(frame(spark, "member int, name int", rows), "member", "name")
+    memberships = frame(spark, "member int, name int", rows)
+    found = overlaps.intersection_sizes(memberships, "member", "name")
     assert_rows(found, expected)

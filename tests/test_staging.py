@@ -2,28 +2,22 @@
 
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
-from hubloom.advertising.feeds import CAMPAIGNS, USERS
-from hubloom.cli import main
+from hubloom.advertising.feeds import BANNERS, CAMPAIGNS, USERS
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans.staging import REJECTS_TABLE, load_staging
 from hubloom.runtime import session_with
 from hubloom.sources.deliveries import Delivery
 from hubloom.sources.tables import read_table
 from tests.comparison import assert_rows
+from tests.frames import deliver
 
 LOAD_TS = datetime(2025, 2, 2, 3)
-CAMPAIGN_FILE = "﻿campaign_id;daily_budget;start_date;end_date\r\n1;1000.005;1.2.2025;10.02.2025"
-
-
-def deliver(root: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
-    return str(root)
+CAMPAIGN_FILE = (
+    "\ufeffcampaign_id;daily_budget;start_date;end_date\r\n1;1000.005;1.2.2025;10.02.2025"
+)
 
 
 def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path):
@@ -83,23 +77,15 @@ def test_files_are_accepted_or_refused_whole(spark, tmp_path):
     assert_users_are_staged_in_file_order()
 
 
-def test_the_command_line_loads_and_queries_a_warehouse(spark, tmp_path):
-    shows = "banner_id;campaign_id;user_id;timestamp;os;geo;is_clicked\n" + "\n".join(
-        f"1;1;{user};2025-02-01T10:00:00Z;iOS;Омск;{clicked}" for user, clicked in [(7, 1), (7, 0), (8, 0)]
-    )
-    inbox = deliver(tmp_path / "in", {"CD_campaign.csv": CAMPAIGN_FILE, "Fct_banners_show.csv": shows})
-    root, answer = tmp_path / "warehouse", str(tmp_path / "answer")
-
-    def load(at: str) -> int:
-        return main(["warehouse", inbox, str(root), "--at", at], spark)
-
-    assert load("2025-02-02T06:00:00+03:00") == 0
-    stored = sorted(root.rglob("*"))
-    assert load("2025-02-02T03:00:00") == 0
-    assert load("2025-02-01T03:00:00") == 1
-    assert sorted(root.rglob("*")) == stored
+def test_quoted_fields_may_span_lines_on_request(spark, tmp_path):
+    header = "\ufeffbanner_id;creative_type;message\r\n"
+    files = {
+        "a/CD_banner.csv": header + '1;;"two\nlines; ""quoted"""\r\n2;video\r\n',
+        "b/CD_banner.csv": header + '3;still;"fits\n";surplus\r\n',
+    }
+    inbox, staging = deliver(tmp_path / "inbox", files), str(tmp_path / "staging")
+    report = load_staging(spark, inbox, staging, LOAD_TS, feeds=[BANNERS], multiline=True)
 
-    query = "SELECT cpc_calculated, ctr, :note FROM bsat_show_metrics"
-    options = ["--set", "note=it's -- fine", "--output", answer]
-    assert main(["sql", f"{root}/vault", query, *options], spark) == 0
-    assert_rows(spark.read.parquet(answer), [(Decimal("1000.01"), Decimal("0.5"), "it's -- fine")] * 2)
+    assert_rows(report.drop("feed"), [("a", "loaded", 2, 2), ("b", "rejected", 1, 0)])
+    banners = read_table(spark, staging, BANNERS.table).select(BANNERS.columns[:3])
+    assert_rows(banners, [(1, None, 'two\nlines; "quoted"'), (2, "video", None)])

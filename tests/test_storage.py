@@ -1,13 +1,17 @@
-from datetime import date
+from datetime import date, datetime
 from unittest.mock import MagicMock
 
 import pytest
 
 from hubloom import runtime
+from hubloom.advertising.feeds import INSTALLS
+from hubloom.advertising.model import advertising_model
+from hubloom.plans import transfers
 from hubloom.schema import INT, schema_of
 from hubloom.sources import files, tables
 from hubloom.sources.databases import Database
 from hubloom.sources.increments import EVENT_DAY, IncrementStore
+from hubloom.vault import Vault
 from tests.comparison import assert_rows
 from tests.frames import frame
 
@@ -45,7 +49,8 @@ def test_increments_count_once_committed_and_are_skipped_by_day(spark, tmp_path)
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     folder = runtime.scratch_folder(spark, "test")
-    shared = spark.conf.get(runtime.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(runtime.CHECKPOINT_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared)
     assert folder != runtime.scratch_folder(spark, "test")
 
@@ -76,4 +81,26 @@ def test_a_database_table_is_read_in_ranges_and_emptied_not_dropped():
 
     database.replace(rows, "shows")
     options = rows.write.format("jdbc").save.call_args.kwargs
-    assert (options["dbtable"], options["mode"], options["truncate"]) == ("shows", "overwrite", "true")
+    assert {"dbtable": "shows", "mode": "overwrite", "truncate": "true"}.items() <= options.items()
+
+
+def test_an_imported_table_gets_the_feeds_names_and_times_in_utc(spark, tmp_path):
+    database = MagicMock(Database)
+    database.read.return_value = spark.sql(
+        """SELECT 7 AS user_id, TIMESTAMP '2025-02-01 13:00:00+03:00' AS install_timestamp,
+                  'banner' AS source, 1 AS load_id, TIMESTAMP '2025-02-02 03:00:00Z' AS load_ts"""
+    )
+    transfers.import_feeds(spark, database, "staging", str(tmp_path), [INSTALLS])
+    database.read.assert_called_once_with(spark, "staging.installs")
+    expected = (1, datetime(2025, 2, 2, 3), 7, datetime(2025, 2, 1, 10), "banner")
+    stored = tables.read_table(spark, str(tmp_path), INSTALLS.table, INSTALLS.schema)
+    assert_rows(stored, [expected])
+
+
+def test_an_export_has_end_dates_and_no_helper_tables_or_columns(spark, tmp_path):
+    database = MagicMock(Database)
+    transfers.export_vault(Vault(spark, str(tmp_path), advertising_model()), database, "bi")
+    exported = {call.args[1]: call.args[0].columns for call in database.replace.call_args_list}
+    assert len(exported) == 17
+    assert "load_end_dts" in exported["bi.sat_user"]
+    assert "campaign_id" not in exported["bi.sat_show_detail"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hubloom.advertising.feeds import INSTALLS, SHOWS, USERS
+from hubloom.operators.constraints import ConstraintError
 from hubloom.sources.increments import IncrementStore
 from hubloom.sources.tables import read_table
 from hubloom.sources.topics import (
@@ -21,6 +22,7 @@ from hubloom.sources.topics import (
 from hubloom.streaming import queries, sql
 from hubloom.streaming.campaign_hours import CampaignMetricsJob
 from hubloom.streaming.click_installs import ClickInstallJob
+from hubloom.streaming.compaction import compact
 from hubloom.streaming.landing import LandingJob
 from hubloom.streaming.publishing import publish_files
 from hubloom.streaming.to_staging import stage_landed
@@ -38,7 +40,8 @@ def at(minute: int) -> datetime:
 
 
 def show(minute: int, clicked: int = 0, campaign: int = 1) -> dict:
-    ids = {"banner_id": "1", "campaign_id": str(campaign), "user_id": "7", "geo": "Омск", "os": "iOS"}
+    ids = {"banner_id": "1", "campaign_id": str(campaign), "user_id": "7"}
+    ids |= {"geo": "Омск", "os": "iOS"}
     return {"_source": SHOWS.stem, **ids, "timestamp": str(at(minute)), "is_clicked (0/1)": clicked}
 
 
@@ -77,7 +80,8 @@ def stop_at_commit(request, monkeypatch):
         raise OSError("stopped by the test")
 
     def run(job, topic):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stop:
             patch.setattr(IncrementStore, "commit", failing)
             job.drain(topic, PACING)
 
@@ -136,16 +140,16 @@ def test_compaction_survives_a_stop_and_merges_only_touched_days(spark, sender,
     zone, job = LandingZone(spark, root), LandingJob(spark, root)
     sender.send({"a": "first day"})
     job.drain(sender.send({"a": "second day"}, minute=90), PACING)
-    zone.compact()
+    compact(zone)
     job.drain(sender.send({"b": "late"}), PACING)
     values = rows_of(zone.field_values())
 
     with monkeypatch.context() as patch:
         patch.setattr(IncrementStore, "commit", lambda *_: None)
-        zone.compact()
+        compact(zone)
     assert_rows(zone.field_values(), values)
-    assert_rows(zone.compact(), [("unknown", date(2025, 9, 26), 2, 2, 2, 1)])
-    assert zone.compact().isEmpty()
+    assert_rows(compact(zone), [("unknown", date(2025, 9, 26), 2, 2, 2, 1)])
+    assert compact(zone).isEmpty()
     assert_rows(zone.field_values(), values)
 
     retired, live = zone.retired_folders(), zone.read("unknown").inputFiles()
@@ -169,6 +173,19 @@ def test_published_files_reach_staging_through_the_topic(spark, tmp_path, root):
     assert_rows(staged, [(1, 7, "a,b"), (3, 7, "a,b")])
 
 
+def test_staging_can_skip_earlier_flushes_and_refuse_faulty_ones(spark, sender, root, tmp_path):
+    for user_id in ("seven", "8"):
+        sender.send({"_source": USERS.stem, "User_id": user_id})
+        LandingJob(spark, root).drain(sender.topic, PACING)
+    zone, staging = LandingZone(spark, root), tmp_path / "staging"
+    with pytest.raises(ConstraintError, match="do not fit"):
+        stage_landed(zone, str(staging), at(0), [USERS], strict=True)
+    assert not staging.exists()
+
+    stage_landed(zone, str(staging), at(0), [USERS], first_flush=1, strict=True)
+    assert_rows(read_table(spark, str(staging), USERS.table).select("user_id"), [(8,)])
+
+
 def test_links_and_hubs_are_stored_once_across_a_stop(spark, sender, root, stop_at_commit):
     stop_at_commit(ShowLinkJob(spark, root), sender.send(show(0), show(0)))
     job = ShowLinkJob(spark, root)
@@ -178,15 +195,17 @@ def test_links_and_hubs_are_stored_once_across_a_stop(spark, sender, root, stop_
     assert len(job.vault.runs()) == 2
 
 
-def test_a_later_copy_brings_its_click_once_across_a_stop(spark, sender, root, stop_at_commit):
+@pytest.mark.parametrize("memory", [None, timedelta(days=1)])
+def test_a_later_copy_brings_its_click_once(spark, sender, root, stop_at_commit, memory):
     budgets = spark.sql("SELECT 1L AS campaign_id, 6.00BD AS daily_budget")
 
     def job() -> CampaignMetricsJob:
-        return CampaignMetricsJob(spark, root, campaigns=budgets, remember_for=timedelta(days=1))
+        return CampaignMetricsJob(spark, root, campaigns=budgets, remember_for=memory)
 
     stop_at_commit(job(), sender.send(show(0), show(-60)))
     job().drain(sender.send(show(0), show(-60, clicked=1), show(-60, clicked=1)), PACING)
-    hours = job().result().selectExpr("hour_start", "impressions", "clicks", "int(day_cpm)", "int(day_cpc)")
+    figures = ["hour_start", "impressions", "clicks", "int(day_cpm)", "int(day_cpc)"]
+    hours = job().result().selectExpr(*figures)
     assert_rows(hours, [(at(-60), 1, 1, 6_000, 6), (at(0), 1, 0, 3_000, 6)])
 
 

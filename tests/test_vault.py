@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hubloom.functions.times import instant
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.versions import OPEN_END
 from hubloom.schema import BIGINT, TEXT, Field
@@ -25,7 +26,7 @@ from hubloom.vault import (
     VaultModel,
     VirtualVault,
 )
-from hubloom.vault.checks import check_report, log_report
+from hubloom.vault.checks import Check, check_report, log_report, newest_run_checks
 from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
 
@@ -57,7 +58,8 @@ def test_a_history_changes_back_and_ignores_absence(open_vault, things):
         assert vault.load(things(*rows, (None, 0, "no key")), day(number))
 
     query = """SELECT thing_id, colour, load_dts, load_end_dts
-               FROM sat_colour JOIN (SELECT hub_thing_hk, thing_id FROM hub_thing) USING (hub_thing_hk)
+               FROM sat_colour
+               JOIN (SELECT hub_thing_hk, thing_id FROM hub_thing) USING (hub_thing_hk)
                WHERE load_end_dts > :after"""
     assert_rows(
         vault.sql(query, {"after": day(0)}),
@@ -84,7 +86,7 @@ def test_a_repeated_run_changes_nothing_and_an_older_one_is_refused(open_vault,
     assert sorted(tmp_path.rglob("*")) == stored
 
 
-def test_a_stopped_run_is_invisible_and_its_retry_keeps_finished_tables(open_vault, things, tmp_path):
+def test_a_stopped_run_is_invisible_and_a_retry_keeps_its_tables(open_vault, things, tmp_path):
     sources = things((1, 0, "red"))
     open_vault().begin(sources, day(0)).write(["hub_thing"])
     finished = sorted((tmp_path / "hub_thing").rglob("*"))
@@ -123,6 +125,28 @@ def test_a_run_that_breaks_a_foreign_key_is_refused(spark, open_vault, things, c
     with caplog.at_level(logging.WARNING, "hubloom"):
         assert log_report(check_report(vault)) == "with warnings"
     assert "orphans lnk_owns->hub_owner: 1" in caplog.messages
+    orphans = Check("orphans", "lnk_owns->hub_owner", 1, True)
+    assert orphans in newest_run_checks(vault, [("lnk_owns", "hub_owner")])
+
+
+def test_a_retry_on_changed_input_cannot_leave_orphans(open_vault, things):
+    open_vault().begin(things((1, 0, "red")), day(0)).write(["hub_thing"])
+    with pytest.raises(ConstraintError, match="1 keys of sat_colour missing from hub_thing"):
+        open_vault().load(things((2, 0, "red")), day(0))
+
+
+def test_a_key_that_its_hub_spells_differently_is_refused(spark, open_vault):
+    padded = frame(spark, "id string, colour string", [("007", "red")])
+    with pytest.raises(ConstraintError, match="missing from hub_thing"):
+        open_vault().load({"things": padded}, day(0))
+
+
+def test_two_keys_with_one_hash_are_refused(spark, open_vault):
+    pair = Hub("hub_pair", (Field("a", TEXT), Field("b", TEXT)), {"pairs": ("a", "b")})
+    vault = open_vault(VaultModel((pair,), "tests"))
+    vault.load({"pairs": frame(spark, "a string, b string", [("x||y", "z")])}, day(0))
+    with pytest.raises(ConstraintError, match="1 repeated keys in hub_pair"):
+        vault.load({"pairs": frame(spark, "a string, b string", [("x", "y||z")])}, day(1))
 
 
 def test_a_run_that_repeats_a_primary_key_is_refused(open_vault, things):
@@ -167,7 +191,9 @@ def test_a_declaration_with_an_unknown_column_is_refused(open_vault, things):
 @settings(max_examples=4, deadline=None, database=None)
 @given(
     st.lists(
-        st.tuples(st.integers(0, 2), st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", "", None])),
+        st.tuples(
+            st.integers(0, 2), st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", "", None])
+        ),
         min_size=10,
     )
 )
@@ -179,5 +205,20 @@ def test_loading_run_by_run_equals_one_pass_over_all_loads(spark, tmp_path_facto
     stored = Vault(spark, str(tmp_path_factory.mktemp("vault")), MODEL)
     for load_ts in virtual.runs():
         stored.load(rows_of_load(sources, load_ts), load_ts)
+    backfilled = Vault(spark, str(tmp_path_factory.mktemp("vault")), MODEL)
+    backfilled.backfill(sources)
     for name in MODEL.names:
-        assert_rows(stored.table(name), rows_of(virtual.table(name)))
+        expected = rows_of(stored.table(name))
+        assert_rows(virtual.table(name), expected)
+        assert_rows(backfilled.table(name), expected)
+
+
+def test_runs_continue_after_a_backfill_but_no_second_one(open_vault, things):
+    past = things((1, 0, "red"))["things"].withColumn("load_ts", instant(day(0)))
+    open_vault().backfill({"things": past})
+    open_vault().load(things((1, 0, "blue")), day(1))
+    history = open_vault().table("sat_colour").select("colour", "load_end_dts")
+    assert_rows(history, [("red", day(1)), ("blue", OPEN_END)])
+    assert_rows(open_vault().as_of(day(0)).current("sat_colour").select("colour"), [("red",)])
+    with pytest.raises(RunOrderError, match="empty vault"):
+        open_vault().backfill({"things": past})
