@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, INSTALLS, SHOWS, USERS
 from hubloom.functions.campaigns import is_click
 from hubloom.functions.times import TICK, period_number
+from hubloom.operators.bloom import possibly_among
 from hubloom.operators.constraints import Relationship
 from hubloom.operators.rows import first_per_key, union_all, without_nulls
-from hubloom.operators.skew import HotKeys, lookup_join, possibly_among
+from hubloom.operators.skew import HotKeys, lookup_join
 from hubloom.schema import Feed
 from hubloom.sources.tables import read_table
 
@@ -93,7 +94,7 @@ class Facts:
     @property
     def installers_impressions(self) -> DataFrame:
         """All impressions of users who ever installed. Most others go before the first shuffle."""
-        return impressions(possibly_among(self.shows, self.staged(INSTALLS), "user_id"))
+        return impressions(possibly_among(self.shows, self.staged(INSTALLS).select("user_id")))
 
     @property
     def clicks(self) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from math import ceil
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 _SCORE_BINS = 10_000
 
+# Each task returns a whole gradient in each iteration, which few rows do not pay for.
+_LEAST_ROWS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Accuracy:
@@ -64,7 +68,8 @@ class Classifier:
             f"id = 1 AS {self.outcome}", "0.5D AS weight"
         )
         training = materialize(union_all([merged, prior]), "training")
-        total_weight = training.agg(F.sum("weight")).first()[0]
+        total_weight, rows = training.agg(F.sum("weight"), F.count("*")).first()
+        training = training.coalesce(ceil(rows / _LEAST_ROWS_PER_TASK))
         hasher = FeatureHasher(
             inputCols=list(self.features),
             categoricalCols=list(self.features),

@@ -1,5 +1,6 @@
 """Campaign-day totals that stay right when impressions come late or are corrected."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,9 @@ class CampaignLedger:
         Repeating a run changes nothing; an unknown one older than the stored runs is refused.
         """
         for load_ts, coverage in load_calendar({SHOWS.table: clean_shows}, EVENT_TIMES).items():
-            self._apply(one_load(clean_shows, load_ts), load_ts, coverage[SHOWS.table])
+            self._apply(one_load(clean_shows, load_ts), load_ts, coverage[SHOWS.table].days)
 
-    def _apply(self, clean_shows: DataFrame, load_dts: datetime, days: list[int]) -> None:
+    def _apply(self, clean_shows: DataFrame, load_dts: datetime, days: Sequence[int]) -> None:
         increment, stored = increment_of(load_dts), self._store.increments()
         if increment in stored:
             return
@@ -77,7 +78,7 @@ class CampaignLedger:
         totals = self._new_totals(written, changes.days).withColumn("load_dts", instant(load_dts))
         self._store.commit(increment, [changes, self._store.write(_TOTALS, increment, totals)])
 
-    def _changes(self, clean_shows: DataFrame, days: list[int]) -> DataFrame:
+    def _changes(self, clean_shows: DataFrame, days: Sequence[int]) -> DataFrame:
         """The load's impressions that are new, or whose click differs from the stored one."""
         known = (
             self._store.read(_CHANGES, _CHANGES_SCHEMA, days=days)

@@ -1,0 +1,24 @@
+"""Thinning a large table before it meets a much smaller one, without shuffling it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter is a table of at most this many 64-bit words, so it is always fit to broadcast.
+_WORDS = 2**19
+
+# With this many members, about four in ten other rows get through.
+CAPACITY = _WORDS * 32
+
+
+def possibly_among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Keep every row that agrees with one of ``members`` on all its columns, and few others.
+
+    This is a Bloom filter with one hash, so the join or aggregation that follows must still be
+    exact. The columns need the same types on both sides.
+    """
+    word = F.pmod(F.xxhash64(*members.columns), F.lit(_WORDS))
+    place = F.pmod(F.hash(*members.columns), F.lit(64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

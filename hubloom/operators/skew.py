@@ -106,16 +106,3 @@ def lookup_join(
         return _join_on(facts, F.broadcast(lookup), keys, how, condition)
     hot_keys = HotKeys.measure(facts if distributed_like is None else distributed_like, *keys)
     return hot_keys.join(facts, lookup, spread_by=spread_by, how=how, condition=condition)
-
-
-def possibly_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Keep every row whose key is in ``members`` and few others, without shuffling the rows.
-
-    This is a Bloom filter of :data:`BROADCAST_ROWS` words, so its size is fixed. With more members
-    it only lets more rows through, and the join or aggregation that follows must still be exact.
-    """
-    word = F.pmod(F.xxhash64(key), F.lit(BROADCAST_ROWS))
-    bit = F.expr(f"shiftleft(1L, pmod(hash(`{key}`), 64))")
-    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import instant
-from hubloom.operators.rows import first_per_key
 
 OPEN_END = datetime(9999, 12, 31)
 
@@ -32,5 +31,6 @@ def end_dated(versions: DataFrame, keys: Sequence[str], time: str, end: str) ->
 
 
 def newest(versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Keep each key's open version."""
-    return first_per_key(versions, keys, [F.desc(time)])
+    """Keep the row or rows of each key's latest version."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -114,7 +114,8 @@ def _run_counts(table: str) -> str:
     return f"""
         SELECT load_ts AS load_dts, '{table}' AS table_name,
                count(*) FILTER (t.load_dts = load_ts) AS inserted,
-               count(*) FILTER ({end} = load_ts) AS closed, count(t.load_dts) AS total_rows
+               count(*) FILTER ({end} = date_trunc('second', load_ts)) AS closed,
+               count(t.load_dts) AS total_rows
         FROM all_runs LEFT JOIN {table} t ON t.load_dts <= load_ts GROUP BY load_ts"""
 
 

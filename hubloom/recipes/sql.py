@@ -28,7 +28,8 @@ FROM {typed_records(SHOWS)}"""
 
 CSV_DIR_SCAN = f"""
 WITH {CSV_RECORDS}, named AS (
-    SELECT *, list_filter(names, lambda n, i: list_position(names, n) = i) AS unique_names
+    SELECT *, list_filter(names, lambda n, i: list_position(names, n) = i AND n <> '_source')
+              AS unique_names
     FROM csv_records WHERE file_name LIKE '%.csv'
 )
 SELECT {_FOLDER}, file_name[:-5] AS source, line_no,

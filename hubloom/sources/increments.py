@@ -13,6 +13,7 @@ writer at a time.
 import json
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +40,7 @@ class Receipt:
         days: the event days among the rows, if the table has them.
         label: a name for the table that need not be fit for a path.
         counts: any further figures that the writer wants to keep.
+        replaces_from: for a merged part, the first increment whose part it stands in for.
     """
 
     increment: str
@@ -47,6 +49,7 @@ class Receipt:
     days: list[int] = field(default_factory=list)
     label: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
+    replaces_from: str | None = None
 
     def has_rows(self, days: Collection[int] | None = None) -> bool:
         """Whether this part has any rows, on one of ``days`` if they are given."""
@@ -92,12 +95,20 @@ class IncrementStore:
         return files.exists(self.spark, self._commit_file(increment))
 
     def receipts(self) -> list[Receipt]:
-        """The receipts of all committed increments, oldest first."""
-        increments = self.increments()
-        for increment in set(increments).difference(self._receipts):
+        """The receipts of all committed parts that no merged part replaces, oldest first."""
+        for increment in set(self.increments()).difference(self._receipts):
             lines = files.read_text(self.spark, self._commit_file(increment)).splitlines()
             self._receipts[increment] = [Receipt.from_json(line) for line in lines]
-        return [receipt for increment in increments for receipt in self._receipts[increment]]
+        return self.known_receipts()
+
+    def known_receipts(self) -> list[Receipt]:
+        """The last :meth:`receipts` with this object's own commits since, without a listing."""
+        live: list[Receipt] = []
+        for part in chain.from_iterable(map(self._receipts.get, sorted(self._receipts))):
+            if first := part.replaces_from:
+                live = [old for old in live if old.table != part.table or old.increment < first]
+            live.append(part)
+        return live
 
     def log(self) -> DataFrame:
         """The committed receipts as a table."""

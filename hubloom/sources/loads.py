@@ -1,19 +1,28 @@
 """Tables that keep several loads, told apart by ``load_ts``."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import instant
-from hubloom.operators.rows import union_distinct
+from hubloom.operators.rows import union_all, union_distinct
 from hubloom.schema import INT, LOAD_TS
 from hubloom.sources.increments import event_day
 
-# The tables that one load filled, each with the days of its events, if it holds events.
-Coverage = Mapping[str, list[int]]
+
+class Extent(NamedTuple):
+    """How many rows a load brought to a table and, if they are events, on which days."""
+
+    rows: int
+    days: Sequence[int]
+
+
+# The tables that one load filled, by name.
+Coverage = Mapping[str, Extent]
 
 
 def one_load(rows: DataFrame, load_ts: datetime) -> DataFrame:
@@ -47,9 +56,11 @@ def load_calendar(
         number = F.lit(names.index(name))
         return tables[name].select(LOAD_TS.name, number.alias("table_no"), day.alias("day"))
 
-    calendar: dict[datetime, dict[str, list[int]]] = defaultdict(dict)
-    for load_ts, table_no, day in union_distinct(map(days_of, names)).collect():
-        days = calendar[load_ts].setdefault(names[table_no], [])
+    counts = union_all(map(days_of, names)).groupBy(LOAD_TS.name, "table_no", "day").count()
+    calendar: dict[datetime, dict[str, Extent]] = defaultdict(dict)
+    for load_ts, table_no, day, count in counts.collect():
+        rows, days = calendar[load_ts].get(names[table_no], (0, []))
         if day is not None:
             days.append(day)
+        calendar[load_ts][names[table_no]] = Extent(rows + count, days)
     return dict(sorted(calendar.items()))

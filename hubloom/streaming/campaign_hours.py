@@ -13,8 +13,8 @@ from hubloom.operators.rows import union_all
 from hubloom.runtime import materialize
 from hubloom.schema import BIGINT, TIMESTAMP, schema_of
 from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.streaming.batches import Batch, BatchTable
 from hubloom.streaming.events import EventJob
-from hubloom.streaming.jobs import Batch, BatchTable
 
 
 class CampaignMetricsJob(EventJob):

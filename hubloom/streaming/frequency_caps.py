@@ -8,8 +8,8 @@ from hubloom.advertising.feeds import SHOWS
 from hubloom.operators.rows import union_all
 from hubloom.schema import BIGINT, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.streaming.batches import Batch, BatchTable
 from hubloom.streaming.events import EventJob
-from hubloom.streaming.jobs import Batch, BatchTable
 from hubloom.streaming.messages import feed_rows
 
 

@@ -2,20 +2,15 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hubloom.operators.rows import conformed
-from hubloom.operators.versions import newest
 from hubloom.runtime import session_with
-from hubloom.schema import BIGINT
 from hubloom.sources import files
-from hubloom.sources.increments import IncrementStore, Receipt
+from hubloom.sources.increments import IncrementStore
 from hubloom.sources.topics import Pacing, Topic
+from hubloom.streaming.batches import Batch
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +55,7 @@ class TopicJob(ABC):
 
     def start(self, topic: Topic, pacing: Pacing, *, until_drained: bool = False) -> StreamingQuery:
         """Start the job in the background."""
-        if self.store.increments() and not files.exists(self.spark, f"{self.progress}/offsets"):
+        if self.store.receipts() and not files.exists(self.spark, f"{self.progress}/offsets"):
             raise ValueError(f"{self.root} was filled with other progress than {self.progress}")
         settings = _STREAM_SETTINGS | self.settings
         if pacing.state_partitions:
@@ -91,77 +86,14 @@ class TopicJob(ABC):
         self.drain(topic, pacing)
 
 
-@dataclass(frozen=True)
-class BatchTable:
-    """A table that micro-batches add to.
+class IncrementalJob(TopicJob):
+    """A job whose batches are increments of its store, so that a replayed batch adds nothing.
 
-    With a ``key``, a row replaces the earlier rows of its key, which makes adding an upsert.
+    Attributes:
+        parts_per_merge: how many batches' parts of a table are merged into one, to keep reads fast.
     """
 
-    name: str
-    columns: T.StructType
-    key: Sequence[str] = ()
-
-    def read(
-        self,
-        store: IncrementStore,
-        *,
-        receipts: list[Receipt] | None = None,
-        days: Collection[int] | None = None,
-        matching: DataFrame | None = None,
-    ) -> DataFrame:
-        """The table's present rows.
-
-        Args:
-            receipts: the batches to read; by default all committed ones.
-            days: keep only rows of these event days.
-            matching: keep only rows that agree with one of these on all its columns.
-        """
-        schema = T.StructType([*self.columns, T.StructField("batch_id", BIGINT)])
-        rows = store.read(self.name, schema, receipts=receipts, days=days)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if self.key:
-            rows = newest(rows, self.key, "batch_id")
-        return rows.select(*self.columns.names)
-
-
-class Batch:
-    """One micro-batch's writes, which become visible together."""
-
-    def __init__(self, store: IncrementStore, batch_id: int):
-        self.store = store
-        self.id = batch_id
-        self.increment = f"{batch_id:012d}"
-        self.receipts: list[Receipt] = []
-        self._committed = store.receipts()
-
-    def add(self, table: BatchTable, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Write rows to a table, and return them as stored, with their event days."""
-        stamped = conformed(rows, table.columns, f"{self.id}L AS batch_id")
-        receipt = self.store.write(table.name, self.increment, stamped)
-        self.receipts.append(receipt)
-        return self.store.read(table.name, table.columns, receipts=[receipt]), receipt.days
-
-    def read(
-        self,
-        table: BatchTable,
-        *,
-        days: Collection[int] | None = None,
-        matching: DataFrame | None = None,
-    ) -> DataFrame:
-        """A table including what this batch has added; see :meth:`BatchTable.read`."""
-        receipts = self._committed + self.receipts
-        return table.read(self.store, receipts=receipts, days=days, matching=matching)
-
-    def days_since(self, table: BatchTable, first_day: int) -> set[int]:
-        """The event days from ``first_day`` on that a table holds, with this batch's rows."""
-        parts = (part for part in self._committed + self.receipts if part.table == table.name)
-        return {day for receipt in parts for day in receipt.days if day >= first_day}
-
-
-class IncrementalJob(TopicJob):
-    """A job whose batches are increments of its store, so that a replayed batch adds nothing."""
+    parts_per_merge = 100
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -174,4 +106,5 @@ class IncrementalJob(TopicJob):
             rows.write.format("noop").mode("append").save()
             return
         self.apply(rows, batch)
-        self.store.commit(batch.increment, batch.receipts)
+        batch.commit()
+        batch.merge_small_parts(self.parts_per_merge)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hubloom.runtime import in_parallel
 from hubloom.schema import BIGINT, INT, TEXT, TIMESTAMP, schema_of
 from hubloom.sources.topics import MESSAGE_SCHEMA
-from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob
+from hubloom.streaming.batches import Batch, BatchTable
+from hubloom.streaming.jobs import IncrementalJob
 from hubloom.streaming.messages import SOURCE_FIELD, decode, field_text
 
 logger = logging.getLogger(__name__)
@@ -91,7 +92,7 @@ class LandingJob(IncrementalJob):
 
     def _log(self, batch: Batch) -> None:
         totals: Counter[str] = Counter()
-        for receipt in self.store.receipts() + batch.receipts:
+        for receipt in self.store.known_receipts() + batch.receipts:
             totals[receipt.table] += receipt.rows
         for receipt in batch.receipts:
             counts = (receipt.label or receipt.table, receipt.rows, totals[receipt.table])

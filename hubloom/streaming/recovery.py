@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from hubloom.sources.topics import Pacing, Topic
-from hubloom.streaming.jobs import Batch
+from hubloom.streaming.batches import Batch
 from hubloom.streaming.landing import LandingJob
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 from hubloom.advertising.feeds import FEEDS
 from hubloom.schema import BIGINT, TEXT, TIMESTAMP, schema_of
 from hubloom.sources.topics import MESSAGE_SCHEMA
-from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob
+from hubloom.streaming.batches import Batch, BatchTable
+from hubloom.streaming.jobs import IncrementalJob
 from hubloom.streaming.messages import SOURCE_FIELD, decode, unroutable
 
 

@@ -14,11 +14,13 @@ from hubloom.advertising.sql_parts import (
     union_of,
 )
 
-_FIELDS = f"""{JSON_OBJECTS}, fields AS (
-    SELECT partition_id, msg_offset, sent_ts, source, entry.key AS field_name,
-           entry.value ->> '$' AS field_value
-    FROM (SELECT *, unnest(map_entries(body::MAP(VARCHAR, JSON))) AS entry FROM objects)
-    WHERE field_name <> '_source'
+_FIELDS = f"""{JSON_OBJECTS}, all_fields AS (
+    SELECT partition_id, msg_offset, sent_ts, source, unnest(json_keys(body)) AS field_name,
+           unnest(body ->> '$.*') AS field_value, generate_subscripts(json_keys(body), 1) AS place
+    FROM objects
+), fields AS (
+    FROM all_fields WHERE field_name <> '_source'
+    QUALIFY place = max(place) OVER (PARTITION BY partition_id, msg_offset, field_name)
 )"""
 
 _IMPRESSIONS = f"""{JSON_OBJECTS}, impression_rows AS (

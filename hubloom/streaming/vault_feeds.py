@@ -12,7 +12,8 @@ from hubloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
 from hubloom.sources.loads import load_calendar
 from hubloom.sources.tables import empty_table
-from hubloom.streaming.jobs import Batch, BatchTable, IncrementalJob, TopicJob
+from hubloom.streaming.batches import Batch, BatchTable
+from hubloom.streaming.jobs import IncrementalJob, TopicJob
 from hubloom.streaming.messages import feed_rows
 from hubloom.vault import Vault
 

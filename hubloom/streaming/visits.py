@@ -11,8 +11,8 @@ from hubloom.functions.times import period_number, span
 from hubloom.operators.rows import union_all
 from hubloom.schema import BIGINT, BOOLEAN, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.streaming.batches import Batch, BatchTable
 from hubloom.streaming.events import EventJob
-from hubloom.streaming.jobs import Batch, BatchTable
 
 
 class VisitJob(EventJob):

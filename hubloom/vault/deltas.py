@@ -34,7 +34,8 @@ def _new_keys(hub: Hub, run: "Run") -> DataFrame:
     """Compare plain business keys, so that only the new ones are hashed, once each."""
     dated = [EVENT_DAY] if run.model.is_dated(hub) else []
     mentions = expressions.business_keys(hub, run.sources, *dated)
-    return expressions.with_hub_hash(distinct_unseen(mentions, run.comparable(hub.name)), hub)
+    fresh = distinct_unseen(mentions, run.comparable(hub.name, mentions))
+    return expressions.with_hub_hash(fresh, hub)
 
 
 def _new_relationships(link: Link, run: "Run") -> DataFrame:
@@ -49,8 +50,12 @@ def _new_relationships(link: Link, run: "Run") -> DataFrame:
         delivered = expressions.with_own_hash(keys, link)
     else:
         delivered = expressions.first_per_hash(source, link)
-    fresh = unseen(delivered, run.comparable(link.name), [link.hash_column])
-    return expressions.with_link_columns(fresh, link)
+    stored = run.comparable(link.name, _source_hashes(link, run))
+    return expressions.with_link_columns(unseen(delivered, stored, [link.hash_column]), link)
+
+
+def _source_hashes(table: Link | Satellite, run: "Run") -> DataFrame:
+    return expressions.with_own_hash(run.sources[table.source], table).select(table.hash_column)
 
 
 def _delivered_versions(satellite: Satellite, run: "Run") -> DataFrame:
@@ -67,7 +72,7 @@ def _delivered_versions(satellite: Satellite, run: "Run") -> DataFrame:
 def _compared(delivered: DataFrame, satellite: Satellite, run: "Run") -> DataFrame:
     """Flag each row by its key's newest stored version, and give it the next ``version_no``."""
     stored = (
-        run.comparable(satellite.name)
+        run.comparable(satellite.name, _source_hashes(satellite, run))
         .groupBy(satellite.hash_column)
         .agg(F.expr("max_by(hash_diff, load_dts) AS _open_diff"), F.expr("count(*) AS _stored"))
     )

@@ -37,10 +37,9 @@ class VaultReader(ABC):
         return rows.select(*columns)
 
     def current(self, name: str, as_of: datetime | None = None) -> DataFrame:
-        """Each key's newest row in a satellite, or the newest that was loaded by ``as_of``."""
+        """Each key's newest version in a satellite, or the newest that was loaded by ``as_of``."""
         table = self.model[name]
         rows = self.stored_rows(name).select(*table.visible_columns)
         if as_of is not None:
             rows = rows.where(F.col("load_dts") <= instant(as_of))
-        identity = [column for column in table.primary_key if column != "load_dts"]
-        return newest(rows, identity, "load_dts")
+        return newest(rows, [table.hash_column], "load_dts")

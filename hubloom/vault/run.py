@@ -1,7 +1,7 @@
 """One incremental load of a vault: write each table's new rows, audit them, commit."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import as_utc, instant
+from hubloom.operators import bloom
 from hubloom.operators.constraints import require_no_violations, violation_counts
 from hubloom.operators.rows import conformed
+from hubloom.operators.skew import BROADCAST_ROWS
 from hubloom.runtime import in_dependency_order
 from hubloom.schema import LOAD_TS
 from hubloom.sources import files
 from hubloom.sources.increments import IncrementStore, Receipt
-from hubloom.sources.loads import Coverage, load_calendar
+from hubloom.sources.loads import Coverage, Extent, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
 from hubloom.vault.layout import dated_sources, increment_of, stored_schema
@@ -23,6 +25,9 @@ from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, input
 
 logger = logging.getLogger(__name__)
 
+# A stored table must be this many times larger than a run's input to repay filtering it first.
+_DWARFED_BY = 4
+
 
 class RunOrderError(ValueError):
     """A run does not come after those that the vault already holds."""
@@ -91,19 +96,31 @@ class Run:
         return self._read(name, [*self._committed, self._written[name]], days)
 
     def row_count(self, name: str, days: Collection[int] | None = None) -> int:
-        """An upper bound on the rows of :meth:`so_far`, taken from the receipts alone."""
-        receipts = [*self._committed, self._written[name]]
+        """An upper bound on the rows written to a table so far, taken from the receipts alone."""
+        receipts = [*self._committed, *self._written.values()]
         return sum(part.rows for part in receipts if part.table == name and part.has_rows(days))
 
-    def comparable(self, name: str) -> DataFrame:
-        """The earlier rows of a table that can share a key with this run's."""
-        return self.earlier(name, self.event_days(self.model.event_source(self.model[name])))
-
-    def event_days(self, source: str | None) -> list[int] | None:
+    def comparable(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """At least those earlier rows of a table that share a key with this run's.
+
+        Rows of other event days are not read. If the run is small beside the rest, such as a
+        micro-batch, rows that are not among its ``keys`` are mostly dropped before any shuffle.
+        """
+        table = self.model[name]
+        days = self.event_days(self.model.event_source(table))
+        stored = self.earlier(name, days)
+        delivered = sum(self._extent(source).rows for source in table.keys_by_source)
+        is_dwarfed = self.row_count(name, days) > max(delivered * _DWARFED_BY, BROADCAST_ROWS)
+        if keys is not None and is_dwarfed and delivered <= bloom.CAPACITY:
+            return bloom.possibly_among(stored, keys)
+        return stored
+
+    def _extent(self, source: str) -> Extent:
+        return (self._coverage or {}).get(source, Extent(rows=0, days=[]))
+
+    def event_days(self, source: str | None) -> Sequence[int] | None:
         """The days of this run's events in a source, or None where all days must be read."""
-        if source is None or self._coverage is None:
-            return None
-        return self._coverage.get(source, [])
+        return None if source is None or self._coverage is None else self._extent(source).days
 
     def delivers(self, source: str) -> bool:
         """Whether a source takes part in this run, as all do in a vault's first."""

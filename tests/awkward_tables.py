@@ -62,7 +62,12 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     sizes = {SHOWS: 700, ACTIONS: 200, INSTALLS: 25, USERS: 60, BANNERS: 35, CAMPAIGNS: 12}
     keys = [1, 2, 3, 4, None]
-    return {feed.table: _staged(rng, feed, size) for feed, size in sizes.items()} | {
+    staged = {feed.table: _staged(rng, feed, size) for feed, size in sizes.items()}
+    staged[SHOWS.table] += [
+        (load_id, LOADS[1], 3, 77, 2, datetime(1969, 12, 31, 1), "", "", "", "", clicked)
+        for load_id, clicked in [(-(2**63), 1), (2**63 - 1, 0)]
+    ]
+    return staged | {
         "feed_lines": _lines(rng),
         "topic_messages": _messages(rng),
         "customer": [(key, rng.choice(_TEXTS), rng.choice(_TEXTS)) for key in (1, 2, 9)],
@@ -167,6 +172,8 @@ def _lines(rng: random.Random) -> list[tuple]:
         for feed in FEEDS
     }
     files[2, "Promo 100%+[a].csv"] = ["code;off", "a;NA;surplus", "b", '"";" "']
+    files[2, ".csv"] = ["twice;twice;_source", "1;2;3"]
+    files[9, USERS.file_name] = ["", "below an empty header"]
     files[7, "cd_user.csv"] = ["User_id", "1"]
     files[8, "_notes.txt"] = ["not a feed"]
     return [
@@ -191,7 +198,7 @@ def _messages(rng: random.Random) -> list[tuple]:
         "{}",
         '{"_source": "", "User_id": "1", "user_id": 2, "sent_date": "x", "_metadata": true}',
         '{"_source": null, "a.b": {"nested": [1, 2]}, "`": "", "msg_offset": null}',
-        '{"_source": "../_up%20*", "_SOURCE": "other"}',
+        '{"_source": "../_up%20*", "_SOURCE": "other", "": "no name", "twice": 1, "twice": 2.5}',
         json.dumps({"_source": "длинный" * 40}),
     ]
     for feed, count in {SHOWS: 400, USERS: 90, INSTALLS: 40, ACTIONS: 9, CAMPAIGNS: 9}.items():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubloom.operators import graphs, overlaps, skew, timeline
+from hubloom.operators import bloom, graphs, overlaps, skew, timeline
 from hubloom.operators.skew import HotKeys
 from hubloom.runtime import session_with
 from tests.comparison import assert_rows
@@ -129,7 +129,7 @@ def test_a_large_lookup_is_not_broadcast(spark):
 def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
     rows = spark.range(-10_000, 10_000).selectExpr("id * 900000000000000 AS key")
     members = rows.where("key % 7 = 0")
-    kept = set(skew.possibly_among(rows, members, "key").collect())
+    kept = set(bloom.possibly_among(rows, members).collect())
     assert set(members.collect()) <= kept
     assert len(kept) < members.count() * 1.01
 

@@ -234,6 +234,16 @@ def test_a_late_impression_joins_two_visits_across_midnight(spark, sender, root)
     assert_rows(job.result(), [(7, at(40), at(100), 3, 1, 2), (7, at(131), at(131), 1, 0, 1)])
 
 
+def test_merging_small_parts_changes_no_result(spark, sender, root):
+    job = VisitJob(spark, root)
+    job.parts_per_merge = 2
+    for minute in (100, 40, 70):
+        job.drain(sender.send(show(minute)), PACING)
+    visits = VisitJob(spark, root).result()
+    assert_rows(visits, [(7, at(40), at(100), 3, 0, 1)])
+    assert len({Path(file).parent for file in visits.inputFiles()}) == 2
+
+
 def test_an_install_gets_a_click_that_arrives_after_it(spark, sender, root):
     job, next_day = ClickInstallJob(spark, root), at(24 * 60)
     install = {"_source": INSTALLS.stem, "user_id": "7", "install_timestamp": str(next_day)}

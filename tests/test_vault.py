@@ -158,6 +158,20 @@ def test_a_run_that_repeats_a_primary_key_is_refused(open_vault, things):
         open_vault(VaultModel((THING, doubled), "tests")).load(things((1, 0, "")), day(0))
 
 
+def test_a_small_run_is_compared_with_few_stored_rows(open_vault, things, monkeypatch):
+    monkeypatch.setattr("hubloom.vault.run.BROADCAST_ROWS", 0)
+    owner = replace(OWNER, sources={"things": ("owner",)})
+    vault = open_vault(VaultModel((THING, owner, OWNS, COLOUR), "tests"))
+    vault.load(things(*((n, n, "red") for n in range(100))), day(0))
+    sources = things((1, 1, "red"), (2, 3, "blue"), (100, 1, "red"))
+    run = vault.begin(sources, day(1))
+    assert run.comparable("hub_thing", sources["things"].selectExpr("id AS thing_id")).count() == 2
+
+    run.commit()
+    added = {name: run.added(name).count() for name in vault.model.names}
+    assert added == {"hub_thing": 1, "hub_owner": 0, "lnk_owns": 2, "sat_colour": 2}
+
+
 def test_an_empty_vault_has_typed_tables_and_warns(open_vault):
     assert open_vault().table("hub_thing").dtypes[:2] == [
         ("hub_thing_hk", "string"),
