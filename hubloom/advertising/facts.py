@@ -84,6 +84,7 @@ class Facts:
 
     @property
     def impressions(self) -> DataFrame:
+        """Each impression once, as last delivered."""
         return impressions(self.shows)
 
     @property
@@ -98,26 +99,32 @@ class Facts:
 
     @property
     def clicks(self) -> DataFrame:
+        """The impressions that were clicked."""
         return self.impressions.where("clicked")
 
     @property
     def actions(self) -> DataFrame:
+        """Cleansed action rows, with their repeats."""
         return self.cleansed(ACTIONS)
 
     @property
     def installs(self) -> DataFrame:
+        """Each install once, as last delivered."""
         return latest_rows(self.cleansed(INSTALLS), INSTALLS)
 
     @property
     def users(self) -> DataFrame:
+        """Each user as last listed."""
         return latest_rows(self.cleansed(USERS), USERS)
 
     @property
     def banners(self) -> DataFrame:
+        """Each banner as last listed."""
         return latest_rows(self.cleansed(BANNERS), BANNERS)
 
     @property
     def campaigns(self) -> DataFrame:
+        """Each campaign as last listed."""
         return latest_rows(self.cleansed(CAMPAIGNS), CAMPAIGNS)
 
     def relationship(self, feed: Feed, dimension: Feed) -> Relationship:

@@ -14,10 +14,12 @@ from hubloom.schema import Feed
 
 
 def key_hash(*parts: str) -> str:
+    """The hash key of some expressions; null if any of them is."""
     return "md5(" + " || '||' || ".join(f"({part})::VARCHAR" for part in parts) + ")"
 
 
 def diff_hash(*columns: str) -> str:
+    """The hash diff of some columns, where null counts as empty text."""
     return key_hash(*(f"coalesce({name}::VARCHAR, '')" for name in columns))
 
 

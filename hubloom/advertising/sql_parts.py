@@ -10,18 +10,22 @@ from hubloom.schema import DATE, TEXT, TIMESTAMP, Feed, FeedField
 
 
 def union_of(selects: list[str]) -> str:
+    """All rows of several statements."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
 def quoted(texts: list[str] | tuple[str, ...]) -> str:
+    """A list of text literals."""
     return ", ".join(f"'{text}'" for text in texts)
 
 
 def all_present(columns: list[str] | tuple[str, ...]) -> str:
+    """The condition that none of the columns is null."""
     return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
 def cleansed(feed: Feed) -> str:
+    """A feed's rows that have every essential field."""
     return f"(FROM {feed.table} WHERE {all_present(feed.essential)})"
 
 
@@ -68,6 +72,7 @@ daily_budget::DECIMAL(15,2) AS daily_budget,
 
 
 def status_on(day: str) -> str:
+    """A campaign row's status on a day."""
     return f"""CASE WHEN {day} BETWEEN start_date AND end_date THEN 'active'
                     WHEN {day} > end_date THEN 'completed' ELSE 'draft' END"""
 

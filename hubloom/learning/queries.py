@@ -33,7 +33,7 @@ def install_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Learning stops one conversion window early, so that no label depends on a held-out install.
     """
     facts = Facts(spark, data_dir)
-    clicks = facts.impressions_in_context.where("clicked")
+    clicks = materialize(facts.impressions_in_context.where("clicked"), "clicks")
     examples = predictions.install_examples(clicks, facts.installs, SCORING_START)
     examples = materialize(examples, "examples")
     past = examples.where(F.col("show_ts") < instant(SCORING_START - predictions.CONVERSION_WINDOW))

@@ -14,7 +14,7 @@ from hubloom.operators.rows import union_all
 from hubloom.operators.versions import newest
 from hubloom.schema import BIGINT, BOOLEAN, DATE, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, IncrementStore, dated_schema, event_day
-from hubloom.sources.loads import load_calendar, one_load
+from hubloom.sources.loads import by_load, load_calendar
 from hubloom.vault import RunOrderError
 from hubloom.vault.layout import increment_of
 
@@ -64,15 +64,16 @@ class CampaignLedger:
 
         Repeating a run changes nothing; an unknown one older than the stored runs is refused.
         """
-        for load_ts, coverage in load_calendar({SHOWS.table: clean_shows}, EVENT_TIMES).items():
-            self._apply(one_load(clean_shows, load_ts), load_ts, coverage[SHOWS.table].days)
+        calendar = load_calendar({SHOWS.table: clean_shows}, EVENT_TIMES)
+        stored = self._store.increments()
+        due = [load_ts for load_ts in calendar if increment_of(load_ts) not in stored]
+        if due and stored and increment_of(due[0]) < stored[-1]:
+            raise RunOrderError(f"run {due[0]} is older than the stored run {stored[-1]}")
+        for load_ts, rows in by_load(clean_shows, due).items():
+            self._apply(rows, load_ts, calendar[load_ts][SHOWS.table].days)
 
     def _apply(self, clean_shows: DataFrame, load_dts: datetime, days: Sequence[int]) -> None:
-        increment, stored = increment_of(load_dts), self._store.increments()
-        if increment in stored:
-            return
-        if stored and increment < stored[-1]:
-            raise RunOrderError(f"run {load_dts} is older than the stored run {stored[-1]}")
+        increment = increment_of(load_dts)
         changes = self._store.write(_CHANGES, increment, self._changes(clean_shows, days))
         written = self._store.read(_CHANGES, _CHANGES_SCHEMA, receipts=[changes])
         totals = self._new_totals(written, changes.days).withColumn("load_dts", instant(load_dts))

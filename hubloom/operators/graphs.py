@@ -14,7 +14,9 @@ from hubloom.runtime import in_parallel, materialize
 DENSE_STATES = 1_000
 
 _NEGLIGIBLE = 1e-15
-_HOPS_PER_PLAN = 2
+
+# The hops of one plan share their shuffles of the edges, but long plans are slow to optimize.
+_HOPS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

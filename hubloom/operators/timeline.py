@@ -161,15 +161,23 @@ def with_neighbour(
     value: Column,
     *,
     following: bool = False,
+    slices: Column | None = None,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``value`` of the key's previous row, or of its following one, as the column ``name``.
 
-    The first column of ``order`` must be a time.
+    The other arguments are as in :func:`running`.
     """
     nearest = {name: (F.min if following else F.max, F.struct(*order, value.alias("_value")))}
     found = running(
-        rows, keys, order, nearest, hot_keys=hot_keys, backwards=following, inclusive=False
+        rows,
+        keys,
+        order,
+        nearest,
+        slices=slices,
+        hot_keys=hot_keys,
+        backwards=following,
+        inclusive=False,
     )
     return found.withColumn(name, F.col(name)["_value"])
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
-from hubloom.runtime import background_jobs
+from hubloom.runtime import background_jobs, in_parallel
 from hubloom.schema import Feed
-from hubloom.sources.loads import Coverage, load_calendar, rows_of_load
+from hubloom.sources.loads import Coverage, by_load, load_calendar, rows_of_load
 from hubloom.vault import Vault, VaultModel, VirtualVault, checks
 from hubloom.vault.reader import VaultReader
 from hubloom.vault.stored import VaultSnapshot
@@ -72,13 +72,19 @@ def catch_up(
         check: log the quality checks after each run. They see the vault as that run left it and
             only warn, so the next run does not wait for them.
     """
-    sources = cleansed_sources(vault.spark, cleansed, vault.model)
-    stored = set(vault.runs())
-    with background_jobs(vault.spark, threads=1) as submit:
-        for load_ts, coverage in loads_in(vault.spark, cleansed, vault.model).items():
-            if load_ts in stored or load_ts >= before:
-                continue
-            vault.load(rows_of_load(sources, load_ts), load_ts, audit=audit, coverage=coverage)
+    spark, model = vault.spark, vault.model
+    calendar, stored = loads_in(spark, cleansed, model), set(vault.runs())
+    due = [load_ts for load_ts in calendar if load_ts not in stored and load_ts < before]
+    sources = cleansed_sources(spark, cleansed, model)
+
+    def split(name: str) -> dict[datetime, DataFrame]:
+        return by_load(sources[name], due, model.readers[name])
+
+    loads = dict(zip(sources, in_parallel(spark, split, sources)))
+    with background_jobs(spark, threads=1) as submit:
+        for load_ts in due:
+            rows = {name: loads[name][load_ts] for name in sources}
+            vault.load(rows, load_ts, audit=audit, coverage=calendar[load_ts])
             if check:
                 submit(check_newest_run, vault.as_of(load_ts))
     return vault

@@ -26,14 +26,17 @@ class Warehouse:
 
     @property
     def staging(self) -> str:
+        """The folder of the staging tables."""
         return f"{self.root}/staging"
 
     @property
     def cleansed(self) -> str:
+        """The folder of the cleansed tables."""
         return f"{self.root}/cleansed"
 
     @property
     def vault(self) -> Vault:
+        """The advertising vault."""
         return Vault(self.spark, f"{self.root}/vault", advertising_model())
 
     def create_tables(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import ACTIONS, FEEDS, SHOWS, USERS
 from hubloom.functions.csv_text import header_names
-from hubloom.functions.times import instant
+from hubloom.functions.times import instants
 from hubloom.operators.fields import text_column
 from hubloom.operators.rows import union_all
 from hubloom.plans import staging
@@ -19,7 +19,7 @@ from hubloom.sources.archives import (
     with_archived_line_numbers,
 )
 from hubloom.sources.deliveries import Delivery
-from hubloom.sources.loads import load_times, one_load
+from hubloom.sources.loads import by_load, load_times
 from hubloom.sources.tables import append_rows, create_table, read_table, replace_table
 from hubloom.streaming.publishing import tagged_records
 from hubloom.vault.checks import count_rows
@@ -71,8 +71,8 @@ def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that each user snapshot replaces in turn, and so ends as the newest one."""
     snapshots, layer = Facts(spark, data_dir).staged(USERS), scratch_folder(spark, "layer")
     create_table(spark, layer, USERS.table, USERS.schema)
-    for load_ts in load_times([snapshots]):
-        replace_table(one_load(snapshots, load_ts), layer, USERS.table)
+    for snapshot in by_load(snapshots, load_times([snapshots])).values():
+        replace_table(snapshot, layer, USERS.table)
     return read_table(spark, layer, USERS.table, USERS.schema)
 
 
@@ -80,14 +80,12 @@ def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that each load of actions extends, with the number that each append reported."""
     actions, layer = Facts(spark, data_dir).staged(ACTIONS), scratch_folder(spark, "layer")
     create_table(spark, layer, ACTIONS.table, ACTIONS.schema)
-    reported = F.lit(None).cast("bigint")
-    for load_ts in load_times([actions]):
-        in_load = F.col("load_ts") == instant(load_ts)
-        added = append_rows(actions.where(in_load), layer, ACTIONS.table)
-        reported = F.when(in_load, added).otherwise(reported)
+    loads = by_load(actions, load_times([actions]))
+    added = [append_rows(rows, layer, ACTIONS.table) for rows in loads.values()]
+    reported = F.map_from_arrays(instants(loads), F.lit(added).cast("array<bigint>"))
     stored = read_table(spark, layer, ACTIONS.table, ACTIONS.schema)
     counts = stored.groupBy("load_ts").agg(F.count("*").alias("stored_rows"))
-    return counts.withColumn("reported_rows", reported)
+    return counts.withColumn("reported_rows", reported[F.col("load_ts")])
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -75,14 +75,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    label: str,
+    reader: SparkSession | None = None,
+    *,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back, optionally in another session.
 
     This cuts lineage in a way that survives lost executors, fixes non-deterministic columns, and
     gives the optimizer the true size of the data.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

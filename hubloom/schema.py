@@ -84,10 +84,12 @@ class Feed:
 
     @property
     def file_name(self) -> str:
+        """The name of the feed's file in a sender's folder."""
         return f"{self.stem}.csv"
 
     @property
     def columns(self) -> list[str]:
+        """The names of the fields, without the audit columns."""
         return [column.name for column in self.fields]
 
     @property

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubloom.functions.csv_text import join_fields
-from hubloom.runtime import materialize
+from hubloom.runtime import materialize, session_with
 from hubloom.sources import files
 
 FILE_KEY = ["folder", "file_name"]
@@ -30,6 +30,9 @@ _INDEX_ROW_BYTES = 512
 # Far more fields than a feed has, so that surplus ones show in a record that spans lines.
 _MOST_FIELDS = 64
 
+# By default each tiny file counts as 4 MB, which inflates the splits of the large ones beside them.
+_EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 class Delivery:
     """The lines of many text files.
@@ -54,10 +57,11 @@ class Delivery:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Delivery":
         """Read every file under ``root``, one record per line."""
+        reader = session_with(spark, _EVEN_SPLITS)
         if any(name.startswith("folder=") for name in files.list_names(spark, root)):
-            return cls._from_text(_read_pieces(spark, root))
-        text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        return cls._from_text(_with_file_names(text, root))
+            return cls._from_text(spark, _read_pieces(reader, root))
+        text = reader.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        return cls._from_text(spark, _with_file_names(text, root))
 
     @classmethod
     def from_multiline_csv(cls, spark: SparkSession, root: str, separator: str) -> "Delivery":
@@ -65,10 +69,10 @@ class Delivery:
 
         Where such a record ends is known only from the start of its file, so files are not split.
         """
-        return cls._from_text(_with_file_names(_read_records(spark, root, separator), root))
+        return cls._from_text(spark, _with_file_names(_read_records(spark, root, separator), root))
 
     @classmethod
-    def _from_text(cls, text: DataFrame) -> "Delivery":
+    def _from_text(cls, spark: SparkSession, text: DataFrame) -> "Delivery":
         """Copy the lines to scratch space.
 
         That fixes their order, and what is checked is what gets loaded even if a sender replaces a
@@ -79,7 +83,7 @@ class Delivery:
             "monotonically_increasing_id() AS position",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
-        return cls(materialize(lines, "lines"), positions_are_line_numbers=False)
+        return cls(materialize(lines, "lines", spark), positions_are_line_numbers=False)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":

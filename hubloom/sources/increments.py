@@ -56,10 +56,12 @@ class Receipt:
         return self.rows > 0 and (days is None or not set(self.days).isdisjoint(days))
 
     def to_json(self) -> str:
+        """The receipt as one line of a commit file."""
         return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> "Receipt":
+        """The reverse of :meth:`to_json`."""
         return cls(**json.loads(text))
 
 
@@ -82,6 +84,7 @@ class IncrementStore:
         self._receipts: dict[str, list[Receipt]] = {}
 
     def location(self, table: str, increment: str) -> str:
+        """The folder of a table's part of an increment."""
         return f"{self.root}/{table}/increment={increment}"
 
     def _commit_file(self, increment: str) -> str:
@@ -92,6 +95,7 @@ class IncrementStore:
         return files.list_names(self.spark, f"{self.root}/_commits")
 
     def is_committed(self, increment: str) -> bool:
+        """Whether an increment is visible, and so can no longer change."""
         return files.exists(self.spark, self._commit_file(increment))
 
     def receipts(self) -> list[Receipt]:

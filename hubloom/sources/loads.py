@@ -8,11 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.functions.times import instant
+from hubloom.functions.times import instant, instants
 from hubloom.operators.rows import union_all, union_distinct
+from hubloom.runtime import materialize
 from hubloom.schema import INT, LOAD_TS
 from hubloom.sources.increments import event_day
 
+_SCANS_WORTH_A_COPY = 8
+
 
 class Extent(NamedTuple):
     """How many rows a load brought to a table and, if they are events, on which days."""
@@ -35,6 +38,24 @@ def rows_of_load(tables: Mapping[str, DataFrame], load_ts: datetime) -> dict[str
     return {name: one_load(rows, load_ts) for name, rows in tables.items()}
 
 
+def by_load(
+    rows: DataFrame, loads: Sequence[datetime], readers: int = 1
+) -> dict[datetime, DataFrame]:
+    """The rows of each of some loads, for ``readers`` jobs per load to read.
+
+    Spark does not skip Parquet rows by a time without a zone, so each reader of one load would scan
+    them all. Beyond a few such scans, the loads are first copied to a scratch folder each.
+    """
+    if len(loads) * readers <= _SCANS_WORTH_A_COPY:
+        return {load_ts: one_load(rows, load_ts) for load_ts in loads}
+    numbered = rows.withColumn("load_no", F.array_position(instants(loads), F.col(LOAD_TS.name)))
+    copy = materialize(numbered.where("load_no > 0"), "loads", partition_by=["load_no"])
+    return {
+        load_ts: copy.where(f"load_no = {number}").drop("load_no")
+        for number, load_ts in enumerate(loads, 1)
+    }
+
+
 def load_times(tables: Iterable[DataFrame]) -> list[datetime]:
     """The times of the loads in some tables, oldest first."""
     times = union_distinct(table.select(LOAD_TS.name) for table in tables)

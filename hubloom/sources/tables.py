@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 
 def table_path(layer: str, name: str) -> str:
+    """Where a layer keeps a table."""
     return f"{layer.rstrip('/')}/{name}.parquet"
 
 

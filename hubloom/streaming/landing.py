@@ -36,8 +36,13 @@ EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 MAX_COLUMNS = 100_000
 
 _ROWS_PER_FILE = 100_000
+_MOST_ROWS_SCANNED_PER_TASK = 200_000
 _LONGEST_FOLDER_NAME = 120
 
+# Per source, how many of a batch's messages have each field; the tag's own entry counts them all.
+# Messages that are no JSON object stand under None.
+Layouts = dict[str | None, dict[str, int]]
+
 
 class LandingError(ValueError):
     """A batch cannot be landed. Nothing of it is stored, and the job stops before it."""
@@ -75,7 +80,7 @@ class LandingJob(IncrementalJob):
             layouts = _layouts(rows)
             if self.strict and None in layouts:
                 raise LandingError(f"batch {batch.id} has messages that are no JSON object")
-            in_parallel(self.spark, lambda item: _land(rows, batch, *item), layouts.items())
+            in_parallel(self.spark, lambda source: _land(rows, batch, source, layouts), layouts)
         finally:
             rows.unpersist()
         self._log(batch)
@@ -99,22 +104,30 @@ class LandingJob(IncrementalJob):
             logger.info("flush %d: %s got %d rows, %d so far", batch.id, *counts)
 
 
-def _layouts(decoded: DataFrame) -> dict[str | None, dict[str, int]]:
-    """Per source, how many messages have each field. The tag's own entry counts all of them."""
+def _layouts(decoded: DataFrame) -> Layouts:
     names = F.expr(f"array_union(coalesce(map_keys(fields), array()), array('{SOURCE_FIELD}'))")
     columns = decoded.select("source", F.explode(names)).groupBy("source", "col").count()
     found = columns.take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise LandingError(f"a batch has more than {MAX_COLUMNS} distinct columns")
-    layouts: dict[str | None, dict[str, int]] = defaultdict(dict)
+    layouts: Layouts = defaultdict(dict)
     for source, name, messages in found:
         layouts[source][name] = messages
     return layouts
 
 
-def _land(decoded: DataFrame, batch: Batch, source: str | None, layout: dict[str, int]) -> None:
-    files = ceil(layout[SOURCE_FIELD] / _ROWS_PER_FILE)
-    messages = decoded.where(F.col("source").eqNullSafe(source)).coalesce(files)
+def _one_task_per_file(decoded: DataFrame, source: str | None, layouts: Layouts) -> DataFrame:
+    """A source's messages. A rare one's are shuffled, lest one task scan the whole batch."""
+    messages = decoded.where(F.col("source").eqNullSafe(source))
+    files = ceil(layouts[source][SOURCE_FIELD] / _ROWS_PER_FILE)
+    batch_size = sum(layout[SOURCE_FIELD] for layout in layouts.values())
+    if batch_size <= files * _MOST_ROWS_SCANNED_PER_TASK:
+        return messages.coalesce(files)
+    return messages.repartition(files, "partition_id", "msg_offset")
+
+
+def _land(decoded: DataFrame, batch: Batch, source: str | None, layouts: Layouts) -> None:
+    messages, layout = _one_task_per_file(decoded, source, layouts), layouts[source]
     if source is None:
         batch.add(QUARANTINE, messages)
         return

@@ -1,11 +1,14 @@
 """Vault tables kept current straight from the topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubloom.advertising.feeds import EVENT_TIMES, FEEDS, SHOWS, USERS
 from hubloom.advertising.model import advertising_model
+from hubloom.functions.times import period_number
 from hubloom.operators.rows import union_all
 from hubloom.operators.timeline import with_neighbour, with_row_number
 from hubloom.schema import BIGINT, BOOLEAN, INT, TIMESTAMP
@@ -17,6 +20,9 @@ from hubloom.streaming.jobs import IncrementalJob, TopicJob
 from hubloom.streaming.messages import feed_rows
 from hubloom.vault import Vault
 
+_USER = ["user_id"]
+_SENT_ORDER = ["sent_ts", "partition_id", "msg_offset"]
+
 
 class ShowLinkJob(TopicJob):
     """Loads the impression link and its four hubs, each micro-batch as one vault run.
@@ -65,7 +71,6 @@ class UserHistoryJob(IncrementalJob):
     before, the stored versions say all that is needed.
     """
 
-    _ORDER = ["sent_ts", "partition_id", "msg_offset"]
     _ATTRIBUTES = USERS.columns[1:]
     _UPDATES = BatchTable(
         "updates",
@@ -101,7 +106,7 @@ class UserHistoryJob(IncrementalJob):
         )
         content = F.struct(*self._ATTRIBUTES)
         changed = (
-            with_neighbour(updates, ["user_id"], self._ORDER, "previous", content)
+            with_neighbour(updates, _USER, _SENT_ORDER, "previous", content, slices=_sent_second())
             .withColumn("starts_version", ~content.eqNullSafe(F.col("previous")))
             .where("starts_version != started_version")
         )
@@ -110,10 +115,16 @@ class UserHistoryJob(IncrementalJob):
     def result(self) -> DataFrame:
         """Each user's versions, numbered, valid from their update until the next version's."""
         starts = self._VERSIONS.read(self.store).where("starts_version")
-        numbered = with_row_number(starts, ["user_id"], self._ORDER, "version_no")
+        sent_ts, slices = F.col("sent_ts"), _sent_second()
+        numbered = with_row_number(starts, _USER, _SENT_ORDER, "version_no", slices=slices)
         ended = with_neighbour(
-            numbered, ["user_id"], self._ORDER, "valid_to", F.col("sent_ts"), following=True
+            numbered, _USER, _SENT_ORDER, "valid_to", sent_ts, following=True, slices=slices
         )
         return ended.selectExpr(
             "user_id", "int(version_no)", "sent_ts AS valid_from", "valid_to", *self._ATTRIBUTES
         )
+
+
+def _sent_second() -> Column:
+    """A whole snapshot is sent within minutes, so a user's updates are sliced by the second."""
+    return period_number(F.col("sent_ts"), timedelta(seconds=1))

@@ -46,19 +46,15 @@ def row_counts(vault: VaultReader) -> DataFrame:
     )
 
 
-def relationships(vault: VaultReader, pairs: Iterable[TablePair]) -> dict[str, Relationship]:
-    """The given foreign keys of a vault, named ``child->parent``."""
-    return {
+def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
+    """The child rows without a parent, per check named ``child->parent``. Any is an issue."""
+    relationships = {
         f"{child}->{parent}": Relationship(
             vault.table(child), vault.table(parent), hash_column_of(parent)
         )
         for child, parent in pairs
     }
-
-
-def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
-    """The number of child rows whose parent is absent. Any orphan is an issue."""
-    counts = count_orphans(relationships(vault, pairs))
+    counts = count_orphans(relationships)
     return counts.selectExpr("check_name", "orphan_rows AS observed", "is_issue")
 
 

@@ -51,6 +51,7 @@ class Attribute(Field):
 
     @property
     def source_column(self) -> str | None:
+        """The column that is copied, or None for a derived value."""
         return None if self.derive else self.copy_of or self.name
 
 
@@ -81,10 +82,12 @@ class VaultTable:
 
     @property
     def hash_column(self) -> str:
+        """The name of the table's own hash key or, in a satellite, its parent's."""
         return self.fields[0].name
 
     @property
     def primary_key(self) -> tuple[str, ...]:
+        """The columns that tell the table's rows apart."""
         return (self.hash_column,)
 
     @property
@@ -196,6 +199,7 @@ class Satellite(VaultTable):
 
     @property
     def diff_columns(self) -> tuple[str, ...]:
+        """The source columns of the hash diff, in the order in which they are hashed."""
         return self.compared or _copied(self.attributes)
 
 
@@ -299,10 +303,12 @@ class VaultModel:
 
     @property
     def tables(self) -> list[VaultTable]:
+        """The tables in use, in the order of their declaration."""
         return [t for t in self.declared if self.selected is None or t.name in self.selected]
 
     @property
     def names(self) -> list[str]:
+        """The names of :attr:`tables`."""
         return [table.name for table in self.tables]
 
     @property
@@ -317,11 +323,16 @@ class VaultModel:
     @property
     def sources(self) -> list[str]:
         """The names of the sources that the tables read."""
+        return sorted(self.readers)
+
+    @property
+    def readers(self) -> Counter[str]:
+        """The number of tables that read each source."""
         used = (
             table.sources if isinstance(table, ComputedSatellite) else table.keys_by_source
             for table in self.tables
         )
-        return sorted({source for sources in used for source in sources})
+        return Counter(source for sources in used for source in sources)
 
     def only(self, *names: str) -> "VaultModel":
         """The part of the model with these tables and those they are computed from."""

@@ -153,9 +153,13 @@ class Run:
             logger.info("run %s: %s inserted %d, closed %d", self.load_dts, *counts)
 
     def _write_or_resume(self, name: str) -> None:
-        """A table is finished once its receipt lies beside its rows; a retry then keeps it."""
+        """A table is finished once its receipt lies beside its rows.
+
+        A retry then keeps it, unless another run has come in between.
+        """
         spark = self._store.spark
-        receipt_file = f"{self._store.location(name, self._increment)}/_receipt"
+        previous = self._committed[-1].increment if self._committed else "nothing"
+        receipt_file = f"{self._store.location(name, self._increment)}/_receipt-after-{previous}"
         if self._resume and files.exists(spark, receipt_file):
             logger.info("run %s: %s kept from an earlier attempt", self.load_dts, name)
             receipt = Receipt.from_json(files.read_text(spark, receipt_file))

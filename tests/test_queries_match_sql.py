@@ -19,6 +19,7 @@ from hubloom.recipes import expressions, relations, storage
 from hubloom.recipes import sql as recipes_sql
 from hubloom.streaming import queries as streaming
 from hubloom.streaming import sql as streaming_sql
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, connect
 
 _MODULES = {
@@ -47,8 +48,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.001"])
-def tables(request, awkward_dir, data_root) -> str:
+@pytest.fixture(scope="module", params=["awkward", "empty", "sf0.001"])
+def tables(request, awkward_dir, data_root, tmp_path_factory) -> str:
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"))
     return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 
 

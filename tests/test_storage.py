@@ -8,11 +8,11 @@ from hubloom.advertising.feeds import INSTALLS
 from hubloom.advertising.model import advertising_model
 from hubloom.plans import transfers
 from hubloom.schema import INT, schema_of
-from hubloom.sources import files, tables
+from hubloom.sources import files, loads, tables
 from hubloom.sources.databases import Database
 from hubloom.sources.increments import EVENT_DAY, IncrementStore
 from hubloom.vault import Vault
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
 
 
@@ -47,6 +47,16 @@ def test_increments_count_once_committed_and_are_skipped_by_day(spark, tmp_path)
         files.publish_text(spark, f"{tmp_path}/_commits/2", "")
 
 
+@pytest.mark.parametrize("readers", [1, 100])
+def test_loads_are_told_apart_by_filtering_or_by_one_copy(spark, readers):
+    skipped, first, empty, last = (datetime(2025, 1, day) for day in (1, 2, 3, 4))
+    rows = frame(spark, "id int, load_ts timestamp_ntz", enumerate([last, skipped, first, last]))
+    parts = loads.by_load(rows, [first, empty, last], readers)
+    found = {load_ts: rows_of(part) for load_ts, part in parts.items()}
+    assert found == {first: [(2, first)], empty: [], last: [(0, last), (3, last)]}
+    assert bool(parts[first].inputFiles()) == (readers > 1)
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     folder = runtime.scratch_folder(spark, "test")
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING, None)

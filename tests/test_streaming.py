@@ -103,6 +103,16 @@ def test_landing_admits_new_fields_and_survives_a_stop(spark, sender, root, stop
     assert_rows(LandingJob(spark, root).result(), [("s", 0, 1, 1), ("s", 1, 1, 2)])
 
 
+def test_a_rare_source_of_a_large_batch_lands_whole_in_one_file(spark, sender, root, monkeypatch):
+    monkeypatch.setattr("hubloom.streaming.landing._MOST_ROWS_SCANNED_PER_TASK", 1)
+    for number in range(3):
+        sender.send({"_source": "rare", "n": number}, {"n": number}, "{")
+    LandingJob(spark, root).drain(sender.topic, PACING)
+    rare = LandingZone(spark, root).read("rare")
+    assert_rows(rare.select("n"), [("0",), ("1",), ("2",)])
+    assert len(rare.inputFiles()) == 1
+
+
 def test_strict_landing_stops_at_a_broken_message(spark, sender, root):
     with pytest.raises(StreamingQueryException, match="no JSON object"):
         LandingJob(spark, root, strict=True).drain(sender.send({"a": "1"}, "{"), PACING)

@@ -135,6 +135,14 @@ def test_a_retry_on_changed_input_cannot_leave_orphans(open_vault, things):
         open_vault().load(things((2, 0, "red")), day(0))
 
 
+def test_a_retry_starts_afresh_if_another_run_came_in_between(open_vault, things):
+    sources = things((1, 0, "red"))
+    open_vault().begin(sources, day(1)).write()
+    for number in (0, 1):
+        open_vault().load(sources, day(number))
+    assert [open_vault().table(name).count() for name in MODEL.names] == [1, 1]
+
+
 def test_a_key_that_its_hub_spells_differently_is_refused(spark, open_vault):
     padded = frame(spark, "id string, colour string", [("007", "red")])
     with pytest.raises(ConstraintError, match="missing from hub_thing"):
