@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hubloom.advertising.facts import Facts
+from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import advertising_model
 from hubloom.analytics import queries as analytics
 from hubloom.learning import queries as learning
@@ -194,11 +196,16 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 @_command(
-    "publish", _INBOX, _TOPIC, _argument("--separator", "between fields", default=staging.SEPARATOR)
+    "publish",
+    _INBOX,
+    _TOPIC,
+    _argument("--separator", "between fields", default=staging.SEPARATOR),
+    _flag("--full-names", "spell out short header names, as the readers of messages need"),
 )
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish every record of a delivery's CSV files to a topic."""
-    return publish_files(spark, options.inbox, topic_at(options.topic), options.separator)
+    feeds = FEEDS if options.full_names else ()
+    return publish_files(spark, options.inbox, topic_at(options.topic), options.separator, feeds)
 
 
 @_command("land", _TOPIC, _LANDING, _STRICT, *_CONSUMING)
@@ -270,7 +277,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("hubloom").setLevel(logging.INFO)
     try:
         result = options.run(spark or build_session(), options)
-    except (ConstraintError, ModelError, RunOrderError) as refusal:
+    except (AnalysisException, ConstraintError, ModelError, RunOrderError) as refusal:
         logger.error("refused: %s", refusal)
         return 1
     if result is not None and options.output:

@@ -1,11 +1,14 @@
 """Turning the records of CSV files into keyed JSON messages."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubloom.functions.csv_text import header_names, split_fields, unquote
+from hubloom.functions.json_text import map_literal
+from hubloom.schema import Feed
 from hubloom.sources.deliveries import FILE_KEY, Delivery
 from hubloom.sources.topics import Topic
 from hubloom.streaming.messages import SOURCE_FIELD
@@ -19,18 +22,35 @@ def _csv_blocks(delivery: Delivery) -> DataFrame:
     return delivery.blocks.where(F.col("file_name").endswith(_EXTENSION))
 
 
-def tagged_records(delivery: Delivery, separator: str = ";") -> DataFrame:
+def _full_names(header: Column, feeds: Sequence[Feed]) -> Column:
+    """Spell out the short names in the header of a feed's file."""
+    spellings = {
+        f"{feed.file_name}/{field.plain_header}": field.header
+        for feed in feeds
+        for field in feed.fields
+    }
+    full_name_of = map_literal(spellings, "map<string,string>")
+
+    def spelled_out(name: Column) -> Column:
+        return F.coalesce(F.try_element_at(full_name_of, F.concat_ws("/", "file_name", name)), name)
+
+    return F.transform(header, spelled_out)
+
+
+def tagged_records(
+    delivery: Delivery, separator: str = ";", feeds: Sequence[Feed] = ()
+) -> DataFrame:
     """Each record of each CSV file as ``fields``, a map by its own file's header.
 
     ``source`` is the file's name without its ending. Values are unquoted and otherwise untouched.
     Absent trailing fields are null, surplus ones are left out, and a repeated name keeps its last
-    value.
+    value. In the files of ``feeds``, short names become the full ones that messages need.
     """
     last_place = "int(size(header) - array_position(reverse(header), name))"
     blocks = (
         _csv_blocks(delivery)
         .withColumn("source", F.expr(f"left(file_name, length(file_name) - {len(_EXTENSION)})"))
-        .withColumn("header", header_names(F.col("header_text"), separator))
+        .withColumn("header", _full_names(header_names(F.col("header_text"), separator), feeds))
         .withColumn("names", F.array_remove(F.array_distinct("header"), SOURCE_FIELD))
         .withColumn("places", F.expr(f"transform(names, name -> {last_place})"))
     )
@@ -54,10 +74,12 @@ def to_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def publish_files(spark: SparkSession, inbox: str, topic: Topic, separator: str = ";") -> DataFrame:
-    """Publish every record of every CSV file under ``inbox``; return the ``messages`` per file."""
+def publish_files(
+    spark: SparkSession, inbox: str, topic: Topic, separator: str = ";", feeds: Sequence[Feed] = ()
+) -> DataFrame:
+    """Publish the :func:`tagged_records` under ``inbox``, and return the ``messages`` per file."""
     delivery = Delivery.from_folder(spark, inbox)
-    topic.publish(to_messages(tagged_records(delivery, separator)))
+    topic.publish(to_messages(tagged_records(delivery, separator, feeds)))
     report = _csv_blocks(delivery).where("is_first").selectExpr(*FILE_KEY, "records AS messages")
     totals = report.agg(F.zeroifnull(F.sum("messages")), F.count("*")).first()
     logger.info("published %d messages from %d files", *totals)

@@ -11,7 +11,7 @@ from tests.frames import deliver
 
 FILES = {
     "CD_campaign.csv": "campaign_id;daily_budget;start_date;end_date\n1;1000.005;1.2.2025;9.2.2025",
-    "Fct_banners_show.csv": """banner_id;campaign_id;user_id;timestamp;os;geo;is_clicked (0/1)
+    "Fct_banners_show.csv": """banner_id;campaign_id;user_id;timestamp;os;geo;is_clicked
 1;1;7;2025-02-01T10:00:00Z;iOS;Омск;1
 1;1;7;2025-02-01T10:00:00Z;iOS;Омск;0
 1;1;8;2025-02-01T10:00:00Z;iOS;Омск;0""",
@@ -54,7 +54,8 @@ def test_a_warehouse_is_loaded_once_and_queried(spark, tmp_path, inbox, result_o
 
 def test_files_are_published_landed_and_followed_live(tmp_path, inbox, result_of):
     topic = tmp_path / "topic"
-    assert_rows(result_of("publish", inbox, topic).select("messages"), [(1,), (3,)])
+    published = result_of("publish", inbox, topic, "--full-names")
+    assert_rows(published.select("messages"), [(1,), (3,)])
     landed = result_of("land", topic, tmp_path / "landing", "--max-messages", 9_000)
     assert_rows(landed.select("source", "messages"), [("CD_campaign", 1), ("Fct_banners_show", 3)])
     visits = result_of("live", "visits", topic, tmp_path / "visits", "--max-messages", 9_000)
@@ -67,6 +68,12 @@ def test_a_broken_rule_stops_cleansing_before_any_write(spark, awkward_dir, tmp_
     assert not any(tmp_path.iterdir())
 
 
+def test_a_missing_inbox_is_refused(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("absent", "staging")]
+    assert main(["stage", *folders, "--at", "2025-02-02T03:00:00"], spark) == 1
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_report_is_run_by_name(awkward_dir, result_of):
     report = result_of("report", awkward_dir, "campaign_daily_counts")
     assert_same_rows(report.toArrow(), connect(awkward_dir), CAMPAIGN_DAILY_COUNTS)
