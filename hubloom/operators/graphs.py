@@ -1,7 +1,5 @@
 """Iterative graph algorithms. Each pass is written to shared storage, which keeps plans short."""
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,26 +26,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one of the component's nodes.
     """
     edges = materialize(edges.select("a", "b").distinct(), "edges")
-    labels = edges.selectExpr("explode(array(a, b)) AS node").distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    edges = edges.where("a != b")
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        merged_into = (
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, neighbour)")
-            .groupBy("old")
-            .agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("new"))
-        )
-        labels = _renamed(labels, "component", merged_into)
-        contracted = _renamed(_renamed(edges, "a", merged_into), "b", merged_into)
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while not (passes and edges.isEmpty()):
+        ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        hubs = HotKeys.measure(ends, "node")
+        least = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(passes))))
+        merged = materialize(ends.groupBy("node").agg(least.alias("component")), "merged")
+        passes.append((merged, hubs))
+        contracted = _relabelled(_relabelled(edges, "a", merged, hubs), "b", merged, hubs)
         edges = materialize(contracted.where("a != b").distinct(), "edges")
-    return labels
 
+    # Going back from the last pass joins the nodes of each pass only once.
+    labels, _ = passes.pop()
+    for merged, hubs in reversed(passes):
+        labels = _relabelled(merged, "component", labels, hubs)
+    return labels.select("node", "component")
 
-def _renamed(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:
-    joined = rows.join(merged_into.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+
+def _relabelled(pairs: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    (other,) = set(pairs.columns) - {column}
+    nodes = pairs.select(F.col(column).alias("node"), F.col(other).alias("other"))
+    return hubs.join(nodes, labels, spread_by="other", how="left").select(
+        F.coalesce("component", "node").alias(column), F.col("other").alias(other)
+    )
 
 
 def walk_from_seeds(edges: DataFrame, steps: int, restart: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins of facts to lookup tables that stay balanced when a few keys hold most facts."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.functions.json_text import map_literal
+from hubloom.runtime import shuffle_partitions
 
 # The largest lookup table, in rows of a few short columns, that is sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -15,6 +17,11 @@ BROADCAST_ROWS = 500_000
 # Shards are hashed to partitions, so they must be much smaller than one to spread evenly.
 _SHARDS_PER_PARTITION = 16
 
+# Each summary watches a share of the keys, so that no task merges them all. Together they track
+# enough keys to find every one that outweighs a partition.
+_SUMMARIES = 64
+_TRACKED_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -33,16 +40,31 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Count the keys of the facts, or of any cheaper table that is distributed like them."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total = rows.agg(F.count("*")).scalar()
-        loads = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .select("key_hash", (F.col("count") * partitions / total).alias("load"))
+        """Find the hot keys of the facts, or of any cheaper table that is distributed like them.
+
+        All rows pass through frequent-items summaries, and only the summaries are shuffled.
+        """
+        partitions = shuffle_partitions(rows.sparkSession)
+        tracked = max(_SUMMARIES, _TRACKED_PER_PARTITION * partitions // _SUMMARIES)
+        summaries = (
+            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            .groupBy(F.pmod("key_hash", _SUMMARIES))
+            .agg(
+                F.expr(f"approx_top_k(key_hash, {tracked}, {tracked}) AS frequent"),
+                F.count("*").alias("rows"),
+            )
+            .toArrow()
+        )
+        total = sum(summaries["rows"].to_pylist())
+        counts = Counter(
+            {key["item"]: key["count"] for top in summaries["frequent"].to_pylist() for key in top}
         )
-        hot = sorted(loads.where("load > 1").collect(), key=lambda key: -key.load)
-        return cls(keys, {key.key_hash: math.ceil(key.load * _SHARDS_PER_PARTITION) for key in hot})
+        shards = {
+            key_hash: min(count, math.ceil(count * partitions / total * _SHARDS_PER_PARTITION))
+            for key_hash, count in counts.most_common(partitions)
+            if count > max(1, total / partitions)
+        }
+        return cls(keys, shards)
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones."""
@@ -65,7 +87,7 @@ class HotKeys:
 
         Args:
             spread_by: a column of ``facts`` that varies within a key, such as a row id.
-            how: ``inner`` or ``left``.
+            how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
             condition: a further join condition over unambiguous column names.
         """
         if not self.shards:
@@ -86,6 +108,13 @@ def _join_on(
     return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Measure the hot keys of facts that are cheap to scan, and join as :meth:`HotKeys.join`."""
+    return HotKeys.measure(facts, *keys).join(facts, lookup, spread_by=spread_by, how=how)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

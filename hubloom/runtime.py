@@ -51,6 +51,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return derived
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder on storage that every executor can reach.
 
