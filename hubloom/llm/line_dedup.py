@@ -53,8 +53,8 @@ def dedup_lines(
 
     Returns:
         ``doc_id``, the ``text`` that is left, ``n_lines`` and ``n_removed`` without blank lines,
-        and the deleted ``runs``. Each run has its ``first`` and ``last`` line, counted from 0
-        without blank ones, and the ``occurrences`` of the repeat that it ends.
+        and the deleted ``runs``, none of which lies inside another. Each has its ``first`` and
+        ``last`` line, counted from 0 without blank ones, and its ``occurrences`` in the corpus.
     """
     texts = Corpus.of(docs, id_column, text_column).texts
     runs = materialize(_later_copies(texts, rule), "runs")
@@ -115,7 +115,7 @@ def _line_sequences(texts: DataFrame, rule: RunRule) -> DataFrame:
 
 
 def _later_copies(texts: DataFrame, rule: RunRule) -> DataFrame:
-    """The disjoint ``runs`` to delete and their ``n_removed`` lines, for each ``key`` with any."""
+    """The maximal ``runs`` to delete and their ``n_removed`` lines, for each ``key`` with any."""
     suffixes = materialize(with_lcp(suffix_array(_line_sequences(texts, rule))), "suffixes")
     depths = F.array_distinct(F.expr(f"array({rule.min_lines}, if(is_long, 1, {rule.min_lines}))"))
     further_up = (
@@ -123,16 +123,17 @@ def _later_copies(texts: DataFrame, rule: RunRule) -> DataFrame:
         .orderBy("pos", F.desc("last"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    covered_until = F.greatest(F.col("pos") - 1, F.max("last").over(further_up))
     return (
         lcp_intervals(suffixes, depths)
         .where("origin != struct(key, pos)")
         .withColumn("last", F.expr("pos + repeat_length - 1"))
-        .withColumn("first", F.greatest("pos", F.max("last").over(further_up) + 1))
-        .where("first <= last")
+        .withColumn("new_lines", F.col("last") - covered_until)
+        .where("new_lines > 0")
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_list(F.struct("first", "last", "occurrences"))).alias("runs"),
-            F.sum(F.expr("last - first + 1")).alias("n_removed"),
+            F.expr("sort_array(collect_list(struct(pos AS first, last, occurrences))) AS runs"),
+            F.sum("new_lines").alias("n_removed"),
         )
     )
 
@@ -144,7 +145,11 @@ def _without_runs() -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
         def deleted(filled: Column) -> Column:
-            return F.transform("runs", lambda run: F.sequence(filled[run.first], filled[run.last]))
+            def beyond_previous(run: Column, index: Column) -> Column:
+                first = F.greatest(run.first, F.get("runs", index - 1).last)
+                return F.sequence(filled[first], filled[run.last])
+
+            return F.transform("runs", beyond_previous)
 
         spans = let(F.filter(numbers, lambda number: _stripped(lines[number]) != ""), deleted)
         return F.transform(F.array_except(numbers, F.flatten(spans)), lambda number: lines[number])
