@@ -19,6 +19,7 @@ _BLOCKS = _PARAGRAPHS | frozenset(
     """address article aside body center details dialog div dl fieldset figure footer form header
     hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
+_LAYOUT_BOXES = frozenset("div form td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose content a reader does not see as text.
@@ -64,7 +65,7 @@ class Subtree:
         end: the run after its last.
         is_unread: whether it is a script, a control or hidden.
         is_labelled: whether its tag, role, class or id calls it a menu, an advert or the like.
-        has_title: whether it holds a top-level heading.
+        title_size: the characters of the top-level headings in it.
         has_main: whether it holds the main element, or an article with such a heading.
         digest: a hash of its tags and words, without the attributes, which vary between pages.
         parts: its words and its children's digests, while it is being read.
@@ -75,7 +76,7 @@ class Subtree:
     end: int = 0
     is_unread: bool = False
     is_labelled: bool = False
-    has_title: bool = False
+    title_size: int = 0
     has_main: bool = False
     digest: int = 0
     parts: list[str] = field(default_factory=list)
@@ -121,6 +122,8 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._depths["a"][-1]:
             self.linked.add(len(self.runs))
+        if self._depths["h1"][-1]:
+            self._open[-1][1].title_size += len(data.strip())
         self.runs.append(data)
         self._open[-1][1].parts.extend(data.split())
 
@@ -128,7 +131,7 @@ class _Reader(HTMLParser):
         return max((self._depths[tag][-1] for tag in tags), default=0)
 
     def _described(self, tag: str, attributes: dict[str, str]) -> Subtree:
-        subtree = Subtree(tag, len(self.runs), is_unread=tag in _UNREAD, has_title=tag == "h1")
+        subtree = Subtree(tag, len(self.runs), is_unread=tag in _UNREAD)
         labels = {tag} & _FURNITURE_TAGS
         if attributes and tag not in ("body", "html"):
             names = " ".join(attributes.get(name, "") for name in ("class", "role")).split()
@@ -148,7 +151,7 @@ class _Reader(HTMLParser):
             tag, subtree = self._open.pop()
             self._depths[tag].pop()
             subtree.end = len(self.runs)
-            if subtree.tag == "main" or (subtree.tag == "article" and subtree.has_title):
+            if subtree.tag == "main" or (subtree.tag == "article" and subtree.title_size):
                 subtree.has_main = True
             content = " ".join([tag, *subtree.parts]).encode(errors="replace")
             subtree.digest, subtree.parts = xxhash.xxh3_64_intdigest(content) >> 1, []
@@ -158,7 +161,7 @@ class _Reader(HTMLParser):
             if self._open and not subtree.is_unread:
                 parent = self._open[-1][1]
                 parent.parts.append(f"<{subtree.digest}>")
-                parent.has_title |= subtree.has_title
+                parent.title_size += subtree.title_size
                 parent.has_main |= subtree.has_main
 
 
@@ -197,22 +200,26 @@ class Page:
 
     def _is_furniture(self, subtree: Subtree) -> bool:
         """A labelled element is spared if it wraps the article, as a page-wide form does."""
-        if not subtree.is_labelled or subtree.has_main:
-            return False
-        may_wrap = subtree.has_title and subtree.tag not in _FURNITURE_TAGS - {"form"}
-        return not (may_wrap and 2 * self._size(subtree) > self._size_before[-1])
+        return subtree.is_labelled and not (subtree.has_main or self._wraps_story(subtree))
 
     def _articles(self) -> list[Subtree]:
-        """The subtrees that the page marks as its content, or else the whole page."""
+        """The subtrees that the page marks as its content, or else the likeliest container."""
         marked = [tree for tree in self.blocks() if tree.tag in ("article", "main")]
-        titled = [tree for tree in marked if tree.has_title]
+        titled = [tree for tree in marked if tree.title_size]
         for choice, tag in itertools.product((titled, marked), ("article", "main")):
             found = _outermost(tree for tree in choice if tree.tag == tag)
             # Untitled articles with little of the text are teasers of other pages.
             is_ample = 3 * sum(map(self._size, found)) >= self._size_before[-1]
             if found and (choice is titled or tag == "main" or is_ample):
                 return found
-        return self._subtrees[-1:]
+        return [next(filter(self._wraps_story, self.blocks()), self._subtrees[-1])]
+
+    def _wraps_story(self, subtree: Subtree) -> bool:
+        """Whether a layout box has the title and most of the other text."""
+        if subtree.tag not in _LAYOUT_BOXES or not subtree.title_size:
+            return False
+        inside = self._size(subtree)
+        return inside - subtree.title_size > self._size_before[-1] - inside
 
     def _link_lists(self) -> list[Subtree]:
         """The containers with several links and next to no other text: menus without a label."""
@@ -222,7 +229,7 @@ class Page:
         return [
             tree
             for tree in self.blocks()
-            if not (tree.is_paragraph or tree.has_title)
+            if not (tree.is_paragraph or tree.title_size)
             and links[tree.end] - links[tree.start] > 1
             and 5 * (text[tree.end] - text[tree.start]) > 4 * self._size(tree)
         ]
