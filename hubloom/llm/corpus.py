@@ -43,8 +43,8 @@ class Corpus:
             rows = rows.withColumn("key", doc_id.cast("long"))
         else:
             by_id = doc_id.asc_nulls_first() if missing_ids_first else doc_id.asc_nulls_last()
-            ordered = rows.orderBy(by_id, F.xxhash64(text), F.monotonically_increasing_id())
-            rows = materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "corpus")
+            # The first numbers let the sort spread even a flood of identical rows.
+            rows = _numbered(_numbered(rows).orderBy(by_id, F.xxhash64(text), "key"))
         return cls(
             rows.select("key", doc_id.alias("doc_id"), text.alias("text"), "row"), text_column
         )
@@ -79,6 +79,10 @@ def text_or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("key", F.monotonically_increasing_id()), "corpus")
+
+
 def _are_distinct_integers(docs: DataFrame, id_column: str) -> bool:
     if not isinstance(docs.schema[id_column].dataType, T.IntegralType):
         return False
