@@ -5,6 +5,8 @@ tables. It returns rows of those documents with all their columns unchanged, wha
 called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hubloom.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from hubloom.llm.language_id import fit_classifier, keep_identified
 from hubloom.llm.mixing import mix_sources
 from hubloom.llm.queries import standard_mix
 from hubloom.llm.simhash import drop_near_duplicates
-from hubloom.runtime import materialize
+from hubloom.runtime import build_session, materialize
 from hubloom.sources.tables import read_table
 
 
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("tables", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
