@@ -52,7 +52,8 @@ def delivery_tally(run: Run, latest_detail: bool = False) -> DataFrame:
     """
     details = run.added("sat_show_detail").withColumn("weight", F.lit(1))
     if latest_detail:
-        redelivered = run.comparable("sat_show_detail").join(details, "lnk_show_hk", "left_semi")
+        stored = run.comparable("sat_show_detail", details.select("lnk_show_hk", EVENT_DAY))
+        redelivered = stored.join(details, "lnk_show_hk", "left_semi")
         replaced = newest(redelivered, ["lnk_show_hk"], "load_dts")
         details = details.unionByName(replaced.withColumn("weight", F.lit(-1)))
     tally = details.groupBy("campaign_id", EVENT_DAY).agg(
@@ -81,7 +82,7 @@ def show_metrics(run: Run) -> DataFrame:
             (F.min("load_dts") == instant(run.load_dts)).alias("just_listed"),
         )
     )
-    just_listed = budgets.where("just_listed")
+    just_listed = budgets.where("just_listed").select("hub_campaign_hk")
     waiting = run.earlier("bsat_campaign_tally").join(just_listed, "hub_campaign_hk", "left_semi")
     waiting_days = waiting.agg(F.collect_set(EVENT_DAY)).first()[0]
     new_days = run.event_days(SHOWS.table)
@@ -95,20 +96,26 @@ def show_metrics(run: Run) -> DataFrame:
         .join(budgets, "hub_campaign_hk")
         .select(
             *_CAMPAIGN_DAY,
-            "just_listed",
             cpm(budget, impressions).alias("cpm_calculated"),
             cpc(budget, clicks).alias("cpc_calculated"),
             ctr(clicks, impressions).alias("ctr"),
         )
     )
-    shows = run.added("lnk_show").union(run.earlier("lnk_show", waiting_days))
+    waited = lookup_join(
+        run.earlier("lnk_show", waiting_days),
+        just_listed,
+        ["hub_campaign_hk"],
+        how="left_semi",
+        lookup_rows=run.receipt("sat_campaign").rows,
+        spread_by="lnk_show_hk",
+    )
     return lookup_join(
-        shows,
+        run.added("lnk_show").union(waited),
         ratios,
         _CAMPAIGN_DAY,
         lookup_rows=run.row_count("bsat_campaign_tally", days),
         spread_by="lnk_show_hk",
-    ).where((F.col("load_dts") == instant(run.load_dts)) | F.col("just_listed"))
+    )
 
 
 def user_presence(run: Run) -> DataFrame:

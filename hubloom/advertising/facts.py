@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, INSTALLS, SHOWS, USERS
 from hubloom.functions.campaigns import is_click
 from hubloom.functions.times import TICK, period_number
-from hubloom.operators.bloom import possibly_among
 from hubloom.operators.constraints import Relationship
 from hubloom.operators.rows import first_per_key, union_all, without_nulls
 from hubloom.operators.skew import HotKeys, lookup_join
@@ -94,8 +93,17 @@ class Facts:
 
     @property
     def installers_impressions(self) -> DataFrame:
-        """All impressions of users who ever installed. Most others go before the first shuffle."""
-        return impressions(possibly_among(self.shows, self.staged(INSTALLS).select("user_id")))
+        """All impressions of users who ever installed. Others go before repeats are resolved."""
+        installs = self.staged(INSTALLS)
+        own_shows = lookup_join(
+            self.shows,
+            installs.select("user_id").distinct(),
+            ["user_id"],
+            how="left_semi",
+            lookup_rows=installs.count(),
+            spread_by="load_id",
+        )
+        return impressions(own_shows)
 
     @property
     def clicks(self) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The vault model of the advertising warehouse.
-
-Text lengths are limited where text enters, in staging, so the vault declares none.
-"""
+"""The vault model of the advertising warehouse."""
 
 from dataclasses import replace
 from functools import partial
@@ -58,6 +55,15 @@ ORPHAN_CHECKS = (
     ("sat_show_detail", "lnk_show"),
 )
 
+# The most characters that the warehouse's consumers accept in each text column.
+TEXT_LIMITS = {
+    **dict.fromkeys(("message", "action_detail"), 500),
+    **dict.fromkeys(("country", "region", "city"), 255),
+    **dict.fromkeys(("segment", "tariff", "target_audience_segment", "action_type"), 100),
+    **dict.fromkeys(("creative_type", "placement", "device_type", "os", "source"), 50),
+    **dict.fromkeys(("size", "status"), 20),
+}
+
 HUBS = (
     Hub(
         "hub_user",
@@ -291,7 +297,11 @@ EXTENSIONS = (
 
 
 def advertising_model(
-    *, skip_unchanged: bool = False, latest_detail: bool = False, extended: bool = False
+    *,
+    skip_unchanged: bool = False,
+    latest_detail: bool = False,
+    extended: bool = False,
+    limit_text: bool = False,
 ) -> VaultModel:
     """Five hubs, four links, six satellites and two business satellites.
 
@@ -301,10 +311,13 @@ def advertising_model(
         latest_detail: let the metrics count an impression once, by its latest details, instead of
             once per stored detail.
         extended: add the satellites of :data:`EXTENSIONS`.
+        limit_text: refuse a run with text beyond :data:`TEXT_LIMITS`. Staging has tighter limits,
+            so this matters for rows that come another way, such as from a database.
     """
     details = DETAILS
     if skip_unchanged:
         details = tuple(replace(detail, versioning=Versioning.CHANGES) for detail in DETAILS)
     tally = replace(TALLY, compute=partial(business.delivery_tally, latest_detail=latest_detail))
     tables = (*HUBS, *LINKS, *HISTORIES, *details, EFFECTIVITY, tally, METRICS)
-    return VaultModel(tables + EXTENSIONS if extended else tables, CLEANSED_SOURCE, EVENT_TIMES)
+    model = VaultModel(tables + EXTENSIONS if extended else tables, CLEANSED_SOURCE, EVENT_TIMES)
+    return model.with_text_limits(TEXT_LIMITS) if limit_text else model

@@ -1,8 +1,5 @@
 """Campaign-day totals that stay right when impressions come late or are corrected."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from hubloom.operators.rows import union_all
 from hubloom.operators.versions import newest
 from hubloom.schema import BIGINT, BOOLEAN, DATE, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, IncrementStore, dated_schema, event_day
-from hubloom.sources.loads import by_load, load_calendar
+from hubloom.sources.loads import Extent, load_calendar
 from hubloom.vault import RunOrderError
 from hubloom.vault.layout import increment_of
 
@@ -43,8 +40,8 @@ _TOTALS_SCHEMA = dated_schema(
 class CampaignLedger:
     """Stored totals per campaign and day, with a record of every change to them.
 
-    A run compares its impressions with the stored ones of the same days only, and writes only
-    what differs, so its cost follows the size and lateness of the load instead of the history.
+    A run looks up its impressions among the stored ones of the same days, and writes only what
+    differs, so what it shuffles follows the size of the load instead of the history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,23 +66,26 @@ class CampaignLedger:
         due = [load_ts for load_ts in calendar if increment_of(load_ts) not in stored]
         if due and stored and increment_of(due[0]) < stored[-1]:
             raise RunOrderError(f"run {due[0]} is older than the stored run {stored[-1]}")
-        for load_ts, rows in by_load(clean_shows, due).items():
-            self._apply(rows, load_ts, calendar[load_ts][SHOWS.table].days)
+        for load_ts in due:
+            load = calendar[load_ts][SHOWS.table]
+            self._apply(load.pick(clean_shows), load)
 
-    def _apply(self, clean_shows: DataFrame, load_dts: datetime, days: Sequence[int]) -> None:
-        increment = increment_of(load_dts)
-        changes = self._store.write(_CHANGES, increment, self._changes(clean_shows, days))
+    def _apply(self, clean_shows: DataFrame, load: Extent) -> None:
+        increment = increment_of(load.load_ts)
+        changes = self._store.write(_CHANGES, increment, self._changes(clean_shows, load))
         written = self._store.read(_CHANGES, _CHANGES_SCHEMA, receipts=[changes])
-        totals = self._new_totals(written, changes.days).withColumn("load_dts", instant(load_dts))
+        totals = self._new_totals(written, changes.days)
+        totals = totals.withColumn("load_dts", instant(load.load_ts))
         self._store.commit(increment, [changes, self._store.write(_TOTALS, increment, totals)])
 
-    def _changes(self, clean_shows: DataFrame, days: Sequence[int]) -> DataFrame:
+    def _changes(self, clean_shows: DataFrame, load: Extent) -> DataFrame:
         """The load's impressions that are new, or whose click differs from the stored one."""
-        known = (
-            self._store.read(_CHANGES, _CHANGES_SCHEMA, days=days)
-            .groupBy(*_KEY)
-            .agg(F.sum("clicks_delta").alias("stored_clicks"))
+        keys = clean_shows.select(*_KEY, event_day(F.col("show_ts")).alias(EVENT_DAY))
+        receipts = self._store.receipts()
+        stored = self._store.read_matching(
+            _CHANGES, _CHANGES_SCHEMA, keys, load.rows, receipts=receipts, days=load.days
         )
+        known = stored.groupBy(*_KEY).agg(F.sum("clicks_delta").alias("stored_clicks"))
         return (
             impressions(clean_shows)
             .join(known, _KEY, "left")

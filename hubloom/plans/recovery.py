@@ -1,12 +1,16 @@
 """A drill that shows, on real data and storage, that a stopped vault run can be retried."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from hubloom.plans.vault_loads import catch_up, cleansed_sources, loads_in
-from hubloom.sources.loads import rows_of_load
-from hubloom.vault import Vault, VaultModel
+from hubloom.functions.times import TICK
+from hubloom.plans.vault_loads import catch_up, check_newest_run, cleansed_sources, loads_in
+from hubloom.sources.loads import covered_rows
+from hubloom.vault import RunOrderError, Vault, VaultModel
+
+logger = logging.getLogger(__name__)
 
 
 def rehearse_vault_restart(
@@ -14,14 +18,24 @@ def rehearse_vault_restart(
 ) -> Vault:
     """Load all runs into a new vault, abandoning the newest once ``stop_after`` are written.
 
-    That run is then submitted twice more, each time knowing only what is stored. The first
-    submission finishes it, and the second finds nothing to do.
+    That run is then submitted three more times, each knowing only what is stored. The first
+    submission finishes it, the second finds nothing to do, and a backdated one must be refused.
     """
+
+    def reopened() -> Vault:
+        return Vault(spark, root, model)
+
     if loads := loads_in(spark, cleansed, model):
         newest = max(loads)
-        rows = rows_of_load(cleansed_sources(spark, cleansed, model), newest)
-        vault = catch_up(Vault(spark, root, model), cleansed, before=newest, check=False)
-        vault.begin(rows, newest).write(stop_after)
-        Vault(spark, root, model).load(rows, newest)
-        Vault(spark, root, model).load(rows, newest)
-    return Vault(spark, root, model)
+        rows = covered_rows(cleansed_sources(spark, cleansed, model), loads[newest])
+        catch_up(reopened(), cleansed, before=newest).begin(rows, newest).write(stop_after)
+        reopened().load(rows, newest)
+        reopened().load(rows, newest)
+        try:
+            reopened().load(rows, newest - TICK)
+        except RunOrderError as refusal:
+            logger.info("refused, as it should be: %s", refusal)
+        else:
+            raise RuntimeError("the vault accepted a run older than its newest")
+        check_newest_run(reopened())
+    return reopened()

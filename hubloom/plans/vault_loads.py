@@ -1,20 +1,29 @@
 """Loading the advertising vault from the cleansed layer."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
-from hubloom.runtime import background_jobs, in_parallel
+from hubloom.functions.times import as_utc, instant
+from hubloom.operators.rows import aggregate_each, union_all
+from hubloom.runtime import background_jobs, materialize
 from hubloom.schema import Feed
-from hubloom.sources.loads import Coverage, by_load, load_calendar, rows_of_load
+from hubloom.sources.loads import Coverage, covered_rows, latest_loads, load_calendar
 from hubloom.vault import Vault, VaultModel, VirtualVault, checks
 from hubloom.vault.reader import VaultReader
 from hubloom.vault.stored import VaultSnapshot
 
 
+class NothingToLoadError(ValueError):
+    """No table of the cleansed layer has a load at or before a run's time."""
+
+
 def _feeds_of(model: VaultModel) -> list[Feed]:
     return [feed for feed in FEEDS if feed.table in model.sources]
 
@@ -45,55 +54,94 @@ def check_vault(vault: VaultReader) -> str:
 
 
 def check_newest_run(vault: VaultSnapshot) -> str:
-    """Log the same checks without reading the older runs again, and return their verdict."""
+    """Log the same checks without searching older runs for orphans, and return their verdict."""
     return checks.log_checks(checks.newest_run_checks(vault, _orphan_checks(vault.model)))
 
 
-def load_run(vault: Vault, cleansed: str, load_ts: datetime, *, resume: bool = True) -> str:
-    """Load the rows staged at ``load_ts`` as one run, and return the quality checks' verdict."""
-    sources = cleansed_sources(vault.spark, cleansed, vault.model)
-    vault.load(rows_of_load(sources, load_ts), load_ts, resume=resume)
+def load_run(vault: Vault, cleansed: str, clock: datetime, *, resume: bool = True) -> str:
+    """Load what the cleansed layer holds at ``clock`` as one run, and return the checks' verdict.
+
+    The run takes each table's last load up to then, even if an earlier run has taken it. If there
+    is none in any table, the run is refused and nothing is written.
+    """
+    coverage = latest_loads(loads_in(vault.spark, cleansed, vault.model), as_utc(clock))
+    _load(vault, cleansed_sources(vault.spark, cleansed, vault.model), coverage, clock, resume)
     return check_newest_run(vault)
 
 
-def catch_up(
+def _load(
     vault: Vault,
-    cleansed: str,
-    *,
-    before: datetime = datetime.max,
-    audit: bool = True,
-    check: bool = True,
+    sources: dict[str, DataFrame],
+    coverage: Coverage,
+    clock: datetime,
+    resume: bool = True,
+) -> None:
+    if not coverage:
+        raise NothingToLoadError(f"no rows were staged at or before {clock}")
+    vault.load(covered_rows(sources, coverage), clock, resume=resume, coverage=coverage)
+
+
+def run_schedule(vault: Vault, cleansed: str, clocks: Iterable[datetime]) -> DataFrame:
+    """Create the vault's tables, load as :func:`load_run` at each time, and check all of it then.
+
+    Returns:
+        The :func:`quality_report` of each ``run_dts``, with each table's ``newest_load_dts``.
+    """
+    vault.create_tables()
+    calendar = loads_in(vault.spark, cleansed, vault.model)
+    sources = cleansed_sources(vault.spark, cleansed, vault.model)
+
+    def checked(clock: datetime) -> DataFrame:
+        report = materialize(_dated_report(vault, clock), "checks")
+        checks.log_report(report)
+        return report
+
+    with background_jobs(vault.spark, threads=1) as submit:
+        reports = []
+        for clock in clocks:
+            _load(vault, sources, latest_loads(calendar, as_utc(clock)), clock)
+            reports.append(submit(checked, clock))
+    if not reports:
+        return _dated_report(vault, datetime.max).limit(0)
+    return union_all(report.result() for report in reports)
+
+
+def _dated_report(vault: Vault, clock: datetime) -> DataFrame:
+    then = vault.as_of(clock)
+    times = {name: then.stored_rows(name).select("load_dts") for name in vault.model.reported_names}
+    newest = aggregate_each(times, "check_name", F.max("load_dts").alias("newest_load_dts"))
+    newest = newest.withColumn("check_kind", F.lit("row_count"))
+    report = quality_report(then).join(newest, ["check_kind", "check_name"], "left")
+    return report.select(instant(clock).alias("run_dts"), "*")
+
+
+def catch_up(
+    vault: Vault, cleansed: str, *, before: datetime = datetime.max, check: bool = True
 ) -> Vault:
-    """Apply, oldest first, each load in the cleansed layer that the vault does not hold yet.
+    """Apply, oldest first, each load in the cleansed layer that no run has taken yet.
+
+    A stored run has taken the last load at or before its own time.
 
     Args:
         before: leave out the loads from this time on.
-        audit: refuse a run that breaks a primary or foreign key.
         check: log the quality checks after each run. They see the vault as that run left it and
             only warn, so the next run does not wait for them.
     """
-    spark, model = vault.spark, vault.model
-    calendar, stored = loads_in(spark, cleansed, model), set(vault.runs())
-    due = [load_ts for load_ts in calendar if load_ts not in stored and load_ts < before]
-    sources = cleansed_sources(spark, cleansed, model)
-
-    def split(name: str) -> dict[datetime, DataFrame]:
-        return by_load(sources[name], due, model.readers[name])
-
-    loads = dict(zip(sources, in_parallel(spark, split, sources)))
-    with background_jobs(spark, threads=1) as submit:
-        for load_ts in due:
-            rows = {name: loads[name][load_ts] for name in sources}
-            vault.load(rows, load_ts, audit=audit, coverage=calendar[load_ts])
-            if check:
-                submit(check_newest_run, vault.as_of(load_ts))
+    calendar, runs = loads_in(vault.spark, cleansed, vault.model), vault.runs()
+    sources = cleansed_sources(vault.spark, cleansed, vault.model)
+    with background_jobs(vault.spark, threads=1) as submit:
+        for load_ts, following in pairwise([*calendar, datetime.max]):
+            if load_ts < before and not any(load_ts <= run < following for run in runs):
+                _load(vault, sources, calendar[load_ts], load_ts)
+                if check:
+                    submit(check_newest_run, vault.as_of(load_ts))
     return vault
 
 
-def backfill(vault: Vault, cleansed: str, *, audit: bool = True) -> Vault:
+def backfill(vault: Vault, cleansed: str) -> Vault:
     """Fill an empty vault with all loads in the cleansed layer, faster than :func:`catch_up`."""
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
-    vault.backfill(sources, loads_in(vault.spark, cleansed, vault.model), audit=audit)
+    vault.backfill(sources, loads_in(vault.spark, cleansed, vault.model))
     return vault
 
 

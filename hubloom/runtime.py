@@ -60,7 +60,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder on storage that every executor can reach.
 
     Scratch folders lie in one parent that this process creates under ``spark.checkpoint.dir``.
-    That parent, and nothing else, is removed when the application ends.
+    That parent, and nothing else, is removed when the application ends. Only a local session may
+    leave the setting out, and then uses the machine's temporary folder.
     """
     with _scratch_lock:
         shared = _shared_folder(spark)
@@ -76,8 +77,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hubloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def materialize(

@@ -8,12 +8,20 @@
 An increment counts once its commit file exists, for all of its tables together. A job that stops
 earlier leaves nothing visible, and its retry writes over its own unfinished folders. There is one
 writer at a time.
+
+A writer that commits without end, such as a stream, now and then writes a summary of the parts that
+are still in use. Later commits go to a new folder, so nobody lists or reads the older ones again::
+
+    <root>/_summaries/<id>
+    <root>/_commits/_after-<id>/<later id>
 """
 
 import json
+import threading
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
-from itertools import chain
+from functools import partial
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +39,9 @@ EVENT_DAY = "_event_day"
 _LOG_SCHEMA = "increment string, table string, rows bigint, label string, counts map<string,bigint>"
 _LEAST_ROWS_PER_TASK = 40_000
 
+# The most keys whose 64-bit hashes go to every executor, to pick stored rows without a shuffle.
+PROBE_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -81,51 +92,88 @@ class IncrementStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._receipts: dict[str, list[Receipt]] = {}
+        self._lock = threading.Lock()
+        self._summary = ""
+        self._increments: list[str] = []
+        self._live: list[Receipt] = []
 
     def location(self, table: str, increment: str) -> str:
         """The folder of a table's part of an increment."""
         return f"{self.root}/{table}/increment={increment}"
 
+    def _commit_folder(self, summary: str) -> str:
+        return f"{self.root}/_commits/_after-{summary}" if summary else f"{self.root}/_commits"
+
     def _commit_file(self, increment: str) -> str:
-        return f"{self.root}/_commits/{increment}"
+        return f"{self._commit_folder(self._summary)}/{increment}"
+
+    def _summaries(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/_summaries")
+
+    def _refresh(self) -> None:
+        """Read the newest summary, unless it is known, and the commits that are not."""
+        if (summary := max(self._summaries(), default="")) != self._summary:
+            self._summary, self._increments, self._live = summary, [], []
+            self._note(summary, self._receipts_in(f"{self.root}/_summaries/{summary}"))
+        for increment in files.list_names(self.spark, self._commit_folder(self._summary)):
+            if not self._increments or increment > self._increments[-1]:
+                self._note(increment, self._receipts_in(self._commit_file(increment)))
+
+    def _receipts_in(self, path: str) -> list[Receipt]:
+        return [Receipt.from_json(line) for line in files.read_text(self.spark, path).splitlines()]
+
+    def _note(self, increment: str, receipts: Iterable[Receipt]) -> None:
+        self._increments.append(increment)
+        for part in receipts:
+            if first := part.replaces_from:
+                self._live = [
+                    old for old in self._live if old.table != part.table or old.increment < first
+                ]
+            self._live.append(part)
 
     def increments(self) -> list[str]:
-        """The committed increments, oldest first."""
-        return files.list_names(self.spark, f"{self.root}/_commits")
+        """The committed increments, oldest first, from the last summary on."""
+        with self._lock:
+            self._refresh()
+            return list(self._increments)
 
     def is_committed(self, increment: str) -> bool:
         """Whether an increment is visible, and so can no longer change."""
-        return files.exists(self.spark, self._commit_file(increment))
+        return increment <= self._summary or files.exists(self.spark, self._commit_file(increment))
 
     def receipts(self) -> list[Receipt]:
         """The receipts of all committed parts that no merged part replaces, oldest first."""
-        for increment in set(self.increments()).difference(self._receipts):
-            lines = files.read_text(self.spark, self._commit_file(increment)).splitlines()
-            self._receipts[increment] = [Receipt.from_json(line) for line in lines]
-        return self.known_receipts()
+        with self._lock:
+            self._refresh()
+            return self.known_receipts()
 
     def known_receipts(self) -> list[Receipt]:
         """The last :meth:`receipts` with this object's own commits since, without a listing."""
-        live: list[Receipt] = []
-        for part in chain.from_iterable(map(self._receipts.get, sorted(self._receipts))):
-            if first := part.replaces_from:
-                live = [old for old in live if old.table != part.table or old.increment < first]
-            live.append(part)
-        return live
+        return list(self._live)
 
     def log(self) -> DataFrame:
-        """The committed receipts as a table."""
-        commit_files = [self._commit_file(increment) for increment in self.increments()]
-        return self.spark.read.schema(_LOG_SCHEMA).json(commit_files)
+        """All receipts ever committed, as a table."""
+        folders = map(self._commit_folder, ["", *self._summaries()])
+        filled = [folder for folder in folders if files.list_names(self.spark, folder)]
+        return self.spark.read.schema(_LOG_SCHEMA).json([f"{folder}/[^_.]*" for folder in filled])
+
+    def create(self, table: str, schema: T.StructType) -> None:
+        """Give a table that has no folder yet an empty file with its schema."""
+        if not files.exists(self.spark, f"{self.root}/{table}"):
+            empty_table(self.spark, schema).write.parquet(self.location(table, "none"))
 
     def write(self, table: str, increment: str, rows: DataFrame) -> Receipt:
-        """Write a table's part of an increment. It stays invisible until :meth:`commit`."""
+        """Write a table's part of an increment. It stays invisible until :meth:`commit`.
+
+        Each file is sorted by event day, so that a reader of some days skips the pages of others.
+        A folder per day would give every late day a tiny file from every task.
+        """
         if self.is_committed(increment):
             raise ValueError(f"increment {increment} is committed and cannot change")
         metrics = [F.expr("count(*) AS rows")]
         if EVENT_DAY in rows.columns:
             metrics.append(F.expr(f"sort_array(collect_set({EVENT_DAY})) AS days"))
+            rows = rows.sortWithinPartitions(EVENT_DAY)
         written = Observation()
         writer = rows.observe(written, *metrics).write.mode("overwrite")
         writer.parquet(self.location(table, increment))
@@ -143,9 +191,16 @@ class IncrementStore:
     def commit(self, increment: str, receipts: Iterable[Receipt]) -> None:
         """Make the written parts of an increment visible, all at once."""
         receipts = list(receipts)
-        text = "".join(f"{receipt.to_json()}\n" for receipt in receipts)
-        files.publish_text(self.spark, self._commit_file(increment), text)
-        self._receipts[increment] = receipts
+        with self._lock:
+            self._refresh()
+            files.publish_text(self.spark, self._commit_file(increment), _as_lines(receipts))
+            self._note(increment, receipts)
+
+    def summarise(self, receipts: Iterable[Receipt]) -> None:
+        """Let ``receipts`` stand for all commits so far, which only :meth:`log` reads hereafter."""
+        path = f"{self.root}/_summaries/{self.increments()[-1]}"
+        files.publish_text(self.spark, path, _as_lines(receipts))
+        self.receipts()
 
     def read(
         self,
@@ -161,15 +216,63 @@ class IncrementStore:
             receipts: the parts to read; by default all committed ones.
             days: keep only rows of these event days, and skip increments that hold none.
         """
-        parts = [
-            receipt
-            for receipt in (self.receipts() if receipts is None else receipts)
-            if receipt.table == table and receipt.has_rows(days)
-        ]
+        parts = _parts(table, self.receipts() if receipts is None else receipts, days)
         if not parts:
             return empty_table(self.spark, schema)
         paths = (self.location(table, part.increment) for part in parts)
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         if days is not None:
-            rows = rows.where(f"{EVENT_DAY} IN ({', '.join(map(str, sorted(days)))})")
+            rows = rows.where(_is_on(days))
         return rows.coalesce(ceil(sum(part.rows for part in parts) / _LEAST_ROWS_PER_TASK))
+
+    def read_matching(
+        self,
+        table: str,
+        schema: T.StructType,
+        keys: DataFrame,
+        key_rows: int,
+        *,
+        receipts: Iterable[Receipt],
+        days: Collection[int] | None = None,
+    ) -> DataFrame:
+        """At least those rows of a table that agree with one of ``keys`` on all its columns.
+
+        A few late keys may touch every day of the history. The days with the fewest keys, as many
+        as :data:`PROBE_KEYS` allows, are therefore filtered by a broadcast of those keys, so that
+        their stored rows are scanned but never shuffled. The other days are returned whole.
+
+        Args:
+            keys: columns of the table, among them :data:`EVENT_DAY` if ``days`` are given.
+            key_rows: an upper bound on the rows of ``keys``.
+            days: the event days of ``keys``.
+        """
+        parts = _parts(table, receipts, days)
+        read = partial(self.read, table, schema, receipts=parts)
+        if sum(part.rows for part in parts) <= key_rows:
+            return read(days=days)
+        if days is None:
+            return _among(read(), keys) if key_rows <= PROBE_KEYS else read()
+        thin = shared = {day for part in parts for day in part.days}.intersection(days)
+        if key_rows > PROBE_KEYS:
+            counted = keys.where(_is_on(shared)).groupBy(EVENT_DAY).count().sort("count").collect()
+            totals = accumulate(count for _, count in counted)
+            thin = {day for (day, _), total in zip(counted, totals) if total <= PROBE_KEYS}
+        return read(days=shared - thin).union(_among(read(days=thin), keys.where(_is_on(thin))))
+
+
+def _as_lines(receipts: Iterable[Receipt]) -> str:
+    return "".join(f"{receipt.to_json()}\n" for receipt in receipts)
+
+
+def _parts(table: str, receipts: Iterable[Receipt], days: Collection[int] | None) -> list[Receipt]:
+    return [receipt for receipt in receipts if receipt.table == table and receipt.has_rows(days)]
+
+
+def _is_on(days: Collection[int]) -> str:
+    return f"{EVENT_DAY} IN ({', '.join(map(str, sorted(days)))})" if days else "false"
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    as_stored = (F.col(name).cast(rows.schema[name].dataType) for name in keys.columns)
+    probes = F.broadcast(keys.select(F.xxhash64(*as_stored).alias("_probe")))
+    return rows.join(probes, F.xxhash64(*keys.columns) == F.col("_probe"), "left_semi")

@@ -8,23 +8,37 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.functions.times import instant, instants
+from hubloom.functions.times import instant
 from hubloom.operators.rows import union_all, union_distinct
-from hubloom.runtime import materialize
-from hubloom.schema import INT, LOAD_TS
+from hubloom.schema import BIGINT, INT, LOAD_ID, LOAD_TS
 from hubloom.sources.increments import event_day
 
-_SCANS_WORTH_A_COPY = 8
-
 
 class Extent(NamedTuple):
-    """How many rows a load brought to a table and, if they are events, on which days."""
+    """What one load brought to one table.
+
+    Attributes:
+        load_ts: the load's time.
+        rows: the number of its rows.
+        days: the days of its events, if the table holds events.
+        ids: its least and greatest ``load_id``, if all its rows have one.
+    """
 
+    load_ts: datetime
     rows: int
     days: Sequence[int]
+    ids: Sequence[int] | None
 
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The load's rows in a table that keeps many loads.
 
-# The tables that one load filled, by name.
+        Spark does not skip Parquet data by a time without a zone, but it does by the range of ids.
+        """
+        rows = one_load(table, self.load_ts)
+        return rows.where(F.col(LOAD_ID.name).between(*self.ids)) if self.ids else rows
+
+
+# What a run takes from each table, by name.
 Coverage = Mapping[str, Extent]
 
 
@@ -33,27 +47,24 @@ def one_load(rows: DataFrame, load_ts: datetime) -> DataFrame:
     return rows.where(F.col(LOAD_TS.name) == instant(load_ts))
 
 
-def rows_of_load(tables: Mapping[str, DataFrame], load_ts: datetime) -> dict[str, DataFrame]:
-    """Each table's rows of one load."""
-    return {name: one_load(rows, load_ts) for name, rows in tables.items()}
+def covered_rows(tables: Mapping[str, DataFrame], coverage: Coverage) -> dict[str, DataFrame]:
+    """Each table's rows that a coverage names, which for some tables may be none."""
+    return {
+        name: coverage[name].pick(rows) if name in coverage else rows.limit(0)
+        for name, rows in tables.items()
+    }
+
 
+def by_load(rows: DataFrame) -> dict[datetime, DataFrame]:
+    """The rows of each load of one table, oldest first."""
+    calendar = load_calendar({"table": rows}, event_times={})
+    return {load_ts: coverage["table"].pick(rows) for load_ts, coverage in calendar.items()}
 
-def by_load(
-    rows: DataFrame, loads: Sequence[datetime], readers: int = 1
-) -> dict[datetime, DataFrame]:
-    """The rows of each of some loads, for ``readers`` jobs per load to read.
 
-    Spark does not skip Parquet rows by a time without a zone, so each reader of one load would scan
-    them all. Beyond a few such scans, the loads are first copied to a scratch folder each.
-    """
-    if len(loads) * readers <= _SCANS_WORTH_A_COPY:
-        return {load_ts: one_load(rows, load_ts) for load_ts in loads}
-    numbered = rows.withColumn("load_no", F.array_position(instants(loads), F.col(LOAD_TS.name)))
-    copy = materialize(numbered.where("load_no > 0"), "loads", partition_by=["load_no"])
-    return {
-        load_ts: copy.where(f"load_no = {number}").drop("load_no")
-        for number, load_ts in enumerate(loads, 1)
-    }
+def latest_loads(calendar: Mapping[datetime, Coverage], clock: datetime) -> Coverage:
+    """Each table's last load at or before a time."""
+    past = (calendar[load_ts] for load_ts in sorted(calendar) if load_ts <= clock)
+    return {name: extent for coverage in past for name, extent in coverage.items()}
 
 
 def load_times(tables: Iterable[DataFrame]) -> list[datetime]:
@@ -72,16 +83,25 @@ def load_calendar(
     """
     names = list(tables)
 
-    def days_of(name: str) -> DataFrame:
-        day = event_day(F.col(event_times[name])) if name in event_times else F.lit(None).cast(INT)
-        number = F.lit(names.index(name))
-        return tables[name].select(LOAD_TS.name, number.alias("table_no"), day.alias("day"))
-
-    counts = union_all(map(days_of, names)).groupBy(LOAD_TS.name, "table_no", "day").count()
+    def marks(name: str) -> DataFrame:
+        rows = tables[name]
+        day = event_day(F.col(event_times[name])) if name in event_times else F.lit(None)
+        serial = F.col(LOAD_ID.name) if LOAD_ID.name in rows.columns else F.lit(None)
+        columns = LOAD_TS.name, F.lit(names.index(name)), day.cast(INT), serial.cast(BIGINT)
+        return rows.select(*columns).toDF("load_ts", "table_no", "day", "id")
+
+    extents = (
+        union_all(map(marks, names))
+        .groupBy("load_ts", "table_no", "day")
+        .agg(*map(F.expr, ["count(*) rows", "count(id) ids", "min(id) first", "max(id) last"]))
+        .groupBy("load_ts", "table_no")
+        .agg(
+            F.sum("rows"),
+            F.collect_list("day"),
+            F.expr("if(sum(ids) = sum(rows), array(min(first), max(last)), NULL)"),
+        )
+    )
     calendar: dict[datetime, dict[str, Extent]] = defaultdict(dict)
-    for load_ts, table_no, day, count in counts.collect():
-        rows, days = calendar[load_ts].get(names[table_no], (0, []))
-        if day is not None:
-            days.append(day)
-        calendar[load_ts][names[table_no]] = Extent(rows + count, days)
+    for load_ts, table_no, *figures in extents.collect():
+        calendar[load_ts][names[table_no]] = Extent(load_ts, *figures)
     return dict(sorted(calendar.items()))

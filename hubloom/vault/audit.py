@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.rows import union_all
 from hubloom.schema import INT, TEXT
+from hubloom.sources.increments import EVENT_DAY
 from hubloom.vault.model import LOAD_DTS, ComputedSatellite, Hub, Link, VaultTable, key_columns
 
 if TYPE_CHECKING:
@@ -73,12 +74,17 @@ def _mentions_to_check(run: "Run") -> Iterator[DataFrame]:
 
 def _holders(run: "Run", table: VaultTable, children: list[VaultTable]) -> DataFrame:
     """The rows of a table whose keys this run can repeat or, from ``children``, point to."""
+    added = run.added(table.name)
     if not isinstance(table, Hub | Link):
-        return run.added(table.name)
-    family = [table, *children]
-    if not all(run.model.shares_event_day(member, table) for member in family):
-        return run.so_far(table.name)
-    return run.so_far(table.name, {day for member in family for day in run.added_days(member.name)})
+        return added
+    askers = children if _is_certainly_unique(run, table) else [table, *children]
+    receipts = [run.receipt(asker.name) for asker in askers]
+    days, key = None, [table.hash_column]
+    if all(run.model.shares_event_day(asker, table) for asker in askers):
+        days, key = {day for receipt in receipts for day in receipt.days}, [*key, EVENT_DAY]
+    keys = union_all(run.added(asker.name).select(*key) for asker in askers)
+    key_rows = sum(receipt.rows for receipt in receipts)
+    return added.union(run.earlier_among(table.name, keys, key_rows, days))
 
 
 def _is_certainly_unique(run: "Run", table: VaultTable) -> bool:

@@ -40,7 +40,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def row_counts(vault: VaultReader) -> DataFrame:
     """The number of rows in each table. An empty table is an issue."""
-    counts = count_rows({name: vault.table(name) for name in vault.model.reported_names})
+    counts = count_rows({name: vault.stored_rows(name) for name in vault.model.reported_names})
     return counts.selectExpr(
         "table_name AS check_name", "row_count AS observed", "row_count = 0 AS is_issue"
     )
@@ -50,10 +50,14 @@ def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
     """The child rows without a parent, per check named ``child->parent``. Any is an issue."""
     relationships = {
         f"{child}->{parent}": Relationship(
-            vault.table(child), vault.table(parent), hash_column_of(parent)
+            vault.stored_rows(child), vault.stored_rows(parent), hash_column_of(parent)
         )
         for child, parent in pairs
     }
+    return _as_checks(relationships)
+
+
+def _as_checks(relationships: Mapping[str, Relationship]) -> DataFrame:
     counts = count_orphans(relationships)
     return counts.selectExpr("check_name", "orphan_rows AS observed", "is_issue")
 
@@ -72,38 +76,40 @@ def check_report(vault: VaultReader, pairs: Iterable[TablePair] | None = None) -
         pairs: the foreign keys to search for orphans; by default all that are required.
     """
     pairs = _required_foreign_keys(vault.model) if pairs is None else list(pairs)
+    checks = _with_counts(vault, orphan_counts(vault, pairs) if pairs else None)
+    verdict = F.when(F.bool_or("is_issue"), WITH_WARNINGS).otherwise(PASSED)
+    return checks.agg(
+        F.collect_list(F.struct(*Check._fields)).alias("checks"), verdict.alias("verdict")
+    ).select(F.inline("checks"), "verdict")
+
+
+def _with_counts(vault: VaultReader, orphans: DataFrame | None) -> DataFrame:
     kinds = {"row_count": row_counts(vault)}
-    if pairs:
-        kinds["orphans"] = orphan_counts(vault, pairs)
+    if orphans is not None:
+        kinds["orphans"] = orphans
     if _histories(vault.model):
         kinds["current"] = current_counts(vault)
-    checks = union_all(
+    return union_all(
         rows.select(F.lit(kind).alias("check_kind"), "*") for kind, rows in kinds.items()
     )
-    verdict = F.when(F.bool_or("is_issue"), WITH_WARNINGS).otherwise(PASSED)
-    return checks.agg(
-        F.collect_list(F.struct(*Check._fields)).alias("checks"), verdict.alias("verdict")
-    ).select(F.inline("checks"), "verdict")
 
 
 def newest_run_checks(vault: VaultSnapshot, pairs: Iterable[TablePair]) -> list[Check]:
-    """The checks of :func:`check_report` at the cost of one run instead of the whole history.
+    """The checks of :func:`check_report`, without shuffling the history of events.
 
-    Rows and open versions are totalled from the counts taken as each run was written. Orphans are
-    sought among the newest run's rows, since the older ones were checked after their own runs.
+    Rows and open versions are counted in the stored files, and a table that has other rows than
+    its runs recorded is an issue too. Orphans are sought among the newest run's rows, since the
+    older ones were checked after their own runs.
     """
-    rows: Counter[str] = Counter()
-    closed: Counter[str] = Counter()
+    recorded: Counter[str] = Counter()
     for receipt in vault.receipts():
-        rows[receipt.table] += receipt.rows
-        closed[receipt.table] += receipt.counts["closed"]
-    tables, histories = vault.model.reported_names, _histories(vault.model)
-    checks = [Check("row_count", name, rows[name], rows[name] == 0) for name in tables]
-    checks += [Check("current", name, rows[name] - closed[name], False) for name in histories]
-    if newest := {"->".join(pair): vault.newest_relationship(*pair) for pair in pairs}:
-        found = count_orphans(newest).select("check_name", "orphan_rows", "is_issue")
-        checks += [Check("orphans", *row) for row in found.collect()]
-    return checks
+        recorded[receipt.table] += receipt.rows
+    newest = {"->".join(pair): vault.newest_relationship(*pair) for pair in pairs}
+    found = _with_counts(vault, _as_checks(newest) if newest else None).collect()
+    return [
+        Check(kind, name, count, is_issue or (kind == "row_count" and count != recorded[name]))
+        for kind, name, count, is_issue in found
+    ]
 
 
 def log_checks(checks: Iterable[Check]) -> str:
@@ -139,7 +145,7 @@ def fingerprints(vault: VaultReader) -> DataFrame:
 
 def _hash_keys(vault: VaultReader, names: Iterable[str]) -> dict[str, DataFrame]:
     return {
-        name: vault.table(name).select(F.col(vault.model[name].hash_column).alias("key"))
+        name: vault.stored_rows(name).select(F.col(vault.model[name].hash_column).alias("key"))
         for name in names
     }
 

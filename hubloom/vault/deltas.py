@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.operators.rows import distinct_unseen, unseen, without_nulls
-from hubloom.sources.increments import EVENT_DAY
 from hubloom.vault import expressions
+from hubloom.vault.layout import day_column
 from hubloom.vault.model import Hub, Link, Satellite, VaultTable, Versioning, key_columns
 
 if TYPE_CHECKING:
@@ -32,8 +32,7 @@ def candidate_rows(table: VaultTable, run: "Run") -> DataFrame:
 
 def _new_keys(hub: Hub, run: "Run") -> DataFrame:
     """Compare plain business keys, so that only the new ones are hashed, once each."""
-    dated = [EVENT_DAY] if run.model.is_dated(hub) else []
-    mentions = expressions.business_keys(hub, run.sources, *dated)
+    mentions = expressions.business_keys(hub, run.sources, *day_column(run.model, hub))
     fresh = distinct_unseen(mentions, run.comparable(hub.name, mentions))
     return expressions.with_hub_hash(fresh, hub)
 
@@ -55,7 +54,8 @@ def _new_relationships(link: Link, run: "Run") -> DataFrame:
 
 
 def _source_hashes(table: Link | Satellite, run: "Run") -> DataFrame:
-    return expressions.with_own_hash(run.sources[table.source], table).select(table.hash_column)
+    hashed = expressions.with_own_hash(run.sources[table.source], table)
+    return hashed.select(table.hash_column, *day_column(run.model, table))
 
 
 def _delivered_versions(satellite: Satellite, run: "Run") -> DataFrame:

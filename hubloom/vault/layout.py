@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from hubloom.functions.times import as_utc
 from hubloom.schema import INT, Field, struct_of
 from hubloom.sources.increments import EVENT_DAY, event_day
-from hubloom.vault.model import VaultModel
+from hubloom.vault.model import VaultModel, VaultTable
 
 
 def increment_of(load_dts: datetime) -> str:
@@ -17,11 +17,15 @@ def increment_of(load_dts: datetime) -> str:
     return as_utc(load_dts).isoformat(timespec="microseconds").replace("-", "").replace(":", "")
 
 
+def day_column(model: VaultModel, table: VaultTable) -> list[str]:
+    """The name of the event day's column if the table has one, or else nothing."""
+    return [EVENT_DAY] if model.is_dated(table) else []
+
+
 def stored_schema(model: VaultModel, name: str) -> T.StructType:
     """A table's declared columns, and the event day where it has one."""
     table = model[name]
-    dated = [Field(EVENT_DAY, INT)] if model.is_dated(table) else []
-    return struct_of([*table.fields, *dated])
+    return struct_of([*table.fields, *(Field(day, INT) for day in day_column(model, table))])
 
 
 def dated_sources(model: VaultModel, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -323,16 +323,11 @@ class VaultModel:
     @property
     def sources(self) -> list[str]:
         """The names of the sources that the tables read."""
-        return sorted(self.readers)
-
-    @property
-    def readers(self) -> Counter[str]:
-        """The number of tables that read each source."""
         used = (
             table.sources if isinstance(table, ComputedSatellite) else table.keys_by_source
             for table in self.tables
         )
-        return Counter(source for sources in used for source in sources)
+        return sorted({source for sources in used for source in sources})
 
     def only(self, *names: str) -> "VaultModel":
         """The part of the model with these tables and those they are computed from."""
@@ -342,6 +337,19 @@ class VaultModel:
                 wanted.update(inputs_of(table))
         return replace(self, selected=frozenset(wanted))
 
+    def with_text_limits(self, limits: Mapping[str, int]) -> "VaultModel":
+        """The model in which columns of these names hold at most so many characters."""
+
+        def limited(table: VaultTable) -> VaultTable:
+            group = "business_key" if isinstance(table, Hub) else "attributes"
+            columns = (
+                replace(column, max_length=limits.get(column.name, column.max_length))
+                for column in getattr(table, group)
+            )
+            return replace(table, **{group: tuple(columns)})
+
+        return replace(self, declared=tuple(map(limited, self.declared)))
+
     def event_source(self, table: VaultTable) -> str | None:
         """The table's only source, if that source's event time is part of the key."""
         if len(table.keys_by_source) != 1:

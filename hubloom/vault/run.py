@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hubloom.functions.times import as_utc, instant
-from hubloom.operators import bloom
 from hubloom.operators.constraints import require_no_violations, violation_counts
 from hubloom.operators.rows import conformed
-from hubloom.operators.skew import BROADCAST_ROWS
 from hubloom.runtime import in_dependency_order
 from hubloom.schema import LOAD_TS
 from hubloom.sources import files
 from hubloom.sources.increments import IncrementStore, Receipt
-from hubloom.sources.loads import Coverage, Extent, load_calendar
+from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
 from hubloom.vault.layout import dated_sources, increment_of, stored_schema
@@ -25,9 +23,6 @@ from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, input
 
 logger = logging.getLogger(__name__)
 
-# A stored table must be this many times larger than a run's input to repay filtering it first.
-_DWARFED_BY = 4
-
 
 class RunOrderError(ValueError):
     """A run does not come after those that the vault already holds."""
@@ -87,9 +82,9 @@ class Run:
         """The rows that this run has written to a table."""
         return self._read(name, [self._written[name]], None)
 
-    def added_days(self, name: str) -> list[int]:
-        """The event days of the rows that this run has written to a table."""
-        return self._written[name].days
+    def receipt(self, name: str) -> Receipt:
+        """How many rows this run has written to a table, and of which event days."""
+        return self._written[name]
 
     def so_far(self, name: str, days: Collection[int] | None = None) -> DataFrame:
         """A table including this run's rows, optionally only for some event days."""
@@ -100,27 +95,30 @@ class Run:
         receipts = [*self._committed, *self._written.values()]
         return sum(part.rows for part in receipts if part.table == name and part.has_rows(days))
 
-    def comparable(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """At least those earlier rows of a table that share a key with this run's.
+    def earlier_among(
+        self, name: str, keys: DataFrame, key_rows: int, days: Collection[int] | None
+    ) -> DataFrame:
+        """At least the earlier rows of a table that agree with one of ``keys``.
 
-        Rows of other event days are not read. If the run is small beside the rest, such as a
-        micro-batch, rows that are not among its ``keys`` are mostly dropped before any shuffle.
+        See :meth:`IncrementStore.read_matching`.
         """
-        table = self.model[name]
-        days = self.event_days(self.model.event_source(table))
-        stored = self.earlier(name, days)
-        delivered = sum(self._extent(source).rows for source in table.keys_by_source)
-        is_dwarfed = self.row_count(name, days) > max(delivered * _DWARFED_BY, BROADCAST_ROWS)
-        if keys is not None and is_dwarfed and delivered <= bloom.CAPACITY:
-            return bloom.possibly_among(stored, keys)
-        return stored
+        schema = stored_schema(self.model, name)
+        return self._store.read_matching(
+            name, schema, keys, key_rows, receipts=self._committed, days=days
+        )
 
-    def _extent(self, source: str) -> Extent:
-        return (self._coverage or {}).get(source, Extent(rows=0, days=[]))
+    def comparable(self, name: str, keys: DataFrame) -> DataFrame:
+        """Like :meth:`earlier_among`, for at most one key per row of the table's sources."""
+        table, coverage = self.model[name], self._coverage or {}
+        delivered = sum(coverage[source].rows for source in coverage.keys() & table.keys_by_source)
+        days = self.event_days(self.model.event_source(table))
+        return self.earlier_among(name, keys, delivered, days)
 
     def event_days(self, source: str | None) -> Sequence[int] | None:
         """The days of this run's events in a source, or None where all days must be read."""
-        return None if source is None or self._coverage is None else self._extent(source).days
+        if source is None or self._coverage is None:
+            return None
+        return self._coverage[source].days if source in self._coverage else []
 
     def delivers(self, source: str) -> bool:
         """Whether a source takes part in this run, as all do in a vault's first."""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hubloom.functions.times import as_utc, instant
 from hubloom.operators.constraints import Relationship
-from hubloom.sources.increments import IncrementStore, Receipt
-from hubloom.sources.loads import Coverage, load_calendar, rows_of_load
+from hubloom.runtime import in_parallel
+from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt
+from hubloom.sources.loads import Coverage, covered_rows, load_calendar
 from hubloom.vault.backfill import write_raw_tables
 from hubloom.vault.layout import increment_of, stored_schema
 from hubloom.vault.model import VaultModel, hash_column_of
@@ -47,17 +48,23 @@ class VaultSnapshot(VaultReader):
     def stored_rows(self, name: str) -> DataFrame:
         return self._read(name, self.receipts())
 
-    def _read(self, name: str, receipts: list[Receipt], days: list[int] | None = None) -> DataFrame:
-        return self._store.read(name, stored_schema(self.model, name), receipts=receipts, days=days)
+    def _read(self, name: str, receipts: list[Receipt]) -> DataFrame:
+        return self._store.read(name, stored_schema(self.model, name), receipts=receipts)
 
     def newest_relationship(self, child: str, parent: str) -> Relationship:
         """The rows that the newest run added to ``child``, and those that can be their parents."""
-        receipts = self.receipts()
+        receipts, key = self.receipts(), hash_column_of(parent)
         added = [part for part in receipts if part.table == child][-1:]
-        same_days = self.model.shares_event_day(self.model[child], self.model[parent])
-        days = [day for part in added for day in part.days] if same_days else None
-        parents = self._read(parent, receipts, days)
-        return Relationship(self._read(child, added), parents, hash_column_of(parent))
+        children = self._read(child, added)
+        days, keys = None, children.select(key)
+        if self.model.shares_event_day(self.model[child], self.model[parent]):
+            days = [day for part in added for day in part.days]
+            keys = children.select(key, EVENT_DAY)
+        schema, key_rows = stored_schema(self.model, parent), sum(part.rows for part in added)
+        parents = self._store.read_matching(
+            parent, schema, keys, key_rows, receipts=receipts, days=days
+        )
+        return Relationship(children, parents, key)
 
 
 class Vault(VaultSnapshot):
@@ -67,6 +74,14 @@ class Vault(VaultSnapshot):
         super().__init__(IncrementStore(spark, root), model)
         self.root = root
 
+    def create_tables(self) -> None:
+        """Store each table that is missing, typed and empty, for readers of plain Parquet."""
+
+        def create(name: str) -> None:
+            self._store.create(name, stored_schema(self.model, name))
+
+        in_parallel(self.spark, create, self.model.names)
+
     def as_of(self, load_dts: datetime) -> VaultSnapshot:
         """The vault as it was after the last run at or before a time."""
         return VaultSnapshot(self._store, self.model, load_dts)
@@ -143,7 +158,7 @@ class Vault(VaultSnapshot):
             return
         receipts = write_raw_tables(self._store, self.model, sources, list(calendar))
         for load_dts, coverage in calendar.items():
-            rows = rows_of_load(sources, load_dts)
+            rows = covered_rows(sources, coverage)
             run = self.begin(rows, load_dts, resume=False, coverage=coverage)
             run.adopt(receipts)
             run.commit(audit)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from hubloom.operators.rows import without_nulls
 from hubloom.operators.versions import version_starts
 from hubloom.schema import LOAD_TS
-from hubloom.sources.increments import EVENT_DAY
 from hubloom.sources.loads import load_times
 from hubloom.vault import expressions
-from hubloom.vault.layout import dated_sources
+from hubloom.vault.layout import dated_sources, day_column
 from hubloom.vault.model import (
     Hub,
     Link,
@@ -56,7 +55,7 @@ class VirtualVault(VaultReader):
         return rows.withColumn("record_source", F.lit(self.model.record_source))
 
     def _hub(self, hub: Hub) -> DataFrame:
-        dated = [EVENT_DAY] if self.model.is_dated(hub) else []
+        dated = day_column(self.model, hub)
         mentions = expressions.business_keys(hub, self._sources, "load_dts", *dated)
         keys = _first_seen(mentions, [part.name for part in hub.business_key] + dated)
         return expressions.with_hub_hash(keys, hub)

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Tests that count jobs and shuffled rows need the records of their own stages.
+    "spark.ui.retainedStages": "5000",
     # A zone with daylight saving exposes any result that depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
     # The inputs are tiny, so compiling each query takes far longer than running it.
@@ -35,6 +37,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import Facts
+from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import ORPHAN_CHECKS, advertising_model
 from hubloom.functions.times import instant
 from hubloom.marts.restatements import CampaignLedger
-from hubloom.plans.vault_loads import catch_up, cleansed_sources, quality_report
-from hubloom.sources.loads import one_load, rows_of_load
+from hubloom.operators.constraints import ConstraintError
+from hubloom.plans.vault_loads import NothingToLoadError, catch_up, load_run, quality_report
+from hubloom.sources.increments import EVENT_DAY
+from hubloom.sources.loads import one_load
 from hubloom.vault import RunOrderError, Vault
 from hubloom.vault.checks import newest_run_checks
 from tests.awkward_tables import write_tables
@@ -129,12 +132,40 @@ def test_options_count_a_redelivered_impression_once(spark, staged, tmp_path, op
 
 
 def test_a_run_reads_no_stored_link_of_other_days(spark, staged, vault):
-    sources = rows_of_load(cleansed_sources(spark, staged, vault.model), SECOND)
+    sources = {feed.table: one_load(Facts(spark, staged).cleansed(feed), SECOND) for feed in FEEDS}
     next_day = F.expr("show_ts + INTERVAL 1 DAY")
     sources["fct_banners_show"] = sources["fct_banners_show"].withColumn("show_ts", next_day)
     run = vault.begin(sources, datetime(2025, 2, 5))
-    assert run.comparable("lnk_show").inputFiles() == []
-    assert run.comparable("lnk_install").inputFiles() != []
+    days = {name: rows.select(EVENT_DAY) for name, rows in run.sources.items() if "cd_" not in name}
+    assert run.comparable("lnk_show", days["fct_banners_show"]).inputFiles() == []
+    assert run.comparable("lnk_install", days["installs"]).inputFiles() != []
+
+
+def test_a_run_takes_the_last_load_before_its_own_clock(spark, staged, tmp_path):
+    vault = Vault(spark, str(tmp_path), advertising_model().only("sat_campaign", "lnk_show"))
+    with pytest.raises(NothingToLoadError):
+        load_run(vault, staged, datetime(2025, 2, 2, 2))
+    assert not any(tmp_path.iterdir())
+
+    next_day = datetime(2025, 2, 3, 3)
+    assert load_run(vault, staged, next_day) == "passed"
+    statuses = vault.table("sat_campaign").select("load_dts", "status")
+    assert_rows(statuses, [(next_day, status) for status in ("active", "active", "completed")])
+    assert catch_up(vault, staged).runs() == [next_day, SECOND]
+    assert_rows(vault.table("lnk_show").groupBy("load_dts").count(), [(next_day, 5), (SECOND, 1)])
+
+
+def test_text_limits_of_the_vault_apply_on_request(spark, tmp_path):
+    users = [(1, FIRST, 7, "я" * 100, *[None] * 3), (2, SECOND, 7, "я" * 101, *[None] * 3)]
+    staged = write_tables(tmp_path, cd_user=users)
+    strict, lenient = (
+        Vault(spark, str(tmp_path / "vault"), advertising_model(limit_text=limit).only("sat_user"))
+        for limit in (True, False)
+    )
+    with pytest.raises(ConstraintError, match="1 too long in segment"):
+        catch_up(strict, staged)
+    assert strict.runs() == [FIRST]
+    assert catch_up(lenient, staged).runs() == [FIRST, SECOND]
 
 
 def test_the_checks_after_a_run_equal_those_of_the_whole_vault(vault):

@@ -1,6 +1,7 @@
 """The generic vault, on a small model of things and their owners."""
 
 import logging
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -13,7 +14,7 @@ from hubloom.functions.times import instant
 from hubloom.operators.constraints import ConstraintError
 from hubloom.operators.versions import OPEN_END
 from hubloom.schema import BIGINT, TEXT, Field
-from hubloom.sources.loads import rows_of_load
+from hubloom.sources.loads import one_load
 from hubloom.vault import (
     Attribute,
     ComputedSatellite,
@@ -27,6 +28,7 @@ from hubloom.vault import (
     VirtualVault,
 )
 from hubloom.vault.checks import Check, check_report, log_report, newest_run_checks
+from hubloom.vault.inspection import inspect_tables
 from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
 
@@ -166,8 +168,7 @@ def test_a_run_that_repeats_a_primary_key_is_refused(open_vault, things):
         open_vault(VaultModel((THING, doubled), "tests")).load(things((1, 0, "")), day(0))
 
 
-def test_a_small_run_is_compared_with_few_stored_rows(open_vault, things, monkeypatch):
-    monkeypatch.setattr("hubloom.vault.run.BROADCAST_ROWS", 0)
+def test_a_small_run_is_compared_with_few_stored_rows(open_vault, things):
     owner = replace(OWNER, sources={"things": ("owner",)})
     vault = open_vault(VaultModel((THING, owner, OWNS, COLOUR), "tests"))
     vault.load(things(*((n, n, "red") for n in range(100))), day(0))
@@ -180,6 +181,25 @@ def test_a_small_run_is_compared_with_few_stored_rows(open_vault, things, monkey
     assert added == {"hub_thing": 1, "hub_owner": 0, "lnk_owns": 2, "sat_colour": 2}
 
 
+def test_checks_and_inspection_see_rows_that_were_doubled_in_storage(open_vault, things, tmp_path):
+    open_vault().load(things((1, 0, "red"), (2, 0, "mauve")), day(0))
+    assert not any(check.is_issue for check in newest_run_checks(open_vault(), []))
+    for file in list((tmp_path / "sat_colour").rglob("part-*.parquet")):
+        shutil.copy(file, file.with_name(f"again-{file.name}"))
+
+    assert Check("row_count", "sat_colour", 4, True) in newest_run_checks(open_vault(), [])
+    findings = inspect_tables(open_vault(MODEL.with_text_limits({"colour": 4})))
+    assert_rows(findings, [("hub_thing", 2, 0, 0, 0, 0), ("sat_colour", 4, 2, 0, 0, 2)])
+
+
+def test_created_tables_are_typed_files_that_a_run_adds_to(spark, open_vault, things, tmp_path):
+    open_vault().create_tables()
+    assert spark.read.parquet(f"{tmp_path}/hub_thing").dtypes[1] == ("thing_id", "bigint")
+    open_vault().load(things((1, 0, "red")), day(0))
+    open_vault().create_tables()
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in MODEL.names] == [1, 1]
+
+
 def test_an_empty_vault_has_typed_tables_and_warns(open_vault):
     assert open_vault().table("hub_thing").dtypes[:2] == [
         ("hub_thing_hk", "string"),
@@ -226,7 +246,7 @@ def test_loading_run_by_run_equals_one_pass_over_all_loads(spark, tmp_path_facto
     virtual = VirtualVault(spark, sources, MODEL)
     stored = Vault(spark, str(tmp_path_factory.mktemp("vault")), MODEL)
     for load_ts in virtual.runs():
-        stored.load(rows_of_load(sources, load_ts), load_ts)
+        stored.load({"things": one_load(sources["things"], load_ts)}, load_ts)
     backfilled = Vault(spark, str(tmp_path_factory.mktemp("vault")), MODEL)
     backfilled.backfill(sources)
     for name in MODEL.names:
