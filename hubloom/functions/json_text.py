@@ -7,7 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_EXPONENT_FORM = r"^-?\d\.\d+E(?:-4|[7-9]|1[0-5])$"
+
+# A bare number with a fraction, an exponent or a negative zero, which the parser would respell.
+_MAY_RESPELL = r'(?:"\s*:|[,\[])\s*(?:-?\d+[.eE]|-0)'
+
+# In valid JSON: everything up to the next bare number, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def _with_seal(text: Column, element_type: str) -> Column:
@@ -52,24 +57,40 @@ def parse_object(text: Column) -> Column:
 def settle_fields(fields: Column, text: Column) -> Column:
     """Mend the two rare things that Spark's parser gets wrong in the ``fields`` of ``text``.
 
-    A repeated name keeps only its last value, and a bare number that the parser rewrote in
-    exponent form gets its plain digits back. All other objects pass untouched.
+    A bare number, which the parser passes through a double, gets its own text back, and a repeated
+    name keeps only its last value. All other objects pass untouched.
     """
-    names = F.map_keys(fields)
-    repeats_name = F.size(F.array_distinct(names)) < F.size(names)
-    may_have_exponent = F.concat_ws("", F.map_values(fields)).contains("E")
+    may_be_respelt = fields.isNotNull() & text.rlike(_MAY_RESPELL)
+    exact = F.when(may_be_respelt, _with_numbers_as_written(text)).otherwise(fields)
+    repeats_name = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+    return F.when(repeats_name, _last_values(exact)).otherwise(exact)
+
+
+def _with_numbers_as_written(text: Column) -> Column:
+    """Parse an object whose numbers are disguised as strings between marks, then unmask them."""
+    opening, closing = (F.concat(F.lit(side), F.md5(text)) for side in "<>")
+    quoted_opening, quoted_closing = F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"'))
+    disguise = F.concat(F.lit("$1"), quoted_opening, F.lit("$2"), quoted_closing)
+    disguised = F.regexp_replace(text, F.lit(_NEXT_NUMBER), disguise)
+    fields = F.from_json(disguised, "map<string,string>")
+
+    def unmasked(marks: Column) -> Column:
+        return F.transform_values(
+            fields, lambda _, value: F.aggregate(marks, value, lambda v, mark: F.replace(v, mark))
+        )
+
+    return _once(F.array(quoted_opening, quoted_closing, opening, closing), unmasked)
+
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+def _last_values(fields: Column) -> Column:
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
 
-    def plain_digits(_name: Column, value: Column) -> Column:
-        digits = value.try_cast("decimal(38,20)").cast("string")
-        rewritten = value.rlike(_EXPONENT_FORM) & ~text.contains(value)
-        return F.when(rewritten, F.regexp_replace(digits, r"(?<!\.)0+$", "")).otherwise(value)
+    def last_of_each(by_name: Column) -> Column:
+        return F.filter(by_name, lambda own, n: ~own.key.eqNullSafe(F.get(by_name, n + 1).key))
 
-    last_values = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
-    mended = F.transform_values(last_values, plain_digits)
-    return F.when(repeats_name | may_have_exponent, mended).otherwise(fields)
+    in_order = F.sort_array(F.transform(F.map_entries(fields), numbered))
+    return F.map_from_entries(_once(in_order, last_of_each)["entry"])
 
 
 def map_literal(entries: Mapping, map_type: str) -> Column:

@@ -1,5 +1,6 @@
 """The whole batch path: from CSV files or landed messages to a checked vault."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,13 +10,16 @@ from hubloom.advertising.feeds import FEEDS
 from hubloom.advertising.model import advertising_model
 from hubloom.plans.cleansing import load_cleansed
 from hubloom.plans.staging import REPORT_TABLE, load_staging
-from hubloom.plans.vault_loads import load_run
+from hubloom.plans.vault_loads import NothingToLoadError, load_run
 from hubloom.runtime import in_parallel
+from hubloom.sources import files
 from hubloom.sources.tables import create_table, read_table
 from hubloom.streaming.to_staging import stage_landed
 from hubloom.streaming.zone import LandingZone
 from hubloom.vault import Vault
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -40,26 +44,25 @@ class Warehouse:
         return Vault(self.spark, f"{self.root}/vault", advertising_model())
 
     def create_tables(self) -> None:
-        """Create the staging and cleansed tables that are missing, typed and empty.
-
-        The vault's tables need no files to be read with their declared schemas.
-        """
+        """Store the tables of all three layers that are missing, typed and empty."""
         tables = [(layer, feed) for layer in (self.staging, self.cleansed) for feed in FEEDS]
         in_parallel(
             self.spark,
             lambda table: create_table(self.spark, table[0], table[1].table, table[1].schema),
             tables,
         )
+        self.vault.create_tables()
 
     def tables(self) -> dict[str, DataFrame]:
-        """All tables, by ``layer.name``."""
+        """The tables that are stored, by ``layer.name``."""
         vault = self.vault
         layers = {"staging": self.staging, "cleansed": self.cleansed}
+        stored = set(files.list_names(self.spark, vault.root)) & set(vault.model.reported_names)
         return {
             f"{name}.{feed.table}": read_table(self.spark, layer, feed.table, feed.schema)
             for name, layer in layers.items()
             for feed in FEEDS
-        } | {f"vault.{name}": vault.table(name) for name in vault.model.reported_names}
+        } | {f"vault.{name}": vault.table(name) for name in sorted(stored)}
 
     def load(
         self, inbox: str, load_ts: datetime, *, strict: bool = False, multiline: bool = False
@@ -76,15 +79,25 @@ class Warehouse:
             self._load_staged(load_ts)
         return read_table(self.spark, self.staging, REPORT_TABLE)
 
-    def load_landed(
-        self, zone: LandingZone, load_ts: datetime, *, first_flush: int = 0, strict: bool = False
-    ) -> None:
-        """Like :meth:`load`, with the messages landed from ``first_flush`` on as the delivery."""
+    def load_landed(self, zone: LandingZone, load_ts: datetime, *, strict: bool = False) -> None:
+        """Like :meth:`load`, with the flushes that no earlier load has taken as the delivery.
+
+        How far a load came is noted once its run is stored. A stop between the two makes the next
+        load deliver those flushes again, which the vault takes like any repeated rows.
+        """
         if self.vault.is_due(load_ts):
-            stage_landed(zone, self.staging, load_ts, first_flush=first_flush, strict=strict)
+            marks = f"{self.root}/_flushes_loaded"
+            taken = max(map(int, files.list_names(self.spark, marks)), default=0)
+            flushes = range(taken, zone.next_flush())
+            stage_landed(zone, self.staging, load_ts, flushes=flushes, strict=strict)
             self._load_staged(load_ts)
+            if flushes:
+                files.publish_text(self.spark, f"{marks}/{flushes.stop}", f"{load_ts}\n")
 
     def _load_staged(self, load_ts: datetime) -> None:
         """The input is staged anew, so nothing that a stopped run had written is kept."""
         load_cleansed(self.spark, self.staging, self.cleansed)
-        load_run(self.vault, self.cleansed, load_ts, resume=False)
+        try:
+            load_run(self.vault, self.cleansed, load_ts, resume=False)
+        except NothingToLoadError:
+            logger.warning("the delivery at %s has no usable row, so the vault has no run", load_ts)

@@ -1,6 +1,8 @@
 """Message topics: a Kafka topic, or a folder of Parquet segments that stands in for one."""
 
-from collections.abc import Mapping
+import math
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -17,6 +19,7 @@ MESSAGE_SCHEMA = schema_of(
 )
 
 _KAFKA_PREFIX = "kafka://"
+_POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -44,13 +47,14 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, pacing: Pacing) -> DataFrame:
         """The messages from the start of the topic, as a stream of :data:`MESSAGE_SCHEMA`."""
 
-    def poll_seconds(self, pacing: Pacing) -> float:
-        """How long a job should pause between batches."""
-
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of at most ``segment_messages`` messages each."""
+    """A topic kept as Parquet files, to which this object adds ``segment_messages`` at a time.
+
+    Writers note their segment size in the folder, and readers go by the largest. A batch holds
+    whole segments, so it exceeds its limit if one segment does.
+    """
 
     path: str
     segment_messages: int = 1_000
@@ -71,6 +75,9 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions, offsets and times."""
+        note = f"{self.path}/_segment_sizes/{self.segment_messages}"
+        if not files.exists(messages.sparkSession, note):
+            files.publish_text(messages.sparkSession, note, "")
         writer = messages.write.option("maxRecordsPerFile", self.segment_messages)
         writer.mode("append").parquet(self.path)
 
@@ -80,14 +87,28 @@ class FolderTopic:
         return spark.read.schema(T.StructType([*MESSAGE_SCHEMA, headers])).parquet(self.path)
 
     def stream(self, spark: SparkSession, pacing: Pacing) -> DataFrame:
-        segments = pacing.max_messages // self.segment_messages
-        if not segments:
-            raise ValueError(f"a batch must hold a segment of {self.segment_messages} messages")
+        sizes = map(int, files.list_names(spark, f"{self.path}/_segment_sizes"))
+        segments = max(1, pacing.max_messages // max(sizes, default=self.segment_messages))
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", segments)
         return reader.parquet(self.path)
 
-    def poll_seconds(self, pacing: Pacing) -> float:
-        return pacing.max_wait_seconds
+    def due_batches(
+        self, spark: SparkSession, pacing: Pacing, seconds: float | None = None
+    ) -> Iterator[int]:
+        """Yield the count of new messages when they fill a batch or have waited long enough."""
+        flushed, waiting, known = time.monotonic(), 0, set()
+        end = math.inf if seconds is None else flushed + seconds
+        while time.monotonic() < end:
+            if segments := set(files.list_names(spark, self.path)) - known:
+                paths = (f"{self.path}/{name}" for name in segments)
+                waiting += spark.read.schema(MESSAGE_SCHEMA).parquet(*paths).count()
+                known |= segments
+            is_overdue = waiting and time.monotonic() - flushed >= pacing.max_wait_seconds
+            if waiting >= pacing.max_messages or is_overdue:
+                yield waiting
+                flushed, waiting = time.monotonic(), 0
+            else:
+                time.sleep(_POLL_SECONDS)
 
 
 @dataclass(frozen=True)
@@ -127,9 +148,6 @@ class KafkaTopic:
         options = self.stream_options(pacing, spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def poll_seconds(self, pacing: Pacing) -> float:
-        return 0
-
 
 def topic_at(address: str) -> Topic:
     """The topic at ``kafka://host:port/name``, or in a folder."""

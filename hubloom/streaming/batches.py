@@ -1,5 +1,6 @@
 """Tables that a stream keeps, written one micro-batch at a time."""
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,11 @@ from hubloom.schema import BIGINT
 from hubloom.sources.increments import IncrementStore, Receipt
 
 
+def increment_name(number: int) -> str:
+    """The name of a batch or flush, which sorts like its number."""
+    return f"{number:012d}"
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table that micro-batches add to.
@@ -53,7 +59,7 @@ class Batch:
     def __init__(self, store: IncrementStore, batch_id: int):
         self.store = store
         self.id = batch_id
-        self.increment = f"{batch_id:012d}"
+        self.increment = increment_name(batch_id)
         self.receipts: list[Receipt] = []
         self._committed = store.known_receipts()
         self._tables: list[BatchTable] = []
@@ -76,6 +82,14 @@ class Batch:
         receipts = self._committed + self.receipts
         return table.read(self.store, receipts=receipts, days=days, matching=matching)
 
+    def read_among(
+        self, table: BatchTable, keys: DataFrame, key_rows: int, days: Collection[int]
+    ) -> DataFrame:
+        """Earlier rows of a table without a key; see :meth:`IncrementStore.read_matching`."""
+        return self.store.read_matching(
+            table.name, table.columns, keys, key_rows, receipts=self._committed, days=days
+        )
+
     def days_since(self, table: BatchTable, first_day: int) -> set[int]:
         """The event days from ``first_day`` on that a table holds, with this batch's rows."""
         parts = (part for part in self._committed + self.receipts if part.table == table.name)
@@ -86,18 +100,22 @@ class Batch:
         self.store.commit(self.increment, self.receipts)
 
     def merge_small_parts(self, at_least: int) -> None:
-        """Rewrite as one the parts that a table of this batch has gathered since its last merge.
+        """Rewrite as one the last parts of each of this batch's tables, once they are so many.
 
-        Each row is rewritten once at most. Nothing is deleted, and a merge that is cut short is
-        simply made by a later batch.
+        Merged parts are merged in turn, like the digits of a counter. So a table has a logarithmic
+        number of parts, and each row is rewritten as often. Nothing is deleted, and a merge that is
+        cut short is simply made by a later batch.
         """
         increment, merged = f"{self.increment}.merged", []
-        unmerged = [part for part in self._committed + self.receipts if not part.replaces_from]
         for table in self._tables:
-            parts = [part for part in unmerged if part.table == table.name]
-            if len(parts) >= at_least:
-                receipt = self._write(table, increment, table.read(self.store, receipts=parts))
-                merged.append(replace(receipt, replaces_from=parts[0].increment))
+            parts = [part for part in self._committed + self.receipts if part.table == table.name]
+            at_level, level = Counter(part.counts.get("level", 0) for part in parts), 0
+            while at_level[level] + (level > 0) >= at_least:
+                level += 1
+            if small := [part for part in parts if part.counts.get("level", 0) < level]:
+                receipt = self._write(table, increment, table.read(self.store, receipts=small))
+                first = small[0].increment
+                merged.append(replace(receipt, replaces_from=first, counts={"level": level}))
         if merged:
             self.store.commit(increment, merged)
 

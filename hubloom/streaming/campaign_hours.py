@@ -1,23 +1,21 @@
 """Live delivery and prices per campaign and hour."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hubloom.advertising.facts import delivery_sums
 from hubloom.functions.campaigns import PRICE, cpc, cpm
 from hubloom.functions.times import start_of_hour
 from hubloom.operators.rows import union_all
 from hubloom.runtime import materialize
-from hubloom.schema import BIGINT, TIMESTAMP, schema_of
-from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.schema import BIGINT, TIMESTAMP
+from hubloom.sources.increments import EVENT_DAY, dated_schema
 from hubloom.streaming.batches import Batch, BatchTable
-from hubloom.streaming.events import EventJob
+from hubloom.streaming.events import deliveries, first_arrivals
+from hubloom.streaming.jobs import IncrementalJob
 
 
-class CampaignMetricsJob(EventJob):
+class CampaignMetricsJob(IncrementalJob):
     """Keeps each campaign's hourly delivery, and its CPM and CPC of the day up to each hour.
 
     The budgets of ``campaigns`` are copied when the job is made, so their table can be replaced
@@ -25,40 +23,35 @@ class CampaignMetricsJob(EventJob):
     """
 
     _HOUR = ["campaign_id", "hour_start"]
-    _ARRIVALS = BatchTable(
-        "arrivals",
-        dated_schema(campaign_id=BIGINT, hour_start=TIMESTAMP, impressions=BIGINT, clicks=BIGINT),
-    )
     _HOURS = BatchTable(
         "hours",
-        T.StructType([*_ARRIVALS.columns, *schema_of(day_cpm=PRICE, day_cpc=PRICE)]),
+        dated_schema(
+            campaign_id=BIGINT,
+            hour_start=TIMESTAMP,
+            impressions=BIGINT,
+            clicks=BIGINT,
+            day_cpm=PRICE,
+            day_cpc=PRICE,
+        ),
         key=_HOUR,
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        progress: str | None = None,
-        *,
-        campaigns: DataFrame,
-        remember_for: timedelta | None = None,
+        self, spark: SparkSession, root: str, progress: str | None = None, *, campaigns: DataFrame
     ):
-        super().__init__(spark, root, progress, remember_for=remember_for)
+        super().__init__(spark, root, progress)
         self._budgets = materialize(campaigns.select("campaign_id", "daily_budget"), "budgets")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return self.new_deliveries(messages).withColumns(
-            {"hour_start": start_of_hour(F.col("show_ts")), EVENT_DAY: event_day(F.col("show_ts"))}
-        )
+        return deliveries(messages)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        per_hour = rows.groupBy(*self._HOUR, EVENT_DAY).agg(*delivery_sums())
-        fresh, days = batch.add(self._ARRIVALS, per_hour)
+        fresh, days = first_arrivals(rows, "show_ts", batch)
+        marks = {"hour_start": start_of_hour(F.col("show_ts")), "is_new": F.lit(True)}
         day_so_far = Window.partitionBy("campaign_id", EVENT_DAY).orderBy("hour_start")
         budget = F.col("daily_budget")
         hours = (
-            union_all([batch.read(self._HOURS, days=days), fresh.withColumn("is_new", F.lit(True))])
+            union_all([batch.read(self._HOURS, days=days), fresh.withColumns(marks)])
             .groupBy(*self._HOUR, EVENT_DAY)
             .agg(*delivery_sums(), F.max("is_new").alias("is_new"))
             .join(self._budgets, "campaign_id", "left")

@@ -12,21 +12,18 @@ from hubloom.functions.campaigns import is_click
 from hubloom.operators.rows import union_all, where_computed
 from hubloom.operators.timeline import sum_in_range
 from hubloom.schema import BIGINT, TIMESTAMP, schema_of
-from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.sources.increments import EVENT_DAY
 from hubloom.streaming.batches import Batch, BatchTable
-from hubloom.streaming.events import EventJob
+from hubloom.streaming.events import first_arrivals, seen_events
+from hubloom.streaming.jobs import IncrementalJob
 from hubloom.streaming.messages import feed_rows
 
 
-class ClickInstallJob(EventJob):
+class ClickInstallJob(IncrementalJob):
     """Matches each install to its user's clicks of the day before, whichever arrives first."""
 
     lookback = timedelta(hours=24)
 
-    _EVENTS = BatchTable(
-        "events",
-        dated_schema(user_id=BIGINT, event_ts=TIMESTAMP, campaign_id=BIGINT, banner_id=BIGINT),
-    )
     _MATCHES = BatchTable(
         "matches",
         schema_of(
@@ -48,15 +45,14 @@ class ClickInstallJob(EventJob):
             clicks.selectExpr("user_id", "show_ts AS event_ts", "campaign_id", "banner_id", "geo"),
             installs.selectExpr("user_id", "install_timestamp AS event_ts"),
         ]
-        return self.first_arrivals(union_all(events))
+        return union_all(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        dated = rows.withColumn(EVENT_DAY, event_day(F.col("event_ts")))
-        fresh, days = batch.add(self._EVENTS, dated)
+        fresh, days = first_arrivals(rows, "event_ts", batch)
         reach = ceil(self.lookback / timedelta(days=1))
         install_days = _shifted(days, range(reach + 1))
         click_days = _shifted(install_days, range(-reach, 1))
-        events = batch.read(self._EVENTS, days=click_days, matching=fresh.select("user_id"))
+        events = batch.read(seen_events(fresh), days=click_days, matching=fresh.select("user_id"))
         installs = events.where(F.isnull("campaign_id") & F.col(EVENT_DAY).isin(install_days))
         batch.add(self._MATCHES, self._matched(installs, events.where("campaign_id IS NOT NULL")))
 

@@ -1,57 +1,68 @@
 """Merging the landing zone's many small files into few per source and day.
 
 Merging never deletes. It writes new files, checks them, and commits a note that they stand for the
-batches so far. Readers then ignore the old files, and :meth:`LandingZone.retired_folders` lists
+flushes so far. Readers then ignore the old files, and :meth:`LandingZone.retired_folders` lists
 those for the storage's own clean-up.
 """
 
-from collections.abc import Iterable, Mapping
-from math import ceil
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.functions.json_text import map_literal
 from hubloom.operators.constraints import require_none
 from hubloom.operators.rows import union_all
 from hubloom.runtime import in_parallel, materialize
 from hubloom.sources.increments import Receipt
-from hubloom.streaming.landing import folder_of
-from hubloom.streaming.messages import SOURCE_FIELD
-from hubloom.streaming.zone import LandingZone, by_position, scan
+from hubloom.streaming.landing import (
+    DATE_LEVEL,
+    SOURCE_LEVEL,
+    WIDEST_FILE,
+    by_columns,
+    folder_of,
+    write_folders,
+)
+from hubloom.streaming.zone import LandingZone, as_entries
 
 ROWS_PER_MERGED_FILE = 4_000_000
 
 _CONTENT = ["source", "sent_date", "row_count", "value_count"]
+_DAY = "unix_date(date(sent_ts))"
 
 
 def compact(zone: LandingZone, rows_per_file: int = ROWS_PER_MERGED_FILE) -> DataFrame:
-    """Merge the days that have new batches, together with what was merged for them before.
+    """Merge the days that have new flushes, together with what was merged for them before.
 
-    A stop before the final commit leaves the zone as it was.
+    Sources with the same columns are merged by one job. A stop before the final commit leaves the
+    zone as it was.
 
     Returns:
         Per merged ``source`` and ``sent_date``: ``row_count`` and ``value_count`` of the new files,
         ``files_before`` and ``files_after``.
     """
-    batches = zone.unmerged_batches()
-    generation = max((batch.increment for batch in batches), default="")
-    inputs = _folders_to_merge(zone, batches)
-    outputs = {source: zone.merged.location(folder_of(source), generation) for source in inputs}
+    flushes = zone.unmerged_flushes()
+    generation = max((part.increment for part in flushes), default="")
+    inputs = flushes + _reopened_days(zone, flushes)
     before = _census(zone, inputs)
-    all_days = before.collect()
 
-    def merge(source: str) -> Receipt:
-        days = [day for day in all_days if day.source == source]
-        rows = scan(zone.exact, inputs[source], zone.columns()[source])
-        counts = _write_by_day(rows, days, outputs[source], rows_per_file)
-        total = sum(counts.values())
-        return Receipt(generation, folder_of(source), total, label=source, counts=counts)
+    def merge(group: tuple[int, tuple[Sequence[str], list[Receipt]]]) -> list[Receipt]:
+        number, (columns, parts) = group
+        days = before.where(F.col("source").isin(list({part.label for part in parts})))
+        folders = days.selectExpr(
+            "source",
+            "unix_date(sent_date) AS day",
+            "string(sent_date) AS subfolder",
+            "row_count AS rows",
+            f"least(ceil(row_count / {rows_per_file}), files) AS files",
+        )
+        return _write_by_day(zone, parts, columns, folders.toArrow(), generation, number)
 
-    receipts = in_parallel(zone.spark, merge, inputs)
-    after = _census(zone, {source: [folder] for source, folder in outputs.items()})
+    groups = enumerate(_by_merged_columns(inputs).items())
+    receipts = [part for parts in in_parallel(zone.spark, merge, groups) for part in parts]
     report = before.withColumnRenamed("files", "files_before").join(
-        after.withColumnRenamed("files", "files_after"), _CONTENT, "full"
+        _census(zone, receipts).withColumnRenamed("files", "files_after"), _CONTENT, "full"
     )
     changed = report.where("files_before IS NULL OR files_after IS NULL")
     require_none(changed, "the merged files differ from the landed ones")
@@ -60,63 +71,69 @@ def compact(zone: LandingZone, rows_per_file: int = ROWS_PER_MERGED_FILE) -> Dat
     return report
 
 
-def _sent_date() -> Column:
-    return F.expr(f"string(date({SOURCE_FIELD}.sent_ts))")
-
-
-def _folders_to_merge(zone: LandingZone, batches: Iterable[Receipt]) -> dict[str, list[str]]:
-    """Each source's new batches, and its merged folders of the days that they add to."""
-    folders: dict[str, list[str]] = {}
-    for batch in batches:
-        location = zone.landed.location(batch.table, batch.increment)
-        folders.setdefault(batch.label, []).append(location)
-    for source, paths in folders.items():
-        if merged := zone.merged_days(source):
-            dates = scan(zone.exact, paths, []).agg(F.collect_set(_sent_date())).first()[0]
-            paths.extend(merged[date] for date in dates if date in merged)
-    return folders
-
-
-def _census(zone: LandingZone, folders: Mapping[str, list[str]]) -> DataFrame:
-    """The rows, values and files of each source and day in the given folders."""
-    columns = zone.columns()
-    scans = [scan(zone.exact, paths, columns[source]) for source, paths in folders.items()]
-    messages = union_all(
-        by_position(rows).selectExpr(
+def _reopened_days(zone: LandingZone, flushes: list[Receipt]) -> list[Receipt]:
+    """The merged parts of the sources and days that the new flushes add to."""
+    merged = zone.merged_days()
+    if not merged:
+        return []
+    origins = as_entries(zone.scan(zone.exact, flushes, []))
+    touched = map(tuple, origins.selectExpr("source", _DAY).distinct().collect())
+    return [merged[day] for day in touched if day in merged]
+
+
+def _by_merged_columns(inputs: list[Receipt]) -> dict[tuple[str, ...], list[Receipt]]:
+    """Group parts by the columns that their source gets: its commonest, if there are too many."""
+    uses: dict[str, Counter[str]] = defaultdict(Counter)
+    for part in inputs:
+        uses[part.label].update(part.counts)
+    columns = {
+        source: tuple(sorted(name for name, _ in counts.most_common(WIDEST_FILE)))
+        for source, counts in uses.items()
+    }
+    groups = defaultdict(list)
+    for part in inputs:
+        groups[columns[part.label]].append(part)
+    return groups
+
+
+def _census(zone: LandingZone, parts: list[Receipt]) -> DataFrame:
+    """The rows, values and files of each source and day in some parts."""
+
+    def counted(landed: DataFrame) -> DataFrame:
+        return as_entries(landed).selectExpr(
             "source",
             "date(sent_ts) AS sent_date",
-            "size(array_compact(values)) AS value_count",
+            "size(entries) AS size",
             "input_file_name() AS file",
         )
-        for rows in scans or [scan(zone.exact, [], [])]
-    )
-    counts = messages.groupBy("source", "sent_date").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(value_count) AS value_count"),
-        F.expr("count(DISTINCT file) AS files"),
-    )
-    return materialize(counts, "census", zone.spark)
 
+    counts = zone.reshaped(parts, counted).groupBy("source", "sent_date")
+    totals = ("count(*) AS row_count", "sum(size) AS value_count", "count(DISTINCT file) AS files")
+    return materialize(counts.agg(*map(F.expr, totals)), "census")
 
-def _write_by_day(
-    rows: DataFrame, days: list[Row], folder: str, rows_per_file: int
-) -> dict[str, int]:
-    """Spread each day over as many files as its size calls for, and never more than it had.
 
-    Returns:
-        The number of rows by the name of each day's folder.
-    """
-    day_column = "sent_date"
-    while day_column in rows.columns:
-        day_column += "_"
-    files = {str(d.sent_date): min(ceil(d.row_count / rows_per_file), d.files) for d in days}
-    files_of_day = map_literal(files, "map<string,int>")[F.col(day_column)]
-    (
-        rows.withColumn(day_column, _sent_date())
-        .repartition(sum(files.values()), day_column, F.pmod(F.hash(SOURCE_FIELD), files_of_day))
-        .write.partitionBy(day_column)
-        .option("partitionOverwriteMode", "static")
-        .mode("overwrite")
-        .parquet(folder)
+def _write_by_day(
+    zone: LandingZone,
+    parts: list[Receipt],
+    columns: Sequence[str],
+    folders: pa.Table,
+    generation: str,
+    number: int,
+) -> list[Receipt]:
+    scans = (zone.scan(zone.exact, alike, names) for names, alike in by_columns(parts).items())
+    messages = union_all(map(as_entries, scans)).withColumns(
+        {"fields": F.map_from_entries("entries"), "day": F.expr(_DAY)}
     )
-    return {f"{day_column}={day.sent_date}": day.row_count for day in days}
+    path = f"{generation}/{number}"
+    write_folders(messages, folders, "day", columns, f"{zone.merged.root}/{path}", DATE_LEVEL)
+    return [
+        Receipt(
+            generation,
+            f"{path}/{SOURCE_LEVEL}={folder_of(day['source'])}/{DATE_LEVEL}={day['subfolder']}",
+            day["rows"],
+            days=[day["day"]],
+            label=day["source"],
+            counts=dict.fromkeys(columns, day["rows"]),
+        )
+        for day in folders.to_pylist()
+    ]

@@ -1,63 +1,42 @@
-"""The base of jobs whose figures stay exact however late or how often messages arrive.
+"""Counting each event once, however late or how often its messages arrive.
 
-Spark's state store drops repeated events. What is left is new, and each job merges it into the
-stored rows of the users, campaigns and days that it touches. No watermark on event time is used,
-as it would discard late events.
+The keys of all events so far are a stored table, dated by event day. A batch looks its own keys up
+there, and each job merges what is new into the stored rows of the users, campaigns and days that it
+touches. So a stream holds no state, and needs no watermark, which would discard late events.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.advertising.feeds import SHOWS
 from hubloom.functions.campaigns import is_click
-from hubloom.streaming.jobs import IncrementalJob
+from hubloom.operators.rows import distinct_unseen
+from hubloom.sources.increments import EVENT_DAY, event_day
+from hubloom.streaming.batches import Batch, BatchTable
 from hubloom.streaming.messages import feed_rows
 
 
-class EventJob(IncrementalJob):
-    """A job that counts each event once.
+def first_arrivals(events: DataFrame, time: str, batch: Batch) -> tuple[DataFrame, list[int]]:
+    """Store the rows of a batch that equal no earlier one, and return them with their days."""
+    dated = events.withColumn(EVENT_DAY, event_day(F.col(time))).persist()
+    try:
+        seen = seen_events(dated)
+        count, days = dated.agg(F.count("*"), F.collect_set(EVENT_DAY)).first()
+        return batch.add(seen, distinct_unseen(dated, batch.read_among(seen, dated, count, days)))
+    finally:
+        dated.unpersist()
 
-    Attributes:
-        remember_for: how long after its arrival an event is known as a repeat. This bounds the
-            state and drops nothing, but a repeat that comes later still counts again. By default
-            events are remembered for good.
-    """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        progress: str | None = None,
-        *,
-        remember_for: timedelta | None = None,
-    ):
-        super().__init__(spark, root, progress)
-        self.remember_for = remember_for
-
-    def first_arrivals(self, events: DataFrame) -> DataFrame:
-        """Drop the rows of a stream that equal an earlier one.
-
-        Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle. All
-        rows of a batch have one arrival time, so an event is new if it has had only one.
-        """
-        timed = events.withColumn("arrived", F.current_timestamp())
-        if self.remember_for is None:
-            is_new = F.expr("min(arrived) = max(arrived) AS is_new")
-            return timed.groupBy(*events.columns).agg(is_new).where("is_new").drop("is_new")
-        memory = f"{self.remember_for // timedelta(milliseconds=1)} milliseconds"
-        forgetful = timed.withWatermark("arrived", memory)
-        return forgetful.dropDuplicatesWithinWatermark(events.columns).drop("arrived")
-
-    def new_deliveries(self, messages: DataFrame) -> DataFrame:
-        """A row with ``impressions`` 1 per new impression, and one with ``clicks`` 1 per new click.
-
-        Keeping the two apart lets a later copy of an impression still bring its click.
-        """
-        kinds = F.when(is_click(F.col("is_clicked")), F.lit([0, 1])).otherwise(F.lit([0]))
-        shows = feed_rows(messages, SHOWS)
-        marks = shows.select(*SHOWS.business_key, F.explode(kinds).alias("clicks"))
-        return self.first_arrivals(marks).withColumn("impressions", 1 - F.col("clicks"))
+def seen_events(like: DataFrame) -> BatchTable:
+    """The table in which :func:`first_arrivals` keeps rows like the ones that it has returned."""
+    return BatchTable("events", like.schema)
+
+
+def deliveries(messages: DataFrame) -> DataFrame:
+    """A row with ``impressions`` 1 per impression, and one more with ``clicks`` 1 for its click.
+
+    Keeping the two apart lets a later copy of an impression still bring its click.
+    """
+    kinds = F.when(is_click(F.col("is_clicked")), F.lit([0, 1])).otherwise(F.lit([0]))
+    marks = feed_rows(messages, SHOWS).select(*SHOWS.business_key, F.explode(kinds).alias("clicks"))
+    return marks.withColumn("impressions", 1 - F.col("clicks"))

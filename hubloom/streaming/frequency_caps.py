@@ -7,13 +7,14 @@ from pyspark.sql import types as T
 from hubloom.advertising.feeds import SHOWS
 from hubloom.operators.rows import union_all
 from hubloom.schema import BIGINT, TIMESTAMP
-from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
+from hubloom.sources.increments import EVENT_DAY, dated_schema
 from hubloom.streaming.batches import Batch, BatchTable
-from hubloom.streaming.events import EventJob
+from hubloom.streaming.events import first_arrivals
+from hubloom.streaming.jobs import IncrementalJob
 from hubloom.streaming.messages import feed_rows
 
 
-class FrequencyCapJob(EventJob):
+class FrequencyCapJob(IncrementalJob):
     """Finds users who are shown one campaign more than ``cap`` times in a day.
 
     Per user, campaign and day it keeps a count and only the ``cap + 1`` earliest times.
@@ -22,9 +23,6 @@ class FrequencyCapJob(EventJob):
     cap = 3
 
     _GROUP = ["user_id", "campaign_id", EVENT_DAY]
-    _ARRIVALS = BatchTable(
-        "arrivals", dated_schema(user_id=BIGINT, campaign_id=BIGINT, show_ts=TIMESTAMP)
-    )
     _EXPOSURES = BatchTable(
         "exposures",
         dated_schema(
@@ -34,11 +32,10 @@ class FrequencyCapJob(EventJob):
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        shows = self.first_arrivals(feed_rows(messages, SHOWS).select(*SHOWS.business_key))
-        return shows.withColumn(EVENT_DAY, event_day(F.col("show_ts")))
+        return feed_rows(messages, SHOWS).select(*SHOWS.business_key)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        fresh, days = batch.add(self._ARRIVALS, rows)
+        fresh, days = first_arrivals(rows, "show_ts", batch)
         position = F.row_number().over(Window.partitionBy(*self._GROUP).orderBy("show_ts"))
         earliest = fresh.withColumn("position", position).where(F.col("position") <= self.cap + 1)
         parts = [

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hubloom.runtime import session_with
 from hubloom.sources import files
-from hubloom.sources.increments import IncrementStore
-from hubloom.sources.topics import Pacing, Topic
+from hubloom.sources.increments import IncrementStore, Receipt
+from hubloom.sources.topics import FolderTopic, Pacing, Topic
 from hubloom.streaming.batches import Batch
 
 logger = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ class TopicJob(ABC):
     Attributes:
         root: the folder of the job's output.
         progress: the folder of its offsets and state; by default inside ``root``.
+        pacing: that of its last start.
     """
 
     output_mode = "append"
@@ -40,6 +41,7 @@ class TopicJob(ABC):
         self.root = root
         self.progress = progress or f"{root}/_progress"
         self.store = IncrementStore(spark, root)
+        self.pacing = Pacing()
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -57,6 +59,7 @@ class TopicJob(ABC):
         """Start the job in the background."""
         if self.store.receipts() and not files.exists(self.spark, f"{self.progress}/offsets"):
             raise ValueError(f"{self.root} was filled with other progress than {self.progress}")
+        self.pacing = pacing
         settings = _STREAM_SETTINGS | self.settings
         if pacing.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(pacing.state_partitions)
@@ -66,31 +69,42 @@ class TopicJob(ABC):
             .option("checkpointLocation", self.progress)
             .foreachBatch(self.process)
         )
-        if until_drained:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{topic.poll_seconds(pacing)} seconds").start()
+        return (writer.trigger(availableNow=True) if until_drained else writer).start()
 
     def drain(self, topic: Topic, pacing: Pacing) -> None:
         """Process all messages that have arrived, then return."""
-        self.start(topic, pacing, until_drained=True).awaitTermination()
+        _await(self.start(topic, pacing, until_drained=True))
 
     def run(self, topic: Topic, pacing: Pacing, seconds: float | None = None) -> None:
-        """Follow the topic until interrupted, or for ``seconds``, then flush what is left."""
-        query = self.start(topic, pacing)
+        """Follow the topic until interrupted, or for ``seconds``, then flush what is left.
+
+        A full batch is taken at once, and a smaller one after the waiting time. Spark's Kafka
+        source does that by itself. Its file source cannot, so it is started whenever one is due.
+        """
         try:
-            query.awaitTermination(seconds)
+            if isinstance(topic, FolderTopic):
+                for _ in topic.due_batches(self.spark, pacing, seconds):
+                    self.drain(topic, pacing)
+            else:
+                _await(self.start(topic, pacing), seconds)
         except KeyboardInterrupt:
             logger.info("interrupted; flushing the remaining messages")
-        finally:
-            query.stop()
         self.drain(topic, pacing)
 
 
+def _await(query: StreamingQuery, seconds: float | None = None) -> None:
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        query.stop()
+
+
 class IncrementalJob(TopicJob):
     """A job whose batches are increments of its store, so that a replayed batch adds nothing.
 
     Attributes:
         parts_per_merge: how many batches' parts of a table are merged into one, to keep reads fast.
+            The commit log is summarised as often, to keep starts fast.
     """
 
     parts_per_merge = 100
@@ -99,6 +113,10 @@ class IncrementalJob(TopicJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write what the batch's ``rows`` change."""
 
+    def summary(self) -> list[Receipt]:
+        """The receipts that the job and its readers still need."""
+        return self.store.known_receipts()
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         batch = Batch(self.store, batch_id)
         if self.store.is_committed(batch.increment):
@@ -108,3 +126,5 @@ class IncrementalJob(TopicJob):
         self.apply(rows, batch)
         batch.commit()
         batch.merge_small_parts(self.parts_per_merge)
+        if (batch_id + 1) % self.parts_per_merge == 0:
+            self.store.summarise(self.summary())

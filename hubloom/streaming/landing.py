@@ -1,63 +1,102 @@
 """Landing the mixed topic as Parquet: one folder per source, each with its own columns.
 
+::
+
+    <root>/landed_source=<source>/flush_no=<number>/part-*.parquet
+
 Every payload field becomes a text column under its exact name. A message's source, partition,
 offset, time and flush go into the struct ``_source``, the one name that no payload column can have.
+That struct also has a map for the fields that cannot be columns, so any JSON object lands whole:
+those named like that struct or a folder level, and those of a sender who names fields by data.
 """
 
 import hashlib
 import logging
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from math import ceil
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hubloom.runtime import in_parallel
+from hubloom.operators.timeline import with_row_number
+from hubloom.runtime import background_jobs
 from hubloom.schema import BIGINT, INT, TEXT, TIMESTAMP, schema_of
+from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.topics import MESSAGE_SCHEMA
-from hubloom.streaming.batches import Batch, BatchTable
+from hubloom.streaming.batches import Batch, BatchTable, increment_name
 from hubloom.streaming.jobs import IncrementalJob
 from hubloom.streaming.messages import SOURCE_FIELD, decode, field_text
 
 logger = logging.getLogger(__name__)
 
 ORIGIN_SCHEMA = schema_of(
-    source=TEXT, partition_id=INT, msg_offset=BIGINT, sent_ts=TIMESTAMP, flush=BIGINT
+    source=TEXT,
+    partition_id=INT,
+    msg_offset=BIGINT,
+    sent_ts=TIMESTAMP,
+    flush=BIGINT,
+    more_fields=T.MapType(TEXT, TEXT),
 )
 QUARANTINE = BatchTable("_quarantine", MESSAGE_SCHEMA)
 
+# The levels of folders in the landed and the merged files, which no column there may be named like.
+SOURCE_LEVEL, FLUSH_LEVEL, DATE_LEVEL = "landed_source", "flush_no", "sent_on"
+
 # Field names may differ in case alone.
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
-# More distinct columns than this in one batch mean that a sender puts data into its field names.
-MAX_COLUMNS = 100_000
+# The most columns of a file. Rarer fields, and those only in even wider messages, go into the map.
+WIDEST_FILE = 1_000
 
 _ROWS_PER_FILE = 100_000
-_MOST_ROWS_SCANNED_PER_TASK = 200_000
+_FILES_PER_TASK = 25
 _LONGEST_FOLDER_NAME = 120
 
-# Per source, how many of a batch's messages have each field; the tag's own entry counts them all.
-# Messages that are no JSON object stand under None.
-Layouts = dict[str | None, dict[str, int]]
-
 
 class LandingError(ValueError):
-    """A batch cannot be landed. Nothing of it is stored, and the job stops before it."""
+    """A strict job has met a message that is no JSON object, and stops before its batch."""
 
 
 def folder_of(source: str) -> str:
-    """A folder name of its own for any source, which never hides it or leaves the landing zone."""
-    escaped = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(source, safe=" "))
-    if len(escaped) <= _LONGEST_FOLDER_NAME:
-        return escaped
-    return f"{escaped[:_LONGEST_FOLDER_NAME]}-{hashlib.sha256(source.encode()).hexdigest()}"
+    """A folder name of its own for any source, which needs no escaping in a path."""
+    plain = re.sub(r"[^\w.-]", "_", source, flags=re.ASCII)[:_LONGEST_FOLDER_NAME]
+    return plain if plain == source else f"{plain}~{hashlib.sha256(source.encode()).hexdigest()}"
+
+
+def merged_store(landed: IncrementStore) -> IncrementStore:
+    """The compactions of a landing zone, each named for the last flush that it stands for."""
+    return IncrementStore(landed.spark, f"{landed.root}/_merged")
+
+
+def flushes_among(receipts: Iterable[Receipt]) -> list[Receipt]:
+    """The receipts for a source's part of a flush.
+
+    Such a receipt is named for its flush and labelled with its source. Its table is the source's
+    folder, and its counts tell how many messages have each column.
+    """
+    return [receipt for receipt in receipts if receipt.label is not None]
+
+
+def next_flush(receipts: Iterable[Receipt]) -> int:
+    """The number after that of the last flush."""
+    return max((int(flush.increment) + 1 for flush in flushes_among(receipts)), default=0)
+
+
+def by_columns(parts: Iterable[Receipt]) -> dict[tuple[str, ...], list[Receipt]]:
+    """Group landed or merged parts by their columns, so that one job serves each group."""
+    groups = defaultdict(list)
+    for part in parts:
+        groups[tuple(sorted(part.counts))].append(part)
+    return groups
 
 
 class LandingJob(IncrementalJob):
-    """Lands each batch, admitting new sources and fields as they appear.
+    """Lands each batch in flushes of bounded size, admitting new sources and fields as they appear.
 
     Messages that are no JSON object are quarantined or, if ``strict``, stop the job.
     """
@@ -77,13 +116,20 @@ class LandingJob(IncrementalJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         rows.persist()
         try:
-            layouts = _layouts(rows)
-            if self.strict and None in layouts:
+            messages, objects = rows.agg(F.count("*"), F.count("source")).first()
+            if self.strict and objects < messages:
                 raise LandingError(f"batch {batch.id} has messages that are no JSON object")
-            in_parallel(self.spark, lambda source: _land(rows, batch, source, layouts), layouts)
+            with background_jobs(self.spark) as submit:
+                if objects < messages:
+                    submit(batch.add, QUARANTINE, rows.where("source IS NULL").hint("rebalance"))
+                flushed = self._with_flush(rows.where("source IS NOT NULL"), objects)
+                parts = _census(flushed)
+                for columns, alike in by_columns(parts).items():
+                    submit(_land, flushed, columns, alike, self.store.root)
         finally:
             rows.unpersist()
-        self._log(batch)
+        batch.receipts += parts
+        self._log(parts)
 
     def result(self) -> DataFrame:
         """The ``messages`` that each ``flush`` landed per ``source``, and the ``running_total``."""
@@ -95,47 +141,100 @@ class LandingJob(IncrementalJob):
             "sum(rows) OVER (PARTITION BY label ORDER BY increment) AS running_total",
         )
 
-    def _log(self, batch: Batch) -> None:
+    def summary(self) -> list[Receipt]:
+        """Of the flushes that a compaction has replaced, only each source's total is kept."""
+        merged_up_to = max(merged_store(self.store).increments(), default="")
+        totals: dict[str, Receipt] = {}
+        live = []
+        for part in self.store.known_receipts():
+            if part.label is None or part.increment > merged_up_to:
+                live.append(part)
+            else:
+                earlier = totals[part.label].rows if part.label in totals else 0
+                totals[part.label] = replace(part, rows=earlier + part.rows, counts={})
+        return [*totals.values(), *live]
+
+    def _with_flush(self, objects: DataFrame, count: int) -> DataFrame:
+        """Cut a batch by position in the topic, so that a replay gives the same flushes."""
+        first, limit = next_flush(self.store.known_receipts()), self.pacing.max_messages
+        if count <= limit:
+            return objects.withColumn("flush", F.lit(first).cast(BIGINT))
+        slices = F.struct("partition_id", F.shiftright("msg_offset", 16))
+        numbered = with_row_number(objects, [], ["partition_id", "msg_offset"], "n", slices=slices)
+        return numbered.withColumn("flush", F.expr(f"{first} + (n - 1) div {limit}"))
+
+    def _log(self, parts: list[Receipt]) -> None:
         totals: Counter[str] = Counter()
-        for receipt in self.store.known_receipts() + batch.receipts:
-            totals[receipt.table] += receipt.rows
-        for receipt in batch.receipts:
-            counts = (receipt.label or receipt.table, receipt.rows, totals[receipt.table])
-            logger.info("flush %d: %s got %d rows, %d so far", batch.id, *counts)
-
-
-def _layouts(decoded: DataFrame) -> Layouts:
-    names = F.expr(f"array_union(coalesce(map_keys(fields), array()), array('{SOURCE_FIELD}'))")
-    columns = decoded.select("source", F.explode(names)).groupBy("source", "col").count()
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise LandingError(f"a batch has more than {MAX_COLUMNS} distinct columns")
-    layouts: Layouts = defaultdict(dict)
-    for source, name, messages in found:
-        layouts[source][name] = messages
-    return layouts
-
-
-def _one_task_per_file(decoded: DataFrame, source: str | None, layouts: Layouts) -> DataFrame:
-    """A source's messages. A rare one's are shuffled, lest one task scan the whole batch."""
-    messages = decoded.where(F.col("source").eqNullSafe(source))
-    files = ceil(layouts[source][SOURCE_FIELD] / _ROWS_PER_FILE)
-    batch_size = sum(layout[SOURCE_FIELD] for layout in layouts.values())
-    if batch_size <= files * _MOST_ROWS_SCANNED_PER_TASK:
-        return messages.coalesce(files)
-    return messages.repartition(files, "partition_id", "msg_offset")
-
-
-def _land(decoded: DataFrame, batch: Batch, source: str | None, layouts: Layouts) -> None:
-    messages, layout = _one_task_per_file(decoded, source, layouts), layouts[source]
-    if source is None:
-        batch.add(QUARANTINE, messages)
-        return
-    fields = {name: layout[name] for name in sorted(layout) if name != SOURCE_FIELD}
-    table = (
-        messages.withColumn("flush", F.lit(batch.id).cast(BIGINT))
-        .select(F.struct(*ORIGIN_SCHEMA.names), *map(field_text, fields))
-        .toDF(SOURCE_FIELD, *fields)
+        for part in flushes_among(self.store.known_receipts()):
+            totals[part.label] += part.rows
+        for part in parts:
+            totals[part.label] += part.rows
+            counts = (int(part.increment), part.label, part.rows, totals[part.label])
+            logger.info("flush %d: %s got %d rows, %d so far", *counts)
+
+
+def _census(objects: DataFrame) -> list[Receipt]:
+    """The rows and columns of each folder to write. The tag's own entry counts the rows."""
+    taken = [SOURCE_FIELD, SOURCE_LEVEL, FLUSH_LEVEL, DATE_LEVEL]
+    free_names = F.filter(F.map_keys("fields"), lambda name: ~F.lower(name).isin(taken))
+    names = F.when(F.size("fields") <= WIDEST_FILE, free_names)
+    commonest = Window.partitionBy("flush", "source").orderBy(
+        F.col("name") != SOURCE_FIELD, F.desc("count"), "name"
+    )
+    folders = (
+        objects.withColumn("name", F.array_append(F.coalesce(names, F.array()), SOURCE_FIELD))
+        .select("flush", "source", F.explode("name").alias("name"))
+        .groupBy("flush", "source", "name")
+        .count()
+        .withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= WIDEST_FILE + 1)
+        .groupBy("flush", "source")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "count"))))
+    )
+    return [
+        Receipt(increment_name(flush), folder_of(tag), counts.pop(SOURCE_FIELD), [], tag, counts)
+        for flush, tag, counts in sorted(folders.collect())
+    ]
+
+
+def _land(objects: DataFrame, columns: Sequence[str], parts: list[Receipt], root: str) -> None:
+    folders = [
+        {
+            "source": part.label,
+            "flush": int(part.increment),
+            "subfolder": part.increment,
+            "rows": part.rows,
+            "files": ceil(part.rows / _ROWS_PER_FILE),
+        }
+        for part in parts
+    ]
+    write_folders(objects, pa.Table.from_pylist(folders), "flush", columns, root, FLUSH_LEVEL)
+
+
+def write_folders(
+    messages: DataFrame, folders: pa.Table, by: str, columns: Sequence[str], root: str, level: str
+) -> None:
+    """Write decoded messages to folders that all have the same columns, in one job.
+
+    A repeated attempt replaces exactly the folders that it wrote before.
+
+    Args:
+        folders: per ``source`` and value of the messages' column ``by``: the name of its
+            ``subfolder``, its ``rows`` and the number of ``files`` to spread them over.
+        level: the name of the subfolders' level.
+    """
+    named = folders.append_column("folder", [list(map(folder_of, folders["source"].to_pylist()))])
+    rows, files = (sum(folders[name].to_pylist()) for name in ("rows", "files"))
+    tasks = min(files, ceil(rows / _ROWS_PER_FILE + files / _FILES_PER_TASK))
+    rest = F.map_filter("fields", lambda name, _: ~name.isin(SOURCE_FIELD, *columns))
+    (
+        messages.join(F.broadcast(messages.sparkSession.createDataFrame(named)), ["source", by])
+        .withColumn("more_fields", rest)
+        .repartition(tasks, "source", by, F.pmod(F.xxhash64("msg_offset"), "files"))
+        .select("folder", "subfolder", F.struct(*ORIGIN_SCHEMA.names), *map(field_text, columns))
+        .toDF(SOURCE_LEVEL, level, SOURCE_FIELD, *columns)
+        .write.partitionBy(SOURCE_LEVEL, level)
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(root)
     )
-    receipt = batch.store.write(folder_of(source), batch.increment, table)
-    batch.receipts.append(replace(receipt, label=source, counts=fields))

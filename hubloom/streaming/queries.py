@@ -81,11 +81,11 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source of each consumed message, and the sorted names of its payload fields."""
-    names = F.sort_array(F.array_remove(F.map_keys("fields"), SOURCE_FIELD))
-    return decode(stream_source(spark, data_dir)).select(
-        "partition_id", "msg_offset", "source", F.array_join(names, ";").alias("field_names")
-    )
+    """Each consumed message's source and payload fields; one row of nulls if it has none."""
+    payload = F.map_filter("fields", lambda name, _: name != SOURCE_FIELD)
+    fields = F.explode_outer(payload).alias("field_name", "field_value")
+    decoded = decode(stream_source(spark, data_dir))
+    return decoded.select("partition_id", "msg_offset", "source", fields)
 
 
 def stream_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

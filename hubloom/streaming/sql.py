@@ -44,11 +44,11 @@ QUALIFY place = max(place) OVER (PARTITION BY folder_id, msg_key, line_no, field
 STREAM_SOURCE = "SELECT partition_id, msg_offset, sent_ts, msg_key, msg_value FROM topic_messages"
 
 STREAM_DECODE = f"""
-WITH {JSON_OBJECTS}
-SELECT partition_id, msg_offset, source,
-       array_to_string(list_sort(list_distinct(
-           list_filter(json_keys(body), lambda name: name <> '_source'))), ';') AS field_names
-FROM topic_messages LEFT JOIN objects USING (partition_id, msg_offset)"""
+WITH {_FIELDS}
+SELECT partition_id, msg_offset, objects.source, field_name, field_value
+FROM topic_messages
+LEFT JOIN objects USING (partition_id, msg_offset)
+LEFT JOIN fields USING (partition_id, msg_offset)"""
 
 STREAM_PARQUET_SINK = f"""
 WITH {JSON_OBJECTS} SELECT source, partition_id, msg_offset, sent_ts FROM objects"""
@@ -172,7 +172,8 @@ WITH {JSON_OBJECTS}, shown AS (
         ORDER BY partition_id, msg_offset) = 1
 ), budgets AS (
     FROM {typed_messages(CAMPAIGNS)} WHERE fault IS NULL
-    QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY partition_id, msg_offset) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign_id ORDER BY sent_ts DESC, partition_id DESC, msg_offset DESC) = 1
 ), days AS (
     SELECT campaign_id, show_ts::DATE AS event_date, {COUNTS} FROM shown GROUP BY ALL
 )

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubloom.advertising.feeds import FEEDS
+from hubloom.advertising.feeds import DIMENSIONS, FEEDS
 from hubloom.functions.times import instant
 from hubloom.operators.constraints import require_none
 from hubloom.operators.fields import first_fault, with_typed_fields
 from hubloom.operators.rows import all_present, union_all, where_computed
-from hubloom.runtime import in_parallel
+from hubloom.runtime import in_parallel, materialize
 from hubloom.schema import Feed
 from hubloom.sources.tables import read_table, replace_table
 from hubloom.streaming.zone import LandingZone
@@ -30,15 +30,17 @@ def stage_landed(
     load_ts: datetime,
     feeds: Sequence[Feed] = FEEDS,
     *,
-    first_flush: int = 0,
+    flushes: range | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Replace the staging tables with the landed messages that fit their feeds' types.
 
-    A faulty message is quarantined alone, with its text and its fault.
+    A faulty message is quarantined alone, with its text and its fault. Dimension rows are sent
+    again and again, and of a load's rows for one id the lowest ``load_id`` counts, so the row that
+    was sent last gets the lowest.
 
     Args:
-        first_flush: leave out earlier flushes, such as those that a previous load has staged.
+        flushes: the ones to stage, by default all.
         strict: raise, before any table is touched, if a message is faulty.
 
     Returns:
@@ -46,7 +48,7 @@ def stage_landed(
         ``complete_rows``, the staged ones without any null.
     """
     spark = zone.spark
-    judged = dict(zip(feeds, in_parallel(spark, lambda f: _judged(zone, f, first_flush), feeds)))
+    judged = dict(zip(feeds, in_parallel(spark, lambda f: _judged(zone, f, flushes), feeds)))
     if strict:
         for feed, messages in judged.items():
             require_none(_rejected(messages, feed), f"messages of {feed.stem} do not fit")
@@ -58,35 +60,40 @@ def stage_landed(
     def stage(feed: Feed) -> DataFrame:
         staged = store(_staged(judged[feed], feed, load_ts), feed.table)
         rejected = store(_rejected(judged[feed], feed), rejects_table(feed))
+        landed = zone.read(feed.stem, [], flushes).selectExpr("date(_source.sent_ts) AS sent_date")
         outcomes = [
-            staged.select("sent_ts", all_present(feed.columns).alias("complete")),
-            rejected.select("sent_ts"),
+            materialize(landed.groupBy("sent_date").count(), "landed", spark),
+            staged.select(_sent_date(), all_present(feed.columns).alias("complete")),
+            rejected.select(_sent_date(), "fault"),
         ]
         return union_all(outcomes).withColumn("feed", F.lit(feed.stem))
 
     return (
         union_all(in_parallel(spark, stage, feeds))
-        .groupBy("feed", F.to_date("sent_ts").alias("sent_date"))
+        .groupBy("feed", "sent_date")
         .agg(
-            F.expr("count(*) AS landed_rows"),
+            F.expr("zeroifnull(sum(count)) AS landed_rows"),
             F.expr("count(complete) AS staged_rows"),
-            F.expr("count_if(complete IS NULL) AS rejected_rows"),
+            F.expr("count(fault) AS rejected_rows"),
             F.expr("count_if(complete) AS complete_rows"),
         )
     )
 
 
+def _sent_date() -> Column:
+    return F.to_date("sent_ts").alias("sent_date")
+
+
 def _raw_columns(feed: Feed) -> list[str]:
     return [f"raw_{name}" for name in feed.columns]
 
 
-def _judged(zone: LandingZone, feed: Feed, first_flush: int) -> DataFrame:
+def _judged(zone: LandingZone, feed: Feed, flushes: range | None) -> DataFrame:
     """A feed's landed messages with their raw and typed fields and, if faulty, ``why``."""
-    landed = zone.read(feed.stem, [field.header for field in feed.fields])
+    landed = zone.read(feed.stem, [field.header for field in feed.fields], flushes)
     names = _raw_columns(feed)
     raw = landed.toDF("origin", *names).select("origin.*", *names)
-    chosen = raw.where(F.col("flush") >= first_flush)
-    typed = with_typed_fields(chosen, feed.fields, F.array(*names))
+    typed = with_typed_fields(raw, feed.fields, F.array(*names))
     return typed.withColumn("why", first_fault(feed.fields))
 
 
@@ -96,24 +103,27 @@ def _rejected(judged: DataFrame, feed: Feed) -> DataFrame:
 
 def _staged(judged: DataFrame, feed: Feed, load_ts: datetime) -> DataFrame:
     # There is one id range per topic partition, so the table of ranges does not grow with the data.
-    return (
+    sound = (
         where_computed(judged, F.isnull("why"))
         .join(F.broadcast(_id_ranges(judged)), "partition_id")
-        .select(
-            F.expr("last_id - (last_offset - msg_offset) AS load_id"),
-            instant(load_ts).alias("load_ts"),
-            *feed.columns,
-            *_ORIGIN,
-        )
+        .withColumn("load_id", F.expr("last_id - (last_offset - msg_offset)"))
     )
+    if feed in DIMENSIONS:
+        last_sent = F.expr("max_by(load_id, struct(sent_ts, load_id)) AS load_id")
+        latest = sound.groupBy(*feed.business_key).agg(last_sent).selectExpr("load_id", "0 shift")
+        shifted = F.expr("load_id + coalesce(shift, all_ids)")
+        sound = sound.join(latest, "load_id", "left").withColumn("load_id", shifted)
+    return sound.select("load_id", instant(load_ts).alias("load_ts"), *feed.columns, *_ORIGIN)
 
 
 def _id_ranges(messages: DataFrame) -> DataFrame:
     """Give each partition the ids after those of the one before, keeping the order of offsets."""
     in_order = Window.partitionBy("source").orderBy("partition_id")
+    ids = F.sum(F.expr("last_offset - first_offset + 1"))
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         messages.groupBy("source", "partition_id")
         .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
-        .withColumn("last_id", F.sum(F.expr("last_offset - first_offset + 1")).over(in_order))
-        .select("partition_id", "last_offset", "last_id")
+        .withColumns({"last_id": ids.over(in_order), "all_ids": ids.over(everywhere)})
+        .select("partition_id", "last_offset", "last_id", "all_ids")
     )

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType
 
 from hubloom.advertising.facts import delivery_sums
 from hubloom.functions.times import period_number, span
@@ -12,10 +12,11 @@ from hubloom.operators.rows import union_all
 from hubloom.schema import BIGINT, BOOLEAN, TIMESTAMP
 from hubloom.sources.increments import EVENT_DAY, dated_schema, event_day
 from hubloom.streaming.batches import Batch, BatchTable
-from hubloom.streaming.events import EventJob
+from hubloom.streaming.events import deliveries, first_arrivals
+from hubloom.streaming.jobs import IncrementalJob
 
 
-class VisitJob(EventJob):
+class VisitJob(IncrementalJob):
     """Groups each user's impressions into visits that end after more than ``gap`` of silence.
 
     Impressions in one period of length ``gap`` always share a visit. A batch is reduced to such
@@ -24,42 +25,38 @@ class VisitJob(EventJob):
 
     gap = timedelta(minutes=30)
 
-    _FRAGMENTS = BatchTable(
-        "fragments",
+    _VISITS = BatchTable(
+        "visits",
         dated_schema(
             user_id=BIGINT,
             visit_start=TIMESTAMP,
             visit_end=TIMESTAMP,
             impressions=BIGINT,
             clicks=BIGINT,
-            campaign_ids=T.ArrayType(BIGINT),
+            campaign_ids=ArrayType(BIGINT),
+            absorbed=BOOLEAN,
         ),
-    )
-    _VISITS = BatchTable(
-        "visits",
-        T.StructType([*_FRAGMENTS.columns, T.StructField("absorbed", BOOLEAN)]),
         key=("user_id", "visit_start"),
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return self.new_deliveries(messages)
+        return deliveries(messages)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         time = F.col("show_ts")
-        fragments = rows.groupBy(
-            "user_id", period_number(time, self.gap), event_day(time).alias(EVENT_DAY)
-        ).agg(
+        fresh, days = first_arrivals(rows, "show_ts", batch)
+        fragments = fresh.groupBy("user_id", period_number(time, self.gap), EVENT_DAY).agg(
             F.min(time).alias("visit_start"),
             F.max(time).alias("visit_end"),
             *delivery_sums(),
             F.collect_set("campaign_id").alias("campaign_ids"),
         )
-        fresh, days = batch.add(self._FRAGMENTS, fragments)
         if days:
             # A visit is dated by its end, and one that ended well before the batch cannot grow.
             open_days = batch.days_since(self._VISITS, min(days) - self.gap.days - 1)
             stored = batch.read(self._VISITS, days=open_days, matching=fresh.select("user_id"))
-            batch.add(self._VISITS, self._merged(union_all([stored.where("NOT absorbed"), fresh])))
+            pieces = union_all([stored.where("NOT absorbed"), fragments])
+            batch.add(self._VISITS, self._merged(pieces))
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join pieces that are close, and mark the stored visits that lose their start to another.

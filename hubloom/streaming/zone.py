@@ -1,6 +1,7 @@
-"""Reading the landing zone: batches as they were landed, and days that have since been merged."""
+"""Reading the landing zone: flushes as they were landed, and days that have since been merged."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,113 +10,151 @@ from pyspark.sql import types as T
 from hubloom.operators.rows import union_all
 from hubloom.runtime import materialize, session_with
 from hubloom.schema import TEXT
+from hubloom.sources import files
 from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.tables import empty_table
-from hubloom.streaming.landing import EXACT_NAMES, ORIGIN_SCHEMA, QUARANTINE
+from hubloom.streaming import landing
+from hubloom.streaming.landing import FLUSH_LEVEL, ORIGIN_SCHEMA, SOURCE_LEVEL
 from hubloom.streaming.messages import SOURCE_FIELD
 
 
 class LandingZone:
     """The output of a :class:`LandingJob`.
 
+    A part of the zone is one folder. Its receipt is labelled with its source and has a count for
+    each column.
+
     Attributes:
-        landed: the batches. A receipt's label is its source, and its counts are per field.
-        merged: the compactions, each named for the last batch that it stands for. A receipt's
-            counts are per day folder.
+        landed: the flushes, with a part per source.
+        merged: the compactions, with a part per source and date. Its table is its path.
         exact: a session that tells column names apart by case.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.landed = IncrementStore(spark, root)
-        self.merged = IncrementStore(spark, f"{self.landed.root}/_merged")
-        self.exact = session_with(spark, EXACT_NAMES)
+        self.merged = landing.merged_store(self.landed)
+        self.exact = session_with(spark, landing.EXACT_NAMES)
 
     def columns(self) -> dict[str, list[str]]:
-        """The payload columns of each source: the union over all its batches."""
-        names: dict[str, set[str]] = {}
-        for batch in self._batches():
-            names.setdefault(batch.label, set()).update(batch.counts)
+        """The payload columns of each source: the union over all its files."""
+        names = defaultdict(set)
+        for part in self._live_parts():
+            names[part.label].update(part.counts)
         return {source: sorted(found) for source, found in sorted(names.items())}
 
-    def read(self, source: str, columns: Sequence[str] | None = None) -> DataFrame:
+    def next_flush(self) -> int:
+        """The number that the next flush will get."""
+        return landing.next_flush(self.landed.receipts())
+
+    def read(
+        self, source: str, columns: Sequence[str] | None = None, flushes: range | None = None
+    ) -> DataFrame:
         """A source's rows: ``_source`` and the payload ``columns``, by default all.
 
-        A column that a file lacks is null. The result belongs to the session :attr:`exact`.
+        A field that a message lacks is null. The result belongs to the session :attr:`exact`.
+
+        Args:
+            flushes: the ones to read, by default all. Folders of earlier ones are not opened.
         """
         names = self.columns().get(source, []) if columns is None else columns
-        return scan(self.exact, self._live_folders(source), names)
+        first = 0 if flushes is None else flushes.start
+        parts = (p for p in self._live_parts() if p.label == source and int(p.increment) >= first)
+        rows = with_mapped_fields(self.scan(self.exact, parts, names))
+        if flushes is None:
+            return rows
+        return rows.where(F.col(SOURCE_FIELD)["flush"].between(first, flushes.stop - 1))
 
     def origins(self) -> DataFrame:
         """The source, partition, offset, time and flush of every landed message."""
-        return self._all_sources(lambda landed: by_position(landed).drop("values"))
+        origins = self.scan(self.spark, self._live_parts(), []).select(f"{SOURCE_FIELD}.*")
+        return origins.drop("more_fields")
 
     def field_values(self) -> DataFrame:
         """All landed values that are not null, one row per message and field."""
-        return self._all_sources(_long_form)
+        return self.reshaped(self._live_parts(), _long_form)
 
     def quarantined(self) -> DataFrame:
         """The messages that were no JSON object."""
-        return QUARANTINE.read(self.landed)
+        return landing.QUARANTINE.read(self.landed)
 
-    def unmerged_batches(self) -> list[Receipt]:
-        """Each source's part of the batches after the last compaction."""
+    def unmerged_flushes(self) -> list[Receipt]:
+        """Each source's part of the flushes after the last compaction."""
         merged_up_to = max(self.merged.increments(), default="")
-        return [batch for batch in self._batches() if batch.increment > merged_up_to]
+        flushes = landing.flushes_among(self.landed.receipts())
+        return [part for part in flushes if part.increment > merged_up_to]
 
-    def merged_days(self, source: str) -> dict[str, str]:
-        """The newest merged folder of each of a source's dates."""
-        merges = (receipt for receipt in self.merged.receipts() if receipt.label == source)
-        folders = (folder for merge in merges for folder in self._day_folders(merge))
-        return {folder.rpartition("=")[2]: folder for folder in folders}
+    def merged_days(self) -> dict[tuple[str, int], Receipt]:
+        """The newest merged part of each source and day."""
+        return {(part.label, part.days[0]): part for part in self.merged.receipts()}
 
     def retired_folders(self) -> list[str]:
         """The folders that merged files have replaced and that no reader needs any more."""
-        folders = {self.landed.location(batch.table, batch.increment) for batch in self._batches()}
-        folders.update(*map(self._day_folders, self.merged.receipts()))
-        return sorted(folders.difference(*map(self._live_folders, self.columns())))
-
-    def _batches(self) -> list[Receipt]:
-        return [receipt for receipt in self.landed.receipts() if receipt.label is not None]
-
-    def _day_folders(self, merge: Receipt) -> list[str]:
-        parent = self.merged.location(merge.table, merge.increment)
-        return [f"{parent}/{day}" for day in merge.counts]
-
-    def _live_folders(self, source: str) -> list[str]:
-        batches = (batch for batch in self.unmerged_batches() if batch.label == source)
-        fresh = (self.landed.location(batch.table, batch.increment) for batch in batches)
-        return [*self.merged_days(source).values(), *fresh]
+        merges, live = self.merged.receipts(), self.merged_days()
+        folders = {self._folder(part) for part in merges if live[part.label, part.days[0]] != part}
+        last = f"{FLUSH_LEVEL}={max(self.merged.increments(), default='')}"
+        for source in {part.label for part in merges}:
+            parent = f"{self.landed.root}/{SOURCE_LEVEL}={landing.folder_of(source)}"
+            flushes = files.list_names(self.spark, parent)
+            folders.update(f"{parent}/{flush}" for flush in flushes if flush <= last)
+        return sorted(folders)
+
+    def scan(
+        self, spark: SparkSession, parts: Iterable[Receipt], names: Sequence[str]
+    ) -> DataFrame:
+        """``_source`` and the named payload columns of some parts, as they are stored."""
+        payload = (T.StructField(name, TEXT) for name in names)
+        schema = T.StructType([T.StructField(SOURCE_FIELD, ORIGIN_SCHEMA), *payload])
+        if folders := list(map(self._folder, parts)):
+            return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return empty_table(spark, schema)
 
-    def _all_sources(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Bring all sources to one shape in the caller's session.
+    def reshaped(
+        self, parts: Iterable[Receipt], reshape: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Bring parts to one shape in the caller's session, with one scan per set of columns.
 
-        That session may be unable to read names that differ only in case, so a source with such
-        names is reshaped in the case-sensitive one and handed over as a table.
+        That session may be unable to read names that differ only in case, so parts with such names
+        are reshaped in the case-sensitive one and handed over as a table.
         """
-        parts = [reshape(scan(self.spark, [], []))]
-        for source, names in self.columns().items():
-            if _clash_in_case([SOURCE_FIELD, *names]):
-                parts.append(materialize(reshape(self.read(source)), "landed", self.spark))
+        shapes = [reshape(self.scan(self.spark, [], []))]
+        for names, alike in landing.by_columns(parts).items():
+            if _clash_in_case(names):
+                rows = reshape(self.scan(self.exact, alike, names))
+                shapes.append(materialize(rows, "landed", self.spark))
             else:
-                parts.append(reshape(scan(self.spark, self._live_folders(source), names)))
-        return union_all(parts)
+                shapes.append(reshape(self.scan(self.spark, alike, names)))
+        return union_all(shapes)
 
+    def _live_parts(self) -> list[Receipt]:
+        return [*self.merged_days().values(), *self.unmerged_flushes()]
+
+    def _folder(self, part: Receipt) -> str:
+        if part.days:
+            return f"{self.merged.root}/{part.table}"
+        return f"{self.landed.root}/{SOURCE_LEVEL}={part.table}/{FLUSH_LEVEL}={part.increment}"
 
-def scan(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """``_source`` and the named payload columns of the landed or merged files in some folders."""
-    payload = (T.StructField(name, TEXT) for name in names)
-    schema = T.StructType([T.StructField(SOURCE_FIELD, ORIGIN_SCHEMA), *payload])
-    if not folders:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+def with_mapped_fields(landed: DataFrame) -> DataFrame:
+    """Fill each payload column from the map of further fields, where a file has it only there."""
+    names = landed.columns[1:]
+    slots = [f"_{index}" for index in range(len(names))]
+    mapped = (F.try_element_at("origin.more_fields", F.lit(name)) for name in names)
+    filled = landed.toDF("origin", *slots).select("origin", *map(F.coalesce, slots, mapped))
+    return filled.toDF(*landed.columns)
 
-def by_position(landed: DataFrame) -> DataFrame:
-    """The origin's columns and the payload as the array ``values``, free of awkward names."""
+
+def as_entries(landed: DataFrame) -> DataFrame:
+    """The origin's columns, and all values that are not null as the ``entries`` of a map."""
+    names = F.lit(landed.columns[1:]).cast("array<string>")
     slots = [f"_{index}" for index in range(len(landed.columns) - 1)]
-    values = f"CAST(array({', '.join(slots)}) AS array<string>) AS values"
-    return landed.toDF("origin", *slots).selectExpr("origin.*", values)
+    in_columns = F.arrays_zip(names, F.array(*slots).cast("array<string>"))
+    entries = F.concat(
+        in_columns.cast("array<struct<key: string, value: string>>"),
+        F.map_entries("origin.more_fields"),
+    )
+    filled = F.filter(entries, lambda entry: entry["value"].isNotNull()).alias("entries")
+    return landed.toDF("origin", *slots).select("origin.*", filled).drop("more_fields")
 
 
 def _clash_in_case(names: Sequence[str]) -> bool:
@@ -123,11 +162,5 @@ def _clash_in_case(names: Sequence[str]) -> bool:
 
 
 def _long_form(landed: DataFrame) -> DataFrame:
-    names = F.lit(landed.columns[1:]).cast("array<string>")
-    return (
-        by_position(landed)
-        .selectExpr("*", "posexplode(values) AS (position, field_value)")
-        .where("field_value IS NOT NULL")
-        .withColumn("field_name", names[F.col("position")])
-        .select("partition_id", "msg_offset", "field_name", "source", "field_value")
-    )
+    values = as_entries(landed).selectExpr("*", "inline(entries) AS (field_name, field_value)")
+    return values.select("partition_id", "msg_offset", "field_name", "source", "field_value")

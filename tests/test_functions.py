@@ -144,6 +144,16 @@ def test_object_fields_become_text(spark):
         '{"a": 1, "b": null, "a": "last"}': {"b": None, "a": "last"},
         '{"big": 12345678.9, "text": "1.5E7"}': {"big": "12345678.9", "text": "1.5E7"},
         json.dumps({"я": {"x": [1, True]}}): {"я": '{"x":[1,true]}'},
+        '{"a": 9007199254740993.0, "b":50000000000000000.0}': {
+            "a": "9007199254740993.0",
+            "b": "50000000000000000.0",
+        },
+        r'{"a": 1, "b\"2": "\\", "c": [-0, {"d": "3.0", "e": 1.50}], "a": 1e400}': {
+            "a": "1e400",
+            'b"2': "\\",
+            "c": '[-0,{"d":"3.0","e":1.50}]',
+        },
+        "{1.5: 2.5}": None,
         "{}": {},
         '[{"a": "1"}]': None,
         "null": None,

@@ -1,14 +1,18 @@
 """Streaming jobs across stops, restarts and late arrivals. The broken messages are made up."""
 
 import json
+import time
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hubloom.advertising.feeds import INSTALLS, SHOWS, USERS
+from hubloom.advertising.feeds import CAMPAIGNS, INSTALLS, SHOWS, USERS
+from hubloom.marts.campaign_days import daily_metrics_from_vault
 from hubloom.operators.constraints import ConstraintError
+from hubloom.plans.warehouse import Warehouse
+from hubloom.sources import files
 from hubloom.sources.increments import IncrementStore
 from hubloom.sources.tables import read_table
 from hubloom.sources.topics import (
@@ -31,6 +35,7 @@ from hubloom.streaming.visits import VisitJob
 from hubloom.streaming.zone import LandingZone
 from tests.comparison import assert_rows, assert_same_rows, connect, rows_of
 from tests.frames import frame
+from tests.metering import metered
 
 PACING = Pacing(max_messages=1_000_000, state_partitions=2)
 
@@ -103,8 +108,7 @@ def test_landing_admits_new_fields_and_survives_a_stop(spark, sender, root, stop
     assert_rows(LandingJob(spark, root).result(), [("s", 0, 1, 1), ("s", 1, 1, 2)])
 
 
-def test_a_rare_source_of_a_large_batch_lands_whole_in_one_file(spark, sender, root, monkeypatch):
-    monkeypatch.setattr("hubloom.streaming.landing._MOST_ROWS_SCANNED_PER_TASK", 1)
+def test_a_rare_source_of_a_large_batch_lands_whole_in_one_file(spark, sender, root):
     for number in range(3):
         sender.send({"_source": "rare", "n": number}, {"n": number}, "{")
     LandingJob(spark, root).drain(sender.topic, PACING)
@@ -113,6 +117,56 @@ def test_a_rare_source_of_a_large_batch_lands_whole_in_one_file(spark, sender, r
     assert len(rare.inputFiles()) == 1
 
 
+def test_a_message_with_a_flood_of_fields_lands_whole_beside_a_sound_one(spark, sender, root):
+    flood = {f"field {n}": f"{n}E" for n in range(100_001)}
+    sender.send({"_source": "s", "a": "1", "flush_no": "2"}, {"_source": "s", "a": 1.50, **flood})
+    LandingJob(spark, root).drain(sender.topic, PACING)
+    zone = LandingZone(spark, root)
+    expected = [(0, "a", "1"), (0, "flush_no", "2"), (1, "a", "1.5")]
+    expected += [(1, *field) for field in flood.items()]
+    for _ in ("landed", "merged"):
+        assert zone.columns() == {"s": ["a"]}
+        assert_rows(zone.field_values().drop("partition_id", "source"), expected)
+        assert_rows(zone.read("s", ["a", "field 7"]).drop("_source"), [("1", None), ("1.5", "7E")])
+        compact(zone)
+
+
+def test_many_sources_of_one_layout_take_as_many_jobs_as_one(spark, tmp_path):
+    jobs = {}
+    for sources in (1, 200):
+        sender, root = Sender(spark, tmp_path / f"topic{sources}"), tmp_path / f"zone{sources}"
+        topic = sender.send(*({"_source": f"s{n % sources}", "n": n} for n in range(200)))
+        job = LandingJob(spark, str(root))
+        with metered(spark) as work:
+            job.process(job.prepare(topic.read(spark)), batch_id=0)
+        jobs[sources] = work.jobs
+        assert len(list(root.glob("landed_source=*"))) == sources
+        assert LandingZone(spark, str(root)).field_values().count() == 200
+    assert jobs[200] == jobs[1]
+
+
+@pytest.mark.parametrize(("segment", "limit"), [(1_000, 500), (5_000, 1_000), (400, 1_000)])
+def test_no_flush_exceeds_the_limit_whatever_the_size_of_a_segment(spark, tmp_path, segment, limit):
+    rows = [(n % 2, n, at(0), None, json.dumps({"_source": "ab"[n % 3 > 0]})) for n in range(2_300)]
+    path, job = str(tmp_path / "topic"), LandingJob(spark, str(tmp_path / "zone"))
+    FolderTopic(path, segment).append(frame(spark, MESSAGE_SCHEMA, rows).coalesce(1))
+    job.drain(topic_at(path), Pacing(max_messages=limit))
+    flushes = rows_of(LandingZone(spark, job.root).origins().groupBy("flush").count())
+    assert_rows(job.result().groupBy("flush").sum("messages"), flushes)
+    sizes = [size for _, size in flushes]
+    assert sum(sizes) == 2_300 and limit / 2 < max(sizes) <= limit
+
+
+def test_a_full_batch_is_due_at_once_and_a_smaller_one_after_the_wait(spark, sender):
+    sender.send({"n": 1})
+    patient = Pacing(max_messages=2, max_wait_seconds=3600)
+    assert list(sender.topic.due_batches(spark, patient, seconds=1)) == []
+    started = time.monotonic()
+    assert next(sender.topic.due_batches(spark, Pacing(max_messages=2, max_wait_seconds=1))) == 1
+    assert time.monotonic() - started >= 1
+    assert next(sender.send({"n": 2}).due_batches(spark, patient, seconds=60)) == 2
+
+
 def test_strict_landing_stops_at_a_broken_message(spark, sender, root):
     with pytest.raises(StreamingQueryException, match="no JSON object"):
         LandingJob(spark, root, strict=True).drain(sender.send({"a": "1"}, "{"), PACING)
@@ -180,7 +234,7 @@ def test_published_files_reach_staging_through_the_topic(spark, tmp_path, root):
 
     assert_rows(report.drop("sent_date"), [(USERS.stem, 4, 2, 2, 0)])
     staged = read_table(spark, staging, USERS.table).select("load_id", "user_id", "tariff")
-    assert_rows(staged, [(1, 7, "a,b"), (3, 7, "a,b")])
+    assert_rows(staged, [(3, 7, "a,b"), (5, 7, "a,b")])
 
 
 def test_staging_can_skip_earlier_flushes_and_refuse_faulty_ones(spark, sender, root, tmp_path):
@@ -192,10 +246,30 @@ def test_staging_can_skip_earlier_flushes_and_refuse_faulty_ones(spark, sender,
         stage_landed(zone, str(staging), at(0), [USERS], strict=True)
     assert not staging.exists()
 
-    stage_landed(zone, str(staging), at(0), [USERS], first_flush=1, strict=True)
+    stage_landed(zone, str(staging), at(0), [USERS], flushes=range(1, 2), strict=True)
     assert_rows(read_table(spark, str(staging), USERS.table).select("user_id"), [(8,)])
 
 
+def test_the_warehouse_prices_at_the_last_sent_budget_and_takes_a_flush_once(spark, sender, root):
+    def budget(amount: str) -> dict:
+        flight = {"start_date": "1.9.2025", "end_date": "9.10.2025"}
+        return {"_source": CAMPAIGNS.stem, "campaign_id": "1", "daily_budget": amount, **flight}
+
+    def prices_after_a_load(minute: int):
+        LandingJob(spark, root).drain(sender.topic, PACING)
+        warehouse.load_landed(LandingZone(spark, root), at(minute))
+        metrics = daily_metrics_from_vault(warehouse.vault)
+        return metrics.selectExpr("impressions", "int(daily_budget)", "int(cpm)", "int(cpc)")
+
+    warehouse = Warehouse(spark, f"{root}-warehouse")
+    for minute, amount in [(2, "100"), (3, "200"), (1, "50")]:
+        sender.send(budget(amount), show(0, clicked=1), minute=minute)
+    assert_rows(prices_after_a_load(10), [(1, 200, 200_000, 200)])
+    sender.send(budget("300"), show(1), minute=11)
+    assert_rows(prices_after_a_load(20), [(2, 300, 150_000, 300)])
+    assert read_table(spark, warehouse.staging, SHOWS.table).count() == 1
+
+
 def test_links_and_hubs_are_stored_once_across_a_stop(spark, sender, root, stop_at_commit):
     stop_at_commit(ShowLinkJob(spark, root), sender.send(show(0), show(0)))
     job = ShowLinkJob(spark, root)
@@ -205,12 +279,11 @@ def test_links_and_hubs_are_stored_once_across_a_stop(spark, sender, root, stop_
     assert len(job.vault.runs()) == 2
 
 
-@pytest.mark.parametrize("memory", [None, timedelta(days=1)])
-def test_a_later_copy_brings_its_click_once(spark, sender, root, stop_at_commit, memory):
+def test_a_later_copy_brings_its_click_once(spark, sender, root, stop_at_commit):
     budgets = spark.sql("SELECT 1L AS campaign_id, 6.00BD AS daily_budget")
 
     def job() -> CampaignMetricsJob:
-        return CampaignMetricsJob(spark, root, campaigns=budgets, remember_for=memory)
+        return CampaignMetricsJob(spark, root, campaigns=budgets)
 
     stop_at_commit(job(), sender.send(show(0), show(-60)))
     job().drain(sender.send(show(0), show(-60, clicked=1), show(-60, clicked=1)), PACING)
@@ -254,6 +327,38 @@ def test_merging_small_parts_changes_no_result(spark, sender, root):
     assert len({Path(file).parent for file in visits.inputFiles()}) == 2
 
 
+def test_a_long_stream_keeps_no_state_and_starts_from_a_summary(spark, sender, root, monkeypatch):
+    def job() -> VisitJob:
+        visits = VisitJob(spark, root)
+        visits.parts_per_merge = 2
+        return visits
+
+    for minute in range(8):
+        sender.send(show(minute))
+    job().drain(sender.topic, Pacing(max_messages=1))
+    assert not Path(root, "_progress", "state").exists()
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *file: opened.append(file) or read_text(*file))
+    assert sorted(part.table for part in job().store.receipts()) == ["events", "visits"]
+    assert len(opened) == 1
+
+    job().drain(sender.send(show(0), show(-20)), PACING)
+    assert_rows(job().result(), [(7, at(-20), at(7), 9, 0, 1)])
+
+
+def test_a_summary_of_the_landing_zone_forgets_only_what_is_merged(spark, sender, root):
+    job, zone = LandingJob(spark, root), LandingZone(spark, root)
+    job.parts_per_merge = 4
+    for number in range(5):
+        job.drain(sender.send({"n": number}), PACING)
+        if number == 2:
+            compact(zone)
+    assert [part.rows for part in zone.landed.receipts()] == [3, 1, 1]
+    assert_rows(zone.read("unknown").select("n"), zip("01234"))
+    assert_rows(job.result(), [("unknown", flush, 1, flush + 1) for flush in range(5)])
+    assert len(zone.retired_folders()) == 3
+
+
 def test_an_install_gets_a_click_that_arrives_after_it(spark, sender, root):
     job, next_day = ClickInstallJob(spark, root), at(24 * 60)
     install = {"_source": INSTALLS.stem, "user_id": "7", "install_timestamp": str(next_day)}
