@@ -32,13 +32,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
-def join_fields(fields: Column, separator: str) -> Column:
-    """Spell an array of texts as a record. Nulls become empty fields, or none at the end."""
-
-    def quoted(field: Column) -> Column:
-        return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-
-    return F.rtrim(F.array_join(F.transform(fields, quoted), separator, ""), F.lit(separator))
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record stops inside a quoted field."""
+    return F.element_at(split_fields(line, separator), -1).rlike(f'^"{_INSIDE_QUOTES}\\z')
 
 
 def header_names(line: Column, separator: str) -> Column:

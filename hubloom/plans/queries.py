@@ -3,6 +3,8 @@
 Each function takes a session and that folder, and returns what the job stored or reported.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def stage_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line for which staging refuses a file, as quarantined."""
     delivery = Delivery.from_lines(archived_lines(spark, data_dir))
-    faults = staging.faulty_lines(staging.checked_lines(delivery, feed) for feed in FEEDS)
+    faults = staging.faulty_lines(union_all(staging.checked_in_place(delivery, f) for f in FEEDS))
     stored = replace_table(faults, scratch_folder(spark, "quarantine"), staging.REJECTS_TABLE)
     return stored.selectExpr(_FOLDER_ID, "* EXCEPT (folder)")
 
@@ -135,6 +137,15 @@ def load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_loads.catch_up(vault, data_dir).load_log().drop("unchanged")
 
 
+def scheduled_vault_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of a vault that runs an hour after each load, and once more a day later."""
+    vault = Vault(spark, scratch_folder(spark, "vault"), advertising_model())
+    loads = vault_loads.loads_in(spark, data_dir, vault.model)
+    clocks = [load_ts + timedelta(hours=1) for load_ts in loads]
+    clocks += [last + timedelta(days=1) for last in clocks[-1:]]
+    return vault_loads.run_schedule(vault, data_dir, clocks)
+
+
 def backfill_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new vault with all past runs in one pass, and report them like :func:`load_vault`."""
     vault = Vault(spark, scratch_folder(spark, "vault"), advertising_model())

@@ -1,6 +1,7 @@
 """What the layer jobs return, stated in plain SQL over the input tables."""
 
 from hubloom.advertising.feeds import ACTIONS, BANNERS, CAMPAIGNS, FEEDS, INSTALLS, SHOWS, USERS
+from hubloom.advertising.model import HISTORIES, ORPHAN_CHECKS
 from hubloom.advertising.sql import VAULT, VAULT_TABLES, diff_hash, key_hash
 from hubloom.advertising.sql_parts import (
     CSV_RECORDS,
@@ -169,3 +170,47 @@ DECLARED_MODEL_LOAD = " UNION ".join(
         ),
     ]
 )
+
+
+def _as_taken(feed: Feed) -> str:
+    return f"""{feed.table} AS (
+        SELECT t.* REPLACE (run_dts AS load_ts) FROM clocks, main.{feed.table} t
+        WHERE t.load_ts = (SELECT max(load_ts) FROM main.{feed.table} WHERE load_ts <= run_dts))"""
+
+
+def _check_per_run(kind: str, name: str, rows: str, count: str) -> str:
+    return f"""
+        SELECT run_dts, '{kind}' AS check_kind, '{name}' AS check_name, {count} AS observed,
+               max(load_dts) FILTER ('{kind}' = 'row_count') AS newest_load_dts
+        FROM clocks LEFT JOIN {rows} ON load_dts <= run_dts GROUP BY run_dts"""
+
+
+def _orphans_per_run(child: str, parent: str) -> str:
+    rows = f"""(SELECT c.load_dts, coalesce(p.load_dts, 'infinity') AS adopted
+                FROM {child} c LEFT JOIN {parent} p USING ({parent}_hk))"""
+    count = "count(*) FILTER (adopted > run_dts)"
+    return _check_per_run("orphans", f"{child}->{parent}", rows, count)
+
+
+_CHECKS_PER_RUN = [
+    *(_check_per_run("row_count", table, table, "count(load_dts)") for table in VAULT_TABLES),
+    *(_orphans_per_run(*pair) for pair in ORPHAN_CHECKS),
+    *(
+        _check_per_run("current", table.name, table.name, f"count(DISTINCT {table.hash_column})")
+        for table in HISTORIES
+    ),
+]
+
+SCHEDULED_VAULT_RUNS = f"""
+WITH staged AS ({union_of([f"SELECT load_ts FROM main.{feed.table}" for feed in FEEDS])}),
+clocks AS (
+    SELECT load_ts + INTERVAL 1 HOUR AS run_dts FROM staged
+    UNION SELECT max(load_ts) + INTERVAL 25 HOUR FROM staged HAVING count(*) > 0
+), {", ".join(map(_as_taken, FEEDS))}, {VAULT}, judged AS (
+    SELECT *, if(observed = 0, check_kind = 'row_count', check_kind = 'orphans') AS is_issue
+    FROM ({union_of(_CHECKS_PER_RUN)})
+)
+SELECT * EXCLUDE (newest_load_dts),
+       if(bool_or(is_issue) OVER (PARTITION BY run_dts), 'with warnings', 'passed') AS verdict,
+       newest_load_dts
+FROM judged"""

@@ -1,7 +1,7 @@
 """Staging: CSV files become typed tables, each file accepted or refused as a whole."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from hubloom.operators.fields import fault_of, first_fault, with_typed_fields
 from hubloom.operators.rows import union_all, unseen, where_computed
 from hubloom.runtime import in_parallel, materialize
 from hubloom.schema import Feed
-from hubloom.sources.deliveries import BLOCK_KEY, FILE_KEY, Delivery
+from hubloom.sources.deliveries import BLOCK_KEY, FILE_KEY, IS_RECORD, Delivery, Headers, Inbox
 from hubloom.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -40,8 +40,9 @@ def load_staging(
 ) -> DataFrame:
     """Replace the staging tables with the sound files under ``inbox``.
 
-    Every file is checked before any row is staged. A faulty file contributes nothing and affects
-    no other; its faulty lines go to the table ``staging_rejects``.
+    Every line is parsed once, into one scratch table that is partitioned by feed, before any row
+    is staged. A faulty file contributes nothing and affects no other; its faulty lines go to the
+    table ``staging_rejects``.
 
     Args:
         strict: raise, leaving the staging tables as they were, if a file is missing or faulty.
@@ -51,89 +52,105 @@ def load_staging(
         The stored report: per ``folder`` and ``feed``, the ``status`` (``loaded``, ``rejected`` or
         ``missing``), the file's ``records`` and its ``staged_rows``.
     """
-    if multiline:
-        delivery = Delivery.from_multiline_csv(spark, inbox, SEPARATOR)
-    else:
-        delivery = Delivery.from_folder(spark, inbox)
+    files = Inbox(spark, inbox, SEPARATOR if multiline else None)
+    headers = Headers(spark, files)
 
-    def check(feed: Feed) -> DataFrame:
-        return materialize(checked_lines(delivery, feed), "checked")
+    def parse(feed: Feed) -> DataFrame:
+        lines = headers.join(files.lines(feed.file_name), header_layouts(headers.files, feed))
+        return checked_lines(lines, feed, "position")
 
-    checked = dict(zip(feeds, in_parallel(spark, check, feeds)))
-    rejects = replace_table(faulty_lines(checked.values()), staging, REJECTS_TABLE)
+    parsed = union_all(in_parallel(spark, parse, feeds))
+    checked = materialize(parsed, "checked", spark, partition_by=["file_name"])
+    delivery = Delivery(checked, positions_are_line_numbers=False)
+    rejects = replace_table(faulty_lines(delivery.lines(delivery.blocks)), staging, REJECTS_TABLE)
     if strict:
-        unsound = _file_report(delivery, feeds, rejects).where("status != 'loaded'")
+        unsound = _file_report(headers, delivery, feeds, rejects).where("status != 'loaded'")
         require_none(unsound.drop("staged_rows"), "feed files are missing or faulty")
-    accepted = materialize(accepted_blocks(delivery, rejects), "accepted")
+    accepted = materialize(accepted_blocks(delivery, rejects), "index")
 
     def stage(feed: Feed) -> DataFrame:
-        records = delivery.join_blocks(checked[feed], accepted)
+        records = delivery.records(accepted).where(F.col("file_name") == feed.file_name)
         return replace_table(with_audit_columns(records, feed, load_ts), staging, feed.table)
 
     tables = in_parallel(spark, stage, feeds)
-    report = replace_table(_file_report(delivery, feeds, rejects, tables), staging, REPORT_TABLE)
+    report = _file_report(headers, delivery, feeds, rejects, tables)
+    report = replace_table(report, staging, REPORT_TABLE)
+    _log_files(report)
+    return report
+
+
+def _log_files(report: DataFrame) -> None:
+    totals = dict(report.groupBy("status").count().collect())
+    logger.info("files: %s", ", ".join(f"{n} {status}" for status, n in sorted(totals.items())))
     for file in report.where("status != 'loaded'").take(_FILES_IN_LOG):
         logger.warning("folder %r: %s is %s", file.folder, file.feed, file.status)
-    return report
 
 
-def header_layouts(delivery: Delivery, feed: Feed) -> DataFrame:
-    """The blocks of a feed's files, with ``layout``: the column that each header name stands for.
+def header_layouts(headers: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of a feed's files, with ``layout``: the column that each header name stands for.
+
+    An unknown name gives null there. ``bad_header`` marks unknown and repeated columns, and
+    ``places`` tells where each of the feed's columns stands.
 
-    An unknown name gives null there. ``bad_header`` marks unknown and repeated columns.
+    Args:
+        headers: rows with a ``file_name`` and its ``header_text``.
     """
     spellings = {name: f.name for f in feed.fields for name in (f.header, f.plain_header)}
     column_of = map_literal(spellings, "map<string,string>")
     names = header_names(F.col("header_text"), SEPARATOR)
     known_columns = F.size(F.array_distinct(F.array_compact("layout")))
+    places = (F.expr(f"int(array_position(layout, '{name}')) - 1") for name in feed.columns)
     return (
-        delivery.blocks.where(F.col("file_name") == feed.file_name)
+        headers.where(F.col("file_name") == feed.file_name)
         .withColumn("layout", F.transform(names, lambda name: F.try_element_at(column_of, name)))
-        .withColumn("bad_header", known_columns < F.size("layout"))
+        .withColumn("header_fields", F.size("layout"))
+        .withColumns({"bad_header": known_columns < F.size("layout"), "places": F.array(*places)})
     )
 
 
-def with_fields(delivery: Delivery, feed: Feed, layouts: DataFrame) -> DataFrame:
-    """The records of some rows of :func:`header_layouts`, with the feed's typed columns."""
-    places = {
-        f"_place_{name}": F.expr(f"int(array_position(layout, '{name}')) - 1")
-        for name in feed.columns
-    }
-    blocks = layouts.withColumns({**places, "header_fields": F.size("layout")})
-    cells = split_fields(F.col("line_text"), SEPARATOR)
-    records = delivery.records(blocks).withColumn("cells", cells)
-    in_feed_order = F.array(*(F.expr(f"get(cells, {place})") for place in places))
-    return with_typed_fields(records, feed.fields, F.transform(in_feed_order, unquote))
+def with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed columns to lines that are joined to their :func:`header_layouts`."""
+    split = lines.withColumn("cells", split_fields(F.col("line_text"), SEPARATOR))
+    in_feed_order = F.array(*(F.expr(f"get(cells, places[{n}])") for n in range(len(feed.fields))))
+    return with_typed_fields(split, feed.fields, F.transform(in_feed_order, unquote))
 
 
-def checked_lines(delivery: Delivery, feed: Feed) -> DataFrame:
-    """A feed's records, typed, and its bad headers. A faulty line tells ``why`` and keeps its text.
+def checked_lines(lines: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """Judge each line both as a header and as a record, since it need not be numbered yet.
 
-    A bad header is its file's only row, as the records cannot be read without it.
+    ``is_sound_header`` is the first verdict, and ``why`` tells a record's fault. Without a sound
+    header no record can be read, so none is blamed. Only a line that is empty or may be quoted in a
+    reject keeps its text.
+
+    Args:
+        lines: as for :func:`with_fields`.
+        kept: further columns to return.
     """
-    layouts = header_layouts(delivery, feed)
+    text, bad_header = F.col("line_text"), F.col("bad_header")
     surplus = F.when(F.expr("size(cells) > header_fields"), fault_of("surplus_fields"))
-    records = (
-        with_fields(delivery, feed, layouts.where("NOT bad_header"))
-        .withColumn("why", surplus.otherwise(first_fault(feed.fields)))
-        .withColumn("line_text", F.when(F.isnotnull("why"), F.col("line_text")))
-        .select(*BLOCK_KEY, "line_no", "line_text", "why", *feed.columns)
-    )
-    headers = (
-        layouts.where("bad_header AND is_first")
-        .selectExpr(*BLOCK_KEY, "header_line_no AS line_no", "header_text AS line_text")
-        .withColumn("why", fault_of("bad_header"))
+    return (
+        with_fields(lines, feed)
+        .withColumn("is_sound_header", ~bad_header & (text == F.col("header_text")))
+        .withColumn("why", F.when(~bad_header, surplus.otherwise(first_fault(feed.fields))))
+        .withColumn("line_text", F.when(F.isnotnull("why") | bad_header | (text == ""), text))
+        .select(*BLOCK_KEY, *kept, "line_text", "is_sound_header", "why", *feed.columns)
     )
-    return union_all([records, headers])
 
 
-def faulty_lines(checked: Iterable[DataFrame]) -> DataFrame:
-    """The :func:`checked_lines` for which files are refused, with ``fault`` and ``column_name``."""
-    lines = union_all(rows.select(*FILE_KEY, "line_no", "why", "line_text") for rows in checked)
-    faulty = where_computed(lines, F.isnotnull("why"))
+def faulty_lines(checked: DataFrame) -> DataFrame:
+    """The numbered :func:`checked_lines` for which files are refused, and their faults."""
+    is_bad_header = F.expr("line_no = header_line_no AND NOT is_sound_header")
+    why = F.when(is_bad_header, fault_of("bad_header")).when(F.expr(IS_RECORD), F.col("why"))
+    faulty = where_computed(checked.withColumn("why", why), F.isnotnull("why"))
     return faulty.select(*FILE_KEY, "line_no", "why.*", "line_text")
 
 
+def checked_in_place(delivery: Delivery, feed: Feed) -> DataFrame:
+    """The numbered :func:`checked_lines` of a feed, for a delivery whose lines are a table."""
+    lines = delivery.lines(header_layouts(delivery.blocks, feed))
+    return checked_lines(lines, feed, "line_no", "header_line_no")
+
+
 def accepted_blocks(delivery: Delivery, rejects: DataFrame) -> DataFrame:
     """The blocks of the files without ``rejects``, with the ``id_shift`` from line number to id.
 
@@ -144,7 +161,7 @@ def accepted_blocks(delivery: Delivery, rejects: DataFrame) -> DataFrame:
     by_folder = Window.partitionBy("file_name").orderBy(folder_number, "folder")
     last_id = F.sum(F.expr("if(is_first, last_line_no - header_line_no, 0)")).over(by_folder)
     accepted = unseen(delivery.blocks, rejects.select(*FILE_KEY).distinct(), FILE_KEY)
-    return accepted.select(*BLOCK_KEY, (last_id - F.col("last_line_no")).alias("id_shift"))
+    return accepted.withColumn("id_shift", last_id - F.col("last_line_no"))
 
 
 def with_audit_columns(records: DataFrame, feed: Feed, load_ts: datetime) -> DataFrame:
@@ -159,11 +176,15 @@ def with_audit_columns(records: DataFrame, feed: Feed, load_ts: datetime) -> Dat
 
 
 def _file_report(
-    delivery: Delivery, feeds: Sequence[Feed], rejects: DataFrame, staged: Sequence[DataFrame] = ()
+    headers: Headers,
+    delivery: Delivery,
+    feeds: Sequence[Feed],
+    rejects: DataFrame,
+    staged: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """What became of each feed's file in each folder, gathered by one aggregation."""
     stems = F.explode(F.lit([feed.stem for feed in feeds])).alias("feed")
-    expected = delivery.files.select("folder", stems)
+    expected = headers.files.select("folder", stems)
     evidence = [
         expected.withColumn("file_name", F.expr("feed || '.csv'")),
         delivery.files.select(*FILE_KEY, "records"),

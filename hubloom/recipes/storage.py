@@ -18,8 +18,8 @@ from hubloom.sources.archives import (
     unpack_lines,
     with_archived_line_numbers,
 )
-from hubloom.sources.deliveries import Delivery
-from hubloom.sources.loads import by_load, load_times
+from hubloom.sources.deliveries import IS_RECORD, Delivery
+from hubloom.sources.loads import by_load
 from hubloom.sources.tables import append_rows, create_table, read_table, replace_table
 from hubloom.streaming.publishing import tagged_records
 from hubloom.vault.checks import count_rows
@@ -29,7 +29,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression files as text columns, matched by each file's header and not yet typed."""
     lines = archived_lines(spark, data_dir)
     delivery = Delivery.from_folder(spark, unpack_lines(lines))
-    records = staging.with_fields(delivery, SHOWS, staging.header_layouts(delivery, SHOWS))
+    layouts = staging.header_layouts(delivery.blocks, SHOWS)
+    records = staging.with_fields(delivery.records(layouts), SHOWS)
     texts = (F.col(text_column(field)).alias(field.name) for field in SHOWS.fields)
     return with_archived_line_numbers(records, lines).select("folder", "line_no", *texts)
 
@@ -48,16 +49,16 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = Delivery.from_lines(archived_lines(spark, data_dir))
     names = header_names(F.col("header_text"), staging.SEPARATOR)
     pairs = F.inline(F.arrays_zip(names, "layout")).alias("header_name", "column_name")
-    layouts = union_all(staging.header_layouts(delivery, feed) for feed in FEEDS)
-    return layouts.where("is_first").select("folder", "file_name", pairs)
+    layouts = union_all(staging.header_layouts(delivery.files, feed) for feed in FEEDS)
+    return layouts.select("folder", "file_name", pairs)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load time, serial number and origin that staging gives each sound impression record."""
     delivery = Delivery.from_lines(archived_lines(spark, data_dir))
-    checked = staging.checked_lines(delivery, SHOWS)
-    accepted = staging.accepted_blocks(delivery, staging.faulty_lines([checked]))
-    records = delivery.join_blocks(checked, accepted)
+    checked = staging.checked_in_place(delivery, SHOWS)
+    accepted = staging.accepted_blocks(delivery, staging.faulty_lines(checked))
+    records = delivery.join_blocks(checked.where(IS_RECORD), accepted)
     staged = staging.with_audit_columns(records, SHOWS, DELIVERY_TIME)
     return staged.select("load_id", "load_ts", "folder", "line_no")
 
@@ -71,7 +72,7 @@ def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that each user snapshot replaces in turn, and so ends as the newest one."""
     snapshots, layer = Facts(spark, data_dir).staged(USERS), scratch_folder(spark, "layer")
     create_table(spark, layer, USERS.table, USERS.schema)
-    for snapshot in by_load(snapshots, load_times([snapshots])).values():
+    for snapshot in by_load(snapshots).values():
         replace_table(snapshot, layer, USERS.table)
     return read_table(spark, layer, USERS.table, USERS.schema)
 
@@ -80,7 +81,7 @@ def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that each load of actions extends, with the number that each append reported."""
     actions, layer = Facts(spark, data_dir).staged(ACTIONS), scratch_folder(spark, "layer")
     create_table(spark, layer, ACTIONS.table, ACTIONS.schema)
-    loads = by_load(actions, load_times([actions]))
+    loads = by_load(actions)
     added = [append_rows(rows, layer, ACTIONS.table) for rows in loads.values()]
     reported = F.map_from_arrays(instants(loads), F.lit(added).cast("array<bigint>"))
     stored = read_table(spark, layer, ACTIONS.table, ACTIONS.schema)

@@ -13,10 +13,13 @@ Files are read in splits like any Spark input. Line numbers and headers come fro
 with one row per split, so no file passes through a single task and no line is shuffled.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubloom.functions.csv_text import join_fields
+from hubloom.functions.csv_text import ends_in_quotes
+from hubloom.operators.skew import salted_join
 from hubloom.runtime import materialize, session_with
 from hubloom.sources import files
 
@@ -27,8 +30,8 @@ _LINES_PER_BLOCK = 1_000_000
 _BROADCAST_BYTES = 64 * 2**20
 _INDEX_ROW_BYTES = 512
 
-# Far more fields than a feed has, so that surplus ones show in a record that spans lines.
-_MOST_FIELDS = 64
+# Whether a numbered line is a record. The text of one may be null once it has been parsed.
+IS_RECORD = "line_no > header_line_no AND NOT line_text <=> ''"
 
 # By default each tiny file counts as 4 MB, which inflates the splits of the large ones beside them.
 _EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
@@ -45,45 +48,15 @@ class Delivery:
     """
 
     def __init__(self, lines: DataFrame, positions_are_line_numbers: bool):
-        size = Observation()
-        index = _block_index(lines, positions_are_line_numbers).observe(
-            size, F.expr(f"sum(octet_length(header_text) + {_INDEX_ROW_BYTES}) AS bytes")
-        )
-        self.blocks = materialize(index, "blocks")
+        self.blocks, self._index_is_small = _stored(_block_index(lines, positions_are_line_numbers))
         self.files = self.blocks.where("is_first")
         self._lines = lines
-        self._index_is_small = (size.get["bytes"] or 0) <= _BROADCAST_BYTES
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Delivery":
-        """Read every file under ``root``, one record per line."""
-        reader = session_with(spark, _EVEN_SPLITS)
-        if any(name.startswith("folder=") for name in files.list_names(spark, root)):
-            return cls._from_text(spark, _read_pieces(reader, root))
-        text = reader.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        return cls._from_text(spark, _with_file_names(text, root))
-
-    @classmethod
-    def from_multiline_csv(cls, spark: SparkSession, root: str, separator: str) -> "Delivery":
-        """Read CSV files whose quoted fields may hold line breaks; a "line" is then a record.
-
-        Where such a record ends is known only from the start of its file, so files are not split.
-        """
-        return cls._from_text(spark, _with_file_names(_read_records(spark, root, separator), root))
-
-    @classmethod
-    def _from_text(cls, spark: SparkSession, text: DataFrame) -> "Delivery":
-        """Copy the lines to scratch space.
-
-        That fixes their order, and what is checked is what gets loaded even if a sender replaces a
-        file meanwhile.
-        """
-        lines = text.selectExpr(
-            *BLOCK_KEY,
-            "monotonically_increasing_id() AS position",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-        return cls(materialize(lines, "lines", spark), positions_are_line_numbers=False)
+        """Copy the lines of every file under ``root`` to scratch space, which fixes their order."""
+        lines = materialize(Inbox(spark, root).lines(), "lines", spark)
+        return cls(lines, positions_are_line_numbers=False)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
@@ -101,17 +74,80 @@ class Delivery:
         """Join lines to some rows of :attr:`blocks`. A large file has many, so it is no hot key."""
         return rows.join(F.broadcast(blocks) if self._index_is_small else blocks, BLOCK_KEY)
 
-    def records(self, blocks: DataFrame) -> DataFrame:
-        """The records in some rows of :attr:`blocks`, as ``line_no`` and ``line_text``.
+    def lines(self, blocks: DataFrame) -> DataFrame:
+        """The lines in some rows of :attr:`blocks`, with their ``line_no``.
 
-        Each record also gets its block's columns, so whatever depends on the header alone can be
+        Each line also gets its block's columns, so whatever depends on the header alone can be
         worked out once per block.
         """
-        return (
-            self.join_blocks(self._lines.where("line_text != ''"), blocks)
-            .withColumn("line_no", F.expr("position + shift"))
-            .where("line_no > header_line_no")
-        )
+        joined = self.join_blocks(self._lines, blocks)
+        return joined.withColumn("line_no", F.expr("position + shift"))
+
+    def records(self, blocks: DataFrame) -> DataFrame:
+        """The :meth:`lines` that are neither empty nor a header."""
+        return self.lines(blocks).where(IS_RECORD)
+
+
+class Inbox:
+    """The files of a delivery where they lie. Nothing is copied.
+
+    Args:
+        multiline_separator: if given, quoted fields of CSV with this separator may hold line
+            breaks, and a "line" is a record. Where a record ends is known only from the start of
+            its file, so each file then passes through one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, multiline_separator: str | None = None):
+        reader = session_with(spark, _EVEN_SPLITS)
+        names = files.list_names(spark, root, hidden=True)
+        self._separator = multiline_separator
+        if any(name.startswith("folder=") for name in names):
+            self._text = _read_pieces(reader, root)
+        else:
+            # Spark skips a folder whose name starts like this, unless it is asked for that folder.
+            skipped = (name for name in names if name.startswith("_") and name != "_temporary")
+            paths = [root, *(f"{root}/{re.escape(name)}" for name in skipped)]
+            text = reader.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+            self._text = _with_file_names(text, root)
+
+    def lines(self, file_name: str | None = None) -> DataFrame:
+        """The ``line_text`` of all files or of those of one name, in the order of ``position``.
+
+        Positions are consecutive within a block. They differ from one reading to the next.
+        """
+        text = self._text.where(F.col("file_name") == file_name) if file_name else self._text
+        lines = text.withColumn("position", F.monotonically_increasing_id())
+        if self._separator:
+            lines = _joined_to_records(lines, self._separator)
+        without_return = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+        return lines.selectExpr(*BLOCK_KEY, "position", f"{without_return} AS line_text")
+
+
+class Headers:
+    """The first line of each file in an inbox.
+
+    Attributes:
+        files: ``folder``, ``file_name`` and ``header_text``.
+    """
+
+    def __init__(self, spark: SparkSession, inbox: Inbox):
+        first = F.expr("min_by(line_text, struct(piece, position)) AS header_text")
+        headers = inbox.lines().where("block = 0").groupBy(*FILE_KEY).agg(first)
+        self.files, self._are_small = _stored(headers, spark)
+
+    def join(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """Join lines to some rows of :attr:`files`."""
+        if self._are_small:
+            return lines.join(F.broadcast(headers), FILE_KEY)
+        return salted_join(lines, headers, FILE_KEY, spread_by="block")
+
+
+def _stored(index: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, bool]:
+    """Store rows that have a ``header_text``, and tell whether they are fit to broadcast."""
+    size = Observation()
+    row_bytes = f"zeroifnull(octet_length(header_text)) + {_INDEX_ROW_BYTES}"
+    stored = materialize(index.observe(size, F.expr(f"sum({row_bytes}) AS bytes")), "index", reader)
+    return stored, (size.get["bytes"] or 0) <= _BROADCAST_BYTES
 
 
 def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFrame:
@@ -127,7 +163,7 @@ def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFram
         "header_text": F.first("first_text"),
         "header_line_no": F.min(F.expr("first + shift")),
         "last_line_no": F.max(F.expr("last + shift")),
-        "records": F.sum(F.expr("filled_lines - int(is_first AND first_text != '')")),
+        "records": F.sum(F.expr("filled_lines - int(is_first AND NOT first_text <=> '')")),
     }
     return (
         lines.groupBy(*BLOCK_KEY)
@@ -136,7 +172,7 @@ def _block_index(lines: DataFrame, positions_are_line_numbers: bool) -> DataFram
             F.expr("max(position) AS last"),
             F.expr("min_by(line_text, position) AS first_text"),
             F.expr("count(*) AS lines"),
-            F.expr("count_if(line_text != '') AS filled_lines"),
+            F.expr("count_if(NOT line_text <=> '') AS filled_lines"),
         )
         .withColumns(placement)
         .withColumns({name: figure.over(whole_file) for name, figure in file_figures.items()})
@@ -157,13 +193,29 @@ def _read_pieces(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _read_records(spark: SparkSession, root: str, separator: str) -> DataFrame:
-    """Let Spark's CSV reader find the records, and spell each as one text with quoted fields."""
-    names = [f"field_{number}" for number in range(_MOST_FIELDS)]
-    records = spark.read.schema(", ".join(f"{name} string" for name in names)).csv(
-        root, sep=separator, escape='"', multiLine=True, recursiveFileLookup=True
+def _joined_to_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Join each line that stops inside quotes to the next.
+
+    Whether a line stops inside quotes may depend on whether it started there. So each line either
+    settles that state, flips it or passes it on, and the state after a line is the last settled one
+    with the flips since.
+    """
+    in_order = Window.partitionBy(*FILE_KEY).orderBy("piece", "block", "position")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    settled = F.when(if_outside == if_inside, if_inside.cast("int") - F.col("flips"))
+    is_open = (F.zeroifnull(F.last(settled, ignorenulls=True).over(in_order)) + F.col("flips")) % 2
+    parts = F.sort_array(F.collect_list(F.struct("piece", "block", "position", "value")))
+    return (
+        lines.withColumn("if_outside", ends_in_quotes(F.col("value"), separator))
+        .withColumn("if_inside", ends_in_quotes(F.concat(F.lit('"'), "value"), separator))
+        .withColumn("flips", F.count_if(if_outside & ~if_inside).over(in_order))
+        .withColumn("ends_record", is_open == 0)
+        .withColumn("record_no", F.count_if("ends_record").over(before))
+        .groupBy(*FILE_KEY, "record_no")
+        .agg(F.array_join(parts["value"], "\n").alias("value"))
+        .selectExpr(*FILE_KEY, "0L AS block", "'' AS piece", "record_no AS position", "value")
     )
-    return records.select(join_fields(F.array(*names), separator).alias("value"), "_metadata")
 
 
 def _with_file_names(text: DataFrame, root: str) -> DataFrame:

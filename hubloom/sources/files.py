@@ -23,8 +23,8 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in a folder, without those that Spark hides. A missing folder has none."""
+def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> list[str]:
+    """Sorted names in a folder, if it exists; by default without those that Spark hides."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -32,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     # Joining the listing in the JVM takes one call, however many entries there are.
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
     names = (path.rpartition("/")[2] for path in listing.split("\0"))
-    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+    return sorted(name for name in names if name and (hidden or name[0] not in "_."))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,8 @@
 """CSV files on disk through staging and on to the warehouse. The faulty files are made up."""
 
+import csv
+import itertools
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,7 +12,7 @@ from hubloom.advertising.feeds import BANNERS, CAMPAIGNS, USERS
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans.staging import REJECTS_TABLE, load_staging
 from hubloom.runtime import session_with
-from hubloom.sources.deliveries import Delivery
+from hubloom.sources.deliveries import Delivery, Inbox
 from hubloom.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.frames import deliver
@@ -89,3 +92,59 @@ def test_quoted_fields_may_span_lines_on_request(spark, tmp_path):
     assert_rows(report.drop("feed"), [("a", "loaded", 2, 2), ("b", "rejected", 1, 0)])
     banners = read_table(spark, staging, BANNERS.table).select(BANNERS.columns[:3])
     assert_rows(banners, [(1, None, 'two\nlines; "quoted"'), (2, "video", None)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_both_modes_reject_the_same_surplus_and_read_every_folder(spark, tmp_path, multiline):
+    header = "User_id;segment\n"
+    records = {"_c": '1;5" disk\n2;"a"";"', "empty": "1;x;", "far": "1;x" + ";" * 70 + "y"}
+    files = {f"{folder}/CD_user.csv": header + text for folder, text in records.items()}
+    inbox, staging = deliver(tmp_path / "in", files | {"_SUCCESS": ""}), str(tmp_path / "staging")
+    report = load_staging(spark, inbox, staging, LOAD_TS, feeds=[USERS], multiline=multiline)
+
+    expected = [("_c", "loaded", 2, 2), ("empty", "rejected", 1, 0), ("far", "rejected", 1, 0)]
+    assert_rows(report.drop("feed"), expected)
+    rejects = read_table(spark, staging, REJECTS_TABLE).select("line_no", "fault")
+    assert_rows(rejects, [(2, "surplus_fields")] * 2)
+
+
+def test_records_end_where_a_standard_reader_ends_them(spark, tmp_path):
+    rng = random.Random(0)
+    texts = {f"{n}.csv": "".join(rng.choices('a;""\n', k=60)) + '"\n' for n in range(30)}
+    records = Inbox(spark, deliver(tmp_path, texts), multiline_separator=";").lines()
+    expected = []
+    for name, text in texts.items():
+        lines = text.split("\n")[:-1]
+        reader = csv.reader(lines, delimiter=";")
+        spans = enumerate(itertools.pairwise([0, *(reader.line_num for _ in reader)]))
+        expected += [(name, n, "\n".join(lines[first:end])) for n, (first, end) in spans]
+    assert_rows(records.select("file_name", "position", "line_text"), expected)
+
+
+# The most characters that senders may put into each text field, by file and header.
+LIMITS = {
+    ("Fct_banners_show", "placement"): 20,
+    ("Fct_banners_show", "device_type"): 20,
+    ("Fct_banners_show", "os"): 10,
+    ("Fct_banners_show", "geo"): 100,
+    ("Fct_actions", "actions"): 50,
+    ("Installs", "user_id;install_timestamp;source"): 20,
+    ("CD_user", "segment"): 20,
+    ("CD_user", "tariff"): 20,
+    ("CD_banner", "creative_type"): 20,
+    ("CD_banner", "message"): 50,
+    ("CD_banner", "size"): 20,
+    ("CD_banner", "target_audience_segment"): 20,
+}
+
+
+def test_each_text_is_staged_at_its_limit_and_refused_one_character_beyond(spark, tmp_path):
+    files, expected = {}, []
+    for number, ((stem, header), limit) in enumerate(LIMITS.items()):
+        required = "7;2025-02-01;" if stem == "Installs" else ""
+        for length, status in [(limit, "loaded"), (limit + 1, "rejected")]:
+            files[f"{number}-{length}/{stem}.csv"] = f"{header}\n{required}{'🙂' * length}"
+            expected.append((f"{number}-{length}", stem, status))
+    inbox = deliver(tmp_path / "inbox", files)
+    report = load_staging(spark, inbox, str(tmp_path / "staging"), LOAD_TS)
+    assert_rows(report.where("status != 'missing'").select("folder", "feed", "status"), expected)
