@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.advertising.facts import delivery_counts
+from hubloom.operators.skew import HotKeys
 from hubloom.operators.timeline import with_trailing_count
 
 
@@ -20,7 +21,9 @@ class Thresholds:
     places: int = 10
 
 
-def suspicious_accounts(impressions: DataFrame, least: Thresholds = Thresholds()) -> DataFrame:
+def suspicious_accounts(
+    impressions: DataFrame, hot_users: HotKeys, least: Thresholds = Thresholds()
+) -> DataFrame:
     """Users who click too often, see too many banners in a minute, or turn up in too many towns."""
     minute = timedelta(minutes=1)
     shown = F.col("impressions")
@@ -31,7 +34,7 @@ def suspicious_accounts(impressions: DataFrame, least: Thresholds = Thresholds()
         "roaming": F.col("places") >= least.places,
     }
     return (
-        with_trailing_count(impressions, ["user_id"], "show_ts", minute, "in_last_minute")
+        with_trailing_count(impressions, hot_users, "show_ts", minute, "in_last_minute")
         .groupBy("user_id")
         .agg(
             *delivery_counts(),

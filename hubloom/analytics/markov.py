@@ -7,7 +7,7 @@ from hubloom.advertising.facts import Facts
 from hubloom.advertising.feeds import INSTALLS
 from hubloom.analytics.attribution import first_installs
 from hubloom.functions.campaigns import ratio
-from hubloom.operators.graphs import DENSE_STATES, expected_visits
+from hubloom.operators.chains import wins_through
 from hubloom.operators.skew import HotKeys
 from hubloom.operators.timeline import with_neighbour
 from hubloom.runtime import materialize
@@ -24,21 +24,18 @@ def path_steps(facts: Facts) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per campaign: its ``paths``, ``removal_effect`` and ``credited_installs``.
 
-    Removing a campaign loses exactly the installs whose walk passes through it. Their probability
-    is that of ever reaching the campaign times that of installing from there, and one matrix of
-    expected visits gives both for all campaigns, so the chain is solved once.
+    Removing a campaign loses exactly the installs whose walk passes through it.
     """
     steps = materialize(steps, "steps")
     moves = materialize(_moves(steps), "moves")
     states = materialize(_states(moves), "states")
-    chances = moves.join(states.selectExpr("state AS source", "visits"), "source")
-    visits = expected_visits(
-        states, chances.selectExpr("source", "target", "moves / visits AS value"), dense_states
+    through = wins_through(
+        states.withColumnRenamed("installs", "wins"), moves.where("source IS NOT NULL")
     )
-    effects = materialize(_installs_through(visits, states), "effects")
+    effects = materialize(through.withColumnRenamed("wins", "lost_installs"), "effects")
 
     installs = states.agg(F.sum("installs")).scalar()
     all_effects = effects.agg(F.sum("lost_installs")).scalar()
@@ -67,37 +64,11 @@ def _moves(steps: DataFrame) -> DataFrame:
 
 
 def _states(moves: DataFrame) -> DataFrame:
-    """Per campaign: its visits, the paths that start there, and those that install right after.
+    """Per campaign: its visits, and the paths that install right after it.
 
     A winning path ends where it enters once more than it leaves, so ends need no second pass.
     """
-    entering = moves.selectExpr(
-        "target AS state",
-        "moves AS visits",
-        "if(source IS NULL, moves, 0) AS starts",
-        "winning_moves AS installs",
-    )
-    leaving = moves.where("source IS NOT NULL").selectExpr("source", "0", "0", "-winning_moves")
-    sums = (F.sum(name).alias(name) for name in ("visits", "starts", "installs"))
+    entering = moves.selectExpr("target AS state", "moves AS visits", "winning_moves AS installs")
+    leaving = moves.where("source IS NOT NULL").selectExpr("source", "0", "-winning_moves")
+    sums = (F.sum(name).alias(name) for name in ("visits", "installs"))
     return entering.union(leaving).groupBy("state").agg(*sums)
-
-
-def _installs_through(visits: DataFrame, states: DataFrame) -> DataFrame:
-    """The expected number of paths that reach each campaign and then install.
-
-    A chain fitted by counting reproduces the observed visits and installs. So the paths that reach
-    a campaign are its visits divided by the visits that one arrival leads to.
-    """
-    last_step = states.selectExpr("state AS target", "installs / visits AS install_chance")
-    return (
-        visits.join(last_step, "target")
-        .groupBy(F.col("source").alias("state"))
-        .agg(
-            F.expr("sum(value * install_chance) AS eventual_chance"),
-            F.expr("sum(value) FILTER (WHERE source = target) AS visits_per_arrival"),
-        )
-        .join(states, "state")
-        .selectExpr(
-            "state", "greatest(visits / visits_per_arrival * eventual_chance, 0D) AS lost_installs"
-        )
-    )

@@ -36,7 +36,8 @@ def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that look automated or shared."""
-    return fraud.suspicious_accounts(Facts(spark, data_dir).impressions)
+    facts = Facts(spark, data_dir)
+    return fraud.suspicious_accounts(facts.impressions, facts.hot_users(SHOWS))
 
 
 def install_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,10 @@ def lookalike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.lookalikes(facts.clicks, facts.cleansed(INSTALLS))
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily, seven-day and lifetime reach, estimated from stored daily sketches alone."""
     sketches = audiences.reach_sketches(Facts(spark, data_dir).shows)
-    stored = replace_table(sketches, scratch_folder(spark, "marts"), "reach_sketches")
+    stored = replace_table(sketches, store or scratch_folder(spark, "marts"), "reach_sketches")
     return audiences.rolling_reach(stored)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from hubloom.operators.rows import union_all, unseen
 from hubloom.operators.skew import lookup_join
 from hubloom.operators.timeline import with_row_number
-from hubloom.runtime import materialize
+from hubloom.runtime import materialize, shuffle_partitions
 
 # The number of impressions that a prior rate is worth.
 PRIOR_IMPRESSIONS = 100
 
 _EVERYONE = ""
-_PLACES_PER_CHUNK = 10_000
+_PLACES_PER_CHUNK = 1_000
 
 
 def running_banners(shows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -80,19 +80,7 @@ def recommend(offers: DataFrame, users: DataFrame, shows: DataFrame, top: int =
     lists = materialize(_ranked_lists(offers), "lists")
     seen = materialize(shows.select("user_id", "banner_id").distinct(), "seen")
     listed = lists.count()
-    depth = F.least(F.count("banner_id") + top, F.lit(max(listed, 1)))
-    places = (
-        union_all([users.select("user_id", "segment"), seen])
-        .groupBy("user_id")
-        .agg(F.max("segment").alias("segment"), depth.alias("depth"))
-        .withColumn("audience", F.explode(F.array_union(F.array("segment"), F.lit([_EVERYONE]))))
-        .withColumn("start", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_CHUNK}))"))
-        .selectExpr(
-            "user_id",
-            "audience",
-            f"explode(sequence(start, least(start + {_PLACES_PER_CHUNK - 1}, depth))) AS place",
-        )
-    )
+    places = places_to_try(users, seen, top, listed)
     candidates = lookup_join(
         places, lists, ["place", "audience"], lookup_rows=listed, spread_by="user_id"
     )
@@ -112,6 +100,24 @@ def recommend(offers: DataFrame, users: DataFrame, shows: DataFrame, top: int =
     )
 
 
+def places_to_try(users: DataFrame, seen: DataFrame, top: int, listed: int) -> DataFrame:
+    """Each user's first places on their lists. Those of a very active user go to many tasks."""
+    depth = F.least(F.count("banner_id") + top, F.lit(max(listed, 1)))
+    return (
+        union_all([users.select("user_id", "segment"), seen])
+        .groupBy("user_id")
+        .agg(F.max("segment").alias("segment"), depth.alias("depth"))
+        .withColumn("start", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_CHUNK}))"))
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
+        .withColumn("audience", F.explode(F.array_union(F.array("segment"), F.lit([_EVERYONE]))))
+        .selectExpr(
+            "user_id",
+            "audience",
+            f"explode(sequence(start, least(start + {_PLACES_PER_CHUNK - 1}, depth))) AS place",
+        )
+    )
+
+
 def _ranked_lists(offers: DataFrame) -> DataFrame:
     """The list for everyone and one per target segment, each banner with its ``place`` there."""
     ids = ["banner_id", "campaign_id"]

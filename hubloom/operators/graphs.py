@@ -1,18 +1,11 @@
 """Iterative graph algorithms. Each pass is written to shared storage, which keeps plans short."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.operators.skew import HotKeys
 from hubloom.runtime import in_parallel, materialize
 
-# The most states of a chain that are solved as one dense matrix, which then takes 8 MB.
-DENSE_STATES = 1_000
-
-_NEGLIGIBLE = 1e-15
-
 # The hops of one plan share their shuffles of the edges, but long plans are slow to optimize.
 _HOPS_PER_PLAN = 5
 
@@ -90,49 +83,3 @@ def walk_from_seeds(edges: DataFrame, steps: int, restart: float) -> DataFrame:
         if hop % _HOPS_PER_PLAN == 0:
             nodes = materialize(nodes, "walk")
     return nodes
-
-
-def expected_visits(
-    states: DataFrame, steps: DataFrame, dense_states: int = DENSE_STATES
-) -> DataFrame:
-    """The expected visits to ``target`` of an absorbing Markov chain that starts in ``source``.
-
-    That is the inverse of ``I - Q``, as ``(source, target, value)``. A chain of few states is
-    inverted directly. A larger one sums the powers of ``Q`` by repeated squaring, as joins.
-
-    Args:
-        states: the transient states, as the integer column ``state``.
-        steps: ``Q``, the probabilities of steps between them, as ``(source, target, value)``.
-    """
-    if states.count() <= dense_states:
-        return _invert(states, steps)
-    total = states.selectExpr("state AS source", "state AS target", "1D AS value")
-    power = materialize(steps, "power")
-    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        total = materialize(_summed(total.unionByName(_products(total, power))), "visits")
-        power = materialize(_summed(_products(power, power)), "power")
-    return total
-
-
-def _invert(states: DataFrame, steps: DataFrame) -> DataFrame:
-    ids = np.sort(states.toArrow()["state"].to_numpy())
-    cells = steps.toArrow()
-    rows, columns = (np.searchsorted(ids, cells[end].to_numpy()) for end in ("source", "target"))
-    matrix = np.eye(len(ids))
-    matrix[rows, columns] -= cells["value"].to_numpy()
-    inverse = {
-        "source": np.repeat(ids, len(ids)),
-        "target": np.tile(ids, len(ids)),
-        "value": np.linalg.inv(matrix).ravel(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(inverse))
-
-
-def _products(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.selectExpr("source AS via", "target", "value AS onward")
-    joined = first.withColumnRenamed("target", "via").join(onward, "via")
-    return joined.selectExpr("source", "target", "value * onward AS value")
-
-
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("source", "target").agg(F.sum("value").alias("value"))

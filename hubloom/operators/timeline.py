@@ -1,9 +1,9 @@
 """Running aggregates along a key's timeline, without sending the key to one task.
 
 A window partitioned by user fails on an account that holds a third of all events. Here every
-timeline is cut into short slices. Slices are summarised, the summaries are accumulated per key, and
-each slice then runs its own window from the total that precedes it. A task sees one slice of a
-key's rows, or one row per slice.
+timeline is cut into slices of so many rows, however close in time. Slices are summarised, the
+summaries are accumulated per key, and each slice then runs its own window from the total that
+precedes it. A task sees one slice of a key's rows, or one row per slice.
 
 As-of joins, range counts, row numbers and neighbour lookups are all cases of this, and none of
 them pairs a key's rows with each other.
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from hubloom.functions.times import TICK, period_number, span
 from hubloom.operators.rows import union_all
 from hubloom.operators.skew import HotKeys
+from hubloom.runtime import materialize
 
-SLICE_LENGTH = timedelta(minutes=5)
+SLICE_ROWS = 10_000
 
 # An aggregate that can be applied to its own results (sum, min, max), and the value to aggregate.
 Measure = tuple[Callable[[str], Column], Column]
@@ -41,20 +42,23 @@ def running(
     Args:
         order: the columns that order a key's rows.
         measures: the columns to add, by name. They are null where no value precedes.
-        slices: a slice number that never falls along ``order``. By default the first order column
-            is a time, cut every :data:`SLICE_LENGTH`.
+        slices: a slice number that never falls along ``order``. By default the rows are sorted
+            into scratch space and cut every :data:`SLICE_ROWS`.
         hot_keys: the only keys to slice, if they are known. The others take a single shuffle.
         backwards: accumulate from the last row down instead.
         inclusive: whether a row counts towards its own measures.
     """
-    if slices is None:
-        slices = period_number(F.col(order[0]), SLICE_LENGTH)
-    if hot_keys is not None:
-        slices = F.when(hot_keys.is_hot(), slices)
     direction = F.desc if backwards else F.asc
     values = {name: value for name, (_, value) in measures.items()}
     totals = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
-    sliced = rows.withColumns({"_slice": slices, "_is_row": F.lit(True), **values})
+    marked = rows.withColumns({"_is_row": F.lit(True), **values})
+    is_hot = F.lit(True) if hot_keys is None else hot_keys.is_hot()
+    if hot_keys is not None and not hot_keys.shards:
+        slices = F.lit(0)
+    if slices is None:
+        sliced = _sliced_by_count(marked.where(is_hot), [*keys, *order])
+    else:
+        sliced = marked.where(is_hot).withColumn("_slice", slices)
 
     earlier_slices = (
         Window.partitionBy(*keys)
@@ -62,8 +66,7 @@ def running(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.where(F.lit(True) if hot_keys is None else hot_keys.is_hot())
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(earlier_slices) for name, total in totals.items()})
         .withColumn("_is_row", F.lit(False))
@@ -74,13 +77,20 @@ def running(
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     return (
-        union_all([sliced, carried.dropna(how="all", subset=list(measures))])
+        union_all([marked.where(~is_hot), sliced, carried.dropna("all", subset=list(measures))])
         .withColumns({name: total.over(within_slice) for name, total in totals.items()})
         .where("_is_row")
         .drop("_slice", "_is_row")
     )
 
 
+def _sliced_by_count(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The sort splits even rows of the same instant, and the write fixes where it has cut."""
+    in_order = rows.orderBy(*order, F.xxhash64(*rows.columns))
+    number = F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}")
+    return materialize(in_order.withColumn("_slice", number), "slices")
+
+
 def aggregate_events(
     probes: DataFrame,
     events: DataFrame,
@@ -196,24 +206,29 @@ def with_row_number(
 
 
 def with_trailing_count(
-    rows: DataFrame, keys: Sequence[str], time: str, length: timedelta, name: str
+    rows: DataFrame, hot_keys: HotKeys, time: str, length: timedelta, name: str
 ) -> DataFrame:
     """Count, for each row, its key's rows in the ``length`` up to it, both ends included.
 
-    Rows near the end of a slice are lent to the next one, so each slice can be counted alone. The
-    count is the difference of two running counts, since a sliding frame would be recounted for
-    every row of a burst.
+    A key that is not hot takes one window. Its count is the difference of two running counts, since
+    a sliding frame would be recounted for every row of a burst.
     """
-    reach, slice_ticks = length // TICK, max(SLICE_LENGTH, length) // TICK
-    own_slice = F.expr(f"_tick div {slice_ticks}")
-    last_slice = F.expr(f"(_tick + {reach}) div {slice_ticks}")
-    in_order = Window.partitionBy("_slice", *keys).orderBy("_tick")
-    up_to_row = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    too_early = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    return (
-        rows.withColumn("_tick", period_number(F.col(time), TICK))
-        .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumn(name, up_to_row - too_early)
-        .where(F.col("_slice") == own_slice)
-        .drop("_tick", "_slice")
+    in_order = Window.partitionBy(*hot_keys.keys).orderBy("_tick")
+    up_to_row, too_early = (
+        F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, last))
+        for last in (0, -(length // TICK) - 1)
+    )
+    cold = rows.where(~hot_keys.is_hot()).withColumn("_tick", period_number(F.col(time), TICK))
+    hot = rows.where(hot_keys.is_hot())
+    counted = sum_in_range(
+        hot,
+        hot.groupBy(*hot_keys.keys, time).count(),
+        hot_keys.keys,
+        probe_time=time,
+        event_time=time,
+        before=length,
+        after=timedelta(0),
+        sums={name: F.col("count")},
+        hot_keys=hot_keys,
     )
+    return cold.withColumn(name, up_to_row - too_early).drop("_tick").unionByName(counted)

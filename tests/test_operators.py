@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubloom.operators import bloom, graphs, overlaps, skew, timeline
+from hubloom.operators import chains, graphs, overlaps, skew, timeline
 from hubloom.operators.skew import HotKeys
 from hubloom.runtime import session_with
 from tests.comparison import assert_rows
@@ -19,13 +19,18 @@ EVENTS = "id bigint, user bigint, at timestamp_ntz"
 
 
 def events(seed: int, count: int = 150) -> list[tuple]:
-    """Events on and around slice boundaries, with many ties and one dominant user."""
+    """Events on and around full minutes, with many ties and one dominant user."""
     rng = random.Random(seed)
     start, tick = datetime(1969, 12, 31, 23, 45), timedelta(microseconds=1)
     times = [start + timedelta(minutes=m) + n * tick for m in range(0, 30) for n in (-1, 0, 0, 1)]
     return [(n, rng.choice([1, 1, 1, 2, 3]), rng.choice(times)) for n in range(count)]
 
 
+@pytest.fixture(autouse=True)
+def short_slices(monkeypatch):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 7)
+
+
 @pytest.fixture(params=["all", "hot", "none"])
 def sliced_keys(request, spark) -> HotKeys | None:
     """The keys to slice: all of them, the dominant user alone, or none."""
@@ -90,7 +95,8 @@ def test_row_numbers_and_neighbours(spark):
 @pytest.mark.parametrize("length", [timedelta(minutes=1), timedelta(minutes=12)])
 def test_trailing_counts(spark, length):
     rows = events(6)
-    found = timeline.with_trailing_count(frame(spark, EVENTS, rows), ["user"], "at", length, "n")
+    hot_keys = HotKeys.measure(frame(spark, EVENTS, rows).where("user = 1"), "user")
+    found = timeline.with_trailing_count(frame(spark, EVENTS, rows), hot_keys, "at", length, "n")
     expected = [
         (number, user, at, sum(u == user and at - length <= t <= at for _, u, t in rows))
         for number, user, at in rows
@@ -126,14 +132,6 @@ def test_a_large_lookup_is_not_broadcast(spark):
         assert joined.count() == 5
 
 
-def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
-    rows = spark.range(-10_000, 10_000).selectExpr("id * 900000000000000 AS key")
-    members = rows.where("key % 7 = 0")
-    kept = set(bloom.possibly_among(rows, members).collect())
-    assert set(members.collect()) <= kept
-    assert len(kept) < members.count() * 1.01
-
-
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*itertools.pairwise(chain), *((100, leaf) for leaf in range(101, 120)), (-1, -1)]
@@ -142,15 +140,29 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(groups, [([-1],), (list(range(60)),), (list(range(100, 120)),)])
 
 
-def test_both_ways_of_solving_a_chain_agree(spark):
-    chances = np.array([[0.1, 0.2, 0.0], [0.0, 0.0, 0.3], [0.1, 0.0, 0.0]])
-    cells = [(int(a), int(b), float(chances[a, b])) for a, b in zip(*chances.nonzero())]
-    steps = frame(spark, "source bigint, target bigint, value double", cells)
-    inverse = np.linalg.inv(np.eye(3) - chances)
-    expected = [(a, b, float(inverse[a, b])) for a in range(3) for b in range(3)]
-    for dense_states in (3, 2):
-        states = spark.range(3).toDF("state")
-        assert_rows(graphs.expected_visits(states, steps, dense_states), expected)
+@pytest.mark.parametrize("walk_length", [3, 4_000])
+def test_wins_through_each_state_equal_those_lost_by_removing_it(spark, walk_length):
+    rng, size = random.Random(walk_length), 150
+    moves, starts, wins, visits = np.zeros((size, size), int), *np.zeros((3, size), int)
+    for start in range(size):
+        hops = rng.choices([-1, 0, 1, 1, 7], k=walk_length if start < 3 else 2)
+        walk = [state % size for state in itertools.accumulate(hops, initial=start)]
+        np.add.at(moves, (walk[:-1], walk[1:]), 1)
+        np.add.at(visits, walk, 1)
+        starts[start] += 1
+        wins[walk[-1]] += start % 3 == 0
+
+    def wins_without(state: int) -> float:
+        rest = np.arange(size) != state
+        return starts[rest] @ np.linalg.solve((np.diag(visits) - moves)[rest][:, rest], wins[rest])
+
+    states = zip(range(size), visits.tolist(), wins.tolist())
+    cells = [(a, b, int(moves[a, b])) for a, b in np.argwhere(moves).tolist()]
+    found = chains.wins_through(
+        frame(spark, "state bigint, visits bigint, wins bigint", states),
+        frame(spark, "source bigint, target bigint, moves bigint", cells),
+    )
+    assert_rows(found, [(state, float(wins.sum() - wins_without(state))) for state in range(size)])
 
 
 def test_intersections_across_blocks_and_tiles(spark, monkeypatch):

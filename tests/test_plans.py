@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hubloom.advertising.facts import Facts
 from hubloom.analytics import queries as analytics
 from hubloom.analytics import sql as analytics_sql
+from hubloom.learning import recommendations
 from hubloom.marts import queries as marts
 from hubloom.marts import sql as marts_sql
 from hubloom.operators import skew, timeline
@@ -80,10 +81,12 @@ def test_two_uses_of_the_impressions_share_one_shuffle(large, awkward_dir, plan_
     assert plan_of(query(large, awkward_dir)).count("FileScan") == 1
 
 
-def test_a_hot_timeline_is_spread_over_many_tasks(large):
+@pytest.mark.parametrize("pause", ["1 MINUTE", "0 SECOND"])
+def test_a_hot_timeline_is_spread_over_many_tasks_even_in_a_burst(large, monkeypatch, pause):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 20)
     session = session_with(large, {"spark.sql.shuffle.partitions": "30"})
     rows = session.range(9_000).selectExpr(
-        "if(id % 3 = 0, 0, id) AS user", "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE AS at"
+        "id", "if(id % 3 = 0, 0, id) AS user", f"TIMESTAMP_NTZ '2025' + id * INTERVAL {pause} AS at"
     )
     hot_keys = skew.HotKeys.measure(rows, "user")
     numbered = timeline.with_row_number(rows, ["user"], ["at"], "number", hot_keys=hot_keys)
@@ -92,6 +95,15 @@ def test_a_hot_timeline_is_spread_over_many_tasks(large):
     assert max(Counter(row.task for row in placed).values()) < 600
 
 
+def test_the_candidates_of_a_user_who_saw_everything_are_made_by_many_tasks(large):
+    session = session_with(large, {"spark.sql.shuffle.partitions": "30"})
+    seen = session.range(60_000).selectExpr("1L AS user_id", "id AS banner_id")
+    users = session.sql("SELECT 1L AS user_id, 'mass' AS segment")
+    places = recommendations.places_to_try(users, seen, top=5, listed=100_000)
+    made = [row["count"] for row in places.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 2 * 60_005 and max(made) < sum(made) / 8
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
