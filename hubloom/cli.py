@@ -19,10 +19,12 @@ from hubloom.learning import queries as learning
 from hubloom.marts import queries as marts
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans import cleansing, staging, transfers, vault_loads
+from hubloom.plans.vault_loads import NothingToLoadError
 from hubloom.plans.warehouse import Warehouse
 from hubloom.quality import queries as quality
 from hubloom.runtime import build_session
 from hubloom.sources.databases import Database
+from hubloom.sources.tables import replace_table
 from hubloom.sources.topics import Pacing, topic_at
 from hubloom.streaming.campaign_hours import CampaignMetricsJob
 from hubloom.streaming.click_installs import ClickInstallJob
@@ -37,6 +39,7 @@ from hubloom.streaming.vault_feeds import ShowLinkJob, UserHistoryJob
 from hubloom.streaming.visits import VisitJob
 from hubloom.streaming.zone import LandingZone
 from hubloom.vault import ModelError, RunOrderError, Vault
+from hubloom.vault.inspection import inspect_tables
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +64,7 @@ LIVE_TABLES = {
     "visits": VisitJob,
 }
 
+_REFUSALS = (AnalysisException, ConstraintError, ModelError, NothingToLoadError, RunOrderError)
 _ROWS_SHOWN = 50
 _COMMANDS: dict[str, tuple[Command, Sequence[Argument]]] = {}
 
@@ -93,18 +97,19 @@ _AT = _argument(
     "--at", "load time, ISO 8601, by default in UTC", type=datetime.fromisoformat, required=True
 )
 _STRICT = _flag("--strict", "fail on faulty input instead of setting it aside")
+_LIMIT_TEXT = _flag("--limit-text", "refuse a run with text beyond the vault's length limits")
 _MULTILINE = _flag("--multiline", "allow line breaks in quoted fields")
 _DATABASE = (_argument("url", "JDBC URL of the database"), _argument("schema", "of its tables"))
 _CONSUMING = (
     _argument("--progress", "folder for offsets and state; by default inside the output"),
-    _argument("--max-messages", "most messages in a batch", type=int, default=Pacing.max_messages),
-    _argument("--max-wait", "seconds between batches", type=float, default=Pacing.max_wait_seconds),
+    _argument("--max-messages", "most messages in a flush", type=int, default=Pacing.max_messages),
+    _argument("--max-wait", "seconds to fill a batch", type=float, default=Pacing.max_wait_seconds),
     _flag("--follow", "keep running until interrupted"),
 )
 
 
-def _open_vault(spark: SparkSession, options: Namespace) -> Vault:
-    return Vault(spark, options.vault, advertising_model())
+def _open_vault(spark: SparkSession, options: Namespace, limit_text: bool = False) -> Vault:
+    return Vault(spark, options.vault, advertising_model(limit_text=limit_text))
 
 
 def _consume(job: TopicJob, options: Namespace) -> DataFrame:
@@ -113,6 +118,12 @@ def _consume(job: TopicJob, options: Namespace) -> DataFrame:
     return job.result()
 
 
+@_command("create", _ROOT)
+def _create(spark: SparkSession, options: Namespace) -> None:
+    """Store a warehouse's missing staging, cleansed and vault tables, typed and empty."""
+    Warehouse(spark, options.root).create_tables()
+
+
 @_command("warehouse", _INBOX, _ROOT, _AT, _STRICT, _MULTILINE)
 def _warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take a delivery through staging, cleansing and the vault."""
@@ -121,6 +132,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+@_command("warehouse-landed", _LANDING, _ROOT, _AT, _STRICT)
+def _warehouse_landed(spark: SparkSession, options: Namespace) -> None:
+    """Take the flushes landed since the last such load through all layers."""
+    zone = LandingZone(spark, options.landing)
+    Warehouse(spark, options.root).load_landed(zone, options.at, strict=options.strict)
+
+
 @_command("stage", _INBOX, _STAGING, _AT, _STRICT, _MULTILINE)
 def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the sound CSV files of a delivery."""
@@ -144,24 +162,33 @@ def _cleanse(spark: SparkSession, options: Namespace) -> DataFrame:
     return report
 
 
-@_command("load", _CLEANSED, _VAULT, _AT, _flag("--afresh", "redo a stopped attempt's tables"))
+@_command(
+    "load", _CLEANSED, _VAULT, _AT, _LIMIT_TEXT, _flag("--afresh", "redo a stopped attempt's work")
+)
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load the rows staged at one time into the vault, as one run."""
-    vault = _open_vault(spark, options)
+    """Load each cleansed table's last load up to a time into the vault, as one run at that time."""
+    vault = _open_vault(spark, options, options.limit_text)
     vault_loads.load_run(vault, options.cleansed, options.at, resume=not options.afresh)
 
 
-@_command("catch-up", _CLEANSED, _VAULT)
+@_command("catch-up", _CLEANSED, _VAULT, _LIMIT_TEXT)
 def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load, run by run, every load that the vault does not hold yet."""
-    vault = vault_loads.catch_up(_open_vault(spark, options), options.cleansed)
+    vault = vault_loads.catch_up(_open_vault(spark, options, options.limit_text), options.cleansed)
     return vault.load_log().orderBy("load_dts", ascending=False)
 
 
-@_command("backfill", _CLEANSED, _VAULT)
+@_command("backfill", _CLEANSED, _VAULT, _LIMIT_TEXT)
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Fill an empty vault with all past loads in one pass, and check it."""
-    vault_loads.check_vault(vault_loads.backfill(_open_vault(spark, options), options.cleansed))
+    vault = _open_vault(spark, options, options.limit_text)
+    vault_loads.check_vault(vault_loads.backfill(vault, options.cleansed))
+
+
+@_command("audit", _VAULT)
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count repeated keys, orphans, wrong hashes and over-long text among a vault's stored rows."""
+    return inspect_tables(_open_vault(spark, options, limit_text=True))
 
 
 @_command("check", _VAULT)
@@ -232,9 +259,8 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stage_landed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the landed messages that fit their feeds."""
     zone = LandingZone(spark, options.landing)
-    return stage_landed(
-        zone, options.staging, options.at, first_flush=options.first_flush, strict=options.strict
-    )
+    flushes = range(options.first_flush, zone.next_flush())
+    return stage_landed(zone, options.staging, options.at, flushes=flushes, strict=options.strict)
 
 
 @_command("live", _argument("table", "to keep", choices=LIVE_TABLES), _TOPIC, _ROOT, *_CONSUMING)
@@ -251,10 +277,19 @@ def _live_prices(spark: SparkSession, options: Namespace) -> DataFrame:
     return _consume(job, options)
 
 
-@_command("report", _TABLES, _argument("name", "%(choices)s", choices=REPORTS, metavar="name"))
+@_command(
+    "report",
+    _TABLES,
+    _argument("name", "%(choices)s", choices=REPORTS, metavar="name"),
+    _argument("--store", "keep the mart, model or sketches that the report builds in this folder"),
+)
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a quality report, mart, analysis or model on tables that keep their loads."""
-    return REPORTS[options.name](spark, options.tables)
+    report = REPORTS[options.name]
+    if "store" in inspect.signature(report).parameters:
+        return report(spark, options.tables, options.store)
+    result = report(spark, options.tables)
+    return replace_table(result, options.store, options.name) if options.store else result
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -277,7 +312,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("hubloom").setLevel(logging.INFO)
     try:
         result = options.run(spark or build_session(), options)
-    except (AnalysisException, ConstraintError, ModelError, RunOrderError) as refusal:
+    except _REFUSALS as refusal:
         logger.error("refused: %s", refusal)
         return 1
     if result is not None and options.output:

@@ -1,4 +1,4 @@
-"""The models, learned from a folder of staged feeds and stored in scratch space."""
+"""The models, learned from a folder of staged feeds and kept in ``store`` or in scratch space."""
 
 from datetime import datetime
 
@@ -18,16 +18,20 @@ from hubloom.sources.tables import replace_table
 SCORING_START = datetime(2025, 9, 26)
 
 
-def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _model_folder(spark: SparkSession, store: str | None, name: str) -> str:
+    return f"{store}/{name}" if store else scratch_folder(spark, name)
+
+
+def click_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The predicted chance of a click, and the true outcome, of each held-out impression."""
     examples = materialize(predictions.click_examples(Facts(spark, data_dir)), "examples")
     is_past = F.col("show_ts") < instant(SCORING_START)
-    return predictions.CLICK_MODEL.backtest(
-        examples.where(is_past), examples.where(~is_past), "load_id", scratch_folder(spark, "model")
-    )
+    past, later = examples.where(is_past), examples.where(~is_past)
+    folder = _model_folder(spark, store, "click_model")
+    return predictions.CLICK_MODEL.backtest(past, later, "load_id", folder)
 
 
-def install_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def install_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The predicted chance of an install, and the true outcome, of each held-out click.
 
     Learning stops one conversion window early, so that no label depends on a held-out install.
@@ -38,11 +42,11 @@ def install_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(examples, "examples")
     past = examples.where(F.col("show_ts") < instant(SCORING_START - predictions.CONVERSION_WINDOW))
     later = examples.where(F.col("show_ts") >= instant(SCORING_START))
-    folder = scratch_folder(spark, "model")
+    folder = _model_folder(spark, store, "install_model")
     return predictions.INSTALL_MODEL.backtest(past, later, "load_id", folder)
 
 
-def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The predicted chance, and the truth, of each open account ending by the newest snapshot.
 
     With fewer than three snapshots there is nothing to learn from, and no account is scored.
@@ -53,16 +57,17 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(examples, "examples")
     number, last_pair = F.col("snapshot_no"), len(times) - 1
     past, later = examples.where(number < last_pair), examples.where(number == max(last_pair, 2))
-    return predictions.CHURN_MODEL.backtest(past, later, "user_id", scratch_folder(spark, "model"))
+    folder = _model_folder(spark, store, "churn_model")
+    return predictions.CHURN_MODEL.backtest(past, later, "user_id", folder)
 
 
-def audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each user's behaviour and audience, assigned by the stored cluster centres."""
     facts = Facts(spark, data_dir)
     behaviour = clusters.user_behaviour(facts.impressions, facts.actions, facts.cleansed(INSTALLS))
     behaviour = materialize(behaviour, "behaviour")
     centres = clusters.fit_centres(behaviour)
-    stored = replace_table(centres, scratch_folder(spark, "model"), "audience_centres")
+    stored = replace_table(centres, _model_folder(spark, store, "audiences"), "audience_centres")
     return clusters.assign_clusters(behaviour, stored)
 
 

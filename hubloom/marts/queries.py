@@ -1,4 +1,7 @@
-"""The marts, built from a folder of staged feeds."""
+"""The marts, built from a folder of staged feeds.
+
+Those that are stored go to the folder ``store``, or else to scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,37 +44,39 @@ def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pacing.spend_against_plan(facts.shows, facts.snapshots(CAMPAIGNS))
 
 
-def campaign_metrics_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_metrics_restated(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The campaign-days that each load created or corrected."""
-    ledger = CampaignLedger(spark, scratch_folder(spark, "ledger"))
+    ledger = CampaignLedger(spark, store or scratch_folder(spark, "ledger"))
     ledger.catch_up(Facts(spark, data_dir).shows)
     return ledger.restatements()
 
 
-def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored dimension of all known users, also those that only facts name."""
     users = dimensions.current_users(virtual_vault(spark, data_dir, "hub_user", "sat_user"))
-    return replace_table(users, scratch_folder(spark, "marts"), "current_users")
+    return replace_table(users, store or scratch_folder(spark, "marts"), "current_users")
 
 
-def pit_banner_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def pit_banner_campaign(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored point-in-time table of banner-campaign links."""
     tables = ("lnk_banner_campaign", "hub_banner", "hub_campaign", "sat_banner", "sat_campaign")
     vault = virtual_vault(spark, data_dir, *tables)
     snapshots = dimensions.banner_campaign_snapshots(vault, loads_in(spark, data_dir, vault.model))
-    return replace_table(snapshots, scratch_folder(spark, "marts"), "pit_banner_campaign")
+    return replace_table(snapshots, store or scratch_folder(spark, "marts"), "pit_banner_campaign")
 
 
-def bridge_user_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_user_campaign(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored bridge from users and campaigns to exposure, later installs and later sessions."""
     facts = Facts(spark, data_dir)
     installs, hot_users = facts.cleansed(INSTALLS), facts.hot_users(INSTALLS, ACTIONS)
     bridge = user_campaign_bridge(facts.impressions, installs, facts.actions, hot_users)
-    return replace_table(bridge, scratch_folder(spark, "marts"), "bridge_user_campaign")
+    return replace_table(bridge, store or scratch_folder(spark, "marts"), "bridge_user_campaign")
 
 
-def show_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def show_mart_as_of(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The wide impression table, stored by event date."""
     wide = shows_with_attributes(Facts(spark, data_dir))
-    stored = replace_partitions(wide, scratch_folder(spark, "marts"), "show_mart", "event_date")
-    return stored.drop("event_date")
+    layer = store or scratch_folder(spark, "marts")
+    return replace_partitions(wide, layer, "show_mart", "event_date").drop("event_date")

@@ -18,11 +18,12 @@ from hubloom.advertising.feeds import (
 from hubloom.advertising.model import EVENT_LINKS, HISTORIES, advertising_model
 from hubloom.operators import constraints
 from hubloom.operators.rows import union_all
-from hubloom.plans.vault_loads import backfill, quality_report, virtual_vault
-from hubloom.quality import message_types, profiles, reconciliations
+from hubloom.plans.vault_loads import catch_up, quality_report, virtual_vault
+from hubloom.quality import billing, message_types, profiles, reconciliations
 from hubloom.runtime import in_parallel, materialize, scratch_folder
 from hubloom.schema import Feed
 from hubloom.sources.archives import archived_messages
+from hubloom.sources.tables import read_table
 from hubloom.streaming.messages import feed_rows
 from hubloom.vault import Vault, checks
 
@@ -37,10 +38,10 @@ def _per_table(
 
 
 def _loaded_vault(spark: SparkSession, data_dir: str, *tables: str) -> Vault:
-    """A stored vault with all runs, of some tables or of all, for a report to examine."""
+    """A vault of some tables or of all, loaded run by run, for a report to examine."""
     model = advertising_model()
     vault = Vault(spark, scratch_folder(spark, "vault"), model.only(*tables or model.names))
-    return backfill(vault, data_dir, audit=False)
+    return catch_up(vault, data_dir)
 
 
 def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +143,12 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliations.compare_paths(Facts(spark, data_dir).shows, from_topic)
 
 
+def billing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banners and days whose billed counts differ from the logged ones, and the overcharge."""
+    charges = read_table(spark, data_dir, "ad_charges")
+    return billing.disputed_days(charges, Facts(spark, data_dir).impressions)
+
+
 def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each load's fact rows, and whether the vault holds exactly the new events."""
     vault = _loaded_vault(spark, data_dir, *EVENT_LINKS.values())

@@ -234,3 +234,22 @@ def _changes(feed: Feed, column: str) -> str:
 ATTRIBUTE_CHANGES = union_of(
     [_changes(feed, column) for feed in DIMENSIONS for column in feed.columns[1:]]
 )
+
+BILLING_RECONCILE = f"""
+WITH {IMPRESSIONS}, logged AS (
+    SELECT campaign_id, banner_id, event_date, {COUNTS} FROM impression_rows GROUP BY ALL
+), billed AS (
+    SELECT campaign_id, banner_id, spend_date AS event_date, sum(billed_impressions) AS shows,
+           sum(billed_clicks) AS taps, sum(amount) AS total
+    FROM (SELECT DISTINCT ON (charge_id) * FROM ad_charges)
+    WHERE {all_present(["campaign_id", "banner_id", "spend_date"])} GROUP BY ALL
+), sides AS (
+    SELECT campaign_id, banner_id, event_date, coalesce(impressions, 0) AS impressions,
+           coalesce(clicks, 0) AS clicks, coalesce(shows, 0)::BIGINT AS billed_impressions,
+           coalesce(taps, 0)::BIGINT AS billed_clicks, coalesce(total, 0)::DECIMAL(24,2) AS amount
+    FROM logged FULL JOIN billed USING (campaign_id, banner_id, event_date)
+)
+SELECT *, if(billed_impressions > impressions AND amount > 0, round(
+    ((amount * 1000)::HUGEINT * (billed_impressions - impressions) // billed_impressions)::BIGINT
+    * 0.001, 2), 0)::DECIMAL(24,2) AS overcharge
+FROM sides WHERE billed_impressions <> impressions OR billed_clicks <> clicks"""

@@ -25,7 +25,8 @@ from hubloom.advertising.feeds import (
     SHOWS,
     USERS,
 )
-from hubloom.schema import BIGINT, INT, TEXT, Feed, schema_of
+from hubloom.functions.campaigns import MONEY
+from hubloom.schema import BIGINT, DATE, INT, TEXT, TIMESTAMP, Feed, schema_of
 from hubloom.sources.topics import MESSAGE_SCHEMA
 
 LOADS = [datetime(2025, 9, 13, 3), datetime(2025, 9, 23, 3), datetime(2025, 10, 3, 3)]
@@ -33,6 +34,16 @@ LOADS = [datetime(2025, 9, 13, 3), datetime(2025, 9, 23, 3), datetime(2025, 10,
 SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
     "feed_lines": schema_of(folder_id=BIGINT, file_name=TEXT, line_no=BIGINT, line_text=TEXT),
     "topic_messages": MESSAGE_SCHEMA,
+    "ad_charges": schema_of(
+        charge_id=BIGINT,
+        billed_ts=TIMESTAMP,
+        campaign_id=BIGINT,
+        banner_id=BIGINT,
+        spend_date=DATE,
+        billed_impressions=BIGINT,
+        billed_clicks=BIGINT,
+        amount=MONEY,
+    ),
     "customer": schema_of(c_custkey=BIGINT, c_name=TEXT, c_mktsegment=TEXT),
     "orders": schema_of(o_orderkey=BIGINT, o_custkey=BIGINT),
     "lineitem": schema_of(l_orderkey=BIGINT, l_partkey=BIGINT, l_linenumber=INT),
@@ -73,9 +84,18 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "customer": [(key, rng.choice(_TEXTS), rng.choice(_TEXTS)) for key in (1, 2, 9)],
         "orders": [(key, rng.choice(keys)) for key in range(8)],
         "lineitem": [(rng.randrange(10), rng.choice(keys), rng.choice(keys)) for _ in range(60)],
+        "ad_charges": _charges(rng),
     }
 
 
+def _charges(rng: random.Random) -> list[tuple]:
+    counts, amounts = [0, 1, 2, 4, 8, -1, None], [*map(Decimal, _BUDGETS), None]
+    days = [_moment(rng).date() for _ in range(4)]
+    choices = [LOADS, [*_CAMPAIGNS, None], _BANNERS, [*days, None], counts, counts, amounts]
+    lines = [(charge_id, *map(rng.choice, choices)) for charge_id in range(300)]
+    return lines + lines[:30]
+
+
 def _moment(rng: random.Random) -> datetime:
     return datetime(2025, 9, 12, 3) + timedelta(
         days=rng.choice([0, 1, 7, 8, 11, 14, 14, 15, 15, 22]),

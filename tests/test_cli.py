@@ -83,3 +83,18 @@ def test_the_help_lists_the_reports(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["report", "--help"])
     assert "budget_pacing" in capsys.readouterr().out
+
+
+def test_a_mart_is_kept_where_asked_with_its_partitions(awkward_dir, tmp_path, result_of):
+    mart = result_of("report", awkward_dir, "show_mart_as_of", "--store", tmp_path)
+    assert (tmp_path / "show_mart.parquet" / "event_date=2025-09-12").is_dir()
+    assert mart.sparkSession.read.parquet(f"{tmp_path}/show_mart.parquet").count() == mart.count()
+
+
+def test_a_new_warehouse_has_all_its_tables_and_refuses_a_run_without_rows(spark, tmp_path):
+    assert main(["create", str(tmp_path)], spark) == 0
+    stored = sorted(tmp_path.rglob("*"))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 29
+    layers = [str(tmp_path / layer) for layer in ("cleansed", "vault")]
+    assert main(["load", *layers, "--at", "2025-02-02T03:00:00"], spark) == 1
+    assert sorted(tmp_path.rglob("*")) == stored
