@@ -108,9 +108,8 @@ EXPECTED = {
         (2, Decimal(40), 1, 1, Decimal(40), Decimal(40)),
     ],
     analytics.conversion_funnel: [(1, 3, 2, 2, 1, 1), (2, 1, 1, 1, 1, 1)],
-    # Campaign 1 leads to an install in 2 of 4 steps, and back to itself through campaign 2 in 1.
-    # So the chance of an install is 2/3, and 1/2 without campaign 2.
-    analytics.markov_attribution: [(1, 3, 1.0, 1.6), (2, 1, 0.25, 0.4)],
+    # All three paths start at campaign 1 and install. Of its four steps, one leads to campaign 2.
+    analytics.markov_attribution: [(1, 3, 1.0, 3 / 1.25), (2, 1, 0.25, 3 * 0.25 / 1.25)],
     quality.billing_reconcile: [
         (1, 10, on(1), 3, 2, 4, 2, Decimal("9.98"), Decimal("2.50")),
         (1, 10, on(3), 1, 0, 0, 0, Decimal(0), Decimal(0)),
