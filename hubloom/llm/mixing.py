@@ -10,12 +10,12 @@ Flights run in groups of bounded size. What the groups leave undecided flies aga
 so a source of any size lands only once (Chauvet, "Stratified balanced sampling", 2009).
 """
 
-import math
 import random
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,18 +159,14 @@ def _flown(units: DataFrame, seed: str) -> DataFrame:
     """Move the expected ``copies`` of each group towards whole numbers; land a source's last."""
 
     def fly(group: pa.Table) -> pa.Table:
-        # Large documents go first, so that small ones are left to even out the total.
-        group = group.sort_by([("size", "descending"), ("key", "ascending")])
-        cube = Cube(
-            group["copies"].to_pylist(),
-            group["size"].to_pylist(),
-            random.Random(f"{seed} {group['key'][0]}"),
-        )
-        undecided = cube.fly(range(len(group)), _CONSTRAINTS)
+        group = group.sort_by("key")
+        draws = random.Random(f"{seed} {group['key'][0]}")
+        cube = Cube(group["copies"].to_numpy(), group["size"].to_numpy(), draws)
+        cube.fly(_CONSTRAINTS)
         if group["flights"][0].as_py() == 1:
-            cube.land(undecided)
+            cube.land()
         column = group.schema.get_field_index("copies")
-        return group.set_column(column, group.field(column), pa.array(cube.copies, pa.float64()))
+        return group.set_column(column, group.field(column), pa.array(cube.copies))
 
     return units.groupBy("stratum", "flight").applyInArrow(fly, units.schema)
 
@@ -178,58 +174,54 @@ def _flown(units: DataFrame, seed: str) -> DataFrame:
 class Cube:
     """The inclusion probabilities of a few documents, on their way to a corner of the unit cube."""
 
-    def __init__(self, copies: Sequence[float], sizes: Sequence[int], draws: random.Random) -> None:
-        self._certain = [math.floor(expected) for expected in copies]
-        self._chances = [_snapped(expected % 1) for expected in copies]
-        self._sizes = sizes
+    def __init__(self, copies: np.ndarray, sizes: np.ndarray, draws: random.Random) -> None:
+        self._certain = np.floor(copies)
+        self._chances = _snapped(copies - self._certain)
+        self._sizes = sizes.astype(float)
         self._draws = draws
 
     @property
-    def copies(self) -> list[float]:
+    def copies(self) -> np.ndarray:
         """How often each document is now expected to be taken."""
-        return [certain + chance for certain, chance in zip(self._certain, self._chances)]
+        return self._certain + self._chances
 
-    def fly(self, units: Iterable[int], constraints: int) -> list[int]:
-        """Decide all but ``constraints`` of the units, and return those that are left.
+    def fly(self, constraints: int) -> None:
+        """Decide all but ``constraints`` of the documents.
 
         One constraint keeps the expected size; two also keep the expected number of documents.
+        Each step goes along or against a null vector to a face of the cube, with odds that leave
+        every document's expectation as it was.
         """
-        moving: list[int] = []
-        for unit in filter(self._is_open, units):
-            moving.append(unit)
-            if len(moving) > constraints:
-                self._step(moving)
-                moving = list(filter(self._is_open, moving))
-        return moving
-
-    def land(self, units: Iterable[int]) -> None:
-        """Give up the number of documents, fly on, and round the one unit that is then left."""
-        for unit in self.fly(units, constraints=1):
-            self._chances[unit] = float(round(self._chances[unit]))
-
-    def _is_open(self, unit: int) -> bool:
-        return 0 < self._chances[unit] < 1
-
-    def _step(self, units: list[int]) -> None:
-        """Go along or against the null space to a face of the cube, without drift on average."""
-        direction = _null_vector([self._sizes[unit] for unit in units])
-        moves = [(unit, slope) for unit, slope in zip(units, direction) if slope]
-        forward = min(((slope > 0) - self._chances[unit]) / slope for unit, slope in moves)
-        back = min((self._chances[unit] - (slope < 0)) / slope for unit, slope in moves)
-        distance = forward if self._draws.random() * (forward + back) < back else -back
-        for unit, slope in moves:
-            self._chances[unit] = _snapped(self._chances[unit] + distance * slope)
-
-
-def _null_vector(sizes: list[int]) -> tuple[int, ...]:
-    """A change of two chances that keeps their total size, or of three that also adds up to 0."""
-    if len(sizes) == 2:
-        direction = (sizes[1], -sizes[0])
-    else:
-        direction = (sizes[1] - sizes[2], sizes[2] - sizes[0], sizes[0] - sizes[1])
-    return direction if any(direction) else (1, -1)
-
-
-def _snapped(chance: float) -> float:
-    nearest = float(round(chance))
-    return nearest if abs(chance - nearest) < _ROUNDING_ERROR else chance
+        while len(undecided := np.flatnonzero(self._chances % 1)) > constraints:
+            direction = _null_vector(self._sizes[undecided], constraints)
+            moving, slopes = undecided[direction != 0], direction[direction != 0]
+            chances = self._chances[moving]
+            forward = (((slopes > 0) - chances) / slopes).min()
+            back = ((chances - (slopes < 0)) / slopes).min()
+            distance = forward if self._draws.random() * (forward + back) < back else -back
+            self._chances[moving] = _snapped(chances + distance * slopes)
+
+    def land(self) -> None:
+        """Give up the number of documents, fly on, and round the one that is then left."""
+        self.fly(constraints=1)
+        self._chances = self._chances.round()
+
+
+def _null_vector(sizes: np.ndarray, constraints: int) -> np.ndarray:
+    """The smallest change of all other chances that makes up for raising the largest document's.
+
+    Large documents are thus decided first, and small ones are left for the landing. If the others
+    are too alike to make up for it, they trade chances among themselves instead.
+    """
+    largest = sizes.argmax()
+    is_other = np.arange(len(sizes)) != largest
+    evenly = is_other / (len(sizes) - 1) if constraints > 1 else np.zeros(len(sizes))
+    deviations = (sizes - evenly @ sizes) * is_other
+    if (spread := deviations @ deviations) < _ROUNDING_ERROR:
+        return (np.arange(len(sizes)) == is_other.argmax()) - evenly
+    return ~is_other - evenly - deviations * ((sizes[largest] - evenly @ sizes) / spread)
+
+
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    nearest = chances.round()
+    return np.where(abs(chances - nearest) < _ROUNDING_ERROR, nearest, chances)

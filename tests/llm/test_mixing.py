@@ -52,18 +52,20 @@ def test_the_query_meets_targets_that_were_worked_out_plainly(spark, sample_dir)
 
 @given(st.lists(st.integers(0, 10_000), max_size=40), st.floats(0, 2), st.integers())
 def test_a_flight_keeps_both_totals_and_leaves_at_most_two_documents(sizes, rate, seed):
-    cube = Cube([rate] * len(sizes), sizes, random.Random(seed))
-    undecided = cube.fly(range(len(sizes)), constraints=2)
-    assert [n for n, copies in enumerate(cube.copies) if copies % 1] == undecided[:2] == undecided
+    cube = Cube(np.full(len(sizes), rate), np.array(sizes), random.Random(seed))
+    cube.fly(constraints=2)
+    assert np.count_nonzero(cube.copies % 1) <= 2
     assert sum(cube.copies) == pytest.approx(rate * len(sizes), abs=1e-6)
     assert np.dot(cube.copies, sizes) == pytest.approx(rate * sum(sizes), abs=1e-2)
+    cube.land()
+    assert abs(np.dot(cube.copies - rate, sizes)) <= max(sizes, default=0) / 2 + 1e-2
 
 
 def test_a_flight_favours_no_document():
-    sizes = [900, 300, 100, 50, 50, 20, 5, 0]
-    cubes = [Cube([1.3] * len(sizes), sizes, random.Random(seed)) for seed in range(4000)]
+    sizes = np.array([900, 300, 100, 50, 50, 20, 5, 0])
+    cubes = [Cube(np.full(len(sizes), 1.3), sizes, random.Random(seed)) for seed in range(4000)]
     for cube in cubes:
-        cube.fly(range(len(sizes)), constraints=2)
+        cube.fly(constraints=2)
     assert np.mean([cube.copies for cube in cubes], axis=0) == pytest.approx(1.3, abs=0.025)
 
 
