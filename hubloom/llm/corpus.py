@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubloom.operators import skew
 from hubloom.runtime import materialize
 
 
@@ -57,7 +58,7 @@ class Corpus:
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The original rows whose ``key`` is not in ``unwanted``."""
         keys = materialize(unwanted.select("key"), "unwanted")
-        return self.rows.join(keys, "key", "left_anti").select("row.*")
+        return join_by_key(self.rows, keys, "left_anti").select("row.*")
 
     def edited(self, edits: DataFrame, new_text: Column) -> DataFrame:
         """The original rows, with a new text in those that ``edits`` lists by ``key``.
@@ -74,6 +75,15 @@ class Corpus:
         )
 
 
+def join_by_key(texts: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to stored decisions of a few numbers each, with at most one per ``key``.
+
+    If a count shows them to be few enough, they are broadcast and the texts stay where they are.
+    """
+    are_few = decisions.count() <= skew.BROADCAST_ROWS
+    return texts.join(F.broadcast(decisions) if are_few else decisions, "key", how)
+
+
 def text_or_empty(text: Column) -> Column:
     """The text, with null counting as empty."""
     return F.coalesce(text.cast("string"), F.lit(""))

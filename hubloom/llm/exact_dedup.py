@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.llm.batches import as_bytes
-from hubloom.llm.corpus import Corpus
+from hubloom.llm.corpus import Corpus, join_by_key
 from hubloom.llm.expressions import let
 from hubloom.operators.skew import salted_join
 from hubloom.runtime import materialize
@@ -175,7 +175,7 @@ def _verified_groups(texts: DataFrame, hashing: Polynomials) -> DataFrame:
 
 
 def _unlike_their_leader(texts: DataFrame, members: DataFrame, hashing: Polynomials) -> DataFrame:
-    compared = texts.select("key", "text").join(members.select("key", "leader"), "key")
+    compared = join_by_key(texts.select("key", "text"), members.select("key", "leader"))
     chunks = materialize(hashing.chunks(compared), "chunks")
     expected = chunks.where("key = leader").selectExpr("leader", "chunk_no", "chunk AS expected")
     paired = salted_join(
