@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubloom.llm import templates
-from hubloom.llm.corpus import Corpus, text_or_empty
+from hubloom.llm.corpus import Corpus, join_by_key, text_or_empty
 from hubloom.llm.expressions import let, window_hashes
 from hubloom.operators.skew import lookup_join
 from hubloom.runtime import materialize
@@ -206,7 +206,8 @@ def _values_under(hits: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("positions", at)
 
-    suspects = texts.join(materialize(covered, "covered"), "key")
+    covered = materialize(covered, "covered")
+    suspects = join_by_key(texts, covered.select("key"), "left_semi").join(covered, "key")
     return suspects.select("key", F.inline_outer(let(templates.tokens(F.col("text")), picked)))
 
 

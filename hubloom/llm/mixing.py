@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubloom.llm.corpus import Corpus
+from hubloom.llm.corpus import Corpus, join_by_key
 from hubloom.llm.expressions import word_count
 from hubloom.operators.skew import lookup_join
 from hubloom.runtime import materialize
@@ -88,7 +88,7 @@ def mix_sources(
     """Each row, with all its columns unchanged, as often as :func:`plan_mix` takes it."""
     corpus = Corpus.of(docs, id_column, text_column)
     taken = _drawn(corpus, mix, source_column).where("copies > 0").select("key", "copies")
-    rows = corpus.rows.select("key", "row").join(taken, "key")
+    rows = join_by_key(corpus.rows.select("key", "row"), taken)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
