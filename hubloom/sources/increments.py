@@ -18,8 +18,9 @@ are still in use. Later commits go to a new folder, so nobody lists or reads the
 
 import json
 import threading
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import accumulate
 from math import ceil
@@ -52,6 +53,7 @@ class Receipt:
         label: a name for the table that need not be fit for a path.
         counts: any further figures that the writer wants to keep.
         replaces_from: for a merged part, the first increment whose part it stands in for.
+        level: how many times over it has been merged.
     """
 
     increment: str
@@ -61,6 +63,7 @@ class Receipt:
     label: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
     replaces_from: str | None = None
+    level: int = 0
 
     def has_rows(self, days: Collection[int] | None = None) -> bool:
         """Whether this part has any rows, on one of ``days`` if they are given."""
@@ -196,6 +199,28 @@ class IncrementStore:
             files.publish_text(self.spark, self._commit_file(increment), _as_lines(receipts))
             self._note(increment, receipts)
 
+    def merge(
+        self, table: str, at_least: int, read: Callable[[list[Receipt]], DataFrame]
+    ) -> list[Receipt]:
+        """Rewrite a table's last parts as one if there are so many, and return its receipt if so.
+
+        Merged parts are merged in turn, like the digits of a counter. So a table has a logarithmic
+        number of parts, and each row is rewritten as often. Nothing is deleted, and the new part
+        counts only once it is in a summary.
+
+        Args:
+            read: gives the rows to keep of some parts.
+        """
+        parts = [part for part in self._live if part.table == table]
+        at_level, level = Counter(part.level for part in parts), 0
+        while at_level[level] + (level > 0) >= at_least:
+            level += 1
+        if not level:
+            return []
+        small = [part for part in parts if part.level < level]
+        receipt = self.write(table, f"{self._increments[-1]}.merged", read(small))
+        return [replace(receipt, replaces_from=small[0].increment, level=level)]
+
     def summarise(self, receipts: Iterable[Receipt]) -> None:
         """Let ``receipts`` stand for all commits so far, which only :meth:`log` reads hereafter."""
         path = f"{self.root}/_summaries/{self.increments()[-1]}"

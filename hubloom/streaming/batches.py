@@ -1,8 +1,7 @@
 """Tables that a stream keeps, written one micro-batch at a time."""
 
-from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -66,7 +65,7 @@ class Batch:
 
     def add(self, table: BatchTable, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Write rows to a table, and return them as stored, with their event days."""
-        receipt = self._write(table, self.increment, rows)
+        receipt = self.store.write(table.name, self.increment, self._stamped(table, rows))
         self.receipts.append(receipt)
         self._tables.append(table)
         return self.store.read(table.name, table.columns, receipts=[receipt]), receipt.days
@@ -99,26 +98,16 @@ class Batch:
         """Make the batch's writes visible."""
         self.store.commit(self.increment, self.receipts)
 
-    def merge_small_parts(self, at_least: int) -> None:
-        """Rewrite as one the last parts of each of this batch's tables, once they are so many.
+    def merge_small_parts(self, at_least: int) -> list[Receipt]:
+        """Merge the parts of this batch's tables; see :meth:`IncrementStore.merge`."""
 
-        Merged parts are merged in turn, like the digits of a counter. So a table has a logarithmic
-        number of parts, and each row is rewritten as often. Nothing is deleted, and a merge that is
-        cut short is simply made by a later batch.
-        """
-        increment, merged = f"{self.increment}.merged", []
-        for table in self._tables:
-            parts = [part for part in self._committed + self.receipts if part.table == table.name]
-            at_level, level = Counter(part.counts.get("level", 0) for part in parts), 0
-            while at_level[level] + (level > 0) >= at_least:
-                level += 1
-            if small := [part for part in parts if part.counts.get("level", 0) < level]:
-                receipt = self._write(table, increment, table.read(self.store, receipts=small))
-                first = small[0].increment
-                merged.append(replace(receipt, replaces_from=first, counts={"level": level}))
-        if merged:
-            self.store.commit(increment, merged)
-
-    def _write(self, table: BatchTable, increment: str, rows: DataFrame) -> Receipt:
-        stamped = conformed(rows, table.columns, f"{self.id}L AS batch_id")
-        return self.store.write(table.name, increment, stamped)
+        def merge(table: BatchTable) -> list[Receipt]:
+            def present_rows(parts: list[Receipt]) -> DataFrame:
+                return self._stamped(table, table.read(self.store, receipts=parts))
+
+            return self.store.merge(table.name, at_least, present_rows)
+
+        return [receipt for table in self._tables for receipt in merge(table)]
+
+    def _stamped(self, table: BatchTable, rows: DataFrame) -> DataFrame:
+        return conformed(rows, table.columns, f"{self.id}L AS batch_id")

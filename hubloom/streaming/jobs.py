@@ -31,9 +31,12 @@ class TopicJob(ABC):
         root: the folder of the job's output.
         progress: the folder of its offsets and state; by default inside ``root``.
         pacing: that of its last start.
+        parts_per_merge: how many batches' parts of a table are merged into one, to keep reads fast.
+            The commit log is summarised as often, to keep starts fast.
     """
 
     output_mode = "append"
+    parts_per_merge = 100
     settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str, progress: str | None = None):
@@ -100,14 +103,7 @@ def _await(query: StreamingQuery, seconds: float | None = None) -> None:
 
 
 class IncrementalJob(TopicJob):
-    """A job whose batches are increments of its store, so that a replayed batch adds nothing.
-
-    Attributes:
-        parts_per_merge: how many batches' parts of a table are merged into one, to keep reads fast.
-            The commit log is summarised as often, to keep starts fast.
-    """
-
-    parts_per_merge = 100
+    """A job whose batches are increments of its store, so that a replayed batch adds nothing."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -125,6 +121,6 @@ class IncrementalJob(TopicJob):
             return
         self.apply(rows, batch)
         batch.commit()
-        batch.merge_small_parts(self.parts_per_merge)
-        if (batch_id + 1) % self.parts_per_merge == 0:
-            self.store.summarise(self.summary())
+        merged = batch.merge_small_parts(self.parts_per_merge)
+        if merged or (batch_id + 1) % self.parts_per_merge == 0:
+            self.store.summarise(self.summary() + merged)

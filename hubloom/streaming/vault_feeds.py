@@ -55,6 +55,7 @@ class ShowLinkJob(TopicJob):
                     run = self.vault.begin(sources, load_ts, coverage=coverage)
                     run.write(self._hubs)
                     run.commit()
+                    self.vault.consolidate(self.parts_per_merge)
         finally:
             rows.unpersist()
 

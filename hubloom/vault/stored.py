@@ -7,6 +7,7 @@ worked out on reading, and closing a version and opening the next are one and th
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -163,6 +164,19 @@ class Vault(VaultSnapshot):
             run.adopt(receipts)
             run.commit(audit)
 
+    def consolidate(self, runs: int) -> None:
+        """Merge the small parts of the last runs, once there are so many, as a stream leaves them.
+
+        Rows keep their load times, but :meth:`runs` and :meth:`as_of` no longer reach back so far.
+        """
+
+        def merge(name: str) -> list[Receipt]:
+            return self._store.merge(name, runs, partial(self._read, name))
+
+        receipts = self.receipts()
+        if merged := [part for name in self.model.names for part in merge(name)]:
+            self._store.summarise(receipts + merged)
+
     def load_log(self) -> DataFrame:
         """Per run and table: the rows inserted, closed and left unchanged, and the new total."""
         so_far = Window.partitionBy("table").orderBy("increment")

@@ -279,6 +279,15 @@ def test_links_and_hubs_are_stored_once_across_a_stop(spark, sender, root, stop_
     assert len(job.vault.runs()) == 2
 
 
+def test_the_link_job_merges_its_runs_and_still_knows_their_keys(spark, sender, root):
+    for minutes in ([0], [0, 1], [1, 2]):
+        job = ShowLinkJob(spark, root)
+        job.parts_per_merge = 2
+        job.drain(sender.send(*map(show, minutes)), PACING)
+    assert_rows(job.result().select("event_timestamp"), zip(map(at, range(3))))
+    assert [part.rows for part in job.vault.receipts() if part.table == "lnk_show"] == [2, 1]
+
+
 def test_a_later_copy_brings_its_click_once(spark, sender, root, stop_at_commit):
     budgets = spark.sql("SELECT 1L AS campaign_id, 6.00BD AS daily_budget")
 
