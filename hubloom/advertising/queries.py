@@ -45,8 +45,7 @@ def _new_vault(spark: SparkSession, *tables: str) -> Vault:
 
 
 def _vault_of(spark: SparkSession, data_dir: str, table: str) -> Vault:
-    """An audited vault of one table and its inputs. The report on a whole vault does not apply."""
-    return catch_up(_new_vault(spark, table), data_dir, check=False)
+    return catch_up(_new_vault(spark, table), data_dir)
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

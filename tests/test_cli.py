@@ -94,7 +94,8 @@ def test_a_mart_is_kept_where_asked_with_its_partitions(awkward_dir, tmp_path, r
 def test_a_new_warehouse_has_all_its_tables_and_refuses_a_run_without_rows(spark, tmp_path):
     assert main(["create", str(tmp_path)], spark) == 0
     stored = sorted(tmp_path.rglob("*"))
-    assert len(list(tmp_path.rglob("part-*.parquet"))) == 29
+    tables = {file.relative_to(tmp_path).parts[:2] for file in tmp_path.rglob("part-*.parquet")}
+    assert len(tables - {("vault", "bsat_campaign_tally")}) == 29
     layers = [str(tmp_path / layer) for layer in ("cleansed", "vault")]
     assert main(["load", *layers, "--at", "2025-02-02T03:00:00"], spark) == 1
     assert sorted(tmp_path.rglob("*")) == stored

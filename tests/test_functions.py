@@ -91,7 +91,9 @@ def test_times_are_read_as_utc(spark):
 
 
 def test_only_exact_tokens_are_missing(spark):
-    cases = dict.fromkeys(parsing.MISSING_TOKENS) | {text: text for text in (" ", "na", "NA ")}
+    tokens = "|NA|N/A|n/a|NULL|null|None|NaN|nan|-NaN|-nan|<NA>|#NA|#N/A|#N/A N/A".split("|")
+    tokens += ["1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+    cases = dict.fromkeys(tokens) | {text: text for text in (" ", "na", "NA ")}
     assert read(spark, parsing.null_if_missing, cases) == cases
 
 
