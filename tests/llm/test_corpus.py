@@ -1,6 +1,5 @@
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from hubloom.llm.batches import steps
 from hubloom.llm.corpus import Corpus

@@ -7,6 +7,7 @@ from hubloom.llm.substring_dedup import remove_repeated_passages
 from hubloom.sources.tables import read_table
 from tests.comparison import assert_rows, assert_same_rows, connect
 from tests.llm.documents import documents, prose, with_clashing_columns
+from tests.metering import metered
 
 
 def kept_words(texts: list[str], window: int) -> list[list[str]]:
@@ -63,6 +64,18 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     assert_rows(result.select("doc_id", "n_words", "n_removed"), expected)
 
 
+def test_doubling_ends_as_soon_as_no_candidate_survives(spark):
+    def messages(shared_words: int, window: int) -> int:
+        texts = [f"{prose(n, 300)} {prose(99, shared_words)} {prose(n + 50, 9)}" for n in range(20)]
+        result = remove_repeated_passages(documents(spark, enumerate(texts)), window=window)
+        with metered(spark) as work:
+            assert not any(row.n_removed for row in result.collect())
+        return work.shuffled_rows
+
+    assert messages(3, window=4) == messages(3, window=64) < messages(20, window=32)
+    assert messages(20, window=32) == messages(20, window=64)
+
+
 def test_all_levels_share_one_scan_and_one_shuffle_of_the_texts(spark, sample_dir):
     result = remove_repeated_passages(read_table(spark, sample_dir, "documents"))
     result.collect()
