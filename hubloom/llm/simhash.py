@@ -7,7 +7,7 @@ the same buckets; there the remaining bits are split into blocks again, until bu
 """
 
 import itertools
-from collections.abc import Iterable
+import json
 from functools import reduce
 
 import numpy as np
@@ -139,20 +139,15 @@ def close_pairs(
     return reduce(DataFrame.union, pairs)
 
 
-def _in_shared_buckets(rows: DataFrame, masks: Iterable[int], max_distance: int) -> DataFrame:
+def _in_shared_buckets(rows: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Split each row's free bits into blocks, and keep the buckets with several ``members``."""
-    choices = [
-        {"free_bits": mask, "narrower": choice}
-        for mask in masks
-        for choice in _block_choices(mask, max_distance)
-    ]
-    splits = rows.sparkSession.createDataFrame(pa.Table.from_pylist(choices))
-    entries = (
-        rows.join(F.broadcast(splits), "free_bits")
-        .selectExpr("fingerprint", "narrower AS free_bits")
-        .distinct()
-        .withColumn("shared", F.expr("fingerprint & ~free_bits"))
-    )
+    choices = json.dumps({mask: _block_choices(mask, max_distance) for mask in masks})
+    narrower = F.from_json(F.lit(choices), "map<string,array<bigint>>")[F.expr("string(free_bits)")]
+    entries = rows.select("fingerprint", F.explode(narrower).alias("free_bits"))
+    if len(masks) > 1:
+        # Different splits can leave the same bits free.
+        entries = entries.distinct()
+    entries = entries.withColumn("shared", F.expr("fingerprint & ~free_bits"))
     buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("members")).where("members > 1")
     return materialize(salted_join(entries, buckets, _BUCKET, spread_by="fingerprint"), "buckets")
 
