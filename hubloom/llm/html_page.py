@@ -7,8 +7,8 @@ page and nesting has no limit.
 import itertools
 import re
 from collections import defaultdict
-from collections.abc import Container, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import xxhash
@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+_TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
+
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|category|tag)[-_]", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -67,8 +69,7 @@ class Subtree:
         is_labelled: whether its tag, role, class or id calls it a menu, an advert or the like.
         title_size: the characters of the top-level headings in it.
         has_main: whether it holds the main element, or an article with such a heading.
-        digest: a hash of its tags and words, without the attributes, which vary between pages.
-        parts: its words and its children's digests, while it is being read.
+        digest: a hash of its tags and texts, without the attributes, which vary between pages.
     """
 
     tag: str
@@ -79,7 +80,6 @@ class Subtree:
     title_size: int = 0
     has_main: bool = False
     digest: int = 0
-    parts: list[str] = field(default_factory=list)
 
     @property
     def is_paragraph(self) -> bool:
@@ -103,9 +103,10 @@ class _Reader(HTMLParser):
         self._close_from(0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        ended, nearer = _IMPLIED_ENDS.get(tag, ((), ()))
-        if ended and self._depth(ended) > self._depth(nearer):
-            self._close_from(self._depth(ended))
+        if tag in _IMPLIED_ENDS:
+            ended, nearer = _IMPLIED_ENDS[tag]
+            if (depth := self._depth(ended)) and depth > self._depth(nearer):
+                self._close_from(depth)
         if tag in _BLOCKS:
             self.handle_endtag("p")
             self.runs.append(None)
@@ -113,37 +114,41 @@ class _Reader(HTMLParser):
             self.runs.append(" ")
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
-            self._open.append((tag, self._described(tag, {k: v or "" for k, v in attrs})))
+            self._open.append((tag, self._described(tag, dict(attrs))))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("body", "html") and (depth := self._depths[tag][-1]):
+        if (depth := self._depths[tag][-1]) and tag not in ("body", "html"):
             self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
-        if self._depths["a"][-1]:
-            self.linked.add(len(self.runs))
-        if self._depths["h1"][-1]:
-            self._open[-1][1].title_size += len(data.strip())
+        if words := data.strip():
+            _, subtree = self._open[-1]
+            subtree.digest = _folded(subtree.digest, words)
+            if self._depths["h1"][-1]:
+                subtree.title_size += len(words)
+            if self._depths["a"][-1]:
+                self.linked.add(len(self.runs))
         self.runs.append(data)
-        self._open[-1][1].parts.extend(data.split())
 
     def _depth(self, tags: Iterable[str]) -> int:
-        return max((self._depths[tag][-1] for tag in tags), default=0)
+        return max([0] + [self._depths[tag][-1] for tag in tags])
 
-    def _described(self, tag: str, attributes: dict[str, str]) -> Subtree:
+    def _described(self, tag: str, attributes: dict[str, str | None]) -> Subtree:
         subtree = Subtree(tag, len(self.runs), is_unread=tag in _UNREAD)
-        labels = {tag} & _FURNITURE_TAGS
-        if attributes and tag not in ("body", "html"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "role")).split()
-            names += [] if tag in _HEADINGS else [attributes.get("id", "")]
+        labels = [tag] if tag in _FURNITURE_TAGS else []
+        if not _TELLING_ATTRIBUTES.isdisjoint(attributes) and tag not in ("body", "html"):
+            own_id, classes, role, style = (
+                attributes.get(name) or "" for name in ("id", "class", "role", "style")
+            )
+            names = f"{'' if tag in _HEADINGS else own_id} {classes} {role}".split()
             for name in itertools.filterfalse(_DESCRIPTIVE_NAME.search, names):
-                labels |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(name)))
-            is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-            subtree.is_unread |= bool(is_hidden)
-            if attributes.get("role") in ("article", "main"):
-                subtree.tag = attributes["role"]
-        # An article's own header holds its title.
-        subtree.is_labelled = bool(labels - {"header"} if self._depths["article"][-1] else labels)
+                labels += _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(name)))
+            subtree.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+            if role in ("article", "main"):
+                subtree.tag = role
+        if labels:
+            # An article's own header holds its title.
+            subtree.is_labelled = set(labels) != {"header"} or not self._depths["article"][-1]
         return subtree
 
     def _close_from(self, depth: int) -> None:
@@ -151,20 +156,25 @@ class _Reader(HTMLParser):
             tag, subtree = self._open.pop()
             self._depths[tag].pop()
             subtree.end = len(self.runs)
+            subtree.digest = _folded(subtree.digest, tag)
             if subtree.tag == "main" or (subtree.tag == "article" and subtree.title_size):
                 subtree.has_main = True
-            content = " ".join([tag, *subtree.parts]).encode(errors="replace")
-            subtree.digest, subtree.parts = xxhash.xxh3_64_intdigest(content) >> 1, []
-            self.subtrees.append(subtree)
+            if subtree.tag in _BLOCKS or subtree.is_unread or subtree.is_labelled or not self._open:
+                self.subtrees.append(subtree)
             if tag in _BLOCKS:
                 self.runs.append(None)
             if self._open and not subtree.is_unread:
-                parent = self._open[-1][1]
-                parent.parts.append(f"<{subtree.digest}>")
+                _, parent = self._open[-1]
+                parent.digest = xxhash.xxh3_64_intdigest(subtree.digest.to_bytes(8), parent.digest)
                 parent.title_size += subtree.title_size
                 parent.has_main |= subtree.has_main
 
 
+def _folded(digest: int, text: str) -> int:
+    """The digest with some text appended, as a number that fits a bigint."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), digest) >> 1
+
+
 class Page:
     """A parsed page, without what it hides or labels as a menu, advert, comment or the like."""
 
@@ -178,9 +188,10 @@ class Page:
         """The block-level subtrees that still have text."""
         return [tree for tree in self._subtrees if tree.tag in _BLOCKS and self._size(tree)]
 
-    def main_text(self, template: Container[int] = ()) -> str:
+    def main_text(self, template: Collection[int] = ()) -> str:
         """Delete the subtrees whose digests are in ``template``, and return the article's text."""
-        self._delete([subtree for subtree in self.blocks() if subtree.digest in template])
+        if template:
+            self._delete([subtree for subtree in self.blocks() if subtree.digest in template])
         articles = self._articles()
         if articles[0].tag != "article":
             self._delete(self._link_lists())
@@ -204,7 +215,7 @@ class Page:
 
     def _articles(self) -> list[Subtree]:
         """The subtrees that the page marks as its content, or else the likeliest container."""
-        marked = [tree for tree in self.blocks() if tree.tag in ("article", "main")]
+        marked = [t for t in self._subtrees if t.tag in ("article", "main") and self._size(t)]
         titled = [tree for tree in marked if tree.title_size]
         for choice, tag in itertools.product((titled, marked), ("article", "main")):
             found = _outermost(tree for tree in choice if tree.tag == tag)
