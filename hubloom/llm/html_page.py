@@ -44,6 +44,7 @@ _TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|category|tag)[-_]", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # For tags whose end may be left out: the open tags they end, unless one of the others is nearer.
 _IMPLIED_ENDS = {
@@ -97,8 +98,10 @@ class _Reader(HTMLParser):
         self.subtrees: list[Subtree] = []
         self._open = [("", Subtree("", 0))]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
-        # The standard parser refuses unknown marked sections, which browsers read as comments.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+        # The standard parser raises on unknown marked sections, which browsers read as comments,
+        # and on character numbers with thousands of digits, of which eight are invalid enough.
+        tamed = _LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-["))
+        self.feed(tamed.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._close_from(0)
 
@@ -146,8 +149,8 @@ class _Reader(HTMLParser):
             subtree.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
             if role in ("article", "main"):
                 subtree.tag = role
-        if labels:
-            # An article's own header holds its title.
+        # In a listing, classes name parts of the code. An article's own header holds its title.
+        if labels and not self._depth(("pre", "code")):
             subtree.is_labelled = set(labels) != {"header"} or not self._depths["article"][-1]
         return subtree
 

@@ -38,6 +38,8 @@ PAGES = "page_id bigint, url string, html string"
         ("<div><a href=/>x</a> | <a href=/>xxxxxxxx</a></div><p><a>a</a> <a>b</a>", "a b"),
         ("<div>x</div><div><div><h1>a title</h1></div><p>b b b</div><div>x x", "a title|b b b"),
         ("<div>a long story</div><article>b</article>", "a long story|b"),
+        ("<pre>a <span class=comment># b</span></pre>", "a # b"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="endless numbers"),
         ("</div><![if x]><![oops[ ]]><p>a</b></p></body><p>b", "a|b"),
     ],
 )
