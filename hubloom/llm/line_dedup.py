@@ -59,7 +59,7 @@ def dedup_lines(
     texts = Corpus.of(docs, id_column, text_column).texts
     runs = materialize(_later_copies(texts, rule), "runs")
     no_runs = F.array().cast(runs.schema["runs"].dataType)
-    return texts.join(runs, "key", "left").select(
+    return texts.join(runs.hint("shuffle_hash"), "key", "left").select(
         "doc_id",
         F.when(F.col("runs").isNull(), F.col("text")).otherwise(_without_runs()).alias("text"),
         F.size(_filled_lines()).cast("long").alias("n_lines"),
