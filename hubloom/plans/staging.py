@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hubloom.advertising.feeds import FEEDS
 from hubloom.functions.csv_text import header_names, split_fields, unquote
@@ -14,7 +15,7 @@ from hubloom.functions.times import instant
 from hubloom.operators.constraints import require_none
 from hubloom.operators.fields import fault_of, first_fault, with_typed_fields
 from hubloom.operators.rows import union_all, unseen, where_computed
-from hubloom.runtime import in_parallel, materialize
+from hubloom.runtime import in_parallel, materialize, scratch_folder
 from hubloom.schema import Feed
 from hubloom.sources.deliveries import BLOCK_KEY, FILE_KEY, IS_RECORD, Delivery, Headers, Inbox
 from hubloom.sources.tables import replace_table
@@ -54,13 +55,16 @@ def load_staging(
     """
     files = Inbox(spark, inbox, SEPARATOR if multiline else None)
     headers = Headers(spark, files)
+    scratch = scratch_folder(spark, "checked")
 
-    def parse(feed: Feed) -> DataFrame:
+    def parse(feed: Feed) -> T.StructType:
         lines = headers.join(files.lines(feed.file_name), header_layouts(headers.files, feed))
-        return checked_lines(lines, feed, "position")
+        parsed = checked_lines(lines, feed, "position")
+        parsed.drop("file_name").write.parquet(f"{scratch}/file_name={feed.file_name}")
+        return parsed.schema
 
-    parsed = union_all(in_parallel(spark, parse, feeds))
-    checked = materialize(parsed, "checked", spark, partition_by=["file_name"])
+    columns = {column.name: column for own in in_parallel(spark, parse, feeds) for column in own}
+    checked = spark.read.schema(T.StructType(list(columns.values()))).parquet(scratch)
     delivery = Delivery(checked, positions_are_line_numbers=False)
     rejects = replace_table(faulty_lines(delivery.lines(delivery.blocks)), staging, REJECTS_TABLE)
     if strict:

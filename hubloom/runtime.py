@@ -36,6 +36,9 @@ def build_session(name: str = "hubloom", settings: Mapping[str, str] | None = No
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # A vault run has several hundred generated classes, all of which the next run reuses.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # No job adds classes of its own, so streams and derived sessions can share that cache.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))

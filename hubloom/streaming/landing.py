@@ -175,17 +175,15 @@ class LandingJob(IncrementalJob):
 
 def _census(objects: DataFrame) -> list[Receipt]:
     """The rows and columns of each folder to write. The tag's own entry counts the rows."""
-    taken = [SOURCE_FIELD, SOURCE_LEVEL, FLUSH_LEVEL, DATE_LEVEL]
-    free_names = F.filter(F.map_keys("fields"), lambda name: ~F.lower(name).isin(taken))
-    names = F.when(F.size("fields") <= WIDEST_FILE, free_names)
-    commonest = Window.partitionBy("flush", "source").orderBy(
-        F.col("name") != SOURCE_FIELD, F.desc("count"), "name"
-    )
+    name = F.col("name")
+    is_taken = name.rlike(rf"(?i)^({SOURCE_FIELD}|{SOURCE_LEVEL}|{FLUSH_LEVEL}|{DATE_LEVEL})\z")
+    names = F.when(F.size("fields") <= WIDEST_FILE, F.map_keys("fields")).otherwise(F.array())
+    commonest = Window.partitionBy("flush", "source").orderBy(~is_taken, F.desc("count"), name)
     folders = (
-        objects.withColumn("name", F.array_append(F.coalesce(names, F.array()), SOURCE_FIELD))
-        .select("flush", "source", F.explode("name").alias("name"))
-        .groupBy("flush", "source", "name")
+        objects.withColumn("name", F.explode(F.array_union(names, F.lit([SOURCE_FIELD]))))
+        .groupBy("flush", "source", name)
         .count()
+        .where(~is_taken | (name == SOURCE_FIELD))
         .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= WIDEST_FILE + 1)
         .groupBy("flush", "source")

@@ -17,8 +17,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # The inputs are tiny, so compiling each query takes far longer than running it.
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (

@@ -47,14 +47,20 @@ def test_increments_count_once_committed_and_are_skipped_by_day(spark, tmp_path)
         files.publish_text(spark, f"{tmp_path}/_commits/2", "")
 
 
-@pytest.mark.parametrize("readers", [1, 100])
-def test_loads_are_told_apart_by_filtering_or_by_one_copy(spark, readers):
-    skipped, first, empty, last = (datetime(2025, 1, day) for day in (1, 2, 3, 4))
-    rows = frame(spark, "id int, load_ts timestamp_ntz", enumerate([last, skipped, first, last]))
-    parts = loads.by_load(rows, [first, empty, last], readers)
-    found = {load_ts: rows_of(part) for load_ts, part in parts.items()}
-    assert found == {first: [(2, first)], empty: [], last: [(0, last), (3, last)]}
-    assert bool(parts[first].inputFiles()) == (readers > 1)
+def test_an_increment_is_sorted_by_day_inside_its_files(spark, tmp_path):
+    store, schema = IncrementStore(spark, str(tmp_path)), schema_of(**{EVENT_DAY: INT})
+    store.commit("1", [store.write("t", "1", frame(spark, schema, zip([9, 1, 5])).coalesce(1))])
+    assert store.read("t", schema).collect() == [(1,), (5,), (9,)]
+
+
+def test_loads_are_told_apart_by_filters_that_reach_the_scan(spark, tmp_path, capsys):
+    first, second, last = (datetime(2025, 1, day) for day in (1, 2, 3))
+    expected = {first: [(2, first)], second: [(None, second)], last: [(0, last), (3, last)]}
+    rows = frame(spark, "load_id bigint, load_ts timestamp_ntz", sum(expected.values(), []))
+    parts = loads.by_load(tables.replace_table(rows, str(tmp_path), "t"))
+    assert {load_ts: rows_of(part) for load_ts, part in parts.items()} == expected
+    parts[last].explain("formatted")
+    assert "GreaterThanOrEqual(load_id,0), LessThanOrEqual(load_id,3)" in capsys.readouterr().out
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
