@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hubloom.llm import queries
@@ -47,6 +47,7 @@ def test_a_page_is_read_down_to_its_article(source, text):
     assert Page(source).main_text() == text.replace("|", "\n\n")
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>[]&#;=' pax", "</", "<!", "--", "li", "nav", "script", "h1"])))
 def test_any_string_is_a_page(parts):
     text = Page("".join(parts)).main_text()

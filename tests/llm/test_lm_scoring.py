@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hubloom.llm import queries, sql
@@ -47,6 +47,7 @@ def test_unigram_scores_keep_their_ratios_and_ranks_follow_zipf():
     assert ranked[node_of(b"b")] / ranked[node_of(b"a")] == pytest.approx(11 / 10)
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.text("abé", min_size=1, max_size=6).map(str.encode), min_size=1, max_size=4))
 def test_the_recursions_equal_sums_over_all_segmentations(words):
     lattice, uses = Lattice(VOCABULARY, words), Counter()

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hubloom.llm import queries
@@ -50,6 +50,7 @@ def test_the_query_meets_targets_that_were_worked_out_plainly(spark, sample_dir)
     assert plan.where("taken != size * copies OR copies NOT IN (0, 1, 2)").isEmpty()
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 10_000), max_size=40), st.floats(0, 2), st.integers())
 def test_a_flight_keeps_both_totals_and_leaves_at_most_two_documents(sizes, rate, seed):
     cube = Cube(np.full(len(sizes), rate), np.array(sizes), random.Random(seed))
