@@ -3,13 +3,15 @@
 Every text has two views: its template, and its lower-cased tokens, which survive a change of case.
 Windows of both are joined by hash to those of the benchmark. The hits of one item at one offset in
 a document form an alignment. It counts if its slots are filled consistently: a value that the item
-repeats must be replaced by one value throughout, and different names must stay different.
+repeats must be replaced by one value throughout, and different names must stay different. It must
+also keep enough of the item's wording, or any table of figures or list of names would do.
 
 Only DataFrame functions are used. The benchmark's windows are broadcast if they are few enough, so
 that the corpus is read in one pass without a shuffle; otherwise the join is shuffled and salted.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from hubloom.runtime import materialize
 _TEMPLATE, _VERBATIM = 0, 1
 _ALIGNMENT = ["key", "item", "view", "offset"]
 
+# One word among placeholders, as in "Ann Lee and Bo Chan", does not tell an item from other text.
+_FEWEST_WORDS = 2
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -32,7 +37,7 @@ class Overlap:
         window: the length of the windows that are joined.
         min_tokens: consistent windows must cover this many of the item's tokens, or all of them.
         shortest_item: shorter items are ignored, since ordinary prose is full of them. Items from
-            this length to below the window only match whole and with their own values.
+            this length to below the window only match whole and with all their wording.
     """
 
     window: int = 8
@@ -110,14 +115,15 @@ def _views(text: Column) -> Column:
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each window of each item, with its ``hash``, and the ``kind`` and ``value`` of its tokens.
 
-    A template window made mostly of placeholders would match any table of figures or list of
-    names, so such a window is listed only with its own values.
+    A window ``is_bare`` if it has only placeholders. ``item_words`` counts the item's wording.
     """
+    wording = F.zip_with(F.col("views")[_TEMPLATE], F.col("views")[_VERBATIM], templates.is_wording)
     items = (
         benchmark.groupBy(text_or_empty(F.col("text")).alias("text"))
         .agg(F.min("item_id").alias("item_id"))
         .select(F.xxhash64("text").alias("item"), "item_id", _views(F.col("text")).alias("views"))
         .withColumn("item_tokens", F.size(F.col("views")[_VERBATIM]))
+        .withColumn("item_words", F.size(F.array_remove(wording, False)))
         .withColumn("length", F.least("item_tokens", F.lit(overlap.window)))
     )
 
@@ -132,43 +138,58 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .drop("views")
         .select("*", F.posexplode("parts").alias("view", "part"))
     )
-    slots = F.size(F.filter("part", templates.is_slot))
-    is_telling = (slots == 0) | (F.col("length") == overlap.window) & (2 * slots <= overlap.window)
     lengths = range(overlap.shortest_item, overlap.window + 1)
     hashes = [F.when(F.col("length") == n, window_hashes(F.col("part"), n)[0]) for n in lengths]
-    return windows.where(is_telling).select(
+    return windows.select(
         F.expr("* EXCEPT (parts, part)"),
         F.coalesce(*hashes).alias("hash"),
+        F.forall("part", templates.is_slot).alias("is_bare"),
         F.col("part").alias("kinds"),
         F.col("parts")[_VERBATIM].alias("values"),
     )
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The item windows that occur in a document, with its ``key`` and their ``pos`` there."""
+    """The item windows that occur in a document, with its ``key`` and their ``pos`` there.
+
+    Each bare window of numbers fits each place in a table of figures. So the places are noted once
+    for all items, and are given to an item only at an offset where it has another hit.
+    """
     windows = materialize(_item_windows(benchmark, overlap), "windows")
     by_length = dict(windows.groupBy("length").count().collect())
-    short_lengths = sorted(set(by_length) - {overlap.window})
+    lengths = sorted({overlap.window, *by_length})
 
     def hashed(views: Column) -> Column:
-        whole = [window_hashes(views[view], overlap.window) for view in (_TEMPLATE, _VERBATIM)]
-        return F.array(*whole, *(window_hashes(views[_VERBATIM], n) for n in short_lengths))
+        both = views[_TEMPLATE], views[_VERBATIM]
+        return F.array(*(window_hashes(view, n) for view in both for n in lengths))
 
     probes = texts.select(
         "key", F.explode_outer(let(_views(F.col("text")), hashed)).alias("hashes")
     ).select("key", F.posexplode_outer("hashes").alias("pos", "hash"))
-    rows = sum(by_length.values())
-    return lookup_join(probes, windows, ["hash"], lookup_rows=rows, spread_by="key")
+    join = partial(lookup_join, lookup_rows=sum(by_length.values()), spread_by="key")
+    bare = windows.where("is_bare")
+    listed = windows.where("NOT is_bare").unionByName(
+        bare.select("hash", "is_bare").distinct(), allowMissingColumns=True
+    )
+    found = materialize(join(probes, listed, ["hash"]), "hits")
+    anchors, places = found.where("NOT is_bare"), found.where("is_bare")
+    offsets = anchors.selectExpr("key", "item", "pos - item_pos AS offset").distinct()
+    beside_anchors = (
+        join(offsets, bare, ["item"])
+        .selectExpr("* EXCEPT (offset)", "offset + item_pos AS pos")
+        .join(places.select("key", "pos", "hash"), ["key", "pos", "hash"], "left_semi")
+    )
+    return anchors.unionByName(materialize(beside_anchors, "bare-hits"))
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each document and item that consistent alignments cover far enough."""
-    hits = materialize(_hits(texts, benchmark, overlap), "hits")
+    hits = _hits(texts, benchmark, overlap)
     aligned = (
         hits.select("*", F.posexplode("kinds").alias("step", "kind"))
         .selectExpr(
             "key",
-            "struct(item AS hash, item_id AS id, item_tokens AS tokens) AS item",
+            "struct(item AS hash, item_id AS id, item_tokens AS tokens, item_words) AS item",
             "view",
             "pos - item_pos AS offset",
             "pos + step AS pos",
@@ -179,10 +200,12 @@ def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         .join(_values_under(hits, texts), ["key", "pos"])
     )
     consistent = aligned.withColumn("conflict", _conflicts()).select(
-        "*", F.bool_or("conflict").over(Window.partitionBy(*_ALIGNMENT)).alias("is_refuted")
+        "*",
+        F.bool_or("conflict").over(Window.partitionBy(*_ALIGNMENT)).alias("is_refuted"),
+        _is_telling(overlap).alias("is_telling"),
     )
     return (
-        consistent.where("NOT is_refuted")
+        consistent.where("is_telling AND NOT is_refuted")
         .groupBy("key", "item", F.expr("pos - offset"))
         .agg(F.expr("bool_and(value != item_value) AS is_changed"))
         .groupBy("key", "item")
@@ -211,6 +234,25 @@ def _values_under(hits: DataFrame, texts: DataFrame) -> DataFrame:
     return suspects.select("key", F.inline_outer(let(templates.tokens(F.col("text")), picked)))
 
 
+def _is_telling(overlap: Overlap) -> Column:
+    """Whether a token's alignment keeps enough of the item to be more than a likeness of shape.
+
+    That takes half a window of its wording, or all of it if there is less or the item is shorter
+    than a window. ``min_tokens`` unchanged tokens of any kind do as well.
+    """
+    alignment = Window.partitionBy(*_ALIGNMENT)
+    is_kept = F.col("value") == F.col("item_value")
+    is_kept_word = is_kept & templates.is_wording(F.col("kind"), F.col("item_value"))
+    words, half_window = F.col("item.item_words"), F.lit(overlap.window / 2)
+    is_short = F.col("item.tokens") < overlap.window
+    needed = F.when(is_short, words).otherwise(F.least(words, half_window))
+    return (
+        (F.col("view") == _VERBATIM)
+        | (F.count_if(is_kept_word).over(alignment) >= F.greatest(needed, F.lit(_FEWEST_WORDS)))
+        | (F.count_if(is_kept).over(alignment) >= overlap.min_tokens)
+    )
+
+
 def _conflicts() -> Column:
     """Whether an aligned token breaks the slot mapping, or shows a hash match to be false."""
 

@@ -36,6 +36,14 @@ _UNIT_FORMS = """
     percent celsius fahrenheit kelvin kj kcal kw kwh hz
 """.split()
 
+# English words that open a question or a task. Their capital does not make them a parameter.
+_OPENERS = """
+    what who whom whose which when where why how is are was were do does did can could would should
+    the an if in on at of for from to by with there this that these those each every
+    add subtract multiply divide calculate compute convert solve simplify evaluate find sort round
+    compare express estimate name list give write explain describe define translate let suppose
+""".split()
+
 
 def tokens(text: Column) -> Column:
     """The words and numbers of a text as written. Punctuation and symbols only separate them."""
@@ -70,3 +78,8 @@ def template(written: Column, lowered: Column) -> Column:
 def is_slot(token: Column) -> Column:
     """Whether a token of a template is a placeholder."""
     return token.isin(NUMBER, NAME, UNIT)
+
+
+def is_wording(token: Column, value: Column) -> Column:
+    """Whether a token of a template, with its lower-cased value, is no parameter of the text."""
+    return ~is_slot(token) | value.isin(_OPENERS)

@@ -71,6 +71,40 @@ def test_only_consistently_filled_templates_match(spark, monkeypatch, broadcast_
     assert_rows(found.select("doc_id", "contaminated", "item_id", "changed_slots"), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_items_made_mostly_of_parameters_match_with_other_ones(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    race = "Tom drove 120 miles in 2 hours and Anna drove 90 miles in 3 hours. Who was faster?"
+    figures, others = (" ".join(map(str, range(first, first + 30))) for first in (100, 200))
+    items = [
+        (1, race),
+        (2, "Mia swam 40 meters in 2 minutes."),
+        (3, "What is 15 percent of 80?"),
+        (4, f"Find the median of {figures}"),
+        (5, figures.replace("1", "7")),
+        (6, "Ann Lee and Bo Chan"),
+    ]
+    # A text, the item that it holds, its matched tokens and its changed slots.
+    cases = [
+        (race.replace("90", "80"), 1, 18, 1),
+        ("Ravi drove 7 km in 4 days and Zoë drove 9 km in 5 days. Who was faster?", 1, 18, 10),
+        ("Ravi drove 7 km in 4 days and Ravi drove 9 km in 5 days. Who was faster?", None, 0, 0),
+        ("Omar swam 3 km in 50 seconds.", 2, 7, 5),
+        ("What is 20 percent of 90?", 3, 6, 2),
+        ("Rent is 20 percent of 90.", None, 0, 0),
+        (f"Find the median of {others}", 4, 34, 30),
+        (f"Rainfall {others}", None, 0, 0),
+        (figures.replace("115", "0").replace("1", "7"), 5, 30, 1),
+        ("Ravi Rao and Zoë Roy", None, 0, 0),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    found = find_contamination(docs, benchmark(spark, items))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert_rows(found.select("doc_id", "item_id", "matched_tokens", "changed_slots"), expected)
+    clean = [(n,) for n, item, *_ in expected if item is None]
+    assert_rows(drop_contaminated(docs, benchmark(spark, items)).select("doc_id"), clean)
+
+
 def test_the_query_flags_the_documents_that_share_thirteen_words_with_an_item(spark, sample_dir):
     def passages(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.casefold())
