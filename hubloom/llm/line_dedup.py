@@ -16,6 +16,9 @@ from hubloom.llm.suffix_array import by_position, lcp_intervals, suffix_array, w
 from hubloom.operators.skew import salted_join
 from hubloom.runtime import materialize
 
+# Each further character makes a line about so many times less likely to recur by chance.
+_ODDS_PER_CHARACTER = 4
+
 
 @dataclass(frozen=True)
 class RunRule:
@@ -27,10 +30,14 @@ class RunRule:
     Attributes:
         min_lines: a run of this many lines is long enough.
         long_line: so is a single line of this many characters.
+        boilerplate_copies: so is a shorter line that occurs this often, if its share of all lines
+            is also beyond chance for its length: a quarter at two characters, a sixteenth at
+            three, and so on. A count alone would take every ``Yes.`` from a large corpus.
     """
 
     min_lines: int = 2
     long_line: int = 20
+    boilerplate_copies: int = 10
 
     def __post_init__(self) -> None:
         if self.min_lines < 1:
@@ -94,14 +101,22 @@ def _line_sequences(texts: DataFrame, rule: RunRule) -> DataFrame:
         "key",
         "pos",
         "left(unhex(sha2(line, 256)), 16) AS digest",
-        f"length(left(line, {rule.long_line})) = {rule.long_line} AS is_long",
+        f"length(left(line, {rule.long_line})) AS width",
     )
     lines = materialize(lines, "lines")
-    ids = lines.groupBy("digest").count().where("count > 1")
-    ids = materialize(ids.select("digest", F.monotonically_increasing_id().alias("symbol")), "ids")
+    copies, width = F.col("count"), F.col("width")
+    by_chance = lines.count() * F.pow(F.lit(_ODDS_PER_CHARACTER), 1 - width)
+    is_boilerplate = (copies >= rule.boilerplate_copies) & (copies > by_chance)
+    repeated = lines.groupBy("digest", "width").count().where(copies > 1)
+    ids = repeated.select(
+        "digest",
+        F.monotonically_increasing_id().alias("symbol"),
+        ((width >= rule.long_line) | is_boilerplate).alias("goes_alone"),
+    )
+    ids = materialize(ids, "ids")
     stretch = Window.partitionBy("key", "stretch")
     return (
-        salted_join(lines, ids, ["digest"], spread_by="key")
+        salted_join(lines.drop("width"), ids, ["digest"], spread_by="key")
         .withColumn("stretch", F.col("pos") - F.row_number().over(by_position()))
         .withColumns(
             {
@@ -117,7 +132,8 @@ def _line_sequences(texts: DataFrame, rule: RunRule) -> DataFrame:
 def _later_copies(texts: DataFrame, rule: RunRule) -> DataFrame:
     """The maximal ``runs`` to delete and their ``n_removed`` lines, for each ``key`` with any."""
     suffixes = materialize(with_lcp(suffix_array(_line_sequences(texts, rule))), "suffixes")
-    depths = F.array_distinct(F.expr(f"array({rule.min_lines}, if(is_long, 1, {rule.min_lines}))"))
+    shortest = F.when(F.col("goes_alone"), 1).otherwise(rule.min_lines)
+    depths = F.array_distinct(F.array(F.lit(rule.min_lines), shortest))
     further_up = (
         Window.partitionBy("key")
         .orderBy("pos", F.desc("last"))

@@ -42,7 +42,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and runs of lines that occur earlier."""
+    """Each document without the long lines, boilerplate and runs of lines that occur earlier."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 

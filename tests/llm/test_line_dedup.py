@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -14,13 +15,21 @@ from tests.llm.documents import CLASHING_NAMES, documents, stored_rows, with_cla
 def deduplicated(rows: list[tuple], rule: RunRule) -> list[tuple]:
     """The result by remembering every shortest run that is long enough."""
     seen, result = set(), []
+    counts = Counter(line.strip() for _, text in rows for line in text.split("\n") if line.strip())
+    total = counts.total()
+    boilerplate = {
+        line
+        for line, count in counts.items()
+        if count >= rule.boilerplate_copies and count * 4 ** (len(line) - 1) > total
+    }
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         filled = [n for n, line in enumerate(lines) if line.strip()]
         gone = set()
         for start, first in enumerate(filled):
-            is_long = len(lines[first].strip()) >= rule.long_line
-            for length in {rule.min_lines, 1 if is_long else rule.min_lines}:
+            opening = lines[first].strip()
+            goes_alone = len(opening) >= rule.long_line or opening in boilerplate
+            for length in {rule.min_lines, 1 if goes_alone else rule.min_lines}:
                 numbers = filled[start : start + length]
                 run = tuple(lines[n].strip() for n in numbers)
                 if len(run) == length:
@@ -71,6 +80,14 @@ def test_a_short_line_goes_only_as_part_of_a_run(spark):
     assert second == (2, "Yes.\nnew\nend", 6, 3, [(2, 4, 2)])
 
 
+def test_short_boilerplate_goes_alone_while_chance_repeats_stay(spark):
+    pages = [(n, f"Advertisement\nstory {n}\nYes.\nend {n}\nRead more") for n in range(10)]
+    filler = "\n".join(f"line {n}" for n in range(1000))
+    others = [(10, f"See you soon.\n{filler}\nSee you soon.")]
+    cleaned = [(n, f"story {n}\nYes.\nend {n}") for n in range(1, 10)]
+    assert_rows(drop_repeated_lines(documents(spark, pages + others)), pages[:1] + cleaned + others)
+
+
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, f"{long}\na\nb"), (4, "z\n" * 60)]
