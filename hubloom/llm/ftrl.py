@@ -62,10 +62,12 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss on examples that were not trained on.
 
-    One example's worth of doubt is spread over all classes, as in Platt scaling, so that a sample
-    without errors does not drive the temperature to zero.
+    A standard normal prior on its logarithm shrinks it towards 1. So a few examples move it only a
+    little, and a sample without errors does not drive it to zero.
     """
-    examples, classes = logits.shape
-    doubt = 1 / (examples + 1)
-    targets = (1 - doubt) * np.eye(classes)[labels] + doubt / classes
-    return float(min(_TEMPERATURES, key=lambda t: -np.sum(targets * log_softmax(logits / t))))
+
+    def loss(temperature: float) -> float:
+        of_labels = log_softmax(logits / temperature)[np.arange(len(labels)), labels]
+        return np.log(temperature) ** 2 / 2 - of_labels.sum()
+
+    return float(min(_TEMPERATURES, key=loss))

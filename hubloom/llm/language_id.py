@@ -25,9 +25,6 @@ UNDETERMINED = "und"
 # The value of the constant feature, whose weights are the intercepts. It is like a strong n-gram's.
 _CONSTANT = 0.1
 
-# With fewer held-back examples than this, a fitted temperature would be mostly noise.
-_FEWEST_TO_CALIBRATE = 20
-
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -145,7 +142,7 @@ def _calibrated(model: LanguageClassifier, examples: DataFrame) -> LanguageClass
         return pa.array(list(map(model.logits, as_strings(texts))), pa.list_(pa.float64()))
 
     scored = examples.select("label", logits_of("text").alias("logits")).toArrow()
-    if len(scored) < _FEWEST_TO_CALIBRATE:
+    if not len(scored):
         return model
     logits = np.stack(scored["logits"].to_numpy())
     return replace(model, temperature=best_temperature(logits, scored["label"].to_numpy()))

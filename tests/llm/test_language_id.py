@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -69,6 +70,20 @@ def test_the_temperature_undoes_overconfidence():
     assert best_temperature(4 * logits, labels) == pytest.approx(4, rel=0.1)
 
 
+def test_a_few_held_back_examples_already_improve_the_probabilities(spark):
+    def texts(seeds: range) -> list[tuple[str, str]]:
+        return [(prose(n, 12, letters), lang) for lang, letters in ALPHABETS.items() for n in seeds]
+
+    def log_loss(model) -> float:
+        return -sum(
+            log_softmax(model.logits(text) / model.temperature)[model.languages.index(lang)]
+            for text, lang in texts(range(100, 150))
+        )
+
+    small = fit_classifier(frame(spark, LABELLED, texts(range(32))))
+    assert log_loss(small) < log_loss(replace(small, temperature=1.0))
+
+
 def test_the_query_is_accurate_and_calibrated_on_held_out_documents(spark, sample_dir):
     truth = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     rows = queries.language_id(spark, sample_dir).collect()
