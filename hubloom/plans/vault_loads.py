@@ -43,6 +43,13 @@ def loads_in(spark: SparkSession, layer: str, model: VaultModel) -> dict[datetim
     return load_calendar(tables, model.event_times)
 
 
+def _announced_loads(vault: Vault, cleansed: str) -> dict[datetime, Coverage]:
+    """The loads of a layer, of which the vault is told so that it can size its buckets."""
+    calendar = loads_in(vault.spark, cleansed, vault.model)
+    vault.expect(calendar)
+    return calendar
+
+
 def quality_report(vault: VaultReader) -> DataFrame:
     """Row counts, orphans and open versions over the whole vault, with a verdict."""
     return checks.check_report(vault, _orphan_checks(vault.model))
@@ -64,7 +71,7 @@ def load_run(vault: Vault, cleansed: str, clock: datetime, *, resume: bool = Tru
     The run takes each table's last load up to then, even if an earlier run has taken it. If there
     is none in any table, the run is refused and nothing is written.
     """
-    coverage = latest_loads(loads_in(vault.spark, cleansed, vault.model), as_utc(clock))
+    coverage = latest_loads(_announced_loads(vault, cleansed), as_utc(clock))
     _load(vault, cleansed_sources(vault.spark, cleansed, vault.model), coverage, clock, resume)
     return check_newest_run(vault)
 
@@ -88,7 +95,7 @@ def run_schedule(vault: Vault, cleansed: str, clocks: Iterable[datetime]) -> Dat
         The :func:`quality_report` of each ``run_dts``, with each table's ``newest_load_dts``.
     """
     vault.create_tables()
-    calendar = loads_in(vault.spark, cleansed, vault.model)
+    calendar = _announced_loads(vault, cleansed)
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
 
     def checked(clock: datetime) -> DataFrame:
@@ -127,7 +134,7 @@ def catch_up(
         check: log the quality checks after each run. They see the vault as that run left it and
             only warn, so the next run does not wait for them.
     """
-    calendar, runs = loads_in(vault.spark, cleansed, vault.model), vault.runs()
+    calendar, runs = _announced_loads(vault, cleansed), vault.runs()
     sources = cleansed_sources(vault.spark, cleansed, vault.model)
     with background_jobs(vault.spark, threads=1) as submit:
         for load_ts, following in pairwise([*calendar, datetime.max]):

@@ -23,6 +23,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same from any folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> list[str]:
     """Sorted names in a folder, if it exists; by default without those that Spark hides."""
     system, location = _locate(spark, folder)

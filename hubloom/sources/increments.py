@@ -25,12 +25,13 @@ from functools import partial
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubloom.schema import INT, schema_of
 from hubloom.sources import files
+from hubloom.sources.buckets import can_hold, is_in_place, open_bucketed, save_bucketed
 from hubloom.sources.tables import empty_table
 
 # Optional column with the day of a row's event, as days since 1970. Tables that have it can be
@@ -40,6 +41,9 @@ EVENT_DAY = "_event_day"
 _LOG_SCHEMA = "increment string, table string, rows bigint, label string, counts map<string,bigint>"
 _LEAST_ROWS_PER_TASK = 40_000
 
+# This halves hex digests, which the default codec leaves as they are. Higher levels do worse.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # The most keys whose 64-bit hashes go to every executor, to pick stored rows without a shuffle.
 PROBE_KEYS = 4_000_000
 
@@ -54,6 +58,7 @@ class Receipt:
         counts: any further figures that the writer wants to keep.
         replaces_from: for a merged part, the first increment whose part it stands in for.
         level: how many times over it has been merged.
+        buckets: the number of buckets by the table's first column, or 0 for plain files.
     """
 
     increment: str
@@ -64,6 +69,7 @@ class Receipt:
     counts: dict[str, int] = field(default_factory=dict)
     replaces_from: str | None = None
     level: int = 0
+    buckets: int = 0
 
     def has_rows(self, days: Collection[int] | None = None) -> bool:
         """Whether this part has any rows, on one of ``days`` if they are given."""
@@ -165,7 +171,7 @@ class IncrementStore:
         if not files.exists(self.spark, f"{self.root}/{table}"):
             empty_table(self.spark, schema).write.parquet(self.location(table, "none"))
 
-    def write(self, table: str, increment: str, rows: DataFrame) -> Receipt:
+    def write(self, table: str, increment: str, rows: DataFrame, buckets: int = 0) -> Receipt:
         """Write a table's part of an increment. It stays invisible until :meth:`commit`.
 
         Each file is sorted by event day, so that a reader of some days skips the pages of others.
@@ -176,21 +182,29 @@ class IncrementStore:
         metrics = [F.expr("count(*) AS rows")]
         if EVENT_DAY in rows.columns:
             metrics.append(F.expr(f"sort_array(collect_set({EVENT_DAY})) AS days"))
-            rows = rows.sortWithinPartitions(EVENT_DAY)
+            rows = rows if buckets else rows.sortWithinPartitions(EVENT_DAY)
         written = Observation()
-        writer = rows.observe(written, *metrics).write.mode("overwrite")
-        writer.parquet(self.location(table, increment))
-        return Receipt(increment, table, **written.get)
+        writer = rows.observe(written, *metrics).write
+        self._save(writer, self.location(table, increment), rows.columns, buckets)
+        return Receipt(increment, table, **written.get, buckets=buckets)
 
-    def write_many(self, table: str, rows: DataFrame) -> str:
+    def write_many(self, table: str, rows: DataFrame, buckets: int = 0) -> str:
         """Write a new store's table whole, each row to its ``increment``, and return its folder."""
         if self.increments():
             raise ValueError(f"{self.root} has committed increments, which cannot change")
         folder = f"{self.root}/{table}"
         writer = rows.write.partitionBy("increment").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
+        self._save(writer, folder, rows.columns, buckets)
         return folder
 
+    def _save(self, writer: DataFrameWriter, path: str, columns: list[str], buckets: int) -> None:
+        writer = writer.mode("overwrite").options(**_COMPRESSION)
+        if buckets:
+            writer = writer.sortBy(EVENT_DAY) if EVENT_DAY in columns else writer
+            save_bucketed(self.spark, writer, path, columns[0], buckets)
+        else:
+            writer.parquet(path)
+
     def commit(self, increment: str, receipts: Iterable[Receipt]) -> None:
         """Make the written parts of an increment visible, all at once."""
         receipts = list(receipts)
@@ -250,6 +264,34 @@ class IncrementStore:
             rows = rows.where(_is_on(days))
         return rows.coalesce(ceil(sum(part.rows for part in parts) / _LEAST_ROWS_PER_TASK))
 
+    def read_buckets(
+        self,
+        table: str,
+        schema: T.StructType,
+        *,
+        receipts: Iterable[Receipt],
+        days: Collection[int] | None = None,
+        verify: bool = False,
+    ) -> DataFrame | None:
+        """Like :meth:`read`, but ready to join and group by the first column without a shuffle.
+
+        Args:
+            verify: scan the keys first, in case files were altered after they were written.
+
+        Returns:
+            None unless all parts lie in the same buckets and have not outgrown them.
+        """
+        parts = _parts(table, receipts, days)
+        if len({part.buckets for part in parts}) != 1:
+            return None
+        if not can_hold(buckets := parts[0].buckets, sum(part.rows for part in parts)):
+            return None
+        folders = [f"increment={part.increment}" for part in parts]
+        rows = open_bucketed(self.spark, f"{self.root}/{table}", folders, schema, buckets)
+        if rows is None or (verify and not is_in_place(rows, buckets)):
+            return None
+        return rows if days is None else rows.where(_is_on(days))
+
     def read_matching(
         self,
         table: str,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import ConstraintError
-from hubloom.operators.rows import union_all
+from hubloom.operators.rows import union_all, unseen
 from hubloom.schema import INT, TEXT
 from hubloom.sources.increments import EVENT_DAY
 from hubloom.vault.model import LOAD_DTS, ComputedSatellite, Hub, Link, VaultTable, key_columns
@@ -25,7 +25,8 @@ def audit_keys(run: "Run") -> None:
     """Raise unless every key that the run wrote or points to is held by exactly one row.
 
     All keys of a vault are hashes, so one aggregation checks every constraint at once. It counts
-    each key's mentions before the shuffle, which makes a very popular parent harmless.
+    each key's mentions before the shuffle, which makes a very popular parent harmless. Tables in
+    common buckets are compared where they lie, and send only their broken keys.
     """
     mentions = list(_mentions_to_check(run))
     if not mentions:
@@ -65,11 +66,46 @@ def _mentions_to_check(run: "Run") -> Iterator[DataFrame]:
             for child in model.tables
             if table.name in child.parents and not _parent_is_certain(run, child, table)
         ]
-        if children or not _is_certainly_unique(run, table):
-            identity = (column for column in table.primary_key if column != LOAD_DTS.name)
-            yield mentions(_holders(run, table, children), F.concat_ws("|", *identity), table.name)
-        for child in children:
-            yield mentions(run.added(child.name), F.col(table.hash_column), table.name, child.name)
+        if not children and _is_certainly_unique(run, table):
+            continue
+        key, identity = F.col(table.hash_column), F.concat_ws("|", *_identity(table))
+        if _share_buckets(run, table, children):
+            yield mentions(_repeated(run, table), identity, table.name)
+            pointing = {child.name: _parentless(run, child, table) for child in children}
+        else:
+            yield mentions(_holders(run, table, children), identity, table.name)
+            pointing = {child.name: run.added(child.name) for child in children}
+        for child, rows in pointing.items():
+            yield mentions(rows, key, table.name, child)
+
+
+def _identity(table: VaultTable) -> list[str]:
+    """The columns that tell apart the rows which one run adds to a table."""
+    return [column for column in table.primary_key if column != LOAD_DTS.name]
+
+
+def _share_buckets(run: "Run", table: VaultTable, children: list[VaultTable]) -> bool:
+    layouts = {(t.hash_column, run.receipt(t.name).buckets) for t in (table, *children)}
+    return len(layouts) == 1 and run.receipt(table.name).buckets > 0
+
+
+def _repeated(run: "Run", table: VaultTable) -> DataFrame:
+    """One row per holder of each key that this run wrote and that has several."""
+    held = run.added(table.name, by_key=True).groupBy(*_identity(table)).count()
+    if isinstance(table, Hub | Link):
+        earlier = _earlier(run, table, [table], by_key=True)
+        before = earlier.groupBy(table.hash_column).agg(F.expr("count(*) AS before"))
+        held = held.join(before, table.hash_column, "left")
+        held = held.withColumn("count", F.col("count") + F.zeroifnull("before"))
+    return held.where("count > 1").withColumn("_holder", F.expr("explode(sequence(1L, count))"))
+
+
+def _parentless(run: "Run", child: VaultTable, parent: VaultTable) -> DataFrame:
+    """The keys that this run wrote to ``child`` and that ``parent`` lacks."""
+    key = [parent.hash_column]
+    asked = run.added(child.name, by_key=True).select(*key)
+    older = unseen(asked, run.added(parent.name, by_key=True), key)
+    return unseen(older, _earlier(run, parent, [child], by_key=True), key)
 
 
 def _holders(run: "Run", table: VaultTable, children: list[VaultTable]) -> DataFrame:
@@ -78,13 +114,20 @@ def _holders(run: "Run", table: VaultTable, children: list[VaultTable]) -> DataF
     if not isinstance(table, Hub | Link):
         return added
     askers = children if _is_certainly_unique(run, table) else [table, *children]
+    return added.union(_earlier(run, table, askers))
+
+
+def _earlier(
+    run: "Run", table: VaultTable, askers: list[VaultTable], by_key: bool = False
+) -> DataFrame:
+    """At least those earlier rows of a table whose keys this run wrote to one of ``askers``."""
     receipts = [run.receipt(asker.name) for asker in askers]
     days, key = None, [table.hash_column]
     if all(run.model.shares_event_day(asker, table) for asker in askers):
         days, key = {day for receipt in receipts for day in receipt.days}, [*key, EVENT_DAY]
     keys = union_all(run.added(asker.name).select(*key) for asker in askers)
     key_rows = sum(receipt.rows for receipt in receipts)
-    return added.union(run.earlier_among(table.name, keys, key_rows, days))
+    return run.earlier_among(table.name, keys, key_rows, days, by_key=by_key)
 
 
 def _is_certainly_unique(run: "Run", table: VaultTable) -> bool:

@@ -5,7 +5,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.operators.rows import distinct_unseen, unseen, without_nulls
+from hubloom.operators.rows import distinct_unseen, without_nulls
 from hubloom.vault import expressions
 from hubloom.vault.layout import day_column
 from hubloom.vault.model import Hub, Link, Satellite, VaultTable, Versioning, key_columns
@@ -34,23 +34,26 @@ def _new_keys(hub: Hub, run: "Run") -> DataFrame:
     """Compare plain business keys, so that only the new ones are hashed, once each."""
     mentions = expressions.business_keys(hub, run.sources, *day_column(run.model, hub))
     fresh = distinct_unseen(mentions, run.comparable(hub.name, mentions))
-    return expressions.with_hub_hash(fresh, hub)
+    return expressions.with_hub_hash(fresh, hub, run.buckets[hub.name])
 
 
 def _new_relationships(link: Link, run: "Run") -> DataFrame:
     """Merge a relationship's many mentions before hashing it.
 
-    Events hardly repeat. They are merged by hash key, so that the anti join reuses that shuffle.
+    Events hardly repeat. They are merged by hash key, so that the join reuses that shuffle. It is
+    an outer join because Spark would move an anti join ahead of the shuffle, and shuffle twice.
     """
     source = run.sources[link.source]
     if run.model.is_plain_relationship(link):
         columns = key_columns(link.key)
         keys = without_nulls(source, columns).select(*columns).distinct()
-        delivered = expressions.with_own_hash(keys, link)
+        delivered = expressions.with_own_hash(keys, link, run.buckets[link.name])
     else:
-        delivered = expressions.first_per_hash(source, link)
-    stored = run.comparable(link.name, _source_hashes(link, run))
-    return expressions.with_link_columns(unseen(delivered, stored, [link.hash_column]), link)
+        delivered = expressions.first_per_hash(run.keyed_rows(link), link)
+    stored = run.comparable(link.name, _source_hashes(link, run), by_key=True)
+    stored = stored.select(link.hash_column, F.lit(True).alias("_stored"))
+    fresh = delivered.join(stored, link.hash_column, "left").where("_stored IS NULL")
+    return expressions.with_link_columns(fresh, link)
 
 
 def _source_hashes(table: Link | Satellite, run: "Run") -> DataFrame:
@@ -59,20 +62,23 @@ def _source_hashes(table: Link | Satellite, run: "Run") -> DataFrame:
 
 
 def _delivered_versions(satellite: Satellite, run: "Run") -> DataFrame:
-    source = run.sources[satellite.source]
-    if satellite.versioning is Versioning.DELIVERIES:
-        delivered = expressions.first_per_business_key(source, satellite)
-        rows = expressions.with_hash_diff(delivered, satellite)
+    keyed = run.keyed_rows(satellite)
+    if satellite.versioning is not Versioning.DELIVERIES:
+        delivered = expressions.first_per_hash(keyed, satellite)
+    elif run.buckets[satellite.name]:
+        delivered = expressions.first_per_hash(keyed, satellite, per=key_columns(satellite.key))
     else:
-        delivered = expressions.first_per_hash(source, satellite)
-        rows = _compared(expressions.with_hash_diff(delivered, satellite), satellite, run)
+        delivered = expressions.first_per_business_key(run.sources[satellite.source], satellite)
+    rows = expressions.with_hash_diff(delivered, satellite)
+    if satellite.versioning is not Versioning.DELIVERIES:
+        rows = _compared(rows, satellite, run)
     return expressions.with_attributes(rows, satellite.attributes)
 
 
 def _compared(delivered: DataFrame, satellite: Satellite, run: "Run") -> DataFrame:
     """Flag each row by its key's newest stored version, and give it the next ``version_no``."""
     stored = (
-        run.comparable(satellite.name, _source_hashes(satellite, run))
+        run.comparable(satellite.name, _source_hashes(satellite, run), by_key=True)
         .groupBy(satellite.hash_column)
         .agg(F.expr("max_by(hash_diff, load_dts) AS _open_diff"), F.expr("count(*) AS _stored"))
     )

@@ -61,15 +61,26 @@ def business_keys(hub: Hub, sources: Mapping[str, DataFrame], *kept: str) -> Dat
     return union_all(mentions(sources[name], key) for name, key in hub.sources.items())
 
 
-def with_hub_hash(keys: DataFrame, hub: Hub) -> DataFrame:
-    """Add the hash key to rows that hold the hub's business key."""
-    parts = tuple(part.name for part in hub.business_key)
-    return keys.withColumn(hub.hash_column, key_hash(keys, parts))
+def _with_hash(rows: DataFrame, name: str, parts: KeyParts, buckets: int) -> DataFrame:
+    """Hash again after the shuffle, since a hash takes more room than the values it is made of."""
+    if buckets:
+        rows = rows.repartition(buckets, key_hash(rows, parts))
+    return rows.withColumn(name, key_hash(rows, parts))
 
 
-def with_own_hash(rows: DataFrame, table: Link | Satellite) -> DataFrame:
-    """Add a link's or satellite's hash key to rows of its source."""
-    return rows.withColumn(table.hash_column, key_hash(rows, table.key))
+def with_hub_hash(keys: DataFrame, hub: Hub, buckets: int = 0) -> DataFrame:
+    """Add the hash key to rows that hold the hub's business key, optionally in buckets by it."""
+    return _with_hash(keys, hub.hash_column, tuple(part.name for part in hub.business_key), buckets)
+
+
+def with_own_hash(rows: DataFrame, table: Link | Satellite, buckets: int = 0) -> DataFrame:
+    """Add a link's or satellite's hash key to rows of its source, optionally in buckets by it."""
+    return _with_hash(rows, table.hash_column, table.key, buckets)
+
+
+def keyed_rows(source: DataFrame, table: Link | Satellite, buckets: int = 0) -> DataFrame:
+    """The source rows that have a whole key, as :func:`with_own_hash` gives them."""
+    return with_own_hash(without_nulls(source, key_columns(table.key)), table, buckets)
 
 
 def with_hash_diff(rows: DataFrame, satellite: Satellite) -> DataFrame:
@@ -99,13 +110,14 @@ def precedence(source: DataFrame, table: Link | Satellite) -> list[str]:
     return [*copied, *compared, *key_columns(table.key)]
 
 
-def first_per_hash(source: DataFrame, table: Link | Satellite, *earlier: str) -> DataFrame:
-    """One source row per hash key, partitioned by it, so that a join on it needs no new shuffle.
+def first_per_hash(
+    keyed: DataFrame, table: Link | Satellite, *earlier: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """One of the :func:`keyed_rows` per hash key and value of ``per``.
 
     The lowest values of the ``earlier`` columns win before the :func:`precedence` is asked.
     """
-    keyed = with_own_hash(without_nulls(source, key_columns(table.key)), table)
-    return first_per_key(keyed, [table.hash_column], [*earlier, *precedence(source, table)])
+    return first_per_key(keyed, [table.hash_column, *per], [*earlier, *precedence(keyed, table)])
 
 
 def first_per_business_key(source: DataFrame, table: Satellite, *per: str) -> DataFrame:

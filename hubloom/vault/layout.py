@@ -1,15 +1,17 @@
 """How a vault's runs and tables are named and typed in storage."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hubloom.functions.times import as_utc
 from hubloom.schema import INT, Field, struct_of
-from hubloom.sources.increments import EVENT_DAY, event_day
-from hubloom.vault.model import VaultModel, VaultTable
+from hubloom.sources.buckets import bucket_count, can_hold
+from hubloom.sources.increments import EVENT_DAY, Receipt, event_day
+from hubloom.sources.loads import Coverage
+from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable
 
 
 def increment_of(load_dts: datetime) -> str:
@@ -28,6 +30,39 @@ def stored_schema(model: VaultModel, name: str) -> T.StructType:
     return struct_of([*table.fields, *(Field(day, INT) for day in day_column(model, table))])
 
 
+def table_buckets(
+    spark: SparkSession,
+    model: VaultModel,
+    stored: Iterable[Receipt],
+    coverage: Coverage,
+    expected_rows: Mapping[str, int],
+) -> dict[str, int]:
+    """The number of buckets in which a run writes each table, or 0 for plain files.
+
+    A hub or link and its satellites share one number, and keep it until a single run outgrows it.
+    A computed satellite joins them if it is made from its parent's rows, which come in buckets.
+
+    Args:
+        coverage: what the run's sources hold.
+        expected_rows: each source's rows in all known loads. Without them no buckets are begun.
+    """
+    used = {part.table: part.buckets for part in stored}
+
+    def count(table: VaultTable) -> int:
+        if isinstance(table, ComputedSatellite) and table.parent not in table.inputs:
+            return 0
+        family = [other for other in model.tables if other.hash_column == table.hash_column]
+        sources = {source for other in family for source in other.keys_by_source}
+        delivered = sum(coverage[source].rows for source in sources & coverage.keys())
+        so_far = max(used.get(other.name, 0) for other in family)
+        if can_hold(so_far, delivered) or not (so_far or expected_rows):
+            return so_far
+        expected = sum(expected_rows.get(source, 0) for source in sources)
+        return bucket_count(spark, max(delivered, expected))
+
+    return {table.name: count(table) for table in model.tables}
+
+
 def dated_sources(model: VaultModel, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The sources that a model reads, checked against it, those of events with their event day."""
     model.check_sources(sources)

@@ -1,6 +1,7 @@
 """Reading a vault's tables, however they are kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ class VaultReader(ABC):
     def stored_rows(self, name: str) -> DataFrame:
         """A table's rows without end dates, with at least the columns that are stored."""
 
+    def examined_rows(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The :meth:`stored_rows` of some tables, for checks that take nothing on trust."""
+        return {name: self.stored_rows(name) for name in names}
+
     def table(self, name: str) -> DataFrame:
         """All rows of a table. Histories also get ``load_end_dts``, after ``load_dts``."""
         table = self.model[name]

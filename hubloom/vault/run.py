@@ -1,7 +1,8 @@
 """One incremental load of a vault: write each table's new rows, audit them, commit."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,15 +12,23 @@ from pyspark.sql import functions as F
 from hubloom.functions.times import as_utc, instant
 from hubloom.operators.constraints import require_no_violations, violation_counts
 from hubloom.operators.rows import conformed
-from hubloom.runtime import in_dependency_order
+from hubloom.runtime import in_dependency_order, in_parallel
 from hubloom.schema import LOAD_TS
 from hubloom.sources import files
 from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
-from hubloom.vault.layout import dated_sources, increment_of, stored_schema
-from hubloom.vault.model import ComputedSatellite, VaultModel, VaultTable, inputs_of
+from hubloom.vault.expressions import keyed_rows
+from hubloom.vault.layout import dated_sources, increment_of, stored_schema, table_buckets
+from hubloom.vault.model import (
+    ComputedSatellite,
+    Link,
+    Satellite,
+    VaultModel,
+    VaultTable,
+    inputs_of,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +44,7 @@ class Run:
         load_dts: the run's clock; "today" in any rule is its date.
         sources: the run's input rows by source name.
         kept_tables: the tables that an earlier attempt at this run had finished.
+        buckets: the number of buckets that each table is written in, or 0.
     """
 
     def __init__(
@@ -46,6 +56,7 @@ class Run:
         *,
         resume: bool = True,
         coverage: Coverage | None = None,
+        expected_rows: Mapping[str, int] | None = None,
     ):
         self.model = model
         self.load_dts = as_utc(load_dts)
@@ -60,6 +71,10 @@ class Run:
         self._committed = store.receipts()
         self._written: dict[str, Receipt] = {}
         self._coverage = self._measure_coverage() if coverage is None else coverage
+        self._shared: dict[str, DataFrame] = {}
+        self.buckets = table_buckets(
+            store.spark, model, self._committed, self._coverage or {}, expected_rows or {}
+        )
 
     def _measure_coverage(self) -> Coverage | None:
         """Look at the sources, unless there is no history that their days could rule out."""
@@ -74,13 +89,27 @@ class Run:
     def _read(self, name: str, receipts: list[Receipt], days: Collection[int] | None) -> DataFrame:
         return self._store.read(name, stored_schema(self.model, name), receipts=receipts, days=days)
 
+    def _read_buckets(
+        self, name: str, receipts: list[Receipt], days: Collection[int] | None
+    ) -> DataFrame | None:
+        schema = stored_schema(self.model, name)
+        return self._store.read_buckets(name, schema, receipts=receipts, days=days)
+
+    def keyed_rows(self, table: Link | Satellite) -> DataFrame:
+        """A table's source rows with their hash key, in the table's buckets if it has any."""
+        if table.name in self._shared:
+            return self._shared[table.name]
+        return keyed_rows(self.sources[table.source], table, self.buckets[table.name])
+
     def earlier(self, name: str, days: Collection[int] | None = None) -> DataFrame:
         """A table as the previous runs left it, optionally only for some event days."""
         return self._read(name, self._committed, days)
 
-    def added(self, name: str) -> DataFrame:
-        """The rows that this run has written to a table."""
-        return self._read(name, [self._written[name]], None)
+    def added(self, name: str, *, by_key: bool = False) -> DataFrame:
+        """The rows that this run has written to a table; with ``by_key``, in their buckets."""
+        receipts = [self._written[name]]
+        rows = self._read_buckets(name, receipts, None) if by_key else None
+        return self._read(name, receipts, None) if rows is None else rows
 
     def receipt(self, name: str) -> Receipt:
         """How many rows this run has written to a table, and of which event days."""
@@ -96,23 +125,34 @@ class Run:
         return sum(part.rows for part in receipts if part.table == name and part.has_rows(days))
 
     def earlier_among(
-        self, name: str, keys: DataFrame, key_rows: int, days: Collection[int] | None
+        self,
+        name: str,
+        keys: DataFrame,
+        key_rows: int,
+        days: Collection[int] | None,
+        *,
+        by_key: bool = False,
     ) -> DataFrame:
         """At least the earlier rows of a table that agree with one of ``keys``.
 
         See :meth:`IncrementStore.read_matching`.
+
+        Args:
+            by_key: the rows are only joined or grouped by hash key, so whole buckets will do.
         """
+        if by_key and (rows := self._read_buckets(name, self._committed, days)) is not None:
+            return rows
         schema = stored_schema(self.model, name)
         return self._store.read_matching(
             name, schema, keys, key_rows, receipts=self._committed, days=days
         )
 
-    def comparable(self, name: str, keys: DataFrame) -> DataFrame:
+    def comparable(self, name: str, keys: DataFrame, *, by_key: bool = False) -> DataFrame:
         """Like :meth:`earlier_among`, for at most one key per row of the table's sources."""
         table, coverage = self.model[name], self._coverage or {}
         delivered = sum(coverage[source].rows for source in coverage.keys() & table.keys_by_source)
         days = self.event_days(self.model.event_source(table))
-        return self.earlier_among(name, keys, delivered, days)
+        return self.earlier_among(name, keys, delivered, days, by_key=by_key)
 
     def event_days(self, source: str | None) -> Sequence[int] | None:
         """The days of this run's events in a source, or None where all days must be read."""
@@ -137,7 +177,30 @@ class Run:
         awaited = {name for table in pending for name in inputs_of(table)}
         pending.sort(key=lambda table: table.name not in awaited and not inputs_of(table))
         needs = {table.name: inputs_of(table) for table in pending}
-        in_dependency_order(self._store.spark, self._write_or_resume, needs)
+        with self._sharing_sources(pending):
+            in_dependency_order(self._store.spark, self._write_or_resume, needs)
+
+    @contextmanager
+    def _sharing_sources(self, tables: list[VaultTable]) -> Iterator[None]:
+        """Shuffle a source once for a link and its satellites, and cache it while they load."""
+        links = {t.name: t for t in tables if isinstance(t, Link) and self.buckets[t.name] > 1}
+        for table in tables:
+            link = links.get(table.parent) if isinstance(table, Satellite) else None
+            if link and link.keys_by_source == table.keys_by_source:
+                if link.name not in self._shared:
+                    # Spark caches by plan, and another vault may be loading the same source.
+                    own = self.keyed_rows(link).withColumn("_run", F.lit(id(self)))
+                    self._shared[link.name] = own.persist()
+                self._shared[table.name] = self._shared[link.name]
+        cached = [self._shared[name] for name in links.keys() & self._shared.keys()]
+        try:
+            # Only a filled cache tells the planner how it is partitioned.
+            in_parallel(self._store.spark, lambda rows: rows.count(), cached)
+            yield
+        finally:
+            self._shared.clear()
+            for rows in cached:
+                rows.unpersist()
 
     def commit(self, audit: bool = True) -> None:
         """Write what is left, check the keys unless ``audit`` is off, and publish the run."""
@@ -187,7 +250,7 @@ class Run:
             .where(f"NOT {UNCHANGED}")
             .drop(KNOWN, UNCHANGED)
         )
-        receipt = self._store.write(table.name, self._increment, kept)
+        receipt = self._store.write(table.name, self._increment, kept, self.buckets[table.name])
 
         metrics = observed.get
         changed, unchanged = metrics.pop("changed"), metrics.pop("unchanged")

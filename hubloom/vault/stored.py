@@ -5,7 +5,8 @@ worked out on reading, and closing a version and opening the next are one and th
 """
 
 import logging
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -47,7 +48,17 @@ class VaultSnapshot(VaultReader):
         return [datetime.fromisoformat(run) for run in visible]
 
     def stored_rows(self, name: str) -> DataFrame:
-        return self._read(name, self.receipts())
+        return self._read_by_key(name, self.receipts())
+
+    def examined_rows(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        names = list(dict.fromkeys(names))
+        read = partial(self._read_by_key, receipts=self.receipts(), verify=True)
+        return dict(zip(names, in_parallel(self.spark, read, names)))
+
+    def _read_by_key(self, name: str, receipts: list[Receipt], verify: bool = False) -> DataFrame:
+        schema = stored_schema(self.model, name)
+        rows = self._store.read_buckets(name, schema, receipts=receipts, verify=verify)
+        return self._read(name, receipts) if rows is None else rows
 
     def _read(self, name: str, receipts: list[Receipt]) -> DataFrame:
         return self._store.read(name, stored_schema(self.model, name), receipts=receipts)
@@ -56,15 +67,17 @@ class VaultSnapshot(VaultReader):
         """The rows that the newest run added to ``child``, and those that can be their parents."""
         receipts, key = self.receipts(), hash_column_of(parent)
         added = [part for part in receipts if part.table == child][-1:]
-        children = self._read(child, added)
+        children = self._read_by_key(child, added)
         days, keys = None, children.select(key)
         if self.model.shares_event_day(self.model[child], self.model[parent]):
             days = [day for part in added for day in part.days]
             keys = children.select(key, EVENT_DAY)
         schema, key_rows = stored_schema(self.model, parent), sum(part.rows for part in added)
-        parents = self._store.read_matching(
-            parent, schema, keys, key_rows, receipts=receipts, days=days
-        )
+        parents = self._store.read_buckets(parent, schema, receipts=receipts, days=days)
+        if parents is None:
+            parents = self._store.read_matching(
+                parent, schema, keys, key_rows, receipts=receipts, days=days
+            )
         return Relationship(children, parents, key)
 
 
@@ -74,6 +87,17 @@ class Vault(VaultSnapshot):
     def __init__(self, spark: SparkSession, root: str, model: VaultModel):
         super().__init__(IncrementStore(spark, root), model)
         self.root = root
+        self._expected_rows: Counter[str] = Counter()
+
+    def expect(self, calendar: Mapping[datetime, Coverage]) -> None:
+        """Have tables stored in buckets by hash key, as many as these loads will need.
+
+        Runs, checks and queries then join and group them by that key without a shuffle. Tables
+        that already have buckets keep them, with or without this call.
+        """
+        self._expected_rows = Counter()
+        for coverage in calendar.values():
+            self._expected_rows.update({name: extent.rows for name, extent in coverage.items()})
 
     def create_tables(self) -> None:
         """Store each table that is missing, typed and empty, for readers of plain Parquet."""
@@ -113,7 +137,15 @@ class Vault(VaultSnapshot):
         """
         if not self.is_due(load_dts):
             raise RunOrderError(f"run {load_dts} is already stored")
-        return Run(self._store, self.model, sources, load_dts, resume=resume, coverage=coverage)
+        return Run(
+            self._store,
+            self.model,
+            sources,
+            load_dts,
+            resume=resume,
+            coverage=coverage,
+            expected_rows=self._expected_rows,
+        )
 
     def load(
         self,

@@ -1,5 +1,6 @@
 """A raw vault as views over sources that keep all their loads."""
 
+from collections import Counter
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -29,11 +30,19 @@ class VirtualVault(VaultReader):
 
     Each distinct ``load_ts`` of the sources counts as a run, and the tables equal those that a
     :class:`Vault` holds after loading these runs one by one. Use it to try a model, or to build a
-    mart straight from a persistent staging area.
+    mart straight from a persistent staging area. Tables named in ``buckets`` come in so many
+    partitions by hash key.
     """
 
-    def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame], model: VaultModel):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Mapping[str, DataFrame],
+        model: VaultModel,
+        buckets: Mapping[str, int] | None = None,
+    ):
         super().__init__(spark, model)
+        self._buckets = Counter(buckets)
         self._sources = {
             name: rows.withColumn("load_dts", F.col(LOAD_TS.name))
             for name, rows in dated_sources(model, sources).items()
@@ -58,21 +67,27 @@ class VirtualVault(VaultReader):
         dated = day_column(self.model, hub)
         mentions = expressions.business_keys(hub, self._sources, "load_dts", *dated)
         keys = _first_seen(mentions, [part.name for part in hub.business_key] + dated)
-        return expressions.with_hub_hash(keys, hub)
+        return expressions.with_hub_hash(keys, hub, self._buckets[hub.name])
 
     def _link(self, link: Link) -> DataFrame:
-        source = self._sources[link.source]
+        source, buckets = self._sources[link.source], self._buckets[link.name]
         if self.model.is_plain_relationship(link):
             columns = key_columns(link.key)
             keys = _first_seen(without_nulls(source, columns), columns)
-            first = expressions.with_own_hash(keys, link)
+            first = expressions.with_own_hash(keys, link, buckets)
         else:
-            first = expressions.first_per_hash(source, link, "load_dts")
+            keyed = expressions.keyed_rows(source, link, buckets)
+            first = expressions.first_per_hash(keyed, link, "load_dts")
         return expressions.with_link_columns(first, link)
 
     def _satellite(self, satellite: Satellite) -> DataFrame:
         source = self._sources[satellite.source]
-        rows = expressions.first_per_business_key(source, satellite, "load_dts")
+        if buckets := self._buckets[satellite.name]:
+            keyed = expressions.keyed_rows(source, satellite, buckets)
+            per = [*key_columns(satellite.key), "load_dts"]
+            rows = expressions.first_per_hash(keyed, satellite, per=per)
+        else:
+            rows = expressions.first_per_business_key(source, satellite, "load_dts")
         rows = expressions.with_hash_diff(rows, satellite)
         if satellite.versioning is not Versioning.DELIVERIES:
             key = satellite.hash_column

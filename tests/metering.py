@@ -1,4 +1,4 @@
-"""Counting the jobs and shuffled rows of a piece of work."""
+"""Counting the jobs of a piece of work, and what they shuffle, write and hold in memory."""
 
 import uuid
 from collections.abc import Iterator
@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 class Work:
     jobs: int = 0
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
+    writers_memory: int = 0
+    most_tasks: int = 0
 
 
 @contextmanager
@@ -28,4 +32,11 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     work.jobs = len(jobs)
-    work.shuffled_rows = sum(finished.lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    attempts = [finished.lastStageAttempt(stage) for stage in stages]
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in attempts)
+    work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in attempts)
+    work.written_bytes = sum(stage.outputBytes() for stage in attempts)
+    if attempts:
+        largest_write = max(attempts, key=lambda stage: stage.outputRecords())
+        work.writers_memory = largest_write.peakExecutionMemory()
+        work.most_tasks = max(stage.numTasks() for stage in attempts)
