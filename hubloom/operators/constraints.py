@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubloom.operators.rows import all_present, stacked, without_nulls
+from hubloom.operators.rows import aggregate_each, all_present
 from hubloom.schema import Field
 
 _EXAMPLES_IN_ERROR = 5
@@ -142,24 +142,19 @@ def check_foreign_key(
 def count_orphans(relationships: Mapping[str, Relationship]) -> DataFrame:
     """Count, per named relationship, the child rows whose key is null or absent from the parent.
 
-    Children and parents of all relationships meet in one aggregation instead of one join each,
-    and a popular key is counted before the shuffle.
+    A popular key is counted before the shuffle, and a table in buckets by the key needs none.
     """
-    mentions = [
-        child.select(child[key].cast("string").alias("key"), F.lit(True).alias("is_child")).union(
-            without_nulls(parent, [key]).select(parent[key].cast("string"), F.lit(False))
-        )
-        for child, parent, key in relationships.values()
-    ]
-    return (
-        stacked(mentions)
-        .groupBy("key", "table_no")
-        .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
-        .groupBy(F.lit(list(relationships))[F.col("table_no")].alias("check_name"))
-        .agg(
-            F.expr("sum(children) AS child_rows"),
-            F.expr("sum(if(parents = 0, children, 0)) AS orphan_rows"),
-            F.expr("count(key) FILTER (WHERE parents = 0) AS orphan_keys"),
-        )
-        .withColumn("is_issue", F.col("orphan_rows") > 0)
-    )
+
+    def per_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        text = F.col(key).cast("string").alias("key")
+        children = child.select(text).groupBy("key").agg(F.count("*").alias("children"))
+        parents = parent.select(text).distinct().withColumn("is_held", F.lit(True))
+        return children.join(parents, "key", "left")
+
+    return aggregate_each(
+        {name: per_key(*relationship) for name, relationship in relationships.items()},
+        "check_name",
+        F.expr("zeroifnull(sum(children)) AS child_rows"),
+        F.expr("zeroifnull(sum(children) FILTER (WHERE is_held IS NULL)) AS orphan_rows"),
+        F.expr("count(key) FILTER (WHERE is_held IS NULL) AS orphan_keys"),
+    ).withColumn("is_issue", F.col("orphan_rows") > 0)

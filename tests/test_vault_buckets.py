@@ -135,3 +135,14 @@ def test_a_relative_root_is_not_taken_from_the_catalogs_folder(large, staged, tm
     vault = Vault(large, os.path.relpath(tmp_path), MODEL.only("hub_user"))
     assert vault_loads.catch_up(vault, staged, check=False).table("hub_user").count() == USERS
     assert large.read.parquet(f"{tmp_path}/hub_user").count() == USERS
+
+
+def test_scheduled_checks_do_not_shuffle_the_history(large, staged, tmp_path):
+    vault = Vault(large, str(tmp_path), MODEL.only("lnk_show", "sat_show_detail"))
+    clocks = [*NIGHTS, NIGHTS[-1] + timedelta(days=1)]
+    with metered(large) as work:
+        reports = vault_loads.run_schedule(vault, staged, clocks).collect()
+    taken = DELIVERIES + EVENTS // 2 + REDELIVERED
+    assert {row.verdict for row in reports} == {"passed"}
+    assert max(row.observed for row in reports) == taken
+    assert work.shuffled_rows < taken + FEW
