@@ -21,11 +21,14 @@ def rehearse_vault_restart(
     That run is then submitted three more times, each knowing only what is stored. The first
     submission finishes it, the second finds nothing to do, and a backdated one must be refused.
     """
+    loads = loads_in(spark, cleansed, model)
 
     def reopened() -> Vault:
-        return Vault(spark, root, model)
+        vault = Vault(spark, root, model)
+        vault.expect(loads)
+        return vault
 
-    if loads := loads_in(spark, cleansed, model):
+    if loads:
         newest = max(loads)
         rows = covered_rows(cleansed_sources(spark, cleansed, model), loads[newest])
         catch_up(reopened(), cleansed, before=newest).begin(rows, newest).write(stop_after)

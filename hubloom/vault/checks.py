@@ -65,7 +65,7 @@ def _as_checks(relationships: Mapping[str, Relationship]) -> DataFrame:
 def current_counts(vault: VaultReader) -> DataFrame:
     """The number of open versions in each history satellite, which is never an issue."""
     keys = _hash_keys(vault, _histories(vault.model))
-    counts = aggregate_each(keys, "check_name", F.count_distinct("key").alias("observed"))
+    counts = aggregate_each(keys, "check_name", F.count("key").alias("observed"))
     return counts.withColumn("is_issue", F.lit(False))
 
 
@@ -137,16 +137,18 @@ def fingerprints(vault: VaultReader) -> DataFrame:
     return aggregate_each(
         _hash_keys(vault, vault.model.reported_names),
         "table_name",
-        F.expr("count(key) AS row_count"),
-        F.expr("count(DISTINCT key) AS distinct_keys"),
-        F.expr("zeroifnull(sum(bigint(conv(left(key, 6), 16, 10)))) AS key_sum"),
+        F.expr("zeroifnull(sum(copies) FILTER (WHERE key IS NOT NULL)) AS row_count"),
+        F.expr("count(key) AS distinct_keys"),
+        F.expr("zeroifnull(sum(copies * bigint(conv(left(key, 6), 16, 10)))) AS key_sum"),
     )
 
 
 def _hash_keys(vault: VaultReader, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Each table's distinct hash keys with their ``copies``, counted in the table's buckets."""
+    copies = F.count("*").alias("copies")
     return {
-        name: vault.stored_rows(name).select(F.col(vault.model[name].hash_column).alias("key"))
-        for name in names
+        name: rows.groupBy(F.col(vault.model[name].hash_column).alias("key")).agg(copies)
+        for name, rows in vault.examined_rows(names).items()
     }
 
 

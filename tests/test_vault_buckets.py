@@ -15,7 +15,7 @@ from hubloom.operators.constraints import ConstraintError
 from hubloom.plans import vault_loads
 from hubloom.runtime import session_with
 from hubloom.sources import buckets
-from hubloom.vault import ComputedSatellite, Vault, VaultModel
+from hubloom.vault import ComputedSatellite, Vault, VaultModel, checks
 from hubloom.vault.inspection import inspect_tables
 from tests.awkward_tables import write_tables
 from tests.metering import metered
@@ -146,3 +146,11 @@ def test_scheduled_checks_do_not_shuffle_the_history(large, staged, tmp_path):
     assert {row.verdict for row in reports} == {"passed"}
     assert max(row.observed for row in reports) == taken
     assert work.shuffled_rows < taken + FEW
+
+
+def test_fingerprints_shuffle_no_events(vault):
+    with metered(vault.spark) as work:
+        found = {row.table_name: row[1:] for row in checks.fingerprints(vault).collect()}
+    key_sum = sum(int(row[0][:6], 16) for row in vault.table("sat_show_detail").collect())
+    assert found["sat_show_detail"] == (DELIVERIES, EVENTS, key_sum)
+    assert work.shuffled_rows < FEW
