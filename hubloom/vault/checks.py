@@ -48,10 +48,10 @@ def row_counts(vault: VaultReader) -> DataFrame:
 
 def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
     """The child rows without a parent, per check named ``child->parent``. Any is an issue."""
+    pairs = list(pairs)
+    tables = vault.examined_rows(name for pair in pairs for name in pair)
     relationships = {
-        f"{child}->{parent}": Relationship(
-            vault.stored_rows(child), vault.stored_rows(parent), hash_column_of(parent)
-        )
+        f"{child}->{parent}": Relationship(tables[child], tables[parent], hash_column_of(parent))
         for child, parent in pairs
     }
     return _as_checks(relationships)

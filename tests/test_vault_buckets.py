@@ -154,3 +154,10 @@ def test_fingerprints_shuffle_no_events(vault):
     key_sum = sum(int(row[0][:6], 16) for row in vault.table("sat_show_detail").collect())
     assert found["sat_show_detail"] == (DELIVERIES, EVENTS, key_sum)
     assert work.shuffled_rows < FEW
+
+
+def test_the_quality_report_shuffles_no_events(vault):
+    with metered(vault.spark) as work:
+        report = vault_loads.quality_report(vault).collect()
+    assert [row.observed for row in report if row.check_kind == "orphans"] == [0, 0, 0, 0]
+    assert work.shuffled_rows < FEW
