@@ -5,6 +5,7 @@ number of times, however many runs there are.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -29,12 +30,16 @@ def write_raw_tables(
     model: VaultModel,
     sources: Mapping[str, DataFrame],
     runs: Sequence[datetime],
+    buckets: Mapping[str, int],
 ) -> list[Receipt]:
     """Write all tables but the computed ones, and return a receipt for each table and run.
 
     Nothing is committed. The receipts count closed versions, but not unchanged rows.
+
+    Args:
+        buckets: their number for each table. The task that computes a bucket also writes it.
     """
-    virtual = VirtualVault(store.spark, sources, model)
+    virtual = VirtualVault(store.spark, sources, model, buckets)
     tables = [table for table in model.tables if not isinstance(table, ComputedSatellite)]
     increments = [increment_of(run) for run in runs]
     increment = F.map_from_arrays(instants(runs), F.lit(increments))[F.col("load_dts")]
@@ -44,19 +49,19 @@ def write_raw_tables(
         marks, violations = {"increment": increment, _CLOSES: closes}, Observation()
         rows = virtual.stored_rows(table.name).withColumns(marks)
         rows = conformed(rows, stored_schema(model, table.name), *marks)
-        rows = rows.hint("rebalance", "increment")
         rows = rows.observe(violations, *violation_counts(table.fields))
-        folder = store.write_many(table.name, rows)
+        folder = store.write_many(table.name, rows, buckets[table.name])
         require_no_violations(table.name, violations.get)
         written = store.spark.read.schema(_COUNTED_COLUMNS).parquet(folder)
         return written.withColumn("table", F.lit(table.name))
 
     found = _receipts(union_all(in_parallel(store.spark, write, tables)))
-    return [
+    receipts = [
         found.get((run, table.name)) or Receipt(run, table.name, 0, counts={"closed": 0})
         for run in increments
         for table in tables
     ]
+    return [replace(part, buckets=buckets[part.table]) for part in receipts]
 
 
 def _receipts(written: DataFrame) -> dict[tuple[str, str], Receipt]:

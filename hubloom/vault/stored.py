@@ -20,7 +20,7 @@ from hubloom.runtime import in_parallel
 from hubloom.sources.increments import EVENT_DAY, IncrementStore, Receipt
 from hubloom.sources.loads import Coverage, covered_rows, load_calendar
 from hubloom.vault.backfill import write_raw_tables
-from hubloom.vault.layout import increment_of, stored_schema
+from hubloom.vault.layout import increment_of, stored_schema, table_buckets
 from hubloom.vault.model import VaultModel, hash_column_of
 from hubloom.vault.reader import VaultReader
 from hubloom.vault.run import Run, RunOrderError
@@ -189,7 +189,9 @@ class Vault(VaultSnapshot):
             calendar = load_calendar(sources, self.model.event_times)
         if not calendar:
             return
-        receipts = write_raw_tables(self._store, self.model, sources, list(calendar))
+        self.expect(calendar)
+        buckets = table_buckets(self.spark, self.model, [], {}, self._expected_rows)
+        receipts = write_raw_tables(self._store, self.model, sources, list(calendar), buckets)
         for load_dts, coverage in calendar.items():
             rows = covered_rows(sources, coverage)
             run = self.begin(rows, load_dts, resume=False, coverage=coverage)

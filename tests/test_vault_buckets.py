@@ -161,3 +161,12 @@ def test_the_quality_report_shuffles_no_events(vault):
         report = vault_loads.quality_report(vault).collect()
     assert [row.observed for row in report if row.check_kind == "orphans"] == [0, 0, 0, 0]
     assert work.shuffled_rows < FEW
+
+
+def test_a_backfill_shuffles_each_delivery_once_per_table(vault, staged, tmp_path):
+    filled = Vault(vault.spark, str(tmp_path), MODEL)
+    with metered(vault.spark) as work:
+        vault_loads.backfill(filled, staged)
+    for name in MODEL.names:
+        assert sorted(filled.table(name).collect()) == sorted(vault.table(name).collect())
+    assert work.shuffled_rows < 2 * DELIVERIES + FEW
