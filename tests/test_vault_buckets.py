@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubloom.advertising.model import advertising_model
+from hubloom.advertising.queries import IMPRESSIONS_BY_AUDIENCE
 from hubloom.operators import skew
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans import vault_loads
@@ -170,3 +171,11 @@ def test_a_backfill_shuffles_each_delivery_once_per_table(vault, staged, tmp_pat
     for name in MODEL.names:
         assert sorted(filled.table(name).collect()) == sorted(vault.table(name).collect())
     assert work.shuffled_rows < 2 * DELIVERIES + FEW
+
+
+def test_sql_joins_a_link_to_its_satellite_without_a_shuffle(vault):
+    parameters = {"as_of": NIGHTS[-1], "fallback": "none"}
+    with metered(vault.spark) as work:
+        audiences = vault.sql(IMPRESSIONS_BY_AUDIENCE, parameters).collect()
+    assert audiences == [("none", "none", EVENTS, 0, USERS)]
+    assert work.shuffled_rows < FEW
