@@ -179,3 +179,11 @@ def test_sql_joins_a_link_to_its_satellite_without_a_shuffle(vault):
         audiences = vault.sql(IMPRESSIONS_BY_AUDIENCE, parameters).collect()
     assert audiences == [("none", "none", EVENTS, 0, USERS)]
     assert work.shuffled_rows < FEW
+
+
+def test_the_checks_after_a_run_shuffle_no_events(vault):
+    with metered(vault.spark) as work:
+        found = checks.newest_run_checks(vault, [("sat_show_detail", "lnk_show")])
+    assert checks.Check("row_count", "lnk_show", EVENTS, False) in found
+    assert checks.Check("orphans", "sat_show_detail->lnk_show", 0, False) in found
+    assert work.shuffled_rows < FEW
