@@ -187,3 +187,10 @@ def test_the_checks_after_a_run_shuffle_no_events(vault):
     assert checks.Check("row_count", "lnk_show", EVENTS, False) in found
     assert checks.Check("orphans", "sat_show_detail->lnk_show", 0, False) in found
     assert work.shuffled_rows < FEW
+
+
+def test_loading_auditing_and_checking_shuffle_each_delivery_once(large, staged, tmp_path):
+    with metered(large) as work:
+        vault = vault_loads.catch_up(Vault(large, str(tmp_path), MODEL), staged)
+    assert vault.table("sat_show_detail").count() == DELIVERIES
+    assert work.shuffled_rows < DELIVERIES + FEW
