@@ -14,6 +14,7 @@ from hubloom.advertising.queries import IMPRESSIONS_BY_AUDIENCE
 from hubloom.operators import skew
 from hubloom.operators.constraints import ConstraintError
 from hubloom.plans import vault_loads
+from hubloom.quality.reconciliations import stored_price_drift
 from hubloom.runtime import session_with
 from hubloom.sources import buckets
 from hubloom.vault import ComputedSatellite, Vault, VaultModel, checks
@@ -194,3 +195,10 @@ def test_loading_auditing_and_checking_shuffle_each_delivery_once(large, staged,
         vault = vault_loads.catch_up(Vault(large, str(tmp_path), MODEL), staged)
     assert vault.table("sat_show_detail").count() == DELIVERIES
     assert work.shuffled_rows < DELIVERIES + FEW
+
+
+def test_the_price_drift_shuffles_no_events(vault):
+    with metered(vault.spark) as work:
+        [day] = stored_price_drift(vault).collect()
+    assert (day.impressions, day.highest_stored_cpm) == (EVENTS, Decimal("1.666667"))
+    assert work.shuffled_rows < FEW
