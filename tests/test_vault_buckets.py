@@ -202,3 +202,14 @@ def test_the_price_drift_shuffles_no_events(vault):
         [day] = stored_price_drift(vault).collect()
     assert (day.impressions, day.highest_stored_cpm) == (EVENTS, Decimal("1.666667"))
     assert work.shuffled_rows < FEW
+
+
+def test_scoring_impressions_and_auditing_the_scores_shuffle_no_events(large, staged, tmp_path):
+    vault = Vault(large, str(tmp_path), MODEL.only("bsat_show_metrics"))
+    vault.expect(vault_loads.loads_in(large, staged, vault.model))
+    run = vault.begin(vault_loads.cleansed_sources(large, staged, vault.model), NIGHTS[-1])
+    run.write(["lnk_show", "sat_show_detail"])
+    with metered(large) as work:
+        run.commit()
+    assert vault.table("bsat_show_metrics").count() == EVENTS
+    assert work.shuffled_rows < FEW
