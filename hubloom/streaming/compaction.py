@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import require_none
 from hubloom.operators.rows import union_all
-from hubloom.runtime import in_parallel, materialize
+from hubloom.runtime import in_parallel, materialize, session_with
 from hubloom.sources.increments import Receipt
 from hubloom.streaming.landing import (
     DATE_LEVEL,
     SOURCE_LEVEL,
+    UNSORTED_WRITES,
     WIDEST_FILE,
     by_columns,
     folder_of,
@@ -120,7 +121,8 @@ def _write_by_day(
     generation: str,
     number: int,
 ) -> list[Receipt]:
-    scans = (zone.scan(zone.exact, alike, names) for names, alike in by_columns(parts).items())
+    session = session_with(zone.exact, UNSORTED_WRITES)
+    scans = (zone.scan(session, alike, names) for names, alike in by_columns(parts).items())
     messages = union_all(map(as_entries, scans)).withColumns(
         {"fields": F.map_from_entries("entries"), "day": F.expr(_DAY)}
     )

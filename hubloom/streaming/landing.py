@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -57,6 +58,9 @@ _ROWS_PER_FILE = 100_000
 _FILES_PER_TASK = 25
 _LONGEST_FOLDER_NAME = 120
 
+# Lets a task of `write_folders` keep all its files open, instead of sorting its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(_FILES_PER_TASK + 2)}
+
 
 class LandingError(ValueError):
     """A strict job has met a message that is no JSON object, and stops before its batch."""
@@ -214,7 +218,8 @@ def write_folders(
 ) -> None:
     """Write decoded messages to folders that all have the same columns, in one job.
 
-    A repeated attempt replaces exactly the folders that it wrote before.
+    A repeated attempt replaces exactly the folders that it wrote before. Files are dealt to tasks
+    in order, so that small ones share a task and two large ones never do.
 
     Args:
         folders: per ``source`` and value of the messages' column ``by``: the name of its
@@ -222,13 +227,18 @@ def write_folders(
         level: the name of the subfolders' level.
     """
     named = folders.append_column("folder", [list(map(folder_of, folders["source"].to_pylist()))])
-    rows, files = (sum(folders[name].to_pylist()) for name in ("rows", "files"))
-    tasks = min(files, ceil(rows / _ROWS_PER_FILE + files / _FILES_PER_TASK))
+    rows, files = (folders[name].to_pylist() for name in ("rows", "files"))
+    overhead = _ROWS_PER_FILE // _FILES_PER_TASK
+    loads = [min(ceil(n / count) + overhead, _ROWS_PER_FILE) for n, count in zip(rows, files)]
+    *starts, total = accumulate((load * count for load, count in zip(loads, files)), initial=0)
+    named = named.append_column("file_load", [loads]).append_column("load_before", [starts])
+    load_before = F.expr("load_before + file_load * pmod(xxhash64(msg_offset), files)")
+    task = F.floor(load_before / _ROWS_PER_FILE).cast(INT)
     rest = F.map_filter("fields", lambda name, _: ~name.isin(SOURCE_FIELD, *columns))
     (
         messages.join(F.broadcast(messages.sparkSession.createDataFrame(named)), ["source", by])
         .withColumn("more_fields", rest)
-        .repartition(tasks, "source", by, F.pmod(F.xxhash64("msg_offset"), "files"))
+        .repartitionById(ceil(total / _ROWS_PER_FILE), task)
         .select("folder", "subfolder", F.struct(*ORIGIN_SCHEMA.names), *map(field_text, columns))
         .toDF(SOURCE_LEVEL, level, SOURCE_FIELD, *columns)
         .write.partitionBy(SOURCE_LEVEL, level)
