@@ -213,3 +213,11 @@ def test_scoring_impressions_and_auditing_the_scores_shuffle_no_events(large, st
         run.commit()
     assert vault.table("bsat_show_metrics").count() == EVENTS
     assert work.shuffled_rows < FEW
+
+
+def test_a_link_neither_shuffles_nor_stores_its_hashes_at_full_length(large, staged, tmp_path):
+    vault = Vault(large, str(tmp_path), MODEL.only("lnk_show"))
+    with metered(large) as work:
+        vault_loads.catch_up(vault, staged)
+    assert vault.table("lnk_show").count() == EVENTS
+    assert work.shuffled_bytes < 32 * DELIVERIES and work.written_bytes < 32 * EVENTS
