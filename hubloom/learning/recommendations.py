@@ -5,6 +5,8 @@ So all users share one ranking of banners, and the users of a segment share one
 banners lie at the heads of those two lists, and users are never paired with all banners.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from hubloom.runtime import materialize, shuffle_partitions
 # The number of impressions that a prior rate is worth.
 PRIOR_IMPRESSIONS = 100
 
+# Candidates compress so well that tasks sized by their shuffled bytes would get far too many.
+CANDIDATES_PER_TASK = 500_000
+
 _EVERYONE = ""
 _PLACES_PER_CHUNK = 1_000
 
@@ -79,11 +84,12 @@ def recommend(offers: DataFrame, users: DataFrame, shows: DataFrame, top: int =
     """
     lists = materialize(_ranked_lists(offers), "lists")
     seen = materialize(shows.select("user_id", "banner_id").distinct(), "seen")
+    users = materialize(users.select("user_id", "segment"), "users")
     listed = lists.count()
     places = places_to_try(users, seen, top, listed)
     candidates = lookup_join(
         places, lists, ["place", "audience"], lookup_rows=listed, spread_by="user_id"
-    )
+    ).repartition(_candidate_tasks(users, seen, top), "user_id", "banner_id")
     best_offer = candidates.groupBy("user_id", "banner_id").agg(
         F.min("campaign_id").alias("campaign_id"),
         F.bool_or(F.col("audience") != _EVERYONE).alias("on_target"),
@@ -100,6 +106,14 @@ def recommend(offers: DataFrame, users: DataFrame, shows: DataFrame, top: int =
     )
 
 
+def _candidate_tasks(users: DataFrame, seen: DataFrame, top: int) -> int:
+    """Enough tasks for each user's places on two lists."""
+    pairs, viewers = seen.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
+    candidates = 2 * (pairs + top * (viewers + users.count()))
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(candidates / CANDIDATES_PER_TASK))
+
+
 def places_to_try(users: DataFrame, seen: DataFrame, top: int, listed: int) -> DataFrame:
     """Each user's first places on their lists. Those of a very active user go to many tasks."""
     depth = F.least(F.count("banner_id") + top, F.lit(max(listed, 1)))
