@@ -85,20 +85,23 @@ def recommend(offers: DataFrame, users: DataFrame, shows: DataFrame, top: int =
     lists = materialize(_ranked_lists(offers), "lists")
     seen = materialize(shows.select("user_id", "banner_id").distinct(), "seen")
     users = materialize(users.select("user_id", "segment"), "users")
-    listed = lists.count()
+    listed, tasks = lists.count(), _candidate_tasks(users, seen, top)
     places = places_to_try(users, seen, top, listed)
     candidates = lookup_join(
         places, lists, ["place", "audience"], lookup_rows=listed, spread_by="user_id"
-    ).repartition(_candidate_tasks(users, seen, top), "user_id", "banner_id")
+    ).repartition(tasks, "user_id", "banner_id")
     best_offer = candidates.groupBy("user_id", "banner_id").agg(
         F.min("campaign_id").alias("campaign_id"),
         F.bool_or(F.col("audience") != _EVERYONE).alias("on_target"),
         F.max("rate").alias("click_probability"),
+        F.expr(f"min(place) div {_PLACES_PER_CHUNK} AS chunk"),
     )
+    # Each task passes only a user's best on to the ranking, so their offers must first meet.
+    new_offers = unseen(best_offer, seen, ["user_id", "banner_id"])
+    new_offers = new_offers.repartition(tasks, "user_id", "chunk")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("click_probability"), "banner_id")
     return (
-        unseen(best_offer, seen, ["user_id", "banner_id"])
-        .withColumn("banner_rank", F.row_number().over(best_first))
+        new_offers.withColumn("banner_rank", F.row_number().over(best_first))
         .where(F.col("banner_rank") <= top)
         .select(
             "user_id", "banner_rank", "banner_id", "campaign_id", "on_target", "click_probability"

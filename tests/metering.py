@@ -16,6 +16,7 @@ class Work:
     written_bytes: int = 0
     writers_memory: int = 0
     most_tasks: int = 0
+    last_stage_rows: int = 0
 
 
 @contextmanager
@@ -40,3 +41,4 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         largest_write = max(attempts, key=lambda stage: stage.outputRecords())
         work.writers_memory = largest_write.peakExecutionMemory()
         work.most_tasks = max(stage.numTasks() for stage in attempts)
+        work.last_stage_rows = finished.lastStageAttempt(max(stages)).shuffleReadRecords()

@@ -21,3 +21,21 @@ def test_more_candidates_get_more_tasks(spark, monkeypatch):
     assert found == [(user, rank, 9 - rank) for user in range(200) for rank in (1, 2)]
     candidates = 200 * 2 * 3
     assert work.most_tasks >= candidates / 20
+
+
+def test_only_each_users_best_offers_reach_the_ranking(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 100, raising=False)
+    offers = spark.range(0, 40, 1, 1).selectExpr(
+        "id AS banner_id",
+        "1L AS campaign_id",
+        "'mass' AS target_audience_segment",
+        "id / 100 AS base_rate",
+        "id / 50 AS target_rate",
+    )
+    users = spark.range(0, 50, 1, 1).selectExpr("id AS user_id", "'mass' AS segment")
+    shows = users.selectExpr("user_id", "explode(sequence(0L, 14L)) AS banner_id")
+    best = recommendations.recommend(offers, users, shows, top=2)
+    with metered(spark) as work:
+        found = sorted(row[:3] for row in best.collect())
+    assert found == [(user, rank, 40 - rank) for user in range(50) for rank in (1, 2)]
+    assert work.last_stage_rows == len(found)
