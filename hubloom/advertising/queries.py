@@ -15,23 +15,24 @@ from hubloom.vault import Satellite, Vault
 AUDIENCE_AS_OF = datetime(2025, 9, 23, 3)
 UNKNOWN_ATTRIBUTE = "isn't known"
 
+# Users meet by the bytes of their hash key, which take half the room of its hex digits.
 IMPRESSIONS_BY_AUDIENCE = """
 WITH details AS (
     SELECT lnk_show_hk, max_by(is_clicked, load_dts) AS clicked
     FROM sat_show_detail
     GROUP BY lnk_show_hk
 ), per_user AS (
-    SELECT hub_user_hk, count(*) AS impressions, count_if(clicked) AS clicks
+    SELECT unhex(hub_user_hk) AS user_key, count(*) AS impressions, count_if(clicked) AS clicks
     FROM lnk_show JOIN details USING (lnk_show_hk)
-    GROUP BY hub_user_hk
+    GROUP BY user_key
 ), in_force AS (
-    SELECT hub_user_hk, segment, tariff
+    SELECT unhex(hub_user_hk) AS user_key, segment, tariff
     FROM sat_user
     WHERE load_dts <= :as_of AND :as_of < load_end_dts
 ), labelled AS (
     SELECT coalesce(segment, :fallback) AS segment, coalesce(tariff, :fallback) AS tariff,
            impressions, clicks
-    FROM per_user LEFT JOIN in_force USING (hub_user_hk)
+    FROM per_user LEFT JOIN in_force USING (user_key)
 )
 SELECT segment, tariff, sum(impressions) AS impressions, sum(clicks) AS clicks, count(*) AS users
 FROM labelled

@@ -1,12 +1,13 @@
 """Turning source rows into vault columns, for both run-by-run and one-pass loading."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubloom.functions.hashing import canonical_text, hash_diff, hash_key
 from hubloom.operators.rows import first_per_key, union_all, without_nulls
+from hubloom.operators.text_codes import TextCodes
 from hubloom.schema import LOAD_ID
 from hubloom.vault.model import (
     Attribute,
@@ -20,11 +21,13 @@ from hubloom.vault.model import (
 )
 
 
-def _texts(rows: DataFrame, parts: KeyParts) -> list[Column]:
+def _texts(
+    rows: DataFrame, parts: KeyParts, value_of: Callable[[str], Column] | None = None
+) -> list[Column]:
     return [
         F.lit(part.text)
         if isinstance(part, Constant)
-        else canonical_text(rows[part], rows.schema[part].dataType)
+        else canonical_text(value_of(part) if value_of else rows[part], rows.schema[part].dataType)
         for part in parts
     ]
 
@@ -79,8 +82,18 @@ def with_own_hash(rows: DataFrame, table: Link | Satellite, buckets: int = 0) ->
 
 
 def keyed_rows(source: DataFrame, table: Link | Satellite, buckets: int = 0) -> DataFrame:
-    """The source rows that have a whole key, as :func:`with_own_hash` gives them."""
-    return with_own_hash(without_nulls(source, key_columns(table.key)), table, buckets)
+    """The source rows that have a whole key, as :func:`with_own_hash` gives them.
+
+    On the way to several buckets their frequent texts travel as codes.
+    """
+    rows = without_nulls(source, key_columns(table.key))
+    if buckets <= 1:
+        return with_own_hash(rows, table, buckets)
+    codes = TextCodes.measure(rows)
+    key = hash_key(*_texts(rows, table.key, codes.decoded))
+    columns = (codes.decoded(name).alias(name) for name in rows.columns)
+    shuffled = codes.encode(rows).repartition(buckets, key)
+    return shuffled.select(*columns, key.alias(table.hash_column))
 
 
 def with_hash_diff(rows: DataFrame, satellite: Satellite) -> DataFrame:
