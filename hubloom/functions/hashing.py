@@ -39,3 +39,9 @@ def hash_diff(*parts: Column) -> Column:
     """Hash the text of descriptive attributes. A null part counts as empty text."""
     empty = F.lit("")
     return F.md5(F.concat_ws(SEPARATOR, *(F.coalesce(part, empty) for part in parts)))
+
+
+def compact_hash(text: Column) -> Column:
+    """A hash as its 16 bytes. Any other text gets more than 16, so no two texts become equal."""
+    is_hash = (F.octet_length(text) == 32) & (F.lower(F.hex(F.unhex(text))) == text)
+    return F.when(is_hash, F.unhex(text)).otherwise(F.concat(F.lit(bytes(17)), text.cast("binary")))

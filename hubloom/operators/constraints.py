@@ -4,12 +4,13 @@ Each check returns a report. With ``enforce=True`` it raises instead if anything
 calling it ahead of a write keeps bad rows out of a table.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubloom.functions.hashing import compact_hash
 from hubloom.operators.rows import aggregate_each, all_present
 from hubloom.schema import Field
 
@@ -139,20 +140,27 @@ def check_foreign_key(
     return report
 
 
-def count_orphans(relationships: Mapping[str, Relationship]) -> DataFrame:
+def count_orphans(
+    relationships: Mapping[str, Relationship], shuffled_hashes: Collection[str] = ()
+) -> DataFrame:
     """Count, per named relationship, the child rows whose key is null or absent from the parent.
 
     A popular key is counted before the shuffle, and a table in buckets by the key needs none.
+
+    Args:
+        shuffled_hashes: the relationships whose keys are hashes and do need a shuffle. They are
+            sent at half their length, which changes no count.
     """
 
-    def per_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-        text = F.col(key).cast("string").alias("key")
-        children = child.select(text).groupBy("key").agg(F.count("*").alias("children"))
-        parents = parent.select(text).distinct().withColumn("is_held", F.lit(True))
+    def per_key(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        text = F.col(key).cast("string")
+        value = (compact_hash(text) if name in shuffled_hashes else text).alias("key")
+        children = child.select(value).groupBy("key").agg(F.count("*").alias("children"))
+        parents = parent.select(value).distinct().withColumn("is_held", F.lit(True))
         return children.join(parents, "key", "left")
 
     return aggregate_each(
-        {name: per_key(*relationship) for name, relationship in relationships.items()},
+        {name: per_key(name, *relationship) for name, relationship in relationships.items()},
         "check_name",
         F.expr("zeroifnull(sum(children)) AS child_rows"),
         F.expr("zeroifnull(sum(children) FILTER (WHERE is_held IS NULL)) AS orphan_rows"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hubloom.operators.constraints import Relationship, count_orphans
 from hubloom.operators.rows import aggregate_each, union_all
-from hubloom.vault.model import Satellite, VaultModel, hash_column_of
+from hubloom.vault.model import Link, Satellite, VaultModel, hash_column_of
 from hubloom.vault.reader import VaultReader
 from hubloom.vault.stored import VaultSnapshot
 
@@ -51,14 +51,17 @@ def orphan_counts(vault: VaultReader, pairs: Iterable[TablePair]) -> DataFrame:
     pairs = list(pairs)
     tables = vault.examined_rows(name for pair in pairs for name in pair)
     relationships = {
-        f"{child}->{parent}": Relationship(tables[child], tables[parent], hash_column_of(parent))
+        (child, parent): Relationship(tables[child], tables[parent], hash_column_of(parent))
         for child, parent in pairs
     }
-    return _as_checks(relationships)
+    return _as_checks(vault.model, relationships)
 
 
-def _as_checks(relationships: Mapping[str, Relationship]) -> DataFrame:
-    counts = count_orphans(relationships)
+def _as_checks(model: VaultModel, relationships: Mapping[TablePair, Relationship]) -> DataFrame:
+    """A satellite lies in its parent's buckets, but a link must send its keys to each hub."""
+    named = {"->".join(pair): relationship for pair, relationship in relationships.items()}
+    of_links = ["->".join(pair) for pair in relationships if isinstance(model[pair[0]], Link)]
+    counts = count_orphans(named, shuffled_hashes=of_links)
     return counts.selectExpr("check_name", "orphan_rows AS observed", "is_issue")
 
 
@@ -104,8 +107,8 @@ def newest_run_checks(vault: VaultSnapshot, pairs: Iterable[TablePair]) -> list[
     recorded: Counter[str] = Counter()
     for receipt in vault.receipts():
         recorded[receipt.table] += receipt.rows
-    newest = {"->".join(pair): vault.newest_relationship(*pair) for pair in pairs}
-    found = _with_counts(vault, _as_checks(newest) if newest else None).collect()
+    newest = {pair: vault.newest_relationship(*pair) for pair in pairs}
+    found = _with_counts(vault, _as_checks(vault.model, newest) if newest else None).collect()
     return [
         Check(kind, name, count, is_issue or (kind == "row_count" and count != recorded[name]))
         for kind, name, count, is_issue in found

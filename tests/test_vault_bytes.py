@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from hubloom.advertising.model import advertising_model
+from hubloom.operators.constraints import Relationship, count_orphans
 from hubloom.plans import vault_loads
 from hubloom.runtime import session_with
 from hubloom.sources import buckets
-from hubloom.vault import Vault
+from hubloom.vault import Vault, checks
 from tests.awkward_tables import write_tables
 from tests.metering import metered
 
@@ -49,3 +50,22 @@ def test_a_backfill_shuffles_frequent_texts_as_codes(large, staged, tmp_path):
     for name in tables:
         assert sorted(vault.table(name).collect()) == sorted(views.table(name).collect())
     assert work.shuffled_bytes < 2 * 40 * EVENTS
+
+
+def test_the_checks_send_a_links_hub_keys_at_half_their_length(large, staged, tmp_path):
+    vault = Vault(large, str(tmp_path), MODEL.only("hub_user", "lnk_show"))
+    vault_loads.catch_up(vault, staged, check=False)
+    with metered(large) as work:
+        found = checks.newest_run_checks(vault, [("lnk_show", "hub_user")])
+    assert checks.Check("orphans", "lnk_show->hub_user", 0, False) in found
+    assert work.shuffled_bytes < 2 * 27 * EVENTS
+
+
+def test_a_key_that_only_resembles_its_parents_hash_is_an_orphan(spark):
+    # Made up for the test: a hash, and damaged spellings of it.
+    held = "6a" * 16
+    damaged = [held.upper(), "j" * 16, held[1:], f"{held}\n", "z" * 32, "y" * 32, ""]
+    child = spark.createDataFrame([(k,) for k in (held, "plain", None, *damaged)], "hk string")
+    parent = spark.createDataFrame([(held,), ("plain",), (None,)], "hk string")
+    counts = count_orphans({"link": Relationship(child, parent, "hk")}, shuffled_hashes=["link"])
+    assert counts.collect() == [("link", 10, 8, 7, True)]
