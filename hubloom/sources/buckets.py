@@ -21,6 +21,9 @@ ROWS_PER_BUCKET = 1_000_000
 _HEADROOM = 3
 _LEAST_ROWS_PER_BUCKET = 100_000
 
+# Parquet's default holds 29,000 hashes. With more, a link's files spell out every row's hub keys.
+_DICTIONARY_BYTES = 16 * 2**20
+
 _BUCKET_IN_PATH = r"_(\d{5})\.c\d+\.\w+\.parquet$"
 
 
@@ -48,6 +51,7 @@ def save_bucketed(
     spark: SparkSession, writer: DataFrameWriter, path: str, key: str, buckets: int
 ) -> None:
     """Write to a folder in buckets. A task writes one file for each bucket among its rows."""
+    writer = writer.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
     with _catalog_entry(spark) as name:
         writer.bucketBy(buckets, key).saveAsTable(name, "parquet", path=qualified_path(spark, path))
 

@@ -11,6 +11,7 @@ from hubloom.operators.constraints import Relationship, count_orphans
 from hubloom.plans import vault_loads
 from hubloom.runtime import session_with
 from hubloom.sources import buckets
+from hubloom.sources.increments import IncrementStore
 from hubloom.vault import Vault, checks
 from tests.awkward_tables import write_tables
 from tests.metering import metered
@@ -69,3 +70,13 @@ def test_a_key_that_only_resembles_its_parents_hash_is_an_orphan(spark):
     parent = spark.createDataFrame([(held,), ("plain",), (None,)], "hk string")
     counts = count_orphans({"link": Relationship(child, parent, "hk")}, shuffled_hashes=["link"])
     assert counts.collect() == [("link", 10, 8, 7, True)]
+
+
+def test_a_file_holds_each_of_many_hub_keys_once(spark, tmp_path):
+    events, users = 400_000, 50_000
+    user = f"md5(string(pmod(hash(id), {users}))) AS hub_user_hk"
+    links = spark.range(0, events, 1, 1).selectExpr("'same' AS link_hk", user)
+    with metered(spark) as work:
+        receipt = IncrementStore(spark, str(tmp_path)).write("link", "1", links, buckets=1)
+    assert receipt.rows == events
+    assert work.written_bytes < 20 * users + 3 * events
