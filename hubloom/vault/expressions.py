@@ -82,18 +82,26 @@ def with_own_hash(rows: DataFrame, table: Link | Satellite, buckets: int = 0) ->
 
 
 def keyed_rows(source: DataFrame, table: Link | Satellite, buckets: int = 0) -> DataFrame:
-    """The source rows that have a whole key, as :func:`with_own_hash` gives them.
+    """The source rows that have a whole key, as :func:`with_own_hash` gives them."""
+    if buckets <= 1:
+        return with_own_hash(without_nulls(source, key_columns(table.key)), table, buckets)
+    packed, unpacked = packed_rows(source, table, buckets)
+    return packed.select(*unpacked)
+
 
-    On the way to several buckets their frequent texts travel as codes.
+def packed_rows(
+    source: DataFrame, table: Link | Satellite, buckets: int
+) -> tuple[DataFrame, list[Column]]:
+    """The :func:`keyed_rows` in their buckets, but without hashes and with frequent texts as codes.
+
+    Returns:
+        These narrow rows, and the columns to select from them to get the full ones.
     """
     rows = without_nulls(source, key_columns(table.key))
-    if buckets <= 1:
-        return with_own_hash(rows, table, buckets)
     codes = TextCodes.measure(rows)
     key = hash_key(*_texts(rows, table.key, codes.decoded))
     columns = (codes.decoded(name).alias(name) for name in rows.columns)
-    shuffled = codes.encode(rows).repartition(buckets, key)
-    return shuffled.select(*columns, key.alias(table.hash_column))
+    return codes.encode(rows).repartition(buckets, key), [*columns, key.alias(table.hash_column)]
 
 
 def with_hash_diff(rows: DataFrame, satellite: Satellite) -> DataFrame:

@@ -19,7 +19,7 @@ from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
 from hubloom.vault.deltas import KNOWN, UNCHANGED, candidate_rows
-from hubloom.vault.expressions import keyed_rows
+from hubloom.vault.expressions import keyed_rows, packed_rows
 from hubloom.vault.layout import dated_sources, increment_of, stored_schema, table_buckets
 from hubloom.vault.model import (
     ComputedSatellite,
@@ -182,17 +182,22 @@ class Run:
 
     @contextmanager
     def _sharing_sources(self, tables: list[VaultTable]) -> Iterator[None]:
-        """Shuffle a source once for a link and its satellites, and cache it while they load."""
+        """Shuffle a source once for a link and its satellites, and cache it while they load.
+
+        The rows are cached packed, since the cache takes its memory from the sorts that read it.
+        """
         links = {t.name: t for t in tables if isinstance(t, Link) and self.buckets[t.name] > 1}
+        cached = []
         for table in tables:
             link = links.get(table.parent) if isinstance(table, Satellite) else None
             if link and link.keys_by_source == table.keys_by_source:
                 if link.name not in self._shared:
+                    source = self.sources[link.source]
+                    packed, unpacked = packed_rows(source, link, self.buckets[link.name])
                     # Spark caches by plan, and another vault may be loading the same source.
-                    own = self.keyed_rows(link).withColumn("_run", F.lit(id(self)))
-                    self._shared[link.name] = own.persist()
+                    cached.append(packed.withColumn("_run", F.lit(id(self))).persist())
+                    self._shared[link.name] = cached[-1].select(*unpacked)
                 self._shared[table.name] = self._shared[link.name]
-        cached = [self._shared[name] for name in links.keys() & self._shared.keys()]
         try:
             # Only a filled cache tells the planner how it is partitioned.
             in_parallel(self._store.spark, lambda rows: rows.count(), cached)

@@ -1,6 +1,7 @@
 """What a vault shuffles, caches and stores for an event stays small, however varied its values."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from hubloom.plans import vault_loads
 from hubloom.runtime import session_with
 from hubloom.sources import buckets
 from hubloom.sources.increments import IncrementStore
-from hubloom.vault import Vault, checks
+from hubloom.vault import ComputedSatellite, Vault, checks
 from tests.awkward_tables import write_tables
 from tests.metering import metered
 
@@ -80,3 +81,20 @@ def test_a_file_holds_each_of_many_hub_keys_once(spark, tmp_path):
         receipt = IncrementStore(spark, str(tmp_path)).write("link", "1", links, buckets=1)
     assert receipt.rows == events
     assert work.written_bytes < 20 * users + 3 * events
+
+
+def test_a_run_caches_its_events_without_hashes_or_frequent_texts(large, staged, tmp_path):
+    def cached_bytes() -> dict[int, int]:
+        held = large.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rows.id(): rows.memSize() + rows.diskSize() for rows in held}
+
+    def look_at_cache(run):
+        during.extend(size for rows, size in cached_bytes().items() if rows not in before)
+        return run.added("lnk_show")
+
+    before, during = cached_bytes(), []
+    rule = ComputedSatellite("bsat_rule", "lnk_show", (), look_at_cache, inputs=("lnk_show",))
+    model = replace(MODEL, declared=(*MODEL.declared, rule)).only("sat_show_detail", "bsat_rule")
+    vault_loads.catch_up(Vault(large, str(tmp_path), model), staged, check=False)
+    assert 0 < sum(during) < 40 * EVENTS
+    assert cached_bytes().keys() <= before.keys()
