@@ -110,7 +110,7 @@ def show_metrics(run: Run) -> DataFrame:
         spread_by="lnk_show_hk",
     )
     return lookup_join(
-        run.added("lnk_show").union(waited),
+        run.added_by_bucket("lnk_show").union(waited),
         ratios,
         _CAMPAIGN_DAY,
         lookup_rows=run.row_count("bsat_campaign_tally", days),

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,16 @@ def open_bucketed(
     return rows.where(F.isnull(schema.names[-1]) | F.isnotnull(schema.names[-1]))
 
 
+def one_task_per_bucket(rows: DataFrame) -> DataFrame:
+    """All rows of an :func:`open_bucketed` table, sorted by key, with a task for each bucket.
+
+    Spark reads by bucket only for an operator that needs it, such as this window. Otherwise it
+    fills a task by compressed bytes, with more rows than a write to buckets can sort in memory.
+    """
+    place = F.row_number().over(Window.partitionBy(rows.columns[0]).orderBy(rows.columns[0]))
+    return rows.withColumn("_place", place).where("_place > 0").drop("_place")
+
+
 def is_in_place(rows: DataFrame, buckets: int) -> bool:
     """Whether each row of an :func:`open_bucketed` table still lies in its key's bucket."""
     if buckets == 1:

@@ -15,6 +15,7 @@ from hubloom.operators.rows import conformed
 from hubloom.runtime import in_dependency_order, in_parallel
 from hubloom.schema import LOAD_TS
 from hubloom.sources import files
+from hubloom.sources.buckets import one_task_per_bucket
 from hubloom.sources.increments import IncrementStore, Receipt
 from hubloom.sources.loads import Coverage, load_calendar
 from hubloom.vault.audit import audit_keys
@@ -111,6 +112,11 @@ class Run:
         rows = self._read_buckets(name, receipts, None) if by_key else None
         return self._read(name, receipts, None) if rows is None else rows
 
+    def added_by_bucket(self, name: str) -> DataFrame:
+        """Like :meth:`added`, for a rule that writes a row for each: a task takes one bucket."""
+        rows = self._read_buckets(name, [self._written[name]], None)
+        return self.added(name) if rows is None else one_task_per_bucket(rows)
+
     def receipt(self, name: str) -> Receipt:
         """How many rows this run has written to a table, and of which event days."""
         return self._written[name]

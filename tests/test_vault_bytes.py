@@ -98,3 +98,11 @@ def test_a_run_caches_its_events_without_hashes_or_frequent_texts(large, staged,
     vault_loads.catch_up(Vault(large, str(tmp_path), model), staged, check=False)
     assert 0 < sum(during) < 40 * EVENTS
     assert cached_bytes().keys() <= before.keys()
+
+
+def test_each_task_sorts_and_writes_the_scores_of_one_bucket(large, staged, tmp_path):
+    vault = Vault(large, str(tmp_path), MODEL.only("bsat_show_metrics"))
+    vault_loads.catch_up(vault, staged, check=False)
+    assert vault.table("bsat_show_metrics").count() == EVENTS
+    files = (tmp_path / "bsat_show_metrics").rglob("*.parquet")
+    assert sorted(int(file.name.split("-")[1]) for file in files) == list(range(BUCKETS))
