@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hubloom.functions.hashing import canonical_text, hash_diff, hash_key
 from hubloom.operators.rows import first_per_key, union_all, without_nulls
 from hubloom.operators.text_codes import TextCodes
-from hubloom.schema import LOAD_ID
+from hubloom.schema import LOAD_ID, TEXT
+from hubloom.sources.increments import EVENT_DAY
 from hubloom.vault.model import (
     Attribute,
     Constant,
@@ -20,6 +22,9 @@ from hubloom.vault.model import (
     key_columns,
 )
 
+# Types whose text never holds the separator of a hash's parts.
+_SEPARABLE = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def _texts(
     rows: DataFrame, parts: KeyParts, value_of: Callable[[str], Column] | None = None
@@ -83,6 +88,7 @@ def with_own_hash(rows: DataFrame, table: Link | Satellite, buckets: int = 0) ->
 
 def keyed_rows(source: DataFrame, table: Link | Satellite, buckets: int = 0) -> DataFrame:
     """The source rows that have a whole key, as :func:`with_own_hash` gives them."""
+    source = link_source(source, table) if isinstance(table, Link) else source
     if buckets <= 1:
         return with_own_hash(without_nulls(source, key_columns(table.key)), table, buckets)
     packed, unpacked = packed_rows(source, table, buckets)
@@ -104,6 +110,20 @@ def packed_rows(
     return codes.encode(rows).repartition(buckets, key), [*columns, key.alias(table.hash_column)]
 
 
+def link_source(source: DataFrame, link: Link) -> DataFrame:
+    """Only a link's key and times, if all rows of one hash key give the same link; else everything.
+
+    That needs attributes that are part of the key, and no two texts in it, which may hash alike.
+    """
+    key = key_columns(link.key)
+    types = (source.schema[name].dataType for name in key)
+    is_unambiguous = [t for t in types if not isinstance(t, _SEPARABLE)] in ([], [TEXT])
+    if not is_unambiguous or any(column.source_column not in key for column in link.attributes):
+        return source
+    times = (name for name in ("load_dts", EVENT_DAY) if name in source.columns)
+    return source.select(*dict.fromkeys([*key, *times]))
+
+
 def with_hash_diff(rows: DataFrame, satellite: Satellite) -> DataFrame:
     """Add a satellite's ``hash_diff`` to rows of its source."""
     return rows.withColumn("hash_diff", diff_hash(rows, satellite.diff_columns))

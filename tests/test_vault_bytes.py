@@ -6,14 +6,16 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from hubloom.advertising.model import advertising_model
+from hubloom.advertising.model import HUBS, advertising_model
 from hubloom.operators.constraints import Relationship, count_orphans
 from hubloom.plans import vault_loads
 from hubloom.runtime import session_with
+from hubloom.schema import TEXT
 from hubloom.sources import buckets
 from hubloom.sources.increments import IncrementStore
-from hubloom.vault import ComputedSatellite, Vault, checks
+from hubloom.vault import Attribute, ComputedSatellite, Vault, checks
 from tests.awkward_tables import write_tables
 from tests.metering import metered
 
@@ -106,3 +108,26 @@ def test_each_task_sorts_and_writes_the_scores_of_one_bucket(large, staged, tmp_
     assert vault.table("bsat_show_metrics").count() == EVENTS
     files = (tmp_path / "bsat_show_metrics").rglob("*.parquet")
     assert sorted(int(file.name.split("-")[1]) for file in files) == list(range(BUCKETS))
+
+
+def test_a_link_that_its_key_determines_shuffles_nothing_else(large, staged, tmp_path):
+    def shuffled_bytes(load_id: str) -> int:
+        vault = Vault(large, str(tmp_path / load_id[:4]), MODEL.only("lnk_show"))
+        vault.expect(vault_loads.loads_in(large, staged, vault.model))
+        [(name, shows)] = vault_loads.cleansed_sources(large, staged, vault.model).items()
+        with metered(large) as work:
+            vault.load({name: shows.withColumn("load_id", F.expr(load_id))}, NIGHT)
+        assert vault.table("lnk_show").count() == EVENTS
+        return work.shuffled_bytes
+
+    assert shuffled_bytes("xxhash64(load_id)") < shuffled_bytes("0L") + EVENTS
+
+
+def test_the_first_row_still_wins_where_a_links_copies_can_differ(large, staged, tmp_path):
+    link = replace(MODEL["lnk_show"], attributes=(Attribute("os", TEXT),))
+    vault = Vault(large, str(tmp_path), replace(MODEL, declared=(*HUBS, link)).only(link.name))
+    vault.expect(vault_loads.loads_in(large, staged, vault.model))
+    [(name, shows)] = vault_loads.cleansed_sources(large, staged, vault.model).items()
+    copies = shows.withColumns({"load_id": F.col("load_id") + EVENTS, "os": F.lit("")})
+    vault.load({name: copies.union(shows)}, NIGHT)
+    assert vault.table(link.name).where("os != ''").count() == EVENTS
